@@ -1,0 +1,31 @@
+"""Random draws that are functions of a seed and a row's id.
+
+Unlike ``rand(seed)`` they do not depend on partitioning, so a retried task, another cluster and
+another file layout all get the same draws.
+"""
+
+import math
+
+from sparkcurves.functions.columns import double
+
+# A Poisson(1) draw above this has a probability below 1e-10.
+_LARGEST_COUNT = 12
+
+
+def shuffle_digest(purpose: str, seed: str, row_id: str) -> str:
+    """The sort key of a seeded shuffle: the lower-case hex MD5 of ``purpose|seed|id``."""
+    return f"md5(concat('{purpose}|', string({seed}), '|', string({row_id})))"
+
+
+def uniform_draw(*seeds: str) -> str:
+    """A number in [0, 1] that looks independent for every combination of ``seeds``."""
+    return f"(xxhash64({', '.join(seeds)}) * {double(2**-64)} + 0.5D)"
+
+
+def poisson_count(uniform: str) -> str:
+    """How often a row enters a bootstrap resample: the Poisson(1) quantile of a uniform draw."""
+    branches, below = [], 0.0
+    for count in range(_LARGEST_COUNT):
+        below += math.exp(-1) / math.factorial(count)
+        branches.append(f"WHEN {uniform} < {double(below)} THEN {count}")
+    return f"CASE {' '.join(branches)} ELSE {_LARGEST_COUNT} END"
