@@ -12,6 +12,7 @@ full relative precision, which is what makes the test for a unique fit dependabl
 """
 
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +26,14 @@ _ROUNDING_STEPS = (256, 1e7)
 _EXACT_FIT = 1e-13
 
 
+class Penalty(NamedTuple):
+    """``weight`` times the integral of the squared second derivative from ``start`` to ``end``."""
+
+    weight: float
+    start: float
+    end: float
+
+
 def sections(sums: np.ndarray) -> tuple[slice, slice]:
     """Where the response sums and the position sums lie on the last axis."""
     top_degree = (sums.shape[-1] - 5) // 3
@@ -50,12 +59,15 @@ def _assemble(blocks: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _curvature(power_form: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """Per piece, the integrals of the products of the basis functions' second derivatives."""
+def _curvature(power_form: np.ndarray, breaks: np.ndarray, penalty: Penalty) -> np.ndarray:
+    """Per piece, the weighted integrals of the products of the basis functions' second derivatives."""
     power = np.arange(2, power_form.shape[-1])
     second = power_form[..., 2:] * power * (power - 1)
     exponent = power[:, None] + power - 3
-    return second @ (widths[..., None, None] ** exponent / exponent) @ second.mT
+    limits = np.clip(breaks, penalty.start, penalty.end)[..., None, None]
+    left = breaks[..., :-1, None, None]
+    lower, upper = limits[..., :-1, :, :] - left, limits[..., 1:, :, :] - left
+    return penalty.weight * second @ ((upper**exponent - lower**exponent) / exponent) @ second.mT
 
 
 def _position_matrix(sums: np.ndarray) -> np.ndarray:
@@ -74,12 +86,14 @@ def _in_terms_of_sums(breaks: np.ndarray, degree: int, terms: int) -> np.ndarray
 
 
 class SplineFit:
-    """Splines that minimise the squared error plus ``penalty`` times the integrated curvature.
+    """Splines that minimise the squared error plus a ``penalty``, if there is one.
 
     Where ``unique`` is false, the fit is one of the many that reach the least error.
     """
 
-    def __init__(self, breaks: np.ndarray, degree: int, sums: np.ndarray, penalty: float = 0.0):
+    def __init__(
+        self, breaks: np.ndarray, degree: int, sums: np.ndarray, penalty: Penalty | None = None
+    ):
         # A range without width holds a single x, for which any distinct breaks will do.
         collapsed = (np.diff(breaks) <= 0).any(axis=-1, keepdims=True)
         breaks = np.where(collapsed, np.arange(breaks.shape[-1]), breaks)
@@ -91,7 +105,7 @@ class SplineFit:
         self._power_form = bspline.power_form(breaks, degree)
         blocks = basis @ _position_matrix(sums) @ basis.mT
         if penalty:
-            blocks += penalty * _curvature(self._power_form, np.diff(breaks))
+            blocks += _curvature(self._power_form, breaks, penalty)
         right_side = _assemble(basis @ responses[..., None] * np.eye(degree + 1)).sum(axis=-1)
 
         self._inverse, self.unique = pseudo_inverse(_assemble(blocks), sums[..., ROWS].sum(axis=-1))

@@ -13,6 +13,7 @@ from sparkcurves.functions.basis import grid_point
 from sparkcurves.functions.columns import double, named
 from sparkcurves.functions.kernel import REACH, gaussian_weight, silverman, within_reach
 from sparkcurves.functions.numeric import clamp, significant, square
+from sparkcurves.numerics.normal_equations import Penalty
 from sparkcurves.operators.curves import GRID_SIZE, with_grid
 from sparkcurves.operators.joins import Lanes, attach, for_each, lookup
 from sparkcurves.operators.least_squares import LeastSquares, with_fixed_design
@@ -115,17 +116,23 @@ def smooth_on_grid(
 
 
 def spline_on_grid(
-    samples: DataFrame, by: Sequence[str], grid: range, breaks: Sequence[float], penalty: float
+    deliveries: DataFrame, by: Sequence[str], grid: range, breaks: Sequence[float], penalty: float
 ) -> DataFrame:
     """Each group's curvature-penalised cubic spline, ``fitted`` at the grid times it has spanned.
 
-    ``breaks`` are the spline's two ends with its knots between. A group needs two distinct times.
+    ``breaks`` are the two ends of the penalised stretch, with the knots between. Samples may be
+    repeated and count once. A group needs two distinct times.
     """
-    samples = materialize(samples)
-    fitter = LeastSquares(by, max_knots=len(breaks) - 2, penalty=penalty)
-    splines = fitter.fit(with_fixed_design(as_single_cells(samples), breaks))
-    spans = samples.groupBy(*by).agg(*named(first="min(x)", last="max(x)")).where("first < last")
-    points = for_each(spans, "t0", grid).where("t0 BETWEEN first AND last")
+    start, *knots, end = breaks
+    spans = materialize(deliveries.groupBy(*by).agg(*named(first="min(x)", last="max(x)")))
+    # Stretching the end pieces over stray samples changes no curve, but keeps the sums precise.
+    strays = spans.where(f"first < {start} OR last > {end}")
+    cells = lookup(as_single_cells(drop_redeliveries(deliveries, by)), strays, by)
+    cells = with_fixed_design(cells, breaks).selectExpr(
+        "* EXCEPT (lo, hi)", "least(lo, first) AS lo", "greatest(hi, last) AS hi"
+    )
+    splines = LeastSquares(by, 3, len(knots), Penalty(penalty, start, end)).fit(cells)
+    points = for_each(spans, "t0", grid).where("first < last AND t0 BETWEEN first AND last")
     return splines.predict(points.selectExpr(*by, "t0", "double(t0) AS x")).drop("x")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from sparkcurves.functions.basis import even_knots, piece_index
 from sparkcurves.functions.columns import double, named
 from sparkcurves.functions.numeric import product
-from sparkcurves.numerics.normal_equations import WEIGHT, SplineFit
+from sparkcurves.numerics.normal_equations import WEIGHT, Penalty, SplineFit
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.joins import attach, for_each
 from sparkcurves.operators.observations import as_single_cells
@@ -90,7 +90,7 @@ def piece_sums(located: DataFrame, by: Sequence[str], degree: int = 3) -> DataFr
     )
 
 
-def _solve(designs: list, parts: list, penalty: float, leverage: bool) -> list[tuple]:
+def _solve(designs: list, parts: list, penalty: Penalty | None, leverage: bool) -> list[tuple]:
     """Solve a batch of fits, stacking those of equal shape.
 
     A design is ``[degree, mean_y, lo, knots..., hi]``, and a part ``[is_test, piece, sums...]``.
@@ -127,8 +127,8 @@ def _solve(designs: list, parts: list, penalty: float, leverage: bool) -> list[t
 class LeastSquares:
     """Fits one curve for each value of ``keys``, which name the group and the candidate.
 
-    ``degree`` and ``max_knots`` are upper limits over the designs. ``penalty`` multiplies the
-    integral of the squared second derivative from ``lo`` to ``hi``.
+    ``degree`` and ``max_knots`` are upper limits over the designs. With ``leverage``, the models
+    also serve ``leverage_curves``.
 
     Beside the curve, a model row has ``n_train``, ``train_mse``, ``n_test`` and ``test_mse``. The
     curve and both errors are null where the fit is not unique.
@@ -137,7 +137,7 @@ class LeastSquares:
     keys: Sequence[str] = ()
     degree: int = 3
     max_knots: int | None = None
-    penalty: float = 0.0
+    penalty: Penalty | None = None
     leverage: bool = False
 
     def locate(self, cells: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ class LeastSquares:
         systems = sums.groupBy(*self._model_columns()).agg(
             *named(
                 design="concat(array(degree, mean_y, lo), knots, array(hi))",
-                parts=f"collect_list(concat(array({is_test}, piece), sums))",
+                parts=f"sort_array(collect_list(concat(array({is_test}, piece), sums)))",
                 first_piece="0L",
             )
         )

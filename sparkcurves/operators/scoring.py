@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from sparkcurves.functions.columns import double, named
-from sparkcurves.functions.numeric import clamp, nan_to_null, square
+from sparkcurves.functions.numeric import clamp, nan_to_null, significant, square
 from sparkcurves.operators.joins import attach
 from sparkcurves.operators.observations import training_cells
 from sparkcurves.operators.ordering import partition_clause
@@ -14,6 +14,12 @@ from sparkcurves.operators.resampling import FOLDS
 # Clipping allows this share of the response's range beyond each of its ends.
 CLIP_MARGIN = 0.2
 
+# Fold averages keep this many digits. Beyond them lies only the order in which tasks finished,
+# which must not decide between candidates that are the same model.
+_SCORE_DIGITS = 11
+# Squared errors below this share of the squared response are rounding, and count as 0.
+_EXACT_FIT = 1e-24
+
 # Fits a model per value of the keys to training cells, and adds ``fitted`` to the points.
 FitPredict = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -48,6 +54,7 @@ def mean_squared_error(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``n_scored`` observations with a ``fitted`` value, and their ``mse``, if any."""
     scored = "sum(IF(fitted IS NULL, 0L, n))"
     error = f"sum(ss + n * {square('y - fitted')})"
+    error = f"IF({error} < {double(_EXACT_FIT)} * sum(n * y * y), 0D, {error})"
     return cells.groupBy(*by).agg(
         *named(n_scored=f"nvl({scored}, 0)", mse=f"try_divide({error}, {scored})")
     )
@@ -64,7 +71,7 @@ def average_folds(
     return errors.groupBy(*by).agg(
         *named(
             n_scored="sum(n_scored)",
-            cv_mse=f"IF({enough}, avg(mse), NULL)",
+            cv_mse=significant(f"IF({enough}, avg(mse), NULL)", _SCORE_DIGITS),
             cv_se=f"IF({enough}, try_divide(stddev_samp(mse), sqrt(count(mse))), NULL)",
         )
     )

@@ -30,9 +30,9 @@ def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return healthy.unionByName(attempt("primary_down", unused_folder(spark, "absent")))
 
 
-def read_car_exports(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+def read_car_exports(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:
     """Read a folder of CSV exports into a typed table, with a question mark as a missing value."""
-    return CAR_EXPORT.records(read_lines(spark.read, folder, line_end))
+    return CAR_EXPORT.records(read_lines(spark.read, inbox, line_end))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
