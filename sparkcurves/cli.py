@@ -59,8 +59,17 @@ def _parser() -> argparse.ArgumentParser:
 def _run(options: argparse.Namespace) -> DataFrame:
     spark = session_builder().getOrCreate()
     if options.command == "study":
-        names = "source", "predictor", "response", "seed", "repetitions", "fallback", "row_id"
-        return run_study(spark, output_dir=options.output, **{n: getattr(options, n) for n in names})
+        return run_study(
+            spark,
+            options.source,
+            predictor=options.predictor,
+            response=options.response,
+            seed=options.seed,
+            repetitions=options.repetitions,
+            output_dir=options.output,
+            fallback=options.fallback,
+            row_id=options.row_id,
+        )
     job = available_jobs()[options.job]
     offered = {"output_dir": options.output, "interval": options.interval}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}

@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions, for ``selectExpr``, ``where``, ``expr`` and ``spark.sql``.
-
-Arguments and results are SQL text, of which a column name is the simplest kind. Long formulas read
-best that way, and reach the JVM in one call instead of one call per operation.
-"""
+"""Column expressions, all made of built-in functions so that they run in generated code."""

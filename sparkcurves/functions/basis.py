@@ -3,52 +3,70 @@
 from collections.abc import Sequence
 from math import comb
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sparkcurves.functions.columns import ColumnOrName, as_column
+
 # Up to this many knots, one comparison each is faster than a loop over the array.
 _UNROLLED_KNOTS = 16
 
 
-def even_knots(lo: str, hi: str, count: str | int) -> str:
+def even_knots(lo: str, hi: str, count: str) -> Column:
     """Array of the ``count`` knots that cut ``[lo, hi]`` into equal intervals; empty for 0."""
     knot = f"{lo} + (i + 1) * ({hi} - {lo}) / ({count} + 1)"
-    return f"transform(array_repeat(0, {count}), (zero, i) -> {knot})"
+    return F.expr(f"transform(array_repeat(0, {count}), (zero, i) -> {knot})")
 
 
-def piece_index(x: str, knots: str, max_knots: int | None = None) -> str:
+def piece_index(x: str, knots: str, max_knots: int | None = None) -> Column:
     """How many of the ``knots`` lie at or below ``x``; a known limit keeps it in generated code."""
     if max_knots is None or max_knots > _UNROLLED_KNOTS:
-        return f"size(filter({knots}, knot -> knot <= {x}))"
-    passed = [f"IF(get({knots}, {i}) <= {x}, 1, 0)" for i in range(max_knots)]
-    return f"({' + '.join(passed) or 0})"
+        return F.expr(f"size(filter({knots}, knot -> knot <= {x}))")
+    passed = [f"IF(get({knots}, {index}) <= {x}, 1, 0)" for index in range(max_knots)]
+    return F.expr(" + ".join(passed) or "0")
 
 
-def grid_point(lo: str, hi: str, index: str, size: int) -> str:
+def grid_point(lo: ColumnOrName, hi: ColumnOrName, index: ColumnOrName, size: int) -> Column:
     """Point ``index`` of ``size`` equally spaced ones; the ends are exactly ``lo`` and ``hi``."""
-    return f"IF({index} = {size - 1}, {hi}, {lo} + {index} * (({hi} - {lo}) / {size - 1}))"
+    lo, hi, index = as_column(lo), as_column(hi), as_column(index)
+    return F.when(index == size - 1, hi).otherwise(lo + index * ((hi - lo) / (size - 1)))
 
 
-def powers(x: str, degree: int) -> list[str]:
+def powers(x: ColumnOrName, degree: int) -> list[Column]:
     """The features ``1, x, ..., x^degree``, as doubles so that whole numbers cannot overflow."""
-    return [" * ".join(["1D"] + [f"({x})"] * power) for power in range(degree + 1)]
+    x = as_column(x)
+    features = [F.lit(1.0)]
+    for _ in range(degree):
+        features.append(features[-1] * x)
+    return features
 
 
-def truncated_powers(x: str, knots: Sequence[str], degree: int = 3) -> list[str]:
+def truncated_powers(x: ColumnOrName, knots: Sequence[Column], degree: int = 3) -> list[Column]:
     """The spline features: ``powers``, then ``(x - knot)^degree`` from each knot on, else 0."""
-    hinges = [f"IF({x} < {knot}, 0D, {powers(f'{x} - {knot}', degree)[-1]})" for knot in knots]
+    x = as_column(x)
+    hinges = [F.when(x < knot, 0.0).otherwise(powers(x - knot, degree)[-1]) for knot in knots]
     return powers(x, degree) + hinges
 
 
-def polynomial_at(coefficients: Sequence[str], offset: str) -> str:
-    """Evaluate a polynomial, given by ascending powers, with Horner's rule."""
-    value = coefficients[-1]
-    for coefficient in reversed(coefficients[:-1]):
-        value = f"({coefficient} + ({offset}) * {value})"
-    return value
+def polynomial_at(coefficients: str, offset: str, degree: int) -> Column:
+    """Evaluate an array of coefficients, in ascending powers of ``offset``, by Horner's rule.
+
+    The array may stop short of ``degree``, so that curves of several degrees can share a column.
+    """
+    value = "0D"
+    for power in range(degree, 0, -1):
+        value = f"nvl(get({coefficients}, {power}), 0D) + {offset} * ({value})"
+    return F.expr(f"get({coefficients}, 0) + {offset} * ({value})")
+
+
+def unshifted(coefficients: str, origin: str, degree: int) -> list[Column]:
+    """Rewrite an array of coefficients in powers of ``x - origin`` as those in powers of ``x``."""
 
+    def coefficient(power: int) -> Column:
+        shares = [
+            f"{comb(source, power)} * {coefficients}[{source}] * pow(-{origin}, {source - power})"
+            for source in range(power, degree + 1)
+        ]
+        return F.expr(" + ".join(shares))
 
-def unshifted(coefficients: Sequence[str], origin: str) -> list[str]:
-    """Rewrite a polynomial in powers of ``x - origin`` as one in powers of ``x``."""
-    size = len(coefficients)
-    return [
-        polynomial_at([f"{comb(j, i)} * {coefficients[j]}" for j in range(i, size)], f"-{origin}")
-        for i in range(size)
-    ]
+    return [coefficient(power) for power in range(degree + 1)]

@@ -1,26 +1,29 @@
-"""From SQL text and Python values to columns."""
+"""From names and Python values to columns."""
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+ColumnOrName = Column | str
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, as in ``agg(*named(n="count(*)", mean="avg(y)"))``."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
+def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value
 
-def quoted(name: str) -> str:
-    """A column name that may hold any character, as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Name each column after its key, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def double(value: float) -> str:
-    """A number as an exact double literal; without the suffix SQL would read it as a decimal."""
-    return f"{float(value)!r}D"
+def quoted(name: str) -> str:
+    """Escape a caller's column name, in which Spark would otherwise take a dot for a path."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def constant(value: Any, data_type: DataType | str) -> Column:

@@ -2,8 +2,11 @@
 
 import math
 
-from sparkcurves.functions.columns import double
-from sparkcurves.functions.numeric import square
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sparkcurves.functions.columns import ColumnOrName, as_column
+from sparkcurves.functions.numeric import weighted_mean
 
 # A neighbour counts only while its kernel weight is above this.
 MIN_WEIGHT = 1e-10
@@ -15,31 +18,36 @@ SILVERMAN_EXPONENT = -0.2
 REACH = math.sqrt(-2 * math.log(MIN_WEIGHT))
 
 
-def gaussian_weight(x: str, centre: str, bandwidth: str) -> str:
-    """The unnormalised weight of ``x`` at ``centre``; null for a bandwidth of 0."""
-    return f"exp(-0.5D * {square(f'try_divide({x} - {centre}, {bandwidth})')})"
+def scaled_distance(x: ColumnOrName, centre: ColumnOrName, bandwidth: ColumnOrName) -> Column:
+    """The signed distance from ``centre`` to ``x`` in bandwidths; null for a bandwidth of 0."""
+    return F.try_divide(as_column(x) - as_column(centre), bandwidth)
+
+
+def gaussian_weight(distance: Column) -> Column:
+    """The unnormalised kernel weight at a ``scaled_distance``."""
+    return F.exp(distance * distance * -0.5)
 
 
-def within_reach(x: str, centre: str, bandwidth: str) -> str:
-    """Whether the weight of ``x`` at ``centre`` is above ``MIN_WEIGHT``; never for a width of 0."""
-    return f"(abs({x} - {centre}) < {double(REACH)} * {bandwidth})"
+def within_reach(distance: Column) -> Column:
+    """Whether the weight at a ``scaled_distance`` is above ``MIN_WEIGHT``."""
+    return F.abs(distance) < REACH
 
 
-def population_deviation(x: str, count: str | None = None) -> str:
+def population_deviation(x: str, count: str | None = None) -> Column:
     """Aggregate: the population deviation of ``x``, each row standing for ``count`` observations.
 
     The weighted variance is taken from Spark's running covariances, which keep their precision far
     from the origin where a sum of squares loses it. Equal values give exactly 0.
     """
-    variance = f"var_pop({x})"
-    if count:
-        mean = f"sum({count} * {x}) / sum({count})"
-        spread = f"covar_pop({count} * {x}, {x}) - {mean} * covar_pop({count}, {x})"
-        variance = f"abs({spread}) / avg({count})"
-    return f"IF(min({x}) = max({x}), 0D, sqrt({variance}))"
+    if count is None:
+        variance = F.var_pop(x)
+    else:
+        spread = F.covar_pop(F.col(count) * F.col(x), x)
+        variance = F.abs(spread - weighted_mean(x, count) * F.covar_pop(count, x)) / F.avg(count)
+    return F.when(F.min(x) == F.max(x), 0.0).otherwise(F.sqrt(variance))
 
 
-def silverman(x: str, count: str | None = None) -> str:
+def silverman(x: str, count: str | None = None) -> Column:
     """Aggregate: Silverman's bandwidth for ``x``, each row standing for ``count`` observations."""
-    shrinkage = f"pow(sum({count or 1}), {double(SILVERMAN_EXPONENT)})"
-    return f"({double(SILVERMAN_FACTOR)} * {population_deviation(x, count)} * {shrinkage})"
+    size = F.count(x) if count is None else F.sum(count)
+    return population_deviation(x, count) * SILVERMAN_FACTOR * F.pow(size, SILVERMAN_EXPONENT)

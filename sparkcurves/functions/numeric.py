@@ -1,42 +1,55 @@
-"""Missing values, clamping and rounding."""
+"""Missing values, clamping, rounding and weighted means."""
 
+import operator
 import sys
+from functools import reduce
 
-from sparkcurves.functions.columns import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_LARGEST = double(sys.float_info.max)
+from sparkcurves.functions.columns import ColumnOrName, as_column
 
+_LARGEST = sys.float_info.max
 
-def is_finite(*values: str) -> str:
-    """Hold where no value is null, NaN or infinite. It is a range test, which scans push down."""
-    return "(" + " AND ".join(f"{v} >= -{_LARGEST} AND {v} <= {_LARGEST}" for v in values) + ")"
 
+def is_finite(*values: ColumnOrName) -> Column:
+    """True where no value is null, NaN or infinite. It is a range test, which scans push down."""
+    return reduce(operator.and_, (as_column(v).between(-_LARGEST, _LARGEST) for v in values))
 
-def finite_or_null(value: str) -> str:
+
+def finite_or_null(value: ColumnOrName) -> Column:
     """Turn NaN and the infinities into null."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+    return F.when(F.abs(value) <= _LARGEST, as_column(value))
 
 
-def nan_to_null(value: str) -> str:
+def nan_to_null(value: ColumnOrName) -> Column:
     """Turn NaN into null and keep the infinities."""
-    return f"nanvl({value}, NULL)"
+    return F.nanvl(value, F.lit(None))
 
 
-def clamp(value: str, lower: str, upper: str) -> str:
+def clamp(value: ColumnOrName, lower: ColumnOrName, upper: ColumnOrName) -> Column:
     """Limit a value to a range. A missing value stays missing, and a null bound limits nothing."""
-    return f"IF({nan_to_null(value)} IS NULL, NULL, least(greatest({value}, {lower}), {upper}))"
+    return F.when(nan_to_null(value).isNotNull(), F.least(F.greatest(value, lower), upper))
 
 
-def significant(value: str, digits: int) -> str:
+def significant(value: ColumnOrName, digits: int) -> Column:
     """Round to significant digits, so that values differing by rounding noise compare equal."""
-    return f"try_cast(format_string('%.{digits - 1}e', {value}) AS DOUBLE)"
+    return F.format_string(f"%.{digits - 1}e", value).try_cast("double")
+
+
+def weighted_mean(value: str, weight: str) -> Column:
+    """Aggregate: the mean of one column, weighted by another."""
+    return F.expr(f"try_divide(sum({weight} * {value}), sum({weight}))")
+
 
+def array_sum(values: str, size: int) -> Column:
+    """Aggregate: the element-wise sum of arrays that all have the same ``size``."""
+    return F.array(*[F.expr(f"sum({values}[{index}])") for index in range(size)])
 
-def square(value: str) -> str:
-    """The square, by multiplication."""
-    return f"(({value}) * ({value}))"
 
+def power_product(**exponents: int) -> Column:
+    """A product of whole powers of columns, so that ``n=1, x=2`` gives ``n * x * x``.
 
-def product(**exponents: int) -> str:
-    """A product of whole powers of columns; multiplying is far cheaper than ``pow``."""
-    return " * ".join(name for name, exponent in exponents.items() for _ in range(exponent))
+    Multiplying is far cheaper than ``pow``, and generated code shares the common factors.
+    """
+    return F.expr(" * ".join(name for name, power in exponents.items() for _ in range(power)))

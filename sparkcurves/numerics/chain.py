@@ -66,10 +66,11 @@ class Chain:
 
     def free_ends(self, with_covariance: bool) -> np.ndarray:
         """The estimate of the two outer joints, for a chain that nothing else is attached to."""
-        values = _back_substitute(self.link, self.link[..., -1:])
+        factor = triangulate(self.link)
+        values = _back_substitute(factor, factor[..., -1:])
         if not with_covariance:
             return values
-        inverse = _back_substitute(self.link, np.eye(2 * JOINT))
+        inverse = _back_substitute(factor, np.eye(2 * JOINT))
         return np.concatenate([inverse @ inverse.mT, values], axis=-1)
 
     def estimates(self, ends: np.ndarray) -> np.ndarray:

@@ -60,7 +60,7 @@ def _assemble(blocks: np.ndarray) -> np.ndarray:
 
 
 def _curvature(power_form: np.ndarray, breaks: np.ndarray, penalty: Penalty) -> np.ndarray:
-    """Per piece, the weighted integrals of the products of the basis functions' second derivatives."""
+    """Per piece, the weighted integrals of products of the basis functions' second derivatives."""
     power = np.arange(2, power_form.shape[-1])
     second = power_form[..., 2:] * power * (power - 1)
     exponent = power[:, None] + power - 3
@@ -126,11 +126,11 @@ class SplineFit:
 
     def leverage(self) -> np.ndarray:
         """Piece coefficients of the weight that one observation at x has in its own fit."""
-        *stack, pieces, width, _ = self._power_form.shape
+        pieces, width = self._power_form.shape[-3:-1]
         active = np.arange(pieces)[:, None] + np.arange(width)
         covariance = self._inverse[..., active[:, :, None], active[:, None, :]]
         products = self._power_form.mT @ covariance @ self._power_form
-        coefficients = np.zeros((*stack, pieces, 2 * width - 1))
+        coefficients = np.zeros((*products.shape[:-2], 2 * width - 1))
         for power in range(width):
             coefficients[..., power : power + width] += products[..., power, :]
         return coefficients

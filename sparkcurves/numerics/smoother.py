@@ -1,5 +1,6 @@
 """The equations of a cubic smoothing spline over one block of points, and the penalty search."""
 
+import math
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -21,6 +22,14 @@ class Solution(NamedTuple):
     reached: np.ndarray
 
 
+class Segment(NamedTuple):
+    """Consecutive pieces of a finished curve."""
+
+    breaks: np.ndarray
+    coefficients: list[list[float]]
+    penalty: float | None
+
+
 @dataclass(frozen=True)
 class Rule:
     """What a smoother penalises, and which statistic its goal fixes, if not the penalty itself."""
@@ -33,6 +42,11 @@ class Rule:
         """How many points at each end carry no knot."""
         return 2 if self.roughness == "jumps" else 1
 
+    @property
+    def search_passes(self) -> int:
+        """How often penalties are tried before the right one is known."""
+        return SEARCH_PASSES if self.statistic else 0
+
     def first_trials(self, goal: float, width: float, weight: float) -> np.ndarray:
         """Log penalties from interpolation to a polynomial, ordered so that the statistic rises."""
         if self.statistic is None:
@@ -85,7 +99,7 @@ class Block:
     ):
         breaks = np.r_[x[0], x[rule.knotless : -rule.knotless], x[-1]]
         form = bspline.power_form(breaks, 3)
-        pieces, links = len(form), -(-len(form) // JOINT)
+        pieces, links = len(form), math.ceil(len(form) / JOINT)
 
         piece, values = bspline.values_at(breaks, 3, x)
         data = _into_links(piece, values * np.sqrt(n)[:, None], y * np.sqrt(n), links)
@@ -97,9 +111,9 @@ class Block:
         pins = _into_links(spare, np.ones((len(spare), 1)), np.zeros(len(spare)), links)
 
         start, stop, _ = owned.indices(pieces)
-        own_links = slice(start // JOINT, -(-stop // JOINT))
-        self._rule, self.breaks, self._form = rule, breaks[start : stop + 1], form[start:stop]
-        self.is_first, self.is_last = start == 0, stop == pieces
+        own_links = slice(start // JOINT, math.ceil(stop / JOINT))
+        self._rule, self._breaks, self._form = rule, breaks[start : stop + 1], form[start:stop]
+        self._is_first, self._is_last = start == 0, stop == pieces
         self._data, self._rough, self._pins = data[own_links], rough[own_links], pins[own_links]
 
     def chain(self, log_penalties: np.ndarray) -> Chain:
@@ -123,3 +137,14 @@ class Block:
         joints = np.concatenate([estimates[:, :, :JOINT, -1], estimates[-1:, :, JOINT:, -1]])
         weights = joints.swapaxes(0, 1).reshape(len(log_penalties), -1)[:, : len(self._form) + 3]
         return Solution(bspline.combine(self._form, weights), reached)
+
+    def segment(self, log_penalty: np.ndarray, ends: np.ndarray | None = None) -> Segment:
+        """The block's finished pieces. Straight continuations are pieces without width."""
+        breaks, pieces = self._breaks, self.solve(log_penalty, ends).coefficients[0]
+        if self._rule.roughness == "curvature" and self._is_first:
+            breaks, pieces = np.r_[breaks[0], breaks], np.vstack([[*pieces[0, :2], 0, 0], pieces])
+        if self._rule.roughness == "curvature" and self._is_last:
+            last, width = np.polynomial.Polynomial(pieces[-1]), breaks[-1] - breaks[-2]
+            tangent = [last(width), last.deriv()(width), 0, 0]
+            breaks, pieces = np.r_[breaks, breaks[-1]], np.vstack([pieces, tangent])
+        return Segment(breaks, pieces.tolist(), float(np.exp(log_penalty[0])))

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkcurves.errors import NotEnoughDataError
 from sparkcurves.functions.columns import quoted
@@ -42,7 +44,10 @@ def _cross_products(rows: DataFrame, breaks: np.ndarray, mean_y: float) -> np.nd
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The training mean plus one curve per predictor, each averaging zero over the training rows."""
+    """The training mean plus one curve per predictor, each averaging zero over the training rows.
+
+    ``effects`` holds each curve's breaks and its coefficients piece by piece.
+    """
 
     intercept: float
     effects: Mapping[str, tuple[np.ndarray, np.ndarray]]
@@ -50,20 +55,22 @@ class AdditiveModel:
     @classmethod
     def fit(
         cls, training: DataFrame, predictors: Sequence[str], response: str, knots: int = 4
-    ) -> "AdditiveModel":
+    ) -> Self:
         """Fit rows whose predictors and response are all finite, in two passes.
 
-        The joint least-squares system is solved directly, where backfitting would need a pass per
-        predictor and round.
+        The joint least-squares system is solved directly, where backfitting would need a pass for
+        every predictor in every sweep.
         """
-        columns = [f"double({quoted(name)})" for name in [*predictors, response]]
-        spans = [f"array(min({x}), max({x}))" for x in columns[:-1]]
-        size, mean_y, *ends = training.selectExpr("count(*)", f"avg({columns[-1]})", *spans).first()
+        rows = training.select([F.col(quoted(n)).cast("double") for n in [*predictors, response]])
+        spans = [F.array(F.min(quoted(name)), F.max(quoted(name))) for name in predictors]
+        size, mean_y, *ends = rows.agg(F.count("*"), F.avg(quoted(response)), *spans).first()
         if not size:
             raise NotEnoughDataError("an additive model needs at least one training row")
-        breaks = np.array([np.linspace(lo, hi if hi > lo else lo + 1, knots + 2) for lo, hi in ends])
+        # A predictor with a single value has no effect, and any range will do for it.
+        ends = [(lo, hi if hi > lo else lo + 1) for lo, hi in ends]
+        breaks = np.array([np.linspace(lo, hi, knots + 2) for lo, hi in ends])
 
-        products = _cross_products(training.selectExpr(*columns), breaks, mean_y)
+        products = _cross_products(rows, breaks, mean_y)
         inverse, _ = pseudo_inverse(products[:-1, :-1], np.array(size))
         weights = (inverse @ products[:-1, -1]).reshape(len(predictors), -1)
         # A predictor's basis functions add up to 1, which gives their means and lets them shift.
@@ -74,10 +81,9 @@ class AdditiveModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``intercept``, one ``<predictor>_effect`` each, and their sum as ``fitted``."""
-        for name, curve in self.effects.items():
-            points = rows.selectExpr("*", f"double({quoted(name)}) AS x")
-            rows = predict_with(points, *curve, quoted(f"{name}_effect")).drop("x")
-        effects = " + ".join(quoted(f"{name}_effect") for name in self.effects)
-        return rows.selectExpr(
-            "*", f"{self.intercept!r}D AS intercept", f"intercept + {effects} AS fitted"
-        )
+        fitted = F.lit(self.intercept)
+        for name, (breaks, coefficients) in self.effects.items():
+            points = rows.withColumn("x", F.col(quoted(name)).cast("double"))
+            rows = predict_with(points, breaks, coefficients, f"{name}_effect").drop("x")
+            fitted += F.col(quoted(f"{name}_effect"))
+        return rows.withColumns({"intercept": F.lit(self.intercept), "fitted": fitted})

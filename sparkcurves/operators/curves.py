@@ -2,64 +2,71 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.basis import grid_point, piece_index, polynomial_at
-from sparkcurves.functions.columns import constant, named, quoted
+from sparkcurves.functions.columns import constant, quoted
 from sparkcurves.functions.numeric import finite_or_null
-from sparkcurves.operators.joins import attach, join_groups
+from sparkcurves.operators.joins import attach_stored, join_groups, lookup
 from sparkcurves.operators.ordering import amount_up_to
-from sparkcurves.sources.publishing import publish
+from sparkcurves.sources.publishing import publish, read_published
 from sparkcurves.workspace import materialize
 
 # Curves are drawn through this many equally spaced points.
 GRID_SIZE = 400
 
 MODEL_COLUMNS = ("degree", "lo", "hi", "knots", "coefficients", "first_piece", "mean_y")
-_PACKED = "struct(lo, knots, coefficients, mean_y) AS _curve"
+
+# What a prediction needs of a curve, under names that do not clash with those of the points.
+_CURVE = ("lo AS _lo", "knots AS _knots", "coefficients AS _coefficients", "mean_y AS _mean_y")
 
 
 def with_grid(spans: DataFrame, size: int = GRID_SIZE) -> DataFrame:
     """Turn each row's ``lo`` and ``hi`` into equally spaced points: ``grid_no`` and ``x``."""
-    numbered = spans.selectExpr("*", f"explode(sequence(0, {size - 1})) AS grid_no")
-    x = grid_point("lo", "hi", "grid_no", size)
-    return numbered.selectExpr("* EXCEPT (lo, hi)", f"{x} AS x")
+    return (
+        spans.withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+        .withColumn("x", grid_point("lo", "hi", "grid_no", size))
+        .drop("lo", "hi")
+    )
 
 
 def grid_over(points: DataFrame, by: Sequence[str] = (), size: int = GRID_SIZE) -> DataFrame:
     """The grid from each group's smallest to its largest ``x``, both included."""
-    return with_grid(points.groupBy(*by).agg(*named(lo="min(x)", hi="max(x)")), size)
+    spans = points.groupBy(*by).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    return with_grid(spans, size)
 
 
 def _find_piece(points: DataFrame, max_knots: int | None) -> DataFrame:
-    """Pick out the piece of each row's ``_curve`` that its x falls in."""
-    return points.selectExpr(
-        "*",
-        f"{piece_index('x', '_curve.knots', max_knots)} AS _piece",
-        "get(_curve.coefficients, _piece) AS _terms",
-        "nvl(get(_curve.knots, _piece - 1), _curve.lo) AS _from",
-        "_curve.mean_y AS _mean",
+    """Pick out the piece of each row's curve that its x falls in: ``_terms`` and ``_from``."""
+    return points.withColumn("_piece", piece_index("x", "_knots", max_knots)).withColumns(
+        {
+            "_terms": F.get("_coefficients", "_piece"),
+            "_from": F.expr("nvl(get(_knots, _piece - 1), _lo)"),
+        }
     )
 
 
 def _evaluate(located: DataFrame, kept: Sequence[str], degree: int, output: str) -> DataFrame:
-    terms = ["get(_terms, 0)"] + [f"nvl(get(_terms, {j + 1}), 0)" for j in range(degree)]
-    value = f"nanvl({polynomial_at(terms, '_offset')}, _mean)"
-    return located.selectExpr("*", f"{finite_or_null('x')} - _from AS _offset").selectExpr(
-        *map(quoted, kept), f"IF(_offset IS NULL, NULL, {value}) AS {output}"
-    )
+    value = F.nanvl(polynomial_at("_terms", "_offset", degree), "_mean_y")
+    placed = located.withColumn("_offset", finite_or_null("x") - F.col("_from"))
+    return placed.select(*map(quoted, kept), value.alias(output))
 
 
 def predict_with(
     points: DataFrame, breaks: np.ndarray, coefficients: np.ndarray, output: str = "fitted"
 ) -> DataFrame:
     """Add the value of one small curve that is already at hand as arrays."""
-    curve = {"lo": breaks[0], "knots": list(breaks[1:-1]), "coefficients": coefficients.tolist()}
-    layout = "lo double, knots array<double>, coefficients array<array<double>>, mean_y double"
-    located = _find_piece(points.withColumn("_curve", constant(curve, layout)), len(breaks) - 2)
+    curve = {
+        "_lo": F.lit(float(breaks[0])),
+        "_knots": constant(breaks[1:-1].tolist(), "array<double>"),
+        "_coefficients": constant(coefficients.tolist(), "array<array<double>>"),
+        "_mean_y": F.lit(None),
+    }
+    located = _find_piece(points.withColumns(curve), len(breaks) - 2)
     return _evaluate(located, points.columns, coefficients.shape[1] - 1, output)
 
 
@@ -81,35 +88,38 @@ class Curves:
     max_knots: int | None = None
     segmented: bool = False
 
-    def only(self, key: str, value: str | int) -> "Curves":
+    def only(self, key: str, value: str | int) -> Self:
         """The curves with one value of a key, which points then need not have."""
         others = [name for name in self.by if name != key]
         return replace(self, table=self.table.where(F.col(key) == value), by=others)
 
-    def materialized(self) -> "Curves":
+    def materialized(self) -> Self:
         """The same curves, fitted once for repeated use."""
         return replace(self, table=materialize(self.table))
 
-    def save(self, path: str) -> "Curves":
-        """Write the model table and return the stored copy."""
+    def save(self, path: str) -> Self:
+        """Publish the model table and return the stored copy."""
         return replace(self, table=publish(self.table, path))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> "Curves":
-        """Read a model table that ``save`` wrote."""
-        table = spark.read.parquet(path)
-        degree, max_knots, segmented = table.selectExpr(
-            "nvl(max(degree), 0)", "max(array_size(knots))", "nvl(max(first_piece) > 0, false)"
-        ).first()
-        return cls(table, by, degree, max_knots, segmented)
+    def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> Self:
+        """Read the model table that ``save`` wrote last."""
+        table = read_published(spark, path)
+        limits = table.agg(F.max("degree"), F.max(F.array_size("knots")), F.max("first_piece"))
+        degree, max_knots, last_start = limits.first()
+        return cls(table, by, degree or 0, max_knots, segmented=bool(last_start))
 
     def pieces(self) -> DataFrame:
         """One row per piece: the model's columns, ``piece_no``, ``x_from``, ``x_to``, ``terms``."""
-        return self.table.selectExpr("*", "posexplode(coefficients) AS (_i, terms)").selectExpr(
-            "* EXCEPT (_i, knots, coefficients, first_piece)",
-            "first_piece + _i AS piece_no",
-            "nvl(get(knots, _i - 1), lo) AS x_from",
-            "nvl(get(knots, _i), hi) AS x_to",
+        return (
+            self.table.select("*", F.posexplode("coefficients").alias("_index", "terms"))
+            .selectExpr(
+                "*",
+                "first_piece + _index AS piece_no",
+                "nvl(get(knots, _index - 1), lo) AS x_from",
+                "nvl(get(knots, _index), hi) AS x_to",
+            )
+            .drop("_index", "knots", "coefficients", "first_piece")
         )
 
     def predict(self, points: DataFrame, output: str = "fitted") -> DataFrame:
@@ -120,25 +130,34 @@ class Curves:
         if self.segmented:
             located = self._find_piece_in_segments(points)
         else:
-            curves = self.table.selectExpr(*self.by, _PACKED)
-            located = _find_piece(attach(points, curves, self.by), self.max_knots)
+            curves = self.table.selectExpr(*self.by, *_CURVE)
+            located = _find_piece(attach_stored(points, curves, self.by), self.max_knots)
         return _evaluate(located, points.columns, self.degree, output)
 
+    def at(self, values: Column) -> DataFrame:
+        """Each curve at an array of values that may depend on its row: ``x`` and ``fitted``."""
+        if self.segmented:
+            starts = self.table.where("first_piece = 0")
+            return self.predict(starts.select(*self.by, F.explode(values).alias("x")))
+        points = self.table.withColumn("x", F.explode(values)).selectExpr(*self.by, "x", *_CURVE)
+        located = _find_piece(points, self.max_knots)
+        return _evaluate(located, [*self.by, "x"], self.degree, "fitted")
+
     def on_grid(self, size: int = GRID_SIZE) -> DataFrame:
         """Each curve on the grid over its own range: ``grid_no``, ``x`` and ``fitted``."""
         if self.segmented:
-            spans = self.table.groupBy(*self.by).agg(*named(lo="min(lo)", hi="max(hi)"))
-            return self.predict(with_grid(spans, size))
-        points = with_grid(self.table.selectExpr(*self.by, "lo", "hi", _PACKED), size)
+            ends = self.table.select(*self.by, F.explode(F.array("lo", "hi")).alias("x"))
+            return self.predict(grid_over(ends, self.by, size))
+        points = with_grid(self.table.selectExpr(*self.by, "lo", "hi", *_CURVE), size)
         located = _find_piece(points, self.max_knots)
         return _evaluate(located, [*self.by, "grid_no", "x"], self.degree, "fitted")
 
     def _find_piece_in_segments(self, points: DataFrame) -> DataFrame:
         """An as-of join: a point's piece number is the count of knots at or below it."""
-        pieces = self.pieces()
-        knots = pieces.where("piece_no > 0").selectExpr(*self.by, "x_from AS x", "1 AS amount")
-        numbers = amount_up_to(points, knots, self.by).withColumnRenamed("amount", "piece_no")
-        found = join_groups(numbers, pieces, [*self.by, "piece_no"]).selectExpr(
-            *self.by, "x", "terms AS _terms", "x_from AS _from", "mean_y AS _mean"
+        pieces = self.pieces().selectExpr(
+            *self.by, "piece_no", "terms AS _terms", "x_from AS _from", "mean_y AS _mean_y"
         )
-        return join_groups(points, found, [*self.by, "x"])
+        knots = pieces.where("piece_no > 0").selectExpr(*self.by, "_from AS x", "1 AS amount")
+        numbers = amount_up_to(points, knots, self.by).withColumnRenamed("amount", "piece_no")
+        found = lookup(materialize(numbers), pieces, [*self.by, "piece_no"]).drop("piece_no")
+        return lookup(points, materialize(found), [*self.by, "x"])

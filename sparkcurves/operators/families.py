@@ -7,11 +7,12 @@ unknown label or an error that is not finite count for nothing.
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import double, named
-from sparkcurves.functions.numeric import is_finite
-from sparkcurves.operators.joins import join_groups, lookup
+from sparkcurves.functions.columns import aliased
+from sparkcurves.functions.numeric import finite_or_null
+from sparkcurves.operators.joins import attach
 from sparkcurves.operators.ordering import exact_quantiles
 from sparkcurves.operators.scoring import listed_order, mark_best
 from sparkcurves.operators.study import MODELS
@@ -29,33 +30,32 @@ QUARTILES = {"q1": 0.25, "median_mse": 0.5, "q3": 0.75}
 FENCE = 1.5
 
 
-def _lowest(scores: DataFrame, by: Sequence[str], teams: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One column ``<team>_mse`` per team of models, with the team's lowest finite score."""
-    members = {name: f"model IN ({', '.join(map(repr, models))})" for name, models in teams.items()}
-    lowest = {
-        f"{name}_mse": f"min(IF({member} AND {is_finite('mse')}, mse, NULL))"
-        for name, member in members.items()
-    }
-    return scores.groupBy(*by).agg(*named(**lowest))
+def _lowest_score(models: Sequence[str]) -> Column:
+    """Aggregate: the lowest finite error of any of the models."""
+    return F.min(F.when(F.col("model").isin(*models), finite_or_null("mse")))
 
 
-def _podium(names: Sequence[str], score: str) -> str:
+def _podium(scores: Mapping[str, Column]) -> Column:
     """The array of the names that have a score, best first, with ties in the given order."""
     entries = [
-        f"named_struct('score', {score.format(name)}, 'place', {place}, 'name', '{name}')"
-        for place, name in enumerate(names)
+        F.struct(score.alias("score"), F.lit(place).alias("place"), F.lit(name).alias("name"))
+        for place, (name, score) in enumerate(scores.items())
     ]
-    return f"sort_array(filter(array({', '.join(entries)}), entry -> entry.score IS NOT NULL))"
+    return F.sort_array(F.filter(F.array(*entries), lambda entry: entry["score"].isNotNull()))
 
 
 def best_models(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``n_models`` with a score, the ``best_model`` and its ``best_mse``."""
-    lowest = _lowest(scores, by, {model: [model] for model in MODELS})
-    return lowest.selectExpr(*by, f"{_podium(MODELS, '{}_mse')} AS podium").selectExpr(
-        *by,
-        "bigint(size(podium)) AS n_models",
-        "get(podium, 0).name AS best_model",
-        "get(podium, 0).score AS best_mse",
+    podium = _podium({model: _lowest_score([model]) for model in MODELS})
+    return (
+        scores.groupBy(*by)
+        .agg(podium.alias("podium"))
+        .selectExpr(
+            *by,
+            "bigint(size(podium)) AS n_models",
+            "get(podium, 0).name AS best_model",
+            "get(podium, 0).score AS best_mse",
+        )
     )
 
 
@@ -65,33 +65,49 @@ def by_family(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     The basis family gets the better of two test errors, which flatters it a little.
     ``Study.honest_choice`` measures a choice made without the test rows.
     """
-    return _lowest(scores, by, FAMILIES)
+    lowest = {f"{family}_mse": _lowest_score(models) for family, models in FAMILIES.items()}
+    return scores.groupBy(*by).agg(*aliased(lowest))
 
 
 def stack_families(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn the result of ``by_family`` into one row per ``family``, with its ``mse`` or null."""
-    pairs = ", ".join(f"'{family}', {family}_mse" for family in FAMILIES)
-    return repetitions.selectExpr(*by, f"stack({len(FAMILIES)}, {pairs}) AS (family, mse)")
+    named = repetitions.withColumnsRenamed({f"{family}_mse": family for family in FAMILIES})
+    return named.unpivot(list(by), list(FAMILIES), "family", "mse")
+
+
+def _summary_figures() -> list[Column]:
+    return [
+        F.count("mse").alias("n_reps"),
+        F.avg("mse").alias("mean_mse"),
+        F.stddev_samp("mse").alias("sd_mse"),
+        F.min("mse").alias("min_mse"),
+        F.max("mse").alias("max_mse"),
+    ]
+
+
+def _box_figures() -> list[Column]:
+    """Aggregates that finish a box plot from scores that carry their group's quartiles."""
+    mse, q1, q3 = F.col("mse"), F.col("q1"), F.col("q3")
+    too_low, too_high = mse < q1 - (q3 - q1) * FENCE, mse > q3 + (q3 - q1) * FENCE
+    return [
+        *[F.max(name).alias(name) for name in QUARTILES],
+        F.min(F.least(F.when(~too_low, mse), q1)).alias("whisker_lo"),
+        F.max(F.greatest(F.when(~too_high, mse), q3)).alias("whisker_hi"),
+        F.count_if(too_low | too_high).alias("n_outliers"),
+    ]
 
 
 def summarize(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation and extremes of each family's error over the repetitions."""
-    statistics = named(
-        n_reps="count(mse)",
-        mean_mse="avg(mse)",
-        sd_mse="stddev_samp(mse)",
-        min_mse="min(mse)",
-        max_mse="max(mse)",
-    )
-    return stack_families(repetitions, by).groupBy(*by, "family").agg(*statistics)
+    return stack_families(repetitions, by).groupBy(*by, "family").agg(*_summary_figures())
 
 
 def leading_families(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The families with the lowest and the second lowest mean error, where there are any."""
-    podium = named(podium=_podium(list(FAMILIES), "avg({}_mse)"))
+    podium = _podium({family: F.avg(f"{family}_mse") for family in FAMILIES})
     return (
         repetitions.groupBy(*by)
-        .agg(*podium)
+        .agg(podium.alias("podium"))
         .selectExpr(
             *by,
             "get(podium, 0).name AS best_family",
@@ -104,28 +120,24 @@ def leading_families(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def paired_differences(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Wins and mean difference, with its standard error, where both families of a pair scored."""
-    pairs = [f"'{a}', '{b}', {a}_mse - {b}_mse" for a, b in combinations(FAMILIES, 2)]
-    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (family_a, family_b, gap)"
-    statistics = named(
-        n_pairs="count(gap)",
-        wins_a="count_if(gap < 0)",
-        wins_b="count_if(gap > 0)",
-        mean_diff="avg(gap)",
-        se_diff="try_divide(stddev_samp(gap), sqrt(count(gap)))",
-    )
-    return repetitions.selectExpr(*by, stacked).groupBy(*by, "family_a", "family_b").agg(*statistics)
-
-
-def _whiskers(boxed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Finish a box plot from scores that carry their group's quartiles."""
-    lower, upper = f"q1 - {double(FENCE)} * (q3 - q1)", f"q3 + {double(FENCE)} * (q3 - q1)"
-    return boxed.groupBy(*keys).agg(
-        *named(
-            n_reps="count(mse)",
-            **{name: f"max({name})" for name in QUARTILES},
-            whisker_lo=f"min(IF(mse >= {lower}, least(mse, q1), q1))",
-            whisker_hi=f"max(IF(mse <= {upper}, greatest(mse, q3), q3))",
-            n_outliers=f"count_if(mse < {lower} OR mse > {upper})",
+    pairs = [
+        F.struct(
+            F.lit(first).alias("family_a"),
+            F.lit(second).alias("family_b"),
+            F.expr(f"{first}_mse - {second}_mse AS gap"),
+        )
+        for first, second in combinations(FAMILIES, 2)
+    ]
+    gap = F.col("gap")
+    return (
+        repetitions.select(*by, F.inline(F.array(*pairs)))
+        .groupBy(*by, "family_a", "family_b")
+        .agg(
+            F.count(gap).alias("n_pairs"),
+            F.count_if(gap < 0).alias("wins_a"),
+            F.count_if(gap > 0).alias("wins_b"),
+            F.avg(gap).alias("mean_diff"),
+            F.try_divide(F.stddev_samp(gap), F.sqrt(F.count(gap))).alias("se_diff"),
         )
     )
 
@@ -134,8 +146,8 @@ def box_figures(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, whiskers and outlier count of each family that has scores, however many."""
     keys = [*by, "family"]
     scores = stack_families(materialize(repetitions), by).where("mse IS NOT NULL")
-    quartiles = materialize(exact_quantiles(scores, "mse", QUARTILES, keys))
-    return _whiskers(lookup(scores, quartiles, keys), keys)
+    boxed = attach(scores, exact_quantiles(scores, "mse", QUARTILES, keys), keys)
+    return boxed.groupBy(*keys).agg(F.count("mse").alias("n_reps"), *_box_figures())
 
 
 def verdict(repetitions: DataFrame) -> DataFrame:
@@ -143,10 +155,12 @@ def verdict(repetitions: DataFrame) -> DataFrame:
 
     Their number is a parameter of the study, so one task can hold them for ``percentile``.
     """
-    quartiles = [
-        f"percentile(mse, {level}) OVER (PARTITION BY family) AS {name}"
-        for name, level in QUARTILES.items()
-    ]
-    boxes = _whiskers(stack_families(repetitions).selectExpr("*", *quartiles), ["family"])
-    figures = join_groups(summarize(repetitions), boxes.drop("n_reps"), ["family"])
-    return mark_best(figures, "mean_mse", listed_order("family", list(FAMILIES)))
+    family = Window.partitionBy("family")
+    quartiles = {name: F.percentile("mse", level).over(family) for name, level in QUARTILES.items()}
+    figures = (
+        stack_families(repetitions)
+        .withColumns(quartiles)
+        .groupBy("family")
+        .agg(*_summary_figures(), *_box_figures())
+    )
+    return mark_best(figures, "mean_mse", [listed_order("family", list(FAMILIES))])

@@ -1,42 +1,36 @@
-"""Functional data: kernel-weighted means (Nadaraya-Watson) of irregularly sampled curves.
+"""Functional data: curves on a common grid from irregular samples.
 
-*Samples* are observations whose ``x`` is the sampling time. Grouped by unit they give each unit's
-own curve, and pooled they give the mean function. A *grid* is a ``range`` of whole times.
+*Samples* are observations whose ``x`` is the sampling time, and *deliveries* are samples that may
+be repeated. A kernel-weighted mean (Nadaraya-Watson) of one unit's samples gives that unit's curve,
+and of all samples pooled the mean function. A *grid* is a ``range`` of whole times.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.basis import grid_point
-from sparkcurves.functions.columns import double, named
-from sparkcurves.functions.kernel import REACH, gaussian_weight, silverman, within_reach
-from sparkcurves.functions.numeric import clamp, significant, square
+from sparkcurves.functions.columns import aliased, constant
+from sparkcurves.functions.kernel import (
+    REACH,
+    gaussian_weight,
+    scaled_distance,
+    silverman,
+    within_reach,
+)
+from sparkcurves.functions.numeric import clamp
 from sparkcurves.numerics.normal_equations import Penalty
 from sparkcurves.operators.curves import GRID_SIZE, with_grid
-from sparkcurves.operators.joins import Lanes, attach, for_each, lookup
-from sparkcurves.operators.least_squares import LeastSquares, with_fixed_design
-from sparkcurves.operators.local import local_fits
+from sparkcurves.operators.designs import with_fixed_design
+from sparkcurves.operators.joins import Lanes, attach, join_groups, lookup
+from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import as_single_cells, to_cells
-from sparkcurves.operators.resampling import FOLDS, SEED, with_folds
-from sparkcurves.operators.scoring import average_folds, fold_errors, mark_best
-from sparkcurves.workspace import materialize, shuffle_partitions
-
-# How the columns of ``kernel_sums`` combine when two sets of samples are put together.
-MERGE_SUMS = {
-    "n_samples": "sum(n_samples)",
-    "n_support": "sum(n_support)",
-    "mass": "sum(mass)",
-    "total": "sum(total)",
-    "min_y": "min(min_y)",
-    "max_y": "max(max_y)",
-}
-# The smooth from those sums. Rounding must not carry a mean outside the values it averages.
-SMOOTH = clamp("try_divide(total, mass)", "min_y", "max_y")
-
-# Leave-one-out errors are reported to this many digits, so that equal errors tie exactly.
-_LOO_DIGITS = 6
+from sparkcurves.workspace import materialize, spread
+
+# Grid points are sought a hair beyond the kernel's reach, so that rounding loses none.
+_SEARCH_REACH = REACH * 1.000001
 
 
 def gather_groups(
@@ -48,8 +42,7 @@ def gather_groups(
     again on the spot, so this one shuffle of narrow rows saves a far larger one. ``traffic`` stands
     in for the samples when hot groups are counted.
     """
-    lane = F.expr(Lanes(samples if traffic is None else traffic, by).pick("id"))
-    return samples.repartition(shuffle_partitions(samples.sparkSession), *by, lane)
+    return spread(samples, *by, Lanes(samples if traffic is None else traffic, by).pick("id"))
 
 
 def drop_redeliveries(deliveries: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
@@ -58,53 +51,70 @@ def drop_redeliveries(deliveries: DataFrame, gather_by: Sequence[str] = ()) -> D
     return gather_groups(samples, gather_by, traffic=deliveries) if gather_by else samples
 
 
-def _near_grid(points: DataFrame, start: str, step: str, size: int, bandwidth: str) -> DataFrame:
-    """Repeat each row for the ``grid_no`` within its reach, and at least once, as ``copy`` 0."""
+def _near_grid(points: DataFrame, start: Column | int, step: Column | int, size: int) -> DataFrame:
+    """Repeat each row with ``h`` for every ``grid_no`` in its reach, and always as ``copy`` 0."""
 
-    def index(rounding: str, side: int) -> str:
-        edge = f"x + {double(side * REACH * 1.000001)} * {bandwidth}"
-        return f"int({rounding}(least(greatest(try_divide({edge} - {start}, {step}), 0), {size - 1})))"
+    def place(bandwidths: float) -> Column:
+        steps = F.try_divide(F.col("x") + F.col("h") * bandwidths - start, F.lit(step))
+        return F.least(F.greatest(steps, F.lit(0)), F.lit(size - 1))
 
-    first, last = index("ceil", -1), index("floor", 1)
-    around = f"sequence({first}, greatest({first}, {last}))"
-    return points.selectExpr("*", f"posexplode({around}) AS (copy, grid_no)")
+    first = F.ceil(place(-_SEARCH_REACH)).cast("int")
+    last = F.greatest(F.floor(place(_SEARCH_REACH)).cast("int"), first)
+    return points.select("*", F.posexplode(F.sequence(first, last)).alias("copy", "grid_no"))
 
 
 def kernel_sums(samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float) -> DataFrame:
-    """The ``MERGE_SUMS`` per group and grid time ``t0``, for the times near the group's samples.
+    """The sums behind a smooth, per group and grid time ``t0`` near any of the group's samples.
 
     Each sample adds to ``n_samples`` at just one time, so that column sums to the group's size.
     """
-    h = double(bandwidth)
-    pairs = _near_grid(samples, str(grid.start), str(grid.step), len(grid), h).selectExpr(
-        "*",
-        f"{grid.start} + grid_no * {grid.step} AS t0",
-        f"IF({within_reach('x', 't0', h)}, {gaussian_weight('x', 't0', h)}, 0D) AS w",
-    )
-    return pairs.groupBy(*by, "t0").agg(
-        *named(
-            n_samples="count_if(copy = 0)",
-            n_support="count_if(w > 0)",
-            mass="sum(w)",
-            total="sum(w * y)",
-            min_y="min(y)",
-            max_y="max(y)",
+    points = samples.withColumn("h", F.lit(float(bandwidth)))
+    distance = scaled_distance("x", "t0", "h")
+    return (
+        _near_grid(points, grid.start, grid.step, len(grid))
+        .withColumn("t0", F.col("grid_no") * grid.step + grid.start)
+        .withColumn("w", F.when(within_reach(distance), gaussian_weight(distance)).otherwise(0.0))
+        .groupBy(*by, "t0")
+        .agg(
+            F.expr("count_if(copy = 0) AS n_samples"),
+            F.expr("count_if(w > 0) AS n_support"),
+            F.sum("w").alias("mass"),
+            F.expr("sum(w * y) AS total"),
+            F.min("y").alias("min_y"),
+            F.max("y").alias("max_y"),
         )
     )
 
 
+def merged_sums() -> dict[str, Column]:
+    """Aggregates that put the ``kernel_sums`` of several sets of samples together."""
+    added = {name: F.sum(name) for name in ("n_samples", "n_support", "mass", "total")}
+    return added | {"min_y": F.min("min_y"), "max_y": F.max("max_y")}
+
+
+def smooth_of_sums() -> Column:
+    """The smooth from ``kernel_sums``. Rounding must not carry it outside what it averages."""
+    return clamp(F.try_divide("total", "mass"), "min_y", "max_y")
+
+
+def grid_times(grid: range) -> Column:
+    """The grid as an array."""
+    return constant(list(grid), "array<int>")
+
+
 def fill_grid(sums: DataFrame, by: Sequence[str], grid: range) -> DataFrame:
-    """Give each group of ``kernel_sums`` every grid time, its whole ``n_samples`` and ``smooth``."""
-    by_time = "map_from_entries(collect_list(struct(t0, struct(n_support, mass, total))))"
-    wholes = {name: MERGE_SUMS[name] for name in ("n_samples", "min_y", "max_y")}
+    """Give each group of ``kernel_sums`` all grid times, its ``n_samples`` and its ``smooth``."""
+    per_time = ("n_support", "mass", "total")
+    by_time = F.map_from_entries(F.collect_list(F.struct("t0", F.struct(*per_time))))
+    per_group = {name: merge for name, merge in merged_sums().items() if name not in per_time}
     return (
-        for_each(sums.groupBy(*by).agg(*named(by_time=by_time, **wholes)), "t0", grid)
-        .selectExpr("* EXCEPT (by_time)", "try_element_at(by_time, t0) AS here")
-        .selectExpr(
-            "* EXCEPT (here)",
-            *[f"nvl(here.{name}, 0) AS {name}" for name in ("n_support", "mass", "total")],
-            f"{SMOOTH} AS smooth",
-        )
+        sums.groupBy(*by)
+        .agg(by_time.alias("by_time"), *aliased(per_group))
+        .withColumn("t0", F.explode(grid_times(grid)))
+        .withColumn("here", F.try_element_at("by_time", "t0"))
+        .select(*by, "t0", *per_group, "here.*")
+        .fillna(0, subset=per_time)
+        .withColumn("smooth", smooth_of_sums())
     )
 
 
@@ -120,24 +130,26 @@ def spline_on_grid(
 ) -> DataFrame:
     """Each group's curvature-penalised cubic spline, ``fitted`` at the grid times it has spanned.
 
-    ``breaks`` are the two ends of the penalised stretch, with the knots between. Samples may be
-    repeated and count once. A group needs two distinct times.
+    ``breaks`` are the two ends of the penalised stretch, with the knots between. A group needs two
+    distinct times.
     """
     start, *knots, end = breaks
-    spans = materialize(deliveries.groupBy(*by).agg(*named(first="min(x)", last="max(x)")))
+    spans = deliveries.groupBy(*by).agg(F.min("x").alias("first"), F.max("x").alias("last"))
+    spans = materialize(spans.where("first < last"))
     # Stretching the end pieces over stray samples changes no curve, but keeps the sums precise.
-    strays = spans.where(f"first < {start} OR last > {end}")
-    cells = lookup(as_single_cells(drop_redeliveries(deliveries, by)), strays, by)
-    cells = with_fixed_design(cells, breaks).selectExpr(
-        "* EXCEPT (lo, hi)", "least(lo, first) AS lo", "greatest(hi, last) AS hi"
-    )
+    strays = spans.where((F.col("first") < start) | (F.col("last") > end))
+    cells = as_single_cells(drop_redeliveries(deliveries, by))
+    cells = with_fixed_design(lookup(cells, strays, by, traffic=deliveries), breaks)
+    cells = cells.withColumns({"lo": F.least("lo", "first"), "hi": F.greatest("hi", "last")})
     splines = LeastSquares(by, 3, len(knots), Penalty(penalty, start, end)).fit(cells)
-    points = for_each(spans, "t0", grid).where("first < last AND t0 BETWEEN first AND last")
-    return splines.predict(points.selectExpr(*by, "t0", "double(t0) AS x")).drop("x")
+
+    splines = replace(splines, table=join_groups(splines.table, spans, by, "inner"))
+    spanned = F.filter(grid_times(grid), lambda t0: t0.between(F.col("first"), F.col("last")))
+    return splines.at(spanned).withColumnRenamed("x", "t0")
 
 
 def _span_and_bandwidth(cells: DataFrame) -> DataFrame:
-    return cells.agg(*named(lo="min(x)", hi="max(x)", h=silverman("x", "n")))
+    return cells.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), silverman("x", "n").alias("h"))
 
 
 def grid_weights(cells: DataFrame, size: int = GRID_SIZE) -> DataFrame:
@@ -145,77 +157,40 @@ def grid_weights(cells: DataFrame, size: int = GRID_SIZE) -> DataFrame:
 
     The grid spans the cells' range, and ``kernel_weight`` is the weight of one observation.
     """
-    spanned = attach(cells, _span_and_bandwidth(cells))
+    spanned = attach(spread(cells, "x"), _span_and_bandwidth(cells))
+    distance = scaled_distance("x", "x0", "h")
     return (
-        _near_grid(spanned, "lo", f"((hi - lo) / {size - 1})", size, "h")
-        .selectExpr("* EXCEPT (copy)", f"{grid_point('lo', 'hi', 'grid_no', size)} AS x0")
-        .where(within_reach("x", "x0", "h"))
-        .selectExpr("* EXCEPT (lo, hi)", f"{gaussian_weight('x', 'x0', 'h')} AS kernel_weight")
+        _near_grid(spanned, F.col("lo"), F.expr("hi - lo") / (size - 1), size)
+        .withColumn("x0", grid_point("lo", "hi", "grid_no", size))
+        .where(within_reach(distance))
+        .withColumn("kernel_weight", gaussian_weight(distance))
+        .drop("copy", "lo", "hi")
     )
 
 
 def pooled_mean(samples: DataFrame, size: int = GRID_SIZE) -> DataFrame:
     """The ``smooth`` of all samples on the grid over their range, with the rule-of-thumb ``h``."""
     cells = materialize(to_cells(samples).select("x", "n", "y"))
-    mean = named(smooth="sum(kernel_weight * n * y) / sum(kernel_weight * n)")
-    means = grid_weights(cells, size).groupBy("grid_no").agg(*mean)
-    return with_grid(_span_and_bandwidth(cells), size).join(F.broadcast(means), "grid_no", "left")
+    smooth = F.expr("sum(kernel_weight * n * y) / sum(kernel_weight * n) AS smooth")
+    per_grid_point = grid_weights(cells, size).groupBy("grid_no").agg(smooth)
+    grid = with_grid(_span_and_bandwidth(cells), size)
+    return grid.join(F.broadcast(per_grid_point), "grid_no", "left")
 
 
 def distance_from_pooled_mean(
     samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float
 ) -> DataFrame:
-    """How far each group's smooth lies from that of all samples, over the times where it has one."""
+    """How far each group's smooth lies from that of all samples, at the times where it has one."""
     sums = materialize(kernel_sums(samples, by, grid, bandwidth))
-    pooled = sums.groupBy("t0").agg(*named(**MERGE_SUMS)).selectExpr("t0", f"{SMOOTH} AS pooled")
-    gaps = sums.join(F.broadcast(pooled), "t0").selectExpr(*by, f"abs({SMOOTH} - pooled) AS gap")
-    return gaps.groupBy(*by).agg(
-        *named(n_points="count(gap)", rms_gap="least(sqrt(avg(gap * gap)), max(gap))", max_gap="max(gap)")
-    )
-
-
-def denoise(samples: DataFrame, by: Sequence[str], bandwidth: float) -> DataFrame:
-    """Add ``smooth``: the group's smooth at each sample's own time, that sample included."""
-    samples = materialize(samples)
-    cells = to_cells(samples, by).selectExpr(*by, "x", "n", "y", f"{double(bandwidth)} AS h")
-    cells = materialize(cells)
-    fits = local_fits(cells.select(*by, "x", "h"), cells, by, degree=0)
-    return lookup(samples, fits.selectExpr(*by, "x", "fit0 AS smooth"), [*by, "x"])
-
-
-def select_own_bandwidth(
-    samples: DataFrame, by: Sequence[str], candidates: Sequence[float]
-) -> DataFrame:
-    """Each group's leave-one-out error ``loo_mse`` for every bandwidth ``h``.
-
-    A sample has weight 1 in its own smooth. With ``m`` the whole kernel mass there, leaving it out
-    multiplies its residual by ``m / (m - 1)``. Samples with no neighbour in reach are skipped.
-    """
-    keys = [*by, "h"]
-    cells = materialize(to_cells(samples, by).select(*by, "x", "n", "y", "ss"))
-    cells = for_each(cells, "h", candidates)
-    growth = square("try_divide(kernel_mass, kernel_mass - 1)")
-    error = f"try_divide(sum({growth} * (ss + n * fit0 * fit0)), sum(IF(kernel_mass > 1, n, 0)))"
-    scores = (
-        local_fits(cells, cells, keys, degree=0, baseline="y")
-        .groupBy(*keys)
-        .agg(*named(n_samples="sum(n)", loo_mse=significant(error, _LOO_DIGITS)))
+    pooled = sums.groupBy("t0").agg(*aliased(merged_sums()))
+    per_grid_time = pooled.select("t0", smooth_of_sums().alias("pooled"))
+    return (
+        sums.join(F.broadcast(per_grid_time), "t0")
+        .withColumn("gap", F.abs(smooth_of_sums() - F.col("pooled")))
+        .groupBy(*by)
+        .agg(
+            F.count("gap").alias("n_points"),
+            F.expr("least(sqrt(avg(gap * gap)), max(gap)) AS rms_gap"),
+            F.max("gap").alias("max_gap"),
+        )
     )
-    return mark_best(scores, "loo_mse", "h", by)
-
-
-def select_pooled_bandwidth(
-    samples: DataFrame, unit: str, candidates: Sequence[float], seed: int = SEED, folds: int = FOLDS
-) -> DataFrame:
-    """The mean function's ``cv_mse`` for every bandwidth ``h``, holding out whole units."""
-
-    def fit_predict(training: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return local_fits(points, training, keys, degree=0).withColumnRenamed("fit0", "fitted")
-
-    samples = materialize(samples)
-    units = materialize(samples.selectExpr(f"{unit} AS id").distinct())
-    dealt = lookup(samples, with_folds(units, seed, folds).withColumnRenamed("id", unit), [unit])
-    cells = materialize(to_cells(dealt, ["fold"]))
-    errors = fold_errors(for_each(cells, "h", candidates), fit_predict, ["h"], range(folds))
-    scores = average_folds(errors, ["h"], folds, skip_unscored=True)
-    return mark_best(attach(scores, cells.agg(*named(n_samples="sum(n)"))), "cv_mse", "h")

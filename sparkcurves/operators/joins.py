@@ -5,64 +5,43 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
-from sparkcurves.functions.columns import constant, double, quoted
-from sparkcurves.workspace import shuffle_partitions
+from sparkcurves.functions.columns import constant, quoted
+from sparkcurves.workspace import materialize, shuffle_partitions
 
 # A table without keys becomes a constant in the plan up to this many rows.
 MAX_CONSTANT_ROWS = 256
 # A key is not worth splitting below this many rows per task.
 MIN_LANE_ROWS = 5_000
+
 _BUCKETS_PER_TASK = 32
+_LANES_PER_TASK = 4
 
 
 def for_each(rows: DataFrame, name: str, values: Sequence[int | float | str]) -> DataFrame:
     """Repeat every row for each of a few parameter ``values``, held in the new column ``name``."""
-    literals = [double(value) if isinstance(value, float) else repr(value) for value in values]
-    return rows.selectExpr("*", f"explode(array({', '.join(literals)})) AS {name}")
+    return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
 def join_groups(
-    rows: DataFrame, table: DataFrame, by: Sequence[str], how: str = "left", where: str = "true"
+    rows: DataFrame,
+    table: DataFrame,
+    by: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
 ) -> DataFrame:
     """Join on keys of the same name, with null matching null; ``where`` is a further condition."""
+    # Plain equality lets Spark reuse a partitioning, so it is kept for keys that cannot be null.
     nullable = {field.name for field in rows.schema if field.nullable}
     nullable &= {field.name for field in table.schema if field.nullable}
-    tests = [f"{key} {'<=>' if key in nullable else '='} _{key}" for key in by]
     renamed = {key: f"_{key}" for key in by}
-    condition = F.expr(" AND ".join([*tests, where]))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def attach(rows: DataFrame, table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each row the columns of its group's rows in ``table``, or nulls if there are none.
-
-    With keys this is a plain join: Spark broadcasts the table once it has measured it as small,
-    and splits skewed partitions otherwise. Without keys the table belongs to every row, like an
-    overall mean or a list of candidate models, and is computed right away.
-    """
-    if by:
-        return join_groups(rows, table, by)
-    as_text = table.selectExpr("to_json(struct(*))").take(MAX_CONSTANT_ROWS + 1)
-    if len(as_text) > MAX_CONSTANT_ROWS:
-        return _attach_in_shards(rows, table)
-    records = [json.loads(text) for (text,) in as_text]
-    packed = rows.withColumn("_records", constant(records, ArrayType(table.schema)))
-    if len(records) == 1:
-        unpacked = [f"_records[0].{name} AS {name}" for name in map(quoted, table.columns)]
-    else:
-        unpacked = ["inline_outer(_records)"]
-    return packed.selectExpr("* EXCEPT (_records)", *unpacked)
-
-
-def _attach_in_shards(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Pair the rows with a long list of candidates, of which each task gets only a share."""
-    shards = math.ceil(table.count() / MAX_CONSTANT_ROWS)
-    dealt = table.selectExpr("*", f"pmod(hash(*), {shards}) AS _shard")
-    return for_each(rows, "_shard", range(shards)).join(dealt, "_shard").drop("_shard")
+    conditions = [F.expr(f"{key} {'<=>' if key in nullable else '='} _{key}") for key in by]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 class Lanes:
@@ -74,48 +53,104 @@ class Lanes:
 
     def __init__(self, rows: DataFrame, by: Sequence[str]):
         tasks = shuffle_partitions(rows.sparkSession)
-        bucket = f"pmod(hash({', '.join(by)}), {tasks * _BUCKETS_PER_TASK})"
-        sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-        share = max(sum(sizes.values()) / (4 * tasks), MIN_LANE_ROWS)
-        hot = [f"{name}, {math.ceil(size / share)}" for name, size in sizes.items() if size > share]
-        self._count = f"nvl(try_element_at(map({', '.join(hot)}), {bucket}), 1)" if hot else "1"
-
-    def pick(self, *columns: str) -> str:
+        bucket = F.pmod(F.hash(*by), tasks * _BUCKETS_PER_TASK)
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        lane_rows = max(sum(sizes.values()) / (tasks * _LANES_PER_TASK), MIN_LANE_ROWS)
+        counts = [1] * (tasks * _BUCKETS_PER_TASK)
+        for number, size in sizes.items():
+            counts[number] = math.ceil(size / lane_rows)
+        self._count = F.get(constant(counts, "array<int>"), bucket)
+
+    def pick(self, *columns: str) -> Column:
         """One of the key's lanes, chosen by the values of ``columns``."""
-        return f"int(pmod(xxhash64({', '.join(columns)}), {self._count}))"
+        return F.pmod(F.xxhash64(*columns), self._count).cast("int")
 
-    def each(self) -> str:
+    def each(self) -> Column:
         """A generator of one row for each of the key's lanes."""
-        return f"explode(sequence(0, {self._count} - 1))"
+        return F.explode(F.sequence(F.lit(0), self._count - 1))
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the approximate size of a number, a text, or an array of them."""
+    if isinstance(kind, StringType):
+        return f"8 + nvl(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item = _bytes_of("item", kind.elementType)
+        return f"24 + nvl(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    return "8"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers and text against the session's broadcast threshold."""
+def row_bytes(table: DataFrame) -> Column:
+    """The approximate size of a row of ``table``."""
+    sizes = [_bytes_of(quoted(field.name), field.dataType) for field in table.schema]
+    return F.expr(" + ".join(sizes))
+
+
+def fits_broadcast(table: DataFrame, n_bytes: int | None = None) -> bool:
+    """Measure a table against the session's broadcast threshold, rather than trust an estimate."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
     limit = int(amount) * 1024 ** ("", "k", "m", "g", "t").index(unit)
-    sizes = [
-        f"8 + nvl(octet_length({quoted(name)}), 0)" if kind == "string" else "8"
-        for name, kind in table.dtypes
-    ]
-    return limit >= 0 and (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= limit
+    if n_bytes is None and limit >= 0:
+        n_bytes = table.agg(F.sum(row_bytes(table))).first()[0]
+    return (n_bytes or 0) <= limit
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     by: Sequence[str],
-    where: str = "true",
+    how: str = "left",
+    where: Column | None = None,
     traffic: DataFrame | None = None,
+    n_bytes: int | None = None,
 ) -> DataFrame:
-    """Left join to a table that grows with the data: broadcast if measured small, else salted.
-
-    ``where`` is a further join condition. ``traffic`` stands in for ``rows`` when hot keys are
-    counted, for callers that have the same keys in a frame that is cheaper to scan.
+    """Join to a table that grows with the data: broadcast if measured small, else salted.
+
+    Args:
+        rows: The large side, in which one key may be very frequent.
+        table: The side with few rows per key. It is read twice, so it should be stored.
+        by: The keys; null matches null.
+        how: 'left', 'inner', 'semi' or 'anti'.
+        where: A further join condition.
+        traffic: Rows with the same keys as ``rows`` that are cheaper to scan for hot keys.
+        n_bytes: An upper limit on the table's size, if the caller has already measured one.
     """
-    if fits_broadcast(table):
-        return join_groups(rows, F.broadcast(table), by, where=where)
+    if fits_broadcast(table, n_bytes):
+        return join_groups(rows, F.broadcast(table), by, how, where)
     lanes = Lanes(rows if traffic is None else traffic, by)
-    salted = rows.selectExpr("*", f"{lanes.pick('*')} AS lane")
-    copies = table.selectExpr("*", f"{lanes.each()} AS lane")
-    return join_groups(salted, copies, [*by, "lane"], where=where).drop("lane")
+    salted = rows.withColumn("lane", lanes.pick(*map(quoted, rows.columns)))
+    copies = table.withColumn("lane", lanes.each())
+    return join_groups(salted, copies, [*by, "lane"], how, where).drop("lane")
+
+
+def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each row the columns of its group's rows in ``summary``, or nulls if there are none.
+
+    The summary is computed right away, and once. Without keys it belongs to every row, like an
+    overall mean or a list of candidate models.
+    """
+    return attach_stored(rows, materialize(summary) if by else summary, by)
+
+
+def attach_stored(
+    rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), n_bytes: int | None = None
+) -> DataFrame:
+    """As ``attach``, for a summary that is already stored; ``n_bytes`` is as in ``lookup``."""
+    if by:
+        return lookup(rows, summary, by, n_bytes=n_bytes)
+    as_text = summary.select(F.to_json(F.struct("*"))).take(MAX_CONSTANT_ROWS + 1)
+    if len(as_text) > MAX_CONSTANT_ROWS:
+        return _attach_in_shards(rows, summary)
+    records = constant([json.loads(text) for (text,) in as_text], ArrayType(summary.schema))
+    if len(as_text) != 1:
+        return rows.select("*", F.inline_outer(records))
+    # Without a generator, each column folds into a literal and costs nothing per row.
+    return rows.withColumn("_record", F.get(records, 0)).select("*", "_record.*").drop("_record")
+
+
+def _attach_in_shards(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pair the rows with a long list of candidates, of which each task gets only a share."""
+    shards = math.ceil(candidates.count() / MAX_CONSTANT_ROWS)
+    dealt = candidates.withColumn("_shard", F.pmod(F.hash(*candidates.columns), shards))
+    return for_each(rows, "_shard", range(shards)).join(dealt, "_shard").drop("_shard")

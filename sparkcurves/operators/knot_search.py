@@ -10,14 +10,16 @@ from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
-from sparkcurves.numerics.normal_equations import WEIGHT, SplineFit, merge_pieces
+from sparkcurves.numerics.normal_equations import ROWS, WEIGHT, SplineFit, merge_pieces
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.joins import attach, join_groups
-from sparkcurves.operators.least_squares import piece_sums, ranges
-from sparkcurves.operators.ordering import partition_clause, with_position
+from sparkcurves.operators.designs import locate, with_range
+from sparkcurves.operators.joins import attach
+from sparkcurves.operators.least_squares import piece_sums
+from sparkcurves.operators.observations import as_single_cells
+from sparkcurves.operators.ordering import with_position
 from sparkcurves.operators.smoothing import MIN_BUDGET_POINTS
 from sparkcurves.operators.tasks import solve_rows
 from sparkcurves.workspace import materialize
@@ -29,7 +31,10 @@ _MOVES = (0.1, 0.05, 0.02, 0.01, 0.005)
 # An adaptive spline picks its knots among this many intervals of equal rank.
 MESH_INTERVALS = 1024
 
-_PARTS = "collect_list(array_prepend(sums, double(piece)))"
+
+def _mesh_parts() -> Column:
+    """Aggregate: one ``[piece, sums...]`` for each occupied interval of a group's mesh."""
+    return F.collect_list(F.concat(F.array("piece"), "sums")).alias("parts")
 
 
 def _mesh_sums(parts: np.ndarray, pieces: int) -> np.ndarray:
@@ -80,23 +85,21 @@ def learn_knots(cells: DataFrame, count: int = 4, by: Sequence[str] = ()) -> Dat
     the error any further. Groups with fewer cells than the spline has coefficients get no row.
     """
     steps = math.lcm(round(1 / min(_MOVES)), count + 1)
-    located = attach(cells, ranges(cells, by), by).selectExpr(
-        "*",
-        f"nvl(try_divide(x - lo, hi - lo), 0) * {steps} AS position",
-        f"least(int(position), {steps - 1}) AS piece",
-        "position - piece AS t",
-        "1 - t AS s",
-    )
+    located = locate(with_range(cells, by).withColumn("k", F.lit(steps - 1)))
     meshes = (
         piece_sums(located, [*by, "lo", "hi"])
         .groupBy(*by, "lo", "hi")
-        .agg(*named(parts=_PARTS, size="sum(sums[0])", n="bigint(sum(sums[1]))"))
-        .where(f"size >= {count + 4}")
+        .agg(
+            _mesh_parts(),
+            F.sum(F.get("sums", ROWS)).alias("n_cells"),
+            F.sum(F.get("sums", WEIGHT)).cast("bigint").alias("n"),
+        )
+        .where(F.col("n_cells") >= count + 4)
     )
     outputs = "shares array<double>, train_mse double, even_mse double"
     found = solve_rows(meshes, partial(_move_knots, steps=steps, count=count), ["parts"], outputs)
-    knots = "transform(shares, share -> lo + share * (hi - lo)) AS knots"
-    return found.selectExpr(*by, knots, "n", "train_mse", "even_mse")
+    knots = F.expr("transform(shares, share -> lo + share * (hi - lo)) AS knots")
+    return found.select(*by, knots, "n", "train_mse", "even_mse")
 
 
 def _noise_budget(mesh: np.ndarray, sums: np.ndarray) -> float:
@@ -110,8 +113,21 @@ def _noise_budget(mesh: np.ndarray, sums: np.ndarray) -> float:
     return float(fit.squared_error(merged) / max(size - pieces - 3, 1) * (size + np.sqrt(2 * size)))
 
 
+def _removable_errors(
+    mesh: np.ndarray, sums: np.ndarray, kept: np.ndarray, errors: np.ndarray
+) -> np.ndarray:
+    """How much of each piece's squared error free cubics on its two halves would remove.
+
+    The errors themselves are mostly noise, and would send knots to wherever most points lie.
+    """
+    cuts = np.union1d(kept, (kept[:-1] + kept[1:]) // 2)
+    halves = merge_pieces(mesh, sums, cuts)[:, None, :]
+    cubics = SplineFit(np.column_stack([mesh[cuts[:-1]], mesh[cuts[1:]]]), 3, halves)
+    return errors - np.add.reduceat(cubics.squared_error(halves), np.searchsorted(cuts, kept[:-1]))
+
+
 def _insert_knots(mesh: np.ndarray, parts: np.ndarray, budget: float | None, mean: float) -> tuple:
-    """Halve the pieces with the largest residuals until the budget is met or the mesh is used up."""
+    """Halve the pieces that fit worst until the budget is met or the mesh is used up."""
     sums = _mesh_sums(parts, len(mesh) - 1)
     budget = _noise_budget(mesh, sums) if budget is None else budget
     kept = np.array([0, len(sums)])
@@ -120,7 +136,8 @@ def _insert_knots(mesh: np.ndarray, parts: np.ndarray, budget: float | None, mea
         error = float(fit.squared_error(merged))
         # A knot next to either end would add a coefficient that no point pins down.
         middles = np.clip((kept[:-1] + kept[1:]) // 2, 2, len(sums) - 2)
-        worst_first = np.argsort(-fit.piece_errors(merged), kind="stable")
+        removable = _removable_errors(mesh, sums, kept, fit.piece_errors(merged))
+        worst_first = np.argsort(-removable, kind="stable")
         splittable = worst_first[((kept[:-1] < middles) & (middles < kept[1:]))[worst_first]]
         if error <= budget or not len(splittable):
             fit.coefficients[:, 0] += mean
@@ -128,51 +145,62 @@ def _insert_knots(mesh: np.ndarray, parts: np.ndarray, budget: float | None, mea
         kept = np.union1d(kept, middles[splittable[: max(1, len(kept) // 16)]])
 
 
-def fit_adaptive_splines(
-    cells: DataFrame, by: Sequence[str] = (), budget_per_point: str = "NULL"
-) -> Curves:
-    """Least-squares splines with as few knots as it takes to bring ``rss`` within ``budget``.
-
-    As for the budgeted smoothing spline, there is one point per cell, with its ``first_y``.
-    ``budget_per_point`` is an expression over the ``by`` columns; where it is null, the budget is
-    the estimated noise. A budget so tight that no compact spline meets it leaves ``rss`` above it,
-    and is a case for ``fit_budgeted_splines``.
-    """
-    points = cells.selectExpr(*by, "x", "first_y AS y", "1 AS n", "0D AS ss")
-    pieces = f"least(size - 1, {MESH_INTERVALS})"
-    ranked = with_position(points, ["x"], by).where(f"size >= {MIN_BUDGET_POINTS}")
+def _on_rank_mesh(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Locate points in their group's mesh, whose intervals run from ``x_from`` to ``x_to``."""
     ranked = materialize(
-        ranked.selectExpr("*", f"least(pos * {pieces} DIV (size - 1), {pieces} - 1) AS piece")
+        with_position(points, ["x"], by)
+        .where(F.col("size") >= MIN_BUDGET_POINTS)
+        .withColumn("pieces", F.least(F.col("size") - 1, F.lit(MESH_INTERVALS)))
+        .withColumn("piece", F.expr("least(pos * pieces DIV (size - 1), pieces - 1)"))
+        .select(*by, "x", "y", "piece")
     )
-    group = partition_clause(by)
+    mesh = Window.partitionBy(*by)
     edges = (
         ranked.groupBy(*by, "piece")
-        .agg(*named(x_from="min(x)", top="max(x)", total="sum(y)", size="max(size)"))
-        .selectExpr(
+        .agg(
+            F.min("x").alias("x_from"),
+            F.max("x").alias("last_x"),
+            F.sum("y").alias("total"),
+            F.count("*").alias("count"),
+        )
+        .select(
             *by,
             "piece",
             "x_from",
-            f"nvl(lead(x_from) OVER ({group} ORDER BY piece), top) AS x_to",
-            f"sum(total) OVER ({group}) / size AS mean_y",
+            F.coalesce(F.lead("x_from").over(mesh.orderBy("piece")), "last_x").alias("x_to"),
+            F.sum("count").over(mesh).alias("n_points"),
+            (F.sum("total").over(mesh) / F.sum("count").over(mesh)).alias("mean_y"),
         )
     )
-    located = join_groups(ranked, edges, [*by, "piece"]).selectExpr(
-        "*", "(x - x_from) / (x_to - x_from) AS t", "1 - t AS s"
-    )
+    located = attach(as_single_cells(ranked), edges, [*by, "piece"])
+    return located.selectExpr("*", "(x - x_from) / (x_to - x_from) AS t", "1 - t AS s")
+
+
+def fit_adaptive_splines(
+    cells: DataFrame, by: Sequence[str] = (), budget_per_point: Column | float | None = None
+) -> Curves:
+    """Least-squares splines with as few knots as it takes to bring ``rss`` within ``budget``.
+
+    As for the budgeted smoothing spline, there is one point per cell, with its ``first_y``.
+    ``budget_per_point`` may depend on the ``by`` columns; where it is null, the budget is the
+    estimated noise. A budget so tight that no compact spline meets it leaves ``rss`` above it, and
+    is a case for ``fit_budgeted_splines``.
+    """
+    group = [*by, "n_points", "mean_y"]
+    located = _on_rank_mesh(cells.selectExpr(*by, "x", "first_y AS y"), by)
     meshes = (
-        piece_sums(located, [*by, "size", "mean_y", "x_from", "x_to"])
-        .groupBy(*by, "size", "mean_y")
+        piece_sums(located, [*group, "x_from", "x_to"])
+        .groupBy(*group)
         .agg(
-            *named(
-                lo="min(x_from)",
-                hi="max(x_to)",
-                mesh="array_append(sort_array(collect_list(x_from)), max(x_to))",
-                parts=_PARTS,
-                allowed=f"double({budget_per_point}) * size",
-                mean="mean_y",
-            )
+            F.min("x_from").alias("lo"),
+            F.max("x_to").alias("hi"),
+            F.array_append(F.sort_array(F.collect_list("x_from")), F.max("x_to")).alias("mesh"),
+            _mesh_parts(),
+            (F.lit(budget_per_point).cast("double") * F.col("n_points")).alias("allowed"),
+            F.col("mean_y").alias("mean"),
         )
     )
     outputs = "knots array<double>, coefficients array<array<double>>, rss double, budget double"
     fits = solve_rows(meshes, _insert_knots, ["mesh", "parts", "allowed", "mean"], outputs)
-    return Curves(fits.selectExpr("*", "3 AS degree", "0L AS first_piece", "size(knots) AS n_knots"), by)
+    table = fits.selectExpr("*", "3 AS degree", "0L AS first_piece", "size(knots) AS n_knots")
+    return Curves(materialize(table), by)

@@ -4,123 +4,135 @@ A fit needs only a dozen sums per polynomial piece. Spark adds them up on the ma
 for all groups, candidates and folds at once, and only those sums are shuffled and solved. A fold's
 training sums are the sums of the other folds, and its error follows from its own sums, so
 cross-validation reads the data no more often than a single fit does.
-
-A *design* is a row with ``degree``, the range ``lo`` to ``hi``, the ascending ``knots`` inside it
-and ``mean_y``, a typical response that is subtracted before summing to keep precision. Its other
-columns are the group's keys and the labels of the candidate.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.basis import even_knots, piece_index
-from sparkcurves.functions.columns import double, named
-from sparkcurves.functions.numeric import product
+from sparkcurves.functions.basis import even_knots
+from sparkcurves.functions.numeric import power_product
 from sparkcurves.numerics.normal_equations import WEIGHT, Penalty, SplineFit
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.joins import attach, for_each
-from sparkcurves.operators.observations import as_single_cells
-from sparkcurves.operators.resampling import for_each_held_out
+from sparkcurves.operators.designs import (
+    Model,
+    design_columns,
+    for_each_model,
+    locate,
+    with_even_design,
+    with_range,
+)
+from sparkcurves.operators.resampling import TEST_FOLD
 from sparkcurves.operators.tasks import solve_batches
-from sparkcurves.workspace import shuffle_partitions
-
-DESIGN_COLUMNS = ("degree", "lo", "hi", "knots", "mean_y")
 
 # Errors below this share of the typical response are rounding, and are reported as 0.
 _RESOLUTION = 1e-13
-_SOLVED = (
-    "coefficients array<array<double>>, leverage array<array<double>>, "
-    "n_train bigint, train_mse double, n_test bigint, test_mse double"
-)
+
+_FITS = """
+    fits array<struct<
+        trial: int, coefficients: array<array<double>>, leverage: array<array<double>>,
+        n_train: bigint, train_mse: double, n_test: bigint, test_mse: double
+    >>"""
 
 
-def ranges(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's ``n_rows``, and all that a design takes from the data: lo, hi and mean_y."""
-    figures = named(n_rows="sum(n)", lo="min(x)", hi="max(x)", mean_y="sum(n * y) / sum(n)")
-    return cells.groupBy(*by).agg(*figures)
+class Trial(NamedTuple):
+    """One fit to data in numbered parts: the parts it trains on, and those it is scored on."""
 
+    label: int
+    train: Sequence[int]
+    test: Sequence[int] = ()
 
-def even_designs(
-    spans: DataFrame, knot_counts: Sequence[int], degrees: Sequence[int] = (3,)
-) -> DataFrame:
-    """For each of the ``ranges``, one design per ``degree`` and count ``k`` of evenly spaced knots."""
-    candidates = for_each(for_each(spans, "degree", degrees), "k", knot_counts)
-    return candidates.selectExpr("*", f"{even_knots('lo', 'hi', 'k')} AS knots")
 
+@dataclass(frozen=True)
+class Trials:
+    """Fits that share one pass. ``part`` numbers the data's parts, and ``label`` the fits."""
 
-def named_designs(spans: DataFrame, models: Sequence[tuple[str, int, int]]) -> DataFrame:
-    """For each of the ``ranges``, one design per ``(model, degree, k)``, with evenly spaced knots."""
-    values = ", ".join(repr(value) for model in models for value in model)
-    candidates = spans.selectExpr("*", f"stack({len(models)}, {values}) AS (model, degree, k)")
-    return candidates.selectExpr("*", f"{even_knots('lo', 'hi', 'k')} AS knots")
+    part: str
+    label: str
+    each: Sequence[Trial]
 
 
-def with_fixed_design(cells: DataFrame, breaks: Sequence[float], degree: int = 3) -> DataFrame:
-    """Give all cells one design that is known in advance: the two ends with the knots between."""
-    lo, *knots, hi = map(double, breaks)
-    return cells.selectExpr(
-        "*",
-        f"{degree} AS degree",
-        f"{lo} AS lo",
-        f"{hi} AS hi",
-        f"CAST(array({', '.join(knots)}) AS array<double>) AS knots",
-        "0D AS mean_y",
-    )
+def holding_out(folds: Sequence[int]) -> Trials:
+    """One fit per ``fold``, trained on the others. ``TEST_FOLD`` is only ever scored."""
+    training = set(folds) - {TEST_FOLD}
+    each = [Trial(fold, sorted(training - {fold}), [fold]) for fold in folds]
+    return Trials("fold", "fold", each)
 
 
-def sum_count(degree: int) -> int:
-    """How many sums a piece needs for fits up to ``degree``."""
-    return 3 * degree + 5
+def summands(degree: int) -> list[Column]:
+    """What a located cell with response ``r`` adds to its piece, as ``SplineFit`` reads it."""
+    responses = [power_product(n=1, r=1, t=j, s=degree - j) for j in range(degree + 1)]
+    positions = [power_product(n=1, t=j, s=2 * degree - j) for j in range(2 * degree + 1)]
+    return [F.lit(1.0), F.col("n"), F.expr("ss + n * r * r"), *responses, *positions]
 
 
 def piece_sums(located: DataFrame, by: Sequence[str], degree: int = 3) -> DataFrame:
-    """The ``sums`` of each group and ``piece``, in the layout that ``SplineFit`` reads."""
-    terms = ["1D", "n", "ss + n * r * r"]
-    terms += [product(n=1, r=1, t=j, s=degree - j) for j in range(degree + 1)]
-    terms += [product(n=1, t=j, s=2 * degree - j) for j in range(2 * degree + 1)]
+    """The ``sums`` of each group and ``piece``, for fits up to ``degree``."""
     return (
-        located.selectExpr("*", "y - mean_y AS r")
+        located.withColumn("r", F.expr("y - mean_y"))
         .groupBy(*by, "piece")
-        .agg(*named(sums=f"array({', '.join(f'sum({term})' for term in terms)})"))
+        .agg(F.array(*map(F.sum, summands(degree))).alias("sums"))
     )
 
 
-def _solve(designs: list, parts: list, penalty: Penalty | None, leverage: bool) -> list[tuple]:
-    """Solve a batch of fits, stacking those of equal shape.
-
-    A design is ``[degree, mean_y, lo, knots..., hi]``, and a part ``[is_test, piece, sums...]``.
-    """
-    stacks, solved = defaultdict(list), [None] * len(designs)
+def _add_up(entries: list[np.ndarray], pieces: int, chosen: list[Sequence[int]]) -> np.ndarray:
+    """From each model's ``[part, piece, sums...]`` rows to sums ``[choice, model, piece]``."""
+    rows = np.vstack(entries)
+    model = np.repeat(np.arange(len(entries)), [len(own) for own in entries])
+    parts, part = np.unique(rows[:, 0], return_inverse=True)
+    sums = np.zeros((len(parts), len(entries), pieces, rows.shape[1] - 2))
+    sums[part, model, rows[:, 1].astype(int)] = rows[:, 2:]
+    return np.stack([sums[np.isin(parts, choice)].sum(axis=0) for choice in chosen])
+
+
+def _solve_alike(
+    designs: np.ndarray,
+    entries: list[np.ndarray],
+    trials: Sequence[Trial],
+    penalty: Penalty | None,
+    leverage: bool,
+) -> list[list[dict]]:
+    """All trials of models whose designs, ``[degree, mean_y, lo, knots..., hi]``, share a shape."""
+    degree, mean_y, breaks = int(designs[0, 0]), designs[:, 1], designs[:, 2:]
+    train = _add_up(entries, breaks.shape[1] - 1, [trial.train for trial in trials])
+    test = _add_up(entries, breaks.shape[1] - 1, [trial.test for trial in trials])
+    fit = SplineFit(breaks, degree, train, penalty)
+    fit.coefficients[..., 0] += mean_y[:, None]
+    own_weights = fit.leverage() if leverage else None
+
+    sums = np.stack([train, test])
+    counts = sums[..., WEIGHT].sum(axis=-1)
+    errors = fit.squared_error(sums) / counts
+    errors[errors < (_RESOLUTION * mean_y) ** 2] = 0.0
+
+    def record(trial: int, model: int) -> dict:
+        n_train, n_test = map(round, counts[:, trial, model])
+        found = {"trial": trials[trial].label, "n_train": n_train, "n_test": n_test}
+        if fit.unique[trial, model]:
+            found["coefficients"] = fit.coefficients[trial, model].tolist()
+            found["leverage"] = own_weights[trial, model].tolist() if leverage else None
+            found["train_mse"] = errors[0, trial, model]
+            found["test_mse"] = errors[1, trial, model] if n_test else None
+        return found
+
+    return [[record(trial, model) for trial in range(len(trials))] for model in range(len(designs))]
+
+
+def _solve_batch(designs: list[np.ndarray], entries: list[np.ndarray], **options) -> list[tuple]:
+    """Solve a batch of models, those of equal degree and knot count as one stack."""
+    stacks, solved = defaultdict(list), {}
     for row, design in enumerate(designs):
-        stacks[int(design[0]), len(design) - 3].append(row)
-    for (degree, pieces), rows in stacks.items():
-        design, part = np.stack([designs[r] for r in rows]), np.vstack([parts[r] for r in rows])
-        owner = np.repeat(np.arange(len(rows)), [len(parts[row]) for row in rows])
-        sums = np.zeros((2, len(rows), pieces, part.shape[1] - 2))
-        np.add.at(sums, (part[:, 0].astype(int), owner, part[:, 1].astype(int)), part[:, 2:])
-
-        fit, mean_y = SplineFit(design[:, 2:], degree, sums[0], penalty), design[:, 1]
-        fit.coefficients[..., 0] += mean_y[:, None]
-        weights = fit.leverage() if leverage else None
-        counts = sums[..., WEIGHT].sum(axis=-1)
-        errors = fit.squared_error(sums) / counts
-        errors[errors < (_RESOLUTION * mean_y) ** 2] = 0.0
-        for i, row in enumerate(rows):
-            unique = fit.unique[i]
-            solved[row] = (
-                fit.coefficients[i].tolist() if unique else None,
-                weights[i].tolist() if unique and leverage else None,
-                round(counts[0, i]),
-                errors[0, i] if unique else None,
-                round(counts[1, i]),
-                errors[1, i] if unique and counts[1, i] else None,
-            )
-    return solved
+        stacks[design[0], len(design)].append(row)
+    for rows in stacks.values():
+        alike = np.stack([designs[row] for row in rows])
+        solved.update(zip(rows, _solve_alike(alike, [entries[row] for row in rows], **options)))
+    return [(solved[row],) for row in range(len(designs))]
 
 
 @dataclass(frozen=True)
@@ -140,61 +152,42 @@ class LeastSquares:
     penalty: Penalty | None = None
     leverage: bool = False
 
-    def locate(self, cells: DataFrame) -> DataFrame:
-        """Add each cell's ``piece``, its relative position ``t`` there, and ``s = 1 - t``."""
-        return cells.where("lo IS NOT NULL").selectExpr(
-            "*",
-            f"{piece_index('x', 'knots', self.max_knots)} AS piece",
-            "nvl(get(knots, piece - 1), lo) AS x_from",
-            "nvl(get(knots, piece), hi) AS x_to",
-            "nvl(try_divide(x - x_from, x_to - x_from), 0) AS t",
-            "nvl(try_divide(x_to - x, x_to - x_from), 1) AS s",
-        )
-
-    def sums(self, located: DataFrame, *apart: str) -> DataFrame:
-        """Add up ``sums`` per curve and piece, keeping the values of the ``apart`` columns apart."""
-        return piece_sums(located, [*self._model_columns(), *apart], self.degree)
-
-    def solve(self, sums: DataFrame) -> Curves:
-        """Turn sums into curves. Rows marked ``is_test`` are scored instead of fitted."""
-        is_test = "double(is_test)" if "is_test" in sums.columns else "0D"
-        if self.keys:
-            sums = sums.repartition(shuffle_partitions(sums.sparkSession), *self.keys)
-        systems = sums.groupBy(*self._model_columns()).agg(
-            *named(
-                design="concat(array(degree, mean_y, lo), knots, array(hi))",
-                parts=f"sort_array(collect_list(concat(array({is_test}, piece), sums)))",
-                first_piece="0L",
-            )
-        )
-        solver = partial(_solve, penalty=self.penalty, leverage=self.leverage)
-        models = solve_batches(systems, solver, ["design", "parts"], _SOLVED)
-        table = models if self.leverage else models.drop("leverage")
-        return Curves(table, self.keys, self.degree, self.max_knots)
-
-    def fit(self, cells: DataFrame) -> Curves:
-        """Fit cells that carry their design."""
-        return self.solve(self.sums(self.locate(cells)))
-
-    def fit_held_out(self, cells: DataFrame, held_out: Sequence[int]) -> Curves:
-        """One fit per ``fold`` in ``held_out``, made without that fold and scored on it."""
-        sums = for_each_held_out(self.sums(self.locate(cells), "fold"), held_out)
-        return self.also_by("fold").solve(sums)
-
-    def also_by(self, *keys: str) -> "LeastSquares":
-        """The same kind of fit with further keys."""
-        return replace(self, keys=[*self.keys, *keys])
-
-    def _model_columns(self) -> list[str]:
-        return list(dict.fromkeys([*self.keys, *DESIGN_COLUMNS]))
-
-
-def with_even_design(
-    observations: DataFrame, knots: int, degree: int = 3, by: Sequence[str] = ()
-) -> DataFrame:
-    """Make observations ready to fit, with ``knots`` spaced evenly over their group's range."""
-    cells = as_single_cells(observations)
-    return attach(cells, even_designs(ranges(cells, by), [knots], [degree]).drop("k"), by)
+    @classmethod
+    def of_models(cls, models: Sequence[Model], by: Sequence[str] = ()) -> "LeastSquares":
+        """The fitter for cells that ``for_each_model`` has repeated."""
+        degree, knots = max(model.degree for model in models), max(model.k for model in models)
+        return cls([*by, "model"], degree, knots)
+
+    def fit(self, cells: DataFrame, trials: Trials | None = None) -> Curves:
+        """Fit cells that carry their design, once or for each of the ``trials``."""
+        return self.solve(self.sums(cells, [trials.part] if trials else []), trials)
+
+    def sums(self, cells: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+        """Add up ``sums`` per curve and piece, and per value of the ``apart`` columns."""
+        keys = [*self._model_columns(cells), *apart]
+        return piece_sums(locate(cells, self.max_knots), keys, self.degree)
+
+    def solve(self, sums: DataFrame, trials: Trials | None = None) -> Curves:
+        """Turn sums into curves. A model gathers one row per piece and part, whatever its data."""
+        entry = F.concat(F.array(trials.part if trials else F.lit(0), "piece"), "sums")
+        systems = sums.groupBy(*self._model_columns(sums)).agg(F.collect_list(entry).alias("parts"))
+        if "knots" not in systems.columns:
+            systems = systems.withColumn("knots", even_knots("lo", "hi", "k"))
+        design = F.concat(F.array("degree", "mean_y", "lo"), "knots", F.array("hi"))
+        systems = systems.withColumns({"design": design, "first_piece": F.expr("0L")})
+        each = trials.each if trials else [Trial(0, train=[0])]
+        solver = partial(_solve_batch, trials=each, penalty=self.penalty, leverage=self.leverage)
+        models = solve_batches(systems, solver, ["design", "parts"], _FITS)
+        table = models.select("*", F.inline("fits")).drop("fits")
+        if not self.leverage:
+            table = table.drop("leverage")
+        if trials is None:
+            return Curves(table.drop("trial"), self.keys, self.degree, self.max_knots)
+        table = table.withColumnRenamed("trial", trials.label)
+        return Curves(table, [*self.keys, trials.label], self.degree, self.max_knots)
+
+    def _model_columns(self, rows: DataFrame) -> list[str]:
+        return list(dict.fromkeys([*self.keys, *design_columns(rows)]))
 
 
 def fit_spline(
@@ -206,18 +199,13 @@ def fit_spline(
 ) -> Curves:
     """Fit one spline per group with evenly spaced knots; without knots it is a polynomial."""
     cells = with_even_design(observations, knots, degree, by)
-    return LeastSquares(by, degree, knots, leverage=leverage).fit(cells)
+    return LeastSquares(by, degree, knots, leverage=leverage).fit(cells).materialized()
 
 
-def fit_models(
-    cells: DataFrame, models: Sequence[tuple[str, int, int]], held_out: Sequence[int] = ()
-) -> Curves:
-    """Fit each ``(model, degree, knots)`` in one pass, and per ``fold`` if folds are held out."""
-    _, degrees, knots = zip(*models)
-    fitter = LeastSquares(["model"], max(degrees), max(knots))
-    designed = attach(cells, named_designs(ranges(cells), models))
-    curves = fitter.fit_held_out(designed, held_out) if held_out else fitter.fit(designed)
-    return curves.materialized()
+def fit_models(cells: DataFrame, models: Sequence[Model], trials: Trials | None = None) -> Curves:
+    """Fit all ``models`` over the cells' range in one pass, once or for each of the ``trials``."""
+    designed = for_each_model(with_range(cells), models)
+    return LeastSquares.of_models(models).fit(designed, trials).materialized()
 
 
 def leverage_curves(curves: Curves) -> Curves:

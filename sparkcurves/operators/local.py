@@ -1,167 +1,69 @@
 """Local polynomial regression of degree 0 to 2 with a Gaussian kernel.
 
-The kernel reaches ``REACH`` bandwidths, so the x axis is cut into tiles of that width and a point
-is joined to the cells of its own and the two adjacent tiles. Eight weighted sums per point then
-give all three degrees in closed form.
-
-A continuous predictor has so many cells within reach that this join would grow quadratically. The
-cells of a crowded stretch are therefore replaced by a dozen *proxies* at Chebyshev nodes, weighted
-so that they reproduce any sum of a smooth function over the stretch (Fong and Darve, 2009). That
-bounds the partners of every point, at an error near 1e-8 of the stretch's weight. Points whose fit
-is delicate enough for this error, or for rounding, to show are done again from the true cells.
+With few distinct x, every point is fitted from the cells in its reach (see ``point_fits``). A
+continuous predictor has so many cells within reach that this would grow quadratically. Its crowded
+parts are therefore summarised (see ``stretches``), which changes a fit in about its seventh digit.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import constant, double, named, quoted
-from sparkcurves.functions.kernel import REACH, gaussian_weight, silverman, within_reach
-from sparkcurves.functions.numeric import is_finite, product
-from sparkcurves.operators.joins import attach, join_groups, lookup
+from sparkcurves.functions.kernel import REACH, silverman
+from sparkcurves.functions.numeric import is_finite
+from sparkcurves.operators.joins import attach, attach_stored, join_groups, lookup, row_bytes
 from sparkcurves.operators.ordering import amount_up_to
-from sparkcurves.sources.publishing import publish
-from sparkcurves.workspace import materialize, shuffle_partitions
+from sparkcurves.operators.point_fits import MAX_DEGREE, PointFitter
+from sparkcurves.operators.stretches import as_sources, interpolate, with_proxies
+from sparkcurves.sources.publishing import publish, read_published
+from sparkcurves.workspace import materialize
 
-# Proxies are considered once a group has more cells than this.
+# Crowded stretches are summarised once a group has more cells than this.
 MAX_DIRECT_CELLS = 512
-# A stretch is two bandwidths wide. With more cells than the first number, it gets the second.
-MAX_STRETCH_CELLS, PROXIES = 24, 12
 
-# A fit is done again if proxied weight could be magnified more than this ...
-_MAX_MAGNIFICATION = 1e4
-# ... or if elimination left less than this share of a sum's leading digits.
-_MIN_PIVOT_SHARE = 1e-5
+# In its three tiles, a source takes at most this many times the bytes of its group's summary row.
+_SOURCE_BYTES_FACTOR = 11
 
 
 def bandwidths(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's rule-of-thumb bandwidth ``h``."""
-    return cells.groupBy(*by).agg(*named(h=silverman("x", "n")))
-
-
-def _with_proxies(sources: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace the sources of each crowded stretch by proxies that have the same power sums."""
-    stretch = [*by, "stretch"]
-    placed = sources.selectExpr("*", "rint(at / (2 * width)) AS stretch")
-    crowded = placed.groupBy(*stretch).count().where(f"count > {MAX_STRETCH_CELLS}")
-    marked = lookup(placed, materialize(crowded), stretch)
-
-    def power_sums(column: str) -> str:
-        return f"array({', '.join(f'sum({product(u=j, **{column: 1})})' for j in range(PROXIES))})"
-
-    def at_node(sums: str) -> str:
-        return f"aggregate(zip_with(lagrange, {sums}, (a, b) -> a * b), 0D, (a, b) -> a + b)"
-
-    nodes = np.polynomial.chebyshev.chebpts1(PROXIES)
-    lagrange = np.linalg.inv(np.vander(nodes, increasing=True)).T
-    rule = [{"node": node, "lagrange": list(terms)} for node, terms in zip(nodes, lagrange)]
-    proxies = (
-        marked.where("count IS NOT NULL")
-        .selectExpr("*", "(at - 2 * stretch * width) / width AS u")
-        .groupBy(*stretch, "width")
-        .agg(*named(masses=power_sums("mass"), totals=power_sums("total")))
-        .withColumn("rule", constant(rule, "array<struct<node: double, lagrange: array<double>>>"))
-        .selectExpr("* EXCEPT (rule)", "inline(rule)")
-        .selectExpr(
-            *by,
-            "width",
-            "2 * stretch * width + node * width AS at",
-            f"{at_node('masses')} AS mass",
-            f"{at_node('totals')} AS total",
-            "masses[0] AS proxied",
-        )
-    )
-    return marked.where("count IS NULL").drop("stretch", "count").unionByName(proxies)
-
-
-def _pairs(points: DataFrame, sources: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The band join: every point with the sources in its reach, or with nulls if there are none.
-
-    Proxies stand in for cells up to half a node gap away, so they are given that much more reach.
-    """
-    slack = math.sin(math.pi / (2 * PROXIES))
-    tile = double(REACH + slack)
-    tiled = sources.selectExpr("*", f"rint(at / ({tile} * width)) AS home").selectExpr(
-        "* EXCEPT (home, width)", "explode(array_distinct(array(home - 1, home, home + 1))) AS tile"
+    return cells.groupBy(*by).agg(silverman("x", "n").alias("h"))
+
+
+def _fit_summarized(points: DataFrame, fitter: PointFitter) -> DataFrame:
+    """Add the fits to points, interpolating where that is safe and fitting the others."""
+    by, keys = fitter.by, [*fitter.by, "x"]
+    columns = ["kernel_mass", *[f"fit{degree}" for degree in range(fitter.degree + 1)]]
+    summary = materialize(with_proxies(fitter.exact, by))
+    sources = summary.select(*fitter.exact.columns)
+
+    nodes = summary.where("node IS NOT NULL").withColumnRenamed("at", "x")
+    node_fits, n_bytes = fitter.fit(nodes, sources)
+    smooth = interpolate(points, lookup(nodes, node_fits, keys, n_bytes=n_bytes), by, columns)
+
+    own_fits, n_bytes = fitter.fit(smooth.where("kernel_mass IS NULL"), sources)
+    own_fits = own_fits.select(*keys, F.struct(*columns).alias("own"))
+    return (
+        lookup(smooth, own_fits, keys, traffic=points, n_bytes=n_bytes)
+        .withColumns({name: F.coalesce(name, f"own.{name}") for name in columns})
+        .drop("own")
     )
-    near = f"({within_reach('at', 'x', 'h')} OR proxied > 0 AND abs(at - x) < {tile} * h)"
-    asking = points.selectExpr("*", f"rint(try_divide(x, {tile} * h)) AS tile")
-    return lookup(asking, tiled, [*by, "tile"], near)
-
 
-def _solve(pairs: DataFrame, columns: Sequence[str], degree: int, baseline: str) -> DataFrame:
-    """Sum each point's pairs in powers of the distance from its ``anchor``, and solve.
 
-    The solution is built from polynomials that are orthogonal under the point's weights, so each
-    degree adds one term to the degree below.
-    """
-    weighted = pairs.selectExpr(
-        "*",
-        f"{gaussian_weight('at', 'x', 'h')} AS kernel",
-        "try_divide(at - anchor, h) AS d",
-        "kernel * mass AS w",
-        f"kernel * (total - mass * {baseline}) AS wy",
-    )
-    moments = {f"s{j}": f"sum({product(w=1, d=j)})" for j in range(2 * degree + 1)}
-    moments |= {f"t{j}": f"sum({product(wy=1, d=j)})" for j in range(degree + 1)}
-    sums = weighted.groupBy(*columns, "anchor").agg(
-        *named(
-            **moments,
-            partners="count(at)",
-            n_support="nvl(sum(mass), 0)",
-            nearest="max_by(at, w)",
-            doubt=f"nvl(sum(proxied), 0) / {PROXIES}",
-        )
-    )
-    steps = ["try_divide(x - anchor, h) AS z", "s0 AS pivot0", "try_divide(t0, s0) AS value0"]
-    gain = "try_divide(1, abs(s0))"
-    if degree >= 1:
-        gain += " + try_divide(1 + (z - m1) * (z - m1), abs(pivot1))"
-        steps += [
-            "try_divide(s1, s0) AS m1",
-            "s2 - m1 * s1 AS pivot1",
-            "t1 - m1 * t0 AS rest1",
-            "value0 + try_divide(rest1, pivot1) * (z - m1) AS value1",
-        ]
-    if degree >= 2:
-        gain += " + try_divide(1 + bend * bend, abs(pivot2))"
-        steps += [
-            "try_divide(s2, s0) AS m2",
-            "try_divide(s3 - m1 * s2, pivot1) AS tilt",
-            "s4 - m2 * s2 - tilt * tilt * pivot1 AS pivot2",
-            "z * z - m2 - tilt * (z - m1) AS bend",
-            "value1 + try_divide(t2 - m2 * t0 - tilt * rest1, pivot2) * bend AS value2",
-        ]
-    sound = [f"(doubt = 0 OR doubt * ({gain}) < {double(_MAX_MAGNIFICATION)})"]
-    sound += [
-        f"(partners <= {j} OR pivot{j} > {double(_MIN_PIVOT_SHARE)} * abs(s{2 * j}))"
-        for j in range(degree + 1)
-    ]
-    return sums.selectExpr("*", *steps).selectExpr(
-        *columns,
-        "bigint(n_support) AS n_support",
-        "s0 AS kernel_mass",
-        *[f"IF(partners > {j}, value{j}, NULL) AS fit{j}" for j in range(degree + 1)],
-        f"nvl({' AND '.join(sound)}, false) AS sound",
-        "nearest",
-    )
-
-
-def _count_support(fits: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Recount ``n_support`` as the difference of two running counts, one at each end of reach."""
-    reach = f"{double(REACH)} * h"
-    edges = fits.selectExpr("*", f"x - {reach} AS lower", f"x + {reach} AS upper")
-    asked = edges.selectExpr(*by, "explode(array(lower, upper)) AS x")
+def _count_support(points: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``n_support`` as the difference of two running counts, one at each end of the reach."""
+    x, reach = F.col("x"), F.col("h") * REACH
+    distinct = points.where(is_finite("x")).select(*by, "x", "h").distinct()
+    edges = materialize(distinct.withColumns({"lower": x - reach, "upper": x + reach}))
+    asked = edges.select(*by, F.explode(F.array("lower", "upper")).alias("x"))
     counts = materialize(amount_up_to(asked, cells.withColumnRenamed("n", "amount"), by))
     for edge in ("lower", "upper"):
         at_edge = counts.withColumnsRenamed({"x": edge, "amount": f"n_{edge}"})
         edges = join_groups(edges, at_edge, [*by, edge])
-    return edges.selectExpr(
-        "* EXCEPT (n_support, lower, upper, n_lower, n_upper)", "n_upper - n_lower AS n_support"
-    )
+    return attach(points, edges.selectExpr(*by, "x", "n_upper - n_lower AS n_support"), [*by, "x"])
 
 
 def local_fits(
@@ -169,43 +71,51 @@ def local_fits(
     cells: DataFrame,
     by: Sequence[str] = (),
     degree: int = 1,
-    baseline: str = "0D",
+    bandwidth: Column | None = None,
     count_support: bool = False,
+    own_weight: float = 0.0,
 ) -> DataFrame:
-    """Add ``fit0`` up to ``fit<degree>``: the local polynomials' values at each point's x.
-
-    ``points`` are distinct rows, and ``cells`` have one row per group and x; both carry their
-    group's bandwidth ``h``. A fit is null where h is 0 or no more distinct x than its degree are
-    within reach. ``kernel_mass`` is the summed weight, and ``n_support``, if asked for, the number
-    of observations within reach. Fits are given relative to the point's ``baseline`` expression.
+    """Add ``fit0`` up to ``fit<degree>``, the local polynomials' values at each point's x.
+
+    A fit is null where the bandwidth is 0, or where no more distinct x than its degree are within
+    reach. ``kernel_mass`` is the summed weight of the observations within reach.
+
+    Args:
+        points: Rows with ``x`` and the keys. They are read more than once.
+        cells: The stored training cells, one per group and x.
+        by: The keys of the groups, each of which is fitted on its own cells.
+        degree: The highest degree wanted, 0 to 2.
+        bandwidth: An aggregate over a group's cells; by default the rule of thumb.
+        count_support: Whether to add ``n_support``, the number of observations within reach.
+        own_weight: Weight that the caller will take out of ``kernel_mass``, as leaving one
+            observation out does. The fits are made precise enough to bear that.
     """
-    if degree not in (0, 1, 2):
+    if degree not in range(MAX_DEGREE + 1):
         raise ValueError(f"the local degree must be 0, 1 or 2, not {degree}")
-    columns = [quoted(name) for name in points.columns]
-    tasks = shuffle_partitions(points.sparkSession)
-    cells = materialize(cells.select(*dict.fromkeys([*by, "h", "x", "n", "y"])))
-    exact = cells.where("h > 0").selectExpr(
-        *by, "h AS width", "x AS at", "double(n) AS mass", "n * y AS total", "0D AS proxied"
-    )
-    proxied = not exact.groupBy(*by).count().where(f"count > {MAX_DIRECT_CELLS}").isEmpty()
-    sources = materialize(_with_proxies(exact, by)) if proxied else exact
-
-    first = points.selectExpr("*", "x AS anchor").repartition(tasks, *by, "x")
-    fits = materialize(_solve(_pairs(first, sources, by), columns, degree, baseline))
-    delicate = fits.where("NOT sound").selectExpr(*columns, "nearest AS anchor")
-    if not delicate.isEmpty():
-        redone = materialize(_solve(_pairs(delicate, exact, by), columns, degree, baseline))
-        fits = fits.where("sound").unionByName(redone)
-    fits = fits.drop("sound", "nearest")
-    if not count_support:
-        return fits.drop("n_support")
-    return _count_support(fits, cells, by) if proxied else fits
+    bandwidth = silverman("x", "n") if bandwidth is None else bandwidth.cast("double")
+    groups = materialize(cells.groupBy(*by).agg(bandwidth.alias("h"), F.count("*").alias("size")))
+    size, each = F.col("size"), row_bytes(groups)
+    most_cells, groups_bytes, sources_bytes = groups.agg(
+        F.max(size), F.sum(each), F.sum(each * size * _SOURCE_BYTES_FACTOR)
+    ).first()
+
+    widths, cells = groups.drop("size"), cells.select(*by, "x", "n", "y")
+    placed = attach_stored(points, widths, by, groups_bytes)
+    exact = as_sources(attach_stored(cells, widths, by, groups_bytes), by)
+    fitter = PointFitter(exact, by, degree, own_weight)
+    if (most_cells or 0) <= MAX_DIRECT_CELLS:
+        fits, n_bytes = fitter.fit(placed, exact, sources_bytes)
+        fitted = lookup(points, fits, [*by, "x"], n_bytes=n_bytes)
+    else:
+        counted = _count_support(placed, cells, by) if count_support else placed
+        fitted = _fit_summarized(counted, fitter).drop("h")
+    return fitted.fillna({"n_support": 0}) if count_support else fitted.drop("n_support")
 
 
 def for_each_degree(fits: DataFrame, degrees: Sequence[int]) -> DataFrame:
-    """Stack the columns of ``local_fits`` into one row per ``degree``, with its ``fitted`` value."""
-    pairs = ", ".join(f"{degree}, fit{degree}" for degree in degrees)
-    return fits.selectExpr("*", f"stack({len(degrees)}, {pairs}) AS (degree, fitted)")
+    """Stack the columns of ``local_fits`` into one row per ``degree``, with a ``fitted`` value."""
+    pairs = [column for degree in degrees for column in (F.lit(degree), f"fit{degree}")]
+    return fits.select("*", F.stack(F.lit(len(degrees)), *pairs).alias("degree", "fitted"))
 
 
 @dataclass(frozen=True)
@@ -214,33 +124,31 @@ class LocalModel:
 
     table: DataFrame
     by: Sequence[str] = ()
+    max_degree: int = 2
 
     @classmethod
-    def fit(cls, cells: DataFrame, degree: int = 1, by: Sequence[str] = ()) -> "LocalModel":
+    def fit(cls, cells: DataFrame, degree: int = 1, by: Sequence[str] = ()) -> Self:
         """Keep the cells together with their group's rule-of-thumb bandwidth."""
-        cells = materialize(cells.selectExpr(*by, "x", "n", "y", f"{degree} AS degree"))
-        return cls(attach(cells, bandwidths(cells, by), by), by)
+        cells = materialize(cells.select(*by, "x", "n", "y", F.lit(degree).alias("degree")))
+        return cls(attach(cells, bandwidths(cells, by), by), by, degree)
 
-    def save(self, path: str) -> "LocalModel":
-        """Write the model table and return the stored copy."""
+    def save(self, path: str) -> Self:
+        """Publish the model table and return the stored copy."""
         return replace(self, table=publish(self.table, path))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> "LocalModel":
-        """Read a model table that ``save`` wrote."""
-        return cls(spark.read.parquet(path), by)
-
-    def fits_at(self, points: DataFrame, count_support: bool = False) -> DataFrame:
-        """The ``local_fits`` at the distinct finite x of ``points``, beside the model's degree."""
-        settings = self.table.groupBy(*self.by).agg(*named(h="max(h)", degree="max(degree)"))
-        top_degree = self.table.selectExpr("nvl(max(degree), 0)").first()[0]
-        distinct = points.where(is_finite("x")).select(*self.by, "x").distinct()
-        asked = attach(distinct, settings, self.by)
-        fits = local_fits(asked, self.table, self.by, top_degree, count_support=count_support)
-        by_degree = ", ".join(f"fit{degree}" for degree in range(top_degree + 1))
-        return fits.selectExpr("*", f"get(array({by_degree}), degree) AS fitted")
+    def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> Self:
+        """Read the model table that ``save`` wrote last."""
+        table = read_published(spark, path)
+        return cls(table, by, table.agg(F.max("degree")).first()[0] or 0)
 
     def predict(self, points: DataFrame, output: str = "fitted") -> DataFrame:
         """Add the model's value at each point's ``x``, working out each distinct x only once."""
-        fits = self.fits_at(points).selectExpr(*self.by, "x", f"fitted AS {output}")
-        return lookup(points, fits, [*self.by, "x"])
+        fits = local_fits(points, self.table, self.by, self.max_degree, F.max("h"))
+        degrees = self.table.groupBy(*self.by).agg(F.max("degree").alias("_degree"))
+        by_degree = [f"fit{degree}" for degree in range(self.max_degree + 1)]
+        return (
+            attach(fits, degrees, self.by)
+            .withColumn(output, F.get(F.array(*by_degree), "_degree"))
+            .drop("_degree", "kernel_mass", *by_degree)
+        )

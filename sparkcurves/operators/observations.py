@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from sparkcurves.errors import ColumnError
-from sparkcurves.functions.columns import named, quoted
-from sparkcurves.functions.numeric import is_finite
-from sparkcurves.operators.resampling import for_each_held_out
+from sparkcurves.functions.columns import quoted
+from sparkcurves.functions.numeric import is_finite, weighted_mean
+from sparkcurves.operators.joins import for_each
+from sparkcurves.operators.resampling import TEST_FOLD
 
 
 def require_columns(table: DataFrame, *names: str, numeric: bool = False) -> None:
@@ -21,35 +23,36 @@ def require_columns(table: DataFrame, *names: str, numeric: bool = False) -> Non
             raise ColumnError(f"column {name!r} must be numeric, but is {kind.simpleString()}")
 
 
-def is_complete(table: DataFrame, columns: Sequence[str] | None = None) -> str:
+def is_complete(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """The condition that a row has neither null nor NaN in ``columns``, by default in any."""
     kinds = dict(table.dtypes)
     names = table.columns if columns is None else columns
     tests = [f"{quoted(name)} IS NOT NULL" for name in names]
     tests += [f"NOT isnan({quoted(name)})" for name in names if kinds[name] in ("float", "double")]
-    return f"({' AND '.join(tests) or 'true'})"
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def to_observations(
     table: DataFrame, row_id: str, x: str, y: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Project ``id``, ``x``, ``y`` and the ``keep`` columns of the rows where x and y are finite."""
+    """Project ``id``, ``x``, ``y`` and the ``keep`` columns of the rows with a finite x and y."""
     require_columns(table, x, y, numeric=True)
     require_columns(table, row_id, *keep)
-    x, y = quoted(x), quoted(y)
-    return table.where(is_finite(x, y)).selectExpr(
-        f"{quoted(row_id)} AS id", f"double({x}) AS x", f"double({y}) AS y", *map(quoted, keep)
+    projected = table.selectExpr(
+        f"{quoted(row_id)} AS id",
+        f"double({quoted(x)}) AS x",
+        f"double({quoted(y)}) AS y",
+        *map(quoted, keep),
     )
+    return projected.where(is_finite("x", "y"))
 
 
 def for_each_predictor(table: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """Stack predictor columns into one row each, with its name in ``predictor`` and value in ``x``."""
+    """Stack predictor columns into one row each, with the name in ``predictor`` and value ``x``."""
     require_columns(table, *predictors, numeric=True)
-    pairs = [f"{name!r}, double({quoted(name)})" for name in predictors]
-    return table.selectExpr(
-        f"* EXCEPT ({', '.join(map(quoted, predictors))})",
-        f"stack({len(pairs)}, {', '.join(pairs)}) AS (predictor, x)",
-    )
+    others = [quoted(name) for name in table.columns if name not in predictors]
+    stacked = table.unpivot(others, list(map(quoted, predictors)), "predictor", "x")
+    return stacked.withColumn("x", F.col("x").cast("double"))
 
 
 def to_cells(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,35 +62,37 @@ def to_cells(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``first_id`` and ``first_y`` belong to the cell's observation with the lowest id.
     """
     return observations.groupBy(*by, "x").agg(
-        *named(
-            n="count(*)",
-            y="avg(y)",
-            ss="var_pop(y) * count(*)",
-            min_y="min(y)",
-            max_y="max(y)",
-            first_id="min(id)",
-            first_y="min_by(y, id)",
-        )
+        F.count("*").alias("n"),
+        F.avg("y").alias("y"),
+        (F.var_pop("y") * F.count("*")).alias("ss"),
+        F.min("y").alias("min_y"),
+        F.max("y").alias("max_y"),
+        F.min("id").alias("first_id"),
+        F.min_by("y", "id").alias("first_y"),
     )
 
 
 def as_single_cells(observations: DataFrame) -> DataFrame:
     """Let each observation be its own cell, for fits that sum over rows and need no distinct x."""
-    return observations.selectExpr("*", "1 AS n", "0D AS ss")
+    return observations.withColumns({"n": F.lit(1), "ss": F.lit(0.0)})
 
 
 def merge_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pool finer cells, such as those of several folds, into training cells without ``ss``."""
     return cells.groupBy(*by, "x").agg(
-        *named(
-            n="sum(n)",
-            y="sum(n * y) / sum(n)",
-            first_id="min(first_id)",
-            first_y="min_by(first_y, first_id)",
-        )
+        F.sum("n").alias("n"),
+        weighted_mean("y", "n").alias("y"),
+        F.min("first_id").alias("first_id"),
+        F.min_by("first_y", "first_id").alias("first_y"),
     )
 
 
 def training_cells(cells: DataFrame, by: Sequence[str], held_out: Sequence[int]) -> DataFrame:
-    """For each ``fold`` that is held out, the pooled cells of the other training folds."""
-    return merge_cells(for_each_held_out(cells, held_out).where("NOT is_test"), [*by, "fold"])
+    """For each ``fold`` that is held out, the pooled cells of the other training folds.
+
+    Holding out ``TEST_FOLD`` gives all training folds. Cells of equal x are brought together
+    first, so that their copies merge again on the spot instead of being shuffled.
+    """
+    training = cells.where(F.col("fold") != TEST_FOLD).repartition(*by, "x")
+    copies = for_each(training.withColumnRenamed("fold", "own_fold"), "fold", held_out)
+    return merge_cells(copies.where("own_fold != fold"), [*by, "fold"])

@@ -7,17 +7,28 @@ added on.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import double, named, quoted
+from sparkcurves.functions.columns import aliased, quoted
 from sparkcurves.workspace import materialize
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+def sum_before(amount: str, ordered: WindowSpec) -> Column:
+    """The sum of ``amount`` over the earlier rows of an ordered window; 0 in its first row."""
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
-def partition_clause(by: Sequence[str]) -> str:
-    """The ``PARTITION BY`` part of a window, which is empty without keys."""
-    return f"PARTITION BY {', '.join(by)}" if by else ""
+
+def _with_slices(
+    rows: DataFrame, order: Sequence[str], by: Sequence[str], slices: Column | None
+) -> DataFrame:
+    """Add ``_slice``. As one struct it is a join key in which null groups match each other."""
+    if slices is not None:
+        return rows.withColumn("_slice", F.struct(*by, slices.alias("_number")))
+    # Range boundaries come from a sample. Storing the rows makes every reader see the same cuts.
+    label = F.struct(*by, F.spark_partition_id().alias("_number"))
+    return materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", label))
 
 
 def running_totals(
@@ -25,47 +36,35 @@ def running_totals(
     order: Sequence[str],
     amounts: Sequence[str],
     by: Sequence[str] = (),
-    slices: str | None = None,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
 
-    ``slices`` may give an expression that never falls along ``order`` and cuts it evenly. Without
-    one the rows are range-partitioned, and stored so that a retried task finds the same cuts.
+    ``slices`` may be an expression that never falls along ``order`` and cuts it evenly. Without
+    one the rows are range-partitioned.
     """
-    columns = [quoted(name) for name in rows.columns]
-    label = f"struct({', '.join([*by, slices or 'spark_partition_id()'])} AS _number) AS _slice"
-    if slices:
-        sliced = rows.selectExpr("*", label)
-    else:
-        sliced = materialize(rows.repartitionByRange(*by, *order).selectExpr("*", label))
-
-    group = partition_clause([f"_slice.{key}" for key in by])
-    earlier_slices = f"{group} ORDER BY _slice._number {_EARLIER}"
-    earlier_rows = f"PARTITION BY _slice ORDER BY {', '.join(order)} {_EARLIER}"
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(*named(**{name: f"sum({name})" for name in amounts}))
-        .selectExpr(
-            "_slice",
-            *[f"sum({name}) OVER ({earlier_slices}) AS _{name}_offset" for name in amounts],
-            *[f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts],
-        )
-    )
-    within = sliced.selectExpr(
-        "*", *[f"sum({name}) OVER ({earlier_rows}) AS _{name}_own" for name in amounts]
+    sliced = _with_slices(rows, order, by, slices)
+    group = Window.partitionBy(*[f"_slice.{key}" for key in by])
+    offsets = sliced.groupBy("_slice").agg(*[F.sum(name).alias(name) for name in amounts])
+    offsets = offsets.select(
+        "_slice",
+        *[sum_before(n, group.orderBy("_slice._number")).alias(f"_{n}_offset") for n in amounts],
+        *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
     )
-    return within.join(offsets, "_slice").selectExpr(
-        *columns,
-        *[f"nvl(_{name}_offset, 0) + nvl(_{name}_own, 0) AS {name}_before" for name in amounts],
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    summed = sliced.withColumns({f"_{name}_own": sum_before(name, in_slice) for name in amounts})
+    return summed.join(offsets, "_slice").selectExpr(
+        *map(quoted, rows.columns),
+        *[f"_{name}_offset + _{name}_own AS {name}_before" for name in amounts],
         *[f"{name}_total" for name in amounts],
     )
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), slices: str | None = None
+    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), slices: Column | None = None
 ) -> DataFrame:
     """Add ``pos``, the row's place in its group counted from 0, and the group's ``size``."""
-    counted = running_totals(rows.selectExpr("*", "1 AS one"), order, ["one"], by, slices)
+    counted = running_totals(rows.withColumn("one", F.lit(1)), order, ["one"], by, slices)
     return counted.drop("one").withColumnsRenamed({"one_before": "pos", "one_total": "size"})
 
 
@@ -75,7 +74,7 @@ def amount_up_to(points: DataFrame, marks: DataFrame, by: Sequence[str] = ()) ->
         points.selectExpr(*by, "x", "0 AS amount", "true AS asked")
         .unionByName(marks.selectExpr(*by, "x", "amount", "false AS asked"))
         .groupBy(*by, "x")
-        .agg(*named(amount="sum(amount)", asked="bool_or(asked)"))
+        .agg(F.sum("amount").alias("amount"), F.bool_or("asked").alias("asked"))
     )
     totals = running_totals(axis, ["x"], ["amount"], by).where("asked")
     return totals.selectExpr(*by, "x", "amount_before + amount AS amount")
@@ -89,13 +88,14 @@ def exact_quantiles(
     Level ``p`` interpolates linearly at position ``p * (count - 1)`` of the sorted values. Unlike
     ``percentile``, this never holds a group's values in one task.
     """
+    values, rank = F.col(value), F.col("count_before")
 
-    def quantile(level: float) -> str:
-        position = f"{double(level)} * (count_total - 1)"
-        lower = f"max(IF(count_before <= floor({position}), {value}, NULL))"
-        upper = f"max(IF(count_before <= ceil({position}), {value}, NULL))"
-        return f"{lower} + max({position} - floor({position})) * ({upper} - {lower})"
+    def quantile(level: float) -> Column:
+        position = F.expr("count_total - 1") * level
+        lower = F.max(F.when(rank <= F.floor(position), values))
+        upper = F.max(F.when(rank <= F.ceil(position), values))
+        return lower + F.max(position - F.floor(position)) * (upper - lower)
 
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).count()
-    ranked = running_totals(counts, [value], ["count"], by)
-    return ranked.groupBy(*by).agg(*named(**{name: quantile(p) for name, p in levels.items()}))
+    counts = rows.where(values.isNotNull()).groupBy(*by, value).count()
+    quantiles = {name: quantile(level) for name, level in levels.items()}
+    return running_totals(counts, [value], ["count"], by).groupBy(*by).agg(*aliased(quantiles))

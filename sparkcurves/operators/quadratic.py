@@ -6,80 +6,74 @@ neither a first pass for the range nor a Python task. They work on streams as we
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sparkcurves.functions.basis import polynomial_at, unshifted
-from sparkcurves.functions.columns import named
-from sparkcurves.functions.numeric import finite_or_null
+from sparkcurves.functions.numeric import is_finite
+from sparkcurves.operators.joins import for_each
 
-_CENTRED_TERMS = ("a0", "a1", "a2")
+# With z the standardised x, the terms 1, z and z^2 - skew * z - 1 are uncorrelated. Each has its
+# own multiplier (mean_y, slope and bend) and explains its own part of the variance.
+_SOLUTION = (
+    "excess + 2 - skew * skew AS bend_variance",
+    "try_divide(linear_cov, sd) AS slope",
+    "try_divide(try_divide(square_cov, sd * sd) - skew * slope, bend_variance) AS full_bend",
+    "CASE WHEN degree = 1 THEN 0 * slope WHEN has_third_value THEN full_bend END AS bend",
+    "var_y - slope * slope - bend * bend * bend_variance AS unexplained",
+    "array(mean_y - bend, try_divide(slope - bend * skew, sd), try_divide(bend, sd * sd)) AS terms",
+)
 
 
-def _has_inner_value(x: str) -> str:
+def _has_third_value() -> Column:
     """Aggregate: whether x takes a third value, from constant state rather than a distinct count.
 
     With two values, the OR and the AND of all hashes are those of the two ends. A third value goes
     unnoticed only if it changes neither in any of 128 bits, a chance of 1e-16.
     """
-    tests = [
-        f"{total}(xxhash64({salt}, {x})) != "
-        f"(xxhash64({salt}, min({x})) {both} xxhash64({salt}, max({x})))"
-        for salt in (1, 2)
-        for total, both in (("bit_or", "|"), ("bit_and", "&"))
-    ]
-    return f"({' OR '.join(tests)})"
+
+    def shows_in(salt: Column) -> Column:
+        each, lowest, highest = (F.xxhash64(salt, x) for x in ("x", F.min("x"), F.max("x")))
+        any_bit = F.bit_or(each) != lowest.bitwiseOR(highest)
+        return any_bit | (F.bit_and(each) != lowest.bitwiseAND(highest))
+
+    return shows_in(F.lit(1)) | shows_in(F.lit(2))
 
 
 def fit_quadratics(
-    observations: DataFrame, by: Sequence[str] = (), degrees: Sequence[int] = (2,)
+    observations: DataFrame,
+    by: Sequence[str] = (),
+    degrees: Sequence[int] = (2,),
+    origin: float = 0.0,
 ) -> DataFrame:
     """One row per group and ``degree``, 1 or 2, with ``n``, ``lo``, ``hi`` and ``train_mse``.
 
-    ``c0`` to ``c2`` are the coefficients in powers of x, and ``a0`` to ``a2`` those in powers of
-    ``x - mean_x``. They and the error are null with fewer than ``degree + 1`` distinct x.
+    ``c0`` to ``c2`` are the coefficients in powers of x, and the array ``terms`` holds those in
+    powers of ``x - mean_x``. They and the error are null with fewer than ``degree + 1`` distinct x.
+    For values that lie millions of deviations from 0, give any typical x as ``origin``.
     """
+    shifted, linear_cov = F.col("x") - origin, F.covar_pop("x", "y")
+    square_cov = F.covar_pop(shifted * shifted, "y") - F.avg(shifted) * linear_cov * 2
     moments = observations.groupBy(*by).agg(
-        *named(
-            n="count(*)",
-            lo="min(x)",
-            hi="max(x)",
-            mean_x="avg(x)",
-            mean_y="avg(y)",
-            var_y="var_pop(y)",
-            sd="IF(min(x) < max(x), stddev_pop(x), NULL)",
-            skew="skewness(x)",
-            excess="kurtosis(x)",
-            cov_1="covar_pop(x, y)",
-            cov_2="covar_pop(x * x, y) - 2 * avg(x) * covar_pop(x, y)",
-            bends=_has_inner_value("x"),
-        )
-    )
-    # With z the standardised x, the terms 1, z and z^2 - skew * z - 1 are uncorrelated, so each
-    # has its own multiplier and explains its own part of the variance.
-    fits = moments.selectExpr("*", f"explode(array({', '.join(map(str, degrees))})) AS degree")
-    fits = fits.selectExpr(
-        "*",
-        "excess + 2 - skew * skew AS bend_variance",
-        "try_divide(cov_1, sd) AS slope",
-        """CASE WHEN degree = 1 THEN 0 * slope
-                WHEN bends THEN try_divide(try_divide(cov_2, sd * sd) - skew * slope, bend_variance)
-           END AS bend""",
-        "mean_y - bend AS a0",
-        "try_divide(slope - bend * skew, sd) AS a1",
-        "try_divide(bend, sd * sd) AS a2",
-        "var_y - slope * slope - bend * bend * bend_variance AS unexplained",
+        F.count("*").alias("n"),
+        F.min("x").alias("lo"),
+        F.max("x").alias("hi"),
+        (F.avg(shifted) + origin).alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.var_pop("y").alias("var_y"),
+        F.when(F.min("x") < F.max("x"), F.stddev_pop(shifted)).alias("sd"),
+        F.skewness(shifted).alias("skew"),
+        F.kurtosis(shifted).alias("excess"),
+        linear_cov.alias("linear_cov"),
+        square_cov.alias("square_cov"),
+        _has_third_value().alias("has_third_value"),
     )
-    raw = [f"{term} AS c{j}" for j, term in enumerate(unshifted(_CENTRED_TERMS, "mean_x"))]
-    error = "IF(unexplained < 0, 0D, unexplained) AS train_mse"
-    return fits.selectExpr(*by, "degree", "n", "lo", "hi", "mean_x", *_CENTRED_TERMS, *raw, error)
-
-
-def quadratic_struct() -> str:
-    """What ``quadratic_at`` needs from a row of ``fit_quadratics``, as one value."""
-    return f"struct(mean_x, {', '.join(_CENTRED_TERMS)})"
+    raw = [term.alias(f"c{power}") for power, term in enumerate(unshifted("terms", "mean_x", 2))]
+    error = F.expr("IF(unexplained < 0, 0D, unexplained) AS train_mse")
+    fits = for_each(moments, "degree", degrees).selectExpr("*", *_SOLUTION)
+    return fits.select(*by, "degree", "n", "lo", "hi", "mean_x", "terms", *raw, error)
 
 
-def quadratic_at(fit: str, x: str) -> str:
-    """The value of a fit packed by ``quadratic_struct``; null unless ``x`` is finite."""
-    offset = f"{finite_or_null(x)} - {fit}.mean_x"
-    return polynomial_at([f"{fit}.{term}" for term in _CENTRED_TERMS], offset)
+def quadratic_at(fit: str, x: str) -> Column:
+    """The value of a struct of a fit's ``mean_x`` and ``terms``; null unless ``x`` is finite."""
+    return F.when(is_finite(x), polynomial_at(f"{fit}.terms", f"({x} - {fit}.mean_x)", 2))

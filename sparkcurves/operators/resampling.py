@@ -1,26 +1,24 @@
 """Reproducible shuffles, train/test splits and folds, all of exact size.
 
-Rows are ordered by a seeded hash of their ``id``. A split or a set of folds needs only the few keys
-at which that order is cut. They are found by counting hash prefixes, after which every row is
-labelled where it lies: the observations are never sorted or shuffled.
+Rows are ordered by a seeded hash of their ``id``. Unlike ``rand(seed)`` it does not depend on
+partitioning, so a retried task, another cluster and another file layout all get the same order.
+
+A split or a set of folds needs only the few digests at which that order is cut. Once they are
+known, every row is labelled where it lies: the observations are never sorted or shuffled.
 """
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
-from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparkcurves.errors import NotEnoughDataError
-from sparkcurves.functions.columns import constant
-from sparkcurves.functions.draws import shuffle_digest
+from sparkcurves.errors import ColumnError, NotEnoughDataError
+from sparkcurves.operators.cuts import Shuffle, shuffle_digest, with_run_numbers
 from sparkcurves.operators.joins import for_each
 from sparkcurves.operators.ordering import with_position
-from sparkcurves.workspace import materialize, shuffle_partitions, spread
+from sparkcurves.workspace import shuffle_partitions, spread
 
 # The default design of an experiment: its seed, its training share and its number of folds.
 SEED = 26
@@ -30,110 +28,21 @@ FOLDS = 10
 # The fold label of test rows. No model is ever trained on it.
 TEST_FOLD = -1
 
-# Each counting pass reads this many further hex digits, until a cut lies among few enough keys.
-PREFIX_DIGITS = 3
-MAX_FETCHED_KEYS = 4096
-
-
-class _Cut(NamedTuple):
-    """A cut, ``offset`` keys into the ``size`` keys of a bucket that is named ``rep:prefix``."""
-
-    bucket: str
-    offset: int
-    size: int = 0
-
-    def narrowed(self, buckets: list[str], starts: list[int]) -> "_Cut":
-        index = bisect_right(starts, self.offset) - 1
-        return _Cut(buckets[index], self.offset - starts[index], starts[index + 1] - starts[index])
-
-
-def _bucket(digits: int) -> str:
-    return f"concat(rep, ':', left(digest, {digits}))"
-
-
-def _around(keys: DataFrame, cuts: Sequence[_Cut], digits: int) -> DataFrame:
-    return keys.where(f"{_bucket(digits)} IN ({', '.join(repr(cut.bucket) for cut in cuts)})")
-
-
-def _count_buckets(keys: DataFrame, digits: int) -> dict[str, tuple[list[str], list[int]]]:
-    """For each bucket of the previous pass, its sub-buckets in order and where each one starts."""
-    counts = keys.selectExpr(f"{_bucket(digits)} AS bucket").groupBy("bucket").count()
-    inside = defaultdict(dict)
-    for bucket, size in sorted(zip(*counts.toArrow().to_pydict().values())):
-        inside[bucket[:-PREFIX_DIGITS]][bucket] = size
-    return {
-        parent: (list(sizes), list(accumulate(sizes.values(), initial=0)))
-        for parent, sizes in inside.items()
-    }
-
-
-def _keys_at(keys: DataFrame, positions: Callable[[int], Sequence[int]]) -> list[list[dict]]:
-    """Select by radix: the ``(digest, id)`` keys at the wanted positions, listed by ``rep``.
-
-    Two passes read all keys. Whatever their number, a cut fetches at most ``16 ** PREFIX_DIGITS``
-    counts per pass and ``MAX_FETCHED_KEYS`` keys.
-    """
-    digits = PREFIX_DIGITS
-    counted = _count_buckets(keys, digits) or {"0:": ([], [0])}
-    cuts = [
-        _Cut(rep, position).narrowed(buckets, starts)
-        for rep, (buckets, starts) in counted.items()
-        for position in positions(starts[-1])
-        if position < starts[-1]
-    ]
-    if not cuts:
-        return []
-    while max(cut.size for cut in cuts) > MAX_FETCHED_KEYS:
-        if digits + PREFIX_DIGITS > 32:
-            raise ValueError("a shuffle needs ids that tell the rows apart")
-        keys, digits = materialize(_around(keys, cuts, digits)), digits + PREFIX_DIGITS
-        counted = _count_buckets(keys, digits)
-        cuts = [cut.narrowed(*counted[cut.bucket]) for cut in cuts]
-
-    nearby = _around(keys, cuts, digits).selectExpr(_bucket(digits), "digest", "id")
-    members, found = defaultdict(list), defaultdict(list)
-    for bucket, digest, row_id in sorted(zip(*nearby.toArrow().to_pydict().values())):
-        members[bucket].append({"digest": digest, "id": row_id})
-    for cut in cuts:
-        found[int(cut.bucket.partition(":")[0])].append(members[cut.bucket][cut.offset])
-    return [found[rep] for rep in range(max(found) + 1)]
-
-
-def _with_run(
-    rows: DataFrame,
-    purpose: str,
-    seed: int,
-    starts: Callable[[int], Sequence[int]],
-    among: str = "true",
-) -> DataFrame:
-    """Cut each ``rep``'s shuffle into runs, and add the row's run as a column named ``purpose``.
-
-    Only the rows that satisfy ``among`` are shuffled; the others get ``TEST_FOLD``.
-    """
-    digest = f"{shuffle_digest(purpose, f'rep + {seed}L', 'id')} AS digest"
-    firsts = _keys_at(rows.where(among).selectExpr("rep", digest, "id"), starts)
-    key_type = f"struct<digest: string, id: {dict(rows.dtypes)['id']}>"
-    passed = [
-        f"IF(_key >= get(get(_firsts, rep), {cut}), 1, 0)"
-        for cut in range(max(map(len, firsts), default=0))
-    ]
-    return (
-        rows.withColumn("_firsts", constant(firsts, f"array<array<{key_type}>>"))
-        .selectExpr("*", f"struct({digest}, id) AS _key")
-        .selectExpr(
-            "* EXCEPT (_firsts, _key)",
-            f"IF({among}, {' + '.join(passed) or 0}, {TEST_FOLD}) AS {purpose}",
-        )
-    )
+# A scan has about one split for this many rows.
+_ROWS_PER_SPLIT = 1_000_000
 
 
 def training_size(size: int, train_share: float = TRAIN_SHARE) -> int:
     """How many of ``size`` rows train: the share, rounded down without floating-point error."""
+    if not 0 <= train_share <= 1:
+        raise ValueError(f"the training share must lie between 0 and 1, not {train_share}")
     return math.floor(size * Fraction(str(train_share)))
 
 
 def fold_starts(size: int, folds: int = FOLDS) -> list[int]:
     """Where folds 1, 2, ... begin. Sizes differ by at most one, and the larger folds come first."""
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     if size < folds:
         raise NotEnoughDataError(
             f"{folds}-fold cross-validation needs at least {folds} usable rows to train on, "
@@ -143,6 +52,13 @@ def fold_starts(size: int, folds: int = FOLDS) -> list[int]:
     return [fold * small + min(fold, larger) for fold in range(1, folds)]
 
 
+def _count_rows(observations: DataFrame) -> int:
+    size, named = observations.agg(F.count("*"), F.count("id")).first()
+    if named < size:
+        raise ColumnError(f"a shuffle needs an id in every row, but {size - named} rows have none")
+    return size
+
+
 def with_runs(
     observations: DataFrame, purpose: str, starts: Callable[[int], Sequence[int]], seed: int = SEED
 ) -> DataFrame:
@@ -150,7 +66,13 @@ def with_runs(
 
     ``starts`` maps the number of rows to the ascending positions at which runs 1, 2, ... begin.
     """
-    return _with_run(observations.selectExpr("*", "0 AS rep"), purpose, seed, starts).drop("rep")
+    size = _count_rows(observations)
+    rows = observations.withColumn("rep", F.lit(0))
+    return with_run_numbers(rows, [Shuffle(purpose, seed, size, starts(size))]).drop("rep")
+
+
+def _name_split(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("split", F.when(F.col("split") == 0, "train").otherwise("test"))
 
 
 def with_split(
@@ -158,7 +80,7 @@ def with_split(
 ) -> DataFrame:
     """Add ``split``: 'train' for the leading share of the shuffle, rounded down, else 'test'."""
     runs = with_runs(observations, "split", lambda size: [training_size(size, train_share)], seed)
-    return runs.selectExpr("* EXCEPT (split)", "IF(split = 0, 'train', 'test') AS split")
+    return _name_split(runs)
 
 
 def with_folds(observations: DataFrame, seed: int = SEED, folds: int = FOLDS) -> DataFrame:
@@ -173,46 +95,47 @@ def with_split_and_folds(
     folds: int = FOLDS,
     train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
-    """Repeat the rows for each ``rep``, which shuffles with ``seed + rep``, and add ``fold``.
+    """Repeat the rows for each ``rep``, shuffled with ``seed + rep``; add ``split`` and ``fold``.
 
-    Test rows get ``TEST_FOLD``, and the training rows are dealt into folds from 0.
+    Test rows get ``TEST_FOLD``, and the training rows are dealt into folds from 0. One pass finds
+    the cuts of both kinds for all repetitions.
     """
-    rows = for_each(spread(observations) if len(reps) > 1 else observations, "rep", reps)
-    rows = _with_run(rows, "split", seed, lambda size: [training_size(size, train_share)])
-    rows = _with_run(rows, "fold", seed, lambda size: fold_starts(size, folds), among="split = 0")
-    return rows.drop("split")
+    size = _count_rows(observations)
+    n_train = training_size(size, train_share)
+    shuffles = [
+        Shuffle("split", seed, size, [n_train]),
+        Shuffle("fold", seed, n_train, fold_starts(n_train, folds)),
+    ]
+    # Hashing a row for many repetitions costs more than moving it to a core that has no split.
+    cores = observations.sparkSession.sparkContext.defaultParallelism
+    if len(reps) > 1 and size < cores * _ROWS_PER_SPLIT:
+        observations = spread(observations, "id")
+    rows = with_run_numbers(for_each(observations, "rep", reps), shuffles)
+    fold = F.when(F.col("split") == 0, F.col("fold")).otherwise(TEST_FOLD)
+    return _name_split(rows.withColumn("fold", fold))
 
 
 def with_shuffle_position(
     observations: DataFrame, purpose: str = "split", seed: int = SEED, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``pos``, each row's place in its group's seeded shuffle, and the group's ``size``."""
+    # Leading digits cut any group evenly, here into at least eight slices for each task.
     digits = math.ceil(math.log(8 * shuffle_partitions(observations.sparkSession), 16))
-    keyed = observations.selectExpr("*", f"{shuffle_digest(purpose, str(seed), 'id')} AS digest")
-    return with_position(keyed, ["digest", "id"], by, f"left(digest, {digits})").drop("digest")
+    keyed = observations.withColumn("digest", shuffle_digest(purpose, F.lit(seed)))
+    ranked = with_position(keyed, ["digest", "id"], by, slices=F.substring("digest", 1, digits))
+    return ranked.drop("digest")
 
 
 def with_group_folds(
     observations: DataFrame, by: Sequence[str], seed: int = SEED, folds: int = FOLDS
 ) -> DataFrame:
     """Add ``fold``, dealing each group into its own folds; null in groups with too few rows."""
-    small, larger = f"(size DIV {folds})", f"(size - {folds} * (size DIV {folds}))"
-    fold = f"""
-        CASE WHEN size < {folds} THEN NULL
-             WHEN pos < {larger} * ({small} + 1) THEN pos DIV ({small} + 1)
-             ELSE (pos - {larger}) DIV {small} END"""
-    ranked = with_shuffle_position(observations, "fold", seed, by)
-    return ranked.selectExpr("* EXCEPT (pos, size)", f"int({fold}) AS fold")
-
-
-def for_each_held_out(rows: DataFrame, held_out: Sequence[int]) -> DataFrame:
-    """Copy fold summaries to the models that train on them or are scored on them.
-
-    ``fold`` now names the model by the fold it leaves out, and ``is_test`` marks that fold's rows.
-    The model that leaves out ``TEST_FOLD`` is the one fitted to all training rows.
-    """
-    return (
-        for_each(rows.withColumnRenamed("fold", "_own"), "fold", held_out)
-        .where(f"_own = fold OR _own != {TEST_FOLD}")
-        .selectExpr("* EXCEPT (_own)", "_own = fold AS is_test")
+    pos, size = F.col("pos"), F.col("size")
+    small, larger = F.floor(size / folds), size % folds
+    fold = (
+        F.when(size < folds, None)
+        .when(pos < larger * (small + 1), F.floor(pos / (small + 1)))
+        .otherwise(F.floor((pos - larger) / small))
     )
+    ranked = with_shuffle_position(observations, "fold", seed, by)
+    return ranked.withColumn("fold", fold.cast("int")).drop("pos", "size")

@@ -4,40 +4,62 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkcurves.errors import ConvergenceError
-from sparkcurves.functions.columns import constant, double
+from sparkcurves.functions.columns import constant
 from sparkcurves.numerics.normal_equations import ROWS, SQUARES, SplineFit, sections
 from sparkcurves.operators.curves import MODEL_COLUMNS, Curves, predict_with
-from sparkcurves.operators.least_squares import LeastSquares, piece_sums, with_fixed_design
+from sparkcurves.operators.designs import locate, with_fixed_design
+from sparkcurves.operators.least_squares import piece_sums
 
 # Huber's threshold in residual deviations; it keeps 95% efficiency under normal noise.
 HUBER_FACTOR = 1.345
 
-_MAX_PASSES = 100
+MAX_PASSES = 100
 # The fit has settled once a step moves it by less than this share of the threshold.
 _SETTLED = 1e-8
+# The share of their weight that outliers keep in a step's curvature: 0 is Newton's method, and 1
+# is reweighted least squares, which is slow but never raises the loss.
+_FIRST_DAMPING, _MIN_DAMPING = 0.1, 1e-6
 
 
 def _residual_sums(
     located: DataFrame, breaks: np.ndarray, coefficients: np.ndarray, threshold: float
 ) -> np.ndarray:
     """One pass: the residuals' sums per piece, first inside the threshold and then beyond it."""
-    residuals = predict_with(located, breaks, coefficients).selectExpr(
-        "* EXCEPT (y)",
-        "y - fitted AS residual",
-        f"abs(residual) > {double(threshold)} AS beyond",
-        f"IF(beyond, {double(threshold)} / abs(residual), 1D) AS n",
-        "0D AS ss",
+    size = F.abs("y")
+    residuals = (
+        predict_with(located, breaks, coefficients)
+        .withColumn("y", F.expr("y - fitted"))
+        .withColumns(
+            {
+                "beyond": size > threshold,
+                "n": threshold / F.greatest(size, F.lit(threshold)),
+                "ss": F.lit(0.0),
+            }
+        )
     )
-    degree = coefficients.shape[1] - 1
-    totals = piece_sums(residuals.withColumnRenamed("residual", "y"), ["beyond"], degree).collect()
+    totals = piece_sums(residuals, ["beyond"], degree=coefficients.shape[1] - 1).collect()
     sums = np.zeros((2, len(coefficients), len(totals[0].sums)))
     for beyond, piece, values in totals:
         sums[int(beyond), piece] = values
     return sums
 
 
+def _loss(sums: np.ndarray, threshold: float) -> float:
+    inside, beyond = sums.sum(axis=1)
+    return inside[SQUARES] / 2 + beyond[SQUARES] - beyond[ROWS] * threshold**2 / 2
+
+
+def _step(sums: np.ndarray, breaks: np.ndarray, degree: int, damping: float) -> np.ndarray:
+    """The change of coefficients that the residuals' sums call for."""
+    inside, beyond = sums
+    system, (_, positions) = inside + beyond, sections(sums)
+    system[:, positions] = inside[:, positions] + damping * beyond[:, positions]
+    return SplineFit(breaks, degree, system).coefficients
+
+
 def refit_robustly(observations: DataFrame, plain: Curves, factor: float = HUBER_FACTOR) -> Curves:
     """Refit one least-squares spline under Huber's loss, with the same knots.
 
@@ -45,29 +67,26 @@ def refit_robustly(observations: DataFrame, plain: Curves, factor: float = HUBER
     step is one aggregation into two rows per piece. It is Newton's step, which settles in a few
     passes, damped towards reweighted least squares whenever the loss fails to fall.
     """
-    table = plain.table.select(*MODEL_COLUMNS)
-    start = plain.table.first()
+    table, start = plain.table.select(*MODEL_COLUMNS), plain.table.first()
     if start is None or not start.train_mse:
         return replace(plain, table=table)
-    breaks, threshold = np.r_[start.lo, start.knots, start.hi], factor * start.train_mse**0.5
+    breaks = np.array([start.lo, *start.knots, start.hi])
+    threshold = factor * start.train_mse**0.5
     designed = with_fixed_design(observations.select("x", "y"), breaks, start.degree)
-    located = LeastSquares(max_knots=len(start.knots)).locate(designed)
-    reach = np.diff(breaks)[:, None] ** np.arange(start.degree + 1)
+    located = locate(designed, max_knots=len(start.knots))
+    largest_terms = np.diff(breaks)[:, None] ** np.arange(start.degree + 1)
 
-    trial, least_loss, damping = np.array(start.coefficients), np.inf, 0.1
-    for _ in range(_MAX_PASSES):
+    trial, least_loss, damping = np.array(start.coefficients), np.inf, _FIRST_DAMPING
+    for _ in range(MAX_PASSES):
         sums = _residual_sums(located, breaks, trial, threshold)
-        (inside, beyond), outliers = sums[..., SQUARES].sum(axis=1), sums[1, :, ROWS].sum()
-        loss = inside / 2 + beyond - outliers * threshold**2 / 2
-        if loss <= least_loss * (1 + 1e-12):
-            best, best_sums, least_loss, damping = trial, sums, loss, max(damping / 10, 1e-6)
+        if _loss(sums, threshold) <= least_loss * (1 + 1e-12):
+            best, best_sums, least_loss = trial, sums, _loss(sums, threshold)
+            damping = max(damping / 10, _MIN_DAMPING)
         else:
             damping = min(damping * 100, 1.0)
-        system, positions = best_sums.sum(axis=0), sections(sums)[1]
-        system[:, positions] = best_sums[0, :, positions] + damping * best_sums[1, :, positions]
-        step = SplineFit(breaks, start.degree, system).coefficients
+        step = _step(best_sums, breaks, start.degree, damping)
         trial = best + step
-        if np.abs(step * reach).max() <= _SETTLED * threshold:
+        if np.abs(step * largest_terms).max() <= _SETTLED * threshold:
             settled = constant(trial.tolist(), "array<array<double>>")
             return replace(plain, table=table.withColumn("coefficients", settled))
-    raise ConvergenceError(f"the robust fit did not settle in {_MAX_PASSES} passes")
+    raise ConvergenceError(f"the robust fit did not settle in {MAX_PASSES} passes")

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import double, named
-from sparkcurves.functions.numeric import clamp, nan_to_null, significant, square
+from sparkcurves.functions.columns import ColumnOrName
+from sparkcurves.functions.numeric import clamp, nan_to_null, significant
 from sparkcurves.operators.joins import attach
 from sparkcurves.operators.observations import training_cells
-from sparkcurves.operators.ordering import partition_clause
 from sparkcurves.operators.resampling import FOLDS
 
 # Clipping allows this share of the response's range beyond each of its ends.
@@ -26,40 +26,53 @@ FitPredict = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 def impute(points: DataFrame, training: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Replace a null or NaN ``fitted`` by the mean training response, and add ``was_imputed``."""
-    means = training.groupBy(*by).agg(*named(_mean="avg(y)"))
-    return attach(points, means, by).selectExpr(
-        "* EXCEPT (fitted, _mean)",
-        f"nvl({nan_to_null('fitted')}, _mean) AS fitted",
-        f"{nan_to_null('fitted')} IS NULL AS was_imputed",
-    )
+    means = training.groupBy(*by).agg(F.avg("y").alias("_mean"))
+    fitted = nan_to_null("fitted")
+    repaired = {"fitted": F.coalesce(fitted, "_mean"), "was_imputed": fitted.isNull()}
+    return attach(points, means, by).withColumns(repaired).drop("_mean")
 
 
 def clip(
     points: DataFrame, training: DataFrame, by: Sequence[str] = (), margin: float = CLIP_MARGIN
 ) -> DataFrame:
     """Add ``clipped``: ``fitted`` held within the training responses' range plus a margin."""
-    slack = f"{double(margin)} * (max(y) - min(y))"
-    limits = training.groupBy(*by).agg(*named(_lo=f"min(y) - {slack}", _hi=f"max(y) + {slack}"))
-    return attach(points, limits, by).selectExpr(
-        "* EXCEPT (_lo, _hi)", f"{clamp('fitted', '_lo', '_hi')} AS clipped"
+    lowest, highest = F.min("y"), F.max("y")
+    slack = (highest - lowest) * margin
+    limits = training.groupBy(*by).agg(
+        (lowest - slack).alias("_lower"), (highest + slack).alias("_upper")
+    )
+    return (
+        attach(points, limits, by)
+        .withColumn("clipped", clamp("fitted", "_lower", "_upper"))
+        .drop("_lower", "_upper")
     )
 
 
 def response_extremes(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The smallest and largest ``y`` of every cell, which is all that ``clip`` needs of them."""
-    return cells.selectExpr(*by, "explode(array(min_y, max_y)) AS y")
+    return cells.select(*by, F.explode(F.array("min_y", "max_y")).alias("y"))
+
+
+def cell_squared_error(fitted: str = "fitted") -> Column:
+    """The summed squared error of a cell's observations under one prediction."""
+    return F.expr(f"ss + n * (y - {fitted}) * (y - {fitted})")
 
 
 def mean_squared_error(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``n_scored`` observations with a ``fitted`` value, and their ``mse``, if any."""
-    scored = "sum(IF(fitted IS NULL, 0L, n))"
-    error = f"sum(ss + n * {square('y - fitted')})"
-    error = f"IF({error} < {double(_EXACT_FIT)} * sum(n * y * y), 0D, {error})"
+    n_scored = F.expr("nvl(sum(n) FILTER (WHERE fitted IS NOT NULL), 0)")
+    error = F.sum(cell_squared_error())
+    error = F.when(error < F.expr("sum(n * y * y)") * _EXACT_FIT, 0.0).otherwise(error)
     return cells.groupBy(*by).agg(
-        *named(n_scored=f"nvl({scored}, 0)", mse=f"try_divide({error}, {scored})")
+        n_scored.alias("n_scored"), F.try_divide(error, n_scored).alias("mse")
     )
 
 
+def mean_over_folds(mse: ColumnOrName, needed: Column | int) -> Column:
+    """Aggregate: the unweighted mean of fold errors, or null if fewer than ``needed`` exist."""
+    return significant(F.when(F.count(mse) >= needed, F.avg(mse)), _SCORE_DIGITS)
+
+
 def average_folds(
     errors: DataFrame, by: Sequence[str], folds: int = FOLDS, skip_unscored: bool = False
 ) -> DataFrame:
@@ -67,13 +80,11 @@ def average_folds(
 
     A candidate that fails in any fold has no score, unless ``skip_unscored`` averages the rest.
     """
-    enough = f"count(mse) >= {1 if skip_unscored else folds}"
+    needed, scored = 1 if skip_unscored else folds, F.count("mse")
     return errors.groupBy(*by).agg(
-        *named(
-            n_scored="sum(n_scored)",
-            cv_mse=significant(f"IF({enough}, avg(mse), NULL)", _SCORE_DIGITS),
-            cv_se=f"IF({enough}, try_divide(stddev_samp(mse), sqrt(count(mse))), NULL)",
-        )
+        F.sum("n_scored").alias("n_scored"),
+        mean_over_folds("mse", needed).alias("cv_mse"),
+        F.when(scored >= needed, F.try_divide(F.stddev_samp("mse"), F.sqrt(scored))).alias("cv_se"),
     )
 
 
@@ -90,21 +101,23 @@ def fold_errors(
     candidates, ``labels`` names the columns that tell them apart.
     """
     keys = [*by, "fold"]
-    held = cells.where(f"fold IN ({', '.join(map(str, held_out))})")
+    held = cells.where(F.col("fold").isin(*held_out))
     predicted = fit_predict(training_cells(cells, by, held_out), held, keys)
     return mean_squared_error(predicted, [*keys, *labels])
 
 
-def listed_order(column: str, names: Sequence[str]) -> str:
+def listed_order(column: str, names: Sequence[str]) -> Column:
     """A sort key that puts the values of ``column`` in the order of ``names``."""
-    return f"array_position(array({', '.join(map(repr, names))}), {column})"
+    return F.array_position(F.lit(list(names)), F.col(column))
 
 
-def mark_best(scores: DataFrame, score: str, ties: str, by: Sequence[str] = ()) -> DataFrame:
+def mark_best(
+    scores: DataFrame, score: str, ties: Sequence[ColumnOrName], by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``is_best`` to each group's lowest score, breaking ties by ascending ``ties``.
 
     A missing score never wins. The window spans a group's candidates, not its observations.
     """
-    score = nan_to_null(score)
-    place = f"row_number() OVER ({partition_clause(by)} ORDER BY {score} NULLS LAST, {ties})"
-    return scores.selectExpr("*", f"{score} IS NOT NULL AND {place} = 1 AS is_best")
+    known = nan_to_null(score)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(known.asc_nulls_last(), *ties))
+    return scores.withColumn("is_best", known.isNotNull() & (place == 1))

@@ -1,38 +1,27 @@
 """Cubic smoothing splines with a knot at (nearly) every distinct x.
 
 Such a spline has as many unknowns as its group has distinct values, and that number has no bound.
-A group of up to ``BLOCK_POINTS`` values is solved in one task. A longer one is cut into blocks by
-rank. Each block condenses to a few equations about its two ends, these are solved in a tree of
-bundles, and each block then finishes on its own. Both routes give the exact solution.
+A group of up to ``MAX_WHOLE_POINTS`` values is solved in one task, and a longer one is shared
+between tasks by ``long_splines``. Both routes give the exact solution.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import double, named
-from sparkcurves.numerics.chain import LINK_SHAPE, Chain
-from sparkcurves.numerics.smoother import (
-    HALO_AFTER,
-    HALO_BEFORE,
-    SEARCH_PASSES,
-    TRIALS,
-    Block,
-    Rule,
-    next_trials,
-)
+from sparkcurves.functions.numeric import weighted_mean
+from sparkcurves.numerics.smoother import Block, Rule, Segment, next_trials
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.joins import for_each, join_groups
+from sparkcurves.operators.joins import for_each, join_groups, lookup
 from sparkcurves.operators.least_squares import fit_spline
-from sparkcurves.operators.ordering import with_position
+from sparkcurves.operators.long_splines import SEGMENT_COLUMNS, fit_in_blocks, gather_points
 from sparkcurves.operators.tasks import solve_rows
-from sparkcurves.workspace import materialize, shuffle_partitions
+from sparkcurves.workspace import materialize
 
-# The most points, and the most condensed blocks, that one solve takes on.
-BLOCK_POINTS = 1024
-BUNDLE_LINKS = 1024
+MAX_WHOLE_POINTS = 1024
 
 # A budgeted spline needs this many distinct x, and may leave this much squared error at each.
 MIN_BUDGET_POINTS = 4
@@ -42,8 +31,6 @@ _BUDGET = Rule("jumps", "rss")
 _PENALTY = Rule("curvature", None)
 _DEGREES_OF_FREEDOM = Rule("curvature", "df")
 
-_SEGMENT = "breaks array<double>, coefficients array<array<double>>, penalty double"
-
 
 def fit_budgeted_splines(
     cells: DataFrame, by: Sequence[str] = (), budget_per_point: float = BUDGET_PER_POINT
@@ -55,53 +42,61 @@ def fit_budgeted_splines(
     polynomial meets the budget it is the curve, and ``penalty`` is null. Groups with fewer than
     ``MIN_BUDGET_POINTS`` cells get no curve.
     """
-    points = cells.selectExpr(*by, "x", "n", "y", "array(x, 1D, first_y) AS point")
-    goal = f"{double(budget_per_point)} * count(*)"
-    return _fit(points, by, _BUDGET, goal, f"size >= {MIN_BUDGET_POINTS}")
+    points = cells.withColumn("point", F.array("x", F.lit(1.0), "first_y"))
+    budget = F.count("*") * budget_per_point
+    return _fit(points, by, _BUDGET, budget, solvable=F.col("size") >= MIN_BUDGET_POINTS)
 
 
-def fit_penalized_splines(cells: DataFrame, penalty: str, by: Sequence[str] = ()) -> Curves:
+def fit_penalized_splines(
+    cells: DataFrame, penalty: Column | float, by: Sequence[str] = ()
+) -> Curves:
     """The function that minimises squared error plus ``penalty`` times its integrated curvature.
 
     That is a natural cubic spline, which continues as a straight line outside its range. The
-    penalty is an expression over the ``by`` columns. Groups with a single cell get no curve.
+    penalty may depend on the ``by`` columns. Groups with a single cell get no curve, nor do those
+    whose penalty is not above 0.
     """
-    points = cells.selectExpr(*by, "x", "n", "y", "array(x, n, y) AS point")
-    return _fit(points, by, _PENALTY, penalty, "size >= 2")
+    points = cells.withColumn("point", F.array("x", "n", "y"))
+    return _fit(points, by, _PENALTY, F.lit(penalty), solvable=F.expr("size >= 2 AND goal > 0"))
 
 
-def fit_splines_with_df(cells: DataFrame, target: str, by: Sequence[str] = ()) -> Curves:
+def fit_splines_with_df(cells: DataFrame, target: Column | float, by: Sequence[str] = ()) -> Curves:
     """The penalised spline, and its ``penalty``, that has ``target`` effective degrees of freedom.
 
-    The target is an expression over the ``by`` columns. It can be met only between 2, the straight
-    line, and the number of cells; other groups get no curve.
+    The target may depend on the ``by`` columns. It can be met only between 2, the straight line,
+    and the number of cells; other groups get no curve.
     """
-    points = cells.selectExpr(*by, "x", "n", "y", "array(x, n, y) AS point")
-    return _fit(points, by, _DEGREES_OF_FREEDOM, target, "size > goal AND goal > 2")
+    points = cells.withColumn("point", F.array("x", "n", "y"))
+    solvable = F.expr("goal > 2 AND goal < size")
+    return _fit(points, by, _DEGREES_OF_FREEDOM, F.lit(target), solvable)
 
 
-def _fit(points: DataFrame, by: Sequence[str], rule: Rule, goal: str, solvable: str) -> Curves:
-    """Fit rows with a ``point`` of ``[x, weight, y]``, choosing each group's route by its size."""
+def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable: Column) -> Curves:
+    """Fit cells with a ``point`` of ``[x, weight, y]``, choosing each group's route by its size."""
     keys = list(by) or ["whole"]
-    points = materialize(points if by else for_each(points, "whole", [0]))
-    measures = named(
-        size="count(*)",
-        width="max(x) - min(x)",
-        weight="sum(point[1])",
-        mean_y="sum(n * y) / sum(n)",
-        goal=f"double({goal})",
+    cells = cells if by else for_each(cells, "whole", [0])
+    cells = materialize(cells.select(*keys, "x", "n", "y", "point"))
+    groups = cells.groupBy(*keys).agg(
+        F.count("*").alias("size"),
+        (F.max("x") - F.min("x")).alias("width"),
+        F.sum(F.get("point", 1)).alias("weight"),
+        weighted_mean("y", "n").alias("mean_y"),
+        goal.cast("double").alias("goal"),
     )
-    groups = materialize(points.groupBy(*keys).agg(*measures).where(solvable))
-    points, long = points.select(*keys, "x", "point"), groups.where(f"size > {BLOCK_POINTS}")
+    groups, points = materialize(groups.where(solvable)), cells.select(*keys, "x", "point")
 
-    segments = _fit_short(points, groups.where(f"size <= {BLOCK_POINTS}"), keys, rule)
+    is_long = F.col("size") > MAX_WHOLE_POINTS
+    segments = [_fit_whole(points, groups.where(~is_long), keys, rule)]
+    long = groups.where(is_long)
     segmented = not long.isEmpty()
     if segmented and rule == _BUDGET:
-        cubics = materialize(_cubics_within_budget(points, long, keys))
-        segments, long = segments.unionByName(cubics), join_groups(long, cubics, keys, "anti")
+        segments.append(materialize(_cubics_within_budget(points, long, keys)))
+        long = materialize(join_groups(long, segments[-1], keys, "anti"))
+        segmented = not long.isEmpty()
     if segmented:
-        segments = segments.unionByName(_fit_long(points, long, keys, rule))
-    table = segments.selectExpr(
+        segments.append(fit_in_blocks(points, long, keys, rule))
+
+    table = join_groups(reduce(DataFrame.unionByName, segments), groups, keys).selectExpr(
         *by,
         "3 AS degree",
         "breaks[0] AS lo",
@@ -115,148 +110,36 @@ def _fit(points: DataFrame, by: Sequence[str], rule: Rule, goal: str, solvable:
     return Curves(materialize(table), by, segmented=segmented)
 
 
-def _segment(
-    rule: Rule, block: Block, log_penalty: np.ndarray, ends: np.ndarray | None = None
-) -> tuple:
-    """A block's row of the model table. Straight continuations are pieces without width."""
-    breaks, pieces = block.breaks, block.solve(log_penalty, ends).coefficients[0]
-    if rule.roughness == "curvature" and block.is_first:
-        breaks, pieces = np.r_[breaks[0], breaks], np.vstack([[*pieces[0, :2], 0, 0], pieces])
-    if rule.roughness == "curvature" and block.is_last:
-        last, width = np.polynomial.Polynomial(pieces[-1]), breaks[-1] - breaks[-2]
-        tangent = [last(width), last.deriv()(width), 0, 0]
-        breaks, pieces = np.r_[breaks, breaks[-1]], np.vstack([pieces, tangent])
-    return breaks, pieces.tolist(), float(np.exp(log_penalty[0]))
-
-
-def _solve_whole(points: np.ndarray, goal: float, rule: Rule) -> tuple:
+def _solve_whole(rule: Rule, points: np.ndarray, goal: float) -> Segment:
     x, weight, y = points.T
     if rule == _BUDGET:
         cubic = np.polynomial.Polynomial.fit(x - x[0], y, 3)
         if len(x) == MIN_BUDGET_POINTS or ((cubic(x - x[0]) - y) ** 2).sum() <= goal:
-            return x[[0, -1]], [cubic.convert().coef.tolist()], None
+            return Segment(x[[0, -1]], [cubic.convert().coef.tolist()], penalty=None)
     block, trials = Block(rule, x, weight, y), rule.first_trials(goal, x[-1] - x[0], weight.sum())
-    for remaining in reversed(range(SEARCH_PASSES if rule.statistic else 0)):
-        trials = next_trials(trials, block.solve(trials).reached, goal, last=not remaining)
-    return _segment(rule, block, trials)
-
+    for number in range(1, rule.search_passes + 1):
+        reached = block.solve(trials).reached
+        trials = next_trials(trials, reached, goal, last=number == rule.search_passes)
+    return block.segment(trials)
 
-def _gather(rows: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
-    """One row of sorted ``points`` per key, dealt over all tasks: solving outweighs its bytes."""
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return dealt.groupBy(*keys).agg(*named(points="sort_array(collect_list(point))", **more))
 
-
-def _fit_short(points: DataFrame, groups: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
-    members = join_groups(points, groups, keys, "inner")
-    curves = _gather(members, keys, goal="max(goal)", mean_y="max(mean_y)", first_piece="0L")
-    return solve_rows(curves, partial(_solve_whole, rule=rule), ["points", "goal"], _SEGMENT)
+def _fit_whole(points: DataFrame, groups: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
+    members = lookup(points, groups.select(*keys, "goal"), keys, "inner")
+    gathered = gather_points(members, [*keys, "goal"]).withColumn("first_piece", F.expr("0L"))
+    return solve_rows(gathered, partial(_solve_whole, rule), ["points", "goal"], SEGMENT_COLUMNS)
 
 
 def _cubics_within_budget(points: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    members = join_groups(points, groups, keys, "semi").selectExpr(*keys, "x", "point[2] AS y")
-    cubics = fit_spline(members, knots=0, by=keys).table.drop("mean_y")
+    members = lookup(points, groups, keys, "semi").withColumn("y", F.get("point", 2))
+    cubics = fit_spline(members, knots=0, by=keys).table
     return (
-        join_groups(cubics, groups, keys, "inner")
+        join_groups(cubics, groups.select(*keys, "goal"), keys)
         .where("train_mse * n_train <= goal")
         .selectExpr(
             *keys,
-            "mean_y",
             "first_piece",
             "array(lo, hi) AS breaks",
             "coefficients",
             "double(NULL) AS penalty",
         )
     )
-
-
-def _cut_into_blocks(points: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
-    """Block ``b`` owns the pieces from ``b * BLOCK_POINTS`` on, and sees a few points beyond."""
-    last_block = f"(size - {2 * rule.knotless}) DIV {BLOCK_POINTS}"
-    first = f"least(greatest(pos - {HALO_AFTER}, 0) DIV {BLOCK_POINTS}, {last_block})"
-    last = f"least((pos + {HALO_BEFORE}) DIV {BLOCK_POINTS}, {last_block})"
-    copies = with_position(points, ["x"], keys).selectExpr(
-        *keys, "point", f"explode(sequence({first}, {last})) AS block"
-    )
-    lead = f"IF(block = 0, 0, {HALO_BEFORE})"
-    return _gather(copies, [*keys, "block"], owned=f"array({lead}, {lead} + {BLOCK_POINTS})")
-
-
-def _settle_ends(links: DataFrame, keys: list[str], count: int, rule: Rule) -> DataFrame:
-    """Solve chains of up to ``count`` blocks: from each one's ``link`` to its ``ends``."""
-
-    def chain(bundle: np.ndarray) -> Chain:
-        return Chain(bundle.reshape(len(bundle), -1, *LINK_SHAPE))
-
-    def expand(bundle: np.ndarray, ends: np.ndarray | None = None) -> tuple:
-        whole = chain(bundle)
-        if ends is None:
-            ends = whole.free_ends(with_covariance=rule.statistic == "df")
-        estimates = whole.estimates(ends.reshape(*whole.link.shape[:-1], -1))
-        return (estimates.reshape(len(bundle), -1).tolist(),)
-
-    bundles = (
-        links.selectExpr(*keys, "struct(block, link) AS entry", f"block DIV {BUNDLE_LINKS} AS block")
-        .groupBy(*keys, "block")
-        .agg(*named(links="sort_array(collect_list(entry)).link"))
-    )
-    inputs = ["links"]
-    if count > BUNDLE_LINKS:
-        bundles, inputs = materialize(bundles), ["links", "ends"]
-        outer = solve_rows(
-            bundles, lambda bundle: (chain(bundle).link.ravel(),), ["links"], "link array<double>"
-        )
-        outer_ends = _settle_ends(outer, keys, -(-count // BUNDLE_LINKS), rule)
-        bundles = join_groups(bundles, outer_ends, [*keys, "block"])
-    return (
-        solve_rows(bundles, expand, inputs, "estimates array<array<double>>")
-        .selectExpr(*keys, "block", "posexplode(estimates) AS (i, ends)")
-        .selectExpr(*keys, f"block * {BUNDLE_LINKS} + i AS block", "ends")
-    )
-
-
-def _fit_long(points: DataFrame, groups: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
-    """Run the penalty search of ``_solve_whole`` as Spark passes over the blocks of long groups."""
-
-    def block(points: np.ndarray, owned: np.ndarray) -> Block:
-        return Block(rule, *points.T, slice(*owned))
-
-    def condense(points, owned, trials):
-        return (block(points, owned).chain(trials).link.ravel(),)
-
-    def measure(points, owned, trials, ends):
-        return (block(points, owned).solve(trials, ends).reached,)
-
-    def finish(points, owned, trials, ends):
-        return _segment(rule, block(points, owned), trials, ends)
-
-    def start(goal, width, weight):
-        return rule.first_trials(goal, width, weight), goal
-
-    def narrow(trials, reached, goal, last):
-        return next_trials(trials, reached, goal, last), goal
-
-    blocks = materialize(_cut_into_blocks(join_groups(points, groups, keys, "semi"), keys, rule))
-    most_blocks = blocks.selectExpr("nvl(max(block), 0) + 1").first()[0]
-    inputs, search_columns = ["points", "owned", "trials"], "trials array<double>, goal double"
-
-    def settled(search: DataFrame) -> DataFrame:
-        work = join_groups(blocks, search.select(*keys, "trials"), keys)
-        links = solve_rows(work, condense, inputs, "link array<double>")
-        work = join_groups(work, _settle_ends(links, keys, most_blocks, rule), [*keys, "block"])
-        return work.repartition(shuffle_partitions(work.sparkSession), *keys, "block")
-
-    search = materialize(solve_rows(groups, start, ["goal", "width", "weight"], search_columns))
-    totals = named(reached=f"array({', '.join(f'sum(reached[{i}])' for i in range(TRIALS))})")
-    for remaining in reversed(range(SEARCH_PASSES if rule.statistic else 0)):
-        shares = solve_rows(settled(search), measure, [*inputs, "ends"], "reached array<double>")
-        tried = join_groups(search, shares.groupBy(*keys).agg(*totals), keys)
-        step = partial(narrow, last=not remaining)
-        search = materialize(solve_rows(tried, step, ["trials", "reached", "goal"], search_columns))
-
-    segments = solve_rows(settled(search), finish, [*inputs, "ends"], _SEGMENT)
-    straight_start = int(rule.roughness == "curvature")
-    return join_groups(segments, groups.select(*keys, "mean_y"), keys).selectExpr(
-        "* EXCEPT (block)",
-        f"IF(block = 0, 0L, block * {BLOCK_POINTS} + {straight_start}) AS first_piece",
-    )

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
 from sparkcurves.operators.curves import MODEL_COLUMNS, Curves, grid_over
-from sparkcurves.operators.joins import attach, for_each, join_groups
-from sparkcurves.operators.least_squares import LeastSquares, even_designs, named_designs, ranges
+from sparkcurves.operators.designs import QUADRATIC, cubic_spline, for_each_model, ranges
+from sparkcurves.operators.joins import for_each, join_groups
+from sparkcurves.operators.least_squares import LeastSquares, fit_models, holding_out
 from sparkcurves.operators.local import LocalModel, bandwidths
 from sparkcurves.operators.observations import merge_cells, to_cells
 from sparkcurves.operators.resampling import (
@@ -21,11 +22,11 @@ from sparkcurves.operators.resampling import (
     with_split_and_folds,
 )
 from sparkcurves.operators.scoring import (
-    average_folds,
     clip,
     fold_errors,
     listed_order,
     mark_best,
+    mean_over_folds,
     mean_squared_error,
     response_extremes,
 )
@@ -42,6 +43,7 @@ KNOT_COUNTS = tuple(range(1, 11))
 LOCAL_DEGREES = (1, 2)
 
 _MODEL_KEYS = ("rep", "model")
+_ERROR_COLUMNS = ("rep", "model", "setting", "fold", "n_scored", "mse")
 
 
 @dataclass(frozen=True)
@@ -65,118 +67,149 @@ class TunedModels:
     def predict(self, points: DataFrame) -> DataFrame:
         """For points with ``rep`` and ``x``, one row per ``model`` with its ``fitted`` value."""
         by_curve = self.curves.predict(for_each(points, "model", BASIS_MODELS))
-        return by_curve.unionByName(self.local.predict(for_each(points, "model", ["local"])))
+        return by_curve.unionByName(self.local.predict(points.withColumn("model", F.lit("local"))))
 
-    def save(self, folder: str) -> "TunedModels":
-        """Write the models and return the stored copies."""
+    def save(self, folder: str) -> Self:
+        """Publish the models and return the stored copies."""
         return TunedModels(self.curves.save(f"{folder}/curves"), self.local.save(f"{folder}/local"))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TunedModels":
-        """Read models that ``save`` wrote."""
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the models that ``save`` wrote last."""
         curves = Curves.load(spark, f"{folder}/curves", _MODEL_KEYS)
-        return cls(curves, LocalModel.load(spark, f"{folder}/local", _MODEL_KEYS))
+        return cls(curves, LocalModel.load(spark, f"{folder}/local", ["rep"]))
 
 
 def _budgeted_spline(training: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fit_budgeted_splines(training, keys).predict(points)
 
 
+def _as_smoothing_errors(errors: DataFrame) -> DataFrame:
+    labels = {"model": F.lit("smoothing_spline"), "setting": F.lit(None).cast("int")}
+    return errors.withColumns(labels).select(*_ERROR_COLUMNS)
+
+
+def _finalists(scores: DataFrame) -> DataFrame:
+    """Reduce scored settings to one row per model, that of its best setting or of its only one.
+
+    A model that has settings but no winner among them predicts nothing.
+    """
+    best_first = Window.partitionBy(*_MODEL_KEYS).orderBy(F.desc("is_best"))
+    usable = F.expr("is_best OR setting IS NULL")
+    return (
+        scores.withColumn("place", F.row_number().over(best_first))
+        .where("place = 1")
+        .select(
+            *_MODEL_KEYS,
+            F.when(usable, F.col("setting")).alias("setting"),
+            "cv_mse",
+            F.when(usable, F.col("n_test")).otherwise(0).alias("n_scored"),
+            F.when(usable, F.col("test_mse")).alias("test_mse"),
+        )
+    )
+
+
 class Study:
     """Compares the four models on observations, once for each repetition in ``reps``.
 
     The observations are reduced once, to ``cells`` per repetition and fold, and every later stage
     reads only those. The test rows are treated as one more fold that nothing trains on, so the
     same pass that cross-validates a model also refits it and scores it. Tuning looks at the
-    training folds alone. Each stage runs when a report first needs it, and all reports have ``rep``.
+    training folds alone. Each stage runs when a report first needs it, and every report has
+    ``rep``. What this class broadcasts has a few rows per repetition, whatever the data.
     """
 
     def __init__(
         self, observations: DataFrame, reps: Sequence[int] = (0,), settings: Settings = Settings()
     ):
-        self.reps, self.settings, self._spark = list(reps), settings, observations.sparkSession
+        self.reps = list(reps)
+        self.settings = settings
         rows = with_split_and_folds(
             observations, reps, settings.seed, settings.folds, settings.train_share
         )
         self.cells = materialize(to_cells(rows, ["rep", "fold"]))
-        self._training = self.cells.where(f"fold != {TEST_FOLD}")
+        self._spark = observations.sparkSession
+        self._is_test = F.col("fold") == TEST_FOLD
+        self._training = self.cells.where(~self._is_test)
         self._all_folds = [TEST_FOLD, *range(settings.folds)]
 
     def sizes(self) -> DataFrame:
         """How many observations there are, and how many of them train and test."""
-        counts = {"n_rows": "true", "n_train": f"fold != {TEST_FOLD}", "n_test": f"fold = {TEST_FOLD}"}
-        totals = {name: f"sum(IF({rows}, n, 0))" for name, rows in counts.items()}
-        return self.cells.groupBy("rep").agg(*named(**totals))
+        n_rows, n_test = F.sum("n"), F.sum(F.when(self._is_test, F.col("n")).otherwise(0))
+        return self.cells.groupBy("rep").agg(
+            n_rows.alias("n_rows"), (n_rows - n_test).alias("n_train"), n_test.alias("n_test")
+        )
 
     def basis_fold_errors(self) -> DataFrame:
         """The error of the quadratic and of every knot count on each held-out training fold."""
-        return self._least_squares_errors.where(f"fold != {TEST_FOLD}")
+        return self._least_squares_errors().where(~self._is_test)
 
     def knot_scores(self) -> DataFrame:
         """The cross-validation error of the regression spline for each knot count ``k``."""
-        splines = self._least_squares_errors.where("model = 'regression_spline'")
-        return self._tuned(splines).selectExpr("rep", "setting AS k", "cv_mse", "is_best")
+        splines = self._least_squares_errors().where("model = 'regression_spline'")
+        return self._scores(splines).selectExpr("rep", "setting AS k", "cv_mse", "is_best")
 
     def local_scores(self) -> DataFrame:
         """The cross-validation error of local regression for each ``degree``."""
-        scores = self._tuned(self._local_errors, skip_unscored=True)
+        scores = self._scores(self._local_errors)
         return scores.selectExpr("rep", "setting AS degree", "n_scored", "cv_mse", "is_best")
 
     def basis_scores(self, reps: Sequence[int] | None = None) -> DataFrame:
-        """The cross-validation errors of the quadratic and both splines, for all or some ``reps``."""
-        wanted = self._among(reps)
-        tuned, smoothing = concurrently(
-            self._spark, lambda: self._least_squares_finalists, lambda: self._smoothing_cv(wanted)
+        """The cross-validation errors of the quadratic and both splines, for some or all reps."""
+        reps = list(reps or self.reps)
+        errors = concurrently(
+            self._spark, self._least_squares_errors, lambda: self._smoothing_fold_errors(reps)
         )
-        scores = tuned.where(wanted).unionByName(smoothing, allowMissingColumns=True)
+        scores = _finalists(self._scores(*errors)).where(F.col("rep").isin(reps))
         scores = scores.selectExpr("rep", "model", "setting AS k", "cv_mse")
-        return mark_best(scores, "cv_mse", listed_order("model", BASIS_MODELS), ["rep"])
+        return mark_best(scores, "cv_mse", [listed_order("model", BASIS_MODELS)], ["rep"])
 
     def leaderboard(self) -> DataFrame:
         """Each tuned model's ``setting`` and its error on the test rows it has a prediction for."""
-        scores = self._finalists.select("rep", "model", "setting", "n_scored", "test_mse")
-        return mark_best(scores, "test_mse", listed_order("model", MODELS), ["rep"])
+        scores = self._tested.drop("cv_mse")
+        return mark_best(scores, "test_mse", [listed_order("model", MODELS)], ["rep"])
 
     def honest_choice(self) -> DataFrame:
         """The model that cross-validation alone picks, its test error, and the lowest test error.
 
         Picking by test error flatters the winner; the gap between the two errors shows by how much.
         """
-        finalists, smoothing = concurrently(self._spark, lambda: self._finalists, self._smoothing_cv)
-        late = smoothing.withColumnRenamed("cv_mse", "smoothing_mse")
-        scores = join_groups(finalists, late, _MODEL_KEYS).selectExpr(
-            "rep", "model", "test_mse", "nvl(cv_mse, smoothing_mse) AS cv_mse"
+        errors, smoothing = concurrently(
+            self._spark, self._holdout_errors, lambda: self._smoothing_fold_errors(self.reps)
         )
-        ranked = mark_best(scores, "cv_mse", listed_order("model", MODELS), ["rep"])
-        return ranked.groupBy("rep").agg(
-            *named(
-                chosen_model="max(IF(is_best, model, NULL))",
-                cv_mse="max(IF(is_best, cv_mse, NULL))",
-                test_mse="max(IF(is_best, test_mse, NULL))",
-                lowest_test_mse="min(test_mse)",
+        scores = _finalists(self._scores(*errors, smoothing))
+        return (
+            mark_best(scores, "cv_mse", [listed_order("model", MODELS)], ["rep"])
+            .groupBy("rep")
+            .agg(
+                F.expr("max(model) FILTER (WHERE is_best) AS chosen_model"),
+                F.expr("max(cv_mse) FILTER (WHERE is_best) AS cv_mse"),
+                F.expr("max(test_mse) FILTER (WHERE is_best) AS test_mse"),
+                F.min("test_mse").alias("lowest_test_mse"),
             )
         )
 
     def models(self) -> TunedModels:
         """The models behind the leaderboard."""
-        chosen = F.broadcast(self._finalists.select("rep", "model", "setting"))
-        refits = self._least_squares.table.where(f"fold = {TEST_FOLD}")
-        tuned = join_groups(refits, chosen, _MODEL_KEYS, "semi", "k = nvl(setting, 0)")
-        smoothing = self._smoothing.table.selectExpr("*", "'smoothing_spline' AS model")
+        chosen = F.broadcast(self._tested.select(*_MODEL_KEYS, "setting"))
+        refits = self._least_squares.table.where(self._is_test)
+        tuned = join_groups(refits, chosen, _MODEL_KEYS, "semi", F.expr("k = nvl(setting, 0)"))
+        smoothing = self._smoothing.table.withColumn("model", F.lit("smoothing_spline"))
         columns = [*_MODEL_KEYS, *MODEL_COLUMNS]
         curves = tuned.select(*columns).unionByName(smoothing.select(*columns))
 
-        degrees = chosen.where("model = 'local'").withColumnRenamed("setting", "degree")
+        degrees = chosen.where("model = 'local'").selectExpr("rep", "setting AS degree")
         widths = F.broadcast(bandwidths(self._training, ["rep"]).join(degrees, "rep"))
-        local = merge_cells(self._training, ["rep"]).select("rep", "x", "n", "y").join(widths, "rep")
+        cells = merge_cells(self._training, ["rep"]).select("rep", "x", "n", "y")
+        top_degree = max(self.settings.local_degrees)
         return TunedModels(
             Curves(curves, _MODEL_KEYS, segmented=self._smoothing.segmented),
-            LocalModel(materialize(local), _MODEL_KEYS),
+            LocalModel(materialize(cells.join(widths, "rep")), ["rep"], top_degree),
         )
 
     def curves(self, reps: Sequence[int] | None = None) -> DataFrame:
         """The tuned models on a grid over the training range, with the smoothing spline clipped."""
-        training = self._training.where(self._among(reps))
+        training = self._training.where(F.col("rep").isin(list(reps or self.reps)))
         drawn = self.models().predict(materialize(grid_over(training, ["rep"])))
         return clip(drawn, response_extremes(training, ["rep"]), ["rep"]).selectExpr(
             *_MODEL_KEYS,
@@ -187,86 +220,77 @@ class Study:
 
     def refit(self, model: str, setting: int | None) -> Curves | LocalModel:
         """Fit one of the ``MODELS`` to all observations, training and test alike."""
-        cells = self.cells.where(f"rep = {self.reps[0]}")
+        if model not in MODELS:
+            raise ValueError(f"the model must be one of {', '.join(MODELS)}, not {model!r}")
+        cells = self.cells.where(F.col("rep") == self.reps[0])
         if model == "local":
             return LocalModel.fit(merge_cells(cells), setting)
         if model == "smoothing_spline":
             return fit_budgeted_splines(merge_cells(cells))
-        degree, knots = {"quadratic": (2, 0), "regression_spline": (3, setting)}[model]
-        designed = attach(cells, even_designs(ranges(cells), [knots], [degree]))
-        return LeastSquares((), degree, knots).fit(designed)
-
-    def _among(self, reps: Sequence[int] | None) -> str:
-        return f"rep IN ({', '.join(map(str, reps or self.reps))})"
-
-    def _tuned(self, errors: DataFrame, skip_unscored: bool = False) -> DataFrame:
-        """Mark each model's best ``setting``, from the training folds only."""
-        training, keys = errors.where(f"fold != {TEST_FOLD}"), [*_MODEL_KEYS, "setting"]
-        scores = average_folds(training.repartition("rep"), keys, self.settings.folds, skip_unscored)
-        return mark_best(scores, "cv_mse", "setting", _MODEL_KEYS)
-
-    def _best_settings(self, errors: DataFrame, skip_unscored: bool = False) -> DataFrame:
-        """One row per model with the scores of its best setting, or of its only one."""
-        tests = errors.where(f"fold = {TEST_FOLD}").withColumnRenamed("mse", "test_mse")
-        tuned = self._tuned(errors, skip_unscored).drop("n_scored")
-        scores = join_groups(tuned, F.broadcast(tests), [*_MODEL_KEYS, "setting"])
-        kept = {
-            name: f"max(IF(is_best OR setting IS NULL, {name}, {missing}))"
-            for name, missing in [
-                ("setting", "NULL"),
-                ("cv_mse", "NULL"),
-                ("n_scored", "0"),
-                ("test_mse", "NULL"),
-            ]
-        }
-        return materialize(scores.groupBy(*_MODEL_KEYS).agg(*named(**kept)))
+        design = QUADRATIC if model == "quadratic" else cubic_spline(setting)
+        return fit_models(cells, [design]).only("model", model)
+
+    def _scores(self, *errors: DataFrame) -> DataFrame:
+        """From fold errors to one row per setting, with ``is_best`` among each model's settings.
+
+        Local regression skips the folds it cannot score; the other models need all of them.
+        """
+        needed = F.when(F.col("model") == "local", 1).otherwise(self.settings.folds)
+        mse, n_scored = F.col("mse"), F.col("n_scored")
+        scores = (
+            reduce(DataFrame.unionByName, errors)
+            .repartition("rep")
+            .groupBy(*_MODEL_KEYS, "setting")
+            .agg(
+                F.sum(F.when(~self._is_test, n_scored)).alias("n_scored"),
+                mean_over_folds(F.when(~self._is_test, mse), needed).alias("cv_mse"),
+                F.sum(F.when(self._is_test, n_scored).otherwise(0)).alias("n_test"),
+                F.max(F.when(self._is_test, mse)).alias("test_mse"),
+            )
+        )
+        return mark_best(scores, "cv_mse", ["setting"], _MODEL_KEYS)
 
     @cached_property
     def _least_squares(self) -> Curves:
-        counts = self.settings.knot_counts
-        candidates = [("quadratic", 2, 0)] + [("regression_spline", 3, k) for k in counts]
-        designs = F.broadcast(named_designs(ranges(self._training, ["rep"]), candidates))
-        fitter = LeastSquares([*_MODEL_KEYS, "k"], 3, max(counts))
-        return fitter.fit_held_out(self.cells.join(designs, "rep"), self._all_folds).materialized()
+        models = [QUADRATIC, *map(cubic_spline, self.settings.knot_counts)]
+        spanned = self.cells.join(F.broadcast(ranges(self._training, ["rep"])), "rep")
+        fitter = LeastSquares.of_models(models, by=["rep", "k"])
+        fits = fitter.fit(for_each_model(spanned, models), holding_out(self._all_folds))
+        return fits.materialized()
 
-    @property
     def _least_squares_errors(self) -> DataFrame:
         errors = held_out_errors(self._least_squares)
-        return errors.selectExpr("* EXCEPT (k)", "IF(model = 'quadratic', NULL, k) AS setting")
-
-    @cached_property
-    def _least_squares_finalists(self) -> DataFrame:
-        return self._best_settings(self._least_squares_errors)
+        setting = F.when(F.col("model") != "quadratic", F.col("k"))
+        return errors.withColumn("setting", setting).select(*_ERROR_COLUMNS)
 
     @cached_property
     def _local_errors(self) -> DataFrame:
         model = local_regression(self.settings.local_degrees)
         errors = fold_errors(self.cells, model, ["rep"], self._all_folds, ["degree"])
-        return materialize(errors.selectExpr("*", "'local' AS model", "degree AS setting"))
+        labels = {"model": F.lit("local"), "setting": F.col("degree")}
+        return materialize(errors.withColumns(labels).select(*_ERROR_COLUMNS))
 
     @cached_property
     def _smoothing(self) -> Curves:
         return fit_budgeted_splines(merge_cells(self._training, ["rep"]), ["rep"])
 
-    def _smoothing_finalists(self) -> DataFrame:
-        predicted = self._smoothing.predict(self.cells.where(f"fold = {TEST_FOLD}"))
-        return mean_squared_error(predicted, ["rep"]).selectExpr(
-            "rep", "'smoothing_spline' AS model", "n_scored", "mse AS test_mse"
-        )
+    def _smoothing_test_errors(self) -> DataFrame:
+        predicted = self._smoothing.predict(self.cells.where(self._is_test))
+        return _as_smoothing_errors(mean_squared_error(predicted, ["rep", "fold"]))
 
-    def _smoothing_cv(self, reps: str = "true") -> DataFrame:
-        folds = self.settings.folds
-        errors = fold_errors(self.cells.where(reps), _budgeted_spline, ["rep"], range(folds))
-        scores = average_folds(errors, ["rep"], folds)
-        return scores.selectExpr("rep", "'smoothing_spline' AS model", "cv_mse")
+    def _smoothing_fold_errors(self, reps: list[int]) -> DataFrame:
+        cells, folds = self.cells.where(F.col("rep").isin(reps)), range(self.settings.folds)
+        return _as_smoothing_errors(fold_errors(cells, _budgeted_spline, ["rep"], folds))
 
-    @cached_property
-    def _finalists(self) -> DataFrame:
-        """Four rows per repetition, which bounds every broadcast made from it."""
-        least_squares, local, smoothing = concurrently(
+    def _holdout_errors(self) -> list[DataFrame]:
+        """What a leaderboard needs. The smoothing spline has no setting, and so needs no folds."""
+        return concurrently(
             self._spark,
-            lambda: self._least_squares_finalists,
-            lambda: self._best_settings(self._local_errors, skip_unscored=True),
-            lambda: materialize(self._smoothing_finalists()),
+            self._least_squares_errors,
+            lambda: self._local_errors,
+            self._smoothing_test_errors,
         )
-        return least_squares.unionByName(local).unionByName(smoothing, allowMissingColumns=True)
+
+    @cached_property
+    def _tested(self) -> DataFrame:
+        return materialize(_finalists(self._scores(*self._holdout_errors())))

@@ -1,4 +1,4 @@
-"""The one doorway from Spark to NumPy: solving rows that each hold a small, finished problem."""
+"""Solving, with NumPy, rows that each hold a small problem which Spark has put together."""
 
 from collections.abc import Callable, Iterator, Sequence
 

@@ -5,23 +5,23 @@ All functions take cells that are already dealt into folds, so every comparison
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkcurves.functions.basis import piece_index
-from sparkcurves.functions.columns import named
-from sparkcurves.functions.numeric import square
+from sparkcurves.functions.kernel import silverman
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.joins import attach, for_each, join_groups
-from sparkcurves.operators.least_squares import (
-    LeastSquares,
-    even_designs,
-    leverage_curves,
-    ranges,
-)
-from sparkcurves.operators.local import bandwidths, for_each_degree, local_fits
+from sparkcurves.operators.designs import for_each_knot_count, locate, ranges, with_range
+from sparkcurves.operators.joins import attach, attach_stored, for_each, join_groups
+from sparkcurves.operators.least_squares import LeastSquares, holding_out, leverage_curves
+from sparkcurves.operators.local import for_each_degree, local_fits
 from sparkcurves.operators.resampling import FOLDS
-from sparkcurves.operators.scoring import FitPredict, average_folds, fold_errors, mark_best
+from sparkcurves.operators.scoring import (
+    FitPredict,
+    average_folds,
+    cell_squared_error,
+    fold_errors,
+    mark_best,
+)
 from sparkcurves.operators.smoothing import fit_penalized_splines
 from sparkcurves.workspace import materialize
 
@@ -31,33 +31,36 @@ _FULL_LEVERAGE = 1 - 1e-10
 
 
 def held_out_errors(fits: Curves) -> DataFrame:
-    """The per-fold errors of ``LeastSquares.fit_held_out``, named as in ``fold_errors``."""
+    """The errors of least-squares fits that each held out a fold, named as in ``fold_errors``."""
     return fits.table.selectExpr(
         *fits.by, "IF(test_mse IS NULL, 0, n_test) AS n_scored", "test_mse AS mse"
     )
 
 
 def cross_validate(fitter: LeastSquares, cells: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """``cv_mse`` and ``cv_se`` for cells that carry their designs; null unless all fits are unique."""
-    errors = held_out_errors(fitter.fit_held_out(cells, range(folds)))
+    """``cv_mse`` and ``cv_se`` for cells with their designs; null unless all fits are unique."""
+    errors = held_out_errors(fitter.fit(cells, holding_out(range(folds))))
     return average_folds(errors, fitter.keys, folds)
 
 
-def _well_supported(designed: DataFrame, keys: Sequence[str], needed: int, limit: int) -> DataFrame:
+def _well_supported(values: DataFrame, keys: Sequence[str], needed: int) -> DataFrame:
     """The designs with ``needed`` distinct x in every closed interval, whichever fold is left out.
 
-    Leaving out a fold removes exactly the values that occur in no other fold.
+    Leaving out a fold removes exactly the values that have it as their ``only_fold``. A value on a
+    knot counts for the intervals on both sides.
     """
-    values = designed.selectExpr("*", f"{piece_index('x', 'knots', limit)} AS own").selectExpr(
-        *keys, "only_fold", "explode(sequence(IF(x = get(knots, own - 1), own - 1, own), own)) AS piece"
-    )
+    touched = F.expr("sequence(IF(t = 0 AND piece > 0, piece - 1, piece), piece)")
     return (
-        values.groupBy(*keys, "piece", "only_fold")
+        locate(values)
+        .select(*keys, "only_fold", F.explode(touched).alias("piece"))
+        .groupBy(*keys, "piece", "only_fold")
         .count()
         .groupBy(*keys, "piece")
-        .agg(*named(fewest="sum(count) - max(IF(only_fold IS NULL, 0, count))"))
+        .agg(F.expr("sum(count) - max(IF(only_fold IS NULL, 0, count)) AS fewest"))
         .groupBy(*keys)
-        .agg(*named(supported=f"count_if(fewest >= {needed}) = k + 1"))
+        .agg(F.count_if(F.col("fewest") >= needed).alias("n_supported"))
+        .where("n_supported = k + 1")
+        .select(*keys)
     )
 
 
@@ -70,31 +73,38 @@ def select_knots_by_group(
 ) -> DataFrame:
     """Each group's ``cv_mse`` per count ``k`` of knots spaced evenly over its own range.
 
-    Small groups cannot carry many knots. A count is scored only if every training set has
-    ``min_interval_values`` distinct x in each interval, and groups whose ``fold`` is null not at all.
+    Small groups cannot carry many knots. A count is fitted only if every training set has
+    ``min_interval_values`` distinct x in each interval, and never in a group without folds.
     """
-    keys, limit = [*by, "k"], max(knot_counts)
-    designs = materialize(even_designs(ranges(cells, by), knot_counts))
-    dealt = cells.where("fold IS NOT NULL")
-    values = dealt.groupBy(*by, "x").agg(*named(only_fold="IF(min(fold) = max(fold), min(fold), NULL)"))
-    support = _well_supported(attach(values, designs, by), keys, min_interval_values, limit)
-    scores = cross_validate(LeastSquares(keys, 3, limit), attach(dealt, designs, by), folds)
-    report = join_groups(join_groups(designs, support, keys), scores, keys)
-    return mark_best(report.selectExpr(*keys, "IF(supported, cv_mse, NULL) AS cv_mse"), "cv_mse", "k", by)
+    keys, spans = [*by, "k"], materialize(ranges(cells, by))
+    dealt = attach_stored(cells.where("fold IS NOT NULL"), spans, by)
+    values = dealt.groupBy(*by, "lo", "hi", "x").agg(
+        F.when(F.min("fold") == F.max("fold"), F.min("fold")).alias("only_fold")
+    )
+    supported = _well_supported(for_each(values, "k", knot_counts), keys, min_interval_values)
+
+    fitter = LeastSquares(keys, max_knots=max(knot_counts))
+    sums = fitter.sums(for_each_knot_count(dealt, knot_counts), apart=["fold"])
+    fits = fitter.solve(join_groups(sums, supported, keys, "semi"), holding_out(range(folds)))
+    scores = average_folds(held_out_errors(fits), keys, folds)
+    report = join_groups(for_each(spans, "k", knot_counts), scores, keys)
+    return mark_best(report.select(*keys, "cv_mse"), "cv_mse", ["k"], by)
 
 
 def select_polynomial_degree(
     cells: DataFrame, degrees: Sequence[int], folds: int = FOLDS
 ) -> DataFrame:
-    """Score each ``degree``; ``is_simplest`` is the lowest within one standard error of the best."""
-    designed = attach(cells, even_designs(ranges(cells), [0], degrees))
+    """Score each ``degree``; ``is_simplest`` is the lowest within a standard error of the best."""
+    designed = for_each(with_range(cells), "degree", degrees).withColumn("k", F.lit(0))
     scores = cross_validate(LeastSquares(["degree"], max(degrees), 0), designed, folds)
+    all_degrees = Window.partitionBy()
+    limit = F.max(F.when(F.col("is_best"), F.expr("cv_mse + cv_se"))).over(all_degrees)
+    simplest = F.min(F.when(F.col("is_close"), F.col("degree"))).over(all_degrees)
     return (
-        mark_best(scores.drop("n_scored"), "cv_mse", "degree")
-        .selectExpr("*", "cv_mse <= max(IF(is_best, cv_mse + cv_se, NULL)) OVER () AS close")
-        .selectExpr(
-            "* EXCEPT (close)", "degree <=> min(IF(close, degree, NULL)) OVER () AS is_simplest"
-        )
+        mark_best(scores.drop("n_scored"), "cv_mse", ["degree"])
+        .withColumn("is_close", F.col("cv_mse") <= limit)
+        .withColumn("is_simplest", F.col("degree").eqNullSafe(simplest))
+        .drop("is_close")
     )
 
 
@@ -104,15 +114,18 @@ def select_spec(cells: DataFrame, specs: DataFrame, folds: int = FOLDS) -> DataF
     Only a spec's distinct knots strictly inside the data's range count, and ``n_knots`` says how
     many those are. A spec whose degree is not 0 to ``MAX_SPEC_DEGREE`` is listed without a score.
     """
-    inside = "filter(nvl(knots, array()), knot -> knot > lo AND knot < hi)"
-    designs = attach(specs.select("spec_id", "degree", "knots"), ranges(cells)).selectExpr(
-        "* EXCEPT (knots)", f"sort_array(array_distinct(transform({inside}, k -> k + 0D))) AS knots"
-    )
-    valid = designs.where(f"degree BETWEEN 0 AND {MAX_SPEC_DEGREE}")
-    scores = cross_validate(LeastSquares(["spec_id"], MAX_SPEC_DEGREE), attach(cells, valid), folds)
+    inside = F.expr("filter(nvl(knots, array()), knot -> knot > lo AND knot < hi)")
+    # Adding zero turns a knot at -0.0 into the same value as one at 0.0.
+    knots = F.sort_array(F.array_distinct(F.transform(inside, lambda knot: knot + 0.0)))
+    designs = attach(specs.select("spec_id", "degree", "knots"), ranges(cells))
+    designs = designs.withColumn("knots", knots)
+
+    valid = designs.where(F.col("degree").between(0, MAX_SPEC_DEGREE))
+    fitter = LeastSquares(["spec_id"], MAX_SPEC_DEGREE)
+    scores = cross_validate(fitter, attach(cells, valid), folds)
     report = designs.join(scores, "spec_id", "left")
-    report = report.selectExpr("spec_id", "size(knots) AS n_knots", "cv_mse")
-    return mark_best(report, "cv_mse", "spec_id")
+    report = report.select("spec_id", F.size("knots").alias("n_knots"), "cv_mse")
+    return mark_best(report, "cv_mse", ["spec_id"])
 
 
 def select_knots_by_leave_one_out(cells: DataFrame, knot_counts: Sequence[int]) -> DataFrame:
@@ -121,58 +134,64 @@ def select_knots_by_leave_one_out(cells: DataFrame, knot_counts: Sequence[int])
     Leaving out one observation divides its residual by one minus its leverage, so a single fit
     gives all the leave-one-out errors exactly.
     """
-    designed = attach(cells, even_designs(ranges(cells), knot_counts))
-    fits = LeastSquares(["k"], 3, max(knot_counts), leverage=True).fit(designed).materialized()
-    fits = Curves(F.broadcast(fits.table), fits.by, fits.degree, fits.max_knots)
+    fitter = LeastSquares(["k"], max_knots=max(knot_counts), leverage=True)
+    fits = fitter.fit(for_each_knot_count(with_range(cells), knot_counts)).materialized()
     fitted = fits.predict(for_each(cells, "k", knot_counts))
-    error = f"try_divide(ss + n * {square('y - fitted')}, {square('1 - own_weight')})"
+    error = F.sum(F.try_divide(cell_squared_error(), (1 - F.col("own_weight")) ** 2)) / F.sum("n")
     scores = (
         leverage_curves(fits)
         .predict(fitted, "own_weight")
         .groupBy("k")
-        .agg(*named(loo=f"IF(max(own_weight) < {_FULL_LEVERAGE}, sum({error}) / sum(n), NULL)"))
+        .agg(F.when(F.max("own_weight") < _FULL_LEVERAGE, error).alias("error"))
     )
-    candidates = for_each(cells.sparkSession.range(1), "k", knot_counts)
-    report = candidates.join(fits.table, "k", "left").join(scores, "k", "left")
-    report = report.selectExpr("k", "train_mse", "IF(train_mse = 0, 0 * loo, loo) AS loo_mse")
-    return mark_best(report, "loo_mse", "k")
+    report = (
+        for_each(cells.sparkSession.range(1), "k", knot_counts)
+        .join(fits.table, "k", "left")
+        .join(scores, "k", "left")
+        .selectExpr("k", "train_mse", "IF(train_mse = 0, 0 * error, error) AS loo_mse")
+    )
+    return mark_best(report, "loo_mse", ["k"])
+
 
+def local_regression(degrees: Sequence[int], multipliers: Sequence[float] = ()) -> FitPredict:
+    """Local polynomials of each ``degree``, with the training set's own rule-of-thumb bandwidth.
 
-def local_regression(degrees: Sequence[int], scale: str = "1") -> FitPredict:
-    """Local polynomials of each ``degree``, with ``scale`` times the training set's own bandwidth."""
+    Given ``multipliers``, there is a candidate for each such ``multiplier`` of that bandwidth.
+    """
 
     def fit_predict(training: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        training = materialize(training)
-        widths = materialize(bandwidths(training, keys).selectExpr(*keys, f"{scale} * h AS h"))
-        points, training = attach(points, widths, keys), attach(training, widths, keys)
-        return for_each_degree(local_fits(points, training, keys, max(degrees)), degrees)
+        training = materialize(training.select(*keys, "x", "n", "y"))
+        bandwidth = silverman("x", "n")
+        if multipliers:
+            training = for_each(training, "multiplier", multipliers)
+            points = for_each(points, "multiplier", multipliers)
+            keys, bandwidth = [*keys, "multiplier"], bandwidth * F.col("multiplier")
+        return for_each_degree(local_fits(points, training, keys, max(degrees), bandwidth), degrees)
 
     return fit_predict
 
 
 def select_local_setting(
-    cells: DataFrame,
-    degrees: Sequence[int],
-    multipliers: Sequence[float] = (1.0,),
-    folds: int = FOLDS,
+    cells: DataFrame, degrees: Sequence[int], multipliers: Sequence[float] = (), folds: int = FOLDS
 ) -> DataFrame:
-    """Score each local ``degree`` with each ``multiplier`` of the rule-of-thumb bandwidth.
+    """Score the candidates of ``local_regression``.
 
     Observations without enough neighbours are skipped, and ``n_scored`` counts the others.
     """
-    candidates = for_each(cells, "multiplier", [float(value) for value in multipliers])
-    model = local_regression(degrees, scale="multiplier")
-    errors = fold_errors(candidates, model, ["multiplier"], range(folds), ["degree"])
-    scores = average_folds(errors, ["degree", "multiplier"], folds, skip_unscored=True)
-    return mark_best(scores, "cv_mse", "degree, multiplier")
+    labels = ["degree", "multiplier"] if multipliers else ["degree"]
+    model = local_regression(degrees, multipliers)
+    errors = fold_errors(cells, model, held_out=range(folds), labels=labels)
+    return mark_best(average_folds(errors, labels, folds, skip_unscored=True), "cv_mse", labels)
 
 
 def select_penalty(cells: DataFrame, exponents: Sequence[int], folds: int = FOLDS) -> DataFrame:
     """Score penalised splines for each penalty of 10 to the power ``log10_lambda``."""
+    label = "log10_lambda"
 
     def fit_predict(training: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return fit_penalized_splines(training, "pow(10, log10_lambda)", keys).predict(points)
+        candidates = for_each(training, label, exponents)
+        splines = fit_penalized_splines(candidates, F.pow(10.0, label), [*keys, label])
+        return splines.predict(for_each(points, label, exponents))
 
-    candidates = for_each(cells, "log10_lambda", exponents)
-    errors = fold_errors(candidates, fit_predict, ["log10_lambda"], range(folds))
-    return mark_best(average_folds(errors, ["log10_lambda"], folds), "cv_mse", "log10_lambda")
+    errors = fold_errors(cells, fit_predict, held_out=range(folds), labels=[label])
+    return mark_best(average_folds(errors, [label], folds), "cv_mse", [label])

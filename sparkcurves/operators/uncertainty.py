@@ -1,31 +1,37 @@
 """How far a fitted spline can be trusted: classical standard errors and bootstrap bands."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import double, named
-from sparkcurves.functions.draws import poisson_count, uniform_draw
+from sparkcurves.functions.numeric import array_sum
+from sparkcurves.numerics.draws import poisson_counts
+from sparkcurves.operators.designs import locate, ranges
 from sparkcurves.operators.joins import attach
-from sparkcurves.operators.least_squares import (
-    LeastSquares,
-    fit_spline,
-    leverage_curves,
-    with_even_design,
-)
+from sparkcurves.operators.least_squares import LeastSquares, fit_spline, leverage_curves, summands
+from sparkcurves.operators.observations import as_single_cells
 from sparkcurves.operators.resampling import SEED
-from sparkcurves.workspace import spread
+from sparkcurves.workspace import materialize
 
 RESAMPLES = 200
 COVERAGE = 0.95
 
+_DEGREE = 3
+
 
 def standard_errors(observations: DataFrame, knots: int) -> DataFrame:
     """A cubic spline on its grid, with ``se_curve`` for the curve and ``se_new`` for a new row.
 
     Both assume independent errors of constant variance, and are null without spare observations.
     """
-    fit = fit_spline(observations, knots, leverage=True).materialized()
-    noise = fit.table.selectExpr(f"try_divide(train_mse * n_train, n_train - {knots + 4}) AS noise")
-    return attach(leverage_curves(fit).predict(fit.on_grid(), "own_weight"), noise).selectExpr(
+    fit = fit_spline(observations, knots, _DEGREE, leverage=True)
+    spare = F.col("n_train") - (knots + _DEGREE + 1)
+    noise = fit.table.select(F.try_divide(F.expr("train_mse * n_train"), spare).alias("noise"))
+    drawn = leverage_curves(fit).predict(fit.on_grid(), "own_weight")
+    return attach(drawn, noise).selectExpr(
         "grid_no",
         "x",
         "fitted",
@@ -34,6 +40,39 @@ def standard_errors(observations: DataFrame, knots: int) -> DataFrame:
     )
 
 
+def _resampled_sums(located: DataFrame, pieces: int, resamples: int, seed: int) -> DataFrame:
+    """The ``sums`` of every ``resample`` and ``piece``; resample 0 is the data as it is.
+
+    Instead of copying each row for every resample, a task multiplies a batch's counts by its
+    summands, and emits one small set of totals.
+    """
+    terms = summands(_DEGREE)
+    size = len(terms)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((pieces, resamples + 1, size))
+        for batch in batches:
+            piece, tickets = batch["piece"].to_numpy(), batch["ticket"].to_numpy()
+            values = batch["terms"].flatten().to_numpy().reshape(-1, size)
+            for number in np.unique(piece):
+                own = piece == number
+                totals[number, 0] += values[own].sum(axis=0)
+                counts = poisson_counts(tickets[own], resamples).astype(float)
+                totals[number, 1:] += counts.T @ values[own]
+        piece, resample = np.indices(totals.shape[:2]).reshape(2, -1)
+        sums = totals.reshape(-1, size).tolist()
+        yield pa.record_batch({"resample": resample, "piece": piece, "sums": sums})
+
+    rows = located.withColumn("r", F.expr("y - mean_y")).select(
+        "piece", F.xxhash64(F.lit(seed), "id").alias("ticket"), F.array(*terms).alias("terms")
+    )
+    return (
+        rows.mapInArrow(add_up, "resample bigint, piece bigint, sums array<double>")
+        .groupBy("resample", "piece")
+        .agg(array_sum("sums", size).alias("sums"))
+    )
+
+
 def bootstrap_band(
     observations: DataFrame,
     knots: int,
@@ -44,22 +83,18 @@ def bootstrap_band(
     """A cubic spline on its grid, with the deviation and central band of its bootstrap refits.
 
     Each observation enters each resample a Poisson(1) number of times, which is drawing with
-    replacement without any coordination between tasks. All refits share one map-side aggregation,
-    in which resample 0 is the original data. Refits that are not unique are skipped.
+    replacement without any coordination between tasks. Refits that are not unique are skipped.
     """
-    fitter = LeastSquares(["resample"], max_knots=knots)
-    located = fitter.locate(with_even_design(spread(observations), knots))
-    drawn = (
-        located.selectExpr("*", f"xxhash64({seed}L, id) AS ticket")
-        .selectExpr("* EXCEPT (n)", f"explode(sequence(0, {resamples})) AS resample")
-        .selectExpr("*", f"{uniform_draw('ticket', 'resample')} AS draw")
-        .selectExpr("*", f"double(IF(resample = 0, 1, {poisson_count('draw')})) AS n")
-    )
-    refit, tail = "IF(resample > 0, fitted, NULL)", (1 - coverage) / 2
-    figures = named(
-        fitted="max(IF(resample = 0, fitted, NULL))",
-        boot_sd=f"stddev_samp({refit})",
-        band_lo=f"percentile({refit}, {double(tail)})",
-        band_hi=f"percentile({refit}, {double(1 - tail)})",
+    cells = as_single_cells(observations)
+    design = materialize(ranges(cells).withColumns({"degree": F.lit(_DEGREE), "k": F.lit(knots)}))
+    sums = _resampled_sums(locate(attach(cells, design)), knots + 1, resamples, seed)
+    designed = attach(sums, design).where("lo IS NOT NULL")
+    drawn = LeastSquares(["resample"], _DEGREE, knots).solve(designed).on_grid()
+
+    refit, tail = F.when(F.col("resample") > 0, F.col("fitted")), (1 - coverage) / 2
+    return drawn.groupBy("grid_no", "x").agg(
+        F.expr("max(fitted) FILTER (WHERE resample = 0) AS fitted"),
+        F.stddev_samp(refit).alias("boot_sd"),
+        F.percentile(refit, tail).alias("band_lo"),
+        F.percentile(refit, 1 - tail).alias("band_hi"),
     )
-    return fitter.solve(fitter.sums(drawn)).on_grid().groupBy("grid_no", "x").agg(*figures)

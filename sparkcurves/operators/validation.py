@@ -3,15 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparkcurves.operators.joins import attach, for_each
-from sparkcurves.operators.least_squares import (
-    LeastSquares,
-    named_designs,
-    ranges,
-    sum_count,
-    with_even_design,
-)
+from sparkcurves.operators.designs import Model, for_each_model, ranges, with_even_design
+from sparkcurves.operators.joins import attach
+from sparkcurves.operators.least_squares import LeastSquares, Trial, Trials, summands
 from sparkcurves.operators.observations import to_cells
 from sparkcurves.operators.ordering import running_totals
 from sparkcurves.operators.resampling import SEED, training_size, with_runs
@@ -19,30 +15,24 @@ from sparkcurves.workspace import materialize
 
 
 def errors_by_training_size(
-    observations: DataFrame,
-    models: Sequence[tuple[str, int, int]],
-    percents: Sequence[int],
-    seed: int = SEED,
+    observations: DataFrame, models: Sequence[Model], percents: Sequence[int], seed: int = SEED
 ) -> DataFrame:
-    """Fit each ``(model, degree, knots)`` to the first ``pct`` percent of the training split.
+    """Fit each model to the first ``pct`` percent of the training split, and score it.
 
     The training sets are nested, so one pass sums each increment once and every fit adds up the
     increments it includes. All fits share the knots of the whole training split and its test rows.
     """
-    tiers = sorted({*percents, 100})
-    runs = with_runs(
-        observations, "split", lambda n: [pct * training_size(n) // 100 for pct in tiers], seed
-    )
-    cells = materialize(to_cells(runs, ["split"]))
-    designs = named_designs(ranges(cells.where(f"split < {len(tiers)}")), models)
-    _, degrees, knots = zip(*models)
-    fitter = LeastSquares(["model"], max(degrees), max(knots))
-    sums = (
-        for_each(fitter.sums(fitter.locate(attach(cells, designs)), "split"), "pct", percents)
-        .selectExpr("*", f"split = {len(tiers)} AS is_test")
-        .where(f"is_test OR get(array({', '.join(map(str, tiers))}), split) <= pct")
-    )
-    fits = fitter.also_by("pct").solve(sums)
+    steps = sorted({*percents, 100})
+    test_part = len(steps)
+
+    def starts(size: int) -> list[int]:
+        return [pct * training_size(size) // 100 for pct in steps]
+
+    cells = materialize(to_cells(with_runs(observations, "split", starts, seed), ["split"]))
+    spanned = attach(cells, ranges(cells.where(F.col("split") != test_part)))
+    each = [Trial(pct, train=range(steps.index(pct) + 1), test=[test_part]) for pct in percents]
+    fitter = LeastSquares.of_models(models)
+    fits = fitter.fit(for_each_model(spanned, models), Trials("split", "pct", each))
     return fits.table.select("pct", "model", "n_train", "train_mse", "test_mse")
 
 
@@ -53,13 +43,10 @@ def backtest(observations: DataFrame, period: str, degree: int = 2) -> DataFrame
     with more than its own period.
     """
     fitter = LeastSquares([period], degree, max_knots=0)
-    own = fitter.sums(fitter.locate(with_even_design(observations, 0, degree)))
-    names = [f"sum{i}" for i in range(sum_count(degree))]
-    unpacked = own.selectExpr("*", *[f"sums[{i}] AS {name}" for i, name in enumerate(names)])
-    earlier = f"array({', '.join(f'{name}_before' for name in names)})"
-    sums = (
-        running_totals(unpacked, [period], names)
-        .selectExpr("*", "explode(array(true, false)) AS is_test")
-        .selectExpr("* EXCEPT (sums)", f"IF(is_test, sums, {earlier}) AS sums")
-    )
-    return fitter.solve(sums).table.select(period, "n_train", "n_test", "test_mse")
+    own = fitter.sums(with_even_design(observations, 0, degree)).withColumnRenamed("sums", "own")
+    amounts = {f"sum{index}": F.get("own", index) for index in range(len(summands(degree)))}
+    earlier = F.array(*[f"{name}_before" for name in amounts])
+    totals = running_totals(own.withColumns(amounts), [period], list(amounts))
+    sums = totals.select("*", F.posexplode(F.array(earlier, "own")).alias("part", "sums"))
+    fits = fitter.solve(sums, Trials("part", "trial", [Trial(0, train=[0], test=[1])]))
+    return fits.table.select(period, "n_train", "n_test", "test_mse")

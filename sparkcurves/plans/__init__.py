@@ -7,8 +7,3 @@ Unless a job says otherwise, it uses every car with a finite horsepower and mpg.
 
 # The spline that jobs fit when they do not tune it: cubic, with knots at fifths of the range.
 STANDARD_KNOTS = 4
-
-# Untuned models, as (name, degree, knots).
-LINE = ("line", 1, 0)
-QUADRATIC = ("quadratic", 2, 0)
-SPLINE = ("regression_spline", 3, STANDARD_KNOTS)

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
-from sparkcurves.functions.numeric import square
+from sparkcurves.functions.numeric import weighted_mean
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.joins import attach, for_each, lookup
-from sparkcurves.operators.least_squares import fit_models, fit_spline
+from sparkcurves.operators.designs import LINE, QUADRATIC, Model, cubic_spline
+from sparkcurves.operators.joins import attach, for_each
+from sparkcurves.operators.least_squares import fit_models, fit_spline, holding_out
 from sparkcurves.operators.observations import to_cells, training_cells
 from sparkcurves.operators.resampling import FOLDS, with_folds, with_split
 from sparkcurves.operators.scoring import clip, mean_squared_error, response_extremes
@@ -16,17 +17,19 @@ from sparkcurves.operators.smoothing import fit_budgeted_splines
 from sparkcurves.operators.tuning import local_regression
 from sparkcurves.operators.uncertainty import bootstrap_band, standard_errors
 from sparkcurves.operators.validation import backtest, errors_by_training_size
-from sparkcurves.plans import LINE, QUADRATIC, SPLINE, STANDARD_KNOTS
+from sparkcurves.plans import STANDARD_KNOTS
 from sparkcurves.sources.tables import car_observations
 from sparkcurves.workspace import concurrently, materialize
 
+SPLINE = cubic_spline(STANDARD_KNOTS)
+
 TRAINING_PERCENTS = (20, 40, 60, 80, 100)
-BAND_WIDTH = 10
+BAND_WIDTH = 10.0
 # A residual beyond this many root mean squared residuals is implausible.
 OUTLIER_LIMIT = 3
 
 
-def _side_by_side(points: DataFrame, curves: Curves, models: Sequence[tuple]) -> DataFrame:
+def _side_by_side(points: DataFrame, curves: Curves, models: Sequence[Model]) -> DataFrame:
     """Add each model's prediction as a column of the model's name."""
     for name, _, _ in models:
         points = curves.only("model", name).predict(points, name)
@@ -34,11 +37,11 @@ def _side_by_side(points: DataFrame, curves: Curves, models: Sequence[tuple]) ->
 
 
 def mse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the line, the quadratic and the standard spline on the training and on the test cars."""
+    """Score the line, the quadratic and the standard spline on the training and the test cars."""
     cells = materialize(to_cells(with_split(car_observations(spark, data_dir)), ["split"]))
     models = [LINE, QUADRATIC, SPLINE]
     curves = fit_models(cells.where("split = 'train'"), models)
-    predicted = curves.predict(for_each(cells, "model", [name for name, _, _ in models]))
+    predicted = curves.predict(for_each(cells, "model", [model.model for model in models]))
     return mean_squared_error(predicted, ["model", "split"])
 
 
@@ -52,15 +55,16 @@ def clip_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every car with each family's model, fitted without that car's fold."""
-    cars, keys = with_folds(car_observations(spark, data_dir)), ["fold", "x"]
-    cells, models = materialize(to_cells(cars, ["fold"])), [QUADRATIC, SPLINE]
+    cars = with_folds(car_observations(spark, data_dir))
+    cells = materialize(to_cells(cars, ["fold"]))
+    models, folds, keys = [QUADRATIC, SPLINE], range(FOLDS), ["fold", "x"]
     curves, local = concurrently(
         spark,
-        lambda: fit_models(cells, models, held_out=range(FOLDS)),
-        lambda: local_regression([1])(training_cells(cells, [], range(FOLDS)), cells, ["fold"]),
+        lambda: fit_models(cells, models, holding_out(folds)),
+        lambda: local_regression([1])(training_cells(cells, [], folds), cells, ["fold"]),
     )
     predictions = _side_by_side(local.select(*keys, "fitted"), curves, models)
-    return lookup(cars, materialize(predictions), keys).selectExpr(
+    return attach(cars, predictions, keys).selectExpr(
         "id AS car_id",
         "fold",
         "y AS mpg",
@@ -87,34 +91,44 @@ def holdout_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     segment, models = ["origin", "model_year"], [QUADRATIC, SPLINE]
     cars = with_split(car_observations(spark, data_dir, keep=segment))
     curves = fit_models(materialize(to_cells(cars.where("split = 'train'"))), models)
-    errors = named(
-        n_test="count(*)",
-        quadratic_mse=f"avg({square('y - quadratic')})",
-        spline_mse=f"avg({square('y - regression_spline')})",
+    return (
+        _side_by_side(cars.where("split = 'test'"), curves, models)
+        .groupBy(*segment)
+        .agg(
+            F.count("*").alias("n_test"),
+            F.avg(F.expr("y - quadratic") ** 2).alias("quadratic_mse"),
+            F.avg(F.expr("y - regression_spline") ** 2).alias("spline_mse"),
+        )
     )
-    return _side_by_side(cars.where("split = 'test'"), curves, models).groupBy(*segment).agg(*errors)
 
 
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean measured and mean predicted mpg in bands of ten horsepower."""
-    cells, models = materialize(to_cells(car_observations(spark, data_dir))), [LINE, QUADRATIC, SPLINE]
-    columns = {"mpg": "y", "line": "line", "quadratic": "quadratic", "spline": "regression_spline"}
-    means = {f"mean_{name}": f"sum(n * {column}) / sum(n)" for name, column in columns.items()}
+    cells = materialize(to_cells(car_observations(spark, data_dir)))
+    models = [LINE, QUADRATIC, SPLINE]
     return (
         _side_by_side(cells, fit_models(cells, models), models)
-        .groupBy(*named(band_start=f"double(floor(x / {BAND_WIDTH})) * {BAND_WIDTH}"))
-        .agg(*named(n_cars="sum(n)", **means))
+        .groupBy((F.floor(F.col("x") / BAND_WIDTH) * BAND_WIDTH).alias("band_start"))
+        .agg(
+            F.sum("n").alias("n_cars"),
+            weighted_mean("y", "n").alias("mean_mpg"),
+            weighted_mean("line", "n").alias("mean_line"),
+            weighted_mean("quadratic", "n").alias("mean_quadratic"),
+            weighted_mean("regression_spline", "n").alias("mean_spline"),
+        )
     )
 
 
 def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cars that lie implausibly far from the spline, such as those in a wrong unit."""
     cars = car_observations(spark, data_dir)
-    spline = fit_spline(cars, STANDARD_KNOTS).materialized()
+    spline = fit_spline(cars, STANDARD_KNOTS)
+    typical = spline.table.selectExpr("nullif(sqrt(train_mse), 0) AS rms")
     return (
-        attach(spline.predict(cars), spline.table.selectExpr("nullif(sqrt(train_mse), 0) AS rms"))
-        .where(f"abs(y - fitted) > {OUTLIER_LIMIT} * rms")
-        .selectExpr("id AS car_id", "x AS horsepower", "y AS mpg", "fitted", "(y - fitted) / rms AS z")
+        attach(spline.predict(cars), typical)
+        .where(F.expr("abs(y - fitted)") > F.col("rms") * OUTLIER_LIMIT)
+        .withColumn("z", F.expr("(y - fitted) / rms"))
+        .selectExpr("id AS car_id", "x AS horsepower", "y AS mpg", "fitted", "z")
     )
 
 
@@ -125,6 +139,6 @@ def spline_confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_curve_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a resampling band around the spline that stays valid when noise varies with horsepower."""
+    """Put a resampling band around the spline that holds when noise varies with horsepower."""
     band = bootstrap_band(car_observations(spark, data_dir), STANDARD_KNOTS)
     return band.withColumnRenamed("x", "x0")

@@ -1,8 +1,8 @@
 """Repairing and scoring the mpg that outside sources claim for tested cars."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
 from sparkcurves.functions.numeric import finite_or_null, is_finite
 from sparkcurves.operators.joins import lookup
 from sparkcurves.operators.scoring import clip, impute
@@ -18,7 +18,9 @@ def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.selectExpr("estimate_id", "claimed_mpg AS fitted").distinct()
 
 
-def with_errors(estimates: DataFrame, cars: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+def with_errors(
+    estimates: DataFrame, cars: DataFrame, traffic: DataFrame | None = None
+) -> DataFrame:
     """Add the car's measured ``mpg`` and the claim's ``error``, null where either is not finite.
 
     A few cars draw a large share of the estimates, so the join is salted once it is too large to
@@ -26,7 +28,7 @@ def with_errors(estimates: DataFrame, cars: DataFrame, traffic: DataFrame | None
     """
     measured = cars.where(is_finite("mpg")).select("car_id", "mpg")
     matched = lookup(estimates, measured, ["car_id"], traffic=traffic)
-    return matched.selectExpr("*", f"{finite_or_null('claimed_mpg')} - mpg AS error")
+    return matched.withColumn("error", finite_or_null("claimed_mpg") - F.col("mpg"))
 
 
 def _scored_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,25 +51,30 @@ def clip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each estimator against measured mpg, skipping and counting what cannot be scored."""
-    figures = named(
-        n_estimates="count(*)",
-        n_matched="count(mpg)",
-        n_scored="count(error)",
-        mse="avg(error * error)",
+    return (
+        _scored_estimates(spark, data_dir)
+        .groupBy("estimator")
+        .agg(
+            F.count("*").alias("n_estimates"),
+            F.count("mpg").alias("n_matched"),
+            F.count("error").alias("n_scored"),
+            F.expr("avg(error * error) AS mse"),
+        )
     )
-    return _scored_estimates(spark, data_dir).groupBy("estimator").agg(*figures)
 
 
 def approx_error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch the quartiles and the tail of each estimator's absolute error, without sorting them."""
-    levels = ", ".join(map(str, ERROR_QUANTILES.values()))
-    figures = named(
-        n_scored="count(*)",
-        min_error="min(abs(error))",
-        max_error="max(abs(error))",
-        quantiles=f"percentile_approx(abs(error), array({levels}), {QUANTILE_ACCURACY})",
+    """Sketch the quartiles and the tail of each estimator's absolute errors, without a sort."""
+    size = F.abs("error")
+    quantiles = F.percentile_approx(size, list(ERROR_QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        _scored_estimates(spark, data_dir)
+        .where("error IS NOT NULL")
+        .groupBy("estimator")
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.min(size).alias("min_error"),
+            *[quantiles[index].alias(name) for index, name in enumerate(ERROR_QUANTILES)],
+            F.max(size).alias("max_error"),
+        )
     )
-    errors = _scored_estimates(spark, data_dir).where("error IS NOT NULL")
-    quantiles = [f"quantiles[{i}] AS {name}" for i, name in enumerate(ERROR_QUANTILES)]
-    sketches = errors.groupBy("estimator").agg(*figures)
-    return sketches.selectExpr("estimator", "n_scored", "min_error", *quantiles, "max_error")

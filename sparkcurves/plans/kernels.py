@@ -1,43 +1,49 @@
 """Local regression of mpg with a Gaussian kernel."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
 from sparkcurves.functions.kernel import population_deviation, silverman
 from sparkcurves.functions.numeric import is_finite
 from sparkcurves.operators.functional import grid_weights
-from sparkcurves.operators.joins import lookup
-from sparkcurves.operators.local import LocalModel
+from sparkcurves.operators.local import local_fits
 from sparkcurves.operators.observations import to_cells
 from sparkcurves.sources.tables import car_observations, read_table, request_points
 from sparkcurves.workspace import materialize
 
 
+def _cells(spark: SparkSession, data_dir: str, predictor: str = "horsepower") -> DataFrame:
+    return materialize(to_cells(car_observations(spark, data_dir, predictor)).select("x", "n", "y"))
+
+
 def silverman_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each maker the rule-of-thumb kernel bandwidth for its horsepower values."""
-    figures = named(n_cars="count(*)", sd_x=population_deviation("x"), bandwidth=silverman("x"))
-    return car_observations(spark, data_dir, keep=["maker"]).groupBy("maker").agg(*figures)
+    return (
+        car_observations(spark, data_dir, keep=["maker"])
+        .groupBy("maker")
+        .agg(
+            F.count("*").alias("n_cars"),
+            population_deviation("x").alias("sd_x"),
+            silverman("x").alias("bandwidth"),
+        )
+    )
 
 
 def gaussian_kernel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which horsepower values bear on each point of a local curve, and how strongly."""
-    weights = grid_weights(materialize(to_cells(car_observations(spark, data_dir)).select("x", "n")))
+    weights = grid_weights(_cells(spark, data_dir))
     return weights.selectExpr("grid_no", "x AS horsepower", "x0", "n AS n_cars", "kernel_weight")
 
 
 def local_polynomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request by local linear and local quadratic regression, with its support."""
-    model = LocalModel.fit(to_cells(car_observations(spark, data_dir)), degree=2)
-    asked = read_table(spark, data_dir, "score_requests").selectExpr("horsepower AS x")
-    fits = model.fits_at(asked, count_support=True).select("x", "n_support", "fit1", "fit2")
-    return lookup(request_points(spark, data_dir), fits, ["x"], traffic=asked).selectExpr(
-        "request_id", "nvl(n_support, 0) AS n_support", "fit1 AS linear_mpg", "fit2 AS quadratic_mpg"
-    )
+    requests = request_points(spark, data_dir)
+    fits = local_fits(requests, _cells(spark, data_dir), degree=2, count_support=True)
+    return fits.selectExpr("request_id", "n_support", "fit1 AS linear_mpg", "fit2 AS quadratic_mpg")
 
 
 def approx_local_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the mpg of every car with a weight by local linear regression on weight."""
-    model = LocalModel.fit(to_cells(car_observations(spark, data_dir, "weight")), degree=1)
-    cars = read_table(spark, data_dir, "cars").where(is_finite("weight"))
-    predicted = model.predict(cars.selectExpr("car_id", "weight AS x"), "predicted_mpg")
-    return predicted.withColumnRenamed("x", "weight")
+    cars = read_table(spark, data_dir, "cars").selectExpr("car_id", "weight AS x")
+    fits = local_fits(cars.where(is_finite("x")), _cells(spark, data_dir, "weight"), degree=1)
+    return fits.selectExpr("car_id", "x AS weight", "fit1 AS predicted_mpg")

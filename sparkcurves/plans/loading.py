@@ -1,8 +1,8 @@
 """Getting data in and results out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
 from sparkcurves.functions.numeric import finite_or_null, is_finite
 from sparkcurves.sources.csv_exports import LINE_CLASSES, read_lines
 from sparkcurves.sources.publishing import publish, publish_csv
@@ -23,8 +23,8 @@ def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     def attempt(name: str, primary: str) -> DataFrame:
         cars, source = load_cars(spark, primary, fallback)
         usable = cars.where(is_finite("horsepower", "mpg")) if source == "primary" else cars
-        labels = f"'{name}' AS attempt", f"'{source}' AS loaded_from"
-        return usable.selectExpr(*labels, "horsepower", "mpg", "model_name")
+        labels = F.lit(name).alias("attempt"), F.lit(source).alias("loaded_from")
+        return usable.select(*labels, "horsepower", "mpg", "model_name")
 
     healthy = attempt("primary_up", table_path(data_dir, "cars"))
     return healthy.unionByName(attempt("primary_down", unused_folder(spark, "absent")))
@@ -40,16 +40,17 @@ def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "csv_file_audit")
     lines = CAR_EXPORT.classify(read_export_lines(spark, table_path(data_dir, "car_csv_lines")))
     publish(lines.where("line_class IN ('malformed', 'incomplete')"), f"{folder}/quarantine")
-    counts = {f"n_{name}": f"count_if(line_class = '{name}')" for name in LINE_CLASSES}
-    return lines.groupBy("file_name").agg(*named(n_lines="count(*)", **counts))
+    counts = [F.count_if(F.col("line_class") == name).alias(f"n_{name}") for name in LINE_CLASSES]
+    return lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), *counts)
 
 
 def write_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the logged scores as Parquet and as CSV, and return what readers of each get back."""
+    """Publish the logged scores as Parquet and as CSV, and return what readers of each get."""
     folder = output_folder(spark, output_dir, "write_results")
-    scores = read_table(spark, data_dir, "trial_scores").selectExpr(
-        "study_id", "rep", "model", f"{finite_or_null('mse')} AS mse"
+    logged = read_table(spark, data_dir, "trial_scores")
+    scores = logged.select("study_id", "rep", "model", finite_or_null("mse").alias("mse"))
+    parquet = publish(scores, f"{folder}/scores_parquet")
+    csv = publish_csv(scores, f"{folder}/scores_csv")
+    return parquet.select(F.lit("parquet").alias("file_format"), "*").unionByName(
+        csv.select(F.lit("csv").alias("file_format"), "*")
     )
-    parquet = publish(scores, f"{folder}/scores_parquet").selectExpr("'parquet' AS file_format", "*")
-    csv = publish_csv(scores, f"{folder}/scores_csv").selectExpr("'csv' AS file_format", "*")
-    return parquet.unionByName(csv)

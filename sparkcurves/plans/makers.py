@@ -1,12 +1,13 @@
 """One model per maker. Makers are compared exactly, and a missing maker is one more maker."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkcurves.operators.curves import grid_over
 from sparkcurves.operators.joins import attach, lookup
-from sparkcurves.operators.local import LocalModel
+from sparkcurves.operators.local import local_fits
 from sparkcurves.operators.observations import to_cells
-from sparkcurves.operators.quadratic import fit_quadratics, quadratic_at, quadratic_struct
+from sparkcurves.operators.quadratic import fit_quadratics, quadratic_at
 from sparkcurves.operators.resampling import with_group_folds
 from sparkcurves.operators.smoothing import fit_budgeted_splines
 from sparkcurves.operators.study import KNOT_COUNTS
@@ -19,45 +20,50 @@ BY_MAKER = ("maker",)
 MIN_MAKER_CARS = 30
 
 
+def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return car_observations(spark, data_dir, keep=BY_MAKER)
+
+
 def quadratic_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one quadratic for every maker, in a single pass."""
-    fits = fit_quadratics(car_observations(spark, data_dir, keep=BY_MAKER), BY_MAKER)
+    fits = fit_quadratics(_cars(spark, data_dir), BY_MAKER)
     return fits.selectExpr("maker", "n AS n_cars", "lo AS x_min", "hi AS x_max", "c0", "c1", "c2")
 
 
 def cv_select_knots_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the number of spline knots for every maker, on its own folds and range."""
-    cars = with_group_folds(car_observations(spark, data_dir, keep=BY_MAKER), BY_MAKER)
+    cars = with_group_folds(_cars(spark, data_dir), BY_MAKER)
     cells = materialize(to_cells(cars, [*BY_MAKER, "fold"]))
     return select_knots_by_group(cells, BY_MAKER, KNOT_COUNTS)
 
 
 def local_curves_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a local linear curve for every maker, each with its own bandwidth and range."""
-    cells = to_cells(car_observations(spark, data_dir, keep=BY_MAKER), BY_MAKER)
-    model = LocalModel.fit(cells, degree=1, by=BY_MAKER)
-    curves = model.predict(grid_over(model.table, BY_MAKER))
-    return curves.selectExpr("maker", "grid_no", "x AS x0", "fitted")
+    cells = materialize(to_cells(_cars(spark, data_dir), BY_MAKER))
+    curves = local_fits(grid_over(cells, BY_MAKER), cells, BY_MAKER, degree=1)
+    return curves.selectExpr("maker", "grid_no", "x AS x0", "fit1 AS fitted")
 
 
 def smoothing_spline_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a budgeted smoothing spline for every maker, and say which ``regime`` it ended in."""
-    cells = materialize(to_cells(car_observations(spark, data_dir, keep=BY_MAKER), BY_MAKER))
+    cells = materialize(to_cells(_cars(spark, data_dir), BY_MAKER))
     splines = fit_budgeted_splines(cells, BY_MAKER)
-    regimes = splines.table.where("first_piece = 0").selectExpr(
-        "maker", "IF(penalty IS NULL, 'cubic', 'spline') AS regime"
-    )
-    return attach(splines.predict(cells), regimes, BY_MAKER).selectExpr(
-        "maker", "x AS horsepower", "first_y AS mpg", "fitted", "nvl(regime, 'too_few') AS regime"
+    regime = F.when(F.col("penalty").isNull(), "cubic").otherwise("spline")
+    regimes = splines.table.where("first_piece = 0").select("maker", regime.alias("regime"))
+    return (
+        lookup(splines.predict(cells), regimes, BY_MAKER, traffic=cells)
+        .fillna({"regime": "too_few"})
+        .selectExpr("maker", "x AS horsepower", "first_y AS mpg", "fitted", "regime")
     )
 
 
 def predict_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with its maker's quadratic, or the overall one if it has none."""
-    cars = car_observations(spark, data_dir, keep=BY_MAKER)
-    overall = fit_quadratics(cars).selectExpr(f"{quadratic_struct()} AS overall")
-    own = fit_quadratics(cars, BY_MAKER).where(
-        f"maker IS NOT NULL AND n >= {MIN_MAKER_CARS} AND c2 IS NOT NULL"
+    cars, fit = _cars(spark, data_dir), F.struct("mean_x", "terms")
+    own = (
+        fit_quadratics(cars.where("maker IS NOT NULL"), BY_MAKER)
+        .where((F.col("n") >= MIN_MAKER_CARS) & F.col("c2").isNotNull())
+        .select("maker", "mean_x", "terms")
     )
     requests = lookup(
         request_points(spark, data_dir, keep=BY_MAKER),
@@ -65,12 +71,13 @@ def predict_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
         BY_MAKER,
         traffic=read_table(spark, data_dir, "score_requests"),
     )
+    has_own = F.col("terms").isNotNull()
     return (
-        attach(requests, overall)
-        .selectExpr("*", f"IF(n IS NULL, overall, {quadratic_struct()}) AS fit")
-        .selectExpr(
+        attach(requests, fit_quadratics(cars).select(fit.alias("overall")))
+        .withColumn("fit", F.when(has_own, fit).otherwise(F.col("overall")))
+        .select(
             "request_id",
-            "IF(n IS NULL, 'overall', 'maker') AS model_used",
-            f"{quadratic_at('fit', 'x')} AS predicted_mpg",
+            F.when(has_own, "maker").otherwise("overall").alias("model_used"),
+            quadratic_at("fit", "x").alias("predicted_mpg"),
         )
     )

@@ -3,11 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.basis import powers, truncated_powers
+from sparkcurves.functions.basis import even_knots, powers, truncated_powers
 from sparkcurves.functions.numeric import is_finite
 from sparkcurves.operators.curves import grid_over
-from sparkcurves.operators.least_squares import even_designs, ranges, with_even_design
+from sparkcurves.operators.designs import ranges
+from sparkcurves.operators.joins import attach, for_each
 from sparkcurves.operators.observations import (
     as_single_cells,
     for_each_predictor,
@@ -15,12 +17,7 @@ from sparkcurves.operators.observations import (
     to_cells,
 )
 from sparkcurves.operators.ordering import with_position
-from sparkcurves.operators.resampling import (
-    TEST_FOLD,
-    with_shuffle_position,
-    with_split,
-    with_split_and_folds,
-)
+from sparkcurves.operators.resampling import with_shuffle_position, with_split, with_split_and_folds
 from sparkcurves.operators.study import KNOT_COUNTS
 from sparkcurves.plans import STANDARD_KNOTS
 from sparkcurves.sources.publishing import publish
@@ -35,9 +32,9 @@ PREDICTORS = ("cylinders", "displacement", "horsepower", "weight", "acceleration
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cars that are complete in the model columns, and those complete in all columns."""
     cars = read_table(spark, data_dir, "cars")
-    rules = f"IF({is_complete(cars)}, array('model_columns', 'all_columns'), array('model_columns'))"
-    kept = cars.where(is_complete(cars, ["horsepower", "mpg"]))
-    return kept.selectExpr(f"explode({rules}) AS rule_name", "car_id")
+    rules = F.when(is_complete(cars), F.lit(["model_columns", "all_columns"]))
+    rule_name = F.explode(rules.otherwise(F.lit(["model_columns"]))).alias("rule_name")
+    return cars.where(is_complete(cars, ["horsepower", "mpg"])).select(rule_name, "car_id")
 
 
 def select_xy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +43,7 @@ def select_xy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_per_x(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first car of each horsepower value, numbered in order: a smoothing spline's points."""
+    """Number the first car of each horsepower value: the points of a smoothing spline."""
     points = with_position(to_cells(car_observations(spark, data_dir)), ["x"])
     return points.selectExpr(
         "x AS horsepower", "pos AS point_no", "first_id AS car_id", "first_y AS mpg", "n AS n_cars"
@@ -55,7 +52,8 @@ def first_per_x(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every car its reproducible random position, from 0."""
-    return with_shuffle_position(car_observations(spark, data_dir)).selectExpr("id AS car_id", "pos")
+    cars = with_shuffle_position(car_observations(spark, data_dir))
+    return cars.selectExpr("id AS car_id", "pos")
 
 
 def train_test_split(
@@ -74,15 +72,15 @@ def train_test_split(
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the training cars into the ten folds that every tuning stage shares."""
     cars = with_split_and_folds(car_observations(spark, data_dir))
-    return cars.where(f"fold != {TEST_FOLD}").selectExpr("id AS car_id", "fold")
+    return cars.where("split = 'train'").selectExpr("id AS car_id", "fold")
 
 
 def equispaced_knots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out one to ten candidate knots evenly over each maker's horsepower range."""
     cars = as_single_cells(car_observations(spark, data_dir, keep=["maker"]))
     return (
-        even_designs(ranges(cars, ["maker"]), KNOT_COUNTS)
-        .selectExpr("maker", "k", "posexplode(knots) AS (index, knot)")
+        for_each(ranges(cars, ["maker"]), "k", KNOT_COUNTS)
+        .select("maker", "k", F.posexplode(even_knots("lo", "hi", "k")).alias("index", "knot"))
         .selectExpr("maker", "k", "index + 1 AS knot_no", "knot")
     )
 
@@ -90,16 +88,19 @@ def equispaced_knots(spark: SparkSession, data_dir: str) -> DataFrame:
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each finite predictor of a car with its mpg, and expand it to quadratic features."""
     cars = read_table(spark, data_dir, "cars").where(is_finite("mpg"))
-    features = [f"{term} AS p{power}" for power, term in enumerate(powers("x", 2))]
+    features = [term.alias(f"p{power}") for power, term in enumerate(powers("x", 2))]
     values = for_each_predictor(cars, PREDICTORS).where(is_finite("x"))
-    return values.selectExpr("car_id", "predictor", "mpg", *features)
+    return values.select("car_id", "predictor", "mpg", *features)
 
 
 def truncated_power_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the standard spline's design matrix, one row per car, for use in any linear model."""
-    terms = truncated_powers("x", [f"knots[{i}]" for i in range(STANDARD_KNOTS)])
-    cars = with_even_design(car_observations(spark, data_dir), STANDARD_KNOTS)
-    return cars.selectExpr("id AS car_id", *[f"{term} AS b{i}" for i, term in enumerate(terms)])
+    cars = as_single_cells(car_observations(spark, data_dir))
+    span = ranges(cars).withColumn("k", F.lit(STANDARD_KNOTS))
+    cars = attach(cars, span.select(even_knots("lo", "hi", "k").alias("knots")))
+    terms = truncated_powers("x", [F.get("knots", index) for index in range(STANDARD_KNOTS)])
+    features = [term.alias(f"b{number}") for number, term in enumerate(terms)]
+    return cars.select(F.col("id").alias("car_id"), *features)
 
 
 def evaluation_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Polynomials and regression splines of mpg, and predictions from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkcurves.functions.basis import unshifted
 from sparkcurves.functions.numeric import finite_or_null, is_finite
@@ -21,7 +22,9 @@ ADDITIVE_PREDICTORS = ("horsepower", "weight", "model_year")
 
 def polynomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the straight-line baseline and the quadratic, with coefficients and training error."""
-    fits = fit_quadratics(car_observations(spark, data_dir), degrees=(1, 2))
+    cars = car_observations(spark, data_dir)
+    any_car = cars.first()
+    fits = fit_quadratics(cars, degrees=(1, 2), origin=any_car.x if any_car else 0.0)
     return fits.selectExpr(
         "degree", "n AS n_cars", "c0", "c1", "IF(degree = 2, c2, NULL) AS c2", "train_mse"
     )
@@ -34,16 +37,14 @@ def regression_spline_fit(
     folder = output_folder(spark, output_dir, "regression_spline_fit")
     model = fit_spline(car_observations(spark, data_dir), STANDARD_KNOTS).save(f"{folder}/model")
     # The first piece is the polynomial part, and each knot adds its jump in the cubic coefficient.
-    polynomial = unshifted([f"coefficients[0][{power}]" for power in range(4)], "lo")
-    terms = [("double(NULL)", coefficient) for coefficient in polynomial] + [
-        (f"knots[{i}]", f"coefficients[{i + 1}][3] - coefficients[{i}][3]")
-        for i in range(STANDARD_KNOTS)
-    ]
-    rows = ", ".join(f"{number}, {knot}, {value}" for number, (knot, value) in enumerate(terms))
-    return model.table.selectExpr(
-        f"stack({len(terms)}, {rows}) AS (term_no, knot, coefficient)",
-        "n_train AS n_cars",
-        "train_mse",
+    jumps = F.expr("transform(knots, (knot, i) -> coefficients[i + 1][3] - coefficients[i][3])")
+    polynomial = unshifted("coefficients[0]", "lo", degree=3)
+    knots = F.concat(F.array_repeat(F.lit(None), len(polynomial)), "knots")
+    return (
+        model.table.withColumn("multipliers", F.concat(F.array(*polynomial), jumps))
+        .select("*", F.posexplode(knots).alias("term_no", "knot"))
+        .withColumn("coefficient", F.get("multipliers", "term_no"))
+        .selectExpr("term_no", "knot", "coefficient", "n_train AS n_cars", "train_mse")
     )
 
 
@@ -54,15 +55,15 @@ def regression_spline_predict(
     folder = output_folder(spark, output_dir, "regression_spline_predict")
     model = fit_spline(car_observations(spark, data_dir), STANDARD_KNOTS).save(f"{folder}/model")
     answers = model.predict(request_points(spark, data_dir), "predicted_mpg")
-    return attach(answers, model.table.select("lo", "hi")).selectExpr(
-        "request_id", "predicted_mpg", f"{finite_or_null('x')} NOT BETWEEN lo AND hi AS extrapolated"
-    )
+    inside = finite_or_null("x").between(F.col("lo"), F.col("hi"))
+    spanned = attach(answers, model.table.select("lo", "hi"))
+    return spanned.select("request_id", "predicted_mpg", (~inside).alias("extrapolated"))
 
 
 def robust_spline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the standard spline next to its refit under Huber's loss, which resists gross errors."""
+    """Draw the standard spline and its refit under Huber's loss, which resists gross errors."""
     cars = car_observations(spark, data_dir)
-    plain = fit_spline(cars, STANDARD_KNOTS).materialized()
+    plain = fit_spline(cars, STANDARD_KNOTS)
     both = refit_robustly(cars, plain).predict(plain.on_grid(), "robust_fitted")
     return both.selectExpr("grid_no", "x AS x0", "fitted AS plain_fitted", "robust_fitted")
 
@@ -72,7 +73,7 @@ def free_knot_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialize(to_cells(car_observations(spark, data_dir)))
     return (
         learn_knots(cells, STANDARD_KNOTS)
-        .selectExpr("*", "posexplode(knots) AS (index, knot)")
+        .select("*", F.posexplode("knots").alias("index", "knot"))
         .selectExpr("index + 1 AS knot_no", "knot", "n AS n_cars", "train_mse", "even_mse")
     )
 

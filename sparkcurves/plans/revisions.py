@@ -5,8 +5,8 @@ revision that is delivered again, or after a newer one, is therefore recognised
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
 from sparkcurves.functions.numeric import finite_or_null
 from sparkcurves.operators.joins import join_groups, lookup
 from sparkcurves.operators.observations import to_observations
@@ -15,30 +15,32 @@ from sparkcurves.sources.keyed_table import KeyedTable
 from sparkcurves.sources.tables import read_table
 from sparkcurves.workspace import materialize, output_folder
 
-_VALUES = ("car_id", "maker", *[f"{finite_or_null(name)} AS {name}" for name in ("horsepower", "mpg")])
-_REVISION_ORDER = "struct(revised_at, revision_id)"
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    measured = [finite_or_null(name).alias(name) for name in ("horsepower", "mpg")]
+    return rows.select("car_id", "maker", *measured, "revision_id", "revised_at", "withdrawn")
 
 
 def _stored_cars(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
     """The observation table in ``folder``, which a first run fills from the cars."""
     table = KeyedTable(spark, f"{folder}/observations", ["car_id"])
     if not table.exists():
-        unrevised = "bigint(NULL) AS revision_id", "CAST(NULL AS timestamp_ntz) AS revised_at"
-        cars = read_table(spark, data_dir, "cars")
-        table.upsert(cars.selectExpr(*_VALUES, *unrevised, "false AS withdrawn"))
+        unrevised = {
+            "revision_id": F.lit(None).cast("bigint"),
+            "revised_at": F.lit(None).cast("timestamp_ntz"),
+            "withdrawn": F.lit(False),
+        }
+        table.upsert(_as_stored(read_table(spark, data_dir, "cars").withColumns(unrevised)))
     return table
 
 
 def _pending_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each car's latest revision, unless the stored car already has it or a later one."""
-    latest = (
-        revisions.groupBy("car_id")
-        .agg(*named(latest=f"max_by(struct(*), {_REVISION_ORDER})"))
-        .select("latest.*")
-        .selectExpr(*_VALUES, "revision_id", "revised_at", "withdrawn")
-    )
-    applied = stored.where("revision_id IS NOT NULL").selectExpr("car_id", f"{_REVISION_ORDER} AS held")
-    return materialize(join_groups(latest, applied, ["car_id"], "anti", f"held >= {_REVISION_ORDER}"))
+    recency = F.struct("revised_at", "revision_id")
+    latest = revisions.groupBy("car_id").agg(F.max_by(F.struct("*"), recency).alias("latest"))
+    changes = _as_stored(latest.select("latest.*"))
+    applied = stored.where("revision_id IS NOT NULL").select("car_id", recency.alias("held"))
+    return materialize(join_groups(changes, applied, ["car_id"], "anti", F.col("held") >= recency))
 
 
 def _maker_models(cars: DataFrame) -> DataFrame:
@@ -72,11 +74,9 @@ def refresh_maker_models(
     changes = _pending_changes(before, read_table(spark, data_dir, "car_revisions"))
     if not changes.isEmpty():
         old_and_new = before.join(changes, "car_id", "semi").unionByName(changes)
-        touched = materialize(
-            old_and_new.where("NOT withdrawn").selectExpr("maker", "true AS touched").distinct()
-        )
+        touched = materialize(old_and_new.where("NOT withdrawn").select("maker").distinct())
         after = before.join(changes, "car_id", "anti").unionByName(changes)
-        affected = lookup(after, touched, ["maker"], traffic=before).where("touched")
+        affected = lookup(after, touched, ["maker"], "semi", traffic=before)
         refits = materialize(_maker_models(affected))
         models.upsert(refits, deleted=join_groups(touched, refits, ["maker"], "anti"))
         cars.upsert(changes)

@@ -1,6 +1,7 @@
 """Smoothing splines of mpg: held to a residual budget, or penalised for curvature."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkcurves.errors import NotEnoughDataError
 from sparkcurves.functions.numeric import is_finite
@@ -28,7 +29,8 @@ def smoothing_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialize(to_cells(car_observations(spark, data_dir)))
     if (found := cells.count()) < MIN_BUDGET_POINTS:
         raise NotEnoughDataError(
-            f"a smoothing spline needs {MIN_BUDGET_POINTS} distinct horsepower values, found {found}"
+            f"a smoothing spline needs {MIN_BUDGET_POINTS} distinct horsepower values, "
+            f"found {found}"
         )
     fitted = fit_budgeted_splines(cells).predict(cells)
     return fitted.selectExpr("x AS horsepower", "first_y AS mpg", "fitted")
@@ -38,7 +40,7 @@ def penalized_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the splines that trade closeness to all cars against curvature, for three penalties."""
     cells = materialize(to_cells(car_observations(spark, data_dir)))
     candidates = for_each(cells, "log10_lambda", PENALTY_EXPONENTS)
-    splines = fit_penalized_splines(candidates, "pow(10, log10_lambda)", ["log10_lambda"])
+    splines = fit_penalized_splines(candidates, F.pow(10.0, "log10_lambda"), ["log10_lambda"])
     drawn = splines.predict(for_each(grid_over(cells), "log10_lambda", PENALTY_EXPONENTS))
     return drawn.selectExpr("log10_lambda", "grid_no", "x AS x0", "fitted")
 
@@ -47,7 +49,7 @@ def penalized_spline_target_df(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the curvature penalties that give 4, 6, 8 and 12 effective degrees of freedom."""
     cells = materialize(to_cells(car_observations(spark, data_dir)))
     candidates = for_each(cells, "target_df", TARGET_DEGREES_OF_FREEDOM)
-    splines = fit_splines_with_df(candidates, "target_df", ["target_df"])
+    splines = fit_splines_with_df(candidates, F.col("target_df"), ["target_df"])
     return (
         for_each(spark.range(1), "target_df", TARGET_DEGREES_OF_FREEDOM)
         .join(splines.table.where("first_piece = 0"), "target_df", "left")
@@ -68,17 +70,18 @@ def adaptive_smoothing_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     values = for_each_predictor(cars, ["horsepower", "weight"]).where(is_finite("x", "y"))
     cells = for_each(to_cells(values, ["predictor"]), "budget_rule", ["noise", "unit"])
     cells = cells.where("budget_rule = 'noise' OR predictor = 'horsepower'")
-    keys, budget = ["predictor", "budget_rule"], f"IF(budget_rule = 'unit', {BUDGET_PER_POINT}, NULL)"
-    pieces = fit_adaptive_splines(cells, keys, budget).pieces()
-    return pieces.selectExpr(
+    keys = ["predictor", "budget_rule"]
+    budget_per_point = F.when(F.col("budget_rule") == "unit", BUDGET_PER_POINT)
+    pieces = fit_adaptive_splines(cells, keys, budget_per_point).pieces()
+    return pieces.select(
         *keys,
-        "int(piece_no) AS piece_no",
+        F.col("piece_no").cast("int"),
         "x_from",
         "x_to",
-        *[f"terms[{power}] AS c{power}" for power in range(4)],
-        "size AS n_points",
+        *[F.get("terms", power).alias(f"c{power}") for power in range(4)],
+        "n_points",
         "n_knots",
         "rss",
         "budget",
-        "rss <= budget AS budget_met",
+        F.expr("rss <= budget AS budget_met"),
     )

@@ -18,12 +18,21 @@ from sparkcurves.operators.study import MODELS, Settings, Study
 from sparkcurves.sources.keyed_table import KeyedTable
 from sparkcurves.sources.publishing import publish
 from sparkcurves.sources.tables import car_observations, load_cars, request_points, table_path
-from sparkcurves.workspace import concurrently, output_folder, unused_folder
+from sparkcurves.workspace import concurrently, materialize, output_folder, unused_folder
 
 log = logging.getLogger(__name__)
 
 REPETITIONS = 10
 
+# The stages of a study, each with its table and that table's candidate and score columns.
+_STAGES = {
+    "knots": ("knot_scores", "k", "cv_mse"),
+    "basis": ("basis_scores", "model", "cv_mse"),
+    "local": ("local_scores", "degree", "cv_mse"),
+    "holdout": ("holdout_scores", "model", "test_mse"),
+    "repeated": ("family_summary", "family", "mean_mse"),
+}
+
 
 def _family_scores(leaderboard: DataFrame) -> DataFrame:
     return by_family(leaderboard.withColumnRenamed("test_mse", "mse"), ["rep"])
@@ -33,6 +42,31 @@ def _repeated_study(spark: SparkSession, data_dir: str) -> Study:
     return Study(car_observations(spark, data_dir), range(REPETITIONS))
 
 
+def _first_repetition(report: DataFrame) -> DataFrame:
+    return report.where("rep = 0").drop("rep")
+
+
+def _publish_reports(study: Study, folder: str) -> dict[str, DataFrame]:
+    """Publish a study's tables side by side, and return the stored copies by name."""
+    leaderboard = study.leaderboard()
+    reports = {
+        "knot_scores": lambda: _first_repetition(study.knot_scores()),
+        "basis_scores": lambda: _first_repetition(study.basis_scores(reps=[0])),
+        "local_scores": lambda: _first_repetition(study.local_scores()),
+        "holdout_scores": lambda: _first_repetition(leaderboard),
+        "fitted_curves": lambda: _first_repetition(study.curves(reps=[0])),
+        "repetition_scores": lambda: leaderboard,
+        "family_scores": lambda: _family_scores(leaderboard),
+        "family_summary": lambda: verdict(_family_scores(leaderboard)),
+    }
+
+    def write(name: str) -> DataFrame:
+        return publish(reports[name](), f"{folder}/{name}")
+
+    stored = concurrently(leaderboard.sparkSession, *[partial(write, name) for name in reports])
+    return dict(zip(reports, stored))
+
+
 def run_study(
     spark: SparkSession,
     source: str,
@@ -46,9 +80,25 @@ def run_study(
 ) -> DataFrame:
     """Run the whole study on any numeric pair of columns, and publish every table it makes.
 
-    ``source`` is a Parquet table, and ``fallback`` the CSV exports to use if it cannot be read. The
-    tuning scores, holdout scores and curves are those of the first repetition. The result has one
-    row per ``stage`` and ``candidate``, with its ``mse`` and whether it won its stage.
+    Args:
+        spark: The session.
+        source: A Parquet table.
+        predictor: The column to predict from. Rows where it is not finite are left out.
+        response: The column to predict, treated likewise.
+        seed: The seed of the first repetition; each further one adds 1.
+        repetitions: How often to split, tune and score. The tuning scores, holdout scores and
+            curves that are published are those of the first repetition.
+        output_dir: The folder for the tables; by default a new one in the shared folder.
+        fallback: The CSV exports to use if the source cannot be read.
+        row_id: A column that tells the rows apart, on which splits and folds depend.
+
+    Returns:
+        One row per ``stage`` and ``candidate``, with its ``mse`` and whether it ``is_best``.
+
+    Raises:
+        SourceError: Neither the source nor the fallback can be read.
+        ColumnError: A column is absent, or predictor or response is not numeric.
+        NotEnoughDataError: There are fewer training rows than folds.
     """
     if repetitions < 1:
         raise ValueError(f"a study needs at least one repetition, not {repetitions}")
@@ -57,42 +107,22 @@ def run_study(
     observations = to_observations(rows, row_id, predictor, response)
     if loaded_from == "fallback":
         # A study makes several passes, and the text need not be parsed in each of them.
-        observations = publish(observations, f"{folder}/observations")
+        observations = materialize(observations)
     study = Study(observations, range(repetitions), Settings(seed=seed))
 
-    def first(report: DataFrame) -> DataFrame:
-        return report.where("rep = 0").drop("rep")
-
-    sizes = first(study.sizes()).withColumn("loaded_from", F.lit(loaded_from))
+    sizes = _first_repetition(study.sizes()).withColumn("loaded_from", F.lit(loaded_from))
     sizes = publish(sizes, f"{folder}/sizes").first()
     log.info("Loaded %d rows, %d to train and %d to test, from the %s source", *sizes)
 
-    leaderboard = publish(study.leaderboard(), f"{folder}/repetition_scores")
-    reports = {
-        "knot_scores": lambda: first(study.knot_scores()),
-        "basis_scores": lambda: first(study.basis_scores(reps=[0])),
-        "local_scores": lambda: first(study.local_scores()),
-        "holdout_scores": lambda: first(leaderboard),
-        "fitted_curves": lambda: first(study.curves(reps=[0])),
-        "family_scores": lambda: _family_scores(leaderboard),
-        "family_summary": lambda: verdict(_family_scores(leaderboard)),
-    }
-
-    def write(name: str) -> DataFrame:
-        return publish(reports[name](), f"{folder}/{name}")
-
-    tables = dict(zip(reports, concurrently(spark, *[partial(write, name) for name in reports])))
+    tables = _publish_reports(study, folder)
     stages = [
-        tables[table].selectExpr(
-            f"'{stage}' AS stage", f"string({candidate}) AS candidate", f"{score} AS mse", "is_best"
+        tables[table].select(
+            F.lit(stage).alias("stage"),
+            F.col(candidate).cast("string").alias("candidate"),
+            F.col(score).alias("mse"),
+            "is_best",
         )
-        for stage, table, candidate, score in [
-            ("knots", "knot_scores", "k", "cv_mse"),
-            ("basis", "basis_scores", "model", "cv_mse"),
-            ("local", "local_scores", "degree", "cv_mse"),
-            ("holdout", "holdout_scores", "model", "test_mse"),
-            ("repeated", "family_summary", "family", "mean_mse"),
-        ]
+        for stage, (table, candidate, score) in _STAGES.items()
     ]
     return reduce(DataFrame.unionByName, stages)
 
@@ -123,19 +153,19 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_compare_basis_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the quadratic, the smoothing spline and the best regression spline on shared folds."""
+    """Compare the quadratic, smoothing spline and best regression spline on shared folds."""
     return Study(car_observations(spark, data_dir)).basis_scores().drop("rep")
 
 
 def cv_select_local_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose between local linear and local quadratic regression, with a bandwidth for each fold."""
+    """Choose between local linear and local quadratic regression, with a bandwidth per fold."""
     return Study(car_observations(spark, data_dir)).local_scores().drop("rep")
 
 
 def holdout_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refit the four tuned models on all training cars, store them, and rank them on the test cars."""
+    """Refit the four tuned models on all training cars, store them, and rank their test errors."""
     study = Study(car_observations(spark, data_dir))
     study.models().save(f"{output_folder(spark, output_dir, 'holdout_leaderboard')}/models")
     return study.leaderboard().drop("rep")
@@ -192,7 +222,7 @@ def knot_choice_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the test error of the model picked by cross-validation against that picked in hindsight."""
+    """Compare the test errors of the models picked by cross-validation and in hindsight."""
     return _repeated_study(spark, data_dir).honest_choice()
 
 
@@ -207,20 +237,20 @@ def complete_repetitions(
     table = KeyedTable(observations.sparkSession, f"{folder}/repetition_scores", ["rep", "model"])
     finished = {}
     if table.exists():
-        stored = table.read().groupBy("rep").agg(F.count("*").alias("n"), F.max("run_no").alias("run"))
-        finished = dict(stored.where(f"n = {len(MODELS)}").select("rep", "run").collect())
+        stored = table.read().groupBy("rep").agg(F.count("*"), F.max("run_no")).collect()
+        finished = {rep: run_no for rep, n_models, run_no in stored if n_models == len(MODELS)}
     run_no = max(finished.values(), default=0) + 1
     for batch in batched([rep for rep in reps if rep not in finished], reps_per_commit):
         log.info("Run %d computes repetitions %s", run_no, batch)
-        scores = Study(observations, batch).leaderboard()
-        table.upsert(scores.selectExpr("rep", "model", "setting", "test_mse", f"{run_no} AS run_no"))
+        scores = Study(observations, batch).leaderboard().withColumn("run_no", F.lit(run_no))
+        table.upsert(scores.select("rep", "model", "setting", "test_mse", "run_no"))
     return table.read()
 
 
 def resume_repeated_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
 ) -> DataFrame:
-    """Run the repeated study in two sittings; the second finds what the first stored and goes on."""
+    """Run the repeated study in two sittings, the second going on from what the first stored."""
     folder = output_folder(spark, output_dir, "resume_repeated_holdout")
     cars = car_observations(spark, data_dir)
     complete_repetitions(cars, range(stop_after), folder)
@@ -230,7 +260,7 @@ def resume_repeated_holdout(
 def train_and_score_best_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pick the best model on the test cars, refit it on all cars, store it and answer all requests."""
+    """Refit the model with the best test error on all cars, store it and answer all requests."""
     folder = output_folder(spark, output_dir, "train_and_score_best_model")
     study = Study(car_observations(spark, data_dir))
     scores = publish(study.leaderboard().drop("rep"), f"{folder}/scores")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
 from sparkcurves.functions.numeric import is_finite
+from sparkcurves.operators.designs import for_each_knot_count, with_range
 from sparkcurves.operators.joins import attach
-from sparkcurves.operators.least_squares import LeastSquares, even_designs, ranges
+from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import as_single_cells, for_each_predictor, to_cells
 from sparkcurves.operators.resampling import with_folds
 from sparkcurves.operators.scoring import listed_order, mark_best
@@ -44,15 +44,16 @@ def cv_select_polynomial_degree(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cv_select_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune local regression's bandwidth and degree together, instead of trusting the rule of thumb."""
+    """Tune local regression's bandwidth and degree together, beyond the rule of thumb."""
     scores = select_local_setting(_fold_cells(spark, data_dir), (0, 1, 2), BANDWIDTH_MULTIPLIERS)
     return scores.select("degree", "multiplier", "n_scored", "cv_mse", "is_best")
 
 
 def approx_cv_local_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose between local linear and local quadratic regression on weight, a continuous predictor."""
+    """Choose the degree of local regression on weight, a continuous predictor."""
     cells = _fold_cells(spark, data_dir, "weight")
-    scores = attach(select_local_setting(cells, LOCAL_DEGREES), cells.agg(*named(n_cars="sum(n)")))
+    size = cells.agg(F.sum("n").alias("n_cars"))
+    scores = attach(select_local_setting(cells, LOCAL_DEGREES), size)
     return scores.select("degree", "n_cars", "cv_mse", "is_best")
 
 
@@ -72,10 +73,9 @@ def predictor_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the measurement whose own spline predicts mpg best, on the cars that have all four."""
     cars = read_table(spark, data_dir, "cars").where(is_finite("mpg", *SCREENED_PREDICTORS))
     cars = with_folds(cars.selectExpr("car_id AS id", "mpg AS y", *SCREENED_PREDICTORS))
-    # Some predictors are continuous, so the rows are summed as they are, with no shuffle into cells.
+    # Some predictors are continuous, so rows are summed as they are, with no shuffle into cells.
     cells = as_single_cells(for_each_predictor(cars, SCREENED_PREDICTORS))
-    designs = F.broadcast(materialize(even_designs(ranges(cells, ["predictor"]), [STANDARD_KNOTS])))
-    fitter = LeastSquares(["predictor"], max_knots=STANDARD_KNOTS)
-    scores = cross_validate(fitter, cells.join(designs, "predictor")).join(designs, "predictor")
+    designed = for_each_knot_count(with_range(cells, ["predictor"]), [STANDARD_KNOTS])
+    scores = cross_validate(LeastSquares(["predictor", "n_rows"]), designed)
     scores = scores.selectExpr("predictor", "n_rows AS n_cars", "cv_mse")
-    return mark_best(scores, "cv_mse", listed_order("predictor", SCREENED_PREDICTORS))
+    return mark_best(scores, "cv_mse", [listed_order("predictor", SCREENED_PREDICTORS)])

@@ -20,6 +20,11 @@ _NUMBERS = {"int": r"-?[0-9]{1,9}+", "double": r"-?[0-9]++(?:\.[0-9]++)?+"}
 LINE_CLASSES = ("blank", "header", "malformed", "incomplete", "complete")
 
 
+def _unquoted(field: str) -> Column:
+    inner = F.replace(F.expr(f"substr({field}, 2, length({field}) - 2)"), F.lit('""'), F.lit('"'))
+    return F.when(F.startswith(F.expr(field), F.lit('"')), inner).otherwise(F.expr(field))
+
+
 @dataclass(frozen=True)
 class CsvFormat:
     """A declared schema: field names with 'int', 'double' or 'string', in file order.
@@ -57,17 +62,17 @@ class CsvFormat:
         self, lines: DataFrame, keep: Sequence[str] = (), complete: bool = False
     ) -> DataFrame:
         """The typed fields of all records, or of the complete ones, after the ``keep`` columns."""
-        unquoted = """IF(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
-        texts = [f"{unquoted.format(f'raw[{i}]')} AS {name}" for i, name in enumerate(self.fields)]
+        fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(f"({_TEXT}),"))
+        texts = [_unquoted(f"fields[{i}]").alias(name) for i, name in enumerate(self.fields)]
         values = [
-            f"CAST(IF({name} IN ('', {self.missing!r}), NULL, {name}) AS {kind}) AS {name}"
+            F.nullif(F.nullif(name, F.lit("")), F.lit(self.missing)).cast(kind).alias(name)
             for name, kind in self.fields.items()
         ]
         return (
             lines.where(self.matches(complete))
-            .selectExpr(*keep, f"regexp_extract_all(concat(raw_line, ','), r'({_TEXT}),') AS raw")
-            .selectExpr(*keep, *texts)
-            .selectExpr(*keep, *values)
+            .select(*keep, fields.alias("fields"))
+            .select(*keep, *texts)
+            .select(*keep, *values)
         )
 
 
@@ -80,11 +85,11 @@ def read_lines(
     that is too large for a single task. Any usual line end is accepted unless one is given.
     """
 
-    def decoded(text: str) -> str:
-        return f"url_decode(replace({text}, '+', '%2B'))"
+    def decoded(text: Column | str) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     path = decoded("_metadata.file_path")
-    in_parts = decoded(f"regexp_extract({path}, '/file_name=([^/]+)/[^/]+$')")
-    name = f"substring_index(nvl(nullif({in_parts}, ''), {path}), '/', -1)"
+    in_parts = decoded(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1))
+    name = F.substring_index(F.coalesce(F.nullif(in_parts, F.lit("")), path), "/", -1)
     files = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
-    return files.selectExpr(f"{name} AS file_name", "value AS raw_line")
+    return files.select(name.alias("file_name"), F.col("value").alias("raw_line"))

@@ -3,29 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sparkcurves.operators.joins import join_groups
+from sparkcurves.sources.publishing import finished_editions, publish
 
 # After this many change sets in a row, the next write is a full snapshot.
 MAX_CHANGE_SETS = 16
 
 
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching a glob whose write finished, which Spark marks with ``_SUCCESS``."""
-    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    file_system = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().toString() for status in found)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per value of ``keys``: a snapshot, then numbered sets of changes.
 
-    An update writes only the rows that changed, into a folder of its own. Readers ignore a folder
-    until its write has finished, so a job that dies leaves the table as it was. Writing the same
-    version again has the same outcome, which makes a replayed stream batch harmless. There must be
+    An update publishes only the rows that changed, so a job that dies leaves the table as it was.
+    Writing a version again replaces it, which makes a replayed stream batch harmless. There must be
     one writer at a time. Folders from before the latest snapshot are no longer read.
     """
 
@@ -33,53 +26,55 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._live_folders())
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or those before a version; ``None`` if nothing was written yet."""
-        folders = self._live_folders(before)
+        folders = list(self._live_folders(before).values())
         if not folders:
             return None
-        snapshot = self.spark.read.parquet(folders[0])
-        if len(folders) == 1:
-            return snapshot.drop("_version", "_deleted")
-        changes = self.spark.read.schema(snapshot.schema).parquet(*folders[1:])
-        if len(folders) > 2:
-            newest = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
-            changes = changes.selectExpr("*", f"{newest} AS _age").where("_age = 1").drop("_age")
-        return self._apply(snapshot, changes).drop("_version", "_deleted")
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._live_folders())
+        rows = self.spark.read.parquet(folders[0])
+        if len(folders) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            changes = (
+                self.spark.read.schema(rows.schema)
+                .parquet(*folders[1:])
+                .withColumn("_age", F.row_number().over(newest_first))
+            )
+            rows = self._apply(rows, changes.where("_age = 1").drop("_age"))
+        return rows.drop("_version", "_deleted")
 
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Insert or replace ``rows`` and remove the ``deleted`` keys, all or nothing."""
-        folders = self._live_folders(version)
+        earlier = self._live_folders(version)
         if version is None:
-            version = self._version(folders[-1]) + 1 if folders else 0
-        changes = rows.selectExpr("*", "false AS _deleted")
-        if deleted is not None:
-            marks = deleted.selectExpr(*self.keys, "true AS _deleted")
+            version = max(earlier, default=-1) + 1
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if deleted is not None and earlier:
+            marks = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        kind = "changes" if 0 < len(folders) <= MAX_CHANGE_SETS else "snapshot"
-        if kind == "snapshot":
-            earlier = self.read(version) if folders else rows.limit(0)
-            changes = self._apply(earlier.selectExpr("*", "false AS _deleted"), changes)
-        stamped = changes.selectExpr("*", f"{version}L AS _version")
-        stamped.write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
+        if len(earlier) > MAX_CHANGE_SETS:
+            changes = self._apply(self.read(version).withColumn("_deleted", F.lit(False)), changes)
+        kind = "changes" if 0 < len(earlier) <= MAX_CHANGE_SETS else "snapshot"
+        stamped = changes.withColumn("_version", F.lit(version).cast("bigint"))
+        publish(stamped, f"{self.path}/{version:012d}-{kind}")
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_groups(snapshot, changes.select(*self.keys), self.keys, "anti")
         return untouched.unionByName(changes.where("NOT _deleted"))
 
-    @staticmethod
-    def _version(folder: str) -> int:
-        return int(folder.rpartition("/")[2].partition("-")[0])
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot and the change sets after it."""
-        folders = finished_folders(self.spark, f"{self.path}/*-{{snapshot,changes}}")
-        folders = [name for name in folders if before is None or self._version(name) < before]
-        snapshots = [i for i, name in enumerate(folders) if name.endswith("snapshot")]
-        return folders[snapshots[-1] :] if snapshots else []
+    def _live_folders(self, before: int | None = None) -> dict[int, str]:
+        """The latest snapshot and the change sets after it, by version."""
+        live = {}
+        for edition in finished_editions(self.spark, f"{self.path}/*-{{snapshot,changes}}"):
+            number, kind = edition.split("/")[-2].split("-")
+            if before is not None and int(number) >= before:
+                break
+            if kind == "snapshot":
+                live.clear()
+            live[int(number)] = edition
+        return live

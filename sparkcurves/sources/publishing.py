@@ -1,10 +1,20 @@
-"""Writing result tables so that readers get back exactly what was written."""
+"""Writing result tables so that readers get back exactly what was written.
+
+A published table is a folder of numbered editions, ``v000001`` and so on, of which readers take the
+latest that was finished. Publishing again therefore replaces the table in one step. A run that
+dies leaves the earlier edition in force, and nothing is ever deleted: how long old editions are
+kept is up to whoever owns the folder.
+"""
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sparkcurves.errors import SourceError
+
+_EDITIONS = "v" + "[0-9]" * 6
+
 # Standard CSV with a header: inner quotes are doubled and spaces are kept.
 _CSV_DIALECT = {
     "header": True,
@@ -15,21 +25,55 @@ _CSV_DIALECT = {
 }
 
 
+def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Expand a glob on whichever file system it names."""
+    context = spark.sparkContext
+    glob = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    found = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob) or []
+    return sorted(status.getPath().toString() for status in found)
+
+
+def finished_editions(spark: SparkSession, path: str) -> list[str]:
+    """The editions of a table that Spark has marked as finished, oldest first."""
+    markers = _matching_paths(spark, f"{path}/{_EDITIONS}/_SUCCESS")
+    return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+
+def current_edition(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table published at ``path``."""
+    editions = finished_editions(spark, path)
+    if not editions:
+        raise SourceError(f"nothing has been published at {path}")
+    return editions[-1]
+
+
+def _next_edition(spark: SparkSession, path: str) -> str:
+    begun = _matching_paths(spark, f"{path}/{_EDITIONS}")
+    last = int(begun[-1].rpartition("/v")[2]) if begun else 0
+    return f"{path}/v{last + 1:06d}"
+
+
 def publish(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return the stored copy."""
-    table.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """Write a Parquet table that replaces any earlier one, and return the stored copy."""
+    edition = _next_edition(table.sparkSession, path)
+    table.write.parquet(edition, partitionBy=partition_by)
+    return table.sparkSession.read.schema(table.schema).parquet(edition)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``publish`` wrote last."""
+    return spark.read.parquet(current_edition(spark, path))
 
 
 def publish_csv(table: DataFrame, path: str) -> DataFrame:
     """As ``publish``, in CSV. Null is an empty field, and empty text a pair of quotes."""
-    table.write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    table.write.csv(_next_edition(table.sparkSession, path), **_CSV_DIALECT)
     return read_published_csv(table.sparkSession, path, table.schema)
 
 
 def read_published_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``publish_csv`` wrote."""
+    """Read what ``publish_csv`` wrote last."""
     # By default the reader takes quoted empty text for null too. With a marker that no text
     # equals, only fields that are really empty become null.
-    marker = uuid.uuid4().hex
-    return spark.read.csv(path, schema, multiLine=True, nullValue=marker, **_CSV_DIALECT)
+    options = {"multiLine": True, "nullValue": uuid.uuid4().hex, **_CSV_DIALECT}
+    return spark.read.csv(current_edition(spark, path), schema, **options)

@@ -71,7 +71,7 @@ def request_points(spark: SparkSession, data_dir: str, keep: Sequence[str] = ())
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """Numbered export lines, from a Parquet table of lines or from a folder of CSV files.
 
-    Files carry no line ids. They are numbered here, and stored so that every pass sees the same ids.
+    Files carry no line ids. Their lines are numbered here, and stored so that the ids stay put.
     """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(location)

@@ -8,20 +8,22 @@ counts however late it comes, so the result does not depend on arrival order or
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import named
+from sparkcurves.functions.columns import aliased
 from sparkcurves.functions.numeric import finite_or_null
+from sparkcurves.operators import functional
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.functional import MERGE_SUMS, SMOOTH, gather_groups, smooth_on_grid
+from sparkcurves.operators.designs import with_fixed_design
 from sparkcurves.operators.joins import attach, for_each
-from sparkcurves.operators.least_squares import LeastSquares, fit_spline, with_fixed_design
+from sparkcurves.operators.least_squares import LeastSquares, fit_spline
 from sparkcurves.operators.observations import as_single_cells, to_observations
 from sparkcurves.operators.quadratic import fit_quadratics
 from sparkcurves.plans import STANDARD_KNOTS
 from sparkcurves.plans.estimates import with_errors
 from sparkcurves.plans.units import FIVE_MINUTES, MINUTES, POOLED_BANDWIDTH, UNIT_BANDWIDTH
 from sparkcurves.sources.csv_exports import read_lines
-from sparkcurves.sources.keyed_table import finished_folders
+from sparkcurves.sources.publishing import finished_editions
 from sparkcurves.sources.tables import CAR_EXPORT, car_observations, read_table, table_path
 from sparkcurves.streaming import sinks
 from sparkcurves.workspace import output_folder
@@ -57,9 +59,25 @@ def _usable_cars(cars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return to_observations(cars, "car_id", "horsepower", "mpg", keep)
 
 
-def _distinct_samples(samples: DataFrame, keep: Sequence[str]) -> DataFrame:
-    dated = samples.selectExpr("*", "date(sampled_at) AS sample_day")
-    return to_observations(dated, "sample_id", "t", "reading", keep).dropDuplicates(["id"])
+def _keep_smooths_current(
+    samples: DataFrame, key: str, grid: range, bandwidth: float, folder: str, interval: str | None
+) -> DataFrame:
+    """Add each batch's new samples to the stored kernel sums of their group, and smooth anew."""
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        gathered = functional.gather_groups(batch, [key])
+        return functional.smooth_on_grid(gathered, [key], grid, bandwidth)
+
+    smooths = sinks.accumulate(
+        to_observations(samples, "sample_id", "t", "reading", [key]).dropDuplicates(["id"]),
+        folder,
+        keys=[key, "t0"],
+        summarize=summarize,
+        merge=functional.merged_sums(),
+        results={"smooth": functional.smooth_of_sums()},
+        interval=interval,
+    )
+    return smooths.select(key, "t0", "n_samples", "smooth")
 
 
 def stream_csv_ingest(
@@ -69,7 +87,7 @@ def stream_csv_ingest(
     interval: str | None = None,
     line_end: str | None = None,
 ) -> DataFrame:
-    """Append the complete records of the CSV exports that arrive in a folder, each exactly once."""
+    """Append the complete records of CSV exports that arrive in a folder, each exactly once."""
     folder = output_folder(spark, output_dir, "stream_csv_ingest")
     reader = spark.readStream.option("maxFilesPerTrigger", _FILES_PER_BATCH)
     records = CAR_EXPORT.records(read_lines(reader, inbox, line_end), ["file_name"], complete=True)
@@ -85,7 +103,7 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer arriving requests, once each, from a spline that the first run fits and stores."""
     folder = output_folder(spark, output_dir, "stream_score_requests")
-    if not finished_folders(spark, f"{folder}/model"):
+    if not finished_editions(spark, f"{folder}/model"):
         fit_spline(car_observations(spark, data_dir), STANDARD_KNOTS).save(f"{folder}/model")
     requests = (
         _arrivals(spark, data_dir, inbox, "score_requests")
@@ -108,14 +126,14 @@ def stream_spline_refit(
     fitter = LeastSquares(max_knots=len(STREAM_BREAKS) - 2)
     cars = as_single_cells(_usable_cars(_arrivals(spark, data_dir, inbox, "cars")))
     model = sinks.upsert(
-        fitter.sums(fitter.locate(with_fixed_design(cars, STREAM_BREAKS))),
+        fitter.sums(with_fixed_design(cars, STREAM_BREAKS)),
         f"{folder}/spline",
         keys=["degree"],
         changes=lambda sums, earlier: fitter.solve(sums).table,
         mode="complete",
         interval=interval,
     )
-    points = for_each(spark.range(1), "x0", REPORTED_HORSEPOWER).selectExpr("x0", "double(x0) AS x")
+    points = for_each(spark.range(1), "x0", REPORTED_HORSEPOWER).withColumn("x", F.col("x0"))
     drawn = attach(Curves(model).predict(points), model.select("n_train", "train_mse"))
     return drawn.selectExpr("x0", "fitted", "nvl(n_train, 0) AS n_cars", "train_mse")
 
@@ -131,7 +149,7 @@ def stream_weekly_quadratic(
     folder = output_folder(spark, output_dir, "stream_weekly_quadratic")
     dated = _arrivals(spark, data_dir, inbox, "cars").where("tested_at IS NOT NULL")
     cars = _usable_cars(dated, keep=["tested_at"])
-    weeks = cars.selectExpr("x", "y", "trunc(date(tested_at), 'week') AS week_start")
+    weeks = cars.withColumn("week_start", F.trunc(F.to_date("tested_at"), "week"))
     fits = fit_quadratics(weeks, ["week_start"])
     models = fits.selectExpr("week_start", "n AS n_cars", "c0", "c1", "c2")
     return sinks.upsert(models, f"{folder}/weekly_models", ["week_start"], interval=interval)
@@ -148,19 +166,19 @@ def stream_error_monitor(
     folder = output_folder(spark, output_dir, "stream_error_monitor")
     keys, cars = ["estimate_day", "estimator"], read_table(spark, data_dir, "cars")
     sums = {
-        "n_estimates": "count(*)",
-        "n_missing": f"count_if({finite_or_null('claimed_mpg')} IS NULL)",
-        "n_scored": "count(error)",
-        "squared_error": "sum(error * error)",
+        "n_estimates": F.count("*"),
+        "n_missing": F.count_if(finite_or_null("claimed_mpg").isNull()),
+        "n_scored": F.count("error"),
+        "squared_error": F.expr("sum(error * error)"),
     }
     estimates = _arrivals(spark, data_dir, inbox, "mpg_estimates").dropDuplicates(["estimate_id"])
     scores = sinks.accumulate(
-        estimates.selectExpr("* EXCEPT (estimated_at)", "date(estimated_at) AS estimate_day"),
+        estimates.withColumn("estimate_day", F.to_date("estimated_at")).drop("estimated_at"),
         f"{folder}/daily_scores",
         keys,
-        summarize=lambda batch: with_errors(batch, cars).groupBy(*keys).agg(*named(**sums)),
-        merge={name: f"sum({name})" for name in sums},
-        results={"mse": "try_divide(squared_error, n_scored)"},
+        summarize=lambda batch: with_errors(batch, cars).groupBy(*keys).agg(*aliased(sums)),
+        merge={name: F.sum(name) for name in sums},
+        results={"mse": F.try_divide("squared_error", "n_scored")},
         interval=interval,
     )
     return scores.drop("squared_error")
@@ -173,17 +191,10 @@ def stream_unit_curves(
     interval: str | None = None,
     inbox: str | None = None,
 ) -> DataFrame:
-    """Keep every unit's curve current at five-minute steps, rewriting only units with new samples."""
-    folder, by = output_folder(spark, output_dir, "stream_unit_curves"), ["unit_id"]
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        return smooth_on_grid(gather_groups(batch, by), by, FIVE_MINUTES, UNIT_BANDWIDTH)
-
-    samples = _distinct_samples(_arrivals(spark, data_dir, inbox, "curve_samples"), by)
-    curves = sinks.accumulate(
-        samples, f"{folder}/unit_curves", [*by, "t0"], summarize, MERGE_SUMS, {"smooth": SMOOTH}, interval
-    )
-    return curves.select("unit_id", "t0", "n_samples", "smooth")
+    """Keep each unit's curve current at five-minute steps, rewriting only those with news."""
+    folder = f"{output_folder(spark, output_dir, 'stream_unit_curves')}/unit_curves"
+    samples = _arrivals(spark, data_dir, inbox, "curve_samples")
+    return _keep_smooths_current(samples, "unit_id", FIVE_MINUTES, UNIT_BANDWIDTH, folder, interval)
 
 
 def stream_pooled_mean(
@@ -194,13 +205,8 @@ def stream_pooled_mean(
     inbox: str | None = None,
 ) -> DataFrame:
     """Maintain each day's pooled mean function, revising past days when late samples arrive."""
-    folder, by = output_folder(spark, output_dir, "stream_pooled_mean"), ["sample_day"]
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        return smooth_on_grid(batch, by, MINUTES, POOLED_BANDWIDTH)
-
-    samples = _distinct_samples(_arrivals(spark, data_dir, inbox, "curve_samples"), by)
-    curves = sinks.accumulate(
-        samples, f"{folder}/daily_means", [*by, "t0"], summarize, MERGE_SUMS, {"smooth": SMOOTH}, interval
-    )
-    return curves.selectExpr("sample_day", "t0", "n_samples", "smooth AS mean_curve")
+    folder = f"{output_folder(spark, output_dir, 'stream_pooled_mean')}/daily_means"
+    samples = _arrivals(spark, data_dir, inbox, "curve_samples")
+    dated = samples.withColumn("sample_day", F.to_date("sampled_at"))
+    means = _keep_smooths_current(dated, "sample_day", MINUTES, POOLED_BANDWIDTH, folder, interval)
+    return means.withColumnRenamed("smooth", "mean_curve")

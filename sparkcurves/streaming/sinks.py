@@ -8,10 +8,10 @@ it keeps running until it is stopped.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkcurves.functions.columns import named
+from sparkcurves.functions.columns import aliased
 from sparkcurves.operators.joins import join_groups
 from sparkcurves.sources.keyed_table import KeyedTable
 from sparkcurves.workspace import materialize
@@ -75,7 +75,9 @@ def upsert(
         table.upsert(changes(batch, table.read(before=number)), version=number)
 
     _run(spark, stream.writeStream.outputMode(mode).foreachBatch(commit), folder, interval)
-    return table.read() if table.exists() else changes(spark.createDataFrame([], stream.schema), None)
+    if not table.exists():
+        return changes(spark.createDataFrame([], stream.schema), None)
+    return table.read()
 
 
 def accumulate(
@@ -83,8 +85,8 @@ def accumulate(
     folder: str,
     keys: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
-    merge: Mapping[str, str],
-    results: Mapping[str, str],
+    merge: Mapping[str, Column],
+    results: Mapping[str, Column],
     interval: str | None = None,
 ) -> DataFrame:
     """Keep running sums per key, and the ``results`` that follow from them.
@@ -98,7 +100,7 @@ def accumulate(
         if earlier is not None:
             sums = materialize(sums)
             touched = join_groups(earlier.select(*keys, *merge), sums.select(*keys), keys, "semi")
-            sums = touched.unionByName(sums).groupBy(*keys).agg(*named(**merge))
-        return sums.select("*", *named(**results))
+            sums = touched.unionByName(sums).groupBy(*keys).agg(*aliased(merge))
+        return sums.select("*", *aliased(results))
 
     return upsert(stream, folder, keys, changes, "append", interval)

@@ -52,15 +52,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan that has fewer splits than cores over all cores, ahead of heavy per-row work.
+def spread(rows: DataFrame, *keys) -> DataFrame:
+    """Deal rows over all shuffle partitions by ``keys``, ahead of work that outweighs their bytes.
 
-    A large input already has enough splits and is returned as it is, without a shuffle.
+    Adaptive execution sizes tasks by bytes alone, and would otherwise merge them into very few.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return materialize(scan.repartition(cores))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

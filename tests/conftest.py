@@ -50,7 +50,7 @@ def samples(table) -> pd.DataFrame:
 
 @pytest.fixture
 def at_scale(spark):
-    """Take the routes of large data: nothing counts as small, and shuffles keep their partitions."""
+    """Take the routes of large data: nothing counts as small, and no tasks are merged."""
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),

@@ -9,7 +9,8 @@ from tests.support.frames import assert_rows, fetch
 
 def learners(rows) -> dict:
     spline = brute.spline(brute.even_knots(rows.x, 4))
-    return {"line": brute.spline(degree=1), "quadratic": brute.quadratic, "regression_spline": spline}
+    line = brute.spline(degree=1)
+    return {"line": line, "quadratic": brute.quadratic, "regression_spline": spline}
 
 
 @pytest.fixture(scope="module")
@@ -82,8 +83,9 @@ def test_backtest(spark, data_dir, cars):
 
 def test_errors_by_segment(spark, data_dir, cars):
     train, test = brute.split(cars)
-    squares = {name: (test.y - learn(train)(test.x)) ** 2 for name, learn in learners(train).items()}
-    segments = test.assign(**squares).groupby(["origin", "model_year"], dropna=False, as_index=False)
+    fitted = {name: learn(train)(test.x) for name, learn in learners(train).items()}
+    squares = test.assign(**{name: (test.y - values) ** 2 for name, values in fitted.items()})
+    segments = squares.groupby(["origin", "model_year"], dropna=False, as_index=False)
     expected = segments.agg(
         n_test=("y", "size"),
         quadratic_mse=("quadratic", "mean"),
@@ -94,7 +96,8 @@ def test_errors_by_segment(spark, data_dir, cars):
 
 def test_residual_profile(spark, data_dir, cars):
     fitted = {name: learn(cars)(cars.x) for name, learn in learners(cars).items()}
-    bands = cars.assign(band_start=cars.x // 10 * 10, **fitted).groupby("band_start", as_index=False)
+    banded = cars.assign(band_start=cars.x // 10 * 10, **fitted)
+    bands = banded.groupby("band_start", as_index=False)
     expected = bands.agg(
         n_cars=("y", "size"),
         mean_mpg=("y", "mean"),
@@ -109,7 +112,8 @@ def test_residual_outliers(spark, data_dir, cars, spline):
     rms = brute.error(spline, cars) ** 0.5
     z = (cars.y - spline(cars.x)) / rms
     expected = cars[["car_id", "horsepower", "mpg"]].assign(fitted=spline(cars.x), z=z)
-    assert_rows(diagnostics.residual_outliers(spark, data_dir), expected[(z.abs() > 3) & (rms > 1e-9)])
+    is_outlier = (z.abs() > 3) & (rms > 1e-9)
+    assert_rows(diagnostics.residual_outliers(spark, data_dir), expected[is_outlier])
 
 
 def test_confidence_band(spark, data_dir, cars, spline, influence):

@@ -29,7 +29,9 @@ def test_knots_by_maker(spark, data_dir, cars):
 
     counts = range(1, 11)
     expected = [
-        brute.ranked({"maker": maker, "k": counts, "cv_mse": [score(own, k) for k in counts]}, "cv_mse")
+        brute.ranked(
+            {"maker": maker, "k": counts, "cv_mse": [score(own, k) for k in counts]}, "cv_mse"
+        )
         for maker, own in brute.groups(cars, "maker")
     ]
     assert_rows(makers.cv_select_knots_by_maker(spark, data_dir), pd.concat(expected))

@@ -62,7 +62,12 @@ def test_robust_spline_minimises_huber_loss(spark, data_dir, cars, knots, spline
         root = np.sqrt(1.345 * rms / np.maximum(np.abs(y - fitted), 1.345 * rms))
         weights = np.linalg.lstsq(design * root[:, None], y * root)[0]
         fitted, robust = design @ weights, brute.basis(x0, knots, 3, cars.x) @ weights
-    expected = {"grid_no": range(400), "x0": x0, "plain_fitted": spline(x0), "robust_fitted": robust}
+    expected = {
+        "grid_no": range(400),
+        "x0": x0,
+        "plain_fitted": spline(x0),
+        "robust_fitted": robust,
+    }
     assert_rows(regression.robust_spline_fit(spark, data_dir), expected)
 
 
@@ -89,7 +94,11 @@ def test_free_knots_are_a_local_optimum(spark, data_dir, cars, knots):
 
 
 def test_additive_model_is_the_joint_least_squares_fit(spark, data_dir, cars):
-    effects = {"horsepower": "horsepower_effect", "weight": "weight_effect", "model_year": "year_effect"}
+    effects = {
+        "horsepower": "horsepower_effect",
+        "weight": "weight_effect",
+        "model_year": "year_effect",
+    }
     train, test = brute.split(cars[np.isfinite(cars[list(effects)]).all(axis=1)])
 
     def features(rows, name):

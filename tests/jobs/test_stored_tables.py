@@ -9,6 +9,7 @@ import pytest
 
 from sparkcurves.errors import SourceError
 from sparkcurves.plans import estimates, loading, preparation, revisions
+from sparkcurves.sources.publishing import current_edition
 from sparkcurves.sources.tables import load_cars
 from tests.support import brute_force as brute
 from tests.support import odd_tables
@@ -59,8 +60,8 @@ def test_publishing_again_replaces_the_output(spark, data_dir, table, tmp_path):
     loading.write_results(spark, data_dir, str(tmp_path))
     again = loading.write_results(spark, data_dir, str(tmp_path))
     assert again.count() == 2 * len(table("trial_scores"))
-    for part in (tmp_path / "scores_csv").glob("*.csv"):
-        assert part.read_text().startswith("study_id,rep,model,mse\n")
+    headers = {part.read_text().partition("\n")[0] for part in tmp_path.glob("scores_csv/*/*.csv")}
+    assert headers == {"study_id,rep,model,mse"}
 
 
 def test_audit_quarantines_what_a_load_would_lose(spark, tmp_path):
@@ -73,15 +74,17 @@ def test_audit_quarantines_what_a_load_would_lose(spark, tmp_path):
 
 def test_split_stores_both_sets(spark, data_dir, cars, tmp_path):
     preparation.train_test_split(spark, data_dir, str(tmp_path))
+    stored = current_edition(spark, str(tmp_path / "cars"))
     for name, rows in zip(["train", "test"], brute.split(cars)):
-        assert set(pd.read_parquet(tmp_path / "cars" / f"split={name}").car_id) == set(rows.id)
+        assert set(fetch(spark.read.parquet(f"{stored}/split={name}")).car_id) == set(rows.id)
 
 
 def test_corrupt_primary_falls_back_to_a_folder_of_exports(spark, tmp_path):
     # A deliberately corrupted table, made up for the test.
     (tmp_path / "cars.parquet").write_text("this is not Parquet")
     (tmp_path / "exports").mkdir()
-    lines = [odd_tables.HEADER, *["20,4,100,90,2500,15,2010,1,a"] * 2, "?,4,100,90,2500,15,2010,1,b"]
+    complete, incomplete = "20,4,100,90,2500,15,2010,1,a", "?,4,100,90,2500,15,2010,1,b"
+    lines = [odd_tables.HEADER, complete, complete, incomplete]
     (tmp_path / "exports" / "cars.csv").write_bytes("\r\n".join(lines).encode())
     rows, source = load_cars(spark, str(tmp_path / "cars.parquet"), str(tmp_path / "exports"))
     assert source == "fallback"
@@ -89,7 +92,8 @@ def test_corrupt_primary_falls_back_to_a_folder_of_exports(spark, tmp_path):
 
 
 def test_fallback_is_not_touched_while_the_primary_works(spark, data_dir, tmp_path):
-    assert load_cars(spark, f"{data_dir}/cars.parquet", str(tmp_path / "absent")).source == "primary"
+    loaded = load_cars(spark, f"{data_dir}/cars.parquet", str(tmp_path / "absent"))
+    assert loaded.source == "primary"
 
 
 def test_loading_fails_clearly_without_any_source(spark, tmp_path):
@@ -106,6 +110,7 @@ def test_sketched_quantiles_hold_nearly_the_right_rank(spark, data_dir, table):
     for row in result.itertuples():
         ordered = np.sort(errors[row.estimator].error)
         assert (row.n_scored, row.min_error, row.max_error) == (len(ordered), *ordered[[0, -1]])
-        for level, value in {0.25: row.q1, 0.5: row.median_error, 0.75: row.q3, 0.99: row.p99}.items():
+        quantiles = {0.25: row.q1, 0.5: row.median_error, 0.75: row.q3, 0.99: row.p99}
+        for level, value in quantiles.items():
             places = 1 + np.flatnonzero(ordered == value)
             assert np.abs(places - level * len(ordered)).min() <= 0.001 * len(ordered) + 1

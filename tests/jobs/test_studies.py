@@ -52,7 +52,8 @@ def test_whole_study_reports_and_publishes_every_stage(spark, data_dir, runs, tm
     assert f"{train + test} rows, {train} to train and {test} to test" in caplog.text
     sizes = {"fitted_curves": 1600, "repetition_scores": 40, "family_scores": 10, "knot_scores": 10}
     assert {name: len(pd.read_parquet(tmp_path / name)) for name in sizes} == sizes
-    assert {"whisker_lo", "n_outliers", "sd_mse"} < set(pd.read_parquet(tmp_path / "family_summary"))
+    summary = pd.read_parquet(tmp_path / "family_summary")
+    assert {"whisker_lo", "n_outliers", "sd_mse"} < set(summary)
 
 
 def test_study_falls_back_to_the_exports(spark, data_dir, tmp_path):
@@ -84,7 +85,8 @@ def test_knot_selection(spark, data_dir, runs):
 def test_fold_errors(spark, data_dir, runs):
     run = runs[0]
     learners = {("quadratic", None): brute.quadratic} | {
-        ("regression_spline", k): brute.spline(brute.even_knots(run.train.x, k)) for k in range(1, 11)
+        ("regression_spline", k): brute.spline(brute.even_knots(run.train.x, k))
+        for k in range(1, 11)
     }
     expected = [
         (model, k, fold, brute.n_scored(learn(train), held), brute.error(learn(train), held))
@@ -181,16 +183,18 @@ def test_nested_selection(spark, data_dir, runs):
 
 def test_resumed_study_computes_only_what_is_missing(spark, data_dir, boards, tmp_path):
     expected = boards[["rep", "model", "setting", "test_mse"]].assign(run_no=1 + (boards.rep > 3))
-    assert_rows(studies.resume_repeated_holdout(spark, data_dir, str(tmp_path)), expected, **TOLERANCE)
+    result = studies.resume_repeated_holdout(spark, data_dir, str(tmp_path))
+    assert_rows(result, expected, **TOLERANCE)
 
     written = set(tmp_path.rglob("*"))
-    assert_rows(studies.resume_repeated_holdout(spark, data_dir, str(tmp_path)), expected, **TOLERANCE)
+    result = studies.resume_repeated_holdout(spark, data_dir, str(tmp_path))
+    assert_rows(result, expected, **TOLERANCE)
     assert set(tmp_path.rglob("*")) == written
 
 
 def test_half_written_repetition_counts_as_missing(spark, data_dir, boards, tmp_path: Path):
     # The remains of a write that never finished, made up for the test.
-    remains = tmp_path / "repetition_scores" / "000000000000-snapshot"
+    remains = tmp_path / "repetition_scores" / "000000000000-snapshot" / "v000001"
     remains.mkdir(parents=True)
     boards[boards.rep == 2].assign(test_mse=-1.0).to_parquet(remains / "part-0.parquet")
     result = studies.complete_repetitions(car_observations(spark, data_dir), [2], str(tmp_path))

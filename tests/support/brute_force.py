@@ -18,7 +18,8 @@ def usable(table: pd.DataFrame, row_id: str, x: str, y: str) -> pd.DataFrame:
 
 
 def groups(rows: pd.DataFrame, key: str):
-    return [(None if pd.isna(name) else name, part) for name, part in rows.groupby(key, dropna=False)]
+    parts = rows.groupby(key, dropna=False)
+    return [(None if pd.isna(name) else name, part) for name, part in parts]
 
 
 def shuffled(rows: pd.DataFrame, purpose: str, seed: int = 26) -> pd.DataFrame:
@@ -60,7 +61,8 @@ def basis(x, knots, degree: int, like) -> np.ndarray:
     centre, scale = np.median(like), np.ptp(like) or 1
     x = _finite(x)[:, None]
     active = np.where(np.greater(knots, centre), x >= knots, x < knots)
-    return np.hstack([((x - centre) / scale) ** np.arange(degree + 1), active * ((x - knots) / scale) ** degree])
+    powers = ((x - centre) / scale) ** np.arange(degree + 1)
+    return np.hstack([powers, active * ((x - knots) / scale) ** degree])
 
 
 def spline(knots=(), degree: int = 3):
@@ -169,6 +171,16 @@ def kernel(x, at, h: float) -> np.ndarray:
     return np.where(weights > 1e-10, weights, 0.0)
 
 
+def weighted_means(weights: np.ndarray, y: pd.Series) -> np.ndarray:
+    mass = weights.sum(axis=1)
+    return weights @ y.to_numpy() / np.where(mass > 0, mass, NAN)
+
+
+def leave_one_out_error(samples: pd.DataFrame, h: float) -> float:
+    others = kernel(samples.x, samples.x, h) * ~np.eye(len(samples), dtype=bool)
+    return ((samples.y - weighted_means(others, samples.y)) ** 2).mean()
+
+
 def local(degree: int, multiplier: float = 1.0, h: float | None = None):
     def learn(train):
         x, y = train.x.to_numpy(), train.y.to_numpy()

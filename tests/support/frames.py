@@ -6,7 +6,13 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+
+def to_spark(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    """The same rows in Spark, where NaN stays NaN and None becomes null."""
+    return spark.createDataFrame(pa.table({name: rows[name].to_numpy() for name in rows}))
 
 
 def fetch(result: DataFrame | pd.DataFrame) -> pd.DataFrame:

@@ -75,7 +75,8 @@ class _Maker:
         return power, np.round(8 + 1700 / power + self.random.normal(0, 2, size), 1)
 
     def makers(self, size: int) -> np.ndarray:
-        return self.random.choice(["Alder", "Birch", "Ćedar", "alder "], size, p=[0.6, 0.3, 0.08, 0.02])
+        shares = {"Alder": 0.6, "Birch": 0.3, "Ćedar": 0.08, "alder ": 0.02}
+        return self.random.choice(list(shares), size, p=list(shares.values()))
 
     def cars(self, size: int = 420) -> pa.Table:
         power, mpg = self.measurements(size)
@@ -84,18 +85,19 @@ class _Maker:
         makers[:17] = ["One"] * 3 + ["Two"] * 3 + ["Four"] * 4 + ["Gap"] * 7
         makers[17:60], mpg[60:63] = None, [95.0, 3.0, 70.0]
         weight = np.round(1400 + 14 * power + self.random.normal(0, 250, size), 2)
+        integers, int32 = self.random.integers, pa.int32()
         names = self.random.choice(["plain", 'a, "b"', "改型", "?", ""], size)
         return pa.table(
             {
                 "car_id": self.random.permutation(size) * 3 - 50,
                 "mpg": self.spoil(mpg, None, NAN, INF),
-                "cylinders": self.spoil((power // 40 + 2).astype(int), None, kind=pa.int32()),
-                "displacement": self.spoil(power + self.random.integers(0, 90, size), None, NAN, 0.0),
+                "cylinders": self.spoil((power // 40 + 2).astype(int), None, kind=int32),
+                "displacement": self.spoil(power + integers(0, 90, size), None, NAN, 0.0),
                 "horsepower": self.spoil(power, None, NAN, -INF),
                 "weight": self.spoil(weight, None, NAN),
                 "acceleration": self.spoil(self.random.choice([9.0, 12.5, 15.0], size), None),
-                "model_year": self.spoil(self.random.integers(2005, 2021, size), None, kind=pa.int32()),
-                "origin": self.spoil(self.random.integers(1, 4, size), *[None] * 20, kind=pa.int32()),
+                "model_year": self.spoil(integers(2005, 2021, size), None, kind=int32),
+                "origin": self.spoil(integers(1, 4, size), *[None] * 20, kind=int32),
                 "model_name": self.spoil(names, None),
                 "maker": pa.array(makers),
                 "tested_at": self.times(size, None),
@@ -222,7 +224,7 @@ def _spline_specs() -> pa.Table:
 def build(seed: int = 7) -> dict[str, pa.Table]:
     maker = _Maker(seed)
     cars = maker.cars()
-    cohorts = ["city", "City", "highway", None] * 3
+    cohorts = ["city", "City", "highway", None] * 3 + ["far", "idle"]
     return {
         "cars": cars,
         "car_csv_lines": maker.car_csv_lines(),
@@ -230,7 +232,7 @@ def build(seed: int = 7) -> dict[str, pa.Table]:
         "score_requests": maker.score_requests(),
         "mpg_estimates": maker.mpg_estimates(cars),
         "trial_scores": maker.trial_scores(),
-        "curve_units": pa.table({"unit_id": [*range(12), 15, 99], "cohort": [*cohorts, "far", "idle"]}),
+        "curve_units": pa.table({"unit_id": [*range(12), 15, 99], "cohort": cohorts}),
         "curve_samples": maker.curve_samples(),
         "spline_specs": _spline_specs(),
     }
