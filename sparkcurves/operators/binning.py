@@ -1,0 +1,62 @@
+"""Approximate cells for a continuous predictor, whose exact cells are as many as its rows.
+
+Where a narrow bin of x holds many distinct values, its observations are replaced by two cells that
+have the same count, means, variances and covariance. Any curve that is nearly straight across the
+bin then gets nearly the same fit and the same squared error, and the rows collapse on the map side.
+Sparse values, on which a fit may hinge, stay exactly as they are.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkcurves.operators.joins import attach
+
+# With bins this narrow, a kernel smoother's mean squared error changes in about its sixth digit.
+BINS_PER_BANDWIDTH = 8
+# A bin is merged if it has more than roughly this many distinct values.
+MAX_BIN_VALUES = 32
+
+
+def with_bins(observations: DataFrame, bandwidth: float) -> DataFrame:
+    """Add ``bin``, which is null unless the row lies in a bin that is worth merging."""
+    width = F.lit(bandwidth / BINS_PER_BANDWIDTH)
+    placed = observations.withColumn("bin", F.rint(F.try_divide("x", width)))
+    crowded = (
+        placed.groupBy("bin")
+        .agg(F.approx_count_distinct("x", rsd=0.15).alias("n_values"))
+        .where(F.col("n_values") > MAX_BIN_VALUES)
+    )
+    return (
+        attach(placed, crowded, ["bin"])
+        .withColumn("bin", F.expr("IF(n_values IS NULL, NULL, bin)"))
+        .drop("n_values")
+    )
+
+
+def to_binned_cells(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce the rows of ``with_bins`` to cells with ``x``, ``n``, ``y`` and ``ss``."""
+    unmerged_x = F.expr("IF(bin IS NULL, x, NULL)")
+    bins = observations.groupBy(*by, "bin", unmerged_x).agg(
+        F.count("*").alias("size"),
+        F.expr("IF(min(x) = max(x), min(x), avg(x)) AS mean_x"),
+        F.expr("IF(min(x) = max(x), 0, var_pop(x)) AS var_x"),
+        F.avg("y").alias("mean_y"),
+        F.var_pop("y").alias("var_y"),
+        F.covar_pop("x", "y").alias("cov"),
+    )
+    # The two cells lie on the bin's regression line, one on each side of its mean.
+    counts = F.expr("IF(var_x > 0, array(size DIV 2, size - size DIV 2), array(size))")
+    return (
+        bins.select("*", F.posexplode(counts).alias("side", "n"))
+        .withColumn("slope", F.expr("nvl(try_divide(cov, var_x), 0)"))
+        .withColumn("offset", F.expr("(2 * side - 1) * sqrt(var_x * (size - n) / n)"))
+        .selectExpr(
+            *by,
+            "mean_x + offset AS x",
+            "n",
+            "mean_y + slope * offset AS y",
+            "n * greatest(var_y - slope * cov, 0) AS ss",
+        )
+    )

@@ -42,7 +42,9 @@ def grid_over(points: DataFrame, by: Sequence[str] = (), size: int = GRID_SIZE)
 
 def _find_piece(points: DataFrame, max_knots: int | None) -> DataFrame:
     """Pick out the piece of each row's curve that its x falls in: ``_terms`` and ``_from``."""
-    return points.withColumn("_piece", piece_index("x", "_knots", max_knots)).withColumns(
+    # As a generator, the search is not copied into every term of a later filter on the prediction.
+    piece = F.explode(F.array(piece_index("x", "_knots", max_knots)))
+    return points.withColumn("_piece", piece).withColumns(
         {
             "_terms": F.get("_coefficients", "_piece"),
             "_from": F.expr("nvl(get(_knots, _piece - 1), _lo)"),

@@ -78,33 +78,42 @@ def _ranked(counts: DataFrame, digest: str, in_slices: bool) -> DataFrame:
 
 
 def _search_near_cuts(keyed: DataFrame, shuffles: Sequence[Shuffle], margin: float) -> list[Row]:
-    """One pass: per ``rep`` and shuffle, the list of coarsened digests at which the runs start."""
+    """One pass: the coarsened digests at the cuts, one row at most for each cut and ``rep``.
+
+    For every shuffle a row has its digest and the positions ``<purpose>_from`` to ``<purpose>_to``.
+    """
     coarse = {shuffle.purpose: shuffle.coarsened(margin) for shuffle in shuffles}
     counts = keyed.groupBy("rep", *aliased(coarse)).agg(F.count("*").alias("n"))
     kept = sum(2 * margin * math.sqrt(shuffle.size) * len(shuffle.cuts) for shuffle in shuffles)
 
-    firsts = {}
+    hits = []
     for shuffle in shuffles:
-        digest, position = shuffle.purpose, f"{shuffle.purpose}_position"
-        counts = (
-            _ranked(counts, digest, in_slices=kept > MAX_WINDOW_DIGESTS)
-            .withColumn(position, F.expr("IF(n > 0, n_before, NULL)"))
-            .withColumn("n", F.expr(f"IF(n_before + n <= {shuffle.starts[0]}, n, 0)"))
-            .drop("n_before")
-        )
-        at_cuts = [f"max(IF({position} <= {cut}, {digest}, NULL))" for cut in shuffle.cuts]
-        firsts[digest] = F.array(*map(F.expr, at_cuts))
-    return counts.groupBy("rep").agg(*aliased(firsts)).collect()
-
-
-def _first_digests(keyed: DataFrame, shuffles: Sequence[Shuffle]) -> dict[int, Row]:
-    """Per ``rep``, the digests at which the runs of each shuffle start."""
+        name = shuffle.purpose
+        ranked = _ranked(counts, name, in_slices=kept > MAX_WINDOW_DIGESTS)
+        counts = ranked.withColumns(
+            {
+                f"{name}_from": F.col("n_before"),
+                f"{name}_to": F.expr("n_before + n - 1"),
+                "n": F.expr(f"IF(n_before + n <= {shuffle.starts[0]}, n, 0)"),
+            }
+        ).drop("n_before")
+        hits += [f"{cut} BETWEEN {name}_from AND {name}_to" for cut in shuffle.cuts]
+    return counts.where(" OR ".join(hits) or "false").collect()
+
+
+def _first_digests(keyed: DataFrame, shuffles: Sequence[Shuffle]) -> dict[tuple, str]:
+    """The digest at which a run starts, by purpose, ``rep`` and cut."""
     margin = MARGIN
     while True:
-        found = _search_near_cuts(keyed, shuffles, margin)
-        digests = [digest for row in found for each in shuffles for digest in row[each.purpose]]
-        if all(len(digest or "") == _DIGEST_DIGITS for digest in digests):
-            return {row.rep: row for row in found}
+        firsts = {
+            (shuffle.purpose, row.rep, cut): row[shuffle.purpose]
+            for row in _search_near_cuts(keyed, shuffles, margin)
+            for shuffle in shuffles
+            for cut in shuffle.cuts
+            if row[f"{shuffle.purpose}_from"] <= cut <= row[f"{shuffle.purpose}_to"]
+        }
+        if all(len(digest) == _DIGEST_DIGITS for digest in firsts.values()):
+            return firsts
         if margin > math.sqrt(shuffles[0].size):
             raise ValueError("rows without an id cannot be shuffled")
         margin *= 8
@@ -118,10 +127,10 @@ def with_run_numbers(rows: DataFrame, shuffles: Sequence[Shuffle]) -> DataFrame:
     """
     keyed = rows.withColumns({shuffle.purpose: shuffle.digest() for shuffle in shuffles})
     firsts = _first_digests(keyed, shuffles)
+    reps = range(max((rep for _, rep, _ in firsts), default=0) + 1)
     for shuffle in shuffles:
         digest = shuffle.purpose
-        reps = range(max(firsts, default=0) + 1)
-        by_rep = [firsts[rep][digest] if rep in firsts else [] for rep in reps]
+        by_rep = [[firsts.get((digest, rep, cut)) for cut in shuffle.cuts] for rep in reps]
         passed = [f"IF({digest} >= get(_firsts, {cut}), 1, 0)" for cut in range(len(shuffle.cuts))]
         keyed = (
             keyed.withColumn("_firsts", F.get(constant(by_rep, "array<array<string>>"), "rep"))

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ from sparkcurves.operators.tasks import solve_batches
 
 # Errors below this share of the typical response are rounding, and are reported as 0.
 _RESOLUTION = 1e-13
+# So many models are solved at once, which keeps their matrices in the processor's cache.
+_STACK_SIZE = 128
 
 _FITS = """
     fits array<struct<
@@ -125,13 +128,14 @@ def _solve_alike(
 
 
 def _solve_batch(designs: list[np.ndarray], entries: list[np.ndarray], **options) -> list[tuple]:
-    """Solve a batch of models, those of equal degree and knot count as one stack."""
-    stacks, solved = defaultdict(list), {}
+    """Solve a batch of models, in stacks of equal degree and knot count."""
+    shapes, solved = defaultdict(list), {}
     for row, design in enumerate(designs):
-        stacks[design[0], len(design)].append(row)
-    for rows in stacks.values():
-        alike = np.stack([designs[row] for row in rows])
-        solved.update(zip(rows, _solve_alike(alike, [entries[row] for row in rows], **options)))
+        shapes[design[0], len(design)].append(row)
+    for alike in shapes.values():
+        for rows in batched(alike, _STACK_SIZE):
+            stack = np.stack([designs[row] for row in rows])
+            solved.update(zip(rows, _solve_alike(stack, [entries[row] for row in rows], **options)))
     return [(solved[row],) for row in range(len(designs))]
 
 

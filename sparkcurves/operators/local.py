@@ -44,12 +44,12 @@ def _fit_summarized(points: DataFrame, fitter: PointFitter) -> DataFrame:
     node_fits, n_bytes = fitter.fit(nodes, sources)
     smooth = interpolate(points, lookup(nodes, node_fits, keys, n_bytes=n_bytes), by, columns)
 
-    own_fits, n_bytes = fitter.fit(smooth.where("kernel_mass IS NULL"), sources)
+    own_fits, n_bytes = fitter.fit(smooth.where("NOT interpolated"), sources)
     own_fits = own_fits.select(*keys, F.struct(*columns).alias("own"))
     return (
         lookup(smooth, own_fits, keys, traffic=points, n_bytes=n_bytes)
         .withColumns({name: F.coalesce(name, f"own.{name}") for name in columns})
-        .drop("own")
+        .drop("own", "interpolated")
     )
 
 

@@ -79,12 +79,10 @@ def as_single_cells(observations: DataFrame) -> DataFrame:
 
 def merge_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pool finer cells, such as those of several folds, into training cells without ``ss``."""
-    return cells.groupBy(*by, "x").agg(
-        F.sum("n").alias("n"),
-        weighted_mean("y", "n").alias("y"),
-        F.min("first_id").alias("first_id"),
-        F.min_by("first_y", "first_id").alias("first_y"),
-    )
+    figures = [F.sum("n").alias("n"), weighted_mean("y", "n").alias("y")]
+    if "first_id" in cells.columns:
+        figures.append(F.min_by("first_y", "first_id").alias("first_y"))
+    return cells.groupBy(*by, "x").agg(*figures)
 
 
 def training_cells(cells: DataFrame, by: Sequence[str], held_out: Sequence[int]) -> DataFrame:

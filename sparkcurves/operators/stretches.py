@@ -130,8 +130,8 @@ def interpolate(
 ) -> DataFrame:
     """Carry ``columns`` over from the nodes to the points in the same stretch.
 
-    They are null for points outside crowded stretches, and in those where any of the columns is
-    missing at a node or changes too sharply to be interpolated.
+    They are null, and ``interpolated`` is false, for points outside crowded stretches and in those
+    where any of the columns is missing at a node or changes too sharply.
     """
     stretch = [*by, "stretch"]
     values = (
@@ -147,5 +147,6 @@ def interpolate(
         lookup(_with_stretch(points, "x"), materialize(polynomials), stretch)
         .withColumn("u", F.when(F.abs(u) <= 1 + 1e-6, u))
         .withColumns({name: polynomial_at(name, "u", NODES - 1) for name in columns})
+        .withColumn("interpolated", F.isnotnull("u"))
         .drop("stretch", "centre", "radius", "u")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.numeric import finite_or_null, is_finite
-from sparkcurves.sources.csv_exports import LINE_CLASSES, read_lines
+from sparkcurves.sources.csv_exports import read_lines
 from sparkcurves.sources.publishing import publish, publish_csv
 from sparkcurves.sources.tables import (
     CAR_EXPORT,
@@ -38,10 +38,23 @@ def read_car_exports(spark: SparkSession, inbox: str, line_end: str | None = Non
 def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each export's lines by class, and quarantine those that a load would lose."""
     folder = output_folder(spark, output_dir, "csv_file_audit")
-    lines = CAR_EXPORT.classify(read_export_lines(spark, table_path(data_dir, "car_csv_lines")))
-    publish(lines.where("line_class IN ('malformed', 'incomplete')"), f"{folder}/quarantine")
-    counts = [F.count_if(F.col("line_class") == name).alias(f"n_{name}") for name in LINE_CLASSES]
-    return lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), *counts)
+    lines = read_export_lines(spark, table_path(data_dir, "car_csv_lines"))
+    lost = CAR_EXPORT.classify(lines).where("line_class IN ('malformed', 'incomplete')")
+    quarantine = publish(lost, f"{folder}/quarantine")
+
+    # The quarantine holds all that parsing found, so counting need not parse the lines again.
+    every_line = lines.select("file_name", "line_id", CAR_EXPORT.class_of_non_data().alias("kind"))
+    found = quarantine.selectExpr("file_name", "line_class AS kind")
+    kinds = ("blank", "header", "malformed", "incomplete")
+    return (
+        every_line.unionByName(found, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count("line_id").alias("n_lines"),
+            *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds],
+            (F.count("line_id") - F.count("kind")).alias("n_complete"),
+        )
+    )
 
 
 def write_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

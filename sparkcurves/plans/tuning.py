@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkcurves.functions.kernel import silverman
 from sparkcurves.functions.numeric import is_finite
+from sparkcurves.operators.binning import to_binned_cells, with_bins
 from sparkcurves.operators.designs import for_each_knot_count, with_range
 from sparkcurves.operators.joins import attach
 from sparkcurves.operators.least_squares import LeastSquares
@@ -29,8 +31,8 @@ BANDWIDTH_MULTIPLIERS = (0.5, 1.0, 2.0, 4.0)
 SCREENED_PREDICTORS = ("horsepower", "weight", "displacement", "acceleration")
 
 
-def _fold_cells(spark: SparkSession, data_dir: str, predictor: str = "horsepower") -> DataFrame:
-    return materialize(to_cells(with_folds(car_observations(spark, data_dir, predictor)), ["fold"]))
+def _fold_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(to_cells(with_folds(car_observations(spark, data_dir)), ["fold"]))
 
 
 def cross_validate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +52,11 @@ def cv_select_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cv_local_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the degree of local regression on weight, a continuous predictor."""
-    cells = _fold_cells(spark, data_dir, "weight")
+    """Choose the degree of local regression on weight, whose crowded values are binned."""
+    cars = car_observations(spark, data_dir, "weight")
+    dealt = with_folds(cars)
+    binned = with_bins(dealt, bandwidth=cars.agg(silverman("x")).first()[0])
+    cells = materialize(to_binned_cells(binned, ["fold"]))
     size = cells.agg(F.sum("n").alias("n_cars"))
     scores = attach(select_local_setting(cells, LOCAL_DEGREES), size)
     return scores.select("degree", "n_cars", "cv_mse", "is_best")

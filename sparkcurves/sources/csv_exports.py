@@ -17,8 +17,6 @@ from pyspark.sql.streaming import DataStreamReader
 _TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _NUMBERS = {"int": r"-?[0-9]{1,9}+", "double": r"-?[0-9]++(?:\.[0-9]++)?+"}
 
-LINE_CLASSES = ("blank", "header", "malformed", "incomplete", "complete")
-
 
 def _unquoted(field: str) -> Column:
     inner = F.replace(F.expr(f"substr({field}, 2, length({field}) - 2)"), F.lit('""'), F.lit('"'))
@@ -47,22 +45,31 @@ class CsvFormat:
         header = re.escape(",".join(self.fields))
         return F.col("raw_line").rlike(rf"\A(?!{header}\z){','.join(patterns)}\z")
 
+    def class_of_non_data(self) -> Column:
+        """'blank' or 'header' for lines that are not meant as records, and null for the others."""
+        is_blank = F.expr("raw_line IS NULL OR trim(raw_line) = ''")
+        return F.when(is_blank, "blank").when(F.col("raw_line") == ",".join(self.fields), "header")
+
     def classify(self, lines: DataFrame) -> DataFrame:
-        """Add ``line_class``: the first of ``LINE_CLASSES`` that fits the line."""
+        """Add ``line_class``: 'blank', 'header', 'malformed', 'incomplete' or 'complete'."""
         return lines.withColumn(
             "line_class",
-            F.when(F.expr("raw_line IS NULL OR trim(raw_line) = ''"), "blank")
-            .when(F.col("raw_line") == ",".join(self.fields), "header")
+            self.class_of_non_data()
             .when(self.matches(complete=True), "complete")
             .when(self.matches(), "incomplete")
             .otherwise("malformed"),
         )
 
+    def _split(self) -> Column:
+        """The fields of a record. Only text can hold commas, so text at the end needs no search."""
+        if "string" not in list(self.fields.values())[:-1]:
+            return F.split("raw_line", ",", len(self.fields))
+        return F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(f"({_TEXT}),"))
+
     def records(
         self, lines: DataFrame, keep: Sequence[str] = (), complete: bool = False
     ) -> DataFrame:
         """The typed fields of all records, or of the complete ones, after the ``keep`` columns."""
-        fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(f"({_TEXT}),"))
         texts = [_unquoted(f"fields[{i}]").alias(name) for i, name in enumerate(self.fields)]
         values = [
             F.nullif(F.nullif(name, F.lit("")), F.lit(self.missing)).cast(kind).alias(name)
@@ -70,7 +77,7 @@ class CsvFormat:
         ]
         return (
             lines.where(self.matches(complete))
-            .select(*keep, fields.alias("fields"))
+            .select(*keep, self._split().alias("fields"))
             .select(*keep, *texts)
             .select(*keep, *values)
         )

@@ -26,6 +26,7 @@ from sparkcurves.sources.csv_exports import read_lines
 from sparkcurves.sources.publishing import finished_editions
 from sparkcurves.sources.tables import CAR_EXPORT, car_observations, read_table, table_path
 from sparkcurves.streaming import sinks
+from sparkcurves.streaming.deduplication import drop_copies
 from sparkcurves.workspace import output_folder
 
 # A stream's range is not known in advance, so its spline has fixed ends and knots, in horsepower.
@@ -69,7 +70,7 @@ def _keep_smooths_current(
         return functional.smooth_on_grid(gathered, [key], grid, bandwidth)
 
     smooths = sinks.accumulate(
-        to_observations(samples, "sample_id", "t", "reading", [key]).dropDuplicates(["id"]),
+        drop_copies(to_observations(samples, "sample_id", "t", "reading", [key]), "id"),
         folder,
         keys=[key, "t0"],
         summarize=summarize,
@@ -105,12 +106,11 @@ def stream_score_requests(
     folder = output_folder(spark, output_dir, "stream_score_requests")
     if not finished_editions(spark, f"{folder}/model"):
         fit_spline(car_observations(spark, data_dir), STANDARD_KNOTS).save(f"{folder}/model")
-    requests = (
-        _arrivals(spark, data_dir, inbox, "score_requests")
-        .selectExpr("request_id", "date(requested_at) AS request_day", "horsepower AS x")
-        .dropDuplicates(["request_id"])
+    deliveries = _arrivals(spark, data_dir, inbox, "score_requests").selectExpr(
+        "request_id", "date(requested_at) AS request_day", "horsepower AS x"
     )
-    answers = Curves.load(spark, f"{folder}/model").predict(requests, "predicted_mpg")
+    spline = Curves.load(spark, f"{folder}/model")
+    answers = spline.predict(drop_copies(deliveries, "request_id"), "predicted_mpg")
     return sinks.append(answers.drop("x"), f"{folder}/predictions", interval)
 
 
@@ -171,9 +171,10 @@ def stream_error_monitor(
         "n_scored": F.count("error"),
         "squared_error": F.expr("sum(error * error)"),
     }
-    estimates = _arrivals(spark, data_dir, inbox, "mpg_estimates").dropDuplicates(["estimate_id"])
+    estimates = _arrivals(spark, data_dir, inbox, "mpg_estimates")
+    dated = estimates.withColumn("estimate_day", F.to_date("estimated_at")).drop("estimated_at")
     scores = sinks.accumulate(
-        estimates.withColumn("estimate_day", F.to_date("estimated_at")).drop("estimated_at"),
+        drop_copies(dated, "estimate_id"),
         f"{folder}/daily_scores",
         keys,
         summarize=lambda batch: with_errors(batch, cars).groupBy(*keys).agg(*aliased(sums)),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkcurves.operators import point_fits, stretches
+from sparkcurves.operators.binning import to_binned_cells, with_bins
 from sparkcurves.operators.local import LocalModel, bandwidths, local_fits
 from sparkcurves.operators.observations import to_cells
 from sparkcurves.workspace import materialize
@@ -98,3 +99,12 @@ def test_proxies_bound_the_partners_of_a_point(spark):
     few, many = (fetch(stretches.with_proxies(sources(size), [])) for size in (2_000, 200_000))
     assert len(few) == len(many) == 11 * (stretches.NODES + 1)
     assert many.mass.sum() == pytest.approx(200_000)
+
+
+def test_binned_cells_keep_the_moments_and_the_sparse_values(spark, rugged):
+    cells = fetch(to_binned_cells(with_bins(to_spark(spark, rugged), bandwidth=4.0)))
+    assert len(cells) < len(rugged) / 20
+    assert {26.5, 45, 45.5, 47, 70} < set(cells.x)
+    for intercept, slope in [(0, 0), (30, 0), (10, -2)]:
+        error = cells.ss + cells.n * (cells.y - intercept - slope * cells.x) ** 2
+        assert error.sum() == pytest.approx(((rugged.y - intercept - slope * rugged.x) ** 2).sum())
