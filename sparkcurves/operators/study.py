@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkcurves.operators.curves import MODEL_COLUMNS, Curves, grid_over
 from sparkcurves.operators.designs import QUADRATIC, cubic_spline, for_each_model, ranges
-from sparkcurves.operators.joins import for_each, join_groups
+from sparkcurves.operators.joins import attach, for_each, join_groups
 from sparkcurves.operators.least_squares import LeastSquares, fit_models, holding_out
 from sparkcurves.operators.local import LocalModel, bandwidths
 from sparkcurves.operators.observations import merge_cells, to_cells
@@ -128,6 +128,7 @@ class Study:
             observations, reps, settings.seed, settings.folds, settings.train_share
         )
         self.cells = materialize(to_cells(rows, ["rep", "fold"]))
+        self._test_rows = rows.where("split = 'test'").drop("split", "fold")
         self._spark = observations.sparkSession
         self._is_test = F.col("fold") == TEST_FOLD
         self._training = self.cells.where(~self._is_test)
@@ -207,6 +208,11 @@ class Study:
             LocalModel(materialize(cells.join(widths, "rep")), ["rep"], top_degree),
         )
 
+    def test_predictions(self) -> DataFrame:
+        """Every test observation once for each ``model``, with its ``fitted`` value."""
+        points = self.cells.where(self._is_test).select("rep", "x")
+        return attach(self._test_rows, self.models().predict(points), ["rep", "x"])
+
     def curves(self, reps: Sequence[int] | None = None) -> DataFrame:
         """The tuned models on a grid over the training range, with the smoothing spline clipped."""
         training = self._training.where(F.col("rep").isin(list(reps or self.reps)))

@@ -1,5 +1,7 @@
 """Smoothing splines of mpg: held to a residual budget, or penalised for curvature."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from sparkcurves.sources.tables import car_observations, read_table
 from sparkcurves.workspace import materialize
 
 PENALTY_EXPONENTS = (3, 5, 7)
+# A penalty goes with the cube of the predictor's scale, and weights spread some 20 times as far.
+WEIGHT_PENALTY_EXPONENT = 9
 TARGET_DEGREES_OF_FREEDOM = (4, 6, 8, 12)
 
 
@@ -36,15 +40,25 @@ def smoothing_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.selectExpr("x AS horsepower", "first_y AS mpg", "fitted")
 
 
-def penalized_spline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the splines that trade closeness to all cars against curvature, for three penalties."""
-    cells = materialize(to_cells(car_observations(spark, data_dir)))
-    candidates = for_each(cells, "log10_lambda", PENALTY_EXPONENTS)
+def _penalized_curves(observations: DataFrame, exponents: Sequence[int]) -> DataFrame:
+    cells = materialize(to_cells(observations).select("x", "n", "y"))
+    candidates = for_each(cells, "log10_lambda", exponents)
     splines = fit_penalized_splines(candidates, F.pow(10.0, "log10_lambda"), ["log10_lambda"])
-    drawn = splines.predict(for_each(grid_over(cells), "log10_lambda", PENALTY_EXPONENTS))
+    drawn = splines.predict(for_each(grid_over(cells), "log10_lambda", exponents))
     return drawn.selectExpr("log10_lambda", "grid_no", "x AS x0", "fitted")
 
 
+def penalized_spline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the splines that trade closeness to all cars against curvature, for three penalties."""
+    return _penalized_curves(car_observations(spark, data_dir), PENALTY_EXPONENTS)
+
+
+def penalized_spline_on_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the penalised spline of mpg on weight, with a knot at each of its very many values."""
+    cars = car_observations(spark, data_dir, "weight")
+    return _penalized_curves(cars, [WEIGHT_PENALTY_EXPONENT]).drop("log10_lambda")
+
+
 def penalized_spline_target_df(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the curvature penalties that give 4, 6, 8 and 12 effective degrees of freedom."""
     cells = materialize(to_cells(car_observations(spark, data_dir)))

@@ -171,6 +171,14 @@ def holdout_leaderboard(
     return study.leaderboard().drop("rep")
 
 
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each tuned model's prediction for every test car: the rows behind the leaderboard."""
+    predicted = Study(car_observations(spark, data_dir)).test_predictions()
+    return predicted.selectExpr(
+        "id AS car_id", "model", "x AS horsepower", "y AS mpg", "fitted AS predicted_mpg"
+    )
+
+
 def fitted_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the four tuned models as curves over the training range, ready to draw."""
     curves = Study(car_observations(spark, data_dir)).curves().drop("rep")

@@ -33,6 +33,13 @@ def test_penalized_splines(spark, data_dir, cars):
     assert_rows(smoothing.penalized_spline(spark, data_dir), pd.concat(expected), rtol=1e-6)
 
 
+def test_penalized_spline_on_a_continuous_predictor(spark, data_dir, table):
+    cars = brute.usable(table("cars"), "car_id", "weight", "mpg")
+    x0 = brute.grid(cars)
+    expected = {"grid_no": range(400), "x0": x0, "fitted": brute.penalized_spline(cars, 1e9)(x0)}
+    assert_rows(smoothing.penalized_spline_on_weight(spark, data_dir), expected, rtol=1e-6)
+
+
 def test_penalty_for_wanted_degrees_of_freedom(spark, data_dir, cars):
     natural = brute.NaturalSpline(cars)
 

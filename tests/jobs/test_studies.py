@@ -120,6 +120,16 @@ def test_leaderboard_keeps_models_that_predict_later(spark, data_dir, runs, tmp_
     assert_rows(stored.predict(points), pd.concat(expected), **TOLERANCE)
 
 
+def test_predictions_for_the_test_cars(spark, data_dir, runs):
+    test = runs[0].test
+    expected = pd.concat(
+        test.assign(model=name, predicted_mpg=model(test.x))
+        for name, model in runs[0].models.items()
+    )
+    columns = ["car_id", "model", "horsepower", "mpg", "predicted_mpg"]
+    assert_rows(studies.holdout_predictions(spark, data_dir), expected[columns], **TOLERANCE)
+
+
 def test_fitted_curves(spark, data_dir, runs):
     train, x0 = runs[0].train, brute.grid(runs[0].train)
     drawn = {name: model(x0) for name, model in runs[0].models.items()}

@@ -7,6 +7,8 @@ from sparkcurves.operators import point_fits, stretches
 from sparkcurves.operators.binning import to_binned_cells, with_bins
 from sparkcurves.operators.local import LocalModel, bandwidths, local_fits
 from sparkcurves.operators.observations import to_cells
+from sparkcurves.operators.resampling import with_folds
+from sparkcurves.operators.tuning import select_local_setting
 from sparkcurves.workspace import materialize
 from tests.support import brute_force as brute
 from tests.support.frames import assert_rows, fetch, to_spark
@@ -108,3 +110,14 @@ def test_binned_cells_keep_the_moments_and_the_sparse_values(spark, rugged):
     for intercept, slope in [(0, 0), (30, 0), (10, -2)]:
         error = cells.ss + cells.n * (cells.y - intercept - slope * cells.x) ** 2
         assert error.sum() == pytest.approx(((rugged.y - intercept - slope * rugged.x) ** 2).sum())
+
+
+def test_binning_barely_moves_a_cross_validation_score(spark):
+    random = np.random.default_rng(10)
+    x = random.lognormal(8, 0.25, 6000)
+    rows = pd.DataFrame({"id": range(len(x)), "x": x, "y": random.normal(7e4 / x, 3)})
+    binned = with_bins(with_folds(to_spark(spark, rows)), brute.silverman(x))
+    cells = materialize(to_binned_cells(binned, ["fold"]))
+    assert cells.count() < 0.7 * len(rows)
+    exact = brute.fold_errors(brute.local(1), brute.folds(rows)).mean()
+    assert select_local_setting(cells, [1]).first().cv_mse == pytest.approx(exact, rel=1e-5)

@@ -160,6 +160,20 @@ class NaturalSpline:
         return predict
 
 
+def penalized_spline(train: pd.DataFrame, penalty: float):
+    """The same spline as a line plus one cubic bump per row, which bears nearly equal x."""
+    origin, scale = train.x.mean(), np.ptp(train.x)
+    x = (train.x.to_numpy() - origin) / scale
+
+    def design(at):
+        return np.hstack([np.abs(at[:, None] - x) ** 3 / 12, np.vander(at, 2)])
+
+    fit = design(x) + penalty / scale**3 * np.eye(len(x), len(x) + 2)
+    straight_ends = np.hstack([np.vander(x, 2).T, np.zeros((2, 2))])
+    weights = np.linalg.solve(np.vstack([fit, straight_ends]), np.r_[train.y, 0, 0])
+    return lambda at: design((at - origin) / scale) @ weights
+
+
 def silverman(x) -> float:
     return 1.06 * np.std(x) * len(x) ** -0.2 if np.ptp(x) else 0.0
 
