@@ -40,8 +40,14 @@ def sections(sums: np.ndarray) -> tuple[slice, slice]:
     return slice(3, top_degree + 4), slice(top_degree + 4, None)
 
 
+def _unless_overflowed(matrices: np.ndarray) -> np.ndarray:
+    """Zero the matrices that overflowed, which leaves their fits undetermined and no others."""
+    return np.where(np.isfinite(matrices).all(axis=(-2, -1), keepdims=True), matrices, 0.0)
+
+
 def pseudo_inverse(gram: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Invert Gram matrices summed over ``rows`` rows, and say which of them have full rank."""
+    gram = _unless_overflowed(gram)
     diagonal = np.einsum("...ii->...i", gram)
     scale = 1 / np.sqrt(np.where(diagonal > 0, diagonal, np.inf))
     values, vectors = np.linalg.eigh(gram * scale[..., :, None] * scale[..., None, :])
@@ -97,8 +103,7 @@ class SplineFit:
         # A range without width holds a single x, for which any distinct breaks will do.
         collapsed = (np.diff(breaks) <= 0).any(axis=-1, keepdims=True)
         breaks = np.where(collapsed, np.arange(breaks.shape[-1]), breaks)
-        # Sums that overflowed describe nothing and leave their fit undetermined.
-        sums = np.where(np.isfinite(sums).all(axis=(-2, -1), keepdims=True), sums, 0.0)
+        sums = _unless_overflowed(sums)
 
         responses = sums[..., sections(sums)[0]]
         basis = _in_terms_of_sums(breaks, degree, responses.shape[-1])

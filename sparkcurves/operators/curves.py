@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkcurves.functions.basis import grid_point, piece_index, polynomial_at
 from sparkcurves.functions.columns import constant, quoted
 from sparkcurves.functions.numeric import finite_or_null
-from sparkcurves.operators.joins import attach_stored, join_groups, lookup
+from sparkcurves.operators.joins import attach_stored, lookup
 from sparkcurves.operators.ordering import amount_up_to
 from sparkcurves.sources.publishing import publish, read_published
 from sparkcurves.workspace import materialize

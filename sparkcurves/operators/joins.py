@@ -19,6 +19,7 @@ MIN_LANE_ROWS = 5_000
 
 _BUCKETS_PER_TASK = 32
 _LANES_PER_TASK = 4
+_POSITION_COLUMNS = ("x", "at")
 
 
 def for_each(rows: DataFrame, name: str, values: Sequence[int | float | str]) -> DataFrame:
@@ -96,6 +97,15 @@ def fits_broadcast(table: DataFrame, n_bytes: int | None = None) -> bool:
     return (n_bytes or 0) <= limit
 
 
+def _identifying_columns(rows: DataFrame) -> list[str]:
+    """Ids, labels and positions. Computed floats could round another way in a retried task."""
+    return [
+        quoted(name)
+        for name, kind in rows.dtypes
+        if name in _POSITION_COLUMNS or not re.search("double|float|map", kind)
+    ]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -119,7 +129,7 @@ def lookup(
     if fits_broadcast(table, n_bytes):
         return join_groups(rows, F.broadcast(table), by, how, where)
     lanes = Lanes(rows if traffic is None else traffic, by)
-    salted = rows.withColumn("lane", lanes.pick(*map(quoted, rows.columns)))
+    salted = rows.withColumn("lane", lanes.pick(*by, *_identifying_columns(rows)))
     copies = table.withColumn("lane", lanes.each())
     return join_groups(salted, copies, [*by, "lane"], how, where).drop("lane")
 

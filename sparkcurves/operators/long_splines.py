@@ -32,10 +32,13 @@ _LINK_COLUMN = "link array<double>"
 _BLOCK_INPUTS = ("points", "owned", "trials")
 
 
-def gather_points(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of sorted ``points`` for each value of the keys, which must have few of them."""
+def gather_points(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """One row of sorted ``points`` for each value of the keys, which must have few of them.
+
+    The ``carry`` columns are kept, and must depend on the keys alone.
+    """
     points = F.sort_array(F.collect_list("point"))
-    return spread(rows, *keys).groupBy(*keys).agg(points.alias("points"))
+    return spread(rows, *keys).groupBy(*keys, *carry).agg(points.alias("points"))
 
 
 def _cut_into_blocks(points: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from sparkcurves.functions.columns import aliased, quoted
 from sparkcurves.workspace import materialize
 
+# The most values of one group that a task holds at once.
+MAX_GATHERED_VALUES = 10_000
+
 
 def sum_before(amount: str, ordered: WindowSpec) -> Column:
     """The sum of ``amount`` over the earlier rows of an ordered window; 0 in its first row."""
@@ -85,9 +88,21 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with the named quantiles of its non-null values.
 
-    Level ``p`` interpolates linearly at position ``p * (count - 1)`` of the sorted values. Unlike
-    ``percentile``, this never holds a group's values in one task.
+    Level ``p`` interpolates linearly at position ``p * (count - 1)`` of the sorted values.
+    ``percentile`` holds a group's values in one task, so it is used only if all groups are
+    measured to be small. The rows are read twice, and should be stored.
     """
+    rows = rows.where(F.isnotnull(value))
+    largest = rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= MAX_GATHERED_VALUES:
+        found = F.percentile(value, list(levels.values()))
+        return rows.groupBy(*by).agg(*[found[i].alias(name) for i, name in enumerate(levels)])
+    return _quantiles_by_rank(rows, value, levels, by)
+
+
+def _quantiles_by_rank(
+    rows: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
     values, rank = F.col(value), F.col("count_before")
 
     def quantile(level: float) -> Column:
@@ -96,6 +111,6 @@ def exact_quantiles(
         upper = F.max(F.when(rank <= F.ceil(position), values))
         return lower + F.max(position - F.floor(position)) * (upper - lower)
 
-    counts = rows.where(values.isNotNull()).groupBy(*by, value).count()
+    counts = rows.groupBy(*by, value).count()
     quantiles = {name: quantile(level) for name, level in levels.items()}
     return running_totals(counts, [value], ["count"], by).groupBy(*by).agg(*aliased(quantiles))

@@ -11,14 +11,15 @@ import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkcurves.errors import ColumnError, NotEnoughDataError
+from sparkcurves.functions.columns import quoted
 from sparkcurves.operators.cuts import Shuffle, shuffle_digest, with_run_numbers
-from sparkcurves.operators.joins import for_each
-from sparkcurves.operators.ordering import with_position
-from sparkcurves.workspace import shuffle_partitions, spread
+from sparkcurves.operators.joins import attach, for_each
+from sparkcurves.operators.ordering import sum_before, with_position
+from sparkcurves.workspace import materialize, shuffle_partitions, spread
 
 # The default design of an experiment: its seed, its training share and its number of folds.
 SEED = 26
@@ -30,6 +31,7 @@ TEST_FOLD = -1
 
 # A scan has about one split for this many rows.
 _ROWS_PER_SPLIT = 1_000_000
+_BUCKET_DIGITS = 2
 
 
 def training_size(size: int, train_share: float = TRAIN_SHARE) -> int:
@@ -115,27 +117,53 @@ def with_split_and_folds(
     return _name_split(rows.withColumn("fold", fold))
 
 
+def _rank_by_digest(keyed: DataFrame, by: Sequence[str], shared_digits: int = 0) -> DataFrame:
+    # Further leading digits cut any group evenly, here into at least eight slices for each task.
+    digits = shared_digits + math.ceil(math.log(8 * shuffle_partitions(keyed.sparkSession), 16))
+    return with_position(keyed, ["digest", "id"], by, slices=F.substring("digest", 1, digits))
+
+
 def with_shuffle_position(
     observations: DataFrame, purpose: str = "split", seed: int = SEED, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``pos``, each row's place in its group's seeded shuffle, and the group's ``size``."""
-    # Leading digits cut any group evenly, here into at least eight slices for each task.
-    digits = math.ceil(math.log(8 * shuffle_partitions(observations.sparkSession), 16))
     keyed = observations.withColumn("digest", shuffle_digest(purpose, F.lit(seed)))
-    ranked = with_position(keyed, ["digest", "id"], by, slices=F.substring("digest", 1, digits))
-    return ranked.drop("digest")
+    return _rank_by_digest(keyed, by).drop("digest")
+
+
+def _fold_at(position: Column, size: Column, folds: int) -> Column:
+    """The fold that ``fold_starts`` puts a position in, or null if there are too few rows."""
+    small, larger = F.floor(size / folds), size % folds
+    return (
+        F.when(size < folds, None)
+        .when(position < larger * (small + 1), F.floor(position / (small + 1)))
+        .otherwise(F.floor((position - larger) / small))
+        .cast("int")
+    )
 
 
 def with_group_folds(
     observations: DataFrame, by: Sequence[str], seed: int = SEED, folds: int = FOLDS
 ) -> DataFrame:
-    """Add ``fold``, dealing each group into its own folds; null in groups with too few rows."""
-    pos, size = F.col("pos"), F.col("size")
-    small, larger = F.floor(size / folds), size % folds
-    fold = (
-        F.when(size < folds, None)
-        .when(pos < larger * (small + 1), F.floor(pos / (small + 1)))
-        .otherwise(F.floor((pos - larger) / small))
+    """Add ``fold``, dealing each group into its own folds; null in groups with too few rows.
+
+    Each group's order is counted in buckets by leading digits. Most buckets lie within one fold,
+    and only the rows of the others are ranked.
+    """
+    keys, group = [*by, "bucket"], Window.partitionBy(*by)
+    keyed = observations.withColumn("digest", shuffle_digest("fold", F.lit(seed)))
+    keyed = keyed.withColumn("bucket", F.substring("digest", 1, _BUCKET_DIGITS))
+    start, size = F.col("bucket_start"), F.col("group_size")
+    buckets = (
+        keyed.groupBy(*keys)
+        .count()
+        .withColumn("bucket_start", sum_before("count", group.orderBy("bucket")))
+        .withColumn("group_size", F.sum("count").over(group))
+        .withColumn("fold", _fold_at(start, size, folds))
+        .withColumn("last_fold", _fold_at(start + F.col("count") - 1, size, folds))
     )
-    ranked = with_shuffle_position(observations, "fold", seed, by)
-    return ranked.withColumn("fold", fold.cast("int")).drop("pos", "size")
+    placed = attach(keyed, buckets.drop("count"), keys)
+    ranked = _rank_by_digest(materialize(placed.where("fold != last_fold")), keys, _BUCKET_DIGITS)
+    divided = ranked.withColumn("fold", _fold_at(start + F.col("pos"), size, folds))
+    columns = [*map(quoted, observations.columns), "fold"]
+    return placed.where("fold <=> last_fold").select(columns).unionByName(divided.select(columns))

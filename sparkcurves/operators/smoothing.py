@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkcurves.functions.numeric import weighted_mean
+from sparkcurves.functions.numeric import is_finite, weighted_mean
 from sparkcurves.numerics.smoother import Block, Rule, Segment, next_trials
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.joins import for_each, join_groups, lookup
+from sparkcurves.operators.joins import for_each, join_groups, lookup, row_bytes
 from sparkcurves.operators.least_squares import fit_spline
 from sparkcurves.operators.long_splines import SEGMENT_COLUMNS, fit_in_blocks, gather_points
 from sparkcurves.operators.tasks import solve_rows
@@ -83,20 +83,21 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
         weighted_mean("y", "n").alias("mean_y"),
         goal.cast("double").alias("goal"),
     )
-    groups, points = materialize(groups.where(solvable)), cells.select(*keys, "x", "point")
+    groups = materialize(groups.where(solvable & is_finite("width", "mean_y")))
+    points, is_long = cells.select(*keys, "x", "point"), F.col("size") > MAX_WHOLE_POINTS
+    n_long, n_bytes = groups.agg(F.count_if(is_long), F.sum(row_bytes(groups))).first()
 
-    is_long = F.col("size") > MAX_WHOLE_POINTS
-    segments = [_fit_whole(points, groups.where(~is_long), keys, rule)]
-    long = groups.where(is_long)
-    segmented = not long.isEmpty()
-    if segmented and rule == _BUDGET:
+    short = lookup(points, groups.where(~is_long), keys, "inner", n_bytes=n_bytes)
+    segments, long = [_fit_whole(short, keys, rule)], groups.where(is_long)
+    if n_long and rule == _BUDGET:
         segments.append(materialize(_cubics_within_budget(points, long, keys)))
         long = materialize(join_groups(long, segments[-1], keys, "anti"))
-        segmented = not long.isEmpty()
-    if segmented:
-        segments.append(fit_in_blocks(points, long, keys, rule))
+        n_long = long.count()
+    if n_long:
+        in_blocks = fit_in_blocks(points, long, keys, rule)
+        segments.append(lookup(in_blocks, long.select(*keys, "mean_y"), keys, traffic=points))
 
-    table = join_groups(reduce(DataFrame.unionByName, segments), groups, keys).selectExpr(
+    table = reduce(DataFrame.unionByName, segments).selectExpr(
         *by,
         "3 AS degree",
         "breaks[0] AS lo",
@@ -107,7 +108,7 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
         "mean_y",
         "penalty",
     )
-    return Curves(materialize(table), by, segmented=segmented)
+    return Curves(materialize(table), by, segmented=n_long > 0)
 
 
 def _solve_whole(rule: Rule, points: np.ndarray, goal: float) -> Segment:
@@ -123,20 +124,21 @@ def _solve_whole(rule: Rule, points: np.ndarray, goal: float) -> Segment:
     return block.segment(trials)
 
 
-def _fit_whole(points: DataFrame, groups: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
-    members = lookup(points, groups.select(*keys, "goal"), keys, "inner")
-    gathered = gather_points(members, [*keys, "goal"]).withColumn("first_piece", F.expr("0L"))
+def _fit_whole(points: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
+    gathered = gather_points(points, keys, carry=["goal", "mean_y"])
+    gathered = gathered.withColumn("first_piece", F.lit(0).cast("bigint"))
     return solve_rows(gathered, partial(_solve_whole, rule), ["points", "goal"], SEGMENT_COLUMNS)
 
 
 def _cubics_within_budget(points: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     members = lookup(points, groups, keys, "semi").withColumn("y", F.get("point", 2))
-    cubics = fit_spline(members, knots=0, by=keys).table
+    cubics = fit_spline(members, knots=0, by=keys).table.drop("mean_y")
     return (
-        join_groups(cubics, groups.select(*keys, "goal"), keys)
+        join_groups(cubics, groups.select(*keys, "goal", "mean_y"), keys)
         .where("train_mse * n_train <= goal")
         .selectExpr(
             *keys,
+            "mean_y",
             "first_piece",
             "array(lo, hi) AS breaks",
             "coefficients",

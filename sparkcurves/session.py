@@ -11,6 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than many of the small jobs here.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stages of a study repeat, and their generated code need be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkcurves.functions.columns import aliased
-from sparkcurves.operators.joins import join_groups
+from sparkcurves.operators.joins import lookup
 from sparkcurves.sources.keyed_table import KeyedTable
 from sparkcurves.workspace import materialize
 
@@ -100,7 +100,7 @@ def accumulate(
         sums = summarize(materialize(batch)).select(*keys, *merge)
         if earlier is not None:
             sums = materialize(sums)
-            touched = join_groups(earlier.select(*keys, *merge), sums.select(*keys), keys, "semi")
+            touched = lookup(earlier.select(*keys, *merge), sums.select(*keys), keys, "semi")
             sums = touched.unionByName(sums).groupBy(*keys).agg(*aliased(merge))
         return sums.select("*", *aliased(results))
 

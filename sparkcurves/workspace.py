@@ -6,12 +6,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sparkcurves.errors import WorkspaceError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TASKS_PER_CORE = 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point checkpoints at it.
@@ -52,12 +54,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys) -> DataFrame:
-    """Deal rows over all shuffle partitions by ``keys``, ahead of work that outweighs their bytes.
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows over all cores by ``keys``, ahead of work that outweighs their bytes.
 
     Adaptive execution sizes tasks by bytes alone, and would otherwise merge them into very few.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    enough = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    return rows.repartition(min(shuffle_partitions(spark), enough), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -92,3 +92,11 @@ def test_a_polynomial_needs_more_distinct_values_than_its_degree(spark, distinct
     for degree, error in closed_form.itertuples(index=False):
         assert np.isfinite(error) == (distinct > degree)
         assert (fit_spline(rows, 0, degree).table.first().train_mse is None) == np.isnan(error)
+
+
+def test_a_group_that_overflows_does_not_stop_the_others(tiny_curve):
+    sane = tiny_curve.withColumn("group", F.lit("sane"))
+    wild = sane.withColumns({"group": F.lit("wild"), "x": (F.col("x") - 140) * 1.5e306})
+    fits = fit_spline(sane.union(wild), knots=0, degree=2, by=["group"]).table
+    errors = dict(fits.select("group", "train_mse").collect())
+    assert errors == {"sane": pytest.approx(1.351022), "wild": None}
