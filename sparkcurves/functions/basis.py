@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import ColumnOrName, as_column
 
-# Up to this many knots, one comparison each is faster than a loop over the array.
+# Up to this many knots, one comparison each is faster than a binary search.
 _UNROLLED_KNOTS = 16
+# The search covers far more knots than one row of a model table can be solved for.
+_SEARCH_STEPS = tuple(2**power for power in reversed(range(16)))
 
 
 def even_knots(lo: str, hi: str, count: str) -> Column:
@@ -19,9 +21,10 @@ def even_knots(lo: str, hi: str, count: str) -> Column:
 
 
 def piece_index(x: str, knots: str, max_knots: int | None = None) -> Column:
-    """How many of the ``knots`` lie at or below ``x``; a known limit keeps it in generated code."""
+    """How many of the ascending ``knots`` lie at or below ``x``; a known limit makes it faster."""
     if max_knots is None or max_knots > _UNROLLED_KNOTS:
-        return F.expr(f"size(filter({knots}, knot -> knot <= {x}))")
+        advance = f"(found, step) -> IF(get({knots}, found + step - 1) <= {x}, found + step, found)"
+        return F.expr(f"aggregate(array{_SEARCH_STEPS}, 0, {advance})")
     passed = [f"IF(get({knots}, {index}) <= {x}, 1, 0)" for index in range(max_knots)]
     return F.expr(" + ".join(passed) or "0")
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.basis import grid_point, piece_index, polynomial_at
-from sparkcurves.functions.columns import constant, quoted
+from sparkcurves.functions.columns import constant
 from sparkcurves.functions.numeric import finite_or_null
-from sparkcurves.operators.joins import attach_stored, lookup
+from sparkcurves.operators.joins import attach, attach_stored, lookup
 from sparkcurves.operators.ordering import amount_up_to
 from sparkcurves.sources.publishing import publish, read_published
 from sparkcurves.workspace import materialize
@@ -19,7 +19,7 @@ from sparkcurves.workspace import materialize
 # Curves are drawn through this many equally spaced points.
 GRID_SIZE = 400
 
-MODEL_COLUMNS = ("degree", "lo", "hi", "knots", "coefficients", "first_piece", "mean_y")
+MODEL_COLUMNS = ("degree", "lo", "hi", "knots", "coefficients", "segment", "mean_y")
 
 # What a prediction needs of a curve, under names that do not clash with those of the points.
 _CURVE = ("lo AS _lo", "knots AS _knots", "coefficients AS _coefficients", "mean_y AS _mean_y")
@@ -40,24 +40,19 @@ def grid_over(points: DataFrame, by: Sequence[str] = (), size: int = GRID_SIZE)
     return with_grid(spans, size)
 
 
-def _find_piece(points: DataFrame, max_knots: int | None) -> DataFrame:
-    """Pick out the piece of each row's curve that its x falls in: ``_terms`` and ``_from``."""
+def _with_value(points: DataFrame, degree: int, max_knots: int | None, output: str) -> DataFrame:
+    """Replace the ``_CURVE`` columns of each point by that curve's value at its x."""
     # As a generator, the search is not copied into every term of a later filter on the prediction.
     piece = F.explode(F.array(piece_index("x", "_knots", max_knots)))
-    return points.withColumn("_piece", piece).withColumns(
-        {
-            "_terms": F.get("_coefficients", "_piece"),
-            "_from": F.expr("nvl(get(_knots, _piece - 1), _lo)"),
-        }
+    return (
+        points.withColumn("_piece", piece)
+        .withColumn("_terms", F.get("_coefficients", "_piece"))
+        .withColumn("_offset", finite_or_null("x") - F.expr("nvl(get(_knots, _piece - 1), _lo)"))
+        .withColumn(output, F.nanvl(polynomial_at("_terms", "_offset", degree), "_mean_y"))
+        .drop("_lo", "_knots", "_coefficients", "_mean_y", "_piece", "_terms", "_offset")
     )
 
 
-def _evaluate(located: DataFrame, kept: Sequence[str], degree: int, output: str) -> DataFrame:
-    value = F.nanvl(polynomial_at("_terms", "_offset", degree), "_mean_y")
-    placed = located.withColumn("_offset", finite_or_null("x") - F.col("_from"))
-    return placed.select(*map(quoted, kept), value.alias(output))
-
-
 def predict_with(
     points: DataFrame, breaks: np.ndarray, coefficients: np.ndarray, output: str = "fitted"
 ) -> DataFrame:
@@ -68,8 +63,8 @@ def predict_with(
         "_coefficients": constant(coefficients.tolist(), "array<array<double>>"),
         "_mean_y": F.lit(None),
     }
-    located = _find_piece(points.withColumns(curve), len(breaks) - 2)
-    return _evaluate(located, points.columns, coefficients.shape[1] - 1, output)
+    degree, n_knots = coefficients.shape[1] - 1, len(breaks) - 2
+    return _with_value(points.withColumns(curve), degree, n_knots, output)
 
 
 @dataclass(frozen=True)
@@ -80,8 +75,8 @@ class Curves:
     which is ``lo`` or a knot. The end pieces continue outward. A curve that could not be fitted has
     null coefficients and predicts nothing. ``mean_y`` is the mean training response.
 
-    A curve with very many knots is ``segmented`` over several rows, each of which says with which
-    ``first_piece`` it starts. ``degree`` and ``max_knots`` are upper limits over the whole table.
+    A curve with very many knots is ``segmented`` over several rows, which ``segment`` numbers from
+    0 along the x axis. ``degree`` and ``max_knots`` are upper limits over the whole table.
     """
 
     table: DataFrame
@@ -107,21 +102,17 @@ class Curves:
     def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> Self:
         """Read the model table that ``save`` wrote last."""
         table = read_published(spark, path)
-        limits = table.agg(F.max("degree"), F.max(F.array_size("knots")), F.max("first_piece"))
-        degree, max_knots, last_start = limits.first()
-        return cls(table, by, degree or 0, max_knots, segmented=bool(last_start))
+        limits = table.agg(F.max("degree"), F.max(F.array_size("knots")), F.max("segment"))
+        degree, max_knots, last_segment = limits.first()
+        return cls(table, by, degree or 0, max_knots, segmented=bool(last_segment))
 
     def pieces(self) -> DataFrame:
-        """One row per piece: the model's columns, ``piece_no``, ``x_from``, ``x_to``, ``terms``."""
+        """One row per piece: its ``piece_no`` in the segment, ``x_from``, ``x_to``, ``terms``."""
         return (
-            self.table.select("*", F.posexplode("coefficients").alias("_index", "terms"))
-            .selectExpr(
-                "*",
-                "first_piece + _index AS piece_no",
-                "nvl(get(knots, _index - 1), lo) AS x_from",
-                "nvl(get(knots, _index), hi) AS x_to",
-            )
-            .drop("_index", "knots", "coefficients", "first_piece")
+            self.table.select("*", F.posexplode("coefficients").alias("piece_no", "terms"))
+            .withColumn("x_from", F.expr("nvl(get(knots, piece_no - 1), lo)"))
+            .withColumn("x_to", F.expr("nvl(get(knots, piece_no), hi)"))
+            .drop("knots", "coefficients")
         )
 
     def predict(self, points: DataFrame, output: str = "fitted") -> DataFrame:
@@ -130,20 +121,18 @@ class Curves:
         Should a fitted curve be undefined at a finite x, the mean training response stands in.
         """
         if self.segmented:
-            located = self._find_piece_in_segments(points)
+            joined = self._join_segments(points)
         else:
-            curves = self.table.selectExpr(*self.by, *_CURVE)
-            located = _find_piece(attach_stored(points, curves, self.by), self.max_knots)
-        return _evaluate(located, points.columns, self.degree, output)
+            joined = attach_stored(points, self.table.selectExpr(*self.by, *_CURVE), self.by)
+        return _with_value(joined, self.degree, self.max_knots, output)
 
     def at(self, values: Column) -> DataFrame:
         """Each curve at an array of values that may depend on its row: ``x`` and ``fitted``."""
         if self.segmented:
-            starts = self.table.where("first_piece = 0")
+            starts = self.table.where("segment = 0")
             return self.predict(starts.select(*self.by, F.explode(values).alias("x")))
         points = self.table.withColumn("x", F.explode(values)).selectExpr(*self.by, "x", *_CURVE)
-        located = _find_piece(points, self.max_knots)
-        return _evaluate(located, [*self.by, "x"], self.degree, "fitted")
+        return _with_value(points, self.degree, self.max_knots, "fitted")
 
     def on_grid(self, size: int = GRID_SIZE) -> DataFrame:
         """Each curve on the grid over its own range: ``grid_no``, ``x`` and ``fitted``."""
@@ -151,15 +140,12 @@ class Curves:
             ends = self.table.select(*self.by, F.explode(F.array("lo", "hi")).alias("x"))
             return self.predict(grid_over(ends, self.by, size))
         points = with_grid(self.table.selectExpr(*self.by, "lo", "hi", *_CURVE), size)
-        located = _find_piece(points, self.max_knots)
-        return _evaluate(located, [*self.by, "grid_no", "x"], self.degree, "fitted")
-
-    def _find_piece_in_segments(self, points: DataFrame) -> DataFrame:
-        """An as-of join: a point's piece number is the count of knots at or below it."""
-        pieces = self.pieces().selectExpr(
-            *self.by, "piece_no", "terms AS _terms", "x_from AS _from", "mean_y AS _mean_y"
-        )
-        knots = pieces.where("piece_no > 0").selectExpr(*self.by, "_from AS x", "1 AS amount")
-        numbers = amount_up_to(points, knots, self.by).withColumnRenamed("amount", "piece_no")
-        found = lookup(materialize(numbers), pieces, [*self.by, "piece_no"]).drop("piece_no")
-        return lookup(points, materialize(found), [*self.by, "x"])
+        return _with_value(points, self.degree, self.max_knots, "fitted")
+
+    def _join_segments(self, points: DataFrame) -> DataFrame:
+        """An as-of join: a point's segment number is the count of segment borders up to it."""
+        borders = self.table.where("segment > 0").selectExpr(*self.by, "lo AS x", "1 AS amount")
+        numbers = amount_up_to(points, borders, self.by).withColumnRenamed("amount", "_segment")
+        numbered = attach(points, numbers, [*self.by, "x"])
+        segments = self.table.selectExpr(*self.by, "segment AS _segment", *_CURVE)
+        return lookup(numbered, segments, [*self.by, "_segment"]).drop("_segment")

@@ -202,5 +202,5 @@ def fit_adaptive_splines(
     )
     outputs = "knots array<double>, coefficients array<array<double>>, rss double, budget double"
     fits = solve_rows(meshes, _insert_knots, ["mesh", "parts", "allowed", "mean"], outputs)
-    table = fits.selectExpr("*", "3 AS degree", "0L AS first_piece", "size(knots) AS n_knots")
+    table = fits.selectExpr("*", "3 AS degree", "0L AS segment", "size(knots) AS n_knots")
     return Curves(materialize(table), by)

@@ -178,7 +178,7 @@ class LeastSquares:
         if "knots" not in systems.columns:
             systems = systems.withColumn("knots", even_knots("lo", "hi", "k"))
         design = F.concat(F.array("degree", "mean_y", "lo"), "knots", F.array("hi"))
-        systems = systems.withColumns({"design": design, "first_piece": F.expr("0L")})
+        systems = systems.withColumns({"design": design, "segment": F.lit(0).cast("bigint")})
         each = trials.each if trials else [Trial(0, train=[0])]
         solver = partial(_solve_batch, trials=each, penalty=self.penalty, leverage=self.leverage)
         models = solve_batches(systems, solver, ["design", "parts"], _FITS)

@@ -23,6 +23,8 @@ from sparkcurves.workspace import materialize
 
 # Crowded stretches are summarised once a group has more cells than this.
 MAX_DIRECT_CELLS = 512
+# Beyond this many points, their fits in crowded stretches are interpolated as well.
+MAX_DIRECT_POINTS = 150_000
 
 # In its three tiles, a source takes at most this many times the bytes of its group's summary row.
 _SOURCE_BYTES_FACTOR = 11
@@ -33,18 +35,15 @@ def bandwidths(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*by).agg(silverman("x", "n").alias("h"))
 
 
-def _fit_summarized(points: DataFrame, fitter: PointFitter) -> DataFrame:
+def _interpolate_or_fit(points: DataFrame, summary: DataFrame, fitter: PointFitter) -> DataFrame:
     """Add the fits to points, interpolating where that is safe and fitting the others."""
     by, keys = fitter.by, [*fitter.by, "x"]
     columns = ["kernel_mass", *[f"fit{degree}" for degree in range(fitter.degree + 1)]]
-    summary = materialize(with_proxies(fitter.exact, by))
-    sources = summary.select(*fitter.exact.columns)
-
     nodes = summary.where("node IS NOT NULL").withColumnRenamed("at", "x")
-    node_fits, n_bytes = fitter.fit(nodes, sources)
+    node_fits, n_bytes = fitter.fit(nodes, summary)
     smooth = interpolate(points, lookup(nodes, node_fits, keys, n_bytes=n_bytes), by, columns)
 
-    own_fits, n_bytes = fitter.fit(smooth.where("NOT interpolated"), sources)
+    own_fits, n_bytes = fitter.fit(smooth.where("NOT interpolated"), summary)
     own_fits = own_fits.select(*keys, F.struct(*columns).alias("own"))
     return (
         lookup(smooth, own_fits, keys, traffic=points, n_bytes=n_bytes)
@@ -53,8 +52,17 @@ def _fit_summarized(points: DataFrame, fitter: PointFitter) -> DataFrame:
     )
 
 
+def _fit_summarized(points: DataFrame, fitter: PointFitter) -> DataFrame:
+    """Add the fits to points, with proxies in place of the cells of crowded stretches."""
+    summary = materialize(with_proxies(fitter.exact, fitter.by))
+    if points.count() > MAX_DIRECT_POINTS:
+        return _interpolate_or_fit(points, summary, fitter)
+    fits, n_bytes = fitter.fit(points, summary)
+    return lookup(points, fits.drop("n_support"), [*fitter.by, "x"], n_bytes=n_bytes)
+
+
 def _count_support(points: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``n_support`` as the difference of two running counts, one at each end of the reach."""
+    """``n_support`` per distinct x: the difference of the running counts at the ends of reach."""
     x, reach = F.col("x"), F.col("h") * REACH
     distinct = points.where(is_finite("x")).select(*by, "x", "h").distinct()
     edges = materialize(distinct.withColumns({"lower": x - reach, "upper": x + reach}))
@@ -63,7 +71,7 @@ def _count_support(points: DataFrame, cells: DataFrame, by: Sequence[str]) -> Da
     for edge in ("lower", "upper"):
         at_edge = counts.withColumnsRenamed({"x": edge, "amount": f"n_{edge}"})
         edges = join_groups(edges, at_edge, [*by, edge])
-    return attach(points, edges.selectExpr(*by, "x", "n_upper - n_lower AS n_support"), [*by, "x"])
+    return edges.selectExpr(*by, "x", "n_upper - n_lower AS n_support")
 
 
 def local_fits(
@@ -107,8 +115,9 @@ def local_fits(
         fits, n_bytes = fitter.fit(placed, exact, sources_bytes)
         fitted = lookup(points, fits, [*by, "x"], n_bytes=n_bytes)
     else:
-        counted = _count_support(placed, cells, by) if count_support else placed
-        fitted = _fit_summarized(counted, fitter).drop("h")
+        fitted = _fit_summarized(placed, fitter).drop("h")
+        if count_support:
+            fitted = attach(fitted, _count_support(placed, cells, by), [*by, "x"])
     return fitted.fillna({"n_support": 0}) if count_support else fitted.drop("n_support")
 
 

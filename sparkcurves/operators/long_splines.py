@@ -118,7 +118,7 @@ def _settle_ends(links: DataFrame, keys: Sequence[str], count: int, rule: Rule)
 def fit_in_blocks(
     points: DataFrame, groups: DataFrame, keys: Sequence[str], rule: Rule
 ) -> DataFrame:
-    """The ``SEGMENT_COLUMNS`` and ``first_piece`` of every block of the given groups.
+    """One ``segment``, with the ``SEGMENT_COLUMNS``, for every block of the given groups.
 
     ``points`` have a ``point`` of ``[x, weight, y]``, and ``groups`` their ``goal``, the ``width``
     of their range and their total ``weight``.
@@ -145,7 +145,4 @@ def fit_in_blocks(
 
     finish = partial(_finish_block, rule)
     segments = solve_rows(with_settled_ends(search), finish, inputs, SEGMENT_COLUMNS)
-    # A natural spline opens with one more piece, its straight continuation to the left.
-    start_piece = F.col("block") * BLOCK_POINTS + int(rule.roughness == "curvature")
-    first_piece = F.when(F.col("block") == 0, 0).otherwise(start_piece)
-    return segments.withColumn("first_piece", first_piece).drop("block")
+    return segments.withColumnRenamed("block", "segment")

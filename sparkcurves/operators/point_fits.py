@@ -93,7 +93,8 @@ class PointFitter:
         """
         distinct = points.where(is_finite("x")).select(*self.by, "x", "h").distinct()
         asked = spread(distinct, *self.by, "x").withColumn("anchor", F.col("x"))
-        fits = materialize(self._solve(self._pairs(asked, sources, n_bytes)))
+        pairs = self._pairs(asked, sources.select(*self.exact.columns), n_bytes)
+        fits = materialize(self._solve(pairs))
         n_delicate, size = fits.agg(F.count_if(~F.col("sound")), F.sum(row_bytes(fits))).first()
         if n_delicate:
             fits = self._redo_delicate(fits)

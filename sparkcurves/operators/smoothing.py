@@ -104,7 +104,7 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
         "element_at(breaks, -1) AS hi",
         "slice(breaks, 2, size(breaks) - 2) AS knots",
         "coefficients",
-        "first_piece",
+        "segment",
         "mean_y",
         "penalty",
     )
@@ -126,7 +126,7 @@ def _solve_whole(rule: Rule, points: np.ndarray, goal: float) -> Segment:
 
 def _fit_whole(points: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
     gathered = gather_points(points, keys, carry=["goal", "mean_y"])
-    gathered = gathered.withColumn("first_piece", F.lit(0).cast("bigint"))
+    gathered = gathered.withColumn("segment", F.lit(0).cast("bigint"))
     return solve_rows(gathered, partial(_solve_whole, rule), ["points", "goal"], SEGMENT_COLUMNS)
 
 
@@ -139,7 +139,7 @@ def _cubics_within_budget(points: DataFrame, groups: DataFrame, keys: list[str])
         .selectExpr(
             *keys,
             "mean_y",
-            "first_piece",
+            "segment",
             "array(lo, hi) AS breaks",
             "coefficients",
             "double(NULL) AS penalty",

@@ -49,7 +49,7 @@ def smoothing_spline_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialize(to_cells(_cars(spark, data_dir), BY_MAKER))
     splines = fit_budgeted_splines(cells, BY_MAKER)
     regime = F.when(F.col("penalty").isNull(), "cubic").otherwise("spline")
-    regimes = splines.table.where("first_piece = 0").select("maker", regime.alias("regime"))
+    regimes = splines.table.where("segment = 0").select("maker", regime.alias("regime"))
     return (
         lookup(splines.predict(cells), regimes, BY_MAKER, traffic=cells)
         .fillna({"regime": "too_few"})

@@ -64,7 +64,7 @@ def train_test_split(
     cars = with_split(car_observations(spark, data_dir))
     cars = cars.selectExpr("id AS car_id", "x AS horsepower", "y AS mpg", "split")
     stored = publish(cars, f"{folder}/cars", partition_by="split")
-    sizes = dict(stored.groupBy("split").count().collect())
+    sizes = dict(publish(stored.groupBy("split").count(), f"{folder}/split_sizes").collect())
     log.info("%d cars train and %d test", sizes.get("train", 0), sizes.get("test", 0))
     return stored
 

@@ -66,7 +66,7 @@ def penalized_spline_target_df(spark: SparkSession, data_dir: str) -> DataFrame:
     splines = fit_splines_with_df(candidates, F.col("target_df"), ["target_df"])
     return (
         for_each(spark.range(1), "target_df", TARGET_DEGREES_OF_FREEDOM)
-        .join(splines.table.where("first_piece = 0"), "target_df", "left")
+        .join(splines.table.where("segment = 0"), "target_df", "left")
         .join(mean_squared_error(splines.predict(candidates), ["target_df"]), "target_df", "left")
         .selectExpr("target_df", "penalty", "mse AS train_mse")
     )

@@ -37,13 +37,8 @@ class KeyedTable:
             return None
         rows = self.spark.read.parquet(folders[0])
         if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            changes = (
-                self.spark.read.schema(rows.schema)
-                .parquet(*folders[1:])
-                .withColumn("_age", F.row_number().over(newest_first))
-            )
-            rows = self._apply(rows, changes.where("_age = 1").drop("_age"))
+            changes = self.spark.read.schema(rows.schema).parquet(*folders[1:])
+            rows = self._apply(rows, self._newest(changes) if len(folders) > 2 else changes)
         return rows.drop("_version", "_deleted")
 
     def upsert(
@@ -63,6 +58,10 @@ class KeyedTable:
         stamped = changes.withColumn("_version", F.lit(version).cast("bigint"))
         publish(stamped, f"{self.path}/{version:012d}-{kind}")
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_groups(snapshot, changes.select(*self.keys), self.keys, "anti")
         return untouched.unionByName(changes.where("NOT _deleted"))

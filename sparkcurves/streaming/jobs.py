@@ -5,7 +5,7 @@ counts however late it comes, so the result does not depend on arrival order or
 ``interval`` is as in ``sinks``, and ``inbox`` names the folder to watch if it is not the table's.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from sparkcurves.functions.numeric import finite_or_null
 from sparkcurves.operators import functional
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import with_fixed_design
-from sparkcurves.operators.joins import attach, for_each
+from sparkcurves.operators.joins import attach, fits_broadcast, for_each
 from sparkcurves.operators.least_squares import LeastSquares, fit_spline
 from sparkcurves.operators.observations import as_single_cells, to_observations
 from sparkcurves.operators.quadratic import fit_quadratics
@@ -27,7 +27,7 @@ from sparkcurves.sources.publishing import finished_editions
 from sparkcurves.sources.tables import CAR_EXPORT, car_observations, read_table, table_path
 from sparkcurves.streaming import sinks
 from sparkcurves.streaming.deduplication import drop_copies
-from sparkcurves.workspace import output_folder
+from sparkcurves.workspace import materialize, output_folder
 
 # A stream's range is not known in advance, so its spline has fixed ends and knots, in horsepower.
 STREAM_BREAKS = (50, 100, 150, 200, 250, 300)
@@ -61,14 +61,13 @@ def _usable_cars(cars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _keep_smooths_current(
-    samples: DataFrame, key: str, grid: range, bandwidth: float, folder: str, interval: str | None
+    samples: DataFrame,
+    key: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    folder: str,
+    interval: str | None,
 ) -> DataFrame:
-    """Add each batch's new samples to the stored kernel sums of their group, and smooth anew."""
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        gathered = functional.gather_groups(batch, [key])
-        return functional.smooth_on_grid(gathered, [key], grid, bandwidth)
-
+    """Add the kernel sums of each batch's new samples to their group's, and smooth anew."""
     smooths = sinks.accumulate(
         drop_copies(to_observations(samples, "sample_id", "t", "reading", [key]), "id"),
         folder,
@@ -171,13 +170,21 @@ def stream_error_monitor(
         "n_scored": F.count("error"),
         "squared_error": F.expr("sum(error * error)"),
     }
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        # A small batch picks out its own cars, so that the whole table is not shuffled for it.
+        asked, known = batch.select("car_id"), cars.select("car_id", "mpg")
+        if fits_broadcast(asked):
+            known = materialize(known.join(F.broadcast(asked), "car_id", "semi"))
+        return with_errors(batch, known).groupBy(*keys).agg(*aliased(sums))
+
     estimates = _arrivals(spark, data_dir, inbox, "mpg_estimates")
     dated = estimates.withColumn("estimate_day", F.to_date("estimated_at")).drop("estimated_at")
     scores = sinks.accumulate(
         drop_copies(dated, "estimate_id"),
         f"{folder}/daily_scores",
         keys,
-        summarize=lambda batch: with_errors(batch, cars).groupBy(*keys).agg(*aliased(sums)),
+        summarize=summarize,
         merge={name: F.sum(name) for name in sums},
         results={"mse": F.try_divide("squared_error", "n_scored")},
         interval=interval,
@@ -193,9 +200,14 @@ def stream_unit_curves(
     inbox: str | None = None,
 ) -> DataFrame:
     """Keep each unit's curve current at five-minute steps, rewriting only those with news."""
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        gathered = functional.gather_groups(batch, ["unit_id"])
+        return functional.smooth_on_grid(gathered, ["unit_id"], FIVE_MINUTES, UNIT_BANDWIDTH)
+
     folder = f"{output_folder(spark, output_dir, 'stream_unit_curves')}/unit_curves"
     samples = _arrivals(spark, data_dir, inbox, "curve_samples")
-    return _keep_smooths_current(samples, "unit_id", FIVE_MINUTES, UNIT_BANDWIDTH, folder, interval)
+    return _keep_smooths_current(samples, "unit_id", summarize, folder, interval)
 
 
 def stream_pooled_mean(
@@ -206,8 +218,12 @@ def stream_pooled_mean(
     inbox: str | None = None,
 ) -> DataFrame:
     """Maintain each day's pooled mean function, revising past days when late samples arrive."""
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return functional.smooth_on_grid(batch, ["sample_day"], MINUTES, POOLED_BANDWIDTH)
+
     folder = f"{output_folder(spark, output_dir, 'stream_pooled_mean')}/daily_means"
     samples = _arrivals(spark, data_dir, inbox, "curve_samples")
     dated = samples.withColumn("sample_day", F.to_date("sampled_at"))
-    means = _keep_smooths_current(dated, "sample_day", MINUTES, POOLED_BANDWIDTH, folder, interval)
+    means = _keep_smooths_current(dated, "sample_day", summarize, folder, interval)
     return means.withColumnRenamed("smooth", "mean_curve")

@@ -4,6 +4,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from sparkcurves.operators import local
 from tests.support import odd_tables
 from tests.support.brute_force import usable
 from tests.support.sessions import local_session, setting
@@ -49,8 +50,9 @@ def samples(table) -> pd.DataFrame:
 
 
 @pytest.fixture
-def at_scale(spark):
+def at_scale(spark, monkeypatch):
     """Take the routes of large data: nothing counts as small, and no tasks are merged."""
+    monkeypatch.setattr(local, "MAX_DIRECT_POINTS", 0)
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),

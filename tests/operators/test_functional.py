@@ -56,7 +56,9 @@ def test_denoising_holds_in_units_of_any_size(spark, at_scale, uneven_units):
     assert_rows(denoised, pd.concat(expected), "id", rtol=1e-6)
 
 
-def test_leave_one_out_errors_hold_in_units_of_any_size(spark, uneven_units):
+@pytest.mark.parametrize("routes", ["spark", "at_scale"])
+def test_leave_one_out_errors_hold_in_units_of_any_size(spark, request, uneven_units, routes):
+    request.getfixturevalue(routes)
     expected = [
         (unit, bandwidth, len(own), brute.leave_one_out_error(own, bandwidth))
         for unit, own in uneven_units.groupby("unit")

@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkcurves.session import session_builder
 
+# Tests run many tiny jobs, for which a quick start matters more than optimised machine code.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xmn512m",
+)
+
 
 def local_session(scratch: Path) -> SparkSession:
     session = (
@@ -15,7 +24,8 @@ def local_session(scratch: Path) -> SparkSession:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
+        .config("spark.buffer.pageSize", "4m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
