@@ -90,6 +90,7 @@ def _search_near_cuts(keyed: DataFrame, shuffles: Sequence[Shuffle], margin: flo
     for shuffle in shuffles:
         name = shuffle.purpose
         ranked = _ranked(counts, name, in_slices=kept > MAX_WINDOW_DIGESTS)
+        # Only the rows of run 0 keep their count, and with it a place in the next shuffle.
         counts = ranked.withColumns(
             {
                 f"{name}_from": F.col("n_before"),

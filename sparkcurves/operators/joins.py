@@ -17,8 +17,10 @@ MAX_CONSTANT_ROWS = 256
 # A key is not worth splitting below this many rows per task.
 MIN_LANE_ROWS = 5_000
 
+# For each shuffle partition: the hash buckets that keys are counted in, and the lanes it can take.
 _BUCKETS_PER_TASK = 32
 _LANES_PER_TASK = 4
+# Floating-point columns that are always read from the input or from a stored table.
 _POSITION_COLUMNS = ("x", "at")
 
 
@@ -54,7 +56,9 @@ class Lanes:
 
     def __init__(self, rows: DataFrame, by: Sequence[str]):
         tasks = shuffle_partitions(rows.sparkSession)
-        bucket = F.pmod(F.hash(*by), tasks * _BUCKETS_PER_TASK)
+        # Equal keys must hash alike on both sides of a join, also where one is the wider type.
+        keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in by]
+        bucket = F.pmod(F.hash(*keys), tasks * _BUCKETS_PER_TASK)
         sizes = dict(rows.groupBy(bucket).count().collect())
         lane_rows = max(sum(sizes.values()) / (tasks * _LANES_PER_TASK), MIN_LANE_ROWS)
         counts = [1] * (tasks * _BUCKETS_PER_TASK)

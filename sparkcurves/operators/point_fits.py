@@ -71,6 +71,7 @@ class StoredFits(NamedTuple):
 
 
 def _tile(rows: DataFrame) -> Column:
+    """The tile of a point, which lies at ``x``, or of a source, which lies at ``at``."""
     return F.rint(F.try_divide("x" if "x" in rows.columns else "at", F.col("h") * _TILE))
 
 

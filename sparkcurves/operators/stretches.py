@@ -11,7 +11,8 @@ Darve, *The black-box fast multipole method*, 2009). That is used in both direct
 *Sources* are rows with a position ``at``, a ``mass`` of observations, the ``total`` of their
 responses, and the group's bandwidth ``h``. Three more columns are 0 except in proxies: ``proxied``,
 the true mass that a proxy answers for; ``radius``, half the span of its cells in bandwidths; and
-``blur``, its error relative to the kernel's smallest weight.
+``blur``, a bound on its error relative to the kernel's smallest weight, which falls steeply with
+the radius.
 """
 
 from collections.abc import Sequence
@@ -27,10 +28,11 @@ from sparkcurves.functions.numeric import power_product
 from sparkcurves.operators.joins import lookup
 from sparkcurves.workspace import materialize
 
-# A stretch's width in bandwidths. With more cells than the second number, it is crowded.
+# A stretch's width in bandwidths, and the number of nodes that summarise it.
 WIDTH = 2.0
-MAX_STRETCH_CELLS = 32
 NODES = 16
+# A stretch is crowded, and worth summarising, if it has more cells than this.
+MAX_STRETCH_CELLS = 2 * NODES
 
 _POSITIONS = chebyshev.chebpts1(NODES)
 # From the values at the nodes to the coefficients of the polynomial through them ...

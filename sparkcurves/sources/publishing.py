@@ -8,7 +8,7 @@ kept is up to whoever owns the folder.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkcurves.errors import SourceError
@@ -53,10 +53,14 @@ def _next_edition(spark: SparkSession, path: str) -> str:
     return f"{path}/v{last + 1:06d}"
 
 
+def _writer(table: DataFrame) -> DataFrameWriter:
+    return table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def publish(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table that replaces any earlier one, and return the stored copy."""
     edition = _next_edition(table.sparkSession, path)
-    table.write.parquet(edition, partitionBy=partition_by)
+    _writer(table).parquet(edition, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(edition)
 
 
@@ -67,7 +71,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_csv(table: DataFrame, path: str) -> DataFrame:
     """As ``publish``, in CSV. Null is an empty field, and empty text a pair of quotes."""
-    table.write.csv(_next_edition(table.sparkSession, path), **_CSV_DIALECT)
+    _writer(table).csv(_next_edition(table.sparkSession, path), **_CSV_DIALECT)
     return read_published_csv(table.sparkSession, path, table.schema)
 
 

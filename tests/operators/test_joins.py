@@ -30,6 +30,12 @@ def test_lookup_gives_the_same_rows_broadcast_or_salted(spark, skewed, threshold
         assert_rows(joined, skewed.merge(table, how="left"), "id")
 
 
+def test_a_salted_lookup_matches_keys_of_different_widths(spark, at_scale):
+    rows = spark.range(30_000).selectExpr("id", "int(id % 2) AS key")
+    table = spark.range(2).selectExpr("id AS key", "id + 10 AS value")
+    assert lookup(rows, table, ["key"]).where("value = key + 10").count() == 30_000
+
+
 def test_lanes_split_hot_keys_evenly_and_leave_the_others_whole(spark, skewed):
     rows = to_spark(spark, skewed)
     lanes = fetch(rows.groupBy("key", Lanes(rows, ["key"]).pick("id")).count())

@@ -6,6 +6,7 @@ from sparkcurves.errors import SourceError
 from sparkcurves.sources import keyed_table
 from sparkcurves.sources.keyed_table import KeyedTable
 from sparkcurves.sources.publishing import publish, publish_csv, read_published
+from tests.support.sessions import setting
 
 
 def entries(spark, **values):
@@ -30,6 +31,12 @@ def test_a_failed_run_leaves_the_earlier_table_in_force(spark, tmp_path):
     assert read_published(spark, str(tmp_path)).count() == 4
 
 
+def test_editions_are_marked_finished_whatever_the_cluster_default(spark, tmp_path):
+    with setting(spark, "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"):
+        publish(spark.range(3), str(tmp_path))
+    assert read_published(spark, str(tmp_path)).count() == 3
+
+
 def test_reading_what_was_never_published_fails_clearly(spark, tmp_path):
     with pytest.raises(SourceError, match="nothing has been published"):
         read_published(spark, str(tmp_path))
