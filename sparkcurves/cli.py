@@ -74,7 +74,10 @@ def _run(options: argparse.Namespace) -> DataFrame:
     offered = {"output_dir": options.output, "interval": options.interval}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     result = job(spark, options.data, **taken)
-    return publish(result, f"{options.output}/result") if options.output else result
+    # A stream's result is its stored table, which needs no second copy.
+    if options.output and job.__module__ != streaming_jobs.__name__:
+        return publish(result, f"{options.output}/result")
+    return result
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
