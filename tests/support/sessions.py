@@ -8,14 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkcurves.session import session_builder
 
-# Tests run many tiny jobs, for which a quick start matters more than optimised machine code.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-    "-XX:+UseTransparentHugePages",
-    "-Xmn512m",
-)
+# Many tiny jobs generate much code and keep little data.
+JVM_OPTIONS = ("-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xmn512m")
 
 
 def local_session(scratch: Path) -> SparkSession:
