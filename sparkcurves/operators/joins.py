@@ -101,12 +101,12 @@ def fits_broadcast(table: DataFrame, n_bytes: int | None = None) -> bool:
     return (n_bytes or 0) <= limit
 
 
-def _identifying_columns(rows: DataFrame) -> list[str]:
+def _identifying_columns(rows: DataFrame, by: Sequence[str]) -> list[str]:
     """Ids, labels and positions. Computed floats could round another way in a retried task."""
     return [
         quoted(name)
         for name, kind in rows.dtypes
-        if name in _POSITION_COLUMNS or not re.search("double|float|map", kind)
+        if name not in by and (name in _POSITION_COLUMNS or not re.search("double|float|map", kind))
     ]
 
 
@@ -118,6 +118,7 @@ def lookup(
     where: Column | None = None,
     traffic: DataFrame | None = None,
     n_bytes: int | None = None,
+    salt: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join to a table that grows with the data: broadcast if measured small, else salted.
 
@@ -129,22 +130,33 @@ def lookup(
         where: A further join condition.
         traffic: Rows with the same keys as ``rows`` that are cheaper to scan for hot keys.
         n_bytes: An upper limit on the table's size, if the caller has already measured one.
+        salt: Columns that tell a key's rows apart; by default its ids, labels and positions. Rows
+            that have none are left to adaptive execution to split.
     """
+    if salt is not None and set(salt) <= set(by):
+        raise ValueError("a salt made of the keys alone cannot split a key")
     if fits_broadcast(table, n_bytes):
         return join_groups(rows, F.broadcast(table), by, how, where)
+    salt = salt or _identifying_columns(rows, by)
+    if not salt:
+        return join_groups(rows, table, by, how, where)
     lanes = Lanes(rows if traffic is None else traffic, by)
-    salted = rows.withColumn("lane", lanes.pick(*by, *_identifying_columns(rows)))
+    salted = rows.withColumn("lane", lanes.pick(*by, *salt))
     copies = table.withColumn("lane", lanes.each())
     return join_groups(salted, copies, [*by, "lane"], how, where).drop("lane")
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach(
+    rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), salt: Sequence[str] | None = None
+) -> DataFrame:
     """Give each row the columns of its group's rows in ``summary``, or nulls if there are none.
 
     The summary is computed right away, and once. Without keys it belongs to every row, like an
-    overall mean or a list of candidate models.
+    overall mean or a list of candidate models. ``salt`` is as in ``lookup``.
     """
-    return attach_stored(rows, materialize(summary) if by else summary, by)
+    if by:
+        return lookup(rows, materialize(summary), by, salt=salt)
+    return attach_stored(rows, summary)
 
 
 def attach_stored(
