@@ -74,11 +74,14 @@ def remove_boilerplate(
     text: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_as: str | None = "n_removed_lines",
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """Drop from every page the lines that ``find_boilerplate`` names, with the same arguments.
 
-    Every row is returned with its other lines unchanged and in order, and with ``n_removed_lines``
-    added or replaced. A null text stays null, and a page of nothing but boilerplate becomes empty.
+    Every row keeps its other lines, unchanged and in order, and its other columns. The number of
+    lines removed is added, or replaced, under the name ``count_as`` if there is one. A null text
+    stays null. A page of nothing but boilerplate becomes empty, or goes with ``drop_emptied``.
 
     A host has fewer boilerplate lines than its mean lines per page over ``max_ratio``, however many
     pages it has, so they fit one row. While these rows are small in all, no text is shuffled.
@@ -88,19 +91,18 @@ def remove_boilerplate(
     by_host = materialize(found.groupBy("host").agg(F.collect_list("line_hash").alias("listed")))
     wrapped = pages.select(_host_column(host), F.struct("*").alias("page"))
     hashable = [f"page.{quoted(name)}" for name, kind in pages.dtypes if "map<" not in kind]
-    own_text = F.col(f"page.{quoted(text)}")
-    cleaned = (
-        lookup(wrapped, by_host, ["host"], salt=hashable)
-        .withColumn("lines", F.split(own_text, "\n"))
-        .withColumn("present", F.array_intersect("listed", F.transform("lines", _line_hash)))
-        .withColumn(
-            "kept",
-            F.when(
-                F.size("present") > 0,
-                F.filter("lines", lambda line: ~F.array_contains("present", _line_hash(line))),
-            ).otherwise(F.col("lines")),
-        )
+    joined = lookup(wrapped, by_host, ["host"], salt=hashable)
+    joined = joined.withColumn("lines", F.split(F.col(f"page.{quoted(text)}"), "\n"))
+    hashes = F.transform("lines", _line_hash)
+    if drop_emptied:
+        joined = joined.where(~F.array_size(F.array_except(hashes, "listed")).eqNullSafe(0))
+
+    others = F.filter("lines", lambda line: ~F.array_contains("present", _line_hash(line)))
+    cleaned = joined.withColumn("present", F.array_intersect("listed", hashes)).withColumn(
+        "kept", F.when(F.array_size("present") > 0, others).otherwise(F.col("lines"))
     )
-    n_removed = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long")
     page = F.col("page").withField(quoted(text), F.array_join("kept", "\n"))
-    return cleaned.select(page.withField("n_removed_lines", n_removed).alias("page")).select("page.*")
+    if count_as:
+        n_removed = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0))
+        page = page.withField(quoted(count_as), n_removed.cast("long"))
+    return cleaned.select(page.alias("page")).select("page.*")

@@ -5,15 +5,19 @@ url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked fo
 ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcurves.llm import bpe, quality
 from sparkcurves.llm.blocks import text_or_empty
 from sparkcurves.llm.boilerplate import remove_boilerplate
+from sparkcurves.llm.extraction import extract_main_text
+from sparkcurves.llm.jaccard import duplicate_groups
+from sparkcurves.llm.neighbours import VectorIndex
 from sparkcurves.llm.packing import pack_documents
 from sparkcurves.llm.shards import write_shards
 from sparkcurves.llm.token_counts import count_tokens
+from sparkcurves.llm.toxicity import DECISION_THRESHOLD, ToxicityModel
 from sparkcurves.llm.vocabulary import Vocabulary
 from sparkcurves.sources.tables import read_table
 from sparkcurves.workspace import materialize, output_folder
@@ -22,6 +26,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = "<|endoftext|>"
 CONTEXT_LIMIT = 1024
+HELD_OUT_EVERY = 5
+QUERY_EVERY = 100
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +96,39 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the lines that recur on over 1% of its source's documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return remove_boilerplate(docs, host="source")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 85% of their four-word shingles."""
+    return duplicate_groups(_texts(spark, data_dir), width=4, threshold=0.85)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_EVERY == 0
+
+
+def fit_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Train on the folder's labels, without the fifth of the documents that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return ToxicityModel.fit(_texts(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    scored = fit_toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for every hundredth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return VectorIndex.build(embeddings).search(queries)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every crawled page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))

@@ -111,6 +111,14 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
     return ledger.withColumns({"kept": policy.accepts(), "policy_version": F.lit(policy.version)})
 
 
+def keep_accepted(
+    docs: DataFrame, policy: Policy = STANDARD_POLICY, text: str = "text"
+) -> DataFrame:
+    """The rows that ``policy`` accepts, with their own columns only, whatever these are called."""
+    wrapped = docs.select(text_or_empty(text).alias("text"), F.struct("*").alias("row"))
+    return build_ledger(wrapped).where(policy.accepts()).select("row.*")
+
+
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
     """What each rule of each policy costs, from one pass over the ledger.
 
