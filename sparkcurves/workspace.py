@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,6 @@ from sparkcurves.errors import WorkspaceError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_TASKS_PER_CORE = 4
-
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point checkpoints at it.
@@ -49,19 +48,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the length of the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows over all cores by ``keys``, ahead of work that outweighs their bytes.
+    """Deal rows by ``keys`` into a shuffle's full number of tasks, and at least one per core.
 
-    Adaptive execution sizes tasks by bytes alone, and would otherwise merge them into very few.
+    It goes ahead of work that outweighs the rows' bytes. Adaptive execution sizes tasks by bytes
+    alone, and would otherwise merge them into very few.
     """
     spark = rows.sparkSession
-    enough = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
-    return rows.repartition(min(shuffle_partitions(spark), enough), *keys)
+    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
