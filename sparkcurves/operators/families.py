@@ -85,15 +85,20 @@ def _summary_figures() -> list[Column]:
     ]
 
 
-def _box_figures() -> list[Column]:
-    """Aggregates that finish a box plot from scores that carry their group's quartiles."""
+def _outlier_side() -> Column:
+    """'low' or 'high' for a score beyond the fences of the quartiles that it carries, else null."""
     mse, q1, q3 = F.col("mse"), F.col("q1"), F.col("q3")
-    too_low, too_high = mse < q1 - (q3 - q1) * FENCE, mse > q3 + (q3 - q1) * FENCE
+    reach = (q3 - q1) * FENCE
+    return F.when(mse < q1 - reach, "low").when(mse > q3 + reach, "high")
+
+
+def _box_figures() -> list[Column]:
+    """Aggregates that finish a box plot from scores with their group's quartiles and a ``side``."""
     return [
         *[F.max(name).alias(name) for name in QUARTILES],
-        F.min(F.least(F.when(~too_low, mse), q1)).alias("whisker_lo"),
-        F.max(F.greatest(F.when(~too_high, mse), q3)).alias("whisker_hi"),
-        F.count_if(too_low | too_high).alias("n_outliers"),
+        F.expr("min(least(IF(side = 'low', NULL, mse), q1)) AS whisker_lo"),
+        F.expr("max(greatest(IF(side = 'high', NULL, mse), q3)) AS whisker_hi"),
+        F.count("side").alias("n_outliers"),
     ]
 
 
@@ -142,25 +147,40 @@ def paired_differences(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFr
     )
 
 
+def against_quartiles(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``rep``'s score per family, with the family's exact quartiles, however many there are.
+
+    ``side`` is 'low' or 'high' for the outliers that a box plot draws as single points.
+    """
+    keys = [*by, "family"]
+    scores = stack_families(materialize(repetitions), [*by, "rep"]).where("mse IS NOT NULL")
+    quartiles = exact_quantiles(scores, "mse", QUARTILES, keys)
+    return attach(scores, quartiles, keys, salt=["rep"]).withColumn("side", _outlier_side())
+
+
+def boxes_of(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``box_figures`` of scores that are already set ``against_quartiles``."""
+    return scores.groupBy(*by, "family").agg(F.count("mse").alias("n_reps"), *_box_figures())
+
+
 def box_figures(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, whiskers and outlier count of each family that has scores, however many."""
-    keys = [*by, "family"]
-    scores = stack_families(materialize(repetitions), by).where("mse IS NOT NULL")
-    boxed = attach(scores, exact_quantiles(scores, "mse", QUARTILES, keys), keys)
-    return boxed.groupBy(*keys).agg(F.count("mse").alias("n_reps"), *_box_figures())
+    return boxes_of(against_quartiles(repetitions, by), by)
 
 
 def verdict(repetitions: DataFrame) -> DataFrame:
-    """Summary, box figures and ``is_best`` of each family, for the repetitions of one study.
+    """Summary, box figures, ``outliers`` and ``is_best`` of each family, for one study.
 
-    Their number is a parameter of the study, so one task can hold them for ``percentile``.
+    The repetitions' number is a parameter of the study, so one task can hold them all.
     """
     family = Window.partitionBy("family")
     quartiles = {name: F.percentile("mse", level).over(family) for name, level in QUARTILES.items()}
+    outliers = F.expr("sort_array(collect_list(nvl2(side, mse, NULL))) AS outliers")
     figures = (
         stack_families(repetitions)
         .withColumns(quartiles)
+        .withColumn("side", _outlier_side())
         .groupBy("family")
-        .agg(*_summary_figures(), *_box_figures())
+        .agg(*_summary_figures(), *_box_figures(), outliers)
     )
     return mark_best(figures, "mean_mse", [listed_order("family", list(FAMILIES))])

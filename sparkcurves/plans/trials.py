@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkcurves.operators import families
+from sparkcurves.sources.publishing import publish
 from sparkcurves.sources.tables import read_table
+from sparkcurves.workspace import output_folder
 
 STUDY = ("study_id",)
 REPETITION = ("study_id", "rep")
@@ -34,6 +36,15 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.box_figures(family_scores(spark, data_dir), STUDY)
 
 
+def box_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all that the box plots of the logged studies need, and list their single points."""
+    folder = output_folder(spark, output_dir, "box_outliers")
+    scores = families.against_quartiles(family_scores(spark, data_dir), STUDY)
+    publish(families.boxes_of(scores, STUDY), f"{folder}/boxes")
+    outliers = scores.where("side IS NOT NULL").select(*STUDY, "family", "rep", "mse", "side")
+    return publish(outliers, f"{folder}/outliers")
+
+
 def paired_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare families split by split in every logged study, to tell a steady lead from noise."""
     return families.paired_differences(family_scores(spark, data_dir), STUDY)

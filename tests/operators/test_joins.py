@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkcurves.operators import joins
+from sparkcurves.operators.families import against_quartiles
 from sparkcurves.operators.joins import Lanes, attach, fits_broadcast, lookup
 from sparkcurves.operators.ordering import amount_up_to, exact_quantiles, with_position
+from sparkcurves.workspace import spread
 from tests.support import brute_force as brute
 from tests.support.frames import assert_rows, fetch, to_spark
 from tests.support.sessions import physical_plan, setting
@@ -43,6 +45,24 @@ def test_lanes_split_hot_keys_evenly_and_leave_the_others_whole(spark, skewed):
     assert len(lanes) < 1.1 * skewed.key.nunique()
 
 
+def test_a_salt_of_keys_alone_is_refused(spark):
+    with pytest.raises(ValueError, match="keys alone"):
+        lookup(spark.range(3), spark.range(3), ["id"], salt=["id"])
+
+
+def test_a_hot_study_is_spread_over_many_tasks(spark, at_scale):
+    scores = [f"double(id) AS {family}_mse" for family in ("basis", "local", "polynomial")]
+    repetitions = spark.range(60_000).selectExpr("1 AS study", "id AS rep", *scores)
+    boxed = against_quartiles(repetitions, ["study"]).withColumn("task", F.spark_partition_id())
+    assert fetch(boxed.groupBy("family", "task").count())["count"].max() < 60_000 / 2
+
+
+def test_spreading_follows_the_shuffle_setting_with_the_cores_as_a_floor(spark):
+    for setting_value, n_tasks in [("4000", 4000), ("1", spark.sparkContext.defaultParallelism)]:
+        with setting(spark, "spark.sql.shuffle.partitions", setting_value):
+            assert spread(spark.range(3), "id").rdd.getNumPartitions() == n_tasks
+
+
 def test_broadcast_check_counts_text_and_array_contents(spark):
     with setting(spark, THRESHOLD, "1kb"):
         assert fits_broadcast(spark.range(100))

@@ -79,5 +79,6 @@ def test_known_box_figures(spark, summarize):
         "whisker_hi": 24,
         "n_outliers": 1,
     }
-    figures = summarize(spark.createDataFrame(scores).withColumns(unscored))
+    repetitions = spark.createDataFrame(scores.reset_index(names="rep"))
+    figures = summarize(repetitions.withColumns(unscored))
     assert_rows(figures.where("family = 'basis'").select(*expected), [expected])
