@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkcurves.operators.joins import join_groups
-from sparkcurves.sources.publishing import finished_editions, publish
+from sparkcurves.sources.publishing import finished_editions, matching_paths, publish, read_edition
 
 # After this many change sets in a row, the next write is a full snapshot.
 MAX_CHANGE_SETS = 16
@@ -19,12 +20,14 @@ class KeyedTable:
 
     An update publishes only the rows that changed, so a job that dies leaves the table as it was.
     Writing a version again replaces it, which makes a replayed stream batch harmless. There must be
-    one writer at a time. Folders from before the latest snapshot are no longer read.
+    one writer at a time. Folders from before the latest snapshot are no longer read, nor
+    looked into. A filter on ``partition_by``, one of the keys, skips the files of other values.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    partition_by: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -35,10 +38,10 @@ class KeyedTable:
         folders = list(self._live_folders(before).values())
         if not folders:
             return None
-        rows = self.spark.read.parquet(folders[0])
-        if len(folders) > 1:
-            changes = self.spark.read.schema(rows.schema).parquet(*folders[1:])
-            rows = self._apply(rows, self._newest(changes) if len(folders) > 2 else changes)
+        rows, *change_sets = (read_edition(self.spark, folder) for folder in folders)
+        if change_sets:
+            changes = reduce(DataFrame.unionByName, change_sets)
+            rows = self._apply(rows, self._newest(changes) if len(change_sets) > 1 else changes)
         return rows.drop("_version", "_deleted")
 
     def upsert(
@@ -56,7 +59,7 @@ class KeyedTable:
             changes = self._apply(self.read(version).withColumn("_deleted", F.lit(False)), changes)
         kind = "changes" if 0 < len(earlier) <= MAX_CHANGE_SETS else "snapshot"
         stamped = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        publish(stamped, f"{self.path}/{version:012d}-{kind}")
+        publish(stamped, f"{self.path}/{version:012d}-{kind}", self.partition_by)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
@@ -69,11 +72,12 @@ class KeyedTable:
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The latest snapshot and the change sets after it, by version."""
         live = {}
-        for edition in finished_editions(self.spark, f"{self.path}/*-{{snapshot,changes}}"):
-            number, kind = edition.split("/")[-2].split("-")
+        for folder in reversed(matching_paths(self.spark, f"{self.path}/*-{{snapshot,changes}}")):
+            number, kind = folder.rpartition("/")[2].split("-")
             if before is not None and int(number) >= before:
-                break
-            if kind == "snapshot":
-                live.clear()
-            live[int(number)] = edition
-        return live
+                continue
+            if editions := finished_editions(self.spark, folder):
+                live[int(number)] = editions[-1]
+                if kind == "snapshot":
+                    break
+        return dict(sorted(live.items()))

@@ -4,15 +4,25 @@ A published table is a folder of numbered editions, ``v000001`` and so on, of wh
 latest that was finished. Publishing again therefore replaces the table in one step. A run that
 dies leaves the earlier edition in force, and nothing is ever deleted: how long old editions are
 kept is up to whoever owns the folder.
+
+Other tools find the current edition through the text file ``_CURRENT`` in the table's folder, which
+holds its name: ``pyarrow.parquet.read_table(table / (table / "_CURRENT").read_text())``.
 """
 
+import json
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkcurves.errors import SourceError
 
+POINTER_FILE = "_CURRENT"
+# Text may hold line ends, so a CSV file cannot be split between readers and must stay small.
+MAX_CSV_FILE_ROWS = 1_000_000
+
 _EDITIONS = "v" + "[0-9]" * 6
 
 # Standard CSV with a header: inner quotes are doubled and spaces are kept.
@@ -25,17 +35,38 @@ _CSV_DIALECT = {
 }
 
 
-def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Expand a glob on whichever file system it names."""
+def _on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path names, and the path as that file system takes it."""
     context = spark.sparkContext
-    glob = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob) or []
-    return sorted(status.getPath().toString() for status in found)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Expand a glob, in ascending order."""
+    files, glob = _on_file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(glob) or [])
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    files, location = _on_file_system(spark, path)
+    with closing(files.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def _point_to(spark: SparkSession, edition: str) -> None:
+    table, _, name = edition.rpartition("/")
+    _write_text(spark, f"{table}/{POINTER_FILE}", name)
+
+
+def _schema_file(edition: str) -> str:
+    table, _, name = edition.rpartition("/")
+    return f"{table}/_{name}.schema.json"
 
 
 def finished_editions(spark: SparkSession, path: str) -> list[str]:
     """The editions of a table that Spark has marked as finished, oldest first."""
-    markers = _matching_paths(spark, f"{path}/{_EDITIONS}/_SUCCESS")
+    markers = matching_paths(spark, f"{path}/{_EDITIONS}/_SUCCESS")
     return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
 
@@ -48,7 +79,7 @@ def current_edition(spark: SparkSession, path: str) -> str:
 
 
 def _next_edition(spark: SparkSession, path: str) -> str:
-    begun = _matching_paths(spark, f"{path}/{_EDITIONS}")
+    begun = matching_paths(spark, f"{path}/{_EDITIONS}")
     last = int(begun[-1].rpartition("/v")[2]) if begun else 0
     return f"{path}/v{last + 1:06d}"
 
@@ -60,18 +91,32 @@ def _writer(table: DataFrame) -> DataFrameWriter:
 def publish(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table that replaces any earlier one, and return the stored copy."""
     edition = _next_edition(table.sparkSession, path)
+    _write_text(table.sparkSession, _schema_file(edition), table.schema.json())
     _writer(table).parquet(edition, partitionBy=partition_by)
+    _point_to(table.sparkSession, edition)
     return table.sparkSession.read.schema(table.schema).parquet(edition)
 
 
+def read_edition(spark: SparkSession, edition: str) -> DataFrame:
+    """Read one edition with the schema noted beside it, which an empty one's files may not show."""
+    files, location = _on_file_system(spark, _schema_file(edition))
+    if not files.exists(location):
+        return spark.read.parquet(edition)
+    with closing(files.open(location)) as stream:
+        schema = StructType.fromJson(json.loads(stream.readAllBytes()))
+    return spark.read.schema(schema).parquet(edition)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``publish`` wrote last."""
-    return spark.read.parquet(current_edition(spark, path))
+    return read_edition(spark, current_edition(spark, path))
 
 
 def publish_csv(table: DataFrame, path: str) -> DataFrame:
     """As ``publish``, in CSV. Null is an empty field, and empty text a pair of quotes."""
-    _writer(table).csv(_next_edition(table.sparkSession, path), **_CSV_DIALECT)
+    edition = _next_edition(table.sparkSession, path)
+    _writer(table).option("maxRecordsPerFile", MAX_CSV_FILE_ROWS).csv(edition, **_CSV_DIALECT)
+    _point_to(table.sparkSession, edition)
     return read_published_csv(table.sparkSession, path, table.schema)
 
 

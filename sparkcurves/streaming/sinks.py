@@ -5,16 +5,19 @@
 it keeps running until it is stopped.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkcurves.functions.columns import aliased
 from sparkcurves.operators.joins import lookup
 from sparkcurves.sources.keyed_table import KeyedTable
-from sparkcurves.workspace import materialize
+from sparkcurves.workspace import materialize, session_defaults
+
+# The parts in which a table of running sums is stored.
+BUCKETS = 16
 
 # No copy is too late to be recognised, so the ids seen are never dropped. They belong on disk.
 _STATE_ON_DISK = {
@@ -26,22 +29,9 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, _STATE_ON_DISK):
+    with session_defaults(spark, _STATE_ON_DISK):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
@@ -63,6 +53,7 @@ def upsert(
     changes: Callable[[DataFrame, DataFrame | None], DataFrame] = lambda batch, earlier: batch,
     mode: str = "update",
     interval: str | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Upsert the ``changes`` that each batch makes to the table as it was before that batch.
 
@@ -70,7 +61,7 @@ def upsert(
     from the same rows and replaces its own earlier attempt.
     """
     spark = stream.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", keys)
+    table = KeyedTable(spark, f"{folder}/table", keys, partition_by)
 
     def commit(batch: DataFrame, number: int) -> None:
         table.upsert(changes(batch, table.read(before=number)), version=number)
@@ -89,19 +80,26 @@ def accumulate(
     merge: Mapping[str, Column],
     results: Mapping[str, Column],
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep running sums per key, and the ``results`` that follow from them.
 
     ``summarize`` reduces a batch to sums, and the aggregates in ``merge`` combine those with the
-    stored ones. Only the keys that a batch touches are written, however old they are.
+    stored ones. The table is kept in ``buckets`` by a hash of the first key, whose number must not
+    change between runs. A batch reads only the buckets that it touches, and writes only its keys.
     """
+    bucket = F.pmod(F.hash(keys[0]), F.lit(buckets)).alias("bucket")
+    stored_keys = ["bucket", *keys]
 
     def changes(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        sums = summarize(materialize(batch)).select(*keys, *merge)
+        sums = summarize(materialize(batch)).select(bucket, *keys, *merge)
         if earlier is not None:
             sums = materialize(sums)
-            touched = lookup(earlier.select(*keys, *merge), sums.select(*keys), keys, "semi")
-            sums = touched.unionByName(sums).groupBy(*keys).agg(*aliased(merge))
-        return sums.select("*", *aliased(results))
-
-    return upsert(stream, folder, keys, changes, "append", interval)
+            in_use = [row.bucket for row in sums.select("bucket").distinct().collect()]
+            nearby = earlier.where(F.col("bucket").isin(in_use)).select(*sums.columns)
+            touched = lookup(nearby, sums.select(*keys), keys, "semi")
+            sums = touched.unionByName(sums).groupBy(*stored_keys).agg(*aliased(merge))
+        return sums.select("*", *aliased(results)).hint("rebalance", "bucket")
+
+    table = upsert(stream, folder, stored_keys, changes, "append", interval, partition_by="bucket")
+    return table.drop("bucket")

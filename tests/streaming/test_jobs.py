@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from sparkcurves.streaming import jobs
+from sparkcurves.streaming import jobs, sinks
 from tests.support import brute_force as brute
 from tests.support import odd_tables
 from tests.support.frames import assert_rows, fetch
@@ -66,7 +66,7 @@ def test_requests_are_answered_once_from_one_stored_model(stream, cars, requests
         request_day=requests.requested_at.dt.date, predicted_mpg=spline(requests.horsepower)
     )
     assert_rows(stream(jobs.stream_score_requests, "score_requests"), expected)
-    assert len(list((tmp_path / "output" / "model").iterdir())) == 1
+    assert len(list((tmp_path / "output" / "model").glob("v*"))) == 1
 
 
 def test_refitted_spline_equals_one_batch_fit(stream, cars):
@@ -136,3 +136,30 @@ def test_past_days_are_revised(stream, samples):
 @pytest.mark.parametrize("job", [jobs.stream_weekly_quadratic, jobs.stream_unit_curves])
 def test_an_empty_inbox_gives_an_empty_table(spark, data_dir, tmp_path, job):
     assert job(spark, data_dir, inbox=str(tmp_path)).isEmpty()
+
+
+def test_a_small_batch_reads_only_the_bucket_that_it_touches(spark, tmp_path):
+    def deliver(name: str, first_id: int, units: range) -> None:
+        samples = pd.DataFrame({"sample_id": first_id + np.array(units), "unit_id": units})
+        samples.assign(t=5.0, reading=1.0).to_parquet(tmp_path / "inbox" / f"{name}.parquet")
+
+    (tmp_path / "inbox").mkdir()
+    arguments = spark, str(tmp_path), str(tmp_path / "output")
+    deliver("all", 0, range(500))
+    jobs.stream_unit_curves(*arguments, inbox=str(tmp_path / "inbox"))
+
+    # The other buckets are deliberately corrupted for the test, so that reading one would fail.
+    own = spark.sql(f"SELECT pmod(hash(7L), {sinks.BUCKETS})").first()[0]
+    stored = (tmp_path / "output").rglob("bucket=*/*.parquet")
+    others = {path: path.read_bytes() for path in stored if path.parent.name != f"bucket={own}"}
+    assert len(others) >= sinks.BUCKETS - 1
+    for path in others:
+        path.write_text("not Parquet")
+    deliver("one", 1000, range(7, 8))
+    jobs.stream_unit_curves(*arguments, inbox=str(tmp_path / "inbox"))
+
+    for path, content in others.items():
+        path.write_bytes(content)
+    curves = fetch(jobs.stream_unit_curves(*arguments, inbox=str(tmp_path / "inbox")))
+    n_samples = curves.groupby("unit_id").n_samples.max().to_dict()
+    assert n_samples == dict.fromkeys(range(500), 1) | {7: 2}
