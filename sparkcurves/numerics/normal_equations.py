@@ -8,7 +8,10 @@ highest degree to be fitted, the last axis of ``sums`` holds, in this order:
 * the sums of ``n t^j s^(2D - j)`` for ``j = 0..2D``.
 
 The Gram matrix is built from the last group without one subtraction. All its entries therefore have
-full relative precision, which is what makes the test for a unique fit dependable.
+full relative precision, which is what makes the test for a unique fit dependable. A spline that the
+data leave free is zero on every piece with more distinct x than its degree, so that test hinges on
+the sparse pieces alone. If equal x are pooled before summing, those have only a few terms, and one
+fixed tolerance holds for any number of observations.
 """
 
 from math import comb
@@ -19,9 +22,8 @@ import numpy as np
 from sparkcurves.numerics import bspline
 
 ROWS, WEIGHT, SQUARES = range(3)
-_EPSILON = np.finfo(float).eps
-# Rounding in a sum grows with the rows that one task adds up, which lie within these limits.
-_ROUNDING_STEPS = (256, 1e7)
+# An eigenvalue of a Gram matrix with unit diagonal is rounding below this.
+_RANK_TOLERANCE = 256 * np.finfo(float).eps
 # An error below this share of the response's sum of squares is rounding: the fit is exact.
 _EXACT_FIT = 1e-13
 
@@ -45,13 +47,13 @@ def _unless_overflowed(matrices: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(matrices).all(axis=(-2, -1), keepdims=True), matrices, 0.0)
 
 
-def pseudo_inverse(gram: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Invert Gram matrices summed over ``rows`` rows, and say which of them have full rank."""
+def pseudo_inverse(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Invert Gram matrices, and say which of them have full rank."""
     gram = _unless_overflowed(gram)
     diagonal = np.einsum("...ii->...i", gram)
     scale = 1 / np.sqrt(np.where(diagonal > 0, diagonal, np.inf))
     values, vectors = np.linalg.eigh(gram * scale[..., :, None] * scale[..., None, :])
-    solid = values > _EPSILON * np.clip(rows, *_ROUNDING_STEPS)[..., None]
+    solid = values > _RANK_TOLERANCE
     root = scale[..., :, None] * vectors / np.sqrt(np.where(solid, values, np.inf))[..., None, :]
     return root @ root.mT, solid.all(axis=-1)
 
@@ -113,7 +115,7 @@ class SplineFit:
             blocks += _curvature(self._power_form, breaks, penalty)
         right_side = _assemble(basis @ responses[..., None] * np.eye(degree + 1)).sum(axis=-1)
 
-        self._inverse, self.unique = pseudo_inverse(_assemble(blocks), sums[..., ROWS].sum(axis=-1))
+        self._inverse, self.unique = pseudo_inverse(_assemble(blocks))
         weights = (self._inverse @ right_side[..., None])[..., 0]
         self._terms = bspline.combine(basis, weights)
         self.coefficients = bspline.combine(self._power_form, weights)
@@ -156,3 +158,16 @@ def merge_pieces(breaks: np.ndarray, sums: np.ndarray, kept: np.ndarray) -> np.n
             terms = on_s[..., None] * terms[..., :-1] + on_t[..., None] * terms[..., 1:]
         moved[:, section] = terms[..., 0]
     return np.add.reduceat(moved, kept[:-1])
+
+
+def piece_equations(breaks: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each cubic piece, four equations with the same least-squares solution as all its rows.
+
+    They are the rows ``[piece, equation, function]`` and the targets ``[piece, equation]``.
+    """
+    values, vectors = np.linalg.eigh(_position_matrix(_unless_overflowed(sums)))
+    solid = values > _RANK_TOLERANCE * values[:, -1:]
+    roots = np.sqrt(np.where(solid, values, 0.0))
+    rows = roots[..., None] * (_in_terms_of_sums(breaks, 3, 4) @ vectors).mT
+    projected = (sums[:, None, sections(sums)[0]] @ vectors)[:, 0]
+    return rows, projected / np.where(solid, roots, np.inf)

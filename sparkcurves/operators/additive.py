@@ -71,7 +71,7 @@ class AdditiveModel:
         breaks = np.array([np.linspace(lo, hi, knots + 2) for lo, hi in ends])
 
         products = _cross_products(rows, breaks, mean_y)
-        inverse, _ = pseudo_inverse(products[:-1, :-1], np.array(size))
+        inverse, _ = pseudo_inverse(products[:-1, :-1])
         weights = (inverse @ products[:-1, -1]).reshape(len(predictors), -1)
         # A predictor's basis functions add up to 1, which gives their means and lets them shift.
         means = products[:-1, : weights.shape[1]].sum(axis=1).reshape(weights.shape) / size

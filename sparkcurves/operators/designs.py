@@ -15,7 +15,7 @@ from sparkcurves.functions.basis import piece_index
 from sparkcurves.functions.columns import constant
 from sparkcurves.functions.numeric import weighted_mean
 from sparkcurves.operators.joins import attach, for_each
-from sparkcurves.operators.observations import as_single_cells
+from sparkcurves.operators.observations import as_single_cells, to_cells
 
 
 class Model(NamedTuple):
@@ -64,8 +64,8 @@ def for_each_model(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
 def with_even_design(
     observations: DataFrame, knots: int, degree: int = 3, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Make observations ready to fit, with ``knots`` spaced evenly over their group's range."""
-    cells = with_range(as_single_cells(observations), by)
+    """Pool observations into cells, with ``knots`` spaced evenly over their group's range."""
+    cells = attach(to_cells(observations, by), ranges(as_single_cells(observations), by), by)
     return cells.withColumns({"degree": F.lit(degree), "k": F.lit(knots)})
 
 

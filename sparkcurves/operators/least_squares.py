@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.basis import even_knots
-from sparkcurves.functions.numeric import power_product
+from sparkcurves.functions.numeric import array_sum, power_product
 from sparkcurves.numerics.normal_equations import WEIGHT, Penalty, SplineFit
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import (
@@ -171,10 +171,28 @@ class LeastSquares:
         keys = [*self._model_columns(cells), *apart]
         return piece_sums(locate(cells, self.max_knots), keys, self.degree)
 
-    def solve(self, sums: DataFrame, trials: Trials | None = None) -> Curves:
-        """Turn sums into curves. A model gathers one row per piece and part, whatever its data."""
+    def update(self, earlier: DataFrame | None, sums: DataFrame) -> Curves:
+        """Refit the models of an ``earlier`` update with further ``sums``.
+
+        These models keep their ``piece_sums``, so that their observations are never read again.
+        """
+        keys = [*self._model_columns(sums), "piece"]
+        if earlier is not None:
+            sums = sums.unionByName(earlier.select(*keys[:-1], F.inline("piece_sums")))
+        added = array_sum("sums", len(summands(self.degree))).alias("sums")
+        kept = F.collect_list(F.struct("piece", "sums")).alias("piece_sums")
+        return self.solve(sums.groupBy(*keys).agg(added), extras=[kept])
+
+    def solve(
+        self, sums: DataFrame, trials: Trials | None = None, extras: Sequence[Column] = ()
+    ) -> Curves:
+        """Turn sums into curves. A model gathers one row per piece and part, whatever its data.
+
+        ``extras`` are aggregates over those rows that the model table is to have as well.
+        """
         entry = F.concat(F.array(trials.part if trials else F.lit(0), "piece"), "sums")
-        systems = sums.groupBy(*self._model_columns(sums)).agg(F.collect_list(entry).alias("parts"))
+        parts = F.collect_list(entry).alias("parts")
+        systems = sums.groupBy(*self._model_columns(sums)).agg(parts, *extras)
         if "knots" not in systems.columns:
             systems = systems.withColumn("knots", even_knots("lo", "hi", "k"))
         design = F.concat(F.array("degree", "mean_y", "lo"), "knots", F.array("hi"))

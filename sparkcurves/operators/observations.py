@@ -11,6 +11,7 @@ from sparkcurves.functions.columns import quoted
 from sparkcurves.functions.numeric import is_finite, weighted_mean
 from sparkcurves.operators.joins import for_each
 from sparkcurves.operators.resampling import TEST_FOLD
+from sparkcurves.workspace import materialize
 
 
 def require_columns(table: DataFrame, *names: str, numeric: bool = False) -> None:
@@ -59,16 +60,16 @@ def to_cells(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce observations to one cell per group and distinct x.
 
     Every prediction depends on x alone, so cells lose nothing that a fit or a squared error needs.
-    ``first_id`` and ``first_y`` belong to the cell's observation with the lowest id.
+    ``first_id`` and ``first_y`` belong to the cell's observation with the lowest id, if it has ids.
     """
+    firsts = [F.min("id").alias("first_id"), F.min_by("y", "id").alias("first_y")]
     return observations.groupBy(*by, "x").agg(
         F.count("*").alias("n"),
         F.avg("y").alias("y"),
         (F.var_pop("y") * F.count("*")).alias("ss"),
         F.min("y").alias("min_y"),
         F.max("y").alias("max_y"),
-        F.min("id").alias("first_id"),
-        F.min_by("y", "id").alias("first_y"),
+        *(firsts if "id" in observations.columns else []),
     )
 
 
@@ -85,12 +86,31 @@ def merge_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*by, "x").agg(*figures)
 
 
+def _pooled(cells: str, with_first: bool) -> str:
+    """SQL for what ``merge_cells`` makes of an array of cells, as a struct."""
+    n = f"aggregate({cells}, 0L, (total, cell) -> total + cell.n)"
+    y = f"try_divide(aggregate({cells}, 0D, (total, cell) -> total + cell.n * cell.y), {n})"
+    first = f", 'first_y', array_min({cells}).first_y" if with_first else ""
+    return f"named_struct('n', {n}, 'y', {y}{first})"
+
+
 def training_cells(cells: DataFrame, by: Sequence[str], held_out: Sequence[int]) -> DataFrame:
     """For each ``fold`` that is held out, the pooled cells of the other training folds.
 
-    Holding out ``TEST_FOLD`` gives all training folds. Cells of equal x are brought together
-    first, so that their copies merge again on the spot instead of being shuffled.
+    Holding out ``TEST_FOLD`` gives all training folds. What is stored has one row per group and x,
+    with the pool of all folds and one more for each fold that has this x. The copies for the folds
+    arise only where they are read, so a continuous predictor is not stored once for every fold.
     """
-    training = cells.where(F.col("fold") != TEST_FOLD).repartition(*by, "x")
-    copies = for_each(training.withColumnRenamed("fold", "own_fold"), "fold", held_out)
-    return merge_cells(copies.where("own_fold != fold"), [*by, "fold"])
+    firsts = ["first_id", "first_y"] if "first_id" in cells.columns else []
+    others = "transform(left_out, held -> filter(parts, part -> part.fold != held))"
+    pools = materialize(
+        cells.where(F.col("fold") != TEST_FOLD)
+        .groupBy(*by, "x")
+        .agg(F.sort_array(F.collect_list(F.struct(*firsts, "fold", "n", "y"))).alias("parts"))
+        .withColumn("left_out", F.array_prepend("parts.fold", TEST_FOLD))
+        .withColumn("pools", F.expr(f"transform({others}, own -> {_pooled('own', bool(firsts))})"))
+        .drop("parts")
+    )
+    pool = F.expr("pools[int(greatest(array_position(left_out, fold) - 1, 0))]")
+    copies = for_each(pools, "fold", held_out).withColumn("pool", pool)
+    return copies.select(*by, "fold", "x", "pool.*").where("n > 0")

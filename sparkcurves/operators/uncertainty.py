@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from sparkcurves.functions.numeric import array_sum
 from sparkcurves.numerics.draws import poisson_counts
-from sparkcurves.operators.designs import locate, ranges
+from sparkcurves.operators.designs import locate
 from sparkcurves.operators.joins import attach
 from sparkcurves.operators.least_squares import LeastSquares, fit_spline, leverage_curves, summands
 from sparkcurves.operators.observations import as_single_cells
 from sparkcurves.operators.resampling import SEED
-from sparkcurves.workspace import materialize
 
 RESAMPLES = 200
 COVERAGE = 0.95
@@ -41,7 +40,7 @@ def standard_errors(observations: DataFrame, knots: int) -> DataFrame:
 
 
 def _resampled_sums(located: DataFrame, pieces: int, resamples: int, seed: int) -> DataFrame:
-    """The ``sums`` of every ``resample`` and ``piece``; resample 0 is the data as it is.
+    """The ``sums`` of every ``resample`` and ``piece``.
 
     Instead of copying each row for every resample, a task multiplies a batch's counts by its
     summands, and emits one small set of totals.
@@ -50,15 +49,14 @@ def _resampled_sums(located: DataFrame, pieces: int, resamples: int, seed: int)
     size = len(terms)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((pieces, resamples + 1, size))
+        totals = np.zeros((pieces, resamples, size))
         for batch in batches:
             piece, tickets = batch["piece"].to_numpy(), batch["ticket"].to_numpy()
             values = batch["terms"].flatten().to_numpy().reshape(-1, size)
             for number in np.unique(piece):
                 own = piece == number
-                totals[number, 0] += values[own].sum(axis=0)
                 counts = poisson_counts(tickets[own], resamples).astype(float)
-                totals[number, 1:] += counts.T @ values[own]
+                totals[number] += counts.T @ values[own]
         piece, resample = np.indices(totals.shape[:2]).reshape(2, -1)
         sums = totals.reshape(-1, size).tolist()
         yield pa.record_batch({"resample": resample, "piece": piece, "sums": sums})
@@ -85,16 +83,21 @@ def bootstrap_band(
     Each observation enters each resample a Poisson(1) number of times, which is drawing with
     replacement without any coordination between tasks. Refits that are not unique are skipped.
     """
-    cells = as_single_cells(observations)
-    design = materialize(ranges(cells).withColumns({"degree": F.lit(_DEGREE), "k": F.lit(knots)}))
-    sums = _resampled_sums(locate(attach(cells, design)), knots + 1, resamples, seed)
-    designed = attach(sums, design).where("lo IS NOT NULL")
-    drawn = LeastSquares(["resample"], _DEGREE, knots).solve(designed).on_grid()
-
-    refit, tail = F.when(F.col("resample") > 0, F.col("fitted")), (1 - coverage) / 2
-    return drawn.groupBy("grid_no", "x").agg(
-        F.expr("max(fitted) FILTER (WHERE resample = 0) AS fitted"),
-        F.stddev_samp(refit).alias("boot_sd"),
-        F.percentile(refit, tail).alias("band_lo"),
-        F.percentile(refit, 1 - tail).alias("band_hi"),
+    fit = fit_spline(observations, knots, _DEGREE)
+    # A resample has no x that the data lack, so it has no unique fit unless they have one.
+    design = fit.table.where("coefficients IS NOT NULL").select("degree", "lo", "hi", "mean_y", "k")
+    located = locate(attach(as_single_cells(observations), design))
+    designed = attach(_resampled_sums(located, knots + 1, resamples, seed), design)
+    refits = LeastSquares(["resample"], _DEGREE, knots).solve(designed.where("lo IS NOT NULL"))
+
+    tail = (1 - coverage) / 2
+    per_grid_point = (
+        refits.on_grid()
+        .groupBy("grid_no")
+        .agg(
+            F.stddev_samp("fitted").alias("boot_sd"),
+            F.percentile("fitted", tail).alias("band_lo"),
+            F.percentile("fitted", 1 - tail).alias("band_hi"),
+        )
     )
+    return fit.on_grid().join(F.broadcast(per_grid_point), "grid_no", "left")

@@ -17,7 +17,7 @@ from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import with_fixed_design
 from sparkcurves.operators.joins import attach, fits_broadcast, for_each
 from sparkcurves.operators.least_squares import LeastSquares, fit_spline
-from sparkcurves.operators.observations import as_single_cells, to_observations
+from sparkcurves.operators.observations import to_cells, to_observations
 from sparkcurves.operators.quadratic import fit_quadratics
 from sparkcurves.plans import STANDARD_KNOTS
 from sparkcurves.plans.estimates import with_errors
@@ -123,15 +123,13 @@ def stream_spline_refit(
     """Keep a regression spline current as cars arrive; its state is a few sums for each piece."""
     folder = output_folder(spark, output_dir, "stream_spline_refit")
     fitter = LeastSquares(max_knots=len(STREAM_BREAKS) - 2)
-    cars = as_single_cells(_usable_cars(_arrivals(spark, data_dir, inbox, "cars")))
-    model = sinks.upsert(
-        fitter.sums(with_fixed_design(cars, STREAM_BREAKS)),
-        f"{folder}/spline",
-        keys=["degree"],
-        changes=lambda sums, earlier: fitter.solve(sums).table,
-        mode="complete",
-        interval=interval,
-    )
+
+    def refit(cars: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        sums = fitter.sums(with_fixed_design(to_cells(cars), STREAM_BREAKS))
+        return fitter.update(earlier, sums).table
+
+    cars = _usable_cars(_arrivals(spark, data_dir, inbox, "cars"))
+    model = sinks.upsert(cars, f"{folder}/spline", ["degree"], refit, "append", interval)
     points = for_each(spark.range(1), "x0", REPORTED_HORSEPOWER).withColumn("x", F.col("x0"))
     drawn = attach(Curves(model).predict(points), model.select("n_train", "train_mse"))
     return drawn.selectExpr("x0", "fitted", "nvl(n_train, 0) AS n_cars", "train_mse")
@@ -172,8 +170,11 @@ def stream_error_monitor(
     }
 
     def summarize(batch: DataFrame) -> DataFrame:
-        # A small batch picks out its own cars, so that the whole table is not shuffled for it.
-        asked, known = batch.select("car_id"), cars.select("car_id", "mpg")
+        # The range of ids lets the scan skip files, and a small batch picks out its own cars, so
+        # that the whole table is not shuffled for it.
+        asked = batch.select("car_id")
+        in_range = F.col("car_id").between(*asked.agg(F.min("car_id"), F.max("car_id")).first())
+        known = cars.where(in_range).select("car_id", "mpg")
         if fits_broadcast(asked):
             known = materialize(known.join(F.broadcast(asked), "car_id", "semi"))
         return with_errors(batch, known).groupBy(*keys).agg(*aliased(sums))

@@ -100,3 +100,20 @@ def test_a_group_that_overflows_does_not_stop_the_others(tiny_curve):
     fits = fit_spline(sane.union(wild), knots=0, degree=2, by=["group"]).table
     errors = dict(fits.select("group", "train_mse").collect())
     assert errors == {"sane": pytest.approx(1.351022), "wild": None}
+
+
+def repeated_values(spark, values: list[float], n_rows: int):
+    x = F.get(F.lit(values), (F.col("id") % len(values)).cast("int"))
+    return spark.range(n_rows).withColumn("x", x).withColumn("y", F.expr("3000 / x + id DIV 8 % 2"))
+
+
+def test_more_rows_change_neither_a_delicate_fit_nor_whether_it_is_unique(spark):
+    delicate = [50.0, 50.001, 90.0, 120.0, 170.0, 220.0, 270.0, 300.0]
+    few, many = (
+        fit_spline(repeated_values(spark, delicate, n_rows), knots=4).table.first()
+        for n_rows in (800, 4_000_000)
+    )
+    np.testing.assert_allclose(many.coefficients, few.coefficients, rtol=1e-4)
+    assert many.train_mse == pytest.approx(0.25)
+    singular = repeated_values(spark, [50.0, 50.0, *delicate[2:]], 4_000_000)
+    assert fit_spline(singular, knots=4).table.first().coefficients is None
