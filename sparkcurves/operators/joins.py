@@ -159,6 +159,14 @@ def attach(
     return attach_stored(rows, summary)
 
 
+def attach_bounded(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """As ``attach``, for a summary whose size a parameter fixes, such as one row per repetition.
+
+    It needs neither storing nor measuring, which saves several small jobs.
+    """
+    return join_groups(rows, F.broadcast(summary), by)
+
+
 def attach_stored(
     rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), n_bytes: int | None = None
 ) -> DataFrame:

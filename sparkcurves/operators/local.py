@@ -1,30 +1,38 @@
 """Local polynomial regression of degree 0 to 2 with a Gaussian kernel.
 
-With few distinct x, every point is fitted from the cells in its reach (see ``point_fits``). A
-continuous predictor has so many cells within reach that this would grow quadratically. Its crowded
-parts are therefore summarised (see ``stretches``), which changes a fit in about its seventh digit.
+The caller chooses between two methods; the amount of data never does.
+
+* 'exact' fits every point from the cells in its reach (see ``point_fits``). Its work grows with the
+  distinct x of the points times those of the cells, which suits a predictor with few values.
+* 'approximate' summarises the crowded parts of a continuous predictor (see ``stretches``). Its work
+  grows with their sum, and a fit changes in about its seventh digit, and by 1e-5 at most.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Literal, Self, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.kernel import REACH, silverman
 from sparkcurves.functions.numeric import is_finite
-from sparkcurves.operators.joins import attach, attach_stored, join_groups, lookup, row_bytes
+from sparkcurves.operators.joins import (
+    attach,
+    attach_bounded,
+    attach_stored,
+    join_groups,
+    lookup,
+    row_bytes,
+)
 from sparkcurves.operators.ordering import amount_up_to
 from sparkcurves.operators.point_fits import MAX_DEGREE, PointFitter
 from sparkcurves.operators.stretches import as_sources, interpolate, with_proxies
 from sparkcurves.sources.publishing import publish, read_published
 from sparkcurves.workspace import materialize
 
-# Crowded stretches are summarised once a group has more cells than this.
-MAX_DIRECT_CELLS = 512
-# Beyond this many points, their fits in crowded stretches are interpolated as well.
-MAX_DIRECT_POINTS = 150_000
+Method = Literal["exact", "approximate"]
+METHODS = get_args(Method)
 
 # In its three tiles, a source takes at most this many times the bytes of its group's summary row.
 _SOURCE_BYTES_FACTOR = 11
@@ -35,8 +43,9 @@ def bandwidths(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*by).agg(silverman("x", "n").alias("h"))
 
 
-def _interpolate_or_fit(points: DataFrame, summary: DataFrame, fitter: PointFitter) -> DataFrame:
-    """Add the fits to points, interpolating where that is safe and fitting the others."""
+def _approximate(points: DataFrame, fitter: PointFitter) -> DataFrame:
+    """Add the fits to points from proxies, interpolating between the nodes where that is safe."""
+    summary = materialize(with_proxies(fitter.exact, fitter.by))
     by, keys = fitter.by, [*fitter.by, "x"]
     columns = ["kernel_mass", *[f"fit{degree}" for degree in range(fitter.degree + 1)]]
     nodes = summary.where("node IS NOT NULL").withColumnRenamed("at", "x")
@@ -52,15 +61,6 @@ def _interpolate_or_fit(points: DataFrame, summary: DataFrame, fitter: PointFitt
     )
 
 
-def _fit_summarized(points: DataFrame, fitter: PointFitter) -> DataFrame:
-    """Add the fits to points, with proxies in place of the cells of crowded stretches."""
-    summary = materialize(with_proxies(fitter.exact, fitter.by))
-    if points.count() > MAX_DIRECT_POINTS:
-        return _interpolate_or_fit(points, summary, fitter)
-    fits, n_bytes = fitter.fit(points, summary)
-    return lookup(points, fits.drop("n_support"), [*fitter.by, "x"], n_bytes=n_bytes)
-
-
 def _count_support(points: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_support`` per distinct x: the difference of the running counts at the ends of reach."""
     x, reach = F.col("x"), F.col("h") * REACH
@@ -82,6 +82,7 @@ def local_fits(
     bandwidth: Column | None = None,
     count_support: bool = False,
     own_weight: float = 0.0,
+    method: Method = "exact",
 ) -> DataFrame:
     """Add ``fit0`` up to ``fit<degree>``, the local polynomials' values at each point's x.
 
@@ -97,25 +98,27 @@ def local_fits(
         count_support: Whether to add ``n_support``, the number of observations within reach.
         own_weight: Weight that the caller will take out of ``kernel_mass``, as leaving one
             observation out does. The fits are made precise enough to bear that.
+        method: 'exact', or 'approximate' for a continuous predictor.
     """
+    if method not in METHODS:
+        raise ValueError(f"the local method must be one of {', '.join(METHODS)}, not {method!r}")
     if degree not in range(MAX_DEGREE + 1):
         raise ValueError(f"the local degree must be 0, 1 or 2, not {degree}")
     bandwidth = silverman("x", "n") if bandwidth is None else bandwidth.cast("double")
     groups = materialize(cells.groupBy(*by).agg(bandwidth.alias("h"), F.count("*").alias("size")))
-    size, each = F.col("size"), row_bytes(groups)
-    most_cells, groups_bytes, sources_bytes = groups.agg(
-        F.max(size), F.sum(each), F.sum(each * size * _SOURCE_BYTES_FACTOR)
-    ).first()
+    each = row_bytes(groups)
+    sizes = F.sum(each), F.sum(each * F.col("size") * _SOURCE_BYTES_FACTOR)
+    groups_bytes, sources_bytes = groups.agg(*sizes).first()
 
     widths, cells = groups.drop("size"), cells.select(*by, "x", "n", "y")
     placed = attach_stored(points, widths, by, groups_bytes)
     exact = as_sources(attach_stored(cells, widths, by, groups_bytes), by)
     fitter = PointFitter(exact, by, degree, own_weight)
-    if (most_cells or 0) <= MAX_DIRECT_CELLS:
+    if method == "exact":
         fits, n_bytes = fitter.fit(placed, exact, sources_bytes)
         fitted = lookup(points, fits, [*by, "x"], n_bytes=n_bytes)
     else:
-        fitted = _fit_summarized(placed, fitter).drop("h")
+        fitted = _approximate(placed, fitter).drop("h")
         if count_support:
             fitted = attach(fitted, _count_support(placed, cells, by), [*by, "x"])
     return fitted.fillna({"n_support": 0}) if count_support else fitted.drop("n_support")
@@ -129,35 +132,46 @@ def for_each_degree(fits: DataFrame, degrees: Sequence[int]) -> DataFrame:
 
 @dataclass(frozen=True)
 class LocalModel:
-    """A fitted local regression per group: its training cells, with ``h`` and ``degree``."""
+    """A fitted local regression per group: its training cells, with ``h`` and ``degree``.
+
+    The ``method`` is stored with the model, so that it predicts alike after loading.
+    ``few_groups`` says that a parameter, and not the data, fixes the number of groups.
+    """
 
     table: DataFrame
     by: Sequence[str] = ()
     max_degree: int = 2
+    method: Method = "exact"
+    few_groups: bool = False
 
     @classmethod
-    def fit(cls, cells: DataFrame, degree: int = 1, by: Sequence[str] = ()) -> Self:
+    def fit(
+        cls, cells: DataFrame, degree: int = 1, by: Sequence[str] = (), method: Method = "exact"
+    ) -> Self:
         """Keep the cells together with their group's rule-of-thumb bandwidth."""
         cells = materialize(cells.select(*by, "x", "n", "y", F.lit(degree).alias("degree")))
-        return cls(attach(cells, bandwidths(cells, by), by), by, degree)
+        return cls(attach(cells, bandwidths(cells, by), by), by, degree, method)
 
     def save(self, path: str) -> Self:
         """Publish the model table and return the stored copy."""
-        return replace(self, table=publish(self.table, path))
+        labelled = self.table.withColumn("method", F.lit(self.method))
+        return replace(self, table=publish(labelled, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> Self:
         """Read the model table that ``save`` wrote last."""
         table = read_published(spark, path)
-        return cls(table, by, table.agg(F.max("degree")).first()[0] or 0)
+        degree, method = table.agg(F.max("degree"), F.max("method")).first()
+        return cls(table, by, degree or 0, method or "exact")
 
     def predict(self, points: DataFrame, output: str = "fitted") -> DataFrame:
         """Add the model's value at each point's ``x``, working out each distinct x only once."""
-        fits = local_fits(points, self.table, self.by, self.max_degree, F.max("h"))
+        width = F.max("h")
+        fits = local_fits(points, self.table, self.by, self.max_degree, width, method=self.method)
         degrees = self.table.groupBy(*self.by).agg(F.max("degree").alias("_degree"))
         by_degree = [f"fit{degree}" for degree in range(self.max_degree + 1)]
         return (
-            attach(fits, degrees, self.by)
+            (attach_bounded if self.few_groups else attach)(fits, degrees, self.by)
             .withColumn(output, F.get(F.array(*by_degree), "_degree"))
             .drop("_degree", "kernel_mass", *by_degree)
         )

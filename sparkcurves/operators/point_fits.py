@@ -8,7 +8,6 @@ moved them. The few fits that fail that test are done again with more care.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,16 +18,16 @@ from sparkcurves.functions.kernel import REACH, gaussian_weight, scaled_distance
 from sparkcurves.functions.numeric import is_finite, power_product
 from sparkcurves.operators.joins import lookup, row_bytes
 from sparkcurves.operators.stretches import NODE_SLACK, WIDTH, with_proxies
-from sparkcurves.workspace import materialize, shuffle_partitions, spread
+from sparkcurves.workspace import materialize, spread
 
 # A fit is delicate if it could magnify the error of the proxies more than this ...
 _MAX_MAGNIFICATION = 1e4
 # ... or if elimination left less than this share of a sum's leading digits.
 _MIN_PIVOT_SHARE = 1e-5
 
-# Delicate fits go back to the true cells once that takes no more pairs than this for each task.
-# Until then they are tried with ever narrower stretches.
-MAX_EXACT_PAIRS_PER_TASK = 2_000_000
+# A delicate fit goes back to the true cells if its proxies stand for no more observations than
+# this. One with more is first tried with ever narrower stretches.
+MAX_EXACT_PARTNERS = 20_000
 _NARROWER_WIDTHS = (WIDTH / 16, WIDTH / 256, WIDTH / 4096)
 
 # A tile's width in bandwidths. Proxies need a little more reach than the cells they stand for.
@@ -109,18 +108,16 @@ class PointFitter:
         """
 
         def again(earlier: DataFrame, sources: DataFrame) -> DataFrame:
-            points = earlier.where("NOT sound").selectExpr(*self.by, "x", "h", "heaviest AS anchor")
+            points = earlier.selectExpr(*self.by, "x", "h", "heaviest AS anchor")
             return materialize(self._solve(self._pairs(sources, points)))
 
-        affordable = MAX_EXACT_PAIRS_PER_TASK * shuffle_partitions(fits.sparkSession)
-        settled = [fits.where("sound")]
+        is_costly = ~F.col("sound") & (F.col("proxied") > MAX_EXACT_PARTNERS)
         for width in _NARROWER_WIDTHS:
-            exact_pairs = fits.where("NOT sound").agg(F.sum("proxied")).first()[0]
-            if (exact_pairs or 0) <= affordable:
+            if fits.where(is_costly).isEmpty():
                 break
-            fits = again(fits, materialize(with_proxies(self.exact, self.by, width)))
-            settled.append(fits.where("sound"))
-        return reduce(DataFrame.unionByName, settled, again(fits, self.exact))
+            narrower = materialize(with_proxies(self.exact, self.by, width))
+            fits = fits.where(~is_costly).unionByName(again(fits.where(is_costly), narrower))
+        return fits.where("sound").unionByName(again(fits.where("NOT sound"), self.exact))
 
     def _pairs(self, many: DataFrame, few: DataFrame, n_bytes: int | None = None) -> DataFrame:
         """The band join of points and sources, whichever of the two are the ``few``."""

@@ -13,7 +13,7 @@ from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import for_each_knot_count, locate, ranges, with_range
 from sparkcurves.operators.joins import attach, attach_stored, for_each, join_groups
 from sparkcurves.operators.least_squares import LeastSquares, holding_out, leverage_curves
-from sparkcurves.operators.local import for_each_degree, local_fits
+from sparkcurves.operators.local import Method, for_each_degree, local_fits
 from sparkcurves.operators.resampling import FOLDS
 from sparkcurves.operators.scoring import (
     FitPredict,
@@ -153,33 +153,39 @@ def select_knots_by_leave_one_out(cells: DataFrame, knot_counts: Sequence[int])
     return mark_best(report, "loo_mse", ["k"])
 
 
-def local_regression(degrees: Sequence[int], multipliers: Sequence[float] = ()) -> FitPredict:
+def local_regression(
+    degrees: Sequence[int], multipliers: Sequence[float] = (), method: Method = "exact"
+) -> FitPredict:
     """Local polynomials of each ``degree``, with the training set's own rule-of-thumb bandwidth.
 
     Given ``multipliers``, there is a candidate for each such ``multiplier`` of that bandwidth.
     """
 
     def fit_predict(training: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        training = materialize(training.select(*keys, "x", "n", "y"))
         bandwidth = silverman("x", "n")
         if multipliers:
             training = for_each(training, "multiplier", multipliers)
             points = for_each(points, "multiplier", multipliers)
             keys, bandwidth = [*keys, "multiplier"], bandwidth * F.col("multiplier")
-        return for_each_degree(local_fits(points, training, keys, max(degrees), bandwidth), degrees)
+        fits = local_fits(points, training, keys, max(degrees), bandwidth, method=method)
+        return for_each_degree(fits, degrees)
 
     return fit_predict
 
 
 def select_local_setting(
-    cells: DataFrame, degrees: Sequence[int], multipliers: Sequence[float] = (), folds: int = FOLDS
+    cells: DataFrame,
+    degrees: Sequence[int],
+    multipliers: Sequence[float] = (),
+    folds: int = FOLDS,
+    method: Method = "exact",
 ) -> DataFrame:
     """Score the candidates of ``local_regression``.
 
     Observations without enough neighbours are skipped, and ``n_scored`` counts the others.
     """
     labels = ["degree", "multiplier"] if multipliers else ["degree"]
-    model = local_regression(degrees, multipliers)
+    model = local_regression(degrees, multipliers, method)
     errors = fold_errors(cells, model, held_out=range(folds), labels=labels)
     return mark_best(average_folds(errors, labels, folds, skip_unscored=True), "cv_mse", labels)
 

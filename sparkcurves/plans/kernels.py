@@ -45,5 +45,6 @@ def local_polynomial_regression(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_local_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the mpg of every car with a weight by local linear regression on weight."""
     cars = read_table(spark, data_dir, "cars").selectExpr("car_id", "weight AS x")
-    fits = local_fits(cars.where(is_finite("x")), _cells(spark, data_dir, "weight"), degree=1)
+    cells = _cells(spark, data_dir, "weight")
+    fits = local_fits(cars.where(is_finite("x")), cells, degree=1, method="approximate")
     return fits.selectExpr("car_id", "x AS weight", "fit1 AS predicted_mpg")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from sparkcurves.functions.kernel import silverman
 from sparkcurves.functions.numeric import is_finite
-from sparkcurves.operators.binning import to_binned_cells, with_bins
+from sparkcurves.operators.binning import BINS_PER_BANDWIDTH, to_binned_cells, with_bins
 from sparkcurves.operators.designs import for_each_knot_count, with_range
 from sparkcurves.operators.joins import attach
 from sparkcurves.operators.least_squares import LeastSquares
-from sparkcurves.operators.observations import as_single_cells, for_each_predictor, to_cells
+from sparkcurves.operators.observations import for_each_predictor, to_cells
 from sparkcurves.operators.resampling import with_folds
 from sparkcurves.operators.scoring import listed_order, mark_best
 from sparkcurves.operators.study import KNOT_COUNTS, LOCAL_DEGREES
@@ -51,14 +51,16 @@ def cv_select_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("degree", "multiplier", "n_scored", "cv_mse", "is_best")
 
 
-def approx_cv_local_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cv_local_degree(
+    spark: SparkSession, data_dir: str, bins_per_bandwidth: float = BINS_PER_BANDWIDTH
+) -> DataFrame:
     """Choose the degree of local regression on weight, whose crowded values are binned."""
     cars = car_observations(spark, data_dir, "weight")
     dealt = with_folds(cars)
-    binned = with_bins(dealt, bandwidth=cars.agg(silverman("x")).first()[0])
+    binned = with_bins(dealt, cars.agg(silverman("x")).first()[0], bins_per_bandwidth)
     cells = materialize(to_binned_cells(binned, ["fold"]))
     size = cells.agg(F.sum("n").alias("n_cars"))
-    scores = attach(select_local_setting(cells, LOCAL_DEGREES), size)
+    scores = attach(select_local_setting(cells, LOCAL_DEGREES, method="approximate"), size)
     return scores.select("degree", "n_cars", "cv_mse", "is_best")
 
 
@@ -78,8 +80,8 @@ def predictor_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the measurement whose own spline predicts mpg best, on the cars that have all four."""
     cars = read_table(spark, data_dir, "cars").where(is_finite("mpg", *SCREENED_PREDICTORS))
     cars = with_folds(cars.selectExpr("car_id AS id", "mpg AS y", *SCREENED_PREDICTORS))
-    # Some predictors are continuous, so rows are summed as they are, with no shuffle into cells.
-    cells = as_single_cells(for_each_predictor(cars, SCREENED_PREDICTORS))
+    cells = to_cells(for_each_predictor(cars, SCREENED_PREDICTORS), ["predictor", "fold"])
+    cells = materialize(cells.select("predictor", "fold", "x", "n", "y", "ss"))
     designed = for_each_knot_count(with_range(cells, ["predictor"]), [STANDARD_KNOTS])
     scores = cross_validate(LeastSquares(["predictor", "n_rows"]), designed)
     scores = scores.selectExpr("predictor", "n_rows AS n_cars", "cv_mse")

@@ -6,7 +6,7 @@ from sparkcurves.operators import sample_smoothing
 from sparkcurves.operators.functional import drop_redeliveries, smooth_on_grid
 from sparkcurves.operators.sample_smoothing import denoise, select_own_bandwidth
 from tests.support import brute_force as brute
-from tests.support.frames import assert_rows, to_spark
+from tests.support.frames import assert_rows, fetch, to_spark
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def two_units(spark):
 def uneven_units() -> pd.DataFrame:
     """A small unit, and two too large to be gathered that have samples at the end of reach."""
     random = np.random.default_rng(9)
-    size = sample_smoothing.MAX_PACKED_SAMPLES + 400
+    size = sample_smoothing.MAX_EXACT_SAMPLES + 400
     x = np.r_[np.round(random.uniform(0, 20, size), 2), 26.7, 33.4, 60, 60, 90]
     noisy = pd.DataFrame({"unit": 1, "x": x, "y": random.normal(30 + 5 * np.sin(x), 2)})
     units = [noisy, noisy.assign(unit=2, y=1e6 + 0.1), noisy[::50].assign(unit=3)]
@@ -67,3 +67,13 @@ def test_leave_one_out_errors_hold_in_units_of_any_size(spark, request, uneven_u
     columns = ["unit", "bandwidth", "n_samples", "loo_mse"]
     scores = select_own_bandwidth(redelivered(spark, uneven_units), ["unit"], [1, 4])
     assert_rows(scores.select(*columns), pd.DataFrame(expected, columns=columns), rtol=1e-5)
+
+
+def test_copies_choose_no_route_and_both_routes_agree_on_one_unit(spark, uneven_units):
+    own = uneven_units[:600]
+    exact = own.assign(smooth=brute.weighted_means(brute.kernel(own.x, own.x, 1), own.y))
+    deliveries = to_spark(spark, pd.concat([own] * 3))
+    assert_rows(denoise(deliveries, ["unit"], 1), exact, "id", rtol=1e-14, atol=0)
+    approximate = fetch(denoise(deliveries, ["unit"], 1, max_exact_samples=599))
+    assert_rows(approximate, exact, "id", rtol=1e-6)
+    assert not np.allclose(approximate.sort_values("id").smooth, exact.smooth, rtol=1e-14, atol=0)

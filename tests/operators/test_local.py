@@ -3,9 +3,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkcurves.operators import point_fits, stretches
+from sparkcurves.operators import binning, point_fits, stretches
 from sparkcurves.operators.binning import to_binned_cells, with_bins
-from sparkcurves.operators.local import LocalModel, bandwidths, local_fits
+from sparkcurves.operators.local import METHODS, LocalModel, bandwidths, local_fits
 from sparkcurves.operators.observations import to_cells
 from sparkcurves.operators.resampling import with_folds
 from sparkcurves.operators.tuning import select_local_setting
@@ -64,11 +64,19 @@ def test_an_unknown_degree_fails_clearly(tiny_curve):
 @pytest.fixture
 def narrowing(monkeypatch):
     """Put off going back to the true cells for as long as possible."""
-    monkeypatch.setattr(point_fits, "MAX_EXACT_PAIRS_PER_TASK", 0)
+    monkeypatch.setattr(point_fits, "MAX_EXACT_PARTNERS", 0)
 
 
-@pytest.mark.parametrize("routes", ["spark", "at_scale", "narrowing"])
-def test_summaries_do_not_show_in_the_fits(spark, request, rugged, routes):
+@pytest.mark.parametrize(
+    ("method", "routes", "tolerance"),
+    [
+        ("exact", "spark", 1e-9),
+        ("approximate", "spark", 1e-5),
+        ("approximate", "at_scale", 1e-5),
+        ("approximate", "narrowing", 1e-5),
+    ],
+)
+def test_fits_on_thousands_of_distinct_values(spark, request, rugged, method, routes, tolerance):
     request.getfixturevalue(routes)
     rows = pd.concat([rugged.assign(group=None), rugged[::40].assign(group="sparse")])
     x = np.r_[np.linspace(-8, 80, 900), 7.25, 7.25]
@@ -81,15 +89,34 @@ def test_summaries_do_not_show_in_the_fits(spark, request, rugged, routes):
     )
     cells = materialize(to_cells(to_spark(spark, rows), ["group"]))
     asked = to_spark(spark, expected[["group", "x"]])
-    fits = local_fits(asked, cells, ["group"], 2, F.lit(1.0), count_support=True)
-    assert_rows(fits.select(*expected), expected, rtol=1e-5)
+    fits = local_fits(asked, cells, ["group"], 2, F.lit(1.0), count_support=True, method=method)
+    assert_rows(fits.select(*expected), expected, rtol=tolerance)
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_a_large_group_does_not_move_the_curve_of_another(spark, rugged, method):
+    small, large = rugged[:300].assign(group="small"), rugged.assign(group="large")
+    asked = to_spark(spark, pd.DataFrame({"group": "small", "x": np.linspace(0, 20, 50)}))
+
+    def curve(rows: pd.DataFrame) -> pd.DataFrame:
+        cells = materialize(to_cells(to_spark(spark, rows), ["group"]))
+        return fetch(local_fits(asked, cells, ["group"], method=method).select("x", "fit1"))
+
+    rounding = 1e-13 if method == "exact" else 1e-9
+    assert_rows(curve(pd.concat([small, large])), curve(small), rtol=rounding, atol=0)
+
 
+def test_an_unknown_method_fails_clearly(tiny_curve):
+    with pytest.raises(ValueError, match="exact, approximate"):
+        local_fits(tiny_curve, to_cells(tiny_curve), method="binned")
 
-def test_a_wild_value_that_inflates_the_bandwidth_costs_no_precision(spark, rugged):
+
+@pytest.mark.parametrize("method", METHODS)
+def test_a_wild_value_that_inflates_the_bandwidth_costs_no_precision(spark, rugged, method):
     rows = rugged.assign(x=rugged.x.replace(70, 1e9))
     x = np.linspace(0, 47, 50)
     cells = materialize(to_cells(to_spark(spark, rows)))
-    fits = local_fits(to_spark(spark, pd.DataFrame({"x": x})), cells, degree=2)
+    fits = local_fits(to_spark(spark, pd.DataFrame({"x": x})), cells, degree=2, method=method)
     assert_rows(fits.select("x", "fit2"), {"x": x, "fit2": brute.local(2)(rows)(x)})
 
 
@@ -121,3 +148,19 @@ def test_binning_barely_moves_a_cross_validation_score(spark):
     assert cells.count() < 0.7 * len(rows)
     exact = brute.fold_errors(brute.local(1), brute.folds(rows)).mean()
     assert select_local_setting(cells, [1]).first().cv_mse == pytest.approx(exact, rel=1e-5)
+
+
+def test_the_bin_width_sets_the_accuracy_even_if_every_bin_is_merged(spark, monkeypatch):
+    monkeypatch.setattr(binning, "MAX_BIN_VALUES", 0)
+    random = np.random.default_rng(11)
+    x = random.uniform(0, 20, 5000)
+    rows = pd.DataFrame({"id": range(len(x)), "x": x, "y": random.normal(5 * np.sin(x), 1)})
+    exact = brute.fold_errors(brute.local(1), brute.folds(rows)).mean()
+    dealt = with_folds(to_spark(spark, rows))
+
+    def error(bins_per_bandwidth: float) -> float:
+        binned = with_bins(dealt, brute.silverman(x), bins_per_bandwidth)
+        score = select_local_setting(materialize(to_binned_cells(binned, ["fold"])), [1]).first()
+        return abs(score.cv_mse / exact - 1)
+
+    assert error(binning.BINS_PER_BANDWIDTH) < min(2e-5, error(1) / 64)
