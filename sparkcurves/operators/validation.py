@@ -1,52 +1,104 @@
-"""Ways to test a least-squares model other than by folds: with less data, and forward in time."""
+"""Ways to test a least-squares model other than by folds: with less data, and forward in time.
+
+Each fit is centred and scaled by its own observations, and each error is summed from residuals. A
+wild value therefore affects only the fits and scores that it takes part in.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkcurves.operators.designs import Model, for_each_model, ranges, with_even_design
+from sparkcurves.functions.columns import aliased
+from sparkcurves.functions.numeric import power_product, weighted_mean
+from sparkcurves.operators.designs import Model, for_each_model, ranges, with_range
 from sparkcurves.operators.joins import attach
-from sparkcurves.operators.least_squares import LeastSquares, Trial, Trials, summands
+from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import to_cells
 from sparkcurves.operators.ordering import running_totals
 from sparkcurves.operators.resampling import SEED, training_size, with_runs
+from sparkcurves.operators.scoring import cell_squared_error
 from sparkcurves.workspace import materialize
 
+# The quadratic in u from the sums s<j> = sum(u^j) and t<j> = sum(y u^j), by way of the polynomials
+# 1, u - m1 and u^2 - m2 - tilt * (u - m1), which are orthogonal over the training rows.
+_QUADRATIC = (
+    "try_divide(s1, s0) AS m1",
+    "try_divide(s2, s0) AS m2",
+    "s2 - m1 * s1 AS spread",
+    "try_divide(s3 - m1 * s2, spread) AS tilt",
+    "try_divide(t0, s0) AS level",
+    "try_divide(t1 - m1 * t0, spread) AS slope",
+    "try_divide(t2 - m2 * t0 - tilt * slope * spread, s4 - m2 * s2 - tilt * tilt * spread) AS bend",
+)
+_QUADRATIC_AT_U = "level + slope * (u - m1) + bend * (u * u - m2 - tilt * (u - m1))"
+
 
 def errors_by_training_size(
     observations: DataFrame, models: Sequence[Model], percents: Sequence[int], seed: int = SEED
 ) -> DataFrame:
     """Fit each model to the first ``pct`` percent of the training split, and score it.
 
-    The training sets are nested, so one pass sums each increment once and every fit adds up the
-    increments it includes. All fits share the knots of the whole training split and its test rows.
+    The training sets are nested, so the observations are reduced once, to cells per increment. All
+    fits share the knots of the whole training split and its test rows.
     """
     steps = sorted({*percents, 100})
-    test_part = len(steps)
 
     def starts(size: int) -> list[int]:
         return [pct * training_size(size) // 100 for pct in steps]
 
-    cells = materialize(to_cells(with_runs(observations, "split", starts, seed), ["split"]))
-    spanned = attach(cells, ranges(cells.where(F.col("split") != test_part)))
-    each = [Trial(pct, train=range(steps.index(pct) + 1), test=[test_part]) for pct in percents]
-    fitter = LeastSquares.of_models(models)
-    fits = fitter.fit(for_each_model(spanned, models), Trials("split", "pct", each))
-    return fits.table.select("pct", "model", "n_train", "train_mse", "test_mse")
+    cells = to_cells(with_runs(observations, "split", starts, seed), ["split"])
+    cells = materialize(cells.select("split", "x", "n", "y", "ss"))
+    is_test = F.col("split") == len(steps)
+    sets = (
+        cells.select("*", F.posexplode(F.lit(steps)).alias("last_split", "pct"))
+        .where(F.col("pct").isin(*percents) & (is_test | F.expr("split <= last_split")))
+        .withColumn("is_test", is_test)
+    )
+
+    whole_range = ranges(cells.where(~is_test)).selectExpr("lo AS all_lo", "hi AS all_hi")
+    training = attach(with_range(sets.where("NOT is_test"), ["pct"]), whole_range)
+    ends = {end: F.expr(f"IF(k = 0, {end}, all_{end})") for end in ("lo", "hi")}
+    designed = for_each_model(training, models).withColumns(ends)
+    curves = LeastSquares.of_models(models, ["pct"]).fit(designed).materialized()
+    figures = {
+        "n_train": F.expr("sum(IF(is_test, 0, n))"),
+        "train_mse": _mean_error(~F.col("is_test")),
+        "test_mse": _mean_error(F.col("is_test")),
+    }
+    predicted = curves.predict(for_each_model(sets, models))
+    return predicted.groupBy("pct", "model").agg(*aliased(figures))
 
 
-def backtest(observations: DataFrame, period: str, degree: int = 2) -> DataFrame:
-    """Score each ``period`` by the polynomial fitted to all earlier ones.
+def _mean_error(counts: Column) -> Column:
+    """Aggregate: the mean squared error of the predicted cells for which ``counts`` holds."""
+    return F.sum(F.when(counts, cell_squared_error())) / F.sum(F.when(counts, F.col("n")))
+
+
+def backtest(observations: DataFrame, period: str) -> DataFrame:
+    """Score each ``period`` by the quadratic fitted to all earlier ones.
 
     A period's training sums are a running total over the periods' own sums, so no row is paired
-    with more than its own period.
+    with more than its own period. They are taken about the mean x of the first period, which is
+    part of every training set.
     """
-    fitter = LeastSquares([period], degree, max_knots=0)
-    own = fitter.sums(with_even_design(observations, 0, degree)).withColumnRenamed("sums", "own")
-    amounts = {f"sum{index}": F.get("own", index) for index in range(len(summands(degree)))}
-    earlier = F.array(*[f"{name}_before" for name in amounts])
-    totals = running_totals(own.withColumns(amounts), [period], list(amounts))
-    sums = totals.select("*", F.posexplode(F.array(earlier, "own")).alias("part", "sums"))
-    fits = fitter.solve(sums, Trials("part", "trial", [Trial(0, train=[0], test=[1])]))
-    return fits.table.select(period, "n_train", "n_test", "test_mse")
+    cells = materialize(to_cells(observations, [period]).select(period, "x", "n", "y", "ss"))
+    means = cells.groupBy(period).agg(weighted_mean("x", "n").alias("origin"))
+    centred = attach(cells, means.orderBy(period).limit(1).drop(period))
+    centred = centred.withColumn("u", F.expr("x - origin"))
+
+    sums = {f"s{j}": F.sum(power_product(n=1, u=j)) for j in range(5)}
+    sums |= {f"t{j}": F.sum(power_product(n=1, y=1, u=j)) for j in range(3)}
+    first_seen = cells.groupBy("x").agg(F.min(period).alias(period))
+    new_values = first_seen.groupBy(period).agg(F.count("*").alias("n_values"))
+    own = centred.groupBy(period).agg(*aliased(sums)).join(new_values, period, "left")
+    names = [*sums, "n_values"]
+    earlier = running_totals(own, [period], names).select(
+        period, *[F.col(f"{name}_before").alias(name) for name in names]
+    )
+    return (
+        attach(centred, earlier.selectExpr("*", *_QUADRATIC), [period])
+        .withColumn("fitted", F.expr(f"IF(n_values >= 3, {_QUADRATIC_AT_U}, NULL)"))
+        .groupBy(period, F.col("s0").alias("n_train"))
+        .agg(F.sum("n").alias("n_test"), _mean_error(F.lit(True)).alias("test_mse"))
+    )
