@@ -2,12 +2,13 @@
 
 import math
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, Self
 
 import numpy as np
 
 from sparkcurves.numerics import bspline
 from sparkcurves.numerics.chain import JOINT, LINK_SHAPE, Chain, triangulate
+from sparkcurves.numerics.normal_equations import piece_equations
 
 # Neighbouring points that a block needs on each side to see the same knots as the whole curve.
 HALO_BEFORE, HALO_AFTER = JOINT, 2 * JOINT
@@ -34,7 +35,7 @@ class Segment(NamedTuple):
 class Rule:
     """What a smoother penalises, and which statistic its goal fixes, if not the penalty itself."""
 
-    roughness: Literal["jumps", "curvature"]
+    roughness: Literal["jumps", "curvature"] | None
     statistic: Literal["rss", "df"] | None
 
     @property
@@ -69,6 +70,8 @@ def next_trials(trials: np.ndarray, reached: np.ndarray, goal: float, last: bool
 
 def _roughness_rows(rule: Rule, form: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """Rows ``[piece, row, function]`` whose squares add up to the spline's roughness."""
+    if rule.roughness is None:
+        return np.zeros((len(form), 1, 4))
     if rule.roughness == "jumps":
         rows = np.zeros((len(form), 1, 5))
         rows[:-1, 0, 1:] += 6 * form[1:, :, 3]
@@ -91,18 +94,39 @@ def _into_links(first: np.ndarray, rows: np.ndarray, target: np.ndarray, links:
     return filed
 
 
+class Equations(NamedTuple):
+    """Equations in the four basis functions of one ``piece`` each, in the order of the pieces."""
+
+    piece: np.ndarray
+    rows: np.ndarray
+    targets: np.ndarray
+
+
 class Block:
-    """The pieces ``owned`` of the smoothing spline through sorted, distinct, weighted points."""
+    """The pieces ``owned`` of the spline that best meets some equations under a rule."""
 
-    def __init__(
-        self, rule: Rule, x: np.ndarray, n: np.ndarray, y: np.ndarray, owned: slice = slice(0, None)
-    ):
+    @classmethod
+    def of_points(cls, rule: Rule, points: np.ndarray, owned: slice = slice(0, None)) -> Self:
+        """The smoothing spline through sorted, distinct points ``[x, weight, y]``."""
+        x, n, y = points.T
         breaks = np.r_[x[0], x[rule.knotless : -rule.knotless], x[-1]]
+        piece, values = bspline.values_at(breaks, 3, x)
+        data = Equations(piece, values * np.sqrt(n)[:, None], y * np.sqrt(n))
+        return cls(rule, breaks, data, owned)
+
+    @classmethod
+    def of_sums(cls, rule: Rule, breaks_and_sums: np.ndarray, owned: slice) -> Self:
+        """The spline on sorted breaks, each followed by the sums of the piece that it begins."""
+        breaks = breaks_and_sums[:, 0]
+        rows, targets = piece_equations(breaks, breaks_and_sums[:-1, 1:])
+        piece = np.repeat(np.arange(len(rows)), rows.shape[1])
+        return cls(rule, breaks, Equations(piece, np.vstack(rows), targets.ravel()), owned)
+
+    def __init__(self, rule: Rule, breaks: np.ndarray, equations: Equations, owned: slice):
         form = bspline.power_form(breaks, 3)
         pieces, links = len(form), math.ceil(len(form) / JOINT)
 
-        piece, values = bspline.values_at(breaks, 3, x)
-        data = _into_links(piece, values * np.sqrt(n)[:, None], y * np.sqrt(n), links)
+        data = _into_links(*equations, links)
         rows = _roughness_rows(rule, form, np.diff(breaks))
         first = np.repeat(np.arange(pieces), rows.shape[1])
         rough = _into_links(first, rows.reshape(len(first), -1), np.zeros(len(first)), links)

@@ -1,6 +1,6 @@
-"""Learning where a cubic spline's knots should stand.
+"""Learning where a cubic spline's few knots should stand.
 
-Both searches try many knot sets, but read the data only once. Spark sums it over a fine mesh of
+The search tries many knot sets, but reads the data only once. Spark sums it over a fine mesh of
 candidate positions, and the sums for any subset of that mesh follow exactly from those.
 """
 
@@ -10,53 +10,28 @@ from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkcurves.numerics.normal_equations import ROWS, WEIGHT, SplineFit, merge_pieces
-from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import locate, with_range
-from sparkcurves.operators.joins import attach
 from sparkcurves.operators.least_squares import piece_sums
-from sparkcurves.operators.observations import as_single_cells
-from sparkcurves.operators.ordering import with_position
-from sparkcurves.operators.smoothing import MIN_BUDGET_POINTS
 from sparkcurves.operators.tasks import solve_rows
-from sparkcurves.workspace import materialize
 
 # Free knots stay over this share of the range apart, and try moves of these shares.
 MIN_KNOT_GAP = 0.05
 _MOVES = (0.1, 0.05, 0.02, 0.01, 0.005)
 
-# An adaptive spline picks its knots among this many intervals of equal rank.
-MESH_INTERVALS = 1024
-
-
-def _mesh_parts() -> Column:
-    """Aggregate: one ``[piece, sums...]`` for each occupied interval of a group's mesh."""
-    return F.collect_list(F.concat(F.array("piece"), "sums")).alias("parts")
-
-
-def _mesh_sums(parts: np.ndarray, pieces: int) -> np.ndarray:
-    sums = np.zeros((pieces, parts.shape[1] - 1))
-    sums[parts[:, 0].astype(int)] = parts[:, 1:]
-    return sums
-
-
-def _fit_subset(
-    mesh: np.ndarray, sums: np.ndarray, kept: np.ndarray
-) -> tuple[SplineFit, np.ndarray]:
-    merged = merge_pieces(mesh, sums, kept)
-    return SplineFit(mesh[kept], 3, merged), merged
-
 
 def _move_knots(parts: np.ndarray, steps: int, count: int) -> tuple:
     """Pattern search from even spacing: shift runs of adjacent knots while the error falls."""
-    mesh, sums = np.arange(steps + 1) / steps, _mesh_sums(parts, steps)
+    mesh, sums = np.arange(steps + 1) / steps, np.zeros((steps, parts.shape[1] - 1))
+    sums[parts[:, 0].astype(int)] = parts[:, 1:]
 
     @cache
     def error(kept: tuple[int, ...]) -> float:
-        fit, merged = _fit_subset(mesh, sums, np.array(kept))
+        merged = merge_pieces(mesh, sums, np.array(kept))
+        fit = SplineFit(mesh[list(kept)], 3, merged)
         return float(fit.squared_error(merged) / sums[:, WEIGHT].sum())
 
     def neighbours(kept: tuple[int, ...], distance: int) -> list[tuple[int, ...]]:
@@ -90,7 +65,7 @@ def learn_knots(cells: DataFrame, count: int = 4, by: Sequence[str] = ()) -> Dat
         piece_sums(located, [*by, "lo", "hi"])
         .groupBy(*by, "lo", "hi")
         .agg(
-            _mesh_parts(),
+            F.collect_list(F.concat(F.array("piece"), "sums")).alias("parts"),
             F.sum(F.get("sums", ROWS)).alias("n_cells"),
             F.sum(F.get("sums", WEIGHT)).cast("bigint").alias("n"),
         )
@@ -100,107 +75,3 @@ def learn_knots(cells: DataFrame, count: int = 4, by: Sequence[str] = ()) -> Dat
     found = solve_rows(meshes, partial(_move_knots, steps=steps, count=count), ["parts"], outputs)
     knots = F.expr("transform(shares, share -> lo + share * (hi - lo)) AS knots")
     return found.select(*by, knots, "n", "train_mse", "even_mse")
-
-
-def _noise_budget(mesh: np.ndarray, sums: np.ndarray) -> float:
-    """What noise alone would leave, at the upper end of Reinsch's (1967) range.
-
-    The noise variance is read from the residuals of a spline with knots to spare.
-    """
-    size = sums[:, WEIGHT].sum()
-    pieces = int(np.clip(size // 8, 1, 128))
-    fit, merged = _fit_subset(mesh, sums, np.linspace(0, len(sums), pieces + 1).round().astype(int))
-    return float(fit.squared_error(merged) / max(size - pieces - 3, 1) * (size + np.sqrt(2 * size)))
-
-
-def _removable_errors(
-    mesh: np.ndarray, sums: np.ndarray, kept: np.ndarray, errors: np.ndarray
-) -> np.ndarray:
-    """How much of each piece's squared error free cubics on its two halves would remove.
-
-    The errors themselves are mostly noise, and would send knots to wherever most points lie.
-    """
-    cuts = np.union1d(kept, (kept[:-1] + kept[1:]) // 2)
-    halves = merge_pieces(mesh, sums, cuts)[:, None, :]
-    cubics = SplineFit(np.column_stack([mesh[cuts[:-1]], mesh[cuts[1:]]]), 3, halves)
-    return errors - np.add.reduceat(cubics.squared_error(halves), np.searchsorted(cuts, kept[:-1]))
-
-
-def _insert_knots(mesh: np.ndarray, parts: np.ndarray, budget: float | None, mean: float) -> tuple:
-    """Halve the pieces that fit worst until the budget is met or the mesh is used up."""
-    sums = _mesh_sums(parts, len(mesh) - 1)
-    budget = _noise_budget(mesh, sums) if budget is None else budget
-    kept = np.array([0, len(sums)])
-    while True:
-        fit, merged = _fit_subset(mesh, sums, kept)
-        error = float(fit.squared_error(merged))
-        # A knot next to either end would add a coefficient that no point pins down.
-        middles = np.clip((kept[:-1] + kept[1:]) // 2, 2, len(sums) - 2)
-        removable = _removable_errors(mesh, sums, kept, fit.piece_errors(merged))
-        worst_first = np.argsort(-removable, kind="stable")
-        splittable = worst_first[((kept[:-1] < middles) & (middles < kept[1:]))[worst_first]]
-        if error <= budget or not len(splittable):
-            fit.coefficients[:, 0] += mean
-            return mesh[kept[1:-1]], fit.coefficients.tolist(), error, budget
-        kept = np.union1d(kept, middles[splittable[: max(1, len(kept) // 16)]])
-
-
-def _on_rank_mesh(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Locate points in their group's mesh, whose intervals run from ``x_from`` to ``x_to``."""
-    ranked = materialize(
-        with_position(points, ["x"], by)
-        .where(F.col("size") >= MIN_BUDGET_POINTS)
-        .withColumn("pieces", F.least(F.col("size") - 1, F.lit(MESH_INTERVALS)))
-        .withColumn("piece", F.expr("least(pos * pieces DIV (size - 1), pieces - 1)"))
-        .select(*by, "x", "y", "piece")
-    )
-    mesh = Window.partitionBy(*by)
-    edges = (
-        ranked.groupBy(*by, "piece")
-        .agg(
-            F.min("x").alias("x_from"),
-            F.max("x").alias("last_x"),
-            F.sum("y").alias("total"),
-            F.count("*").alias("count"),
-        )
-        .select(
-            *by,
-            "piece",
-            "x_from",
-            F.coalesce(F.lead("x_from").over(mesh.orderBy("piece")), "last_x").alias("x_to"),
-            F.sum("count").over(mesh).alias("n_points"),
-            (F.sum("total").over(mesh) / F.sum("count").over(mesh)).alias("mean_y"),
-        )
-    )
-    located = attach(as_single_cells(ranked), edges, [*by, "piece"])
-    return located.selectExpr("*", "(x - x_from) / (x_to - x_from) AS t", "1 - t AS s")
-
-
-def fit_adaptive_splines(
-    cells: DataFrame, by: Sequence[str] = (), budget_per_point: Column | float | None = None
-) -> Curves:
-    """Least-squares splines with as few knots as it takes to bring ``rss`` within ``budget``.
-
-    As for the budgeted smoothing spline, there is one point per cell, with its ``first_y``.
-    ``budget_per_point`` may depend on the ``by`` columns; where it is null, the budget is the
-    estimated noise. A budget so tight that no compact spline meets it leaves ``rss`` above it, and
-    is a case for ``fit_budgeted_splines``.
-    """
-    group = [*by, "n_points", "mean_y"]
-    located = _on_rank_mesh(cells.selectExpr(*by, "x", "first_y AS y"), by)
-    meshes = (
-        piece_sums(located, [*group, "x_from", "x_to"])
-        .groupBy(*group)
-        .agg(
-            F.min("x_from").alias("lo"),
-            F.max("x_to").alias("hi"),
-            F.array_append(F.sort_array(F.collect_list("x_from")), F.max("x_to")).alias("mesh"),
-            _mesh_parts(),
-            (F.lit(budget_per_point).cast("double") * F.col("n_points")).alias("allowed"),
-            F.col("mean_y").alias("mean"),
-        )
-    )
-    outputs = "knots array<double>, coefficients array<array<double>>, rss double, budget double"
-    fits = solve_rows(meshes, _insert_knots, ["mesh", "parts", "allowed", "mean"], outputs)
-    table = fits.selectExpr("*", "3 AS degree", "0L AS segment", "size(knots) AS n_knots")
-    return Curves(materialize(table), by)

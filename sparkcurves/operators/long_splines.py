@@ -41,6 +41,21 @@ def gather_points(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = (
     return spread(rows, *keys).groupBy(*keys, *carry).agg(points.alias("points"))
 
 
+def as_curve_table(segments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Segments that have their group's ``mean_y``, as the table of ``Curves``."""
+    return segments.selectExpr(
+        *by,
+        "3 AS degree",
+        "breaks[0] AS lo",
+        "element_at(breaks, -1) AS hi",
+        "slice(breaks, 2, size(breaks) - 2) AS knots",
+        "coefficients",
+        "segment",
+        "mean_y",
+        "penalty",
+    )
+
+
 def _cut_into_blocks(points: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:
     """Block ``b`` owns the pieces from ``b * BLOCK_POINTS`` on, and sees a few points beyond."""
     pos = F.col("pos")
@@ -55,7 +70,8 @@ def _cut_into_blocks(points: DataFrame, keys: Sequence[str], rule: Rule) -> Data
 
 
 def _block(rule: Rule, points: np.ndarray, owned: np.ndarray) -> Block:
-    return Block(rule, *points.T, slice(*owned))
+    build = Block.of_points if rule.roughness else Block.of_sums
+    return build(rule, points, slice(*owned))
 
 
 def _condense_block(rule: Rule, points: np.ndarray, owned: np.ndarray, trials: np.ndarray) -> tuple:
@@ -121,7 +137,8 @@ def fit_in_blocks(
     """One ``segment``, with the ``SEGMENT_COLUMNS``, for every block of the given groups.
 
     ``points`` have a ``point`` of ``[x, weight, y]``, and ``groups`` their ``goal``, the ``width``
-    of their range and their total ``weight``.
+    of their range and their total ``weight``. Under a rule without roughness the fit is plain least
+    squares, and a ``point`` is a break followed by the sums of the piece that it begins.
     """
     blocks = materialize(_cut_into_blocks(lookup(points, groups, keys, "semi"), keys, rule))
     most_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1

@@ -17,7 +17,12 @@ from sparkcurves.numerics.smoother import Block, Rule, Segment, next_trials
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.joins import for_each, join_groups, lookup, row_bytes
 from sparkcurves.operators.least_squares import fit_spline
-from sparkcurves.operators.long_splines import SEGMENT_COLUMNS, fit_in_blocks, gather_points
+from sparkcurves.operators.long_splines import (
+    SEGMENT_COLUMNS,
+    as_curve_table,
+    fit_in_blocks,
+    gather_points,
+)
 from sparkcurves.operators.tasks import solve_rows
 from sparkcurves.workspace import materialize
 
@@ -97,17 +102,7 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
         in_blocks = fit_in_blocks(points, long, keys, rule)
         segments.append(lookup(in_blocks, long.select(*keys, "mean_y"), keys, traffic=points))
 
-    table = reduce(DataFrame.unionByName, segments).selectExpr(
-        *by,
-        "3 AS degree",
-        "breaks[0] AS lo",
-        "element_at(breaks, -1) AS hi",
-        "slice(breaks, 2, size(breaks) - 2) AS knots",
-        "coefficients",
-        "segment",
-        "mean_y",
-        "penalty",
-    )
+    table = as_curve_table(reduce(DataFrame.unionByName, segments), by)
     return Curves(materialize(table), by, segmented=n_long > 0)
 
 
@@ -117,7 +112,8 @@ def _solve_whole(rule: Rule, points: np.ndarray, goal: float) -> Segment:
         cubic = np.polynomial.Polynomial.fit(x - x[0], y, 3)
         if len(x) == MIN_BUDGET_POINTS or ((cubic(x - x[0]) - y) ** 2).sum() <= goal:
             return Segment(x[[0, -1]], [cubic.convert().coef.tolist()], penalty=None)
-    block, trials = Block(rule, x, weight, y), rule.first_trials(goal, x[-1] - x[0], weight.sum())
+    block = Block.of_points(rule, points)
+    trials = rule.first_trials(goal, x[-1] - x[0], weight.sum())
     for number in range(1, rule.search_passes + 1):
         reached = block.solve(trials).reached
         trials = next_trials(trials, reached, goal, last=number == rule.search_passes)

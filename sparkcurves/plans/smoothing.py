@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sparkcurves.errors import NotEnoughDataError
 from sparkcurves.functions.numeric import is_finite
+from sparkcurves.operators.adaptive import fit_adaptive_splines
 from sparkcurves.operators.curves import grid_over
 from sparkcurves.operators.joins import for_each
-from sparkcurves.operators.knot_search import fit_adaptive_splines
+from sparkcurves.operators.long_splines import BLOCK_POINTS
 from sparkcurves.operators.observations import for_each_predictor, to_cells
 from sparkcurves.operators.scoring import mean_squared_error
 from sparkcurves.operators.smoothing import (
@@ -76,20 +77,19 @@ def adaptive_smoothing_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit compact splines by adding knots where residuals are largest until a budget is met.
 
     Horsepower and weight, which has very many distinct values, are both fitted down to their
-    estimated noise (``budget_rule`` 'noise'). Horsepower is also fitted to the much tighter budget
-    of ``smoothing_spline`` ('unit'). There is one row per cubic piece, with ``c0`` to ``c3`` in
-    powers of the distance from ``x_from``; the figures of the whole fit repeat in its rows.
+    estimated noise (``budget_rule`` 'noise'), and to the much tighter budget of one per point
+    ('unit'). There is one row per cubic piece, with ``c0`` to ``c3`` in powers of the distance from
+    ``x_from``; the figures of the whole fit repeat in its rows.
     """
     cars = read_table(spark, data_dir, "cars").withColumnsRenamed({"car_id": "id", "mpg": "y"})
     values = for_each_predictor(cars, ["horsepower", "weight"]).where(is_finite("x", "y"))
     cells = for_each(to_cells(values, ["predictor"]), "budget_rule", ["noise", "unit"])
-    cells = cells.where("budget_rule = 'noise' OR predictor = 'horsepower'")
     keys = ["predictor", "budget_rule"]
     budget_per_point = F.when(F.col("budget_rule") == "unit", BUDGET_PER_POINT)
     pieces = fit_adaptive_splines(cells, keys, budget_per_point).pieces()
     return pieces.select(
         *keys,
-        F.col("piece_no").cast("int"),
+        (F.col("segment") * BLOCK_POINTS + F.col("piece_no")).alias("piece_no"),
         "x_from",
         "x_to",
         *[F.get("terms", power).alias(f"c{power}") for power in range(4)],

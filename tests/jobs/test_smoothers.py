@@ -1,5 +1,7 @@
 """The smoothing spline jobs and the kernel jobs over cars."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
@@ -57,7 +59,7 @@ def test_penalty_for_wanted_degrees_of_freedom(spark, data_dir, cars):
 def test_adaptive_splines_are_smooth_compact_and_within_budget(spark, data_dir, table):
     fits = fetch(smoothing.adaptive_smoothing_spline(spark, data_dir))
     fits = dict(list(fits.sort_values("piece_no").groupby(["predictor", "budget_rule"])))
-    assert set(fits) == {("horsepower", "noise"), ("horsepower", "unit"), ("weight", "noise")}
+    assert set(fits) == set(product(["horsepower", "weight"], ["noise", "unit"]))
     for (predictor, rule), pieces in fits.items():
         points = brute.first_points(brute.usable(table("cars"), "car_id", predictor, "mpg"))
         fit, starts = pieces.iloc[0], pieces.x_from.to_numpy()

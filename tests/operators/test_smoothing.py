@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkcurves.operators import long_splines, smoothing
+from sparkcurves.operators.adaptive import fit_adaptive_splines
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.knot_search import fit_adaptive_splines
 from sparkcurves.operators.observations import to_cells
 from sparkcurves.operators.smoothing import (
     fit_budgeted_splines,
@@ -108,3 +108,25 @@ def test_adaptive_knots_gather_where_the_curve_bends(spark):
     assert len(knots) < 30 and np.mean(np.abs(knots - 30) < 10) > 0.5
     fitted = fetch(spline.predict(to_spark(spark, rows.assign(truth=truth))))
     assert ((fitted.truth - fitted.fitted) ** 2).mean() < 0.03
+
+
+def test_a_curve_with_many_bends_gets_as_many_knots_as_its_budget_needs(spark):
+    wave = "30 + 10 * sin(2 * pi() * x / 25) AS y"
+    rows = spark.range(20_000).selectExpr("id", "double(id) AS x", wave)
+    rows = rows.withColumn("per_point", F.expr("explode(array(1D, NULL))"))
+    splines = fit_adaptive_splines(to_cells(rows, ["per_point"]), ["per_point"], F.col("per_point"))
+    errors = splines.predict(rows).groupBy("per_point").agg(F.expr("sum(pow(y - fitted, 2))"))
+    figures = {row.per_point: row for row in splines.table.where("segment = 0").collect()}
+    for per_point, rss in errors.collect():
+        assert rss == pytest.approx(figures[per_point].rss) and rss <= figures[per_point].budget
+    assert figures[1].budget == 20_000 and 1600 < figures[1].n_knots < 4000
+    assert figures[None].budget < 0.05 * 20_000
+
+
+@pytest.mark.parametrize("size", [4, 5, 700])
+def test_a_budget_of_nothing_ends_in_interpolation(spark, size):
+    random = np.random.default_rng(8)
+    rows = pd.DataFrame({"id": range(size), "x": range(size), "y": random.normal(size=size)})
+    rows = to_spark(spark, rows.astype({"x": float}))
+    fitted = fetch(fit_adaptive_splines(to_cells(rows), budget_per_point=0).predict(rows))
+    np.testing.assert_allclose(fitted.fitted, fitted.y, atol=1e-8)
