@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from sparkcurves import plans
 from sparkcurves.errors import CurveError
+from sparkcurves.operators.local import METHODS
 from sparkcurves.operators.resampling import SEED
 from sparkcurves.plans.studies import REPETITIONS, run_study
 from sparkcurves.session import session_builder
@@ -46,7 +47,15 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--row-id", default="car_id", help="a column that tells the rows apart")
     study.add_argument("--seed", type=int, default=SEED)
     study.add_argument("--repetitions", type=int, default=REPETITIONS)
-    study.add_argument("--fallback", help="CSV exports of cars, used if the source cannot be read")
+    study.add_argument("--fallback", help="CSV exports, used if the source cannot be read")
+    study.add_argument("--schema", help="the exports' columns, as in 'id bigint, t double'")
+    study.add_argument("--redelivered", action="store_true", help="count a repeated row once")
+    study.add_argument(
+        "--local-method",
+        choices=METHODS,
+        default="exact",
+        help="choose 'approximate' for a predictor with very many distinct values",
+    )
 
     run = commands.add_parser("run", help="run one ready-made job")
     run.add_argument("job", choices=available_jobs(), metavar="job")
@@ -69,6 +78,9 @@ def _run(options: argparse.Namespace) -> DataFrame:
             output_dir=options.output,
             fallback=options.fallback,
             row_id=options.row_id,
+            schema=options.schema,
+            redelivered=options.redelivered,
+            local_method=options.local_method,
         )
     job = available_jobs()[options.job]
     offered = {"output_dir": options.output, "interval": options.interval}

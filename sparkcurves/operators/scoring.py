@@ -32,15 +32,22 @@ def impute(points: DataFrame, training: DataFrame, by: Sequence[str] = ()) -> Da
     return attach(points, means, by).withColumns(repaired).drop("_mean")
 
 
-def clip(
-    points: DataFrame, training: DataFrame, by: Sequence[str] = (), margin: float = CLIP_MARGIN
+def clipping_limits(
+    training: DataFrame, by: Sequence[str] = (), margin: float = CLIP_MARGIN
 ) -> DataFrame:
-    """Add ``clipped``: ``fitted`` held within the training responses' range plus a margin."""
+    """Each group's ``lower`` and ``upper`` limit: the range of its responses plus a margin."""
     lowest, highest = F.min("y"), F.max("y")
     slack = (highest - lowest) * margin
-    limits = training.groupBy(*by).agg(
-        (lowest - slack).alias("_lower"), (highest + slack).alias("_upper")
+    return training.groupBy(*by).agg(
+        (lowest - slack).alias("lower"), (highest + slack).alias("upper")
     )
+
+
+def clip(
+    points: DataFrame, training: DataFrame, by: Sequence[str] = (), margin: float = CLIP_MARGIN
+) -> DataFrame:
+    """Add ``clipped``: ``fitted`` held within the ``clipping_limits`` of the training rows."""
+    limits = clipping_limits(training, by, margin).toDF(*by, "_lower", "_upper")
     return (
         attach(points, limits, by)
         .withColumn("clipped", clamp("fitted", "_lower", "_upper"))

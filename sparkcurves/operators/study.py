@@ -1,18 +1,19 @@
 """The experiment: split, tune by cross-validation, refit, and score on the untouched test rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkcurves.functions.numeric import clamp
 from sparkcurves.operators.curves import MODEL_COLUMNS, Curves, grid_over
 from sparkcurves.operators.designs import QUADRATIC, cubic_spline, for_each_model, ranges
-from sparkcurves.operators.joins import attach, for_each, join_groups
+from sparkcurves.operators.joins import attach, attach_bounded, for_each, join_groups
 from sparkcurves.operators.least_squares import LeastSquares, fit_models, holding_out
-from sparkcurves.operators.local import LocalModel, bandwidths
+from sparkcurves.operators.local import LocalModel, Method, bandwidths
 from sparkcurves.operators.observations import merge_cells, to_cells
 from sparkcurves.operators.resampling import (
     FOLDS,
@@ -22,7 +23,7 @@ from sparkcurves.operators.resampling import (
     with_split_and_folds,
 )
 from sparkcurves.operators.scoring import (
-    clip,
+    clipping_limits,
     fold_errors,
     listed_order,
     mark_best,
@@ -55,6 +56,7 @@ class Settings:
     folds: int = FOLDS
     knot_counts: Sequence[int] = KNOT_COUNTS
     local_degrees: Sequence[int] = LOCAL_DEGREES
+    local_method: Method = "exact"
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,23 @@ class TunedModels:
         by_curve = self.curves.predict(for_each(points, "model", BASIS_MODELS))
         return by_curve.unionByName(self.local.predict(points.withColumn("model", F.lit("local"))))
 
+    def predict_side_by_side(self, points: DataFrame) -> DataFrame:
+        """For points with ``rep`` and ``x``, add each model's value as a column of its name."""
+        points = self.local.predict(points, "local")
+        for model in BASIS_MODELS:
+            points = self.curves.only("model", model).predict(points, model)
+        return points
+
+    def settings(self) -> DataFrame:
+        """Per ``rep``: the chosen ``k`` and ``knots``, ``local_degree`` and ``bandwidth``."""
+        splines = self.curves.table.where("model = 'regression_spline'")
+        knots = splines.selectExpr("rep", "size(knots) AS k", "knots")
+        return (
+            self.local.table.groupBy("rep")
+            .agg(F.max("degree").alias("local_degree"), F.max("h").alias("bandwidth"))
+            .join(F.broadcast(knots), "rep", "left")
+        )
+
     def save(self, folder: str) -> Self:
         """Publish the models and return the stored copies."""
         return TunedModels(self.curves.save(f"{folder}/curves"), self.local.save(f"{folder}/local"))
@@ -77,7 +96,8 @@ class TunedModels:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the models that ``save`` wrote last."""
         curves = Curves.load(spark, f"{folder}/curves", _MODEL_KEYS)
-        return cls(curves, LocalModel.load(spark, f"{folder}/local", ["rep"]))
+        local = LocalModel.load(spark, f"{folder}/local", ["rep"])
+        return cls(curves, replace(local, few_groups=True))
 
 
 def _budgeted_spline(training: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -190,22 +210,24 @@ class Study:
             )
         )
 
-    def models(self) -> TunedModels:
-        """The models behind the leaderboard."""
-        chosen = F.broadcast(self._tested.select(*_MODEL_KEYS, "setting"))
+    def models(self, reps: Sequence[int] | None = None) -> TunedModels:
+        """The models behind the leaderboard, of some or all repetitions."""
+        is_wanted = F.col("rep").isin(list(reps or self.reps))
+        chosen = F.broadcast(self._tested.where(is_wanted).select(*_MODEL_KEYS, "setting"))
         refits = self._least_squares.table.where(self._is_test)
         tuned = join_groups(refits, chosen, _MODEL_KEYS, "semi", F.expr("k = nvl(setting, 0)"))
         smoothing = self._smoothing.table.withColumn("model", F.lit("smoothing_spline"))
         columns = [*_MODEL_KEYS, *MODEL_COLUMNS]
-        curves = tuned.select(*columns).unionByName(smoothing.select(*columns))
+        curves = tuned.select(*columns).unionByName(smoothing.where(is_wanted).select(*columns))
 
         degrees = chosen.where("model = 'local'").selectExpr("rep", "setting AS degree")
         widths = F.broadcast(bandwidths(self._training, ["rep"]).join(degrees, "rep"))
         cells = merge_cells(self._training, ["rep"]).select("rep", "x", "n", "y")
-        top_degree = max(self.settings.local_degrees)
+        top_degree, method = max(self.settings.local_degrees), self.settings.local_method
+        local = materialize(cells.join(widths, "rep"))
         return TunedModels(
             Curves(curves, _MODEL_KEYS, segmented=self._smoothing.segmented),
-            LocalModel(materialize(cells.join(widths, "rep")), ["rep"], top_degree),
+            LocalModel(local, ["rep"], top_degree, method, few_groups=True),
         )
 
     def test_predictions(self) -> DataFrame:
@@ -213,15 +235,20 @@ class Study:
         points = self.cells.where(self._is_test).select("rep", "x")
         return attach(self._test_rows, self.models().predict(points), ["rep", "x"])
 
-    def curves(self, reps: Sequence[int] | None = None) -> DataFrame:
-        """The tuned models on a grid over the training range, with the smoothing spline clipped."""
-        training = self._training.where(F.col("rep").isin(list(reps or self.reps)))
-        drawn = self.models().predict(materialize(grid_over(training, ["rep"])))
-        return clip(drawn, response_extremes(training, ["rep"]), ["rep"]).selectExpr(
+    def curves(self, models: TunedModels | None = None) -> DataFrame:
+        """The tuned models on a grid over the training range, with the smoothing spline clipped.
+
+        ``models`` may be some of this study's that are already at hand; by default all are drawn.
+        """
+        models = models or self.models()
+        drawn = models.predict(materialize(grid_over(models.local.table, ["rep"])))
+        limits = clipping_limits(response_extremes(self._training, ["rep"]), ["rep"])
+        clipped = F.when(F.col("model") == "smoothing_spline", clamp("fitted", "lower", "upper"))
+        return attach_bounded(drawn, limits, ["rep"]).select(
             *_MODEL_KEYS,
             "grid_no",
-            "x AS x0",
-            "IF(model = 'smoothing_spline', clipped, fitted) AS fitted",
+            F.col("x").alias("x0"),
+            clipped.otherwise(F.col("fitted")).alias("fitted"),
         )
 
     def refit(self, model: str, setting: int | None) -> Curves | LocalModel:
@@ -230,7 +257,7 @@ class Study:
             raise ValueError(f"the model must be one of {', '.join(MODELS)}, not {model!r}")
         cells = self.cells.where(F.col("rep") == self.reps[0])
         if model == "local":
-            return LocalModel.fit(merge_cells(cells), setting)
+            return LocalModel.fit(merge_cells(cells), setting, method=self.settings.local_method)
         if model == "smoothing_spline":
             return fit_budgeted_splines(merge_cells(cells))
         design = QUADRATIC if model == "quadratic" else cubic_spline(setting)
@@ -239,13 +266,14 @@ class Study:
     def _scores(self, *errors: DataFrame) -> DataFrame:
         """From fold errors to one row per setting, with ``is_best`` among each model's settings.
 
-        Local regression skips the folds it cannot score; the other models need all of them.
+        Local regression skips the folds it cannot score; the other models need all of them. The
+        settings alone fix how many errors there are, so one task ranks them without a shuffle.
         """
         needed = F.when(F.col("model") == "local", 1).otherwise(self.settings.folds)
         mse, n_scored = F.col("mse"), F.col("n_scored")
         scores = (
             reduce(DataFrame.unionByName, errors)
-            .repartition("rep")
+            .coalesce(1)
             .groupBy(*_MODEL_KEYS, "setting")
             .agg(
                 F.sum(F.when(~self._is_test, n_scored)).alias("n_scored"),
@@ -271,8 +299,9 @@ class Study:
 
     @cached_property
     def _local_errors(self) -> DataFrame:
-        model = local_regression(self.settings.local_degrees)
-        errors = fold_errors(self.cells, model, ["rep"], self._all_folds, ["degree"])
+        model = local_regression(self.settings.local_degrees, method=self.settings.local_method)
+        cells = self.cells.select("rep", "fold", "x", "n", "y", "ss")
+        errors = fold_errors(cells, model, ["rep"], self._all_folds, ["degree"])
         labels = {"model": F.lit("local"), "setting": F.col("degree")}
         return materialize(errors.withColumns(labels).select(*_ERROR_COLUMNS))
 
@@ -299,4 +328,4 @@ class Study:
 
     @cached_property
     def _tested(self) -> DataFrame:
-        return materialize(_finalists(self._scores(*self._holdout_errors())))
+        return materialize(_finalists(self._scores(*self._holdout_errors()))).coalesce(1)

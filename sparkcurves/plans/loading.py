@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from sparkcurves.functions.numeric import finite_or_null, is_finite
 from sparkcurves.sources.csv_exports import read_lines
 from sparkcurves.sources.publishing import publish, publish_csv
-from sparkcurves.sources.tables import (
-    CAR_EXPORT,
-    load_cars,
-    read_export_lines,
-    read_table,
-    table_path,
-)
+from sparkcurves.sources.tables import CAR_EXPORT, load_cars, read_table, table_path
 from sparkcurves.workspace import output_folder, unused_folder
 
 
@@ -38,7 +32,7 @@ def read_car_exports(spark: SparkSession, inbox: str, line_end: str | None = Non
 def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each export's lines by class, and quarantine those that a load would lose."""
     folder = output_folder(spark, output_dir, "csv_file_audit")
-    lines = read_export_lines(spark, table_path(data_dir, "car_csv_lines"))
+    lines = read_table(spark, data_dir, "car_csv_lines").select("line_id", "file_name", "raw_line")
     lost = CAR_EXPORT.classify(lines).where("line_class IN ('malformed', 'incomplete')")
     quarantine = publish(lost, f"{folder}/quarantine")
 

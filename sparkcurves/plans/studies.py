@@ -7,22 +7,33 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkcurves.errors import NotEnoughDataError
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.families import by_family, leading_families, verdict
-from sparkcurves.operators.local import LocalModel
+from sparkcurves.operators.joins import attach
+from sparkcurves.operators.local import LocalModel, Method
 from sparkcurves.operators.observations import to_observations
 from sparkcurves.operators.resampling import SEED
-from sparkcurves.operators.study import MODELS, Settings, Study
+from sparkcurves.operators.study import MODELS, Settings, Study, TunedModels
+from sparkcurves.sources.csv_exports import read_complete_rows
+from sparkcurves.sources.fallback import Source, load_either
 from sparkcurves.sources.keyed_table import KeyedTable
-from sparkcurves.sources.publishing import publish
-from sparkcurves.sources.tables import car_observations, load_cars, request_points, table_path
+from sparkcurves.sources.publishing import publish, read_published
+from sparkcurves.sources.tables import (
+    car_observations,
+    read_exported_cars,
+    request_points,
+    table_path,
+)
 from sparkcurves.workspace import concurrently, materialize, output_folder, unused_folder
 
 log = logging.getLogger(__name__)
 
 REPETITIONS = 10
+# Repetitions that are computed together share their passes, but a stop loses all of them.
+REPS_PER_COMMIT = 2
 
 # The stages of a study, each with its table and that table's candidate and score columns.
 _STAGES = {
@@ -47,14 +58,20 @@ def _first_repetition(report: DataFrame) -> DataFrame:
 
 
 def _publish_reports(study: Study, folder: str) -> dict[str, DataFrame]:
-    """Publish a study's tables side by side, and return the stored copies by name."""
+    """Publish a study's tables and models side by side, and return the stored tables by name."""
     leaderboard = study.leaderboard()
+
+    def store_and_draw_models() -> DataFrame:
+        models = study.models(reps=[0]).save(f"{folder}/models")
+        publish(_first_repetition(models.settings()), f"{folder}/chosen_settings")
+        return _first_repetition(study.curves(models))
+
     reports = {
         "knot_scores": lambda: _first_repetition(study.knot_scores()),
         "basis_scores": lambda: _first_repetition(study.basis_scores(reps=[0])),
         "local_scores": lambda: _first_repetition(study.local_scores()),
         "holdout_scores": lambda: _first_repetition(leaderboard),
-        "fitted_curves": lambda: _first_repetition(study.curves(reps=[0])),
+        "fitted_curves": store_and_draw_models,
         "repetition_scores": lambda: leaderboard,
         "family_scores": lambda: _family_scores(leaderboard),
         "family_summary": lambda: verdict(_family_scores(leaderboard)),
@@ -77,6 +94,9 @@ def run_study(
     output_dir: str | None = None,
     fallback: str | None = None,
     row_id: str = "car_id",
+    schema: StructType | str | None = None,
+    redelivered: bool = False,
+    local_method: Method = "exact",
 ) -> DataFrame:
     """Run the whole study on any numeric pair of columns, and publish every table it makes.
 
@@ -86,11 +106,15 @@ def run_study(
         predictor: The column to predict from. Rows where it is not finite are left out.
         response: The column to predict, treated likewise.
         seed: The seed of the first repetition; each further one adds 1.
-        repetitions: How often to split, tune and score. The tuning scores, holdout scores and
-            curves that are published are those of the first repetition.
+        repetitions: How often to split, tune and score. The tuning scores, holdout scores, curves
+            and models that are published are those of the first repetition.
         output_dir: The folder for the tables; by default a new one in the shared folder.
         fallback: The CSV exports to use if the source cannot be read.
         row_id: A column that tells the rows apart, on which splits and folds depend.
+        schema: The columns of the exports, which have headers and '?' for a missing value; by
+            default they are exports of cars. Their rows that miss any field are left out.
+        redelivered: Whether a row may occur again under the same id. It then counts once.
+        local_method: 'exact', or 'approximate' for a predictor with very many distinct values.
 
     Returns:
         One row per ``stage`` and ``candidate``, with its ``mse`` and whether it ``is_best``.
@@ -103,13 +127,19 @@ def run_study(
     if repetitions < 1:
         raise ValueError(f"a study needs at least one repetition, not {repetitions}")
     folder = output_folder(spark, output_dir, "model_study")
-    rows, loaded_from = load_cars(spark, source, fallback)
-    observations = to_observations(rows, row_id, predictor, response)
-    if loaded_from == "fallback":
-        # A study makes several passes, and the text need not be parsed in each of them.
-        observations = materialize(observations)
-    study = Study(observations, range(repetitions), Settings(seed=seed))
-
+    settings = Settings(seed=seed, local_method=local_method)
+
+    def begin(rows: DataFrame, loaded_from: Source) -> Study:
+        observations = to_observations(rows, row_id, predictor, response)
+        if redelivered:
+            observations = observations.distinct()
+        if redelivered or loaded_from == "fallback":
+            # A study makes several passes, which need not each parse text and drop copies.
+            observations = materialize(observations)
+        return Study(observations, range(repetitions), settings)
+
+    read_exports = partial(read_complete_rows, schema=schema) if schema else read_exported_cars
+    study, loaded_from = load_either(spark, source, fallback, read_exports, begin)
     sizes = _first_repetition(study.sizes()).withColumn("loaded_from", F.lit(loaded_from))
     sizes = publish(sizes, f"{folder}/sizes").first()
     log.info("Loaded %d rows, %d to train and %d to test, from the %s source", *sizes)
@@ -141,6 +171,29 @@ def model_study_from_csv(
     return run_study(spark, primary, fallback=fallback, output_dir=output_dir)
 
 
+def predict_with_study(points: DataFrame, folder: str) -> DataFrame:
+    """Predict at each point's ``x`` from nothing but the output folder of ``run_study``.
+
+    This adds the chosen ``k`` and ``local_degree``, and one column for each of the ``MODELS``.
+    """
+    spark = points.sparkSession
+    models = TunedModels.load(spark, f"{folder}/models")
+    predicted = models.predict_side_by_side(points.withColumn("rep", F.lit(0))).drop("rep")
+    chosen = read_published(spark, f"{folder}/chosen_settings")
+    return attach(predicted, chosen.select("k", "local_degree"))
+
+
+def predict_from_stored_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the whole study, and then answer every request from the four models that it stored."""
+    folder = output_folder(spark, output_dir, "predict_from_stored_study")
+    model_study(spark, data_dir, folder)
+    answers = predict_with_study(request_points(spark, data_dir), folder)
+    predictions = [F.col(model).alias(f"{model}_mpg") for model in MODELS]
+    return answers.select("request_id", "k", "local_degree", *predictions)
+
+
 def cv_select_knots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose how many knots a cubic regression spline needs, by ten folds of the training cars."""
     return Study(car_observations(spark, data_dir)).knot_scores().drop("rep")
@@ -235,7 +288,10 @@ def nested_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_repetitions(
-    observations: DataFrame, reps: Sequence[int], folder: str, reps_per_commit: int = REPETITIONS
+    observations: DataFrame,
+    reps: Sequence[int],
+    folder: str,
+    reps_per_commit: int = REPS_PER_COMMIT,
 ) -> DataFrame:
     """Compute the repetitions that ``folder`` does not hold yet, and return all that it holds.
 

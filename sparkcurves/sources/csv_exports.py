@@ -9,9 +9,12 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+MISSING = "?"
 
 # The patterns never backtrack, so a line of any length is matched in one sweep.
 _TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -32,7 +35,7 @@ class CsvFormat:
     """
 
     fields: Mapping[str, str]
-    missing: str = "?"
+    missing: str = MISSING
 
     def matches(self, complete: bool = False) -> Column:
         """Whether ``raw_line`` is a record and, if so asked, one that misses no field."""
@@ -100,3 +103,12 @@ def read_lines(
     name = F.substring_index(F.coalesce(F.nullif(in_parts, F.lit("")), path), "/", -1)
     files = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
     return files.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+
+
+def read_complete_rows(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+    """The rows that miss no field in CSV files with headers, for a schema of any column types.
+
+    This is Spark's own reader, which also takes timestamps, exponents and NaN.
+    """
+    options = {"header": True, "nullValue": MISSING, "escape": '"', "mode": "DROPMALFORMED"}
+    return spark.read.csv(location, schema, **options).dropna()

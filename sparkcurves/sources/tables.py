@@ -1,19 +1,12 @@
 """The fuel-economy tables, which lie in a data folder as ``<name>.parquet`` files or folders."""
 
-import logging
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkcurves.errors import SourceError
 from sparkcurves.operators.observations import to_observations
 from sparkcurves.sources.csv_exports import CsvFormat, read_lines
-from sparkcurves.workspace import materialize
-
-log = logging.getLogger(__name__)
+from sparkcurves.sources.fallback import Loaded, load_either
 
 # The fields of a CSV export of cars.
 CAR_EXPORT = CsvFormat(
@@ -31,12 +24,7 @@ CAR_EXPORT = CsvFormat(
 )
 LINES_SCHEMA = "line_id bigint, file_name string, raw_line string"
 
-
-class LoadedCars(NamedTuple):
-    """Cars, and which source they came from."""
-
-    rows: DataFrame
-    source: Literal["primary", "fallback"]
+_COPIES_PER_RUN = 10_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -71,28 +59,30 @@ def request_points(spark: SparkSession, data_dir: str, keep: Sequence[str] = ())
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """Numbered export lines, from a Parquet table of lines or from a folder of CSV files.
 
-    Files carry no line ids. Their lines are numbered here, and stored so that the ids stay put.
+    Files carry no line ids. A line's id is then a hash of its text and of its number among the
+    lines with that text, so it does not depend on how the lines are spread over files.
     """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(location)
-    lines = read_lines(spark.read, location)
-    return materialize(lines.selectExpr("monotonically_increasing_id() AS line_id", "*"))
-
-
-def load_cars(spark: SparkSession, primary: str, fallback: str | None = None) -> LoadedCars:
-    """Open the primary Parquet table, or the CSV exports if that fails.
-
-    The exports give only their complete records, with the line's id standing in for ``car_id``.
-    """
-    try:
-        return LoadedCars(spark.read.parquet(primary), "primary")
-    except (PySparkException, Py4JJavaError) as failure:
-        if fallback is None:
-            raise SourceError(f"cannot read {primary}, and there is no fallback") from failure
-        log.warning("Cannot read %s; falling back to %s", primary, fallback)
-    try:
-        lines = read_export_lines(spark, fallback)
-    except (PySparkException, Py4JJavaError) as failure:
-        raise SourceError(f"can read neither {primary} nor {fallback}") from failure
-    records = CAR_EXPORT.records(lines, keep=["line_id"], complete=True)
-    return LoadedCars(records.withColumnRenamed("line_id", "car_id"), "fallback")
+    # The copies of a line are numbered in runs, which a very frequent line has in many tasks.
+    last = f"least(first + {_COPIES_PER_RUN - 1}, count)"
+    return (
+        read_lines(spark.read, location)
+        .groupBy("raw_line")
+        .count()
+        .selectExpr("*", f"explode(sequence(1L, count, {_COPIES_PER_RUN}L)) AS first")
+        .repartition("raw_line", "first")
+        .selectExpr("*", f"explode(sequence(first, {last})) AS n")
+        .selectExpr("xxhash64(raw_line, n) AS line_id", "raw_line")
+    )
+
+
+def read_exported_cars(spark: SparkSession, location: str) -> DataFrame:
+    """The complete records of the exports, with the line's id standing in for ``car_id``."""
+    records = CAR_EXPORT.records(read_export_lines(spark, location), ["line_id"], complete=True)
+    return records.withColumnRenamed("line_id", "car_id")
+
+
+def load_cars(spark: SparkSession, primary: str, fallback: str | None = None) -> Loaded[DataFrame]:
+    """The primary Parquet table if all of it can be read, and otherwise the exported cars."""
+    return load_either(spark, primary, fallback, read_exported_cars)

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 import pytest
 
 from sparkcurves.errors import SourceError
-from sparkcurves.plans import estimates, loading, preparation, revisions
-from sparkcurves.sources.publishing import current_edition
+from sparkcurves.plans import estimates, loading, preparation, revisions, studies, trials
+from sparkcurves.sources.publishing import POINTER_FILE, current_edition
 from sparkcurves.sources.tables import load_cars
 from tests.support import brute_force as brute
 from tests.support import odd_tables
@@ -63,6 +63,13 @@ def test_publishing_again_replaces_the_output(spark, data_dir, table, tmp_path):
     headers = {part.read_text().partition("\n")[0] for part in tmp_path.glob("scores_csv/*/*.csv")}
     assert headers == {"study_id,rep,model,mse"}
 
+    parquet, csv = (
+        folder / (folder / POINTER_FILE).read_text()
+        for folder in (tmp_path / "scores_parquet", tmp_path / "scores_csv")
+    )
+    assert (parquet.name, len(pd.read_parquet(parquet))) == ("v000002", len(table("trial_scores")))
+    assert sum(len(pd.read_csv(part)) for part in csv.glob("*.csv")) == len(table("trial_scores"))
+
 
 def test_audit_quarantines_what_a_load_would_lose(spark, tmp_path):
     loading.csv_file_audit(spark, odd_tables.write(tmp_path), str(tmp_path / "out"))
@@ -114,3 +121,37 @@ def test_sketched_quantiles_hold_nearly_the_right_rank(spark, data_dir, table):
         for level, value in quantiles.items():
             places = 1 + np.flatnonzero(ordered == value)
             assert np.abs(places - level * len(ordered)).min() <= 0.001 * len(ordered) + 1
+
+
+def test_one_corrupt_part_is_enough_for_the_fallback(spark, data_dir, table, tmp_path):
+    (primary := tmp_path / "cars").mkdir()
+    table("cars")[["car_id", "horsepower", "mpg"]].to_parquet(primary / "part-0.parquet")
+    # A deliberately corrupted part, made up for the test.
+    (primary / "part-1.parquet").write_text("this is not Parquet")
+    exports = f"{data_dir}/car_csv_lines.parquet"
+    assert load_cars(spark, str(primary), exports).source == "fallback"
+    options = {"repetitions": 1, "output_dir": str(tmp_path), "fallback": exports}
+    studies.run_study(spark, str(primary), **options)
+    assert pd.read_parquet(tmp_path / "sizes").loaded_from.tolist() == ["fallback"]
+
+
+def test_ids_of_exported_cars_ignore_how_lines_are_spread_over_files(spark, tmp_path):
+    lines = [f"{number % 7},4,100,90,2500,15,2010,1,a" for number in range(20)]
+    lines += lines[:1] * 25_000
+
+    def loaded(name: str, *contents: list[str]) -> pd.DataFrame:
+        (tmp_path / name).mkdir()
+        for number, own in enumerate(contents):
+            (tmp_path / name / f"{number}.csv").write_text("\n".join([odd_tables.HEADER, *own]))
+        return fetch(load_cars(spark, str(tmp_path / "absent"), str(tmp_path / name)).result)
+
+    together = loaded("together", lines)
+    assert together.car_id.nunique() == len(lines)
+    assert_rows(loaded("apart", lines[:9:-1], lines[:10]), together)
+
+
+def test_box_outliers_are_stored_with_their_boxes(spark, data_dir, tmp_path):
+    outliers = fetch(trials.box_outliers(spark, data_dir, str(tmp_path)))
+    boxes = pd.read_parquet(tmp_path / "boxes").set_index(["study_id", "family"])
+    counts = outliers.groupby(["study_id", "family"]).size().to_dict()
+    assert counts and counts == boxes.n_outliers[boxes.n_outliers > 0].to_dict()

@@ -1,4 +1,5 @@
 import logging
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +55,47 @@ def test_whole_study_reports_and_publishes_every_stage(spark, data_dir, runs, tm
     assert {name: len(pd.read_parquet(tmp_path / name)) for name in sizes} == sizes
     summary = pd.read_parquet(tmp_path / "family_summary")
     assert {"whisker_lo", "n_outliers", "sd_mse"} < set(summary)
+    assert summary.outliers.map(len).tolist() == summary.n_outliers.tolist()
+
+
+def test_a_stored_study_predicts_without_the_cars(spark, data_dir, runs, requests, tmp_path):
+    run, tables = runs[0], shutil.copytree(data_dir, tmp_path / "tables")
+    tables.chmod(0o700)
+    result = studies.predict_from_stored_study(spark, str(tables), str(tmp_path / "study"))
+    (tables / "cars.parquet").unlink()
+    expected = requests[["request_id"]].assign(
+        k=run.settings["regression_spline"],
+        local_degree=run.settings["local"],
+        **{f"{name}_mpg": model(requests.horsepower) for name, model in run.models.items()},
+    )
+    assert_rows(result, expected, **TOLERANCE)
+    chosen = pd.read_parquet(tmp_path / "study" / "chosen_settings").iloc[0]
+    assert chosen.bandwidth == pytest.approx(brute.silverman(run.train.x))
+    np.testing.assert_allclose(chosen.knots, brute.even_knots(run.train.x, chosen.k))
+
+
+def test_a_study_falls_back_to_exports_of_any_schema(spark, tmp_path):
+    random = np.random.default_rng(3)
+    x = random.uniform(0, 60, 400).round(3)
+    rows = pd.DataFrame({"id": range(400), "x": x, "y": random.normal(np.sin(x / 9), 0.5)})
+    export = rows.assign(seen="2025-01-06T10:00:00")
+    flawed = export[:3].assign(id=[900, 901, 902], x=[None, "NaN", 1], seen=export.seen[:2])
+    export = pd.concat([export, export[::7], flawed])
+    export.to_csv(tmp_path / "export.csv", index=False, na_rep="?")
+    result = studies.run_study(
+        spark,
+        str(tmp_path / "absent"),
+        "x",
+        "y",
+        repetitions=2,
+        fallback=str(tmp_path / "export.csv"),
+        row_id="id",
+        schema="id bigint, x double, y double, seen timestamp_ntz",
+        redelivered=True,
+        local_method="approximate",
+    )
+    expected = stage_table([brute.Repetition(rows, seed) for seed in (26, 27)])
+    assert_rows(result, expected, ["stage", "candidate"], **TOLERANCE)
 
 
 def test_study_falls_back_to_the_exports(spark, data_dir, tmp_path):
@@ -202,6 +244,20 @@ def test_resumed_study_computes_only_what_is_missing(spark, data_dir, boards, tm
     assert set(tmp_path.rglob("*")) == written
 
 
+def test_an_interrupted_run_keeps_its_finished_repetitions(spark, data_dir, tmp_path, monkeypatch):
+    def failing(observations, reps):
+        if 2 in reps:
+            raise ConnectionError("a failure made up for the test")
+        return Study(observations, reps)
+
+    cars = car_observations(spark, data_dir)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(studies, "Study", failing)
+        studies.complete_repetitions(cars, range(10), str(tmp_path))
+    stored = studies.complete_repetitions(cars, range(3), str(tmp_path))
+    assert dict(stored.select("rep", "run_no").collect()) == {0: 1, 1: 1, 2: 2}
+
+
 def test_half_written_repetition_counts_as_missing(spark, data_dir, boards, tmp_path: Path):
     # The remains of a write that never finished, made up for the test.
     remains = tmp_path / "repetition_scores" / "000000000000-snapshot" / "v000001"

@@ -36,7 +36,7 @@ def assert_rows(
     """Require the same columns, and the same rows in any order."""
     actual, expected = fetch(result), pd.DataFrame(expected)
     assert len(actual) == len(expected)
-    if expected.empty:
+    if expected.columns.empty:
         return
     assert list(actual.columns) == list(expected.columns)
     key = key or list(actual.columns)
