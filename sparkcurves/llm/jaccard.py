@@ -4,10 +4,11 @@ Spark brings documents that can be similar together in cells of bounded size, an
 join of ``set_trie`` decides within each cell.
 
 1. Documents with equal sets are represented by one of them.
-2. Similar sets share one of their first n-grams in the order of ``shingles``. The sets that have
-   such an n-gram, and whose sizes and remaining lengths allow a link, form a *block*. It is named
-   after its *hub*, the member that allows the largest partner. Near copies find the same hub
-   through most of their n-grams, so each text travels to few blocks.
+2. Similar sets share several of their first n-grams in the order of ``shingles``. The sets that
+   have such an n-gram, and whose sizes and remaining lengths allow a link, form a *block*. It is
+   named after its *hub*, the member that allows the largest partner. Near copies find the same hub
+   through most of their n-grams, and each set has a few n-grams to spare, with which it leaves the
+   blocks that it met by chance. So a text travels to few blocks.
 3. A block that outgrows a cell is cut into chunks, each joined together with the hub.
 4. Members of such a block that are then still apart from the hub are looked up in all its chunks.
 
@@ -38,6 +39,8 @@ THRESHOLD = 0.8
 CHUNK_SHINGLES = 1 << 19
 _LEAST_WEIGHT = 512
 
+Sizes = Column | np.ndarray
+
 _DIGEST = ["code_sum", "hash_sum"]
 _PROFILES = "doc_id long, n_shingles long, code_sum long, hash_sum long, prefix array<long>"
 _CELL = ["hub", "chunk", "probe_chunk"]
@@ -118,6 +121,19 @@ def drop_near_duplicates(
     return firsts.select("row").union(rows.where("doc_id IS NULL").select("row")).select("row.*")
 
 
+def _spares(size: Sizes, least: Fraction) -> Sizes:
+    """How many codes of its prefix a set may disregard, before rounding down.
+
+    Twice that number is always less than the overlap that a link needs.
+    """
+    return (size * float(least) + 64) / 80
+
+
+def _pair_spares(size: Sizes, least: Fraction) -> Sizes:
+    """The spares of a set and of its largest partner. A prefix holds one more common code."""
+    return _spares(size, least) + _spares(size / float(least) + 1, least)
+
+
 def _profiles(
     batches: Iterator[pa.RecordBatch], order: ShingleOrder, least: Fraction
 ) -> Iterator[pa.RecordBatch]:
@@ -126,7 +142,7 @@ def _profiles(
         codes, offsets = order.sets(block["text"])
         sizes = np.diff(offsets)
         may_miss = sizes * (least.denominator - least.numerator) // least.denominator
-        lengths = np.minimum(may_miss + 1, sizes)
+        lengths = np.minimum(may_miss + _pair_spares(sizes, least).astype(int) + 1, sizes)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
@@ -141,15 +157,18 @@ def _profiles(
 def _postings(profiles: DataFrame, least: Fraction) -> DataFrame:
     """One row per distinct set and code of its prefix.
 
-    ``reach`` is the size of the largest partner that the set can have if this is the first code
-    they share, because no more than the codes from here on can then be common.
+    ``reach`` is the size of the largest partner that the set can have if this is one of the first
+    codes they share. No more than their spares and the codes from here on can then be common.
     """
     overlap_to_sizes = f"{least.numerator + least.denominator} div {least.numerator}"
+    spares = F.floor(_pair_spares(F.col("size"), least))
     return (
         profiles.groupBy(*_DIGEST, F.col("n_shingles").alias("size"))
         .agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
         .select("doc_id", "size", F.posexplode("prefix").alias("pos", "code"))
-        .selectExpr("code", f"(size - pos) * {overlap_to_sizes} - size AS reach", "doc_id", "size")
+        .withColumn("missed", F.greatest(F.col("pos") - spares, F.lit(0)))
+        .withColumn("reach", F.expr(f"(size - missed) * {overlap_to_sizes} - size"))
+        .select("code", "reach", "doc_id", "size")
     )
 
 
@@ -200,13 +219,21 @@ def _block_members(profiles: DataFrame, least: Fraction, chunk_shingles: int) ->
     with_crowded = profiles.where(F.try_element_at("prefix", F.lit(-1)) >= FIRST_CROWDED_CODE)
     rare = _rare_code_members(_postings(profiles, least).where(~is_crowded))
     crowded = _crowded_code_members(_postings(with_crowded, least).where(is_crowded))
-    members = materialize(rare.union(crowded).distinct())
-    sizes = members.groupBy("hub").agg(_chunks_needed(chunk_shingles).alias("n_chunks"))
-    return (
-        lookup(members, materialize(sizes.where("n_chunks > 1")), ["hub"], salt=["doc_id"])
-        .fillna({"n_chunks": 1})
-        .withColumn("chunk", F.expr("pmod(xxhash64(hub, doc_id), n_chunks)"))
+    weakest_first = Window.partitionBy("doc_id", "size").orderBy("count", "hub")
+    members = materialize(
+        rare.union(crowded)
+        .groupBy("hub", "doc_id", "size")
+        .count()
+        .withColumn("codes_so_far", F.sum("count").over(weakest_first))
+        .where(F.col("codes_so_far") > _spares(F.col("size"), least))
+        .select("hub", "doc_id", "size")
+    )
+    blocks = members.groupBy("hub").agg(
+        _chunks_needed(chunk_shingles).alias("n_chunks"), F.count("*").alias("n_members")
     )
+    blocks = materialize(blocks.where("n_members > 1").drop("n_members"))
+    placed = lookup(members, blocks, ["hub"], "inner", salt=["doc_id"])
+    return placed.withColumn("chunk", F.expr("pmod(xxhash64(hub, doc_id), n_chunks)"))
 
 
 def _components(
@@ -249,7 +276,7 @@ def _apart_from_hub(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
     hubs = rooted.where("doc_id = hub").selectExpr("hub", "root AS hub_root")
     compared = lookup(rooted, hubs, ["hub"], salt=["doc_id"])
-    return materialize(compared.where("root != hub_root").select("hub", "doc_id", "size"))
+    return materialize(compared.where("NOT root <=> hub_root").select("hub", "doc_id", "size"))
 
 
 def _stray_cells(members: DataFrame, strays: DataFrame, chunk_shingles: int) -> DataFrame:
