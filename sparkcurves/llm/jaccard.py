@@ -31,7 +31,7 @@ from sparkcurves.llm.components import LINKS, connected_components
 from sparkcurves.llm.set_trie import similar_sets
 from sparkcurves.llm.shingles import FIRST_CROWDED_CODE, ShingleOrder
 from sparkcurves.operators.joins import lookup
-from sparkcurves.workspace import materialize, spread
+from sparkcurves.workspace import materialize, session_defaults, spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -41,6 +41,8 @@ _LEAST_WEIGHT = 512
 
 Sizes = Column | np.ndarray
 
+# Every step ends in a checkpoint, after which Spark need not keep its shuffle files.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _DIGEST = ["code_sum", "hash_sum"]
 _PROFILES = "doc_id long, n_shingles long, code_sum long, hash_sum long, prefix array<long>"
 _CELL = ["hub", "chunk", "probe_chunk"]
@@ -79,11 +81,12 @@ def duplicate_groups(
     docs = docs.select(
         F.col(quoted(doc_id)).cast("long").alias("doc_id"), text_or_empty(text).alias("text")
     )
-    order = ShingleOrder.of_corpus(docs, width)
-    profiles = materialize(docs.mapInArrow(lambda b: _profiles(b, order, least), _PROFILES))
-    linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-    members = _block_members(linkable, least, chunk_shingles)
-    roots = _components(docs, members, order, least, chunk_shingles)
+    with session_defaults(docs.sparkSession, _RELEASE_SHUFFLES):
+        order = ShingleOrder.of_corpus(docs, width)
+        profiles = materialize(docs.mapInArrow(lambda b: _profiles(b, order, least), _PROFILES))
+        linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
+        members = _block_members(linkable, least, chunk_shingles)
+        roots = _components(docs, members, order, least, chunk_shingles)
 
     sets = linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     grouped = materialize(
