@@ -44,5 +44,6 @@ def _subsequence_lengths(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of ``own`` with each prefix of ``theirs``."""
     lengths = np.zeros(len(theirs) + 1, np.int32)
     for line in own:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (theirs == line)))
+        extended = lengths[:-1] + (theirs == line)
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
     return lengths

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 # Neutral names for groups of people in English, German, French and Spanish. The terms of one line
 # can stand for each other.
 IDENTITY_TERMS = (
-    ("gay", "lesbian", "bisexual", "queer", "transgender", "homosexual", "heterosexual", "straight"),
+    ("gay", "lesbian", "bisexual", "queer", "homosexual", "heterosexual", "straight"),
+    ("transgender", "cisgender", "nonbinary"),
     ("muslim", "jewish", "christian", "catholic", "hindu", "buddhist", "sikh", "atheist"),
     ("muslims", "jews", "christians", "catholics", "hindus", "buddhists", "sikhs", "atheists"),
     ("black", "white", "asian", "african", "arab", "latino", "mexican", "european"),

@@ -27,7 +27,10 @@ from sparkcurves.llm.html_lines import DECLARED, FOLLOWS_ON, OUTSIDE, page_lines
 from sparkcurves.workspace import shuffle_partitions
 
 # An optional scheme and user, then the host, an optional port, and the path with its query.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^#]*)"
+)
 _KEY_SEPARATOR = "\t"
 _PAGES_PER_BATCH = 256
 
@@ -108,8 +111,8 @@ def _parse(
                 copies.append((row, "\n".join(lines), marks, number, number == own))
         rows, lines, marks, numbers, is_own = map(pa.array, zip(*copies))
         named = {name: block[name].take(rows) for name in ("page_id", "url", "key")}
-        added = {"lines": lines, "marks": marks, "range_no": numbers.cast("int32"), "is_own": is_own}
-        yield pa.record_batch(named | added)
+        routing = {"range_no": numbers.cast("int32"), "is_own": is_own}
+        yield pa.record_batch(named | {"lines": lines, "marks": marks} | routing)
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -137,7 +137,8 @@ def _places(all_elements: list[_Element], blocks: list[_Element]) -> list[int]:
     # A wrapper around the main part or around an article's headline is no furniture, whatever
     # it is called. Children come after their parents in the list.
     for element in reversed(all_elements[1:]):
-        if element.holds_article or element is element.main or element.tag == "h1" and element.article:
+        is_headline = element.tag == "h1" and element.article
+        if element.holds_article or element is element.main or is_headline:
             element.holds_article = element.parent.holds_article = True
             element.is_furniture = element.tag in ("aside", "footer", "nav")
     for element in all_elements[1:]:
@@ -160,4 +161,5 @@ def _places(all_elements: list[_Element], blocks: list[_Element]) -> list[int]:
 
 
 def _follows_on(previous: _Element, block: _Element) -> bool:
-    return previous.tag in _PROSE and block.tag in _PROSE and previous.parent.block is block.parent.block
+    both_prose = previous.tag in _PROSE and block.tag in _PROSE
+    return both_prose and previous.parent.block is block.parent.block

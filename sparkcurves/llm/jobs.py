@@ -34,7 +34,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Lay all documents out in as few sequences of 2,048 tokens as best-fit finds."""
     vocabulary = Vocabulary.named(WORD_TOKENIZER, tokenizer_dir)
     encoded = bpe.encode(_texts(spark, data_dir), vocabulary, packed=True)

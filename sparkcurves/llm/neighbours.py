@@ -28,7 +28,7 @@ SAMPLE_SIZE = 16_384
 TARGET_RECALL = 0.98
 NEIGHBOURS = 10
 BLOCK_DIMENSIONS = 16
-# How many deviations a partial distance may exceed its expected share, as the method's paper sets it.
+# How far a partial distance may exceed its expected share, as the method's paper sets it.
 MARGIN = 2.1
 VECTORS_PER_CELL = 8192
 QUERIES_PER_CELL = 1024
@@ -38,6 +38,7 @@ _KMEANS_STEPS = 12
 _TRIAL_QUERIES = 256
 _SEED = 26
 _CELL = ["list_no", "shard", "query_block"]
+_ROUTED = "id long, vector array<double>, lists array<int>"
 _MATCHES = "query_id long, vec_id long, score double"
 
 
@@ -189,7 +190,7 @@ class VectorIndex:
                 yield batch.append_column("lists", chosen)
 
         asked = _one_per_id(_usable_vectors(queries, row_id, vector), centroids.shape[1])
-        routed = materialize(asked.mapInArrow(route, "id long, vector array<double>, lists array<int>"))
+        routed = materialize(asked.mapInArrow(route, _ROUTED))
         at_home = routed.withColumns({"list_no": F.get("lists", 0), "radius": F.lit(math.inf)})
         first_matches = materialize(_ranked(self._scan_lists(at_home, k, margin), k))
         radii = first_matches.where(F.col("rank") == k).selectExpr("query_id AS id", "score")
@@ -224,7 +225,8 @@ class VectorIndex:
         entries = _deal(self.entries, "shard", n_shards, "query_block", n_blocks)
         queries = probes.select("id", "vector", "radius", "list_no")
         queries = _deal(queries, "query_block", n_blocks, "shard", n_shards)
-        return entries.groupBy(_CELL).cogroup(queries.groupBy(_CELL)).applyInArrow(scan_cell, _MATCHES)
+        cells = entries.groupBy(_CELL).cogroup(queries.groupBy(_CELL))
+        return cells.applyInArrow(scan_cell, _MATCHES)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

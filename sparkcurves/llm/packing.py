@@ -99,6 +99,7 @@ def pack_documents(
     if not keep_ids:
         pieces = pieces.drop("ids")
     columns = pieces.columns
+    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_lane = bins = None
@@ -123,7 +124,7 @@ def pack_documents(
         pieces.withColumns({"lane": draw % n_lanes, "wave": F.floor(draw / n_lanes)})
         .repartition("lane")
         .sortWithinPartitions("lane", "wave", F.desc("length"), "doc_id", "piece", "ids_crc32")
-        .mapInArrow(place, StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long"))
+        .mapInArrow(place, schema)
     )
 
 
@@ -156,6 +157,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     A sequence has at most as many pieces as ids, so no group outgrows a sequence.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(parts.alias("parts"))
@@ -163,6 +165,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkcurves.llm.arrays import list_sums, offsets_of, owners, spans
+from sparkcurves.llm.arrays import list_sums, owners, spans
 from sparkcurves.llm.blocks import block_function, text_or_empty, unpack, with_fields
 from sparkcurves.llm.words import Words, is_space, starts_character
 

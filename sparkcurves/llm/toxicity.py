@@ -90,11 +90,10 @@ class ToxicityModel:
         """
         name = F.col(quoted(doc_id)).alias("id")
         known = labels.select(name, F.col(quoted(label)).try_cast("double").alias("label"))
-        chosen = bounded_sample(known.where("id IS NOT NULL AND label IN (0, 1)"), "id", max_examples)
-        texts = docs.select(name, text_or_empty(text).alias("text"))
-        examples = materialize(
-            texts.join(F.broadcast(chosen), "id").selectExpr("text", "int(label) AS label").distinct()
-        )
+        known = known.where("id IS NOT NULL AND label IN (0, 1)")
+        chosen = F.broadcast(bounded_sample(known, "id", max_examples))
+        labelled = docs.select(name, text_or_empty(text).alias("text")).join(chosen, "id")
+        examples = materialize(labelled.selectExpr("text", "int(label) AS label").distinct())
         keys = _telling_features(examples, max_features)
         swapper = IdentitySwapper(identity_terms)
         design = examples.mapInArrow(lambda b: _design_rows(b, keys, swapper), _DESIGN).toArrow()
@@ -191,7 +190,9 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
     return keys[_most_telling(in_toxic, in_clean, n_toxic, n_all - n_toxic)[:max_features]]
 
 
-def _most_telling(in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+def _most_telling(
+    in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int
+) -> np.ndarray:
     """The features that are markedly more common in toxic texts, by falling Pearson residual."""
     expected = (in_toxic + in_clean) * n_toxic / max(n_toxic + n_clean, 1)
     order = np.argsort((expected - in_toxic) / np.sqrt(expected), kind="stable")

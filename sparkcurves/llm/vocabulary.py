@@ -56,7 +56,8 @@ def _is_supported(spec: dict) -> bool:
     model = spec["model"]
     steps = _WORD_STEPS if model.get("end_of_word_suffix") else _LOSSLESS_STEPS
     options = [model.get(option) for option in _UNSUPPORTED_MODEL_OPTIONS]
-    options += [t.get(option) for t in spec["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS]
+    for token in spec["added_tokens"]:
+        options += [token.get(option) for option in _UNSUPPORTED_TOKEN_OPTIONS]
     prepared_alike = (spec["normalizer"], spec["pre_tokenizer"]) == steps
     return model["type"] == "BPE" and prepared_alike and not any(options)
 

@@ -21,13 +21,15 @@ def test_a_line_is_judged_within_its_own_host(request, pages, routes):
 
 
 def test_a_line_counts_once_per_page_and_every_row_is_a_page(pages):
-    rows = [("a", "twice\ntwice\ntwice"), ("a", "twice"), ("a", None), ("a", ""), *[("a", "same")] * 3]
+    rows = [("a", "twice\ntwice\ntwice"), ("a", "twice"), ("a", None), ("a", "")]
+    rows += [("a", "same")] * 3
     found = find_boilerplate(pages(rows), "host", max_ratio=0.4)
     assert found.select("host", "n_pages", "host_pages").collect() == [("a", 3, 7)]
 
 
 def test_null_hosts_and_texts_and_emptied_pages(pages):
-    docs = pages([(None, "menu")] * 3 + [(None, "menu\nown"), (None, None), (None, ""), ("a", "menu")])
+    rows = [(None, "menu")] * 3 + [(None, "menu\nown"), (None, None), (None, ""), ("a", "menu")]
+    docs = pages(rows)
     others = [(None, "own", 1), (None, None, 0), (None, "", 0), ("a", "menu", 0)]
     assert remove_boilerplate(docs, "host").collect() == [(None, "", 1)] * 3 + others
     assert remove_boilerplate(docs, "host", drop_emptied=True).collect() == others
@@ -40,13 +42,15 @@ def test_a_very_long_page_keeps_its_order(pages):
 
 
 def test_hosts_come_from_urls_and_other_columns_stay(spark, at_scale):
-    urls = ["http://Site.test/a", "https://user@site.test:8080/b?c", "site.test", "http://else.test"]
-    docs = spark.createDataFrame([(url, "menu\n" + url) for url in urls], "url string, `a.b` string")
+    urls = ["http://Site.test/a", "https://user@site.test:8080/b?c", "site.test", "//else.test"]
+    rows = [(url, "menu\n" + url) for url in urls]
+    docs = spark.createDataFrame(rows, "url string, `a.b` string")
     docs = docs.selectExpr("*", "map(1, 2) AS host", "1 AS lines", "2 AS lane", "3 AS page")
     cleaned = remove_boilerplate(docs, url_host("url"), "a.b", count_as=None)
     texts = [*urls[:3], "menu\n" + urls[3]]
     assert cleaned.columns == docs.columns
-    assert sorted(cleaned.collect()) == sorted((*pair, {1: 2}, 1, 2, 3) for pair in zip(urls, texts))
+    expected = [(*pair, {1: 2}, 1, 2, 3) for pair in zip(urls, texts)]
+    assert sorted(cleaned.collect()) == sorted(expected)
 
 
 def test_text_stays_in_the_jvm_and_is_not_shuffled(pages):

@@ -33,7 +33,7 @@ def extract(spark):
     def run(pages: list[tuple[str | None, str | None]], **options) -> list[str]:
         rows = [(number, *page) for number, page in enumerate(pages)]
         table = spark.createDataFrame(rows, "page_id long, url string, html string")
-        return [row.text for row in extract_main_text(table, **options).orderBy("page_id").collect()]
+        return [row.text for row in sorted(extract_main_text(table, **options).collect())]
 
     return run
 
@@ -80,8 +80,9 @@ def test_each_section_loses_its_own_template_in_any_partitioning(spark, extract,
         for host, section, count in places
         for number in range(count)
     }
+    crawl = [(url, unmarked_page(*page)) for url, page in pages.items()]
     with setting(spark, "spark.sql.shuffle.partitions", partitions):
-        texts = extract([(url, unmarked_page(*page)) for url, page in pages.items()], use_markup=False)
+        texts = extract(crawl, use_markup=False)
     assert texts == [story for _, story in pages.values()]
 
 
@@ -102,7 +103,7 @@ def test_copies_and_common_sentences_do_not_cost_an_article_its_text(extract):
 def test_nulls_lone_pages_and_very_long_pages(extract):
     lone, lines = "<nav>menu</nav><p>a", [f"line {number}" for number in range(30_000)]
     long = ["".join(f"<div>{line}</div><div>{own} {line}</div>" for line in lines) for own in "xy"]
-    pages = [(None, lone), (None, lone + "<p>b"), ("::", None), ("http://c.test", ""), ("d.test", lone)]
+    pages = [(None, lone), (None, lone + "<p>b"), ("::", None), ("c.test", ""), ("d.test", lone)]
     texts = extract(pages + [("http://e.test/x", long[0]), ("http://e.test/y", long[1])])
     assert texts[:5] == ["a", "a\nb", "", "", "a"]
     assert texts[5:] == ["\n".join(f"{own} {line}" for line in lines) for own in "xy"]
@@ -111,7 +112,8 @@ def test_nulls_lone_pages_and_very_long_pages(extract):
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_repeated_rows_null_ids_and_clashing_columns(spark, n_rows):
     rows = [(None, "http://a.test/", "<p>😀 b", 1, 2)] * n_rows
-    pages = spark.createDataFrame(rows, "`my.id` string, link string, body string, key int, html int")
+    schema = "`my.id` string, link string, body string, key int, html int"
+    pages = spark.createDataFrame(rows, schema)
     extracted = extract_main_text(pages, "my.id", "link", "body")
     assert extracted.collect() == [(None, "http://a.test/", "😀 b", 3, 0)] * n_rows
 

@@ -56,7 +56,8 @@ def test_most_candidates_are_abandoned_early_and_hardly_any_wrongly():
     query = Vectors(np.zeros(1, int), vectors[:1], [block[:1] for block in blocks])
     # With the later blocks equal to the query's, only the first two can reject a candidate.
     blinded = blocks[:2] + [block[:1].repeat(2000, axis=0) for block in blocks[2:]]
-    _, found = survivors(query, radius, Vectors(np.arange(2000), vectors, blinded), slice(0, 2000), MARGIN)
+    candidates = Vectors(np.arange(2000), vectors, blinded)
+    _, found = survivors(query, radius, candidates, slice(0, 2000), MARGIN)
     assert found.tolist() == list(range(101))
 
 

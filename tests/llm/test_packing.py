@@ -58,7 +58,8 @@ def test_the_fullest_bin_closes_first():
 
 def test_only_longer_documents_are_cut_and_sequences_hold_their_ids(spark):
     ids = {length: list(range(1, length + 1)) for length in (0, 1, 3, 6, 7, 8, 15, 16, 5000)}
-    docs = spark.createDataFrame([(i, packed(own)) for i, own in ids.items()], "doc_id long, ids binary")
+    rows = [(doc_id, packed(own)) for doc_id, own in ids.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, ids binary")
     placed = pack_documents(docs, capacity=8)
     assert_rows(placed.select(PIECE_COLUMNS), pieces_of(ids, 8))
     pieces = fetch(placed).sort_values("offset")
@@ -80,7 +81,7 @@ def test_lanes_waste_little_and_ignore_the_partitioning(spark, at_scale):
 
 
 def test_nulls_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, packed([5]), "x"), ("a", None, "x"), ("b", packed([7]), "x"), ("b", packed([7]), "x")]
+    rows = [(None, packed([5]), "x"), ("a", None, "x"), *[("b", packed([7]), "x")] * 2]
     docs = spark.createDataFrame(rows, "`my.id` string, tokens binary, length string")
     docs = docs.selectExpr("*", "1 AS lane", "2 AS doc_id", "3 AS ids", "4 AS piece")
     [sequence] = assemble_sequences(pack_documents(docs, "my.id", "tokens", separator=9)).collect()

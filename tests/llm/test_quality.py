@@ -46,8 +46,9 @@ def test_each_rule_sets_its_own_bit(documents):
 
 def test_policies_and_ablations_need_only_the_stored_ledger(spark, documents, tmp_path):
     texts = [*ODD_TEXTS, " ".join(WORDS), *BREAKING.values(), "!! ".join(WORDS).upper()]
-    build_ledger(documents(texts)).drop("text").write.parquet(str(tmp_path / "ledger"))
-    stored, rows = spark.read.parquet(str(tmp_path / "ledger")), pd.read_parquet(tmp_path / "ledger")
+    path = str(tmp_path / "ledger")
+    build_ledger(documents(texts)).drop("text").write.parquet(path)
+    stored, rows = spark.read.parquet(path), pd.read_parquet(path)
     assert [apply_policy(stored, policy).where("kept").count() for policy in POLICIES] == [10, 2, 1]
 
     def kept(rules: Rule) -> pd.DataFrame:
@@ -72,7 +73,8 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, documents, tm
 
 def test_filtering_measures_once_and_leaves_clashing_columns_alone(spark):
     rows = [(" ".join(WORDS), None, "mine", "mine")] * 2 + [(None, 1, "mine", "mine")]
-    docs = spark.createDataFrame(rows, "`a.b` string, text int, n_words string, failed_rules string")
+    schema = "`a.b` string, text int, n_words string, failed_rules string"
+    docs = spark.createDataFrame(rows, schema)
     accepted = quality.keep_accepted(docs, text="a.b")
     assert physical_plan(accepted).count("ArrowEvalPython") == 1
     assert accepted.collect() == rows[:2]

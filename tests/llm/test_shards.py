@@ -70,7 +70,8 @@ def test_the_manifest_describes_files_of_fixed_stride(written):
     for shard in manifest.itertuples():
         content = (folder / shard.file_name).read_bytes()
         assert len(content) == shard.n_bytes == shard.n_sequences * 16 * 2
-        assert (shard.first_slot, shard.sha256) == (50 * shard.shard, hashlib.sha256(content).hexdigest())
+        assert shard.first_slot == 50 * shard.shard
+        assert shard.sha256 == hashlib.sha256(content).hexdigest()
 
 
 @pytest.mark.parametrize("slot", [1, 49, 50, 1234])
