@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
-folder. Documents have at least ``doc_id``, ``text``, ``source`` and ``n_chars``, and every stage but
-the last returns the columns it was given. An empty table passes through all of them.
+folder. Documents have at least ``doc_id``, ``text``, ``source`` and ``n_chars``, and every stage
+but the last returns the columns it was given. An empty table passes through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
