@@ -68,6 +68,8 @@ def block_function(
         for values in batches:
             for rows in block_slices(values, block_bytes):
                 yield compute(values[rows])
+            # Arrow would otherwise keep a worker at its peak size for all later tasks.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_blocks, returns)
 

@@ -24,7 +24,7 @@ from sparkcurves.llm.vocabulary import NO_SYMBOL, Vocabulary
 # Packed ids are little-endian unsigned 32-bit integers in one binary value.
 PACKED_ID = np.dtype("<u4")
 # The text that shares one index. Each active rank has a fixed cost, so more is faster.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 10 << 20
 _PLACES_AT_ONCE = 1 << 18
 
 
@@ -97,6 +97,7 @@ class PairIndex:
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.BinaryArray:
     """The packed ids of each text of a block that holds no nulls."""
     pieces, occurrences = distinct_pieces(texts, vocabulary)
+    pa.default_memory_pool().release_unused()
     piece_ids = PairIndex(*vocabulary.initial_symbols(pieces), vocabulary.merges).merge_all()
     return pa.concat_arrays([_joined(piece_ids, *part) for part in occurrences])
 
