@@ -36,7 +36,7 @@ MANIFEST_FOLDER = "manifest"
 _FEISTEL_ROUNDS = 6
 _STRETCH_BYTES = 4 << 20
 # Token ids barely shrink under Spark's LZ4, so they are stored and shuffled as Zstandard frames.
-_STORED_LEVEL, _SHUFFLED_LEVEL = 6, 1
+_STORED_LEVEL, _SHUFFLED_LEVEL = 7, 3
 _STRETCHES = "stream int, start long, n_tokens long, frame binary"
 _FRAGMENTS = "slot long, offset int, n_tokens int, frame binary"
 _MANIFEST = (
