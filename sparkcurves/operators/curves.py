@@ -76,7 +76,8 @@ class Curves:
     null coefficients and predicts nothing. ``mean_y`` is the mean training response.
 
     A curve with very many knots is ``segmented`` over several rows, which ``segment`` numbers from
-    0 along the x axis. ``degree`` and ``max_knots`` are upper limits over the whole table.
+    0 along the x axis. ``degree``, ``max_knots`` and ``n_bytes`` are upper limits over the whole
+    table; without the last, its size is measured for each prediction.
     """
 
     table: DataFrame
@@ -84,6 +85,7 @@ class Curves:
     degree: int = 3
     max_knots: int | None = None
     segmented: bool = False
+    n_bytes: int | None = None
 
     def only(self, key: str, value: str | int) -> Self:
         """The curves with one value of a key, which points then need not have."""
@@ -123,7 +125,8 @@ class Curves:
         if self.segmented:
             joined = self._join_segments(points)
         else:
-            joined = attach_stored(points, self.table.selectExpr(*self.by, *_CURVE), self.by)
+            curves = self.table.selectExpr(*self.by, *_CURVE)
+            joined = attach_stored(points, curves, self.by, self.n_bytes)
         return _with_value(joined, self.degree, self.max_knots, output)
 
     def at(self, values: Column) -> DataFrame:

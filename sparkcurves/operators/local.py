@@ -29,7 +29,7 @@ from sparkcurves.operators.ordering import amount_up_to
 from sparkcurves.operators.point_fits import MAX_DEGREE, PointFitter
 from sparkcurves.operators.stretches import as_sources, interpolate, with_proxies
 from sparkcurves.sources.publishing import publish, read_published
-from sparkcurves.workspace import materialize
+from sparkcurves.workspace import materialize, totals
 
 Method = Literal["exact", "approximate"]
 METHODS = get_args(Method)
@@ -108,7 +108,7 @@ def local_fits(
     groups = materialize(cells.groupBy(*by).agg(bandwidth.alias("h"), F.count("*").alias("size")))
     each = row_bytes(groups)
     sizes = F.sum(each), F.sum(each * F.col("size") * _SOURCE_BYTES_FACTOR)
-    groups_bytes, sources_bytes = groups.agg(*sizes).first()
+    groups_bytes, sources_bytes = totals(groups, *sizes)
 
     widths, cells = groups.drop("size"), cells.select(*by, "x", "n", "y")
     placed = attach_stored(points, widths, by, groups_bytes)

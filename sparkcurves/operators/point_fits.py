@@ -18,7 +18,7 @@ from sparkcurves.functions.kernel import REACH, gaussian_weight, scaled_distance
 from sparkcurves.functions.numeric import is_finite, power_product
 from sparkcurves.operators.joins import lookup, row_bytes
 from sparkcurves.operators.stretches import NODE_SLACK, WIDTH, with_proxies
-from sparkcurves.workspace import materialize, spread
+from sparkcurves.workspace import materialize, spread, totals
 
 # A fit is delicate if it could magnify the error of the proxies more than this ...
 _MAX_MAGNIFICATION = 1e4
@@ -95,7 +95,7 @@ class PointFitter:
         asked = spread(distinct, *self.by, "x").withColumn("anchor", F.col("x"))
         pairs = self._pairs(asked, sources.select(*self.exact.columns), n_bytes)
         fits = materialize(self._solve(pairs))
-        n_delicate, size = fits.agg(F.count_if(~F.col("sound")), F.sum(row_bytes(fits))).first()
+        n_delicate, size = totals(fits, F.count_if(~F.col("sound")), F.sum(row_bytes(fits)))
         if n_delicate:
             fits = self._redo_delicate(fits)
         return StoredFits(fits.drop("h", "heaviest", "proxied", "sound"), size or 0)

@@ -24,7 +24,7 @@ from sparkcurves.operators.long_splines import (
     gather_points,
 )
 from sparkcurves.operators.tasks import solve_rows
-from sparkcurves.workspace import materialize
+from sparkcurves.workspace import materialize, totals
 
 MAX_WHOLE_POINTS = 1024
 
@@ -32,6 +32,9 @@ MAX_WHOLE_POINTS = 1024
 MIN_BUDGET_POINTS = 4
 BUDGET_PER_POINT = 1.0
 
+# A knot with its four coefficients, and a share of the straight pieces at the ends.
+_BYTES_PER_PIECE = 128
+
 _BUDGET = Rule("jumps", "rss")
 _PENALTY = Rule("curvature", None)
 _DEGREES_OF_FREEDOM = Rule("curvature", "df")
@@ -90,7 +93,8 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
     )
     groups = materialize(groups.where(solvable & is_finite("width", "mean_y")))
     points, is_long = cells.select(*keys, "x", "point"), F.col("size") > MAX_WHOLE_POINTS
-    n_long, n_bytes = groups.agg(F.count_if(is_long), F.sum(row_bytes(groups))).first()
+    sizes = F.count_if(is_long), F.sum(row_bytes(groups)), F.sum("size")
+    n_long, n_bytes, n_points = (size or 0 for size in totals(groups, *sizes))
 
     short = lookup(points, groups.where(~is_long), keys, "inner", n_bytes=n_bytes)
     segments, long = [_fit_whole(short, keys, rule)], groups.where(is_long)
@@ -103,7 +107,8 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
         segments.append(lookup(in_blocks, long.select(*keys, "mean_y"), keys, traffic=points))
 
     table = as_curve_table(reduce(DataFrame.unionByName, segments), by)
-    return Curves(materialize(table), by, segmented=n_long > 0)
+    curve_bytes = 2 * n_bytes + _BYTES_PER_PIECE * n_points
+    return Curves(materialize(table), by, segmented=n_long > 0, n_bytes=curve_bytes)
 
 
 def _solve_whole(rule: Rule, points: np.ndarray, goal: float) -> Segment:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from sparkcurves.errors import WorkspaceError
 
@@ -48,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def totals(stored: DataFrame, *aggregates: Column) -> Row:
+    """Aggregate all of a materialised table. One that has a single partition needs no shuffle."""
+    is_whole = stored.rdd.getNumPartitions() == 1
+    return (stored.coalesce(1) if is_whole else stored).agg(*aggregates).first()
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for the length of the block."""

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from sparkcurves.cli import available_jobs
+from sparkcurves.operators import observations
 from sparkcurves.operators.resampling import with_split_and_folds
 from sparkcurves.operators.study import Settings, Study
 from sparkcurves.sources.tables import car_observations
@@ -63,3 +64,23 @@ def test_more_repetitions_folds_and_candidates_take_no_more_jobs(spark, data_dir
 
     small = count_jobs(spark, "small", tune(reps=2, folds=2, knots=2))
     assert 0 < count_jobs(spark, "large", tune(reps=8, folds=12, knots=9)) <= small
+
+
+def test_a_continuous_predictor_is_not_stored_once_per_fold(spark, data_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(observations, "materialize", lambda rows: stored.append(rows) or rows)
+    study = Study(car_observations(spark, data_dir, "weight"), range(3))
+    observations.training_cells(study.cells, ["rep"], range(10))
+    [training] = stored
+    assert training.count() <= 3 * study.cells.select("x").distinct().count()
+
+
+def test_the_study_has_sound_plans_in_all_stages_and_few_jobs(spark, data_dir, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows)
+    )
+    n_jobs = count_jobs(spark, "study", lambda: available_jobs()["model_study"](spark, data_dir))
+    assert len(plans) > 10 and not re.search("BatchEvalPython|Cartesian|NestedLoop", "".join(plans))
+    assert n_jobs <= 100
