@@ -9,8 +9,9 @@ join of ``set_trie`` decides within each cell.
    named after its *hub*, the member that allows the largest partner. Near copies find the same hub
    through most of their n-grams, and each set has a few n-grams to spare, with which it leaves the
    blocks that it met by chance. So a text travels to few blocks.
-3. A block that outgrows a cell is cut into chunks, each joined together with the hub.
-4. Members of such a block that are then still apart from the hub are looked up in all its chunks.
+3. A large block is cut into small chunks, each joined together with the hub.
+4. Members of such a block that are then still apart from the hub are looked up in all of it, part
+   by part.
 
 No link is lost, and a group of near copies costs time in proportion to its size.
 """
@@ -35,9 +36,11 @@ from sparkcurves.workspace import materialize, session_defaults, spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# The n-grams of a chunk. A small set counts as more than it has, which bounds the sets as well.
-CHUNK_SHINGLES = 1 << 19
+# The n-grams of a part. A small set counts as more than it has, which bounds the sets as well.
+PART_SHINGLES = 1 << 19
 _LEAST_WEIGHT = 512
+# The hub links most of a chunk, so a chunk need not hold many sets.
+_CHUNK_SETS = 64
 
 Sizes = Column | np.ndarray
 
@@ -45,7 +48,7 @@ Sizes = Column | np.ndarray
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _DIGEST = ["code_sum", "hash_sum"]
 _PROFILES = "doc_id long, n_shingles long, code_sum long, hash_sum long, prefix array<long>"
-_CELL = ["hub", "chunk", "probe_chunk"]
+_CELL = ["hub", "chunk", "stray_part"]
 
 
 def duplicate_groups(
@@ -54,7 +57,7 @@ def duplicate_groups(
     text: str = "text",
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
-    chunk_shingles: int = CHUNK_SHINGLES,
+    part_shingles: int = PART_SHINGLES,
 ) -> DataFrame:
     """Group the documents that are connected by links of at least ``threshold`` similarity.
 
@@ -70,7 +73,7 @@ def duplicate_groups(
         text: The column to compare.
         width: The words per n-gram.
         threshold: The least ratio of intersection to union, taken as an exact decimal.
-        chunk_shingles: The n-grams that a task joins at once. It does not affect the result.
+        part_shingles: The n-grams that a task joins at once. It does not affect the result.
 
     Returns:
         For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its group.
@@ -85,8 +88,8 @@ def duplicate_groups(
         order = ShingleOrder.of_corpus(docs, width)
         profiles = materialize(docs.mapInArrow(lambda b: _profiles(b, order, least), _PROFILES))
         linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-        members = _block_members(linkable, least, chunk_shingles)
-        roots = _components(docs, members, order, least, chunk_shingles)
+        members = _block_members(linkable, least, part_shingles)
+        roots = _components(docs, members, order, least, part_shingles)
 
     sets = linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     grouped = materialize(
@@ -113,7 +116,8 @@ def drop_near_duplicates(
     """
     groups = duplicate_groups(docs, doc_id, text, width, threshold)
     surplus = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    rows = docs.select(F.col(quoted(doc_id)).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    name = F.col(quoted(doc_id)).cast("long").alias("doc_id")
+    rows = docs.select(name, F.struct("*").alias("row"))
     same_id = Window.partitionBy("doc_id").orderBy(F.desc(f"row.{quoted(text)}"))
     firsts = (
         rows.where("doc_id IS NOT NULL")
@@ -210,14 +214,14 @@ def _best_hub() -> Column:
     return F.max(F.struct("reach", "doc_id"))
 
 
-def _chunks_needed(chunk_shingles: int) -> Column:
-    """Aggregate: the chunks into which these sets must be cut."""
+def _parts_needed(part_shingles: int) -> Column:
+    """Aggregate: the parts into which these sets must be cut to fit a task."""
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    return F.least(F.ceil(weight / chunk_shingles), F.count("*"))
+    return F.least(F.ceil(weight / part_shingles), F.count("*"))
 
 
-def _block_members(profiles: DataFrame, least: Fraction, chunk_shingles: int) -> DataFrame:
-    """One row per block and member: ``hub``, ``n_chunks``, ``doc_id``, ``size`` and ``chunk``."""
+def _block_members(profiles: DataFrame, least: Fraction, part_shingles: int) -> DataFrame:
+    """Each member's ``doc_id``, ``size`` and ``chunk``, with its block's ``hub`` and counts."""
     is_crowded = F.col("code") >= FIRST_CROWDED_CODE
     with_crowded = profiles.where(F.try_element_at("prefix", F.lit(-1)) >= FIRST_CROWDED_CODE)
     rare = _rare_code_members(_postings(profiles, least).where(~is_crowded))
@@ -231,16 +235,19 @@ def _block_members(profiles: DataFrame, least: Fraction, chunk_shingles: int) ->
         .where(F.col("codes_so_far") > _spares(F.col("size"), least))
         .select("hub", "doc_id", "size")
     )
-    blocks = members.groupBy("hub").agg(
-        _chunks_needed(chunk_shingles).alias("n_chunks"), F.count("*").alias("n_members")
+    n_chunks = f"greatest(n_parts, ceil(n_sets / {_CHUNK_SETS}))"
+    blocks = materialize(
+        members.groupBy("hub")
+        .agg(_parts_needed(part_shingles).alias("n_parts"), F.count("*").alias("n_sets"))
+        .where("n_sets > 1")
+        .selectExpr("hub", "n_parts", f"{n_chunks} AS n_chunks")
     )
-    blocks = materialize(blocks.where("n_members > 1").drop("n_members"))
     placed = lookup(members, blocks, ["hub"], "inner", salt=["doc_id"])
     return placed.withColumn("chunk", F.expr("pmod(xxhash64(hub, doc_id), n_chunks)"))
 
 
 def _components(
-    docs: DataFrame, members: DataFrame, order: ShingleOrder, least: Fraction, chunk_shingles: int
+    docs: DataFrame, members: DataFrame, order: ShingleOrder, least: Fraction, part_shingles: int
 ) -> DataFrame:
     """The components of all links between members of a block."""
 
@@ -251,27 +258,24 @@ def _components(
         )
 
     # A document has no more blocks than codes in its prefix.
-    blocks = F.collect_list(F.struct("hub", "n_chunks", "chunk", "size")).alias("blocks")
+    blocks = F.collect_list(F.struct("hub", "n_parts", "n_chunks", "chunk", "size")).alias("blocks")
     candidates = materialize(docs.join(members.groupBy("doc_id").agg(blocks), "doc_id"))
     placed = candidates.select("doc_id", "text", F.inline("blocks"))
     own_chunks = F.expr("explode(if(doc_id = hub, sequence(0L, n_chunks - 1), array(chunk)))")
-    both_sides = {"probe_chunk": F.lit(0), "stored": F.lit(True), "probing": F.lit(True)}
+    both_sides = {"stray_part": F.lit(0), "stored": F.lit(True), "probing": F.lit(True)}
     roots = connected_components(
         links_in(placed.withColumn("chunk", own_chunks).withColumns(both_sides))
     )
 
-    chunked = placed.where("n_chunks > 1")
-    strays = _apart_from_hub(chunked, roots)
-    if strays.isEmpty():
+    chunked = members.where("n_chunks > 1")
+    if chunked.isEmpty() or (strays := _apart_from_hub(chunked, roots)).isEmpty():
         return roots
-    cells = _stray_cells(chunked, strays, chunk_shingles)
+    cells = _stray_cells(placed.where("n_chunks > 1"), strays, part_shingles)
     return connected_components(roots.union(links_in(cells)))
 
 
 def _apart_from_hub(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``hub``, ``doc_id`` and ``size`` of the members outside their hub's component."""
-    if members.isEmpty():
-        return members
     rooted = materialize(
         members.join(roots, F.col("doc_id") == F.col("node"), "left").selectExpr(
             "hub", "doc_id", "size", "nvl(component, doc_id) AS root"
@@ -282,15 +286,17 @@ def _apart_from_hub(members: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(compared.where("NOT root <=> hub_root").select("hub", "doc_id", "size"))
 
 
-def _stray_cells(members: DataFrame, strays: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Pair each chunk of a block's strays, as probes, with each chunk of the whole block."""
-    counts = strays.groupBy("hub").agg(_chunks_needed(chunk_shingles).alias("n_probe_chunks"))
+def _stray_cells(members: DataFrame, strays: DataFrame, part_shingles: int) -> DataFrame:
+    """Pair each part of a block's strays, as probes, with each part of the whole block."""
+    counts = strays.groupBy("hub").agg(_parts_needed(part_shingles).alias("n_stray_parts"))
     affected = lookup(members, materialize(counts), ["hub"], "inner", salt=["doc_id"])
-    stored = affected.withColumn("probe_chunk", F.expr("explode(sequence(0L, n_probe_chunks - 1))"))
+    stored = affected.withColumn("chunk", F.expr("pmod(xxhash64(doc_id), n_parts)")).withColumn(
+        "stray_part", F.expr("explode(sequence(0L, n_stray_parts - 1))")
+    )
     probing = (
         affected.join(strays, ["hub", "doc_id"], "semi")
-        .withColumn("probe_chunk", F.expr("pmod(xxhash64(doc_id), n_probe_chunks)"))
-        .withColumn("chunk", F.expr("explode(sequence(0L, n_chunks - 1))"))
+        .withColumn("stray_part", F.expr("pmod(xxhash64(doc_id), n_stray_parts)"))
+        .withColumn("chunk", F.expr("explode(sequence(0L, n_parts - 1))"))
     )
     sides = stored.withColumn("stored", F.lit(True)).unionByName(
         probing.withColumn("stored", F.lit(False))

@@ -58,7 +58,7 @@ def test_groups_equal_those_of_all_pairs(documents):
 
 def test_cutting_blocks_into_chunks_loses_no_link(documents, at_scale):
     texts = borderline_corpus()
-    found = duplicate_groups(documents(texts), width=4, threshold=0.85, chunk_shingles=2048)
+    found = duplicate_groups(documents(texts), width=4, threshold=0.85, part_shingles=2048)
     assert_rows(found, groups_of(dict(enumerate(texts)), 4, 0.85))
 
 
@@ -79,7 +79,7 @@ def test_a_large_group_is_split_and_never_expanded_into_pairs(documents, monkeyp
         return connected_components(links)
 
     monkeypatch.setattr(jaccard, "connected_components", counting)
-    found = duplicate_groups(documents(texts), chunk_shingles=1 << 17)
+    found = duplicate_groups(documents(texts), part_shingles=1 << 17)
     assert found.groupBy("component_id").count().collect() == [(0, 4000)]
     assert max(n_links) < 2 * len(texts)
 
@@ -87,7 +87,8 @@ def test_a_large_group_is_split_and_never_expanded_into_pairs(documents, monkeyp
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text, other = prose(4, 60), prose(5, 60)
     rows = [(7, text, "a"), (7, text, "a"), (9, text, "b"), (None, text, "c"), (8, other, None)]
-    docs = spark.createDataFrame(rows + [(3, None, "d")], "id int, `the.body` string, doc_id string")
+    rows.append((3, None, "d"))
+    docs = spark.createDataFrame(rows, "id int, `the.body` string, doc_id string")
     docs = docs.selectExpr("*", "1 AS text", "2 AS row", "3 AS place", "4 AS component_id")
     kept = drop_near_duplicates(docs, "id", "the.body")
     assert kept.columns == docs.columns
