@@ -1,105 +1,178 @@
-"""Exact groups of near-duplicate documents, by the Jaccard index of their word n-gram sets.
+"""An exact self-join of documents on the Jaccard index of their word n-gram sets.
 
-Spark brings documents that can be similar together in cells of bounded size, and the prefix-tree
+Spark brings the blocks of ``candidates`` together in cells of bounded size, and the prefix-tree
 join of ``set_trie`` decides within each cell.
 
-1. Documents with equal sets are represented by one of them.
-2. Similar sets share several of their first n-grams in the order of ``shingles``. The sets that
-   have such an n-gram, and whose sizes and remaining lengths allow a link, form a *block*. It is
-   named after its *hub*, the member that allows the largest partner. Near copies find the same hub
-   through most of their n-grams, and each set has a few n-grams to spare, with which it leaves the
-   blocks that it met by chance. So a text travels to few blocks.
-3. A large block is cut into small chunks, each joined together with the hub.
-4. Members of such a block that are then still apart from the hub are looked up in all of it, part
-   by part.
-
-No link is lost, and a group of near copies costs time in proportion to its size.
+Groups need only enough links to connect them. A large block is therefore cut into small chunks,
+each joined together with the block's hub. The *strays*, members that are then still apart from the
+hub, are looked up in the whole block, part by part. No connection is lost, and a group of near
+copies costs time in proportion to its size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import quoted
-from sparkcurves.llm.arrays import list_sums, mix, offsets_of, spans
-from sparkcurves.llm.blocks import as_lists, row_blocks, text_or_empty
+from sparkcurves.llm.blocks import row_blocks, text_or_empty
+from sparkcurves.llm.candidates import DIGEST, block_members, parts_needed, set_profiles
 from sparkcurves.llm.components import LINKS, connected_components
-from sparkcurves.llm.set_trie import similar_sets
-from sparkcurves.llm.shingles import FIRST_CROWDED_CODE, ShingleOrder
+from sparkcurves.llm.set_trie import Similar, similar_sets
+from sparkcurves.llm.shingles import ShingleOrder
 from sparkcurves.operators.joins import lookup
 from sparkcurves.workspace import materialize, session_defaults, spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# The n-grams of a part. A small set counts as more than it has, which bounds the sets as well.
 PART_SHINGLES = 1 << 19
-_LEAST_WEIGHT = 512
-# The hub links most of a chunk, so a chunk need not hold many sets.
-_CHUNK_SETS = 64
-
-Sizes = Column | np.ndarray
 
 # Every step ends in a checkpoint, after which Spark need not keep its shuffle files.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_DIGEST = ["code_sum", "hash_sum"]
-_PROFILES = "doc_id long, n_shingles long, code_sum long, hash_sum long, prefix array<long>"
-_CELL = ["hub", "chunk", "stray_part"]
+_CELL = ["hub", "chunk", "probe_part"]
+_MEMBER = ["doc_id", "text", "stored", "probing"]
+_PAIRS = "set_id long, other_set_id long, similarity double"
 
+# Turns the ids of a cell's documents and the matches among them into output rows.
+_Report = Callable[[np.ndarray, Iterator[Similar]], Iterator[pa.RecordBatch]]
 
-def duplicate_groups(
-    docs: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    width: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    part_shingles: int = PART_SHINGLES,
-) -> DataFrame:
-    """Group the documents that are connected by links of at least ``threshold`` similarity.
+
+class JaccardJoin:
+    """Links the documents whose n-gram sets have a similarity of at least ``threshold``.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A document's set holds its
     distinct runs of ``width`` words, compared by their codes; a shorter document is one such run.
     A null text or one without words has the empty set and links to nothing. Rows that share an id
-    are one document with the links of all their texts, a row with a null id has a null component,
-    and other columns are ignored.
+    are one document with the links of all their texts. A row with a null id links to nothing and
+    has null for its group, and other columns are ignored.
 
     Args:
-        docs: Any table with an integer id and a text.
+        docs: Any table with an integer id and a text. It is read three times, right away.
         doc_id: The column that names a document.
         text: The column to compare.
         width: The words per n-gram.
         threshold: The least ratio of intersection to union, taken as an exact decimal.
         part_shingles: The n-grams that a task joins at once. It does not affect the result.
-
-    Returns:
-        For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its group.
     """
-    least = Fraction(threshold).limit_denominator(10**6)
-    if not 0 < least <= 1 or width < 1:
-        raise ValueError("threshold must lie above 0 and not above 1, and width must be positive")
-    docs = docs.select(
-        F.col(quoted(doc_id)).cast("long").alias("doc_id"), text_or_empty(text).alias("text")
-    )
-    with session_defaults(docs.sparkSession, _RELEASE_SHUFFLES):
-        order = ShingleOrder.of_corpus(docs, width)
-        profiles = materialize(docs.mapInArrow(lambda b: _profiles(b, order, least), _PROFILES))
-        linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-        members = _block_members(linkable, least, part_shingles)
-        roots = _components(docs, members, order, least, part_shingles)
-
-    sets = linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    grouped = materialize(
-        sets.join(roots, "node", "left")
-        .where("n > 1 OR component IS NOT NULL")
-        .select(*_DIGEST, F.coalesce("component", "node").alias("component"))
-    )
-    return lookup(profiles.drop("prefix"), grouped, _DIGEST, salt=["doc_id"]).selectExpr(
-        "doc_id", "n_shingles", "nvl2(doc_id, nvl(component, doc_id), NULL) AS component_id"
-    )
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        doc_id: str = "doc_id",
+        text: str = "text",
+        width: int = SHINGLE_WORDS,
+        threshold: float = THRESHOLD,
+        part_shingles: int = PART_SHINGLES,
+    ):
+        self._least = Fraction(threshold).limit_denominator(10**6)
+        if not 0 < self._least <= 1 or width < 1:
+            raise ValueError("threshold must lie above 0 and not above 1, and width be positive")
+        self._part_shingles = part_shingles
+        docs = docs.select(
+            F.col(quoted(doc_id)).cast("long").alias("doc_id"), text_or_empty(text).alias("text")
+        )
+        with session_defaults(docs.sparkSession, _RELEASE_SHUFFLES):
+            self._order = ShingleOrder.of_corpus(docs, width)
+            self._profiles = materialize(set_profiles(docs, self._order, self._least))
+            linkable = self._profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
+            self._members = block_members(linkable, self._least, part_shingles)
+            # A document has no more blocks than codes in its prefix.
+            blocks = F.collect_list(F.struct("hub", "n_parts", "n_chunks", "chunk")).alias("blocks")
+            by_document = self._members.groupBy("doc_id").agg(blocks)
+            candidates = materialize(docs.join(by_document, "doc_id"))
+        self._member_texts = candidates.select("doc_id", "text", F.inline("blocks"))
+        self._sets = linkable.groupBy(*DIGEST).agg(
+            F.min("doc_id").alias("set_id"), F.count("*").alias("n_copies")
+        )
+
+    def groups(self) -> DataFrame:
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, its group's smallest id."""
+        roots = self._components().withColumnRenamed("node", "set_id")
+        grouped = (
+            self._sets.join(roots, "set_id", "left")
+            .where("n_copies > 1 OR component IS NOT NULL")
+            .select(*DIGEST, F.coalesce("component", "set_id").alias("component_id"))
+        )
+        return self._for_each_row(grouped, "component_id")
+
+    def pairs(self) -> DataFrame:
+        """Every link between different sets: ``set_id``, a larger ``other_set_id``, ``similarity``.
+
+        A set is named by the smallest id that has it. Unlike ``groups``, this takes time in
+        proportion to the square of a group of near copies, because it has that many links.
+        """
+        return self._join(self._probe_cells(self._members), _pairs, _PAIRS).distinct()
+
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id``, ``n_shingles``, ``set_id``, and ``n_links`` to other rows."""
+        ends = "stack(2, set_id, other_set_id, other_set_id, set_id) AS (own, set_id)"
+        copies = materialize(self._sets.where("n_copies > 1").drop(*DIGEST))
+        partners = (
+            lookup(materialize(self.pairs()).selectExpr(ends), copies, ["set_id"], salt=["own"])
+            .groupBy(F.col("own").alias("set_id"))
+            .agg(F.expr("sum(nvl(n_copies, 1)) AS n_partners"))
+        )
+        linked = self._sets.join(partners, "set_id", "left").selectExpr(
+            *DIGEST, "set_id", "n_copies - 1 + nvl(n_partners, 0) AS n_links"
+        )
+        return self._for_each_row(linked.where("n_links > 0"), "set_id").fillna({"n_links": 0})
+
+    def _for_each_row(self, by_set: DataFrame, name: str) -> DataFrame:
+        """Give the rows their set's columns. One whose set is not listed is its own ``name``."""
+        rows = lookup(self._profiles.drop("prefix"), materialize(by_set), DIGEST, salt=["doc_id"])
+        listed = by_set.drop(*DIGEST).columns
+        rows = rows.withColumns({c: F.when(F.isnotnull("doc_id"), F.col(c)) for c in listed})
+        return rows.withColumn(name, F.coalesce(name, "doc_id")).drop(*DIGEST)
+
+    def _components(self) -> DataFrame:
+        own_chunks = F.expr("explode(if(doc_id = hub, sequence(0L, n_chunks - 1), array(chunk)))")
+        both_sides = {"probe_part": F.lit(0), "stored": F.lit(True), "probing": F.lit(True)}
+        chunks = self._member_texts.withColumn("chunk", own_chunks).withColumns(both_sides)
+        roots = connected_components(self._join(chunks, _spanning_links, LINKS))
+
+        chunked = self._members.where("n_chunks > 1")
+        if chunked.isEmpty() or (strays := _apart_from_hub(chunked, roots)).isEmpty():
+            return roots
+        further = self._join(self._probe_cells(strays), _spanning_links, LINKS)
+        return connected_components(roots.union(further))
+
+    def _probe_cells(self, probes: DataFrame) -> DataFrame:
+        """Pair each part of the ``probes`` among a block's members with each part of the block."""
+        counts = probes.groupBy("hub").agg(parts_needed(self._part_shingles).alias("n_probe_parts"))
+        counts = materialize(counts)
+        affected = lookup(self._member_texts, counts, ["hub"], "inner", salt=["doc_id"])
+
+        def side(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+            dealt = rows.withColumn(own, F.expr(f"pmod(xxhash64(doc_id), {n_own})"))
+            return dealt.withColumn(other, F.expr(f"explode(sequence(0L, {n_other} - 1))"))
+
+        asking = affected.join(probes, ["hub", "doc_id"], "semi")
+        stored = side(affected, "chunk", "n_parts", "probe_part", "n_probe_parts")
+        probing = side(asking, "probe_part", "n_probe_parts", "chunk", "n_parts")
+        return (
+            stored.withColumn("stored", F.lit(True))
+            .unionByName(probing.withColumn("stored", F.lit(False)))
+            .withColumn("probing", ~F.col("stored"))
+        )
+
+    def _join(self, cells: DataFrame, report: _Report, schema: str) -> DataFrame:
+        order, least = self._order, self._least
+
+        def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for block in row_blocks(batches, "text") for row in block.to_pylist())
+            for _, cell in groupby(rows, itemgetter(*_CELL)):
+                ids, texts, stored, probing = zip(*set(map(itemgetter(*_MEMBER), cell)))
+                sides = np.flatnonzero(stored), np.flatnonzero(probing)
+                matches = similar_sets(*order.sets(pa.array(texts)), *sides, least)
+                yield from report(np.array(ids), matches)
+
+        dealt = spread(cells.select(*_CELL, *_MEMBER), *_CELL)
+        return dealt.sortWithinPartitions(_CELL).mapInArrow(join_cells, schema)
 
 
 def drop_near_duplicates(
@@ -109,12 +182,12 @@ def drop_near_duplicates(
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Keep the document with the smallest id of each of the ``duplicate_groups``, with all columns.
+    """Keep the document with the smallest id of each ``JaccardJoin`` group, with all columns.
 
     Of rows that share an id, the one with the last text in sort order stays. Rows with a null id
     and documents without words belong to no group, and all stay.
     """
-    groups = duplicate_groups(docs, doc_id, text, width, threshold)
+    groups = JaccardJoin(docs, doc_id, text, width, threshold).groups()
     surplus = materialize(groups.where("doc_id != component_id").select("doc_id"))
     name = F.col(quoted(doc_id)).cast("long").alias("doc_id")
     rows = docs.select(name, F.struct("*").alias("row"))
@@ -128,152 +201,6 @@ def drop_near_duplicates(
     return firsts.select("row").union(rows.where("doc_id IS NULL").select("row")).select("row.*")
 
 
-def _spares(size: Sizes, least: Fraction) -> Sizes:
-    """How many codes of its prefix a set may disregard, before rounding down.
-
-    Twice that number is always less than the overlap that a link needs.
-    """
-    return (size * float(least) + 64) / 80
-
-
-def _pair_spares(size: Sizes, least: Fraction) -> Sizes:
-    """The spares of a set and of its largest partner. A prefix holds one more common code."""
-    return _spares(size, least) + _spares(size / float(least) + 1, least)
-
-
-def _profiles(
-    batches: Iterator[pa.RecordBatch], order: ShingleOrder, least: Fraction
-) -> Iterator[pa.RecordBatch]:
-    """Each set's size, a digest, and as many of its first codes as a similar set must meet."""
-    for block in row_blocks(batches, "text"):
-        codes, offsets = order.sets(block["text"])
-        sizes = np.diff(offsets)
-        may_miss = sizes * (least.denominator - least.numerator) // least.denominator
-        lengths = np.minimum(may_miss + _pair_spares(sizes, least).astype(int) + 1, sizes)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_shingles": sizes,
-                "code_sum": list_sums(codes, offsets),
-                "hash_sum": list_sums(mix(codes).view(np.int64), offsets),
-                "prefix": as_lists(codes[spans(offsets[:-1], lengths)], offsets_of(lengths)),
-            }
-        )
-
-
-def _postings(profiles: DataFrame, least: Fraction) -> DataFrame:
-    """One row per distinct set and code of its prefix.
-
-    ``reach`` is the size of the largest partner that the set can have if this is one of the first
-    codes they share. No more than their spares and the codes from here on can then be common.
-    """
-    overlap_to_sizes = f"{least.numerator + least.denominator} div {least.numerator}"
-    spares = F.floor(_pair_spares(F.col("size"), least))
-    return (
-        profiles.groupBy(*_DIGEST, F.col("n_shingles").alias("size"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
-        .select("doc_id", "size", F.posexplode("prefix").alias("pos", "code"))
-        .withColumn("missed", F.greatest(F.col("pos") - spares, F.lit(0)))
-        .withColumn("reach", F.expr(f"(size - missed) * {overlap_to_sizes} - size"))
-        .select("code", "reach", "doc_id", "size")
-    )
-
-
-def _rare_code_members(postings: DataFrame) -> DataFrame:
-    """Sort each code's few sets by size, and form a block wherever reaches chain up."""
-    by_size = Window.partitionBy("code").orderBy("size", "doc_id")
-    earlier = by_size.rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.coalesce(F.max("reach").over(earlier) >= F.col("size"), F.lit(False))
-    return (
-        postings.withColumns({"reached": reached, "next_size": F.lead("size").over(by_size)})
-        .where("reached OR next_size <= reach")
-        .withColumn("chain", F.count_if(~F.col("reached")).over(by_size))
-        .withColumn("best", _best_hub().over(Window.partitionBy("code", "chain")))
-        .selectExpr("best.doc_id AS hub", "doc_id", "size")
-    )
-
-
-def _crowded_code_members(postings: DataFrame) -> DataFrame:
-    """Form each code's block from aggregates, since any share of the corpus may have the code."""
-    postings = materialize(postings)
-    # The smaller set of a pair reaches at least its own size.
-    limits = materialize(
-        postings.where("reach >= size")
-        .groupBy("code")
-        .agg(_best_hub().alias("best"), F.min("size").alias("smallest"))
-        .selectExpr("code", "smallest", "best.reach AS largest", "best.doc_id AS hub")
-    )
-    return (
-        lookup(postings, limits, ["code"], "inner", salt=["doc_id"])
-        .where("size BETWEEN smallest AND largest AND reach >= smallest")
-        .select("hub", "doc_id", "size")
-    )
-
-
-def _best_hub() -> Column:
-    return F.max(F.struct("reach", "doc_id"))
-
-
-def _parts_needed(part_shingles: int) -> Column:
-    """Aggregate: the parts into which these sets must be cut to fit a task."""
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    return F.least(F.ceil(weight / part_shingles), F.count("*"))
-
-
-def _block_members(profiles: DataFrame, least: Fraction, part_shingles: int) -> DataFrame:
-    """Each member's ``doc_id``, ``size`` and ``chunk``, with its block's ``hub`` and counts."""
-    is_crowded = F.col("code") >= FIRST_CROWDED_CODE
-    with_crowded = profiles.where(F.try_element_at("prefix", F.lit(-1)) >= FIRST_CROWDED_CODE)
-    rare = _rare_code_members(_postings(profiles, least).where(~is_crowded))
-    crowded = _crowded_code_members(_postings(with_crowded, least).where(is_crowded))
-    weakest_first = Window.partitionBy("doc_id", "size").orderBy("count", "hub")
-    members = materialize(
-        rare.union(crowded)
-        .groupBy("hub", "doc_id", "size")
-        .count()
-        .withColumn("codes_so_far", F.sum("count").over(weakest_first))
-        .where(F.col("codes_so_far") > _spares(F.col("size"), least))
-        .select("hub", "doc_id", "size")
-    )
-    n_chunks = f"greatest(n_parts, ceil(n_sets / {_CHUNK_SETS}))"
-    blocks = materialize(
-        members.groupBy("hub")
-        .agg(_parts_needed(part_shingles).alias("n_parts"), F.count("*").alias("n_sets"))
-        .where("n_sets > 1")
-        .selectExpr("hub", "n_parts", f"{n_chunks} AS n_chunks")
-    )
-    placed = lookup(members, blocks, ["hub"], "inner", salt=["doc_id"])
-    return placed.withColumn("chunk", F.expr("pmod(xxhash64(hub, doc_id), n_chunks)"))
-
-
-def _components(
-    docs: DataFrame, members: DataFrame, order: ShingleOrder, least: Fraction, part_shingles: int
-) -> DataFrame:
-    """The components of all links between members of a block."""
-
-    def links_in(cells: DataFrame) -> DataFrame:
-        dealt = spread(cells.select(*_CELL, "doc_id", "text", "stored", "probing"), *_CELL)
-        return dealt.sortWithinPartitions(_CELL).mapInArrow(
-            lambda batches: _join_cells(batches, order, least), LINKS
-        )
-
-    # A document has no more blocks than codes in its prefix.
-    blocks = F.collect_list(F.struct("hub", "n_parts", "n_chunks", "chunk", "size")).alias("blocks")
-    candidates = materialize(docs.join(members.groupBy("doc_id").agg(blocks), "doc_id"))
-    placed = candidates.select("doc_id", "text", F.inline("blocks"))
-    own_chunks = F.expr("explode(if(doc_id = hub, sequence(0L, n_chunks - 1), array(chunk)))")
-    both_sides = {"stray_part": F.lit(0), "stored": F.lit(True), "probing": F.lit(True)}
-    roots = connected_components(
-        links_in(placed.withColumn("chunk", own_chunks).withColumns(both_sides))
-    )
-
-    chunked = members.where("n_chunks > 1")
-    if chunked.isEmpty() or (strays := _apart_from_hub(chunked, roots)).isEmpty():
-        return roots
-    cells = _stray_cells(placed.where("n_chunks > 1"), strays, part_shingles)
-    return connected_components(roots.union(links_in(cells)))
-
-
 def _apart_from_hub(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``hub``, ``doc_id`` and ``size`` of the members outside their hub's component."""
     rooted = materialize(
@@ -286,39 +213,22 @@ def _apart_from_hub(members: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(compared.where("NOT root <=> hub_root").select("hub", "doc_id", "size"))
 
 
-def _stray_cells(members: DataFrame, strays: DataFrame, part_shingles: int) -> DataFrame:
-    """Pair each part of a block's strays, as probes, with each part of the whole block."""
-    counts = strays.groupBy("hub").agg(_parts_needed(part_shingles).alias("n_stray_parts"))
-    affected = lookup(members, materialize(counts), ["hub"], "inner", salt=["doc_id"])
-    stored = affected.withColumn("chunk", F.expr("pmod(xxhash64(doc_id), n_parts)")).withColumn(
-        "stray_part", F.expr("explode(sequence(0L, n_stray_parts - 1))")
-    )
-    probing = (
-        affected.join(strays, ["hub", "doc_id"], "semi")
-        .withColumn("stray_part", F.expr("pmod(xxhash64(doc_id), n_stray_parts)"))
-        .withColumn("chunk", F.expr("explode(sequence(0L, n_parts - 1))"))
-    )
-    sides = stored.withColumn("stored", F.lit(True)).unionByName(
-        probing.withColumn("stored", F.lit(False))
-    )
-    return sides.withColumn("probing", ~F.col("stored"))
-
-
-def _join_cells(
-    batches: Iterator[pa.RecordBatch], order: ShingleOrder, least: Fraction
-) -> Iterator[pa.RecordBatch]:
-    """Join one cell after another. Each yields one link per document at most, not all pairs."""
-    rows = (row for block in row_blocks(batches, "text") for row in block.to_pylist())
-    for _, members in groupby(rows, lambda row: [row[key] for key in _CELL]):
-        cell = {(row["doc_id"], row["text"], row["stored"], row["probing"]) for row in members}
-        ids, texts, stored, probing = zip(*cell)
-        ids, nodes = np.unique(ids, return_inverse=True)
-        sides = np.flatnonzero(stored), np.flatnonzero(probing)
-        group = np.arange(len(ids))
-        for member, matches in similar_sets(*order.sets(pa.array(texts)), *sides, least):
-            joined = group[nodes[np.append(matches, member)]]
-            if joined.min() != joined.max():
-                group[np.isin(group, joined)] = joined.min()
-        linked = ids[group] != ids
-        if linked.any():
-            yield pa.record_batch({"node": ids[linked], "component": ids[group[linked]]})
+def _spanning_links(ids: np.ndarray, matches: Iterator[Similar]) -> Iterator[pa.RecordBatch]:
+    """One link from each document to the smallest one that it is connected with in the cell."""
+    ids, nodes = np.unique(ids, return_inverse=True)
+    group = np.arange(len(ids))
+    for stored, probes, _ in matches:
+        joined = group[nodes[np.append(probes, stored)]]
+        if joined.min() != joined.max():
+            group[np.isin(group, joined)] = joined.min()
+    linked = ids[group] != ids
+    if linked.any():
+        yield pa.record_batch({"node": ids[linked], "component": ids[group[linked]]})
+
+
+def _pairs(ids: np.ndarray, matches: Iterator[Similar]) -> Iterator[pa.RecordBatch]:
+    for stored, probes, similarities in matches:
+        later = ids[probes] > ids[stored]
+        if later.any():
+            columns = [np.full(later.sum(), ids[stored]), ids[probes[later]], similarities[later]]
+            yield pa.record_batch(columns, ["set_id", "other_set_id", "similarity"])

@@ -12,7 +12,7 @@ from sparkcurves.llm import bpe, quality
 from sparkcurves.llm.blocks import text_or_empty
 from sparkcurves.llm.boilerplate import remove_boilerplate
 from sparkcurves.llm.extraction import extract_main_text
-from sparkcurves.llm.jaccard import duplicate_groups
+from sparkcurves.llm.jaccard import JaccardJoin
 from sparkcurves.llm.neighbours import VectorIndex
 from sparkcurves.llm.packing import pack_documents
 from sparkcurves.llm.shards import write_shards
@@ -102,7 +102,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their four-word shingles."""
-    return duplicate_groups(_texts(spark, data_dir), width=4, threshold=0.85)
+    return JaccardJoin(_texts(spark, data_dir), width=4, threshold=0.85).groups()
 
 
 def _is_held_out() -> Column:

@@ -9,13 +9,21 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from sparkcurves.llm.arrays import list_sums, offsets_of, owners, run_offsets
 
 
+class Similar(NamedTuple):
+    """A stored set, the probing sets that are similar to it, and their Jaccard indices."""
+
+    stored: int
+    probes: np.ndarray
+    similarities: np.ndarray
+
+
 @dataclass
 class _Node:
     """The end of a run of elements, with bounds over all sets at or below it."""
@@ -94,7 +102,7 @@ def similar_sets(
     stored: np.ndarray,
     probing: np.ndarray,
     threshold: Fraction,
-) -> Iterator[tuple[int, np.ndarray]]:
+) -> Iterator[Similar]:
     """Yield stored sets, each with all other probing sets that are similar enough to it.
 
     Args:
@@ -125,6 +133,7 @@ def similar_sets(
             continue
         probes, overlaps = probes[staying], overlaps[staying]
         for member in node.members:
-            is_similar = suffices(overlaps, sizes[probes] + sizes[member])
-            yield member, probes[is_similar & (probes != member)]
+            both_sizes = sizes[probes] + sizes[member]
+            found = suffices(overlaps, both_sizes) & (probes != member)
+            yield Similar(member, probes[found], (overlaps / (both_sizes - overlaps))[found])
         pending += [(child, probes, overlaps) for child in node.children.values()]

@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -9,9 +10,9 @@ from hypothesis import strategies as st
 from sparkcurves.llm import jaccard, jobs
 from sparkcurves.llm.arrays import offsets_of
 from sparkcurves.llm.components import LINKS, connected_components
-from sparkcurves.llm.jaccard import drop_near_duplicates, duplicate_groups
+from sparkcurves.llm.jaccard import JaccardJoin, drop_near_duplicates
 from sparkcurves.llm.set_trie import similar_sets
-from tests.llm.texts import ODD_TEXTS, edited, groups_of, prose
+from tests.llm.texts import ODD_TEXTS, edited, groups_of, prose, shingles_of
 from tests.support.frames import assert_rows
 
 
@@ -43,7 +44,7 @@ def test_the_trie_finds_exactly_the_similar_pairs(sets, threshold, run_length):
     codes = np.array([code for own in sets for code in sorted(own)], np.int64)
     numbers, offsets = np.arange(len(sets)), offsets_of([len(own) for own in sets])
     found = similar_sets(codes, offsets, numbers[::2], numbers, threshold)
-    assert {(stored, probe) for stored, probes in found for probe in probes} == {
+    assert {(stored, probe) for stored, probes, _ in found for probe in probes} == {
         (a, b)
         for a in numbers[::2]
         for b in numbers
@@ -53,19 +54,37 @@ def test_the_trie_finds_exactly_the_similar_pairs(sets, threshold, run_length):
 
 def test_groups_equal_those_of_all_pairs(documents):
     texts = borderline_corpus()
-    assert_rows(duplicate_groups(documents(texts)), groups_of(dict(enumerate(texts)), 5, 0.8))
+    assert_rows(JaccardJoin(documents(texts)).groups(), groups_of(dict(enumerate(texts)), 5, 0.8))
 
 
 def test_cutting_blocks_into_chunks_loses_no_link(documents, at_scale):
     texts = borderline_corpus()
-    found = duplicate_groups(documents(texts), width=4, threshold=0.85, part_shingles=2048)
+    found = JaccardJoin(documents(texts), width=4, threshold=0.85, part_shingles=2048).groups()
     assert_rows(found, groups_of(dict(enumerate(texts)), 4, 0.85))
 
 
+def test_pairs_and_link_counts_hold_every_link(documents):
+    texts = borderline_corpus()
+    sets = [shingles_of(text, 5) for text in texts]
+    set_ids = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    links = {
+        (a, b): common / (len(sets[a]) + len(sets[b]) - common)
+        for a, b in permutations(range(len(sets)), 2)
+        if (common := len(sets[a] & sets[b])) and 9 * common >= 4 * (len(sets[a]) + len(sets[b]))
+    }
+    join = JaccardJoin(documents(texts), part_shingles=8192)
+    between_sets = {(set_ids[a], set_ids[b], similarity) for (a, b), similarity in links.items()}
+    assert sorted(join.pairs().collect()) == sorted(p for p in between_sets if p[0] < p[1])
+    assert sorted(join.link_counts().collect()) == [
+        (number, len(own), set_ids[number], sum(a == number for a, _ in links))
+        for number, own in enumerate(sets)
+    ]
+
+
 def test_a_pair_exactly_at_the_threshold_links(documents):
     words, others = prose(1, 23).split(), prose(2, 22).split()
     texts = [" ".join(some) for some in (words, words[:20], others, others[:19])]
-    found = duplicate_groups(documents(texts), width=4, threshold=0.85)
+    found = JaccardJoin(documents(texts), width=4, threshold=0.85).groups()
     assert sorted(found.collect()) == [(0, 20, 0), (1, 17, 0), (2, 19, 2), (3, 16, 3)]
 
 
@@ -79,7 +98,7 @@ def test_a_large_group_is_split_and_never_expanded_into_pairs(documents, monkeyp
         return connected_components(links)
 
     monkeypatch.setattr(jaccard, "connected_components", counting)
-    found = duplicate_groups(documents(texts), part_shingles=1 << 17)
+    found = JaccardJoin(documents(texts), part_shingles=1 << 17).groups()
     assert found.groupBy("component_id").count().collect() == [(0, 4000)]
     assert max(n_links) < 2 * len(texts)
 
@@ -96,13 +115,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 
 def test_an_empty_table_has_no_groups(documents):
-    found = duplicate_groups(documents([]))
+    found = JaccardJoin(documents([])).groups()
     assert (found.columns, found.count()) == (["doc_id", "n_shingles", "component_id"], 0)
 
 
 def test_a_threshold_of_zero_is_refused(documents):
     with pytest.raises(ValueError, match="threshold"):
-        duplicate_groups(documents(["a"]), threshold=0)
+        JaccardJoin(documents(["a"]), threshold=0)
 
 
 def test_components_span_many_parts(spark):
