@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from typing import Self
+from typing import NamedTuple, Self
 
 # Marks of a line: markup puts it outside the article; it is prose of a declared article; it is
 # prose that follows on from the line before, in the same container.
@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
 # Class names that describe a page's state or topic, such as `has-sidebar` and `tag-social`.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WORD_CHARACTER = re.compile(r"\w")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,11 +51,11 @@ def page_lines(html: str, use_markup: bool = True) -> tuple[list[str], bytes]:
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
     parser.end_line()
-    elements = [element for _, element in parser.lines]
-    places = _places(parser.elements, elements) if use_markup else [0] * len(elements)
-    follows_on = map(_follows_on, [parser.elements[0], *elements], elements)
+    lines, blocks = parser.lines, [line.block for line in parser.lines]
+    places = _places(parser.elements, lines) if use_markup else [0] * len(lines)
+    follows_on = map(_follows_on, [parser.elements[0], *blocks], blocks)
     marks = bytes(place | FOLLOWS_ON * follows for place, follows in zip(places, follows_on))
-    return [text for text, _ in parser.lines], marks
+    return [line.text for line in lines], marks
 
 
 @dataclass(eq=False)
@@ -69,6 +70,13 @@ class _Element:
     is_unseen: bool = False
     is_furniture: bool = False
     holds_article: bool = False
+    text_length: int = 0
+
+
+class _Line(NamedTuple):
+    text: str
+    block: _Element
+    is_all_links: bool
 
 
 class _LineParser(HTMLParser):
@@ -78,17 +86,25 @@ class _LineParser(HTMLParser):
         self._current.block = self._current
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
+        self._has_link = self._has_plain_word = False
         self.elements = [self._current]
-        self.lines: list[tuple[str, _Element]] = []
+        self.lines: list[_Line] = []
 
     def end_line(self) -> None:
         if line := " ".join("".join(self._text).split()):
-            self.lines.append((line, self._current.block))
+            is_all_links = self._has_link and not self._has_plain_word
+            self.lines.append(_Line(line, self._current.block, is_all_links))
         self._text.clear()
+        self._has_link = self._has_plain_word = False
 
     def handle_data(self, data: str) -> None:
-        if not self._current.is_unseen:
-            self._text.append(data)
+        if self._current.is_unseen:
+            return
+        self._text.append(data)
+        if self._open_tags["a"]:
+            self._has_link = True
+        elif _WORD_CHARACTER.search(data):
+            self._has_plain_word = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._current.is_unseen:
@@ -120,7 +136,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     # Inside an article, a header holds the headline.
     is_page_header = "header" in words | {tag} and not (parent.article or parent.main)
     is_named_furniture = tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_WORDS)
-    element.is_furniture = tag in _FURNITURE or is_page_header or is_named_furniture
+    # By the HTML standard, an article within another is a comment on it.
+    is_comment = tag == "article" and parent.article is not None
+    element.is_furniture = tag in _FURNITURE or is_page_header or is_named_furniture or is_comment
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
     element.is_unseen = parent.is_unseen or tag in _UNSEEN or bool(is_hidden)
     if tag in _BLOCKS:
@@ -132,32 +150,57 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     return element
 
 
-def _places(all_elements: list[_Element], blocks: list[_Element]) -> list[int]:
-    """For each block with text: ``OUTSIDE``, ``DECLARED``, or 0 where the markup does not say."""
-    # A wrapper around the main part or around an article's headline is no furniture, whatever
-    # it is called. Children come after their parents in the list.
-    for element in reversed(all_elements[1:]):
+def _settle_furniture(elements: list[_Element]) -> None:
+    """Pass furniture on to the children, which come after their parents in the list.
+
+    A wrapper around the main part or an article's headline is no furniture, whatever it is called.
+    """
+    for element in reversed(elements[1:]):
         is_headline = element.tag == "h1" and element.article
         if element.holds_article or element is element.main or is_headline:
             element.holds_article = element.parent.holds_article = True
             element.is_furniture = element.tag in ("aside", "footer", "nav")
-    for element in all_elements[1:]:
+    for element in elements[1:]:
         element.is_furniture |= element.parent.is_furniture
 
-    content = [block for block in blocks if not block.is_furniture]
-    in_articles = [block for block in content if block.article]
-    declared = set(
+
+def _infer_main_part(elements: list[_Element], content: list[_Line]) -> None:
+    """Take the smallest element with the last headline and most of the text for the main part."""
+    for line in content:
+        line.block.text_length += 0 if line.is_all_links else len(line.text)
+    for element in reversed(elements[1:]):
+        element.parent.text_length += element.text_length
+    main = next((line.block for line in reversed(content) if line.block.tag == "h1"), elements[0])
+    main = main.parent or main
+    while 2 * main.text_length < elements[0].text_length:
+        main = main.parent
+    main.main = main
+    for element in elements[1:]:
+        element.main = element.main or element.parent.main
+
+
+def _places(elements: list[_Element], lines: list[_Line]) -> list[int]:
+    """For each line: ``OUTSIDE``, ``DECLARED``, or 0 where the markup does not say."""
+    _settle_furniture(elements)
+    content = [line for line in lines if not line.block.is_furniture]
+    if not any(line.block.article or line.block.main for line in content):
+        _infer_main_part(elements, content)
+    in_articles = [line.block for line in content if line.block.article]
+    inside = set(
         [block for block in in_articles if block.article.holds_article]
         or in_articles
-        or [block for block in content if block.main]
+        or [line.block for line in content if line.block.main]
     )
+    if not any(block.tag == "h1" for block in inside):
+        inside.update(line.block for line in content if line.block.tag == "h1")
 
-    def place(block: _Element) -> int:
-        if block in declared:
-            return DECLARED if block.tag in _PROSE and block.article else 0
-        return OUTSIDE if block.is_furniture or declared and block.tag != "h1" else 0
+    def place(line: _Line) -> int:
+        if line.block not in inside or line.is_all_links and not line.block.article:
+            return OUTSIDE
+        is_prose = line.block.tag in _PROSE and not line.is_all_links
+        return DECLARED if is_prose and line.block.article else 0
 
-    return [place(block) for block in blocks]
+    return [place(line) for line in lines]
 
 
 def _follows_on(previous: _Element, block: _Element) -> bool:

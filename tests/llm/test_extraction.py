@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -64,9 +65,14 @@ def test_shared_lines_are_a_longest_common_subsequence(lines, others):
         ("<article>teaser</article><article><h1>t</h1>a</article>", ["t", "a"]),
         ('<form><div class="sidebar-layout">x<main>a<div class="ad">y</div></main></form>', ["a"]),
         ('<body class="menu"><div class="has-sidebar"><![odd]>a<![CDATA[x]]>', ["a"]),
+        ("<article><p>a</p><article>reply</article></article>", ["a"]),
+        ('<div><a href="/">x</a> | <a href="/y">y</a></div><p>see <a>this</a>', ["see this"]),
+        ("<div>offer</div><div><div><h1>t</h1></div><p>long story</div>reply", ["t", "long story"]),
+        ("<h1>site</h1><article><h1>t</h1>a</article>", ["t", "a"]),
+        ("<h1>t</h1><div>by me</div><article>a</article>", ["t", "a"]),
         ("<b>" * 20_000 + "a" + "</i>" * 20_000, ["a"]),
     ],
-    ids=range(12),
+    ids=count(),
 )
 def test_markup_is_reduced_to_the_blocks_of_the_article(markup, expected):
     assert article_lines(markup) == expected
