@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import constant, quoted
@@ -38,6 +38,10 @@ _KMEANS_STEPS = 12
 _TRIAL_QUERIES = 256
 _SEED = 26
 _CELL = ["list_no", "shard", "query_block"]
+_QUANTIZER = (
+    "rotation array<array<double>>, centroids array<array<double>>, n_probes int, "
+    "list_sizes array<long>"
+)
 _ROUTED = "id long, vector array<double>, lists array<int>"
 _MATCHES = "query_id long, vec_id long, score double"
 
@@ -150,6 +154,21 @@ class VectorIndex:
         entries = materialize(vectors.mapInArrow(quantizer.file, schema))
         return cls(quantizer, entries, _rows_by_list(entries, len(quantizer.centroids)))
 
+    def save(self, folder: str) -> None:
+        """Write the entries, with each block of coordinates as a column, and the quantizer."""
+        self.entries.sortWithinPartitions("list_no").write.parquet(f"{folder}/entries")
+        fitted = self.quantizer
+        parts = fitted.rotation, fitted.centroids, np.array(fitted.n_probes), self.list_sizes
+        row = self.entries.sparkSession.createDataFrame([[p.tolist() for p in parts]], _QUANTIZER)
+        row.coalesce(1).write.parquet(f"{folder}/quantizer")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a saved index."""
+        rotation, centroids, n_probes, sizes = spark.read.parquet(f"{folder}/quantizer").first()
+        quantizer = Quantizer(np.array(rotation), np.array(centroids), n_probes)
+        return cls(quantizer, spark.read.parquet(f"{folder}/entries"), np.array(sizes))
+
     def search(
         self,
         queries: DataFrame,

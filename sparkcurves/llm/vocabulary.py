@@ -100,7 +100,10 @@ class Vocabulary:
     @classmethod
     def read(cls, path: str | Path) -> Self:
         """Read a tokenizer file, refusing any whose ids this package would not reproduce."""
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, ValueError) as failure:
+            raise SourceError(f"cannot read the tokenizer file {path}") from failure
         if not _is_supported(spec):
             raise SourceError(f"{path} is not a plain or word-level byte-pair tokenizer")
         model, alphabet = spec["model"], _byte_alphabet()

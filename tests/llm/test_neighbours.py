@@ -71,10 +71,12 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_rows(found, nearest(good, good), ["query_id", "rank"], rtol=1e-12)
 
 
-def test_more_lists_are_probed_until_there_are_enough_candidates(spark):
+def test_a_saved_index_probes_lists_until_there_are_enough_candidates(spark, tmp_path):
     vectors = np.random.default_rng(5).normal(size=(200, 3))
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    assert VectorIndex.build(rows).search(rows.limit(2), k=150, n_probes=1).count() == 300
+    VectorIndex.build(rows).save(str(tmp_path))
+    index = VectorIndex.load(spark, str(tmp_path))
+    assert index.search(rows.limit(2), k=150, n_probes=1).count() == 300
 
 
 def test_an_empty_index_finds_nothing(spark):
