@@ -5,6 +5,8 @@ folder. Documents have at least ``doc_id``, ``text``, ``source`` and ``n_chars``
 but the last returns the columns it was given. An empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from sparkcurves.llm.boilerplate import remove_boilerplate
 from sparkcurves.llm.jobs import WORD_TOKENIZER, fit_toxicity_model
 from sparkcurves.llm.packing import pack_documents
 from sparkcurves.llm.vocabulary import Vocabulary
+from sparkcurves.session import session_builder
 from sparkcurves.sources.tables import read_table
 from sparkcurves.workspace import output_folder
 
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table for each stage")
+    options = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
