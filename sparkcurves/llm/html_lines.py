@@ -3,18 +3,30 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple, Self
 
 # Marks of a line: markup puts it outside the article; it is prose of a declared article; it is
 # prose that follows on from the line before, in the same container.
 OUTSIDE, DECLARED, FOLLOWS_ON = 1, 2, 4
 
+# A comment, a tag or a declaration. One that is never closed runs to the end of the page, which
+# keeps the search linear; the standard library's parser takes quadratic time over such pages.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits already exceed all code points, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # HTML elements by their part in a page.
+_RAW_TEXT_ENDS = {tag: re.compile(f"(?i)</{tag}|\\Z") for tag in ("script", "style", "textarea")}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas iframe noscript object select svg template title video".split()
 )
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
@@ -33,6 +45,8 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+# Words by which they name the article itself.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that describe a page's state or topic, such as `has-sidebar` and `tag-social`.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -46,11 +60,7 @@ def page_lines(html: str, use_markup: bool = True) -> tuple[list[str], bytes]:
     Character references are decoded, white space becomes single blanks, and ``<br>`` ends a line.
     Without ``use_markup``, no line is marked as inside or outside the article.
     """
-    parser = _LineParser()
-    # The parser raises on unknown `<![` sections, which browsers skip as they do `<!` comments.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    parser.end_line()
+    parser = _LineParser(html)
     lines, blocks = parser.lines, [line.block for line in parser.lines]
     places = _places(parser.elements, lines) if use_markup else [0] * len(lines)
     follows_on = map(_follows_on, [parser.elements[0], *blocks], blocks)
@@ -68,7 +78,9 @@ class _Element:
     article: Self | None = None
     main: Self | None = None
     is_unseen: bool = False
+    is_link: bool = False
     is_furniture: bool = False
+    holds_headline: bool = False
     holds_article: bool = False
     text_length: int = 0
 
@@ -79,9 +91,8 @@ class _Line(NamedTuple):
     is_all_links: bool
 
 
-class _LineParser(HTMLParser):
-    def __init__(self):
-        super().__init__()
+class _LineParser:
+    def __init__(self, html: str):
         self._current = _Element("")
         self._current.block = self._current
         self._open_tags: Counter[str] = Counter()
@@ -90,39 +101,55 @@ class _LineParser(HTMLParser):
         self.elements = [self._current]
         self.lines: list[_Line] = []
 
-    def end_line(self) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._close(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+            elif tag:
+                self._open(tag, markup["rest"])
+        self._add_text(html[position:])
+        self._end_line()
+
+    def _end_line(self) -> None:
         if line := " ".join("".join(self._text).split()):
-            is_all_links = self._has_link and not self._has_plain_word
-            self.lines.append(_Line(line, self._current.block, is_all_links))
+            block = self._current.block
+            is_all_links = self._has_link and not self._has_plain_word and block.tag != "h1"
+            self.lines.append(_Line(line, block, is_all_links))
         self._text.clear()
         self._has_link = self._has_plain_word = False
 
-    def handle_data(self, data: str) -> None:
-        if self._current.is_unseen:
+    def _add_text(self, source: str) -> None:
+        if not source or self._current.is_unseen:
             return
-        self._text.append(data)
-        if self._open_tags["a"]:
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", source))
+        self._text.append(text)
+        if self._current.is_link:
             self._has_link = True
-        elif _WORD_CHARACTER.search(data):
+        elif _WORD_CHARACTER.search(text):
             self._has_plain_word = True
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _open(self, tag: str, rest: str) -> None:
         if tag in _BLOCKS and not self._current.is_unseen:
-            self.end_line()
+            self._end_line()
         while tag in _ENDED_BY.get(self._current.block.tag, ()):
-            self.handle_endtag(self._current.block.tag)
-        if tag in _VOID:
+            self._close(self._current.block.tag)
+        if tag in _VOID or tag in _UNSEEN and rest.endswith("/"):
             return
-        self._current = _child(self._current, tag, {name: value or "" for name, value in attrs})
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
+        self._current = _child(self._current, tag, attributes)
         self._open_tags[tag] += 1
         self.elements.append(self._current)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         """Close the element with all that were left open in it, or ignore a stray end tag."""
         still_open = self._open_tags[tag] - 1
         while 0 <= still_open < self._open_tags[tag]:
             if self._current.tag in _BLOCKS and not self._current.is_unseen:
-                self.end_line()
+                self._end_line()
             self._open_tags[self._current.tag] -= 1
             self._current = self._current.parent
 
@@ -133,14 +160,16 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     if attributes:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-    # Inside an article, a header holds the headline.
-    is_page_header = "header" in words | {tag} and not (parent.article or parent.main)
+    # An article's own header holds its headline.
+    of_article = parent.article or parent.main or not words.isdisjoint(_ARTICLE_WORDS)
+    is_page_header = "header" in words | {tag} and not of_article
     is_named_furniture = tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_WORDS)
     # By the HTML standard, an article within another is a comment on it.
     is_comment = tag == "article" and parent.article is not None
     element.is_furniture = tag in _FURNITURE or is_page_header or is_named_furniture or is_comment
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
     element.is_unseen = parent.is_unseen or tag in _UNSEEN or bool(is_hidden)
+    element.is_link = parent.is_link or tag == "a" and "href" in attributes
     if tag in _BLOCKS:
         element.block = element
     if tag == "article":
@@ -150,15 +179,31 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     return element
 
 
+def _measure_text(elements: list[_Element], lines: list[_Line]) -> None:
+    """Set each element's ``text_length``. Children come after their parents in the list."""
+    for element in elements:
+        element.text_length = 0
+    for line in lines:
+        line.block.text_length += 0 if line.is_all_links else len(line.text)
+    for element in reversed(elements[1:]):
+        element.parent.text_length += element.text_length
+
+
 def _settle_furniture(elements: list[_Element]) -> None:
-    """Pass furniture on to the children, which come after their parents in the list.
+    """Pass furniture on to the children.
 
-    A wrapper around the main part or an article's headline is no furniture, whatever it is called.
+    A wrapper is no furniture, whatever it is called, if it holds the main part, an article's
+    headline, or any headline together with most of the page's text.
     """
     for element in reversed(elements[1:]):
-        is_headline = element.tag == "h1" and element.article
-        if element.holds_article or element is element.main or is_headline:
-            element.holds_article = element.parent.holds_article = True
+        element.holds_headline |= element.tag == "h1"
+        element.holds_article |= element is element.main
+        if element.holds_headline:
+            element.parent.holds_headline = True
+            is_most = 2 * element.text_length > elements[0].text_length
+            element.holds_article |= element.article is not None or is_most
+        if element.holds_article:
+            element.parent.holds_article = True
             element.is_furniture = element.tag in ("aside", "footer", "nav")
     for element in elements[1:]:
         element.is_furniture |= element.parent.is_furniture
@@ -166,10 +211,7 @@ def _settle_furniture(elements: list[_Element]) -> None:
 
 def _infer_main_part(elements: list[_Element], content: list[_Line]) -> None:
     """Take the smallest element with the last headline and most of the text for the main part."""
-    for line in content:
-        line.block.text_length += 0 if line.is_all_links else len(line.text)
-    for element in reversed(elements[1:]):
-        element.parent.text_length += element.text_length
+    _measure_text(elements, content)
     main = next((line.block for line in reversed(content) if line.block.tag == "h1"), elements[0])
     main = main.parent or main
     while 2 * main.text_length < elements[0].text_length:
@@ -181,6 +223,7 @@ def _infer_main_part(elements: list[_Element], content: list[_Line]) -> None:
 
 def _places(elements: list[_Element], lines: list[_Line]) -> list[int]:
     """For each line: ``OUTSIDE``, ``DECLARED``, or 0 where the markup does not say."""
+    _measure_text(elements, lines)
     _settle_furniture(elements)
     content = [line for line in lines if not line.block.is_furniture]
     if not any(line.block.article or line.block.main for line in content):

@@ -70,6 +70,11 @@ def test_shared_lines_are_a_longest_common_subsequence(lines, others):
         ("<div>offer</div><div><div><h1>t</h1></div><p>long story</div>reply", ["t", "long story"]),
         ("<h1>site</h1><article><h1>t</h1>a</article>", ["t", "a"]),
         ("<h1>t</h1><div>by me</div><article>a</article>", ["t", "a"]),
+        ('<div class="post-header"><h1><a href="/">t</a></h1></div><p>story', ["t", "story"]),
+        ('<div class="text-sidebar"><h1>t</h1><p>story<p class="sidebar">x</div>', ["t", "story"]),
+        ('<h1>t</h1><p>story<div class="comments">a comment of some length', ["t", "story"]),
+        ("""<P title="a>b" lang='>'>a<SVG/><Script>x</SCRIPT >b<a """ + "<a " * 50_000, ["ab"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ("<b>" * 20_000 + "a" + "</i>" * 20_000, ["a"]),
     ],
     ids=count(),
