@@ -19,8 +19,9 @@ from sparkcurves.llm.shards import write_shards
 from sparkcurves.llm.token_counts import count_tokens
 from sparkcurves.llm.toxicity import DECISION_THRESHOLD, ToxicityModel
 from sparkcurves.llm.vocabulary import Vocabulary
+from sparkcurves.sources.publishing import publish
 from sparkcurves.sources.tables import read_table
-from sparkcurves.workspace import materialize, output_folder
+from sparkcurves.workspace import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -86,9 +87,13 @@ def training_shards(
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the quality ledger of all documents, and judge it by the base and standard policies."""
-    ledger = materialize(quality.build_ledger(_texts(spark, data_dir)).drop("text"))
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the quality ledger of all documents and its ablations, and judge each document."""
+    folder = output_folder(spark, output_dir, "quality_verdicts")
+    ledger = publish(quality.build_ledger(_texts(spark, data_dir)).drop("text"), f"{folder}/ledger")
+    publish(quality.ablations(ledger), f"{folder}/ablations")
     judged = quality.apply_policy(ledger).withColumn("base_failed", ~quality.BASE_POLICY.accepts())
     leading = ["doc_id", *quality.MEASUREMENTS[:5], "base_failed", "kept"]
     return judged.select(*leading, *judged.drop(*leading).columns)

@@ -22,7 +22,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _UNSEEN, _SIGN, _LETTER, _DIGIT, _SPACE = range(5)
 _KIND_PATTERNS = {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _SPACE: r"\s"}
 # Latin letters and common punctuation never compose, and have one lower case in every Unicode.
-_BEYOND_LATIN = re.compile("[^\x00-˿‐- ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff\u2010-\u205f]")
 
 
 class Occurrences(NamedTuple):

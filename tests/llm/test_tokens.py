@@ -22,7 +22,7 @@ from tests.support.sessions import physical_plan
 
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 fragments = st.sampled_from(
-    [*"as't\n\t1²éΣİ.!", " ", "  ", "'ll", "'re", "́", " ", "😀", "<|endoftext|>", "aaaa"]
+    [*"as't\n\t1²éΣİ.!", " ", "  ", "'ll", "'re", "\u0301", " ", "😀", "<|endoftext|>", "aaaa"]
 )
 texts_lists = st.lists(st.lists(fragments | st.text(max_size=3)).map("".join), min_size=1)
 LONG_TEXTS = [prose(1, 200_000), "ab" * 100_000, "z" * 100_001]

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "  two  blanks and a tail  ",
     "x y\x85z w\x1cv\x00u",
     "ÉCOLE é İstanbul ΟΔΥΣΣΕΥΣ ǅ ﬁ",
-    "数学は楽しい 😀👩‍👩‍👧 ½ ²³ ٣٤ 12345",
+    "数学は楽しい 😀👩\u200d👩\u200d👧 ½ ²³ ٣٤ 12345",
     "before<|endoftext|> after <|ENDOFTEXT|><|startoftext|><|endoftext|",
     "a" * 1001 + " " * 70 + "=" * 333,
     "same same same same same same",
