@@ -34,7 +34,7 @@ _SPLIT_SHARE = 1 / 8
 # A repeated pass aims this far below the budget, and keeps every knot once its aim is all but 0.
 _SAFETY, _LEAST_AIM = 0.9, 1e-3
 # The noise budget lies this many standard errors above the estimate, lest the knots chase noise.
-_NOISE_MARGIN = 3
+_NOISE_MARGIN = 2
 # Neighbours are compared within runs of this many points.
 _NOISE_RUN = 4096
 
