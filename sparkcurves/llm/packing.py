@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from sparkcurves.functions.columns import quoted
 from sparkcurves.llm.bpe import PACKED_ID
+from sparkcurves.workspace import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 OPEN_BINS = 1024
@@ -122,7 +123,7 @@ def pack_documents(
     draw = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_lanes * n_waves))
     return (
         pieces.withColumns({"lane": draw % n_lanes, "wave": F.floor(draw / n_lanes)})
-        .repartition("lane")
+        .repartitionById(min(n_lanes, shuffle_partitions(docs.sparkSession)), F.expr("int(lane)"))
         .sortWithinPartitions("lane", "wave", F.desc("length"), "doc_id", "piece", "ids_crc32")
         .mapInArrow(place, schema)
     )
