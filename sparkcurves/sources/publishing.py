@@ -42,6 +42,12 @@ def _on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark means by a path, spelled so that other libraries find the same one."""
+    files, location = _on_file_system(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Expand a glob, in ascending order."""
     files, glob = _on_file_system(spark, pattern)
