@@ -90,7 +90,7 @@ def training_shards(
 def quality_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the quality ledger of all documents and its ablations, and judge each document."""
+    """Publish the quality ledger of all documents and its ablations, and apply the policy."""
     folder = output_folder(spark, output_dir, "quality_verdicts")
     ledger = publish(quality.build_ledger(_texts(spark, data_dir)).drop("text"), f"{folder}/ledger")
     publish(quality.ablations(ledger), f"{folder}/ablations")

@@ -9,6 +9,8 @@ resumes at any slot with a single seek.
 import hashlib
 import json
 import math
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -17,7 +19,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from sparkcurves.functions.columns import quoted
 from sparkcurves.llm.arrays import mix, offsets_of
 from sparkcurves.llm.blocks import block_slices
 from sparkcurves.llm.bpe import unpack_ids
+from sparkcurves.sources.publishing import full_uri
 from sparkcurves.workspace import materialize, shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
@@ -95,7 +98,7 @@ class Layout:
     @classmethod
     def read(cls, folder: str) -> Self:
         """The layout of a finished folder. It is written last, so an unfinished one has none."""
-        files, path = FileSystem.from_uri(folder)
+        files, path = _locate(folder)
         try:
             with files.open_input_stream(f"{path}/{LAYOUT_FILE}") as stored:
                 return cls(**json.loads(stored.read()))
@@ -161,12 +164,13 @@ def write_shards(
     """
     if min(sequence_length, sequences_per_shard) < 1:
         raise ValueError("sequence_length and sequences_per_shard must be positive")
-    files, path = FileSystem.from_uri(folder)
+    spark, dtype = docs.sparkSession, "<u2" if vocabulary_size <= 1 << 16 else "<u4"
+    uri = full_uri(spark, folder)
+    files, path = _locate(uri)
     if files.get_file_info(FileSelector(path, allow_not_found=True)):
         raise SourceError(f"{folder} is not empty")
     files.create_dir(path)
 
-    spark, dtype = docs.sparkSession, "<u2" if vocabulary_size <= 1 << 16 else "<u4"
     streams = docs.select(F.col(quoted(ids)).alias("ids"), F.spark_partition_id().alias("stream"))
     stretches = materialize(
         streams.mapInArrow(lambda b: _stretches(b, vocabulary_size, separator, dtype), _STRETCHES)
@@ -185,10 +189,10 @@ def write_shards(
         stretches.mapInArrow(lambda b: _fragments(b, layout, stream_starts), _FRAGMENTS)
         .repartitionById(max(math.ceil(layout.n_shards / shards_per_task), 1), slot_range)
         .sortWithinPartitions("slot", "offset")
-        .mapInArrow(lambda b: _write_range(b, layout, folder), _MANIFEST)
+        .mapInArrow(lambda b: _write_range(b, layout, uri), _MANIFEST)
         .write.parquet(manifest)
     )
-    _put_file(folder, LAYOUT_FILE, json.dumps(asdict(layout)).encode())
+    _put_file(uri, LAYOUT_FILE, json.dumps(asdict(layout)).encode())
     return spark.read.schema(_MANIFEST).parquet(manifest)
 
 
@@ -197,7 +201,7 @@ def read_sequences(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Yield the sequences from ``start_slot`` on, as a first slot and up to ``batch_size`` rows."""
     layout, slot = Layout.read(folder), start_slot
-    files, path = FileSystem.from_uri(folder)
+    files, path = _locate(folder)
     while slot < layout.n_sequences:
         shard, row = divmod(slot, layout.sequences_per_shard)
         end_slot = min((shard + 1) * layout.sequences_per_shard, layout.n_sequences)
@@ -210,6 +214,13 @@ def read_sequences(
                 slot += len(data) // layout.stride
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI or a local folder. Hadoop's `s3a` is Arrow's `s3`."""
+    if ":/" not in folder:
+        return LocalFileSystem(), os.path.abspath(folder)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+
 def _stretches(
     batches: Iterator[pa.RecordBatch], vocabulary_size: int, separator: int, dtype: str
 ) -> Iterator[pa.RecordBatch]:
@@ -286,7 +297,7 @@ def _write_range(
 
 def _put_file(folder: str, name: str, content: bytes | np.ndarray) -> None:
     """Write under a name of this attempt's own, so that no reader sees half a file."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = _locate(folder)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None) as sink:
         sink.write(content)

@@ -35,7 +35,7 @@ def lists() -> list[list[int] | None]:
 
 @pytest.fixture(scope="module")
 def written(spark, lists, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("shards")
+    folder = tmp_path_factory.mktemp("shards") / "époque 1"
     docs = spark.createDataFrame([(ids, "x") for ids in lists], "ids array<int>, stream string")
     return folder, fetch(write_shards(docs, str(folder), 60_000, **SMALL))
 
