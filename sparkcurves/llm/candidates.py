@@ -71,19 +71,25 @@ def _profiles(
         )
 
 
-def _postings(profiles: DataFrame, least: Fraction) -> DataFrame:
-    """One row per distinct set and code of its prefix.
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy(*DIGEST, F.col("n_shingles").alias("size")).agg(
+        F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")
+    )
+
+
+def _postings(sets: DataFrame, least: Fraction, unmatched: Column) -> DataFrame:
+    """One row per set and code of its prefix.
 
     ``reach`` is the size of the largest partner that the set can have if this is one of the first
-    codes they share. No more than their spares and the codes from here on can then be common.
+    codes they share. Of the codes before it, the partner then misses all but their spares, and at
+    least those that are known to be ``unmatched``.
     """
     overlap_to_sizes = f"{least.numerator + least.denominator} div {least.numerator}"
     spares = F.floor(_pair_spares(F.col("size"), least))
     return (
-        profiles.groupBy(*DIGEST, F.col("n_shingles").alias("size"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
-        .select("doc_id", "size", F.posexplode("prefix").alias("pos", "code"))
-        .withColumn("missed", F.greatest(F.col("pos") - spares, F.lit(0)))
+        sets.withColumn("unmatched", unmatched)
+        .select("doc_id", "size", "unmatched", F.posexplode("prefix").alias("pos", "code"))
+        .withColumn("missed", F.greatest(F.col("pos") - spares, "unmatched"))
         .withColumn("reach", F.expr(f"(size - missed) * {overlap_to_sizes} - size"))
         .select("code", "reach", "doc_id", "size")
     )
@@ -130,17 +136,27 @@ def parts_needed(part_shingles: int) -> Column:
     return F.least(F.ceil(weight / part_shingles), F.count("*"))
 
 
+def _memberships(profiles: DataFrame, least: Fraction) -> DataFrame:
+    """For each ``hub``, ``doc_id`` and ``size``, the ``count`` of codes that lead to that block."""
+    member, is_crowded = ["hub", "doc_id", "size"], F.col("code") >= FIRST_CROWDED_CODE
+    postings = _postings(_distinct_sets(profiles), least, unmatched=F.lit(0))
+    rare = materialize(_rare_code_members(postings.where(~is_crowded)).groupBy(member).count())
+
+    # Rare codes come first. Those that led to no block tell how far a set is from any partner.
+    with_crowded = profiles.where(F.try_element_at("prefix", F.lit(-1)) >= FIRST_CROWDED_CODE)
+    matched = rare.groupBy("doc_id").agg(F.sum("count").alias("n_matched"))
+    sets = _distinct_sets(with_crowded).join(matched, "doc_id", "left")
+    n_rare = F.array_size(F.filter("prefix", lambda code: code < FIRST_CROWDED_CODE))
+    postings = _postings(sets, least, F.greatest(n_rare - F.zeroifnull("n_matched"), F.lit(0)))
+    crowded = _crowded_code_members(postings.where(is_crowded)).withColumn("count", F.lit(1))
+    return rare.union(crowded).groupBy(member).agg(F.sum("count").alias("count"))
+
+
 def block_members(profiles: DataFrame, least: Fraction, part_shingles: int) -> DataFrame:
     """Each member's ``doc_id``, ``size`` and ``chunk``, with its block's ``hub`` and counts."""
-    is_crowded = F.col("code") >= FIRST_CROWDED_CODE
-    with_crowded = profiles.where(F.try_element_at("prefix", F.lit(-1)) >= FIRST_CROWDED_CODE)
-    rare = _rare_code_members(_postings(profiles, least).where(~is_crowded))
-    crowded = _crowded_code_members(_postings(with_crowded, least).where(is_crowded))
     weakest_first = Window.partitionBy("doc_id", "size").orderBy("count", "hub")
     members = materialize(
-        rare.union(crowded)
-        .groupBy("hub", "doc_id", "size")
-        .count()
+        _memberships(profiles, least)
         .withColumn("codes_so_far", F.sum("count").over(weakest_first))
         .where(F.col("codes_so_far") > _spares(F.col("size"), least))
         .select("hub", "doc_id", "size")

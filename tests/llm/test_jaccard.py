@@ -103,6 +103,13 @@ def test_a_large_group_is_split_and_never_expanded_into_pairs(documents, monkeyp
     assert max(n_links) < 2 * len(texts)
 
 
+def test_a_crowd_of_copies_on_both_sides_of_the_threshold(documents):
+    originals = [prose(6, 200), edited(prose(6, 200), 7, 0)]
+    texts = originals + [edited(originals[n % 2], 1 + n % 7, n) for n in range(1, 400)]
+    texts += [edited(text, 1, 0) for text in texts[::9]]
+    assert_rows(JaccardJoin(documents(texts)).groups(), groups_of(dict(enumerate(texts)), 5, 0.8))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text, other = prose(4, 60), prose(5, 60)
     rows = [(7, text, "a"), (7, text, "a"), (9, text, "b"), (None, text, "c"), (8, other, None)]
