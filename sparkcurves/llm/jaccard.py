@@ -106,7 +106,8 @@ class JaccardJoin:
         A set is named by the smallest id that has it. Unlike ``groups``, this takes time in
         proportion to the square of a group of near copies, because it has that many links.
         """
-        return self._join(self._probe_cells(self._members), _pairs, _PAIRS).distinct()
+        cells = self._probe_cells(self._member_texts, self._members)
+        return self._join(cells, _pairs, _PAIRS).distinct()
 
     def link_counts(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles``, ``set_id``, and ``n_links`` to other rows."""
@@ -138,14 +139,13 @@ class JaccardJoin:
         chunked = self._members.where("n_chunks > 1")
         if chunked.isEmpty() or (strays := _apart_from_hub(chunked, roots)).isEmpty():
             return roots
-        further = self._join(self._probe_cells(strays), _spanning_links, LINKS)
-        return connected_components(roots.union(further))
+        cells = self._probe_cells(self._member_texts.where("n_chunks > 1"), strays)
+        return connected_components(roots.union(self._join(cells, _spanning_links, LINKS)))
 
-    def _probe_cells(self, probes: DataFrame) -> DataFrame:
+    def _probe_cells(self, member_texts: DataFrame, probes: DataFrame) -> DataFrame:
         """Pair each part of the ``probes`` among a block's members with each part of the block."""
         counts = probes.groupBy("hub").agg(parts_needed(self._part_shingles).alias("n_probe_parts"))
-        counts = materialize(counts)
-        affected = lookup(self._member_texts, counts, ["hub"], "inner", salt=["doc_id"])
+        affected = lookup(member_texts, materialize(counts), ["hub"], "inner", salt=["doc_id"])
 
         def side(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
             dealt = rows.withColumn(own, F.expr(f"pmod(xxhash64(doc_id), {n_own})"))
