@@ -76,7 +76,10 @@ def training_shards(
     tokenizer_dir: str | None = None,
     key: str = "epoch-0",
 ) -> DataFrame:
-    """Write the tokens of all documents as shuffled binary shards, and list the files."""
+    """Write the tokens of all documents as shuffled binary shards, and list the files.
+
+    A table beside the shards says which documents lie in each slot.
+    """
     vocabulary = Vocabulary.named(BYTE_TOKENIZER, tokenizer_dir)
     return write_shards(
         bpe.encode(_texts(spark, data_dir), vocabulary, packed=True),
@@ -84,6 +87,7 @@ def training_shards(
         vocabulary_size=len(vocabulary.tokens),
         separator=vocabulary.special[END_OF_TEXT],
         key=key,
+        doc_id="doc_id",
     )
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sparkcurves.errors import SourceError
 from sparkcurves.functions.columns import quoted
 from sparkcurves.llm.arrays import mix, offsets_of
-from sparkcurves.llm.blocks import block_slices
+from sparkcurves.llm.blocks import as_lists, block_slices
 from sparkcurves.llm.bpe import unpack_ids
 from sparkcurves.sources.publishing import full_uri
 from sparkcurves.workspace import materialize, shuffle_partitions
@@ -35,12 +35,14 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 8192
 LAYOUT_FILE = "layout.json"
 MANIFEST_FOLDER = "manifest"
+SPANS_FOLDER = "spans"
 
 _FEISTEL_ROUNDS = 6
 _STRETCH_BYTES = 4 << 20
 # Token ids barely shrink under Spark's LZ4, so they are stored and shuffled as Zstandard frames.
 _STORED_LEVEL, _SHUFFLED_LEVEL = 7, 3
-_STRETCHES = "stream int, start long, n_tokens long, frame binary"
+_STRETCHES = "stream int, start long, n_tokens long, frame binary, lengths array<int>"
+_SPANS = "start long, length long, slot long, offset long"
 _FRAGMENTS = "slot long, offset int, n_tokens int, frame binary"
 _MANIFEST = (
     "shard long, file_name string, first_slot long, n_sequences long, n_tokens long, "
@@ -137,6 +139,7 @@ def write_shards(
     ids: str = "ids",
     sequence_length: int = SEQUENCE_LENGTH,
     sequences_per_shard: int = SEQUENCES_PER_SHARD,
+    doc_id: str | None = None,
 ) -> DataFrame:
     """Write the ids of all documents to ``folder`` in the order that ``key`` selects.
 
@@ -157,6 +160,9 @@ def write_shards(
         ids: The column of ids.
         sequence_length: The ids per sequence.
         sequences_per_shard: The slots per file.
+        doc_id: A column that names the documents, null or not. The table ``SPANS_FOLDER`` then
+            traces slots back to them, with one row for each sequence that a document reaches into:
+            ``doc_id``, the span's ``start`` in the document, ``length``, ``slot`` and ``offset``.
 
     Returns:
         The manifest, which is also stored in the folder: one row per shard with its file, slots,
@@ -171,15 +177,26 @@ def write_shards(
         raise SourceError(f"{folder} is not empty")
     files.create_dir(path)
 
-    streams = docs.select(F.col(quoted(ids)).alias("ids"), F.spark_partition_id().alias("stream"))
+    streams = docs.select(
+        (F.col(quoted(doc_id)) if doc_id else F.lit(None).cast("byte")).alias("doc_id"),
+        F.col(quoted(ids)).alias("ids"),
+        F.spark_partition_id().alias("stream"),
+    )
+    id_type = streams.schema["doc_id"].dataType.simpleString()
+    schema = f"{_STRETCHES}, doc_ids array<{id_type}>"
     stretches = materialize(
-        streams.mapInArrow(lambda b: _stretches(b, vocabulary_size, separator, dtype), _STRETCHES)
+        streams.mapInArrow(lambda b: _stretches(b, vocabulary_size, separator, dtype), schema)
     )
     # One total for each partition of the input.
     totals = dict(sorted(stretches.groupBy("stream").sum("n_tokens").collect()))
     *firsts, n_tokens = offsets_of(list(totals.values())).tolist()
     stream_starts = dict(zip(totals, firsts))
     layout = Layout(n_tokens, sequence_length, sequences_per_shard, dtype, separator, key)
+    if doc_id:
+        spans = stretches.select("stream", "start", "doc_ids", "lengths").mapInArrow(
+            lambda b: _spans(b, layout, stream_starts), f"doc_id {id_type}, {_SPANS}"
+        )
+        spans.write.parquet(f"{folder}/{SPANS_FOLDER}")
 
     # Slots are dense, so even ranges need no sampling.
     shards_per_task = max(math.ceil(layout.n_shards / shuffle_partitions(spark)), 1)
@@ -233,11 +250,48 @@ def _stretches(
             if tokens.min() < 0 or tokens.max() >= vocabulary_size:
                 raise ValueError(f"a token id is null or not below {vocabulary_size}")
             frame = codec.compress(tokens.astype(dtype), asbytes=True)
-            stretch = {"start": [start], "n_tokens": [len(tokens)], "frame": [frame]}
-            yield pa.record_batch({"stream": batch["stream"][:1], **stretch})
+            lengths = np.diff(offsets).astype(np.int32) + 1
+            yield pa.record_batch(
+                {
+                    "stream": batch["stream"][:1],
+                    "start": [start],
+                    "n_tokens": [len(tokens)],
+                    "frame": [frame],
+                    "lengths": as_lists(lengths, [0, len(lengths)]),
+                    "doc_ids": as_lists(batch["doc_id"][rows], [0, len(lengths)]),
+                }
+            )
             start += len(tokens)
 
 
+def _sequence_cuts(first: int, n_tokens: int, length: int) -> np.ndarray:
+    """The ends of a stretch that begins at ``first``, and the places in it where sequences end."""
+    return np.array([0, *range(length - first % length, n_tokens, length), n_tokens])
+
+
+def _spans(
+    batches: Iterator[pa.RecordBatch], layout: Layout, stream_starts: dict[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """Cut the documents of stretches where sequences end, and give each span its slot."""
+    length, order = layout.sequence_length, layout.order
+    for batch in batches:
+        for stream, start, doc_ids, lengths in zip(*batch.columns):
+            first = stream_starts[stream.as_py()] + start.as_py()
+            bounds = offsets_of(lengths.values.to_numpy())
+            cuts = np.union1d(bounds, _sequence_cuts(first, bounds[-1], length))
+            owner = np.searchsorted(bounds, cuts[:-1], "right") - 1
+            sequences, offsets = np.divmod(first + cuts[:-1], length)
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids.values.take(owner),
+                    "start": cuts[:-1] - bounds[owner],
+                    "length": np.diff(cuts),
+                    "slot": order.slots(sequences),
+                    "offset": offsets,
+                }
+            )
+
+
 def _tokens_of(row: dict, dtype: str) -> np.ndarray:
     size = row["n_tokens"] * np.dtype(dtype).itemsize
     return np.frombuffer(pa.decompress(row["frame"], size, "zstd"), dtype)
@@ -257,7 +311,7 @@ def _fragments(
     for stretch in _rows(batches):
         tokens = _tokens_of(stretch, layout.dtype)
         first = stream_starts[stretch["stream"]] + stretch["start"]
-        cuts = np.array([0, *range(length - first % length, len(tokens), length), len(tokens)])
+        cuts = _sequence_cuts(first, len(tokens), length)
         sequences, offsets = np.divmod(first + cuts[:-1], length)
         yield pa.record_batch(
             {

@@ -9,7 +9,14 @@ from pyspark.errors import PySparkException
 from sparkcurves.errors import SourceError
 from sparkcurves.llm import jobs
 from sparkcurves.llm.jobs import BYTE_TOKENIZER
-from sparkcurves.llm.shards import Layout, Permutation, read_sequences, shard_name, write_shards
+from sparkcurves.llm.shards import (
+    SPANS_FOLDER,
+    Layout,
+    Permutation,
+    read_sequences,
+    shard_name,
+    write_shards,
+)
 from tests.llm.texts import library_ids
 from tests.support.frames import fetch
 
@@ -81,6 +88,23 @@ def test_reading_resumes_at_any_slot(written, slot):
     np.testing.assert_array_equal(all_sequences(folder, slot), all_sequences(folder)[slot:])
 
 
+def test_spans_lead_from_the_slots_back_to_every_document(spark, lists, tmp_path):
+    names = [None, *(f"doc {number}" for number in range(1, len(lists)))]
+    docs = spark.createDataFrame(list(zip(names, lists)), "slot string, ids array<int>")
+    write_shards(docs, str(tmp_path), 60_000, doc_id="slot", **SMALL)
+    sequences, found = all_sequences(tmp_path), {name: [] for name in names}
+    for span in spark.read.parquet(str(tmp_path / SPANS_FOLDER)).sort("start").collect():
+        assert span.start == len(found[span.doc_id]) and 0 < span.length <= 16 - span.offset
+        found[span.doc_id] += sequences[span.slot, span.offset :][: span.length].tolist()
+    assert found == {name: [*(ids or []), 0] for name, ids in zip(names, lists)}
+
+
+def test_an_empty_table_has_no_spans(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, ids binary")
+    write_shards(docs, str(tmp_path), 10, doc_id="doc_id", **SMALL)
+    assert spark.read.parquet(str(tmp_path / SPANS_FOLDER)).collect() == []
+
+
 def test_a_large_vocabulary_takes_four_bytes_and_a_cut_file_is_noticed(spark, tmp_path):
     docs = spark.createDataFrame([([70_000, 1],)], "ids array<int>")
     assert write_shards(docs, str(tmp_path), 100_000, **SMALL).first().n_bytes == 64
