@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -67,6 +67,12 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark drop each query's shuffle files as it ends, in a block that stores its results."""
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_defaults(spark, {cleanup: "true"})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
