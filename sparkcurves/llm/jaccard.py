@@ -26,14 +26,12 @@ from sparkcurves.llm.components import LINKS, connected_components
 from sparkcurves.llm.set_trie import Similar, similar_sets
 from sparkcurves.llm.shingles import ShingleOrder
 from sparkcurves.operators.joins import lookup
-from sparkcurves.workspace import materialize, session_defaults, spread
+from sparkcurves.workspace import materialize, releasing_shuffles, spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 PART_SHINGLES = 1 << 19
 
-# Every step ends in a checkpoint, after which Spark need not keep its shuffle files.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _CELL = ["hub", "chunk", "probe_part"]
 _MEMBER = ["doc_id", "text", "stored", "probing"]
 _PAIRS = "set_id long, other_set_id long, similarity double"
@@ -76,7 +74,7 @@ class JaccardJoin:
         docs = docs.select(
             F.col(quoted(doc_id)).cast("long").alias("doc_id"), text_or_empty(text).alias("text")
         )
-        with session_defaults(docs.sparkSession, _RELEASE_SHUFFLES):
+        with releasing_shuffles(docs.sparkSession):
             self._order = ShingleOrder.of_corpus(docs, width)
             self._profiles = materialize(set_profiles(docs, self._order, self._least))
             linkable = self._profiles.where("doc_id IS NOT NULL AND n_shingles > 0")

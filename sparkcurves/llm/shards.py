@@ -29,10 +29,11 @@ from sparkcurves.llm.arrays import mix, offsets_of
 from sparkcurves.llm.blocks import as_lists, block_slices
 from sparkcurves.llm.bpe import unpack_ids
 from sparkcurves.sources.publishing import full_uri
-from sparkcurves.workspace import materialize, shuffle_partitions
+from sparkcurves.workspace import materialize, releasing_shuffles, shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 8192
+PASSES = 2
 LAYOUT_FILE = "layout.json"
 MANIFEST_FOLDER = "manifest"
 SPANS_FOLDER = "spans"
@@ -140,6 +141,7 @@ def write_shards(
     sequence_length: int = SEQUENCE_LENGTH,
     sequences_per_shard: int = SEQUENCES_PER_SHARD,
     doc_id: str | None = None,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Write the ids of all documents to ``folder`` in the order that ``key`` selects.
 
@@ -163,13 +165,15 @@ def write_shards(
         doc_id: A column that names the documents, null or not. The table ``SPANS_FOLDER`` then
             traces slots back to them, with one row for each sequence that a document reaches into:
             ``doc_id``, the span's ``start`` in the document, ``length``, ``slot`` and ``offset``.
+        passes: In how many parts the shards are written. Each rereads the stored stream, but only
+            one part at a time takes room on the executors' disks. It does not affect the result.
 
     Returns:
         The manifest, which is also stored in the folder: one row per shard with its file, slots,
         tokens, size and SHA-256.
     """
-    if min(sequence_length, sequences_per_shard) < 1:
-        raise ValueError("sequence_length and sequences_per_shard must be positive")
+    if min(sequence_length, sequences_per_shard, passes) < 1:
+        raise ValueError("sequence_length, sequences_per_shard and passes must be positive")
     spark, dtype = docs.sparkSession, "<u2" if vocabulary_size <= 1 << 16 else "<u4"
     uri = full_uri(spark, folder)
     files, path = _locate(uri)
@@ -198,17 +202,13 @@ def write_shards(
         )
         spans.write.parquet(f"{folder}/{SPANS_FOLDER}")
 
-    # Slots are dense, so even ranges need no sampling.
-    shards_per_task = max(math.ceil(layout.n_shards / shuffle_partitions(spark)), 1)
-    slot_range = F.expr(f"int(slot div {sequences_per_shard * shards_per_task})")
+    ends = sorted({layout.n_shards * number // passes for number in range(passes + 1)})
+    written = spark.createDataFrame([], _MANIFEST)
+    for first, end in pairwise(ends):
+        shards = range(first, end)
+        written = written.union(_write_pass(stretches, stream_starts, layout, shards, uri))
     manifest = f"{folder}/{MANIFEST_FOLDER}"
-    (
-        stretches.mapInArrow(lambda b: _fragments(b, layout, stream_starts), _FRAGMENTS)
-        .repartitionById(max(math.ceil(layout.n_shards / shards_per_task), 1), slot_range)
-        .sortWithinPartitions("slot", "offset")
-        .mapInArrow(lambda b: _write_range(b, layout, uri), _MANIFEST)
-        .write.parquet(manifest)
-    )
+    written.sort("shard").write.parquet(manifest)
     _put_file(uri, LAYOUT_FILE, json.dumps(asdict(layout)).encode())
     return spark.read.schema(_MANIFEST).parquet(manifest)
 
@@ -303,22 +303,46 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch[rows].to_pylist()
 
 
+def _write_pass(
+    stretches: DataFrame, stream_starts: dict[int, int], layout: Layout, shards: range, folder: str
+) -> DataFrame:
+    """Shuffle the tokens of some ``shards`` into their files, and return their manifest rows."""
+    spark = stretches.sparkSession
+    # Slots are dense, so even ranges need no sampling.
+    per_task = math.ceil(len(shards) / shuffle_partitions(spark))
+    task = F.expr(f"int((slot div {layout.sequences_per_shard} - {shards.start}) div {per_task})")
+    with releasing_shuffles(spark):
+        return materialize(
+            stretches.drop("doc_ids", "lengths")
+            .mapInArrow(lambda b: _fragments(b, layout, stream_starts, shards), _FRAGMENTS)
+            .repartitionById(math.ceil(len(shards) / per_task), task)
+            .sortWithinPartitions("slot", "offset")
+            .mapInArrow(lambda b: _write_range(b, layout, folder), _MANIFEST)
+        )
+
+
 def _fragments(
-    batches: Iterator[pa.RecordBatch], layout: Layout, stream_starts: dict[int, int]
+    batches: Iterator[pa.RecordBatch], layout: Layout, stream_starts: dict[int, int], shards: range
 ) -> Iterator[pa.RecordBatch]:
-    """Cut stretches where sequences end, and address each fragment to its sequence's slot."""
+    """Cut stretches where sequences end, and address the fragments of ``shards`` to their slots."""
     codec, length, order = pa.Codec("zstd", _SHUFFLED_LEVEL), layout.sequence_length, layout.order
     for stretch in _rows(batches):
         tokens = _tokens_of(stretch, layout.dtype)
         first = stream_starts[stretch["stream"]] + stretch["start"]
         cuts = _sequence_cuts(first, len(tokens), length)
         sequences, offsets = np.divmod(first + cuts[:-1], length)
+        slots = order.slots(sequences)
+        shard = slots // layout.sequences_per_shard
+        due = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
         yield pa.record_batch(
             {
-                "slot": order.slots(sequences),
-                "offset": offsets.astype(np.int32),
-                "n_tokens": np.diff(cuts).astype(np.int32),
-                "frame": [codec.compress(tokens[a:b], asbytes=True) for a, b in pairwise(cuts)],
+                "slot": slots[due],
+                "offset": offsets[due].astype(np.int32),
+                "n_tokens": np.diff(cuts)[due].astype(np.int32),
+                "frame": pa.array(
+                    [codec.compress(tokens[cuts[i] : cuts[i + 1]], asbytes=True) for i in due],
+                    pa.binary(),
+                ),
             }
         )
 

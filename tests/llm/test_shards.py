@@ -99,6 +99,13 @@ def test_spans_lead_from_the_slots_back_to_every_document(spark, lists, tmp_path
     assert found == {name: [*(ids or []), 0] for name, ids in zip(names, lists)}
 
 
+@pytest.mark.parametrize("passes", [1, 5])
+def test_the_number_of_passes_changes_no_file(spark, lists, written, tmp_path, passes):
+    docs = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
+    manifest = fetch(write_shards(docs, str(tmp_path), 60_000, passes=passes, **SMALL))
+    assert sorted(manifest.values.tolist()) == sorted(written[1].values.tolist())
+
+
 def test_an_empty_table_has_no_spans(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, ids binary")
     write_shards(docs, str(tmp_path), 10, doc_id="doc_id", **SMALL)
