@@ -26,6 +26,17 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_LINE_PADDING)))
 
 
+def _is_among(value: Column, ordered: str) -> Column:
+    """Binary search in a sorted array that is not empty. A long page may share all its lines."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.ceil(F.log2(F.array_size(ordered))).cast("int"), F.lit(0))
+    return F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == value
+
+
 def find_boilerplate(
     pages: DataFrame,
     host: ColumnOrName,
@@ -88,7 +99,8 @@ def remove_boilerplate(
     Beyond that, the pages of large hosts are spread over many tasks.
     """
     found = find_boilerplate(pages, host, text, max_ratio, min_pages)
-    by_host = materialize(found.groupBy("host").agg(F.collect_list("line_hash").alias("listed")))
+    listed = F.sort_array(F.collect_list("line_hash"))
+    by_host = materialize(found.groupBy("host").agg(listed.alias("listed")))
     wrapped = pages.select(_host_column(host), F.struct("*").alias("page"))
     hashable = [f"page.{quoted(name)}" for name, kind in pages.dtypes if "map<" not in kind]
     joined = lookup(wrapped, by_host, ["host"], salt=hashable)
@@ -97,9 +109,11 @@ def remove_boilerplate(
     if drop_emptied:
         joined = joined.where(~F.array_size(F.array_except(hashes, "listed")).eqNullSafe(0))
 
-    others = F.filter("lines", lambda line: ~F.array_contains("present", _line_hash(line)))
-    cleaned = joined.withColumn("present", F.array_intersect("listed", hashes)).withColumn(
-        "kept", F.when(F.array_size("present") > 0, others).otherwise(F.col("lines"))
+    others = F.filter("lines", lambda _, number: ~_is_among(F.get("hashes", number), "present"))
+    cleaned = (
+        joined.withColumn("hashes", hashes)
+        .withColumn("present", F.array_intersect("listed", "hashes"))
+        .withColumn("kept", F.when(F.array_size("present") > 0, others).otherwise(F.col("lines")))
     )
     page = F.col("page").withField(quoted(text), F.array_join("kept", "\n"))
     if count_as:

@@ -41,6 +41,15 @@ def test_a_very_long_page_keeps_its_order(pages):
     assert remove_boilerplate(docs, "host").first() == ("a", "\n".join(own), len(own) - 1)
 
 
+def test_a_host_may_have_any_number_of_boilerplate_lines(pages):
+    rows, expected = [], []
+    for n_shared in [*range(1, 18), 1023, 1024, 1025, 100_000]:
+        shared = "\n".join(f"line {number}" for number in range(n_shared))
+        rows += [(str(n_shared), f"top {page}\n{shared}\nend {page}") for page in range(3)]
+        expected += [(str(n_shared), f"top {page}\nend {page}", n_shared) for page in range(3)]
+    assert sorted(remove_boilerplate(pages(rows), "host").collect()) == sorted(expected)
+
+
 def test_hosts_come_from_urls_and_other_columns_stay(spark, at_scale):
     urls = ["http://Site.test/a", "https://user@site.test:8080/b?c", "site.test", "//else.test"]
     rows = [(url, "menu\n" + url) for url in urls]
