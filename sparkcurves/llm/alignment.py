@@ -1,9 +1,14 @@
 """The longest common subsequence of two lists of lines, in linear space."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
+from sparkcurves.llm.arrays import offsets_of
+
+_REMEMBERED_LINES = 256
+
 
 def shared_lines(lines: Sequence[str], others: Sequence[str]) -> np.ndarray:
     """Flags for the ``lines`` that make up one longest common subsequence with ``others``."""
@@ -30,20 +35,37 @@ def _aligned(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     forward = _subsequence_lengths(own[:half], theirs)
     backward = _subsequence_lengths(own[half:][::-1], theirs[::-1])
     cut = int(np.argmax(forward + backward[::-1]))
-    halves = _aligned(own[:half], theirs[:cut]), _aligned(own[half:], theirs[cut:])
+    halves = _aligned_half(own[:half], theirs[:cut]), _aligned_half(own[half:], theirs[cut:])
     matched[middle] = np.concatenate(halves)
     return matched
 
 
+def _aligned_half(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Align a half without the lines whose partners all fell into the other half."""
+    matched, places = np.zeros(len(own), bool), np.flatnonzero(np.isin(own, theirs))
+    matched[places] = _aligned(own[places], theirs[np.isin(theirs, own)])
+    return matched
+
+
 def _equal_start(own: np.ndarray, theirs: np.ndarray) -> int:
     compared = min(len(own), len(theirs))
     return int(np.append(own[:compared] != theirs[:compared], True).argmax())
 
 
 def _subsequence_lengths(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``own`` with each prefix of ``theirs``."""
-    lengths = np.zeros(len(theirs) + 1, np.int32)
-    for line in own:
-        extended = lengths[:-1] + (theirs == line)
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
-    return lengths
+    """The length of the longest common subsequence of ``own`` with each prefix of ``theirs``.
+
+    A row of the usual table rises by one or not at all, so it fits the bits of one integer, and an
+    addition updates all of it (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004).
+    """
+
+    @lru_cache(_REMEMBERED_LINES)
+    def places_of(line: int) -> int:
+        return int.from_bytes(np.packbits(theirs == line, bitorder="little"), "little")
+
+    level = everywhere = (1 << len(theirs)) - 1
+    for line in own.tolist():
+        matches = level & places_of(line)
+        level = ((level + matches) | (level - matches)) & everywhere
+    rises = np.frombuffer((level ^ everywhere).to_bytes(len(theirs) // 8 + 1, "little"), np.uint8)
+    return offsets_of(np.unpackbits(rises, count=len(theirs), bitorder="little"))

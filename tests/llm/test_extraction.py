@@ -51,6 +51,14 @@ def test_shared_lines_are_a_longest_common_subsequence(lines, others):
     assert len(common) == lengths[-1, -1] and all(line in remaining for line in common)
 
 
+def test_very_long_pages_are_aligned_in_full():
+    lines = [f"line {number}" for number in range(30_000)]
+    moved = shared_lines(lines, lines[10_000:] + lines[:10_000])
+    assert moved.tolist() == [False] * 10_000 + [True] * 20_000
+    assert shared_lines(lines, lines[::-1]).sum() == 1
+    assert shared_lines(["a", "b", "b"] * 3000, ["b", "a"] * 3000).sum() == 5999
+
+
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
