@@ -1,7 +1,7 @@
 """Operators that turn raw text into training data for language models.
 
-Cleaning: ``extraction``, ``quality``, ``toxicity``, ``boilerplate`` and ``jaccard``.
-Tokens: ``bpe``, ``token_counts``, ``packing`` and ``shards``. Vector search: ``neighbours``.
-``jobs`` applies each of them to a folder of tables. Nothing else in the library depends on this
-subpackage.
+Cleaning: ``extraction``, ``quality``, ``toxicity``, ``boilerplate``, ``repeats`` and ``jaccard``.
+Tokens: ``bpe``, ``token_counts``, ``mixing``, ``packing`` and ``shards``. Vectors: ``neighbours``
+and ``vector_codes``. ``jobs`` applies each of them to a folder of tables. Nothing else in the
+library depends on this subpackage.
 """

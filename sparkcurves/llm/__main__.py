@@ -16,12 +16,15 @@ JOBS = {
         jobs.quality_verdicts,
         jobs.toxicity_scores,
         jobs.texts_without_boilerplate,
+        jobs.texts_without_repeats,
         jobs.near_duplicate_groups,
+        jobs.source_mixture,
         jobs.token_counts,
         jobs.round_trip_digests,
         jobs.packed_pieces,
         jobs.training_shards,
         jobs.nearest_embeddings,
+        jobs.embedding_codes,
     )
 }
 

@@ -1,10 +1,12 @@
 """Each corpus operator applied to a whole table of a data folder.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked for in
+url, html) and ``embeddings`` (vec_id, embedding, label). Tokenizer files are looked for in
 ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,17 @@ from sparkcurves.llm.blocks import text_or_empty
 from sparkcurves.llm.boilerplate import remove_boilerplate
 from sparkcurves.llm.extraction import extract_main_text
 from sparkcurves.llm.jaccard import JaccardJoin
+from sparkcurves.llm.mixing import plan_mixture, word_count
 from sparkcurves.llm.neighbours import VectorIndex
 from sparkcurves.llm.packing import pack_documents
+from sparkcurves.llm.repeats import strongest_run, with_runs
 from sparkcurves.llm.shards import write_shards
 from sparkcurves.llm.token_counts import count_tokens
 from sparkcurves.llm.toxicity import DECISION_THRESHOLD, ToxicityModel
+from sparkcurves.llm.vector_codes import compress_vectors
 from sparkcurves.llm.vocabulary import Vocabulary
+from sparkcurves.operators.joins import attach
+from sparkcurves.operators.ordering import with_position
 from sparkcurves.sources.publishing import publish
 from sparkcurves.sources.tables import read_table
 from sparkcurves.workspace import output_folder
@@ -29,6 +36,9 @@ END_OF_TEXT = "<|endoftext|>"
 CONTEXT_LIMIT = 1024
 HELD_OUT_EVERY = 5
 QUERY_EVERY = 100
+# The weights that the sources get in turn, and the mixture's size as a multiple of the corpus's.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIXTURE_VOLUME = 1.5
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +153,56 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every crawled page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its strongest periodic run, and digests of all its runs and its kept words."""
+
+    def as_line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
+    return (
+        with_runs(docs.select("doc_id", "text"), keep_layout=False)
+        .withColumn("strongest", strongest_run())
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "strongest.*",
+            F.expr("1000 * strongest.length DIV strongest.period AS exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", as_line), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+            "n_words",
+            "n_dropped_words",
+        )
+    )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every periodic run of every document down to its first period, and list the runs."""
+    return with_runs(_texts(spark, data_dir)).drop("text").withColumnRenamed("collapsed", "text")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, and report the error of each row and label."""
+    codes, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return attach(codes, by_label, ["label"], salt=["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mixture of 150% of all words, with the sources weighted 3, 1, 2 in turn by name."""
+    docs = read_table(spark, data_dir, "documents")
+    sources = docs.select("source", F.isnull("source").alias("is_unnamed")).distinct()
+    turn = (F.col("pos") % len(SOURCE_WEIGHTS)).cast("int")
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), turn).alias("weight")
+    weights = with_position(sources, ["is_unnamed", "source"]).select("source", weight)
+    return plan_mixture(docs, weights, word_count(), MIXTURE_VOLUME).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
+    )
