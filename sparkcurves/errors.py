@@ -17,6 +17,10 @@ class SourceError(CurveError, OSError):
     """A table or folder cannot be read."""
 
 
+class CatalogError(CurveError, ValueError):
+    """A result would replace a table that belongs to somebody else."""
+
+
 class WorkspaceError(CurveError, RuntimeError):
     """The cluster names no shared folder for intermediate results."""
 

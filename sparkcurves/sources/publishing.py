@@ -5,8 +5,9 @@ latest that was finished. Publishing again therefore replaces the table in one s
 dies leaves the earlier edition in force, and nothing is ever deleted: how long old editions are
 kept is up to whoever owns the folder.
 
-Other tools find the current edition through the text file ``_CURRENT`` in the table's folder, which
-holds its name: ``pyarrow.parquet.read_table(table / (table / "_CURRENT").read_text())``.
+``catalog.publish_table`` also gives the table a name, under which any SQL reader gets the current
+edition. Tools without a catalog find it through the text file ``_CURRENT`` in the table's folder:
+``pyarrow.parquet.read_table(table / (table / "_CURRENT").read_text())``.
 """
 
 import json
@@ -48,6 +49,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the place that Spark means by a path."""
+    files, location = _on_file_system(spark, path)
+    return files.exists(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Expand a glob, in ascending order."""
     files, glob = _on_file_system(spark, pattern)
@@ -126,9 +133,13 @@ def publish_csv(table: DataFrame, path: str) -> DataFrame:
     return read_published_csv(table.sparkSession, path, table.schema)
 
 
-def read_published_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``publish_csv`` wrote last."""
+def csv_reading_options() -> dict[str, str | bool]:
+    """The options with which Spark reads back exactly what ``publish_csv`` wrote."""
     # By default the reader takes quoted empty text for null too. With a marker that no text
     # equals, only fields that are really empty become null.
-    options = {"multiLine": True, "nullValue": uuid.uuid4().hex, **_CSV_DIALECT}
-    return spark.read.csv(current_edition(spark, path), schema, **options)
+    return {"multiLine": True, "nullValue": uuid.uuid4().hex, **_CSV_DIALECT}
+
+
+def read_published_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``publish_csv`` wrote last."""
+    return spark.read.csv(current_edition(spark, path), schema, **csv_reading_options())
