@@ -15,7 +15,7 @@ from sparkcurves.operators.local import METHODS
 from sparkcurves.operators.resampling import SEED
 from sparkcurves.plans.studies import REPETITIONS, run_study
 from sparkcurves.session import session_builder
-from sparkcurves.sources.publishing import publish
+from sparkcurves.sources.catalog import Destination
 from sparkcurves.streaming import jobs as streaming_jobs
 
 _SHOWN_ROWS = 40
@@ -40,14 +40,14 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the ready-made jobs")
 
     study = commands.add_parser("study", help="tune and compare all models on one pair of columns")
-    study.add_argument("source", help="a Parquet table")
+    study.add_argument("source", help="a table's name, or the path of a Parquet table")
     study.add_argument("--output", required=True, help="the folder for the result tables")
     study.add_argument("--predictor", default="horsepower")
     study.add_argument("--response", default="mpg")
     study.add_argument("--row-id", default="car_id", help="a column that tells the rows apart")
     study.add_argument("--seed", type=int, default=SEED)
     study.add_argument("--repetitions", type=int, default=REPETITIONS)
-    study.add_argument("--fallback", help="CSV exports, used if the source cannot be read")
+    study.add_argument("--fallback", help="a table or CSV exports, for an unreadable source")
     study.add_argument("--schema", help="the exports' columns, as in 'id bigint, t double'")
     study.add_argument("--redelivered", action="store_true", help="count a repeated row once")
     study.add_argument(
@@ -62,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data", help="the folder that holds the tables, or the CSV exports")
     run.add_argument("--output", help="the folder for what the job stores, and for its result")
     run.add_argument("--interval", help="keep a streaming job running, as in '1 minute'")
+    for command in (study, run):
+        command.add_argument("--database", help="a database that is to list the result tables")
     return parser
 
 
@@ -81,14 +83,15 @@ def _run(options: argparse.Namespace) -> DataFrame:
             schema=options.schema,
             redelivered=options.redelivered,
             local_method=options.local_method,
+            database=options.database,
         )
     job = available_jobs()[options.job]
-    offered = {"output_dir": options.output, "interval": options.interval}
-    taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    offered = {"output_dir": options.output} | vars(options)
+    taken = {name: offered[name] for name in inspect.signature(job).parameters if offered.get(name)}
     result = job(spark, options.data, **taken)
     # A stream's result is its stored table, which needs no second copy.
     if options.output and job.__module__ != streaming_jobs.__name__:
-        return publish(result, f"{options.output}/result")
+        return Destination(options.output, options.database).publish(result, "result")
     return result
 
 

@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.numeric import finite_or_null, is_finite
+from sparkcurves.sources.catalog import Destination
 from sparkcurves.sources.csv_exports import read_lines
-from sparkcurves.sources.publishing import publish, publish_csv
+from sparkcurves.sources.publishing import publish
 from sparkcurves.sources.tables import CAR_EXPORT, load_cars, read_table, table_path
 from sparkcurves.workspace import output_folder, unused_folder
 
 
 def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a failover: load the cars with the primary source in place, and with it missing."""
-    fallback = table_path(data_dir, "car_csv_lines")
+    fallback, columns = table_path(data_dir, "car_csv_lines"), ["horsepower", "mpg", "model_name"]
 
     def attempt(name: str, primary: str) -> DataFrame:
-        cars, source = load_cars(spark, primary, fallback)
+        cars, source, _ = load_cars(spark, primary, fallback, columns)
         usable = cars.where(is_finite("horsepower", "mpg")) if source == "primary" else cars
         labels = F.lit(name).alias("attempt"), F.lit(source).alias("loaded_from")
-        return usable.select(*labels, "horsepower", "mpg", "model_name")
+        return usable.select(*labels, *columns)
 
     healthy = attempt("primary_up", table_path(data_dir, "cars"))
     return healthy.unionByName(attempt("primary_down", unused_folder(spark, "absent")))
@@ -51,13 +52,20 @@ def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def write_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the logged scores as Parquet and as CSV, and return what readers of each get."""
+def write_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the logged scores as Parquet and as CSV, and return what readers of each get.
+
+    Readers find them as ``scores_parquet`` and ``scores_csv`` in ``database``, by default the
+    current one. Another run replaces the rows of both tables.
+    """
     folder = output_folder(spark, output_dir, "write_results")
+    results = Destination(folder, database or spark.catalog.currentDatabase())
     logged = read_table(spark, data_dir, "trial_scores")
     scores = logged.select("study_id", "rep", "model", finite_or_null("mse").alias("mse"))
-    parquet = publish(scores, f"{folder}/scores_parquet")
-    csv = publish_csv(scores, f"{folder}/scores_csv")
+    parquet = results.publish(scores, "scores_parquet")
+    csv = results.publish(scores, "scores_csv", "csv")
     return parquet.select(F.lit("parquet").alias("file_format"), "*").unionByName(
         csv.select(F.lit("csv").alias("file_format"), "*")
     )

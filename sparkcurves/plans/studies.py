@@ -17,16 +17,11 @@ from sparkcurves.operators.local import LocalModel, Method
 from sparkcurves.operators.observations import to_observations
 from sparkcurves.operators.resampling import SEED
 from sparkcurves.operators.study import MODELS, Settings, Study, TunedModels
-from sparkcurves.sources.csv_exports import read_complete_rows
-from sparkcurves.sources.fallback import Source, load_either
+from sparkcurves.sources.catalog import Destination
+from sparkcurves.sources.fallback import Loaded, Source, load_either
 from sparkcurves.sources.keyed_table import KeyedTable
 from sparkcurves.sources.publishing import publish, read_published
-from sparkcurves.sources.tables import (
-    car_observations,
-    read_exported_cars,
-    request_points,
-    table_path,
-)
+from sparkcurves.sources.tables import car_observations, read_exports, request_points, table_path
 from sparkcurves.workspace import concurrently, materialize, output_folder, unused_folder
 
 log = logging.getLogger(__name__)
@@ -57,13 +52,22 @@ def _first_repetition(report: DataFrame) -> DataFrame:
     return report.where("rep = 0").drop("rep")
 
 
-def _publish_reports(study: Study, folder: str) -> dict[str, DataFrame]:
+def _report_load(loaded: Loaded[Study], results: Destination) -> None:
+    """Publish and log how many rows came from which source, and why not from the primary."""
+    kind, _, message = loaded.outage or (None, None, None)
+    origin = {"loaded_from": loaded.source, "primary_outage": kind, "primary_error": message}
+    labels = {name: F.lit(value).cast("string") for name, value in origin.items()}
+    sizes = results.publish(_first_repetition(loaded.result.sizes()).withColumns(labels), "sizes")
+    log.info("Loaded %d rows, %d to train and %d to test, from the %s source", *sizes.first()[:4])
+
+
+def _publish_reports(study: Study, results: Destination) -> dict[str, DataFrame]:
     """Publish a study's tables and models side by side, and return the stored tables by name."""
     leaderboard = study.leaderboard()
 
     def store_and_draw_models() -> DataFrame:
-        models = study.models(reps=[0]).save(f"{folder}/models")
-        publish(_first_repetition(models.settings()), f"{folder}/chosen_settings")
+        models = study.models(reps=[0]).save(f"{results.folder}/models")
+        results.publish(_first_repetition(models.settings()), "chosen_settings")
         return _first_repetition(study.curves(models))
 
     reports = {
@@ -78,7 +82,7 @@ def _publish_reports(study: Study, folder: str) -> dict[str, DataFrame]:
     }
 
     def write(name: str) -> DataFrame:
-        return publish(reports[name](), f"{folder}/{name}")
+        return results.publish(reports[name](), name)
 
     stored = concurrently(leaderboard.sparkSession, *[partial(write, name) for name in reports])
     return dict(zip(reports, stored))
@@ -97,24 +101,28 @@ def run_study(
     schema: StructType | str | None = None,
     redelivered: bool = False,
     local_method: Method = "exact",
+    database: str | None = None,
 ) -> DataFrame:
     """Run the whole study on any numeric pair of columns, and publish every table it makes.
 
     Args:
         spark: The session.
-        source: A Parquet table.
+        source: The name of a table or view in the catalog, or the path of a Parquet table.
         predictor: The column to predict from. Rows where it is not finite are left out.
         response: The column to predict, treated likewise.
         seed: The seed of the first repetition; each further one adds 1.
         repetitions: How often to split, tune and score. The tuning scores, holdout scores, curves
             and models that are published are those of the first repetition.
         output_dir: The folder for the tables; by default a new one in the shared folder.
-        fallback: The CSV exports to use if the source cannot be read.
+        fallback: What to use if the source is unknown, missing or corrupt, and in no other case: a
+            table by its name or path, or CSV exports. Its rows that miss any field are left out.
+            The table ``sizes`` says which source was used, and what was wrong with the first.
         row_id: A column that tells the rows apart, on which splits and folds depend.
-        schema: The columns of the exports, which have headers and '?' for a missing value; by
-            default they are exports of cars. Their rows that miss any field are left out.
+        schema: The columns of CSV exports, which have headers and '?' for a missing value; by
+            default they are exports of cars.
         redelivered: Whether a row may occur again under the same id. It then counts once.
         local_method: 'exact', or 'approximate' for a predictor with very many distinct values.
+        database: A database in which the score, curve and summary tables are also given names.
 
     Returns:
         One row per ``stage`` and ``candidate``, with its ``mse`` and whether it ``is_best``.
@@ -126,7 +134,7 @@ def run_study(
     """
     if repetitions < 1:
         raise ValueError(f"a study needs at least one repetition, not {repetitions}")
-    folder = output_folder(spark, output_dir, "model_study")
+    results = Destination(output_folder(spark, output_dir, "model_study"), database)
     settings = Settings(seed=seed, local_method=local_method)
 
     def begin(rows: DataFrame, loaded_from: Source) -> Study:
@@ -138,13 +146,9 @@ def run_study(
             observations = materialize(observations)
         return Study(observations, range(repetitions), settings)
 
-    read_exports = partial(read_complete_rows, schema=schema) if schema else read_exported_cars
-    study, loaded_from = load_either(spark, source, fallback, read_exports, begin)
-    sizes = _first_repetition(study.sizes()).withColumn("loaded_from", F.lit(loaded_from))
-    sizes = publish(sizes, f"{folder}/sizes").first()
-    log.info("Loaded %d rows, %d to train and %d to test, from the %s source", *sizes)
-
-    tables = _publish_reports(study, folder)
+    loaded = load_either(spark, source, fallback, partial(read_exports, schema=schema), begin)
+    _report_load(loaded, results)
+    tables = _publish_reports(loaded.result, results)
     stages = [
         tables[table].select(
             F.lit(stage).alias("stage"),

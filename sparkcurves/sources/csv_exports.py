@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from sparkcurves.sources.catalog import STRICT_READING
+
 MISSING = "?"
 
 # The patterns never backtrack, so a line of any length is matched in one sweep.
@@ -111,4 +113,4 @@ def read_complete_rows(spark: SparkSession, location: str, schema: StructType |
     This is Spark's own reader, which also takes timestamps, exponents and NaN.
     """
     options = {"header": True, "nullValue": MISSING, "escape": '"', "mode": "DROPMALFORMED"}
-    return spark.read.csv(location, schema, **options).dropna()
+    return spark.read.options(**STRICT_READING).csv(location, schema, **options).dropna()

@@ -1,14 +1,21 @@
-"""Reading from a second source when the first one fails."""
+"""Reading from a second source when the first one cannot be read, and for no other reason."""
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import Literal, NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkcurves.errors import SourceError
+from sparkcurves.sources.catalog import read_source
+from sparkcurves.sources.outages import (
+    SPARK_FAILURES,
+    Outage,
+    UnreadableSourceError,
+    diagnose,
+    reading,
+)
 
 log = logging.getLogger(__name__)
 
@@ -16,15 +23,16 @@ Source = Literal["primary", "fallback"]
 
 
 class Loaded[Result](NamedTuple):
-    """What was made of a source's rows, and which source that was."""
+    """What was made of a source's rows, which source that was, and the primary's outage if any."""
 
     result: Result
     source: Source
+    outage: Outage | None = None
 
 
-def _checked(rows: DataFrame, source: Source) -> DataFrame:
-    """The rows, after one pass over the primary's that finds any damage while it can be avoided."""
-    if source == "primary":
+def scanned(rows: DataFrame) -> DataFrame:
+    """The rows, after one pass over them that finds any damage while it can still be avoided."""
+    with reading():
         rows.write.format("noop").mode("append").save()
     return rows
 
@@ -33,24 +41,51 @@ def load_either[Result](
     spark: SparkSession,
     primary: str,
     fallback: str | None,
-    read_fallback: Callable[[SparkSession, str], DataFrame],
-    consume: Callable[[DataFrame, Source], Result] = _checked,
+    read_fallback: Callable[[SparkSession, str], DataFrame] = read_source,
+    consume: Callable[[DataFrame, Source], Result] = lambda rows, source: scanned(rows),
 ) -> Loaded[Result]:
-    """Let ``consume`` read the primary Parquet table, or the fallback if that fails in any way.
+    """Let ``consume`` read the primary, or the fallback if the primary cannot be read.
 
-    A damaged file shows only when it is read, so ``consume`` should make a full pass. It starts
-    afresh on the fallback, and no result mixes the two sources.
+    That is the case if it is unknown to the catalog, missing, unreachable or corrupt. Any other
+    failure, such as a full disk, a lost cluster or damage to another table, is raised as it is.
+
+    Args:
+        spark: The session.
+        primary: A table's name or a Parquet path, as for ``read_source``.
+        fallback: The second source, which is not touched while the primary works.
+        read_fallback: Opens the second source.
+        consume: Makes the result from a source's rows. Damage shows only when a file is read, so it
+            should make a full pass. It starts afresh on the fallback, and never mixes the sources.
 
     Raises:
         SourceError: Neither source can be read.
     """
     try:
-        return Loaded(consume(spark.read.parquet(primary), "primary"), "primary")
-    except (PySparkException, Py4JJavaError) as failure:
+        return Loaded(_load(partial(read_source, spark, primary), consume, "primary"), "primary")
+    except UnreadableSourceError as error:
+        outage = error.outage
         if fallback is None:
-            raise SourceError(f"cannot read {primary}, and there is no fallback") from failure
-        log.warning("Cannot read %s; falling back to %s", primary, fallback)
+            raise SourceError(f"cannot read {primary}, which has no fallback ({outage})") from error
+    log.warning("Cannot read %s (%s); falling back to %s", primary, outage, fallback)
+    try:
+        result = _load(partial(read_fallback, spark, fallback), consume, "fallback")
+    except UnreadableSourceError as error:
+        both = f"{primary} ({outage}) nor {fallback} ({error.outage})"
+        raise SourceError(f"can read neither {both}") from error
+    return Loaded(result, "fallback", outage)
+
+
+def _load[Result](
+    open_rows: Callable[[], DataFrame],
+    consume: Callable[[DataFrame, Source], Result],
+    source: Source,
+) -> Result:
+    with reading():
+        rows = open_rows()
     try:
-        return Loaded(consume(read_fallback(spark, fallback), "fallback"), "fallback")
-    except (PySparkException, Py4JJavaError) as failure:
-        raise SourceError(f"can read neither {primary} nor {fallback}") from failure
+        return consume(rows, source)
+    except SPARK_FAILURES as failure:
+        # The consumer reads other files too. The source is at fault only if it fails on its own.
+        if diagnose(failure):
+            scanned(rows)
+        raise

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from sparkcurves.operators.observations import to_observations
-from sparkcurves.sources.csv_exports import CsvFormat, read_lines
-from sparkcurves.sources.fallback import Loaded, load_either
+from sparkcurves.operators.observations import is_complete, to_observations
+from sparkcurves.sources.catalog import STRICT_READING, is_table_name, read_source
+from sparkcurves.sources.csv_exports import CsvFormat, read_complete_rows, read_lines
+from sparkcurves.sources.fallback import Loaded, Source, load_either, scanned
 
 # The fields of a CSV export of cars.
 CAR_EXPORT = CsvFormat(
@@ -22,7 +24,6 @@ CAR_EXPORT = CsvFormat(
         "model_name": "string",
     }
 )
-LINES_SCHEMA = "line_id bigint, file_name string, raw_line string"
 
 _COPIES_PER_RUN = 10_000
 
@@ -57,17 +58,15 @@ def request_points(spark: SparkSession, data_dir: str, keep: Sequence[str] = ())
 
 
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Numbered export lines, from a Parquet table of lines or from a folder of CSV files.
+    """The numbered lines of a folder of CSV files.
 
-    Files carry no line ids. A line's id is then a hash of its text and of its number among the
-    lines with that text, so it does not depend on how the lines are spread over files.
+    A line's id is a hash of its text and of its number among the lines with that text, so it does
+    not depend on how the lines are spread over files.
     """
-    if location.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES_SCHEMA).parquet(location)
     # The copies of a line are numbered in runs, which a very frequent line has in many tasks.
     last = f"least(first + {_COPIES_PER_RUN - 1}, count)"
     return (
-        read_lines(spark.read, location)
+        read_lines(spark.read.options(**STRICT_READING), location)
         .groupBy("raw_line")
         .count()
         .selectExpr("*", f"explode(sequence(1L, count, {_COPIES_PER_RUN}L)) AS first")
@@ -77,12 +76,33 @@ def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def read_exported_cars(spark: SparkSession, location: str) -> DataFrame:
-    """The complete records of the exports, with the line's id standing in for ``car_id``."""
-    records = CAR_EXPORT.records(read_export_lines(spark, location), ["line_id"], complete=True)
+def read_exports(
+    spark: SparkSession, source: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """The records of a fallback source that miss no field.
+
+    The source is a table, given by its name or by a path that ends in ``.parquet``, or else CSV
+    files with the given ``schema``, by default that of exported cars. A table holds either records,
+    or the ``line_id`` and ``raw_line`` of exported cars. A line's id stands in for ``car_id``.
+    """
+    if is_table_name(spark, source) or source.rstrip("/").endswith(".parquet"):
+        rows = read_source(spark, source)
+    elif schema:
+        return read_complete_rows(spark, source, schema)
+    else:
+        rows = read_export_lines(spark, source)
+    if not {"line_id", "raw_line"} <= set(rows.columns):
+        return rows.where(is_complete(rows))
+    records = CAR_EXPORT.records(rows, ["line_id"], complete=True)
     return records.withColumnRenamed("line_id", "car_id")
 
 
-def load_cars(spark: SparkSession, primary: str, fallback: str | None = None) -> Loaded[DataFrame]:
-    """The primary Parquet table if all of it can be read, and otherwise the exported cars."""
-    return load_either(spark, primary, fallback, read_exported_cars)
+def load_cars(
+    spark: SparkSession, primary: str, fallback: str | None = None, columns: Sequence[str] = ("*",)
+) -> Loaded[DataFrame]:
+    """The ``columns`` of the primary table if all of them can be read, or else of the exports."""
+
+    def consume(rows: DataFrame, source: Source) -> DataFrame:
+        return scanned(rows.select(*columns)) if source == "primary" else rows.select(*columns)
+
+    return load_either(spark, primary, fallback, read_exports, consume)

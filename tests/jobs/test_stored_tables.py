@@ -57,9 +57,13 @@ def test_revisions_may_arrive_in_any_order_and_again(spark, tmp_path):
 
 
 def test_publishing_again_replaces_the_output(spark, data_dir, table, tmp_path):
-    loading.write_results(spark, data_dir, str(tmp_path))
-    again = loading.write_results(spark, data_dir, str(tmp_path))
+    (earlier := tmp_path / "earlier").mkdir()
+    odd_tables.write(earlier, trial_scores=odd_tables.build()["trial_scores"][:9])
+    for tables in (str(earlier), data_dir, data_dir):
+        again = loading.write_results(spark, tables, str(tmp_path), "logged")
     assert again.count() == 2 * len(table("trial_scores"))
+    for name in ("logged.scores_parquet", "logged.scores_csv"):
+        assert spark.newSession().table(name).count() == len(table("trial_scores"))
     headers = {part.read_text().partition("\n")[0] for part in tmp_path.glob("scores_csv/*/*.csv")}
     assert headers == {"study_id,rep,model,mse"}
 
@@ -93,7 +97,7 @@ def test_corrupt_primary_falls_back_to_a_folder_of_exports(spark, tmp_path):
     complete, incomplete = "20,4,100,90,2500,15,2010,1,a", "?,4,100,90,2500,15,2010,1,b"
     lines = [odd_tables.HEADER, complete, complete, incomplete]
     (tmp_path / "exports" / "cars.csv").write_bytes("\r\n".join(lines).encode())
-    rows, source = load_cars(spark, str(tmp_path / "cars.parquet"), str(tmp_path / "exports"))
+    rows, source, _ = load_cars(spark, str(tmp_path / "cars.parquet"), str(tmp_path / "exports"))
     assert source == "fallback"
     assert fetch(rows).model_name.tolist() == ["a", "a"] and fetch(rows).car_id.is_unique
 
@@ -132,7 +136,9 @@ def test_one_corrupt_part_is_enough_for_the_fallback(spark, data_dir, table, tmp
     assert load_cars(spark, str(primary), exports).source == "fallback"
     options = {"repetitions": 1, "output_dir": str(tmp_path), "fallback": exports}
     studies.run_study(spark, str(primary), **options)
-    assert pd.read_parquet(tmp_path / "sizes").loaded_from.tolist() == ["fallback"]
+    sizes = pd.read_parquet(tmp_path / "sizes").iloc[0]
+    assert (sizes.loaded_from, sizes.primary_outage) == ("fallback", "corrupt")
+    assert "part-1.parquet" in sizes.primary_error
 
 
 def test_ids_of_exported_cars_ignore_how_lines_are_spread_over_files(spark, tmp_path):

@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from sparkcurves.errors import ColumnError, NotEnoughDataError
 from sparkcurves.operators.study import Study, TunedModels
@@ -99,7 +100,7 @@ def test_a_study_falls_back_to_exports_of_any_schema(spark, tmp_path):
 
 
 def test_study_falls_back_to_the_exports(spark, data_dir, tmp_path):
-    records, _ = load_cars(spark, str(tmp_path / "absent"), table_path(data_dir, "car_csv_lines"))
+    records, *_ = load_cars(spark, str(tmp_path / "absent"), table_path(data_dir, "car_csv_lines"))
     cars = brute.usable(fetch(records), "car_id", "horsepower", "mpg")
     expected = stage_table([brute.Repetition(cars, 26 + rep) for rep in range(10)])
     result = studies.model_study_from_csv(spark, data_dir, str(tmp_path))
@@ -107,6 +108,31 @@ def test_study_falls_back_to_the_exports(spark, data_dir, tmp_path):
     assert pd.read_parquet(tmp_path / "sizes").loaded_from.tolist() == ["fallback"]
 
 
+def test_a_study_reads_and_publishes_tables_by_name(spark, cars, runs, tmp_path):
+    records = cars[["car_id", "horsepower", "mpg"]].assign(note="complete")
+    incomplete = records[:5].assign(car_id=-99, note=None)
+    spark.createDataFrame(pd.concat([records, incomplete])).write.saveAsTable("spare_cars")
+    options = {"repetitions": 1, "output_dir": str(tmp_path), "database": "named_study"}
+    result = studies.run_study(spark, "fleet.cars", fallback="spare_cars", **options)
+    assert_rows(result, stage_table(runs[:1]), ["stage", "candidate"], **TOLERANCE)
+    assert_rows(spark.table("named_study.knot_scores"), runs[0].knots, "k")
+    sizes = spark.table("named_study.sizes").select("n_rows", "loaded_from", "primary_outage")
+    assert sizes.collect() == [(len(cars), "fallback", "unknown")]
+
+
+def test_a_failure_of_the_study_itself_never_changes_its_source(spark, data_dir, monkeypatch):
+    attempts = []
+
+    def failing(observations, *settings):
+        attempts.append(observations)
+        observations.selectExpr("raise_error('a full disk, made up for the test')").collect()
+
+    monkeypatch.setattr(studies, "Study", failing)
+    with pytest.raises(PySparkException, match="a full disk"):
+        studies.model_study(spark, data_dir)
+    assert len(attempts) == 1
+
+
 @pytest.mark.parametrize(("predictor", "message"), [("torque", "no column"), ("maker", "numeric")])
 def test_study_checks_its_columns(spark, data_dir, predictor, message):
     with pytest.raises(ColumnError, match=message):
