@@ -5,8 +5,7 @@ two neighbouring joints as ``[left joint | right joint | right-hand side]``. Eli
 between two links leaves one link of the same shape, so any stretch of a chain condenses to a single
 link. That is what lets separate tasks share one exact solve.
 
-An *estimate* holds the values of a link's two joints in its last column, after their covariance
-matrix where that was asked for.
+An *estimate* holds the values of a link's two joints, as a column.
 """
 
 import numpy as np
@@ -22,7 +21,7 @@ def triangulate(equations: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.take_along_axis(equations, order[..., None], axis=-2), mode="r")
 
 
-def _back_substitute(upper: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+def back_substitute(upper: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     """Solve upper triangular systems. A singular one gives NaN and leaves the others alone."""
     solved = right_side + np.zeros_like(upper[..., :1])
     for row in reversed(range(upper.shape[-2])):
@@ -31,20 +30,19 @@ def _back_substitute(upper: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     return solved
 
 
-def _halve(factor: np.ndarray, estimate: np.ndarray) -> list[np.ndarray]:
-    """Recover an eliminated joint from its equations: the estimates of the links on both sides."""
+def side_by_side(links: np.ndarray) -> np.ndarray:
+    """Each pair of links as one system in the shared, the left and the right joint."""
+    upper, lower = np.zeros((2, len(links) // 2, *links.shape[1:-1], 3 * JOINT + 1))
+    upper[..., np.r_[JOINT : 2 * JOINT, :JOINT, -1]] = links[0::2]
+    lower[..., np.r_[:JOINT, 2 * JOINT : 3 * JOINT, -1]] = links[1::2]
+    return np.concatenate([upper, lower], axis=-2)
 
-    def with_middle(outer: np.ndarray, right_side: np.ndarray | float) -> np.ndarray:
-        middle = _back_substitute(factor, right_side - factor[..., JOINT:-1] @ outer)
-        return np.concatenate([outer[..., :JOINT, :], middle, outer[..., JOINT:, :]], axis=-2)
 
-    sides = slice(None, 2 * JOINT), slice(JOINT, None)
-    values = with_middle(estimate[..., -1:], factor[..., -1:])
-    if estimate.shape[-1] == 1:
-        return [values[..., side, :] for side in sides]
-    own = with_middle(np.zeros_like(estimate[..., :JOINT]), np.eye(JOINT))
-    covariance = with_middle(with_middle(estimate[..., :-1], 0.0).mT, 0.0) + own @ own.mT
-    return [np.concatenate([covariance[..., s, s], values[..., s, :]], axis=-1) for s in sides]
+def _halve(factor: np.ndarray, estimate: np.ndarray) -> list[np.ndarray]:
+    """Recover an eliminated joint from its equations: the estimates of the links on both sides."""
+    middle = back_substitute(factor, factor[..., -1:] - factor[..., JOINT:-1] @ estimate)
+    values = np.concatenate([estimate[..., :JOINT, :], middle, estimate[..., JOINT:, :]], axis=-2)
+    return [values[..., : 2 * JOINT, :], values[..., JOINT:, :]]
 
 
 class Chain:
@@ -54,24 +52,15 @@ class Chain:
         self._levels = []
         while len(links) > 1:
             paired = len(links) // 2 * 2
-            before, after = links[0:paired:2], links[1:paired:2]
-            # Columns: the shared joint, the left joint, the right joint, the right-hand side.
-            upper, lower = np.zeros((2, *before.shape[:-1], 3 * JOINT + 1))
-            upper[..., np.r_[JOINT : 2 * JOINT, :JOINT, -1]] = before
-            lower[..., np.r_[:JOINT, 2 * JOINT : 3 * JOINT, -1]] = after
-            factor = triangulate(np.concatenate([upper, lower], axis=-2))
+            factor = triangulate(side_by_side(links[:paired]))
             self._levels.append(factor[..., :JOINT, :])
             links = np.concatenate([factor[..., JOINT : 3 * JOINT, JOINT:], links[paired:]])
         self.link = links[0]
 
-    def free_ends(self, with_covariance: bool) -> np.ndarray:
+    def free_ends(self) -> np.ndarray:
         """The estimate of the two outer joints, for a chain that nothing else is attached to."""
         factor = triangulate(self.link)
-        values = _back_substitute(factor, factor[..., -1:])
-        if not with_covariance:
-            return values
-        inverse = _back_substitute(factor, np.eye(2 * JOINT))
-        return np.concatenate([inverse @ inverse.mT, values], axis=-1)
+        return back_substitute(factor, factor[..., -1:])
 
     def estimates(self, ends: np.ndarray) -> np.ndarray:
         """Every link's estimate, given that of the two outer joints."""

@@ -1,4 +1,4 @@
-"""The equations of a cubic smoothing spline over one block of points, and the penalty search."""
+"""The equations of a cubic smoothing spline over one block of points."""
 
 import math
 from dataclasses import dataclass
@@ -8,19 +8,12 @@ import numpy as np
 
 from sparkcurves.numerics import bspline
 from sparkcurves.numerics.chain import JOINT, LINK_SHAPE, Chain, triangulate
+from sparkcurves.numerics.digests import Digest
 from sparkcurves.numerics.normal_equations import piece_equations
+from sparkcurves.numerics.penalty_search import Search
 
 # Neighbouring points that a block needs on each side to see the same knots as the whole curve.
 HALO_BEFORE, HALO_AFTER = JOINT, 2 * JOINT
-# Each search pass tries this many penalties and narrows the search to the gap between two.
-TRIALS, SEARCH_PASSES = 9, 4
-
-
-class Solution(NamedTuple):
-    """For each penalty tried: a block's pieces, and its share of the rule's statistic."""
-
-    coefficients: np.ndarray
-    reached: np.ndarray
 
 
 class Segment(NamedTuple):
@@ -43,29 +36,30 @@ class Rule:
         """How many points at each end carry no knot."""
         return 2 if self.roughness == "jumps" else 1
 
-    @property
-    def search_passes(self) -> int:
-        """How often penalties are tried before the right one is known."""
-        return SEARCH_PASSES if self.statistic else 0
+    def begin(self, goal: float, size: int, width: float, weight: float, cubic: float) -> Search:
+        """The search for a curve of ``size`` points, whose ``cubic`` polynomial has that error.
 
-    def first_trials(self, goal: float, width: float, weight: float) -> np.ndarray:
-        """Log penalties from interpolation to a polynomial, ordered so that the statistic rises."""
+        It starts from the penalty that would be right for white noise at evenly spaced points.
+        """
         if self.statistic is None:
-            return np.log([goal])
-        power = 6 if self.roughness == "jumps" else 3
-        trials = power * np.log(width) + np.linspace(-30 * power, 2 * np.log(weight) + 10, TRIALS)
-        return trials if self.statistic == "rss" else trials[::-1]
-
+            return Search.settled(np.log(goal))
+        if self.statistic == "rss":
+            power, ceiling = 6, cubic
+            guess = -6 * np.log(size) - 8 * np.log(np.pi * (1 - goal / ceiling))
+        else:
+            # What rises with the penalty is the number of degrees of freedom given up.
+            guess = np.log(weight / 64) - 4 * np.log(goal - 1)
+            power, goal, ceiling = 3, size - goal, size - 2
+        unit = power * np.log(width)
+        limits = unit - 30 * power, unit + 2 * np.log(weight) + 10
+        return Search.begin(unit + guess, *limits, goal, ceiling)
 
-def next_trials(trials: np.ndarray, reached: np.ndarray, goal: float, last: bool) -> np.ndarray:
-    """Narrow the search to where the statistic meets its goal; the last pass names that spot."""
-    if last:
-        steps, fine = np.linspace(-1, 1, len(trials)), np.linspace(-1, 1, 8193)
-        curve = np.polyval(np.polyfit(steps, reached - goal, len(trials) - 1), fine)
-        return np.interp([np.interp(0.0, curve, fine)], steps, trials)
-    met = np.flatnonzero(~(reached < goal))
-    upper = max(met[0], 1) if len(met) else len(trials) - 1
-    return np.linspace(trials[upper - 1], trials[upper], len(trials))
+    def advance(self, search: Search, curve: Digest) -> Search:
+        """The search after its penalty was tried, and gave that digest of the whole curve."""
+        rss, rss_slope, df, df_slope = curve.measures()
+        if self.statistic == "rss":
+            return search.advanced(rss, rss_slope)
+        return search.advanced(np.maximum(search.ceiling + 2 - df, 0), -df_slope)
 
 
 def _roughness_rows(rule: Rule, form: np.ndarray, widths: np.ndarray) -> np.ndarray:
@@ -87,10 +81,10 @@ def _into_links(first: np.ndarray, rows: np.ndarray, target: np.ndarray, links:
     """File equations, sorted by the ``first`` unknown that each touches, under their links."""
     link = np.minimum(first // JOINT, links - 1)
     slot = np.arange(len(link)) - np.searchsorted(link, link)
-    filed = np.zeros((links, 1, slot.max(initial=-1) + 1, LINK_SHAPE[1]))
+    filed = np.zeros((links, slot.max(initial=-1) + 1, LINK_SHAPE[1]))
     columns = (first - JOINT * link)[:, None] + np.arange(rows.shape[1])
-    filed[link[:, None], 0, slot[:, None], columns] = rows
-    filed[link, 0, slot, -1] = target
+    filed[link[:, None], slot[:, None], columns] = rows
+    filed[link, slot, -1] = target
     return filed
 
 
@@ -140,35 +134,29 @@ class Block:
         self._is_first, self._is_last = start == 0, stop == pieces
         self._data, self._rough, self._pins = data[own_links], rough[own_links], pins[own_links]
 
-    def chain(self, log_penalties: np.ndarray) -> Chain:
-        """The block's equations for each penalty."""
-        rough = self._rough * np.exp(log_penalties / 2)[:, None, None]
-        fixed = np.concatenate([self._data, self._pins], axis=2).repeat(len(log_penalties), axis=1)
-        rows = np.concatenate([fixed, rough, np.zeros_like(rough[:, :, :1])], axis=2)
-        return Chain(triangulate(rows)[:, :, : LINK_SHAPE[0]])
-
-    def solve(self, log_penalties: np.ndarray, ends: np.ndarray | None = None) -> Solution:
-        """Fit the block for each penalty, given what the rest of the curve says about its ends."""
-        chain, wants_df = self.chain(log_penalties), self._rule.statistic == "df"
-        ends = chain.free_ends(wants_df) if ends is None else ends
-        estimates = chain.estimates(ends.reshape(*chain.link.shape[:-1], -1))
-        design, target = self._data[..., :-1], self._data[..., -1]
-        projected = design @ estimates
-        if wants_df:
-            reached = (projected[..., :-1] * design).sum(axis=(0, 2, 3))
-        else:
-            reached = ((projected[..., -1] - target) ** 2).sum(axis=(0, 2))
-        joints = np.concatenate([estimates[:, :, :JOINT, -1], estimates[-1:, :, JOINT:, -1]])
-        weights = joints.swapaxes(0, 1).reshape(len(log_penalties), -1)[:, : len(self._form) + 3]
-        return Solution(bspline.combine(self._form, weights), reached)
-
-    def segment(self, log_penalty: np.ndarray, ends: np.ndarray | None = None) -> Segment:
-        """The block's finished pieces. Straight continuations are pieces without width."""
-        breaks, pieces = self._breaks, self.solve(log_penalty, ends).coefficients[0]
+    def links(self, log_penalty: float) -> np.ndarray:
+        """The block's equations under a penalty."""
+        rough = self._rough * np.exp(log_penalty / 2)
+        rows = np.concatenate([self._data, self._pins, rough, np.zeros_like(rough[:, :1])], axis=1)
+        return triangulate(rows)[:, : LINK_SHAPE[0]]
+
+    def digest(self, log_penalty: float) -> Digest:
+        """Try a penalty."""
+        return Digest.of_links(self.links(log_penalty), self._data).joined()
+
+    def segment(self, log_penalty: float, ends: np.ndarray | None = None) -> Segment:
+        """The finished pieces, given what the rest of the curve says about the block's ``ends``.
+
+        Straight continuations are pieces without width.
+        """
+        chain = Chain(self.links(log_penalty))
+        values = chain.estimates(chain.free_ends() if ends is None else ends[:, None])[..., 0]
+        weights = np.r_[values[:, :JOINT].ravel(), values[-1, JOINT:]][: len(self._form) + 3]
+        breaks, pieces = self._breaks, bspline.combine(self._form, weights)
         if self._rule.roughness == "curvature" and self._is_first:
             breaks, pieces = np.r_[breaks[0], breaks], np.vstack([[*pieces[0, :2], 0, 0], pieces])
         if self._rule.roughness == "curvature" and self._is_last:
             last, width = np.polynomial.Polynomial(pieces[-1]), breaks[-1] - breaks[-2]
             tangent = [last(width), last.deriv()(width), 0, 0]
             breaks, pieces = np.r_[breaks, breaks[-1]], np.vstack([pieces, tangent])
-        return Segment(breaks, pieces.tolist(), float(np.exp(log_penalty[0])))
+        return Segment(breaks, pieces.tolist(), float(np.exp(log_penalty)))

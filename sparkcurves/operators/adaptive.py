@@ -18,7 +18,12 @@ from sparkcurves.numerics.smoother import Rule
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.joins import for_each, join_groups, lookup
 from sparkcurves.operators.least_squares import summands
-from sparkcurves.operators.long_splines import as_curve_table, fit_in_blocks, gather_points
+from sparkcurves.operators.long_splines import (
+    GROUP_FIGURES,
+    as_curve_table,
+    fit_in_blocks,
+    gather_points,
+)
 from sparkcurves.operators.observations import as_single_cells
 from sparkcurves.operators.ordering import with_position
 from sparkcurves.operators.smoothing import MIN_BUDGET_POINTS
@@ -115,8 +120,8 @@ def _search_pass(
     breaks = chosen.select(*keys, "used_up", F.explode("breaks").alias("point"))
     breaks = materialize(breaks.withColumn("x", F.get("point", 0)))
 
-    unpenalised = searches.withColumns(dict.fromkeys(["goal", "width", "weight"], F.lit(1.0)))
-    segments = fit_in_blocks(breaks, unpenalised, keys, _LEAST_SQUARES)
+    figures = dict.fromkeys(GROUP_FIGURES, F.lit(1.0)) | {"size": F.col("intervals") + 1}
+    segments = fit_in_blocks(breaks, searches.withColumns(figures), keys, _LEAST_SQUARES)
     segments = lookup(segments, searches.select(*keys, "mean_y"), keys, traffic=breaks)
     uncentred = F.expr("transform(coefficients, c -> array(c[0] + mean_y, c[1], c[2], c[3]))")
     table = materialize(as_curve_table(segments.withColumn("coefficients", uncentred), keys))

@@ -1,8 +1,11 @@
 """The exact smoothing spline of a group that has too many distinct x for one task.
 
 The group is cut into blocks by rank. Each block condenses to a few equations about its two ends,
-these are solved in a tree of bundles, and each block then finishes on its own. The search for a
-penalty repeats that a fixed number of times, for all groups and several penalties at once.
+these are solved in a tree of bundles, and each block then finishes on its own.
+
+Trying a penalty needs only the way up that tree (see ``numerics.digests``), so during the search
+the blocks stay where they are stored. All groups search at once, and each leaves when it has
+settled.
 """
 
 import math
@@ -13,13 +16,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkcurves.functions.numeric import array_sum
 from sparkcurves.numerics.chain import LINK_SHAPE, Chain
-from sparkcurves.numerics.smoother import HALO_AFTER, HALO_BEFORE, TRIALS, Block, Rule, next_trials
-from sparkcurves.operators.joins import join_groups, lookup
+from sparkcurves.numerics.digests import Digest
+from sparkcurves.numerics.penalty_search import Search
+from sparkcurves.numerics.smoother import HALO_AFTER, HALO_BEFORE, Block, Rule
+from sparkcurves.operators.joins import join_groups, lookup, row_bytes
 from sparkcurves.operators.ordering import with_position
 from sparkcurves.operators.tasks import solve_rows
-from sparkcurves.workspace import materialize, spread
+from sparkcurves.workspace import materialize, spread, totals
 
 # The most points, and the most condensed blocks, that one solve takes on.
 BLOCK_POINTS = 1024
@@ -27,9 +31,13 @@ BUNDLE_LINKS = 1024
 
 SEGMENT_COLUMNS = "breaks array<double>, coefficients array<array<double>>, penalty double"
 
-_SEARCH_COLUMNS = "trials array<double>, goal double"
+# What ``Rule.begin`` needs to know of a group.
+GROUP_FIGURES = ("goal", "size", "width", "weight", "cubic_rss")
+
+_SEARCH_COLUMNS = "log_penalty double, is_settled boolean, search array<double>"
+_SEARCH_BYTES = 128
 _LINK_COLUMN = "link array<double>"
-_BLOCK_INPUTS = ("points", "owned", "trials")
+_BLOCK_INPUTS = ("points", "owned", "log_penalty")
 
 
 def gather_points(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -41,10 +49,10 @@ def gather_points(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = (
     return spread(rows, *keys).groupBy(*keys, *carry).agg(points.alias("points"))
 
 
-def as_curve_table(segments: DataFrame, by: Sequence[str]) -> DataFrame:
+def as_curve_table(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Segments that have their group's ``mean_y``, as the table of ``Curves``."""
     return segments.selectExpr(
-        *by,
+        *keys,
         "3 AS degree",
         "breaks[0] AS lo",
         "element_at(breaks, -1) AS hi",
@@ -74,58 +82,77 @@ def _block(rule: Rule, points: np.ndarray, owned: np.ndarray) -> Block:
     return build(rule, points, slice(*owned))
 
 
-def _condense_block(rule: Rule, points: np.ndarray, owned: np.ndarray, trials: np.ndarray) -> tuple:
-    return (_block(rule, points, owned).chain(trials).link.ravel(),)
+def _digest_block(rule: Rule, points: np.ndarray, owned: np.ndarray, log_penalty: float) -> tuple:
+    return (_block(rule, points, owned).digest(log_penalty).flat(),)
 
 
-def _measure_block(rule: Rule, points: np.ndarray, owned: np.ndarray, *known: np.ndarray) -> tuple:
-    return (_block(rule, points, owned).solve(*known).reached,)
+def _condense_block(rule: Rule, points: np.ndarray, owned: np.ndarray, log_penalty: float) -> tuple:
+    return (Chain(_block(rule, points, owned).links(log_penalty)).link.ravel(),)
 
 
 def _finish_block(rule: Rule, points: np.ndarray, owned: np.ndarray, *known: np.ndarray) -> tuple:
     return _block(rule, points, owned).segment(*known)
 
 
-def _chain(links: np.ndarray) -> Chain:
-    return Chain(links.reshape(len(links), -1, *LINK_SHAPE))
+def _digest_bundle(digests: np.ndarray) -> tuple:
+    return (Digest.from_rows(digests).joined().flat(),)
 
 
 def _condense_bundle(links: np.ndarray) -> tuple:
-    return (_chain(links).link.ravel(),)
+    return (Chain(links.reshape(-1, *LINK_SHAPE)).link.ravel(),)
 
 
-def _expand_bundle(rule: Rule, links: np.ndarray, ends: np.ndarray | None = None) -> tuple:
-    chain = _chain(links)
-    if ends is None:
-        ends = chain.free_ends(with_covariance=rule.statistic == "df")
-    estimates = chain.estimates(ends.reshape(*chain.link.shape[:-1], -1))
-    return (estimates.reshape(len(links), -1).tolist(),)
+def _expand_bundle(links: np.ndarray, ends: np.ndarray | None = None) -> tuple:
+    chain = Chain(links.reshape(-1, *LINK_SHAPE))
+    estimates = chain.estimates(chain.free_ends() if ends is None else ends[:, None])
+    return (estimates[..., 0].tolist(),)
 
 
-def _start_search(rule: Rule, goal: float, width: float, weight: float) -> tuple:
-    return rule.first_trials(goal, width, weight), goal
+def _search_row(search: Search) -> tuple:
+    return float(search.at), search.is_settled, search.flat()
 
 
-def _narrow_search(last: bool, trials: np.ndarray, reached: np.ndarray, goal: float) -> tuple:
-    return next_trials(trials, reached, goal, last), goal
+def _begin_search(rule: Rule, *figures: float) -> tuple:
+    return _search_row(rule.begin(*figures))
 
 
-def _settle_ends(links: DataFrame, keys: Sequence[str], count: int, rule: Rule) -> DataFrame:
-    """Solve chains of up to ``count`` blocks: from each one's ``link`` to its ``ends``."""
-    bundles = (
-        links.withColumn("entry", F.struct("block", "link"))
+def _advance_search(rule: Rule, search: np.ndarray, digests: np.ndarray) -> tuple:
+    return _search_row(rule.advance(Search.from_row(search), Digest.from_rows(digests).joined()))
+
+
+def _bundled(blocks: DataFrame, keys: Sequence[str], column: str, *carry: str) -> DataFrame:
+    """Gather ``column`` from consecutive blocks, in order, into the blocks of the next level."""
+    entries = F.sort_array(F.collect_list("entry"))[column].alias(f"{column}s")
+    return (
+        blocks.withColumn("entry", F.struct("block", column))
         .groupBy(*keys, F.floor(F.col("block") / BUNDLE_LINKS).alias("block"))
-        .agg(F.sort_array(F.collect_list("entry"))["link"].alias("links"))
+        .agg(entries, *[F.first(name).alias(name) for name in carry])
     )
-    inputs = ["links"]
+
+
+def _try_penalties(work: DataFrame, keys: Sequence[str], count: int, rule: Rule) -> DataFrame:
+    """One step of the searches that the blocks carry, in groups of up to ``count`` blocks."""
+    output = "digest array<double>"
+    digests = solve_rows(work, partial(_digest_block, rule), _BLOCK_INPUTS, output)
+    bundles = _bundled(digests, keys, "digest", "search")
+    while (count := math.ceil(count / BUNDLE_LINKS)) > 1:
+        digests = solve_rows(bundles, _digest_bundle, ["digests"], output)
+        bundles = _bundled(digests, keys, "digest", "search")
+    advance = partial(_advance_search, rule)
+    return solve_rows(bundles.drop("block"), advance, ["search", "digests"], _SEARCH_COLUMNS)
+
+
+def _settle_ends(links: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Solve chains of up to ``count`` blocks: from each one's ``link`` to its ``ends``."""
+    bundles, inputs = _bundled(links, keys, "link"), ["links"]
     if count > BUNDLE_LINKS:
         # The bundles are themselves the blocks of a chain one level up.
         bundles, inputs = materialize(bundles), ["links", "ends"]
         outer = solve_rows(bundles, _condense_bundle, ["links"], _LINK_COLUMN)
-        outer_ends = _settle_ends(outer, keys, math.ceil(count / BUNDLE_LINKS), rule)
+        outer_ends = _settle_ends(outer, keys, math.ceil(count / BUNDLE_LINKS))
         bundles = join_groups(bundles, outer_ends, [*keys, "block"])
     return (
-        solve_rows(bundles, partial(_expand_bundle, rule), inputs, "estimates array<array<double>>")
+        solve_rows(bundles, _expand_bundle, inputs, "estimates array<array<double>>")
         .select(*keys, "block", F.posexplode("estimates").alias("index", "ends"))
         .select(*keys, (F.col("block") * BUNDLE_LINKS + F.col("index")).alias("block"), "ends")
     )
@@ -136,30 +163,28 @@ def fit_in_blocks(
 ) -> DataFrame:
     """One ``segment``, with the ``SEGMENT_COLUMNS``, for every block of the given groups.
 
-    ``points`` have a ``point`` of ``[x, weight, y]``, and ``groups`` their ``goal``, the ``width``
-    of their range and their total ``weight``. Under a rule without roughness the fit is plain least
-    squares, and a ``point`` is a break followed by the sums of the piece that it begins.
+    ``points`` have a ``point`` of ``[x, weight, y]``, and the stored ``groups`` have the
+    ``GROUP_FIGURES``, of which ``size`` may be an upper limit if the rule needs no search. Under a
+    rule without roughness the fit is plain least squares, and a ``point`` is a break followed by
+    the sums of the piece that it begins.
     """
-    blocks = materialize(_cut_into_blocks(lookup(points, groups, keys, "semi"), keys, rule))
-    most_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
-
-    def with_settled_ends(search: DataFrame) -> DataFrame:
-        work = lookup(blocks, search.select(*keys, "trials"), keys)
-        links = solve_rows(work, partial(_condense_block, rule), _BLOCK_INPUTS, _LINK_COLUMN)
-        ends = _settle_ends(links, keys, most_blocks, rule)
-        return spread(join_groups(work, ends, [*keys, "block"]), *keys, "block")
-
-    inputs = [*_BLOCK_INPUTS, "ends"]
-    start, measure = partial(_start_search, rule), partial(_measure_block, rule)
-    search = materialize(solve_rows(groups, start, ["goal", "width", "weight"], _SEARCH_COLUMNS))
-    for number in range(1, rule.search_passes + 1):
-        shares = solve_rows(with_settled_ends(search), measure, inputs, "reached array<double>")
-        reached = shares.groupBy(*keys).agg(array_sum("reached", TRIALS).alias("reached"))
-        tried = join_groups(search, reached, keys)
-        narrow = partial(_narrow_search, number == rule.search_passes)
-        search = solve_rows(tried, narrow, ["trials", "reached", "goal"], _SEARCH_COLUMNS)
-        search = materialize(search)
-
-    finish = partial(_finish_block, rule)
-    segments = solve_rows(with_settled_ends(search), finish, inputs, SEGMENT_COLUMNS)
-    return segments.withColumnRenamed("block", "segment")
+    members = groups.select(*keys)
+    each = row_bytes(members) + _SEARCH_BYTES
+    n_bytes, largest = (total or 0 for total in totals(groups, F.sum(each), F.max("size")))
+    most_blocks, among = largest // BLOCK_POINTS + 1, partial(lookup, by=keys, n_bytes=n_bytes)
+    blocks = materialize(_cut_into_blocks(among(points, members, how="semi"), keys, rule))
+
+    begin, figures = partial(_begin_search, rule), groups.select(*keys, *GROUP_FIGURES)
+    searches = history = solve_rows(figures, begin, GROUP_FIGURES, _SEARCH_COLUMNS)
+    is_open, n_open = ~F.col("is_settled"), rule.statistic is not None
+    while n_open:
+        work = among(blocks, searches.where(is_open), how="inner")
+        searches = materialize(_try_penalties(work, keys, most_blocks, rule))
+        history, (n_open,) = history.unionByName(searches), totals(searches, F.count_if(is_open))
+
+    work = among(blocks, history.where(~is_open).select(*keys, "log_penalty"))
+    links = solve_rows(work, partial(_condense_block, rule), _BLOCK_INPUTS, _LINK_COLUMN)
+    ends = _settle_ends(links, keys, most_blocks)
+    work = spread(join_groups(work, ends, [*keys, "block"]), *keys, "block")
+    finish, inputs = partial(_finish_block, rule), [*_BLOCK_INPUTS, "ends"]
+    return solve_rows(work, finish, inputs, SEGMENT_COLUMNS).withColumnRenamed("block", "segment")

@@ -2,7 +2,7 @@
 
 Such a spline has as many unknowns as its group has distinct values, and that number has no bound.
 A group of up to ``MAX_WHOLE_POINTS`` values is solved in one task, and a longer one is shared
-between tasks by ``long_splines``. Both routes give the exact solution.
+between tasks by ``long_splines``. Both routes take the same steps to the same exact solution.
 """
 
 from collections.abc import Sequence
@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.numeric import is_finite, weighted_mean
-from sparkcurves.numerics.smoother import Block, Rule, Segment, next_trials
+from sparkcurves.numerics.smoother import Block, Rule, Segment
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.joins import for_each, join_groups, lookup, row_bytes
-from sparkcurves.operators.least_squares import fit_spline
+from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.long_splines import (
     SEGMENT_COLUMNS,
     as_curve_table,
     fit_in_blocks,
     gather_points,
 )
+from sparkcurves.operators.observations import as_single_cells
 from sparkcurves.operators.tasks import solve_rows
 from sparkcurves.workspace import materialize, totals
 
@@ -86,10 +87,12 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
     cells = materialize(cells.select(*keys, "x", "n", "y", "point"))
     groups = cells.groupBy(*keys).agg(
         F.count("*").alias("size"),
+        F.array(F.min("x"), F.max("x")).alias("breaks"),
         (F.max("x") - F.min("x")).alias("width"),
         F.sum(F.get("point", 1)).alias("weight"),
         weighted_mean("y", "n").alias("mean_y"),
         goal.cast("double").alias("goal"),
+        F.lit(np.inf).alias("cubic_rss"),
     )
     groups = materialize(groups.where(solvable & is_finite("width", "mean_y")))
     points, is_long = cells.select(*keys, "x", "point"), F.col("size") > MAX_WHOLE_POINTS
@@ -99,12 +102,12 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
     short = lookup(points, groups.where(~is_long), keys, "inner", n_bytes=n_bytes)
     segments, long = [_fit_whole(short, keys, rule)], groups.where(is_long)
     if n_long and rule == _BUDGET:
-        segments.append(materialize(_cubics_within_budget(points, long, keys)))
-        long = materialize(join_groups(long, segments[-1], keys, "anti"))
-        n_long = long.count()
+        long, is_cubic = _with_cubics(points, long, keys, n_bytes), F.expr("cubic_rss <= goal")
+        segments.append(long.where(is_cubic).select(segments[0].columns))
+        long, (n_long,) = long.where(~is_cubic), totals(long, F.count_if(~is_cubic))
     if n_long:
-        in_blocks = fit_in_blocks(points, long, keys, rule)
-        segments.append(lookup(in_blocks, long.select(*keys, "mean_y"), keys, traffic=points))
+        in_blocks, means = fit_in_blocks(points, long, keys, rule), long.select(*keys, "mean_y")
+        segments.append(lookup(in_blocks, means, keys, traffic=points, n_bytes=n_bytes))
 
     table = as_curve_table(reduce(DataFrame.unionByName, segments), by)
     curve_bytes = 2 * n_bytes + _BYTES_PER_PIECE * n_points
@@ -112,17 +115,17 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
 
 
 def _solve_whole(rule: Rule, points: np.ndarray, goal: float) -> Segment:
-    x, weight, y = points.T
+    (x, weight, y), cubic_rss = points.T, np.inf
     if rule == _BUDGET:
         cubic = np.polynomial.Polynomial.fit(x - x[0], y, 3)
-        if len(x) == MIN_BUDGET_POINTS or ((cubic(x - x[0]) - y) ** 2).sum() <= goal:
+        cubic_rss = ((cubic(x - x[0]) - y) ** 2).sum()
+        if len(x) == MIN_BUDGET_POINTS or cubic_rss <= goal:
             return Segment(x[[0, -1]], [cubic.convert().coef.tolist()], penalty=None)
     block = Block.of_points(rule, points)
-    trials = rule.first_trials(goal, x[-1] - x[0], weight.sum())
-    for number in range(1, rule.search_passes + 1):
-        reached = block.solve(trials).reached
-        trials = next_trials(trials, reached, goal, last=number == rule.search_passes)
-    return block.segment(trials)
+    search = rule.begin(goal, len(x), x[-1] - x[0], weight.sum(), cubic_rss)
+    while not search.is_settled:
+        search = rule.advance(search, block.digest(search.at))
+    return block.segment(search.at)
 
 
 def _fit_whole(points: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
@@ -131,18 +134,18 @@ def _fit_whole(points: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
     return solve_rows(gathered, partial(_solve_whole, rule), ["points", "goal"], SEGMENT_COLUMNS)
 
 
-def _cubics_within_budget(points: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    members = lookup(points, groups, keys, "semi").withColumn("y", F.get("point", 2))
-    cubics = fit_spline(members, knots=0, by=keys).table.drop("mean_y")
-    return (
-        join_groups(cubics, groups.select(*keys, "goal", "mean_y"), keys)
-        .where("train_mse * n_train <= goal")
-        .selectExpr(
-            *keys,
-            "mean_y",
-            "segment",
-            "array(lo, hi) AS breaks",
-            "coefficients",
-            "double(NULL) AS penalty",
-        )
+def _with_cubics(points: DataFrame, groups: DataFrame, keys: list[str], n_bytes: int) -> DataFrame:
+    """Give each group its least-squares cubic as a segment, and that cubic's ``cubic_rss``."""
+    designs = groups.selectExpr(
+        *keys, "3 AS degree", "0 AS k", "breaks[0] AS lo", "breaks[1] AS hi", "mean_y"
     )
+    members = as_single_cells(lookup(points, designs, keys, "inner", n_bytes=n_bytes))
+    fitted = LeastSquares(keys, max_knots=0).fit(members.withColumn("y", F.get("point", 2)))
+    cubics = fitted.table.selectExpr(
+        *keys,
+        "segment",
+        "coefficients",
+        "double(NULL) AS penalty",
+        "nvl(train_mse * n_train, double('inf')) AS cubic_rss",
+    )
+    return materialize(join_groups(cubics, groups.drop("cubic_rss"), keys))

@@ -14,6 +14,7 @@ from sparkcurves.operators.smoothing import (
 )
 from tests.support import brute_force as brute
 from tests.support.frames import assert_rows, fetch, to_spark
+from tests.support.sessions import physical_plan
 
 
 @pytest.fixture
@@ -130,3 +131,19 @@ def test_a_budget_of_nothing_ends_in_interpolation(spark, size):
     rows = to_spark(spark, rows.astype({"x": float}))
     fitted = fetch(fit_adaptive_splines(to_cells(rows), budget_per_point=0).predict(rows))
     np.testing.assert_allclose(fitted.fitted, fitted.y, atol=1e-8)
+
+
+def test_a_search_across_tasks_moves_no_block_and_stops_when_settled(spark, waves, monkeypatch):
+    monkeypatch.setattr(smoothing, "MAX_WHOLE_POINTS", 12)
+    monkeypatch.setattr(long_splines, "BLOCK_POINTS", 12)
+    steps, try_penalties = [], long_splines._try_penalties
+
+    def recorded(*arguments):
+        steps.append(try_penalties(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(long_splines, "_try_penalties", recorded)
+    fit_budgeted_splines(to_cells(to_spark(spark, waves), ["group"]), ["group"])
+    assert len(steps) <= 8 and steps[-1].count() < steps[0].count()
+    plan = physical_plan(steps[-1].select("*"))
+    assert plan.count("Exchange hash") == 1 and "points" not in plan.partition("Exchange hash")[0]
