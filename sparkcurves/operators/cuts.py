@@ -1,19 +1,22 @@
 """Cutting a hash order at exact positions without sorting it.
 
 Digests are uniform, so the one at position ``p`` of ``n`` lies within a few ``1 / sqrt(n)`` of the
-fraction ``p / n``. One aggregation keeps the digests that close to a cut and merely counts those
+fraction ``p / n``. One aggregation keeps the rows that close to a cut, and sums up the stretches
 between. Ranking what is left, some ``5 * sqrt(n)`` digests per cut, gives the exact cuts. In the
 rare case that a cut lies outside its margin, the pass is repeated with a wider one.
+
+Each of these summaries lies within one run. A caller that needs only sums per run, such as cells
+per fold, takes them in that same pass, and never reads or hashes the rows again.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import aliased, constant
+from sparkcurves.functions.columns import constant
 from sparkcurves.operators.ordering import running_totals, sum_before
 
 # The margin in units of 1 / sqrt(n). By Hoeffding's bound, fewer than one cut in 100,000 misses it.
@@ -25,6 +28,9 @@ _DIGEST_DIGITS = 32
 _BOUND_DIGITS = 13
 _ABOVE_ALL_DIGESTS = "g"
 
+# Reduces rows to stored summaries, each with its count ``n``, for the given keys or finer ones.
+Summarize = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def shuffle_digest(purpose: str, seed: Column) -> Column:
     """The sort key of a seeded shuffle: the lower-case hex MD5 of ``purpose|seed|id``."""
@@ -77,13 +83,11 @@ def _ranked(counts: DataFrame, digest: str, in_slices: bool) -> DataFrame:
     return counts.withColumn("n_before", sum_before("n", Window.partitionBy("rep").orderBy(digest)))
 
 
-def _search_near_cuts(keyed: DataFrame, shuffles: Sequence[Shuffle], margin: float) -> list[Row]:
-    """One pass: the coarsened digests at the cuts, one row at most for each cut and ``rep``.
+def _search_near_cuts(counts: DataFrame, shuffles: Sequence[Shuffle], margin: float) -> list[Row]:
+    """The coarsened digests at the cuts, one row at most for each cut and ``rep``.
 
     For every shuffle a row has its digest and the positions ``<purpose>_from`` to ``<purpose>_to``.
     """
-    coarse = {shuffle.purpose: shuffle.coarsened(margin) for shuffle in shuffles}
-    counts = keyed.groupBy("rep", *aliased(coarse)).agg(F.count("*").alias("n"))
     kept = sum(2 * margin * math.sqrt(shuffle.size) * len(shuffle.cuts) for shuffle in shuffles)
 
     hits = []
@@ -102,40 +106,64 @@ def _search_near_cuts(keyed: DataFrame, shuffles: Sequence[Shuffle], margin: flo
     return counts.where(" OR ".join(hits) or "false").collect()
 
 
-def _first_digests(keyed: DataFrame, shuffles: Sequence[Shuffle]) -> dict[tuple, str]:
-    """The digest at which a run starts, by purpose, ``rep`` and cut."""
-    margin = MARGIN
+def _with_digests(rows: DataFrame, shuffles: Sequence[Shuffle]) -> DataFrame:
+    return rows.withColumns({shuffle.purpose: shuffle.digest() for shuffle in shuffles})
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where the runs start: the ``firsts`` are digests by purpose, ``rep`` and cut.
+
+    Run numbers come as one column per shuffle. Each shuffle after the first orders only the rows in
+    run 0 of the one before it, and its column means nothing for the others.
+    """
+
+    rows: DataFrame
+    summaries: DataFrame
+    shuffles: Sequence[Shuffle]
+    firsts: Mapping[tuple[str, int, int], str]
+
+    def numbered_rows(self) -> DataFrame:
+        """The rows with the runs that they fall in, for which they are hashed again."""
+        return self._numbered(_with_digests(self.rows, self.shuffles))
+
+    def numbered_summaries(self) -> DataFrame:
+        """The summaries with the runs that they fall in; a run has several."""
+        return self._numbered(self.summaries)
+
+    def _numbered(self, keyed: DataFrame) -> DataFrame:
+        reps = range(max((rep for _, rep, _ in self.firsts), default=0) + 1)
+        for shuffle in self.shuffles:
+            digest, cuts = shuffle.purpose, shuffle.cuts
+            by_rep = [[self.firsts.get((digest, rep, cut)) for cut in cuts] for rep in reps]
+            passed = [f"IF({digest} >= get(_firsts, {cut}), 1, 0)" for cut in range(len(cuts))]
+            keyed = (
+                keyed.withColumn("_firsts", F.get(constant(by_rep, "array<array<string>>"), "rep"))
+                .withColumn(digest, F.expr(" + ".join(passed) or "0"))
+                .drop("_firsts")
+            )
+        return keyed
+
+
+def find_cuts(
+    rows: DataFrame, shuffles: Sequence[Shuffle], summarize: Summarize | None = None
+) -> Cuts:
+    """Find the exact cuts for rows with ``id`` and ``rep``, in one pass that may ``summarize``."""
+    keyed, margin = _with_digests(rows, shuffles), MARGIN
+    keys = ["rep", *[shuffle.purpose for shuffle in shuffles]]
     while True:
+        coarse = keyed.withColumns({each.purpose: each.coarsened(margin) for each in shuffles})
+        summaries = summarize(coarse, keys) if summarize else coarse.selectExpr(*keys, "1 AS n")
+        counts = summaries.groupBy(*keys).agg(F.sum("n").alias("n"))
         firsts = {
             (shuffle.purpose, row.rep, cut): row[shuffle.purpose]
-            for row in _search_near_cuts(keyed, shuffles, margin)
+            for row in _search_near_cuts(counts, shuffles, margin)
             for shuffle in shuffles
             for cut in shuffle.cuts
             if row[f"{shuffle.purpose}_from"] <= cut <= row[f"{shuffle.purpose}_to"]
         }
         if all(len(digest) == _DIGEST_DIGITS for digest in firsts.values()):
-            return firsts
+            return Cuts(rows, summaries, shuffles, firsts)
         if margin > math.sqrt(shuffles[0].size):
             raise ValueError("rows without an id cannot be shuffled")
         margin *= 8
-
-
-def with_run_numbers(rows: DataFrame, shuffles: Sequence[Shuffle]) -> DataFrame:
-    """Add the run that each row with ``id`` and ``rep`` falls in, as one column per shuffle.
-
-    Each shuffle after the first orders only the rows in run 0 of the one before it, and its column
-    means nothing for the others.
-    """
-    keyed = rows.withColumns({shuffle.purpose: shuffle.digest() for shuffle in shuffles})
-    firsts = _first_digests(keyed, shuffles)
-    reps = range(max((rep for _, rep, _ in firsts), default=0) + 1)
-    for shuffle in shuffles:
-        digest = shuffle.purpose
-        by_rep = [[firsts.get((digest, rep, cut)) for cut in shuffle.cuts] for rep in reps]
-        passed = [f"IF({digest} >= get(_firsts, {cut}), 1, 0)" for cut in range(len(shuffle.cuts))]
-        keyed = (
-            keyed.withColumn("_firsts", F.get(constant(by_rep, "array<array<string>>"), "rep"))
-            .withColumn(digest, F.expr(" + ".join(passed) or "0"))
-            .drop("_firsts")
-        )
-    return keyed

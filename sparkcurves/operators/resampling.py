@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkcurves.errors import ColumnError, NotEnoughDataError
 from sparkcurves.functions.columns import quoted
-from sparkcurves.operators.cuts import Shuffle, shuffle_digest, with_run_numbers
+from sparkcurves.operators.cuts import Cuts, Shuffle, Summarize, find_cuts, shuffle_digest
 from sparkcurves.operators.joins import attach, for_each
 from sparkcurves.operators.ordering import sum_before, with_position
 from sparkcurves.workspace import materialize, shuffle_partitions, spread
@@ -61,6 +61,19 @@ def _count_rows(observations: DataFrame) -> int:
     return size
 
 
+def single_cuts(
+    observations: DataFrame,
+    purpose: str,
+    starts: Callable[[int], Sequence[int]],
+    seed: int = SEED,
+    summarize: Summarize | None = None,
+) -> Cuts:
+    """The cuts behind ``with_runs``."""
+    size = _count_rows(observations)
+    rows = observations.withColumn("rep", F.lit(0))
+    return find_cuts(rows, [Shuffle(purpose, seed, size, starts(size))], summarize)
+
+
 def with_runs(
     observations: DataFrame, purpose: str, starts: Callable[[int], Sequence[int]], seed: int = SEED
 ) -> DataFrame:
@@ -68,9 +81,7 @@ def with_runs(
 
     ``starts`` maps the number of rows to the ascending positions at which runs 1, 2, ... begin.
     """
-    size = _count_rows(observations)
-    rows = observations.withColumn("rep", F.lit(0))
-    return with_run_numbers(rows, [Shuffle(purpose, seed, size, starts(size))]).drop("rep")
+    return single_cuts(observations, purpose, starts, seed).numbered_rows().drop("rep")
 
 
 def _name_split(rows: DataFrame) -> DataFrame:
@@ -102,6 +113,19 @@ def with_split_and_folds(
     Test rows get ``TEST_FOLD``, and the training rows are dealt into folds from 0. One pass finds
     the cuts of both kinds for all repetitions.
     """
+    cuts = split_and_fold_cuts(observations, reps, seed, folds, train_share)
+    return name_split_and_fold(cuts.numbered_rows())
+
+
+def split_and_fold_cuts(
+    observations: DataFrame,
+    reps: Sequence[int],
+    seed: int,
+    folds: int,
+    train_share: float,
+    summarize: Summarize | None = None,
+) -> Cuts:
+    """The cuts behind ``with_split_and_folds``."""
     size = _count_rows(observations)
     n_train = training_size(size, train_share)
     shuffles = [
@@ -112,9 +136,13 @@ def with_split_and_folds(
     cores = observations.sparkSession.sparkContext.defaultParallelism
     if len(reps) > 1 and size < cores * _ROWS_PER_SPLIT:
         observations = spread(observations, "id")
-    rows = with_run_numbers(for_each(observations, "rep", reps), shuffles)
+    return find_cuts(for_each(observations, "rep", reps), shuffles, summarize)
+
+
+def name_split_and_fold(numbered: DataFrame) -> DataFrame:
+    """From the run numbers of ``split_and_fold_cuts`` to the labels ``split`` and ``fold``."""
     fold = F.when(F.col("split") == 0, F.col("fold")).otherwise(TEST_FOLD)
-    return _name_split(rows.withColumn("fold", fold))
+    return _name_split(numbered.withColumn("fold", fold))
 
 
 def _rank_by_digest(keyed: DataFrame, by: Sequence[str], shared_digits: int = 0) -> DataFrame:

@@ -11,17 +11,12 @@ from pyspark.sql import functions as F
 from sparkcurves.functions.numeric import clamp
 from sparkcurves.operators.curves import MODEL_COLUMNS, Curves, grid_over
 from sparkcurves.operators.designs import QUADRATIC, cubic_spline, for_each_model, ranges
+from sparkcurves.operators.fold_cells import experiment_cells
 from sparkcurves.operators.joins import attach, attach_bounded, for_each, join_groups
 from sparkcurves.operators.least_squares import LeastSquares, fit_models, holding_out
 from sparkcurves.operators.local import LocalModel, Method, bandwidths
-from sparkcurves.operators.observations import merge_cells, to_cells
-from sparkcurves.operators.resampling import (
-    FOLDS,
-    SEED,
-    TEST_FOLD,
-    TRAIN_SHARE,
-    with_split_and_folds,
-)
+from sparkcurves.operators.observations import merge_cells
+from sparkcurves.operators.resampling import FOLDS, SEED, TEST_FOLD, TRAIN_SHARE
 from sparkcurves.operators.scoring import (
     clipping_limits,
     fold_errors,
@@ -144,11 +139,10 @@ class Study:
     ):
         self.reps = list(reps)
         self.settings = settings
-        rows = with_split_and_folds(
+        self._experiment = experiment_cells(
             observations, reps, settings.seed, settings.folds, settings.train_share
         )
-        self.cells = materialize(to_cells(rows, ["rep", "fold"]))
-        self._test_rows = rows.where("split = 'test'").drop("split", "fold")
+        self.cells = self._experiment.cells
         self._spark = observations.sparkSession
         self._is_test = F.col("fold") == TEST_FOLD
         self._training = self.cells.where(~self._is_test)
@@ -233,7 +227,8 @@ class Study:
     def test_predictions(self) -> DataFrame:
         """Every test observation once for each ``model``, with its ``fitted`` value."""
         points = self.cells.where(self._is_test).select("rep", "x")
-        return attach(self._test_rows, self.models().predict(points), ["rep", "x"])
+        test_rows = self._experiment.rows().where("split = 'test'").drop("split", "fold")
+        return attach(test_rows, self.models().predict(points), ["rep", "x"])
 
     def curves(self, models: TunedModels | None = None) -> DataFrame:
         """The tuned models on a grid over the training range, with the smoothing spline clipped.

@@ -7,6 +7,7 @@ from sparkcurves.functions.kernel import silverman
 from sparkcurves.functions.numeric import is_finite
 from sparkcurves.operators.binning import BINS_PER_BANDWIDTH, to_binned_cells, with_bins
 from sparkcurves.operators.designs import for_each_knot_count, with_range
+from sparkcurves.operators.fold_cells import fold_cells
 from sparkcurves.operators.joins import attach
 from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import for_each_predictor, to_cells
@@ -32,7 +33,7 @@ SCREENED_PREDICTORS = ("horsepower", "weight", "displacement", "acceleration")
 
 
 def _fold_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(to_cells(with_folds(car_observations(spark, data_dir)), ["fold"]))
+    return fold_cells(car_observations(spark, data_dir))
 
 
 def cross_validate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
