@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from sparkcurves import plans
 from sparkcurves.errors import CurveError
+from sparkcurves.functions.kernel import KERNELS
 from sparkcurves.operators.local import METHODS
 from sparkcurves.operators.resampling import SEED
 from sparkcurves.plans.studies import REPETITIONS, run_study
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data", help="the folder that holds the tables, or the CSV exports")
     run.add_argument("--output", help="the folder for what the job stores, and for its result")
     run.add_argument("--interval", help="keep a streaming job running, as in '1 minute'")
+    run.add_argument("--kernel", choices=KERNELS, help="the kernel of a job on curve samples")
     for command in (study, run):
         command.add_argument("--database", help="a database that is to list the result tables")
     return parser
@@ -86,7 +88,9 @@ def _run(options: argparse.Namespace) -> DataFrame:
             database=options.database,
         )
     job = available_jobs()[options.job]
-    offered = {"output_dir": options.output} | vars(options)
+    offered = vars(options) | {"output_dir": options.output}
+    if options.kernel:
+        offered |= {"kernel": KERNELS[options.kernel], "kernels": [KERNELS[options.kernel]]}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if offered.get(name)}
     result = job(spark, options.data, **taken)
     # A stream's result is its stored table, which needs no second copy.

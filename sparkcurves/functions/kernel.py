@@ -1,14 +1,19 @@
-"""The Gaussian kernel and its rule-of-thumb bandwidth."""
+"""Kernels, and the rule-of-thumb bandwidth."""
 
 import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
+from numpy.polynomial import Polynomial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import ColumnOrName, as_column
+from sparkcurves.functions.expansions import Expansion, GaussianSeries, PolynomialMoments, Values
 from sparkcurves.functions.numeric import weighted_mean
 
-# A neighbour counts only while its kernel weight is above this.
+# A neighbour counts only while its Gaussian weight is above this.
 MIN_WEIGHT = 1e-10
 # Silverman's rule: bandwidth = factor * deviation * count ^ exponent.
 SILVERMAN_FACTOR = 1.06
@@ -16,6 +21,8 @@ SILVERMAN_EXPONENT = -0.2
 
 # The distance, in bandwidths, at which the weight has fallen to MIN_WEIGHT.
 REACH = math.sqrt(-2 * math.log(MIN_WEIGHT))
+# The relative error that a Gaussian weight may have where it is summed as a series.
+SERIES_TOLERANCE = 1e-10
 
 
 def scaled_distance(x: ColumnOrName, centre: ColumnOrName, bandwidth: ColumnOrName) -> Column:
@@ -28,9 +35,80 @@ def gaussian_weight(distance: Column) -> Column:
     return F.exp(distance * distance * -0.5)
 
 
-def within_reach(distance: Column) -> Column:
-    """Whether the weight at a ``scaled_distance`` is above ``MIN_WEIGHT``."""
-    return F.abs(distance) < REACH
+@dataclass(frozen=True)
+class Kernel:
+    """A weight for each ``scaled_distance``: any ``profile`` of its size that is not negative.
+
+    Attributes:
+        name: The kernel's label in results.
+        profile: The weight within reach, as a function of a column.
+        reach: The distance beyond which the weight is 0.
+        is_closed: Whether that distance itself is within reach.
+        expansion: The weights in terms of moments, which lets samples be summed before they are
+            weighed. Without one, each sample is weighed on its own.
+        rule_factor: How many times the Gaussian's bandwidth it takes to smooth as much.
+    """
+
+    name: str
+    profile: Callable[[Column], Column]
+    reach: float = 1.0
+    is_closed: bool = False
+    expansion: Expansion | None = None
+    rule_factor: float = 1.0
+
+    @classmethod
+    def polynomial(cls, name: str, coefficients: Sequence[float]) -> Self:
+        """A polynomial in ascending powers of the distance, positive up to one bandwidth."""
+        shape = Polynomial(coefficients)
+        expansion = PolynomialMoments(tuple(shape(Polynomial([1, -1])).coef.tolist()))
+        roughness, spread = (shape**2).integ()(1), (shape * Polynomial([0, 0, 1])).integ()(1)
+        return cls(
+            name,
+            lambda size: F.lit(expansion.weighted(size, [1.0])),
+            is_closed=expansion.coefficients[0] > 0,
+            expansion=expansion,
+            rule_factor=float(math.sqrt(math.pi) * roughness / spread**2) ** -SILVERMAN_EXPONENT,
+        )
+
+    def covers(self, size: Values) -> Values:
+        """Whether a distance that is not negative is within reach."""
+        return size <= self.reach if self.is_closed else size < self.reach
+
+    def weight(self, distance: Column) -> Column:
+        """The weight at a ``scaled_distance``; 0 if that is null."""
+        return F.when(self.covers(F.abs(distance)), self.profile(F.abs(distance))).otherwise(0.0)
+
+    def expanded(self) -> Self:
+        """This kernel with an expansion, which the plain Gaussian gets at the default tolerance."""
+        if self == GAUSSIAN:
+            return gaussian_series()
+        if self.expansion is None:
+            raise ValueError(f"the kernel {self.name!r} has no expansion, and works on grids only")
+        return self
+
+
+GAUSSIAN = Kernel("gaussian", gaussian_weight, REACH)
+
+# The usual kernels by name. The compact ones are 1, 1 - u, powers of 1 - u^2, and (1 - u^3)^3.
+KERNELS = {
+    kernel.name: kernel
+    for kernel in (
+        GAUSSIAN,
+        Kernel.polynomial("uniform", [1]),
+        Kernel.polynomial("triangular", [1, -1]),
+        Kernel.polynomial("epanechnikov", [1, 0, -1]),
+        Kernel.polynomial("biweight", [1, 0, -2, 0, 1]),
+        Kernel.polynomial("triweight", [1, 0, -3, 0, 3, 0, -1]),
+        Kernel.polynomial("tricube", [1, 0, 0, -3, 0, 0, 3, 0, 0, -1]),
+    )
+}
+
+
+def gaussian_series(tolerance: float = SERIES_TOLERANCE) -> Kernel:
+    """The Gaussian summed as a series, with every weight right to that relative ``tolerance``."""
+    if not 0 < tolerance < 0.5:
+        raise ValueError(f"the tolerance must lie between 0 and 0.5, not {tolerance}")
+    return replace(GAUSSIAN, expansion=GaussianSeries(REACH, tolerance))
 
 
 def population_deviation(x: str, count: str | None = None) -> Column:

@@ -3,6 +3,10 @@
 *Samples* are observations whose ``x`` is the sampling time, and *deliveries* are samples that may
 be repeated. A kernel-weighted mean (Nadaraya-Watson) of one unit's samples gives that unit's curve,
 and of all samples pooled the mean function. A *grid* is a ``range`` of whole times.
+
+Both estimators take any ``Kernel``. Polynomial kernels are summed exactly, from moments. The
+Gaussian weighs a unit's samples one by one, and sums pooled samples as a series (see
+``grid_sums``).
 """
 
 from collections.abc import Sequence
@@ -13,26 +17,20 @@ from pyspark.sql import functions as F
 
 from sparkcurves.functions.basis import grid_point
 from sparkcurves.functions.columns import aliased, constant
-from sparkcurves.functions.kernel import (
-    REACH,
-    gaussian_weight,
-    scaled_distance,
-    silverman,
-    within_reach,
-)
+from sparkcurves.functions.kernel import GAUSSIAN, Kernel, scaled_distance, silverman
 from sparkcurves.functions.numeric import clamp
 from sparkcurves.numerics.normal_equations import Penalty
 from sparkcurves.operators.curves import GRID_SIZE, with_grid
 from sparkcurves.operators.designs import with_fixed_design
+from sparkcurves.operators.grid_sums import Grid, grid_sums, merged_sums, near_grid
 from sparkcurves.operators.joins import Lanes, attach, join_groups, lookup
+from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import as_single_cells, to_cells
-from sparkcurves.workspace import materialize, spread
-
-# Grid points are sought a hair beyond the kernel's reach, so that rounding loses none.
-_SEARCH_REACH = REACH * 1.000001
+from sparkcurves.workspace import materialize, spread, totals
 
 
+@grouped
 def gather_groups(
     samples: DataFrame, by: Sequence[str], traffic: DataFrame | None = None
 ) -> DataFrame:
@@ -51,45 +49,14 @@ def drop_redeliveries(deliveries: DataFrame, gather_by: Sequence[str] = ()) -> D
     return gather_groups(samples, gather_by, traffic=deliveries) if gather_by else samples
 
 
-def _near_grid(points: DataFrame, start: Column | int, step: Column | int, size: int) -> DataFrame:
-    """Repeat each row with ``h`` for every ``grid_no`` in its reach, and always as ``copy`` 0."""
-
-    def place(bandwidths: float) -> Column:
-        steps = F.try_divide(F.col("x") + F.col("h") * bandwidths - start, F.lit(step))
-        return F.least(F.greatest(steps, F.lit(0)), F.lit(size - 1))
-
-    first = F.ceil(place(-_SEARCH_REACH)).cast("int")
-    last = F.greatest(F.floor(place(_SEARCH_REACH)).cast("int"), first)
-    return points.select("*", F.posexplode(F.sequence(first, last)).alias("copy", "grid_no"))
-
-
-def kernel_sums(samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float) -> DataFrame:
-    """The sums behind a smooth, per group and grid time ``t0`` near any of the group's samples.
-
-    Each sample adds to ``n_samples`` at just one time, so that column sums to the group's size.
-    """
-    points = samples.withColumn("h", F.lit(float(bandwidth)))
-    distance = scaled_distance("x", "t0", "h")
-    return (
-        _near_grid(points, grid.start, grid.step, len(grid))
-        .withColumn("t0", F.col("grid_no") * grid.step + grid.start)
-        .withColumn("w", F.when(within_reach(distance), gaussian_weight(distance)).otherwise(0.0))
-        .groupBy(*by, "t0")
-        .agg(
-            F.expr("count_if(copy = 0) AS n_samples"),
-            F.expr("count_if(w > 0) AS n_support"),
-            F.sum("w").alias("mass"),
-            F.expr("sum(w * y) AS total"),
-            F.min("y").alias("min_y"),
-            F.max("y").alias("max_y"),
-        )
-    )
-
-
-def merged_sums() -> dict[str, Column]:
-    """Aggregates that put the ``kernel_sums`` of several sets of samples together."""
-    added = {name: F.sum(name) for name in ("n_samples", "n_support", "mass", "total")}
-    return added | {"min_y": F.min("min_y"), "max_y": F.max("max_y")}
+@grouped
+def kernel_sums(
+    samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float, kernel: Kernel = GAUSSIAN
+) -> DataFrame:
+    """The ``grid_sums`` behind a smooth, per group and grid time ``t0`` near any of its samples."""
+    points = Grid.of(grid)
+    sums = grid_sums(as_single_cells(samples), by, points, bandwidth, kernel)
+    return sums.select(*by, points.point(F.col("grid_no")).alias("t0"), *merged_sums())
 
 
 def smooth_of_sums() -> Column:
@@ -102,6 +69,7 @@ def grid_times(grid: range) -> Column:
     return constant(list(grid), "array<int>")
 
 
+@grouped
 def fill_grid(sums: DataFrame, by: Sequence[str], grid: range) -> DataFrame:
     """Give each group of ``kernel_sums`` all grid times, its ``n_samples`` and its ``smooth``."""
     per_time = ("n_support", "mass", "total")
@@ -118,13 +86,37 @@ def fill_grid(sums: DataFrame, by: Sequence[str], grid: range) -> DataFrame:
     )
 
 
+@grouped
 def smooth_on_grid(
-    samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float
+    samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float, kernel: Kernel = GAUSSIAN
 ) -> DataFrame:
     """Each group's ``smooth`` at every grid time ``t0``; null where no sample is within reach."""
-    return fill_grid(kernel_sums(samples, by, grid, bandwidth), by, grid)
+    return fill_grid(kernel_sums(samples, by, grid, bandwidth, kernel), by, grid)
+
+
+@grouped
+def curves_and_mean(
+    samples: DataFrame,
+    by: Sequence[str],
+    grid: range,
+    bandwidth: float,
+    pooled_bandwidth: float,
+    kernel: Kernel = GAUSSIAN,
+) -> DataFrame:
+    """Each group's ``smooth_on_grid``, and with null keys and ``is_pooled`` that of all samples.
+
+    The samples are read twice, and should be stored.
+    """
+    own = smooth_on_grid(samples, by, grid, bandwidth, kernel).withColumn("is_pooled", F.lit(False))
+    pooled = smooth_on_grid(samples, [], grid, pooled_bandwidth, _for_pooling(kernel))
+    return own.unionByName(pooled.withColumn("is_pooled", F.lit(True)), allowMissingColumns=True)
+
 
+def _for_pooling(kernel: Kernel) -> Kernel:
+    return kernel.expanded() if kernel == GAUSSIAN else kernel
 
+
+@grouped
 def spline_on_grid(
     deliveries: DataFrame, by: Sequence[str], grid: range, breaks: Sequence[float], penalty: float
 ) -> DataFrame:
@@ -148,40 +140,57 @@ def spline_on_grid(
     return splines.at(spanned).withColumnRenamed("x", "t0")
 
 
-def _span_and_bandwidth(cells: DataFrame) -> DataFrame:
-    return cells.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), silverman("x", "n").alias("h"))
+def _span_and_bandwidth(kernel: Kernel) -> list[Column]:
+    rule_of_thumb = silverman("x", "n") * kernel.rule_factor
+    return aliased({"lo": F.min("x"), "hi": F.max("x"), "h": rule_of_thumb})
 
 
-def grid_weights(cells: DataFrame, size: int = GRID_SIZE) -> DataFrame:
+def grid_weights(cells: DataFrame, size: int = GRID_SIZE, kernel: Kernel = GAUSSIAN) -> DataFrame:
     """Pair cells with the grid points ``x0`` in their reach, under the rule-of-thumb bandwidth.
 
     The grid spans the cells' range, and ``kernel_weight`` is the weight of one observation.
     """
-    spanned = attach(spread(cells, "x"), _span_and_bandwidth(cells))
-    distance = scaled_distance("x", "x0", "h")
+    spanned = attach(spread(cells, "x"), cells.agg(*_span_and_bandwidth(kernel)))
     return (
-        _near_grid(spanned, F.col("lo"), F.expr("hi - lo") / (size - 1), size)
+        near_grid(spanned, F.col("lo"), F.expr("hi - lo") / (size - 1), size, kernel.reach)
         .withColumn("x0", grid_point("lo", "hi", "grid_no", size))
-        .where(within_reach(distance))
-        .withColumn("kernel_weight", gaussian_weight(distance))
+        .withColumn("kernel_weight", kernel.weight(scaled_distance("x", "x0", "h")))
+        .where("kernel_weight > 0")
         .drop("copy", "lo", "hi")
     )
 
 
-def pooled_mean(samples: DataFrame, size: int = GRID_SIZE) -> DataFrame:
-    """The ``smooth`` of all samples on the grid over their range, with the rule-of-thumb ``h``."""
-    cells = materialize(to_cells(samples).select("x", "n", "y"))
-    smooth = F.expr("sum(kernel_weight * n * y) / sum(kernel_weight * n) AS smooth")
-    per_grid_point = grid_weights(cells, size).groupBy("grid_no").agg(smooth)
-    grid = with_grid(_span_and_bandwidth(cells), size)
-    return grid.join(F.broadcast(per_grid_point), "grid_no", "left")
-
+def pooled_mean(
+    samples: DataFrame,
+    size: int = GRID_SIZE,
+    kernel: Kernel = GAUSSIAN,
+    bandwidth: float | None = None,
+) -> DataFrame:
+    """The ``smooth`` of all samples at each ``grid_no`` and ``x`` of the grid over their range.
 
+    The bandwidth ``h`` is by default the kernel's rule of thumb. Where that is 0, or where no
+    sample is in reach, the smooth is null.
+    """
+    cells = materialize(to_cells(samples).select("x", "n", "y"))
+    lo, hi, rule_of_thumb = totals(cells, *_span_and_bandwidth(kernel))
+    h = rule_of_thumb if bandwidth is None else bandwidth
+    figures = {"lo": lo, "hi": hi, "h": h}
+    span = aliased({name: F.lit(value).cast("double") for name, value in figures.items()})
+    points = with_grid(samples.sparkSession.range(1, numPartitions=1).select(span), size)
+    if lo == hi:
+        mean = F.when(F.col("h") > 0, F.col("smooth"))
+        return attach(points, cells.selectExpr("y AS smooth")).withColumn("smooth", mean)
+    sums = grid_sums(cells, [], Grid(lo, (hi - lo) / (size - 1), size), h, _for_pooling(kernel))
+    per_grid_point = sums.select("grid_no", smooth_of_sums().alias("smooth"))
+    return points.join(F.broadcast(per_grid_point), "grid_no", "left")
+
+
+@grouped
 def distance_from_pooled_mean(
-    samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float
+    samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float, kernel: Kernel = GAUSSIAN
 ) -> DataFrame:
     """How far each group's smooth lies from that of all samples, at the times where it has one."""
-    sums = materialize(kernel_sums(samples, by, grid, bandwidth))
+    sums = materialize(kernel_sums(samples, by, grid, bandwidth, kernel))
     pooled = sums.groupBy("t0").agg(*aliased(merged_sums()))
     per_grid_time = pooled.select("t0", smooth_of_sums().alias("pooled"))
     return (

@@ -65,13 +65,18 @@ def cell_squared_error(fitted: str = "fitted") -> Column:
     return F.expr(f"ss + n * (y - {fitted}) * (y - {fitted})")
 
 
-def mean_squared_error(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``n_scored`` observations with a ``fitted`` value, and their ``mse``, if any."""
+def mean_squared_error(
+    cells: DataFrame, by: Sequence[str] = (), extras: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group, ``n_scored`` observations with a ``fitted`` value, and their ``mse``, if any.
+
+    ``extras`` are further aggregates over all of the group's cells.
+    """
     n_scored = F.expr("nvl(sum(n) FILTER (WHERE fitted IS NOT NULL), 0)")
     error = F.sum(cell_squared_error())
     error = F.when(error < F.expr("sum(n * y * y)") * _EXACT_FIT, 0.0).otherwise(error)
     return cells.groupBy(*by).agg(
-        n_scored.alias("n_scored"), F.try_divide(error, n_scored).alias("mse")
+        n_scored.alias("n_scored"), F.try_divide(error, n_scored).alias("mse"), *extras
     )
 
 

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcurves.functions.kernel import silverman
 from sparkcurves.functions.numeric import is_finite
-from sparkcurves.operators.binning import BINS_PER_BANDWIDTH, to_binned_cells, with_bins
 from sparkcurves.operators.designs import for_each_knot_count, with_range
 from sparkcurves.operators.fold_cells import fold_cells
 from sparkcurves.operators.joins import attach
@@ -52,14 +50,10 @@ def cv_select_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("degree", "multiplier", "n_scored", "cv_mse", "is_best")
 
 
-def approx_cv_local_degree(
-    spark: SparkSession, data_dir: str, bins_per_bandwidth: float = BINS_PER_BANDWIDTH
-) -> DataFrame:
-    """Choose the degree of local regression on weight, whose crowded values are binned."""
-    cars = car_observations(spark, data_dir, "weight")
-    dealt = with_folds(cars)
-    binned = with_bins(dealt, cars.agg(silverman("x")).first()[0], bins_per_bandwidth)
-    cells = materialize(to_binned_cells(binned, ["fold"]))
+def approx_cv_local_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the degree of local regression on weight, which has too many values for exact fits."""
+    cells = fold_cells(car_observations(spark, data_dir, "weight"))
+    cells = cells.select("fold", "x", "n", "y", "ss")
     size = cells.agg(F.sum("n").alias("n_cars"))
     scores = attach(select_local_setting(cells, LOCAL_DEGREES, method="approximate"), size)
     return scores.select("degree", "n_cars", "cv_mse", "is_best")

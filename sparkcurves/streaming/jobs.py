@@ -15,6 +15,7 @@ from sparkcurves.functions.numeric import finite_or_null
 from sparkcurves.operators import functional
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import with_fixed_design
+from sparkcurves.operators.grid_sums import merged_sums
 from sparkcurves.operators.joins import attach, fits_broadcast, for_each
 from sparkcurves.operators.least_squares import LeastSquares, fit_spline
 from sparkcurves.operators.observations import to_cells, to_observations
@@ -73,7 +74,7 @@ def _keep_smooths_current(
         folder,
         keys=[key, "t0"],
         summarize=summarize,
-        merge=functional.merged_sums(),
+        merge=merged_sums(),
         results={"smooth": functional.smooth_of_sums()},
         interval=interval,
     )

@@ -1,12 +1,21 @@
 import numpy as np
 import pandas as pd
 import pytest
-
-from sparkcurves.operators import sample_smoothing
-from sparkcurves.operators.functional import drop_redeliveries, smooth_on_grid
-from sparkcurves.operators.sample_smoothing import denoise, select_own_bandwidth
+from pyspark.sql import functions as F
+
+from sparkcurves.functions.kernel import KERNELS, REACH, Kernel, gaussian_series
+from sparkcurves.operators import neighbour_sums
+from sparkcurves.operators.functional import drop_redeliveries, pooled_mean, smooth_on_grid
+from sparkcurves.operators.sample_smoothing import (
+    denoise,
+    select_own_bandwidth,
+    select_pooled_bandwidth,
+)
 from tests.support import brute_force as brute
 from tests.support.frames import assert_rows, fetch, to_spark
+from tests.support.sessions import physical_plan
+
+COSINE = Kernel("cosine", F.cos, reach=1.5)
 
 
 @pytest.fixture(scope="module")
@@ -17,15 +26,42 @@ def two_units(spark):
 
 @pytest.fixture(scope="module")
 def uneven_units() -> pd.DataFrame:
-    """A small unit, and two too large to be gathered that have samples at the end of reach."""
+    """A small unit, and two large ones that have samples at the end of reach."""
     random = np.random.default_rng(9)
-    size = sample_smoothing.MAX_EXACT_SAMPLES + 400
-    x = np.r_[np.round(random.uniform(0, 20, size), 2), 26.7, 33.4, 60, 60, 90]
+    x = np.r_[np.round(random.uniform(0, 20, 1424), 2), 26.7, 33.4, 60, 60, 90]
     noisy = pd.DataFrame({"unit": 1, "x": x, "y": random.normal(30 + 5 * np.sin(x), 2)})
     units = [noisy, noisy.assign(unit=2, y=1e6 + 0.1), noisy[::50].assign(unit=3)]
     return pd.concat(units, ignore_index=True).reset_index(names="id")[["unit", "id", "x", "y"]]
 
 
+@pytest.fixture(scope="module")
+def awkward_units() -> pd.DataFrame:
+    """Units that are crowded, sparse, long, far from 0, and at whole bandwidths from the grid."""
+    random = np.random.default_rng(12)
+    times = {
+        "crowded": np.r_[random.uniform(3, 9, 1500).round(3), [4.0] * 300, 15.7, 29],
+        "tenths": np.arange(-30, 330, 3) / 10,
+        "edges": [0.0, 2.0, 2.0, 7.999999, 7.9999995, 20.0000001, 26.3, 28.3],
+        "long": random.uniform(-700, 700, 1200),
+        "late": 1.7e9 + random.uniform(0, 40, 150),
+        "wild": [-1e300, 1e18, 1e300, 5.5],
+        None: [11.25],
+    }
+    units = [pd.DataFrame({"unit": unit, "x": x}) for unit, x in times.items()]
+    samples = pd.concat(units, ignore_index=True).reset_index(names="id")[["unit", "id", "x"]]
+    return samples.assign(y=random.normal(30, 10, len(samples)))
+
+
+@pytest.fixture
+def small_slices(monkeypatch, at_scale):
+    """Share even small units between tasks."""
+    monkeypatch.setattr(neighbour_sums, "SLICE_CELLS", 100)
+
+
+def smooths_of(samples: pd.DataFrame, at, h: float, name: str = "gaussian") -> np.ndarray:
+    return brute.weighted_means(brute.kernel(samples.x, at, h, name), samples.y)
+
+
 def redelivered(spark, samples: pd.DataFrame):
     return to_spark(spark, pd.concat([samples, samples[::3]]))
 
@@ -69,11 +105,113 @@ def test_leave_one_out_errors_hold_in_units_of_any_size(spark, request, uneven_u
     assert_rows(scores.select(*columns), pd.DataFrame(expected, columns=columns), rtol=1e-5)
 
 
-def test_copies_choose_no_route_and_both_routes_agree_on_one_unit(spark, uneven_units):
-    own = uneven_units[:600]
-    exact = own.assign(smooth=brute.weighted_means(brute.kernel(own.x, own.x, 1), own.y))
-    deliveries = to_spark(spark, pd.concat([own] * 3))
-    assert_rows(denoise(deliveries, ["unit"], 1), exact, "id", rtol=1e-14, atol=0)
-    approximate = fetch(denoise(deliveries, ["unit"], 1, max_exact_samples=599))
-    assert_rows(approximate, exact, "id", rtol=1e-6)
-    assert not np.allclose(approximate.sort_values("id").smooth, exact.smooth, rtol=1e-14, atol=0)
+@pytest.mark.parametrize("kernel", [*KERNELS.values(), gaussian_series(1e-13), COSINE])
+def test_every_kernel_gives_the_weighted_means_on_a_grid(spark, awkward_units, kernel):
+    def curves(grid: range, h: float):
+        expected = pd.concat(
+            pd.DataFrame({"unit": unit, "t0": grid, "n_samples": len(own)}).assign(
+                n_support=np.count_nonzero(brute.kernel(own.x, grid, h, kernel.name), axis=1),
+                smooth=smooths_of(own, grid, h, kernel.name),
+            )
+            for unit, own in brute.groups(awkward_units, "unit")
+        )
+        found = smooth_on_grid(to_spark(spark, awkward_units), ["unit"], grid, h, kernel)
+        return found.select(*expected), expected
+
+    assert_rows(*curves(range(31), 2), rtol=1e-12, atol=0)
+    assert_rows(*curves(range(-8, 40, 7), 0.3), rtol=1e-12, atol=0)
+
+
+@pytest.mark.parametrize("name", ["gaussian", "uniform", "epanechnikov", "tricube"])
+def test_every_kernel_denoises_units_that_span_many_tasks(spark, small_slices, awkward_units, name):
+    expected = [
+        own.assign(smooth=smooths_of(own, own.x, 2, name))
+        for _, own in brute.groups(awkward_units, "unit")
+    ]
+    denoised = denoise(redelivered(spark, awkward_units), ["unit"], 2, KERNELS[name])
+    assert_rows(denoised, pd.concat(expected), "id", rtol=1e-12, atol=0)
+
+
+@pytest.mark.parametrize("name", ["uniform", "epanechnikov"])
+def test_compact_kernels_leave_one_out_exactly(spark, awkward_units, name):
+    expected = [
+        {"unit": unit, "bandwidth": h, "loo_mse": brute.leave_one_out_error(own, h, name)}
+        for unit, own in brute.groups(awkward_units, "unit")
+        for h in (0.6, 3.0)
+    ]
+    samples = to_spark(spark, awkward_units)
+    scores = select_own_bandwidth(samples, ["unit"], [0.6, 3.0], KERNELS[name])
+    assert_rows(scores.select("unit", "bandwidth", "loo_mse"), expected, rtol=1e-5)
+
+
+@pytest.mark.parametrize("name", ["gaussian", "biweight"])
+def test_no_unit_helps_to_predict_itself_in_any_slice(spark, small_slices, name):
+    random = np.random.default_rng(13)
+    unit = np.r_[random.integers(0, 25, 900), [0] * 300]
+    # The control unit alone runs on, and slowly leaves the reach of all others.
+    x = np.r_[random.uniform(0, 10, 900), random.uniform(10, 20, 300)].round(2)
+    samples = pd.DataFrame({"unit": unit, "id": range(len(x)), "x": x, "y": random.normal(x)})
+
+    def error(units: pd.DataFrame) -> float:
+        held, others = (samples[samples.unit.isin(units.id) == side] for side in (True, False))
+        return ((held.y - smooths_of(others, held.x, 0.777, name)) ** 2).mean()
+
+    expected = np.mean([error(held) for _, held in brute.folds(pd.DataFrame({"id": range(25)}))])
+    scores = select_pooled_bandwidth(to_spark(spark, samples), "unit", [0.777], KERNELS[name])
+    assert scores.first().cv_mse == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("radius", [0.01, 0.2, 0.5])
+@pytest.mark.parametrize("tolerance", [1e-2, 1e-6, 1e-10])
+def test_the_order_of_the_series_follows_from_the_tolerance(radius, tolerance):
+    series = gaussian_series(tolerance).expansion
+    distance, offset = np.meshgrid(np.linspace(0, REACH + radius), np.linspace(-radius, radius))
+
+    def worst_error(n_terms: int) -> float:
+        weights = series.weighted(distance, series.features(offset, n_terms))
+        return np.abs(weights / np.exp(-((distance + offset) ** 2) / 2) - 1).max()
+
+    n_terms = series.n_terms(radius)
+    assert worst_error(n_terms) <= tolerance < worst_error(max(n_terms - 2, 1))
+
+
+def test_the_series_keeps_its_bound_in_sparse_and_crowded_bins(spark, awkward_units):
+    tolerance, grid, samples = 1e-3, range(31), to_spark(spark, awkward_units)
+    on_grid = fetch(smooth_on_grid(samples, ["unit"], grid, 1, gaussian_series(tolerance)))
+    at_samples = fetch(denoise(samples, ["unit"], 1, gaussian_series(tolerance)))
+    for found in (on_grid.rename(columns={"t0": "x"}), at_samples):
+        for unit in ("crowded", "edges", "tenths"):
+            own, points = awkward_units[awkward_units.unit == unit], found[found.unit == unit]
+            exact = smooths_of(own, points.x, 1)
+            assert np.array_equal(points.smooth.isna(), np.isnan(exact))
+            assert 0 < np.nanmax(np.abs(points.smooth - exact)) <= tolerance * np.ptp(own.y)
+
+
+@pytest.mark.parametrize(
+    ("kernel", "bandwidth", "rule_factor"),
+    [(KERNELS["epanechnikov"], None, 2.2138), (KERNELS["uniform"], 0.5, None), (COSINE, None, 1)],
+)
+def test_the_mean_function_takes_any_kernel(spark, uneven_units, kernel, bandwidth, rule_factor):
+    samples = uneven_units[uneven_units.unit != 2]
+    result = pooled_mean(to_spark(spark, samples), 50, kernel, bandwidth)
+    assert "Arrow" not in physical_plan(result)
+    curve, x = fetch(result).sort_values("grid_no"), np.linspace(samples.x.min(), 90, 50)
+    h = curve.h.iloc[0]
+    assert h == pytest.approx(bandwidth or rule_factor * brute.silverman(samples.x), rel=1e-4)
+    assert_rows(curve[["x", "smooth"]], {"x": x, "smooth": smooths_of(samples, x, h, kernel.name)})
+
+
+def test_the_mean_function_of_one_time_or_none(two_units):
+    one_time = two_units.where("x = 0")
+    assert fetch(pooled_mean(one_time, 3, bandwidth=1)).smooth.tolist() == [2.5] * 3
+    for samples in (one_time, two_units.limit(0)):
+        assert fetch(pooled_mean(samples, 3)).smooth.isna().tolist() == [True] * 3
+
+
+def test_unusable_settings_fail_clearly(two_units):
+    with pytest.raises(ValueError, match="on grids only"):
+        denoise(two_units, ["unit"], 1, COSINE)
+    with pytest.raises(ValueError, match="positive and finite"):
+        smooth_on_grid(two_units, ["unit"], range(3), 0)
+    with pytest.raises(ValueError, match="positive and finite"):
+        select_own_bandwidth(two_units, ["unit"], [1, -1])

@@ -3,11 +3,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkcurves.operators import binning, point_fits, stretches
-from sparkcurves.operators.binning import to_binned_cells, with_bins
+from sparkcurves.operators import point_fits, stretches
+from sparkcurves.operators.fold_cells import fold_cells
 from sparkcurves.operators.local import METHODS, LocalModel, bandwidths, local_fits
 from sparkcurves.operators.observations import to_cells
-from sparkcurves.operators.resampling import with_folds
 from sparkcurves.operators.tuning import select_local_setting
 from sparkcurves.workspace import materialize
 from tests.support import brute_force as brute
@@ -130,37 +129,10 @@ def test_proxies_bound_the_partners_of_a_point(spark):
     assert many.mass.sum() == pytest.approx(200_000)
 
 
-def test_binned_cells_keep_the_moments_and_the_sparse_values(spark, rugged):
-    cells = fetch(to_binned_cells(with_bins(to_spark(spark, rugged), bandwidth=4.0)))
-    assert len(cells) < len(rugged) / 20
-    assert {26.5, 45, 45.5, 47, 70} < set(cells.x)
-    for intercept, slope in [(0, 0), (30, 0), (10, -2)]:
-        error = cells.ss + cells.n * (cells.y - intercept - slope * cells.x) ** 2
-        assert error.sum() == pytest.approx(((rugged.y - intercept - slope * rugged.x) ** 2).sum())
-
-
-def test_binning_barely_moves_a_cross_validation_score(spark):
+def test_the_approximate_method_barely_moves_a_cross_validation_score(spark):
     random = np.random.default_rng(10)
     x = random.lognormal(8, 0.25, 6000)
     rows = pd.DataFrame({"id": range(len(x)), "x": x, "y": random.normal(7e4 / x, 3)})
-    binned = with_bins(with_folds(to_spark(spark, rows)), brute.silverman(x))
-    cells = materialize(to_binned_cells(binned, ["fold"]))
-    assert cells.count() < 0.7 * len(rows)
     exact = brute.fold_errors(brute.local(1), brute.folds(rows)).mean()
-    assert select_local_setting(cells, [1]).first().cv_mse == pytest.approx(exact, rel=1e-5)
-
-
-def test_the_bin_width_sets_the_accuracy_even_if_every_bin_is_merged(spark, monkeypatch):
-    monkeypatch.setattr(binning, "MAX_BIN_VALUES", 0)
-    random = np.random.default_rng(11)
-    x = random.uniform(0, 20, 5000)
-    rows = pd.DataFrame({"id": range(len(x)), "x": x, "y": random.normal(5 * np.sin(x), 1)})
-    exact = brute.fold_errors(brute.local(1), brute.folds(rows)).mean()
-    dealt = with_folds(to_spark(spark, rows))
-
-    def error(bins_per_bandwidth: float) -> float:
-        binned = with_bins(dealt, brute.silverman(x), bins_per_bandwidth)
-        score = select_local_setting(materialize(to_binned_cells(binned, ["fold"])), [1]).first()
-        return abs(score.cv_mse / exact - 1)
-
-    assert error(binning.BINS_PER_BANDWIDTH) < min(2e-5, error(1) / 64)
+    scores = select_local_setting(fold_cells(to_spark(spark, rows)), [1], method="approximate")
+    assert scores.first().cv_mse == pytest.approx(exact, rel=1e-6)

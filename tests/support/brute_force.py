@@ -178,11 +178,23 @@ def silverman(x) -> float:
     return 1.06 * np.std(x) * len(x) ** -0.2 if np.ptp(x) else 0.0
 
 
-def kernel(x, at, h: float) -> np.ndarray:
+# Each kernel's weight at u bandwidths, for u >= 0.
+PROFILES = {
+    "gaussian": lambda u: np.where(np.exp(-(u**2) / 2) > 1e-10, np.exp(-(u**2) / 2), 0.0),
+    "uniform": lambda u: np.where(u <= 1, 1.0, 0.0),
+    "triangular": lambda u: np.maximum(1 - u, 0),
+    "epanechnikov": lambda u: np.maximum(1 - u, 0) * (1 + u),
+    "biweight": lambda u: (np.maximum(1 - u, 0) * (1 + u)) ** 2,
+    "triweight": lambda u: (np.maximum(1 - u, 0) * (1 + u)) ** 3,
+    "tricube": lambda u: np.where(u < 1, (1 - u) * (1 + u + u * u), 0.0) ** 3,
+    "cosine": lambda u: np.where(u < 1.5, np.cos(u), 0.0),
+}
+
+
+def kernel(x, at, h: float, name: str = "gaussian") -> np.ndarray:
     """The matrix of weights, one row for each value of ``at``."""
     with np.errstate(all="ignore"):
-        weights = np.exp(-((np.subtract.outer(np.asarray(at), np.asarray(x)) / h) ** 2) / 2)
-    return np.where(weights > 1e-10, weights, 0.0)
+        return PROFILES[name](np.abs(np.subtract.outer(np.asarray(at), np.asarray(x)) / h))
 
 
 def weighted_means(weights: np.ndarray, y: pd.Series) -> np.ndarray:
@@ -190,8 +202,8 @@ def weighted_means(weights: np.ndarray, y: pd.Series) -> np.ndarray:
     return weights @ y.to_numpy() / np.where(mass > 0, mass, NAN)
 
 
-def leave_one_out_error(samples: pd.DataFrame, h: float) -> float:
-    others = kernel(samples.x, samples.x, h) * ~np.eye(len(samples), dtype=bool)
+def leave_one_out_error(samples: pd.DataFrame, h: float, name: str = "gaussian") -> float:
+    others = kernel(samples.x, samples.x, h, name) * ~np.eye(len(samples), dtype=bool)
     return ((samples.y - weighted_means(others, samples.y)) ** 2).mean()
 
 

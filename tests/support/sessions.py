@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkcurves.session import session_builder
 
 # Many tiny jobs generate much code and keep little data.
-JVM_OPTIONS = ("-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xmn512m")
+JVM_OPTIONS = (
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:+UseParallelGC",
+    "-Xmn512m",
+)
 
 
 def local_session(scratch: Path) -> SparkSession:
