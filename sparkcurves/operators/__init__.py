@@ -7,7 +7,8 @@ Operators share a few column names:
   their squared deviations from it;
 * *points* are any rows with an ``x`` to predict at, and get the column ``fitted``.
 
-``by`` names grouping columns, which must be plain identifiers. Every group is treated on its own,
-and null is a group like any other. Repetitions, folds and candidate models are such columns too,
-so the number of Spark jobs does not grow with them.
+``by`` names grouping columns, which may be called anything (see ``keys``). Every group is treated
+on its own, and null is a group like any other. Repetitions, folds and candidate models are such
+columns too, so the number of Spark jobs does not grow with them. The building blocks of operators
+take ``keys`` instead, which their callers have made sure clash with nothing.
 """

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from sparkcurves.numerics.normal_equations import SplineFit, merge_pieces
 from sparkcurves.numerics.smoother import Rule
 from sparkcurves.operators.curves import Curves
-from sparkcurves.operators.joins import for_each, join_groups, lookup
+from sparkcurves.operators.joins import for_each, join_groups, lookup, sized
+from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.least_squares import summands
 from sparkcurves.operators.long_splines import (
     GROUP_FIGURES,
@@ -28,7 +29,7 @@ from sparkcurves.operators.observations import as_single_cells
 from sparkcurves.operators.ordering import with_position
 from sparkcurves.operators.smoothing import MIN_BUDGET_POINTS
 from sparkcurves.operators.tasks import solve_rows
-from sparkcurves.workspace import materialize
+from sparkcurves.workspace import materialize, measured
 
 # The mesh intervals of a section, which is all of the first mesh, and how much finer the next is.
 SECTION_INTERVALS = 256
@@ -55,9 +56,15 @@ def fit_adaptive_splines(
     group needs ``MIN_BUDGET_POINTS`` of them. ``budget_per_point`` may depend on the ``by``
     columns. Where it is null, the budget is the noise that neighbouring points show.
     """
+    per_point = F.lit(budget_per_point).cast("double")
+    return _fit(cells.withColumn("_per_point", per_point), by)
+
+
+@grouped
+def _fit(cells: DataFrame, by: Sequence[str]) -> Curves:
     keys = list(by) or ["whole"]
     cells = cells if by else for_each(cells, "whole", [0])
-    points = materialize(_with_allowances(cells, keys, F.lit(budget_per_point).cast("double")))
+    points = materialize(_with_allowances(cells, keys))
     searches = materialize(
         points.groupBy(*keys).agg(
             F.count("*").alias("n_points"),
@@ -79,13 +86,13 @@ def fit_adaptive_splines(
     return Curves(materialize(table), by, segmented=segmented)
 
 
-def _with_allowances(cells: DataFrame, keys: Sequence[str], per_point: Column) -> DataFrame:
+def _with_allowances(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rank the points, and give each the ``allowance`` that it adds to its group's budget.
 
     Noise is the scaled distance of a point from the line through its two neighbours (Gasser, Sroka
     and Jennen-Steinmetz, 1986), which a smooth signal hardly enters, however many bends it has.
     """
-    ranked = with_position(cells.selectExpr(*keys, "x", "first_y AS y"), ["x"], keys)
+    ranked = with_position(cells.selectExpr(*keys, "x", "first_y AS y", "_per_point"), ["x"], keys)
     run = Window.partitionBy(*keys, F.floor(F.col("pos") / _NOISE_RUN)).orderBy("pos")
     left, right = (shift(F.struct("x", "y")).over(run) for shift in (F.lag, F.lead))
     share = (right["x"] - F.col("x")) / (right["x"] - left["x"])
@@ -94,7 +101,7 @@ def _with_allowances(cells: DataFrame, keys: Sequence[str], per_point: Column) -
     size = F.col("size")
     compared = size - 2 * F.ceil(size / _NOISE_RUN)
     scale = (size + _NOISE_MARGIN * F.sqrt(2 * size)) / compared
-    allowance = F.coalesce(per_point, noise * scale, F.lit(0.0)).alias("allowance")
+    allowance = F.coalesce("_per_point", noise * scale, F.lit(0.0)).alias("allowance")
     return ranked.where(size >= MIN_BUDGET_POINTS).select(*keys, "pos", "x", "y", allowance)
 
 
@@ -118,11 +125,10 @@ def _search_pass(
     outputs = "breaks array<array<double>>, used_up boolean"
     chosen = solve_rows(sections, _choose_knots, ["points", "section", "is_last", "aim"], outputs)
     breaks = chosen.select(*keys, "used_up", F.explode("breaks").alias("point"))
-    breaks = materialize(breaks.withColumn("x", F.get("point", 0)))
+    breaks, n_breaks = measured(breaks.withColumn("x", F.get("point", 0)), F.count("*"))
 
-    figures = dict.fromkeys(GROUP_FIGURES, F.lit(1.0)) | {"size": F.col("intervals") + 1}
-    segments = fit_in_blocks(breaks, searches.withColumns(figures), keys, _LEAST_SQUARES)
-    segments = lookup(segments, searches.select(*keys, "mean_y"), keys, traffic=breaks)
+    groups, n_bytes = sized(searches.withColumns(dict.fromkeys(GROUP_FIGURES, F.lit(1.0))))
+    segments = fit_in_blocks(breaks, groups, keys, _LEAST_SQUARES, n_breaks, n_bytes)
     uncentred = F.expr("transform(coefficients, c -> array(c[0] + mean_y, c[1], c[2], c[3]))")
     table = materialize(as_curve_table(segments.withColumn("coefficients", uncentred), keys))
     curves = Curves(table.drop("penalty"), keys, segmented=not table.where("segment > 0").isEmpty())

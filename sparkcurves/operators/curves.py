@@ -12,6 +12,7 @@ from sparkcurves.functions.basis import grid_point, piece_index, polynomial_at
 from sparkcurves.functions.columns import constant
 from sparkcurves.functions.numeric import finite_or_null
 from sparkcurves.operators.joins import attach, attach_stored, lookup
+from sparkcurves.operators.keys import GroupKeys, grouped
 from sparkcurves.operators.ordering import amount_up_to
 from sparkcurves.sources.publishing import publish, read_published
 from sparkcurves.workspace import materialize
@@ -34,6 +35,7 @@ def with_grid(spans: DataFrame, size: int = GRID_SIZE) -> DataFrame:
     )
 
 
+@grouped
 def grid_over(points: DataFrame, by: Sequence[str] = (), size: int = GRID_SIZE) -> DataFrame:
     """The grid from each group's smallest to its largest ``x``, both included."""
     spans = points.groupBy(*by).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
@@ -89,8 +91,9 @@ class Curves:
 
     def only(self, key: str, value: str | int) -> Self:
         """The curves with one value of a key, which points then need not have."""
-        others = [name for name in self.by if name != key]
-        return replace(self, table=self.table.where(F.col(key) == value), by=others)
+        keys = GroupKeys([key])
+        chosen = keys.hide(self.table).where(F.col(keys.inside(key)) == value).drop(*keys.hidden)
+        return replace(self, table=chosen, by=[name for name in self.by if name != key])
 
     def materialized(self) -> Self:
         """The same curves, fitted once for repeated use."""
@@ -104,10 +107,12 @@ class Curves:
     def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> Self:
         """Read the model table that ``save`` wrote last."""
         table = read_published(spark, path)
-        limits = table.agg(F.max("degree"), F.max(F.array_size("knots")), F.max("segment"))
+        figures = "array_size(coefficients[0]) - 1", "array_size(knots)", "segment"
+        limits = GroupKeys(by).hide(table).selectExpr(*[f"max({figure})" for figure in figures])
         degree, max_knots, last_segment = limits.first()
         return cls(table, by, degree or 0, max_knots, segmented=bool(last_segment))
 
+    @grouped
     def pieces(self) -> DataFrame:
         """One row per piece: its ``piece_no`` in the segment, ``x_from``, ``x_to``, ``terms``."""
         return (
@@ -117,6 +122,7 @@ class Curves:
             .drop("knots", "coefficients")
         )
 
+    @grouped
     def predict(self, points: DataFrame, output: str = "fitted") -> DataFrame:
         """Add the value of each point's curve at its ``x``; null if x is not finite.
 
@@ -131,12 +137,9 @@ class Curves:
 
     def at(self, values: Column) -> DataFrame:
         """Each curve at an array of values that may depend on its row: ``x`` and ``fitted``."""
-        if self.segmented:
-            starts = self.table.where("segment = 0")
-            return self.predict(starts.select(*self.by, F.explode(values).alias("x")))
-        points = self.table.withColumn("x", F.explode(values)).selectExpr(*self.by, "x", *_CURVE)
-        return _with_value(points, self.degree, self.max_knots, "fitted")
+        return replace(self, table=self.table.withColumn("_values", values))._at_own_values()
 
+    @grouped
     def on_grid(self, size: int = GRID_SIZE) -> DataFrame:
         """Each curve on the grid over its own range: ``grid_no``, ``x`` and ``fitted``."""
         if self.segmented:
@@ -145,10 +148,19 @@ class Curves:
         points = with_grid(self.table.selectExpr(*self.by, "lo", "hi", *_CURVE), size)
         return _with_value(points, self.degree, self.max_knots, "fitted")
 
+    @grouped
+    def _at_own_values(self) -> DataFrame:
+        if self.segmented:
+            starts = self.table.where("segment = 0")
+            return self.predict(starts.select(*self.by, F.explode("_values").alias("x")))
+        points = self.table.withColumn("x", F.explode("_values")).selectExpr(*self.by, "x", *_CURVE)
+        return _with_value(points, self.degree, self.max_knots, "fitted")
+
     def _join_segments(self, points: DataFrame) -> DataFrame:
         """An as-of join: a point's segment number is the count of segment borders up to it."""
         borders = self.table.where("segment > 0").selectExpr(*self.by, "lo AS x", "1 AS amount")
         numbers = amount_up_to(points, borders, self.by).withColumnRenamed("amount", "_segment")
         numbered = attach(points, numbers, [*self.by, "x"])
         segments = self.table.selectExpr(*self.by, "segment AS _segment", *_CURVE)
-        return lookup(numbered, segments, [*self.by, "_segment"]).drop("_segment")
+        keys = [*self.by, "_segment"]
+        return lookup(numbered, segments, keys, n_bytes=self.n_bytes).drop("_segment")

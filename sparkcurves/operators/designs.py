@@ -15,8 +15,11 @@ from sparkcurves.functions.basis import piece_index
 from sparkcurves.functions.columns import constant
 from sparkcurves.functions.numeric import weighted_mean
 from sparkcurves.operators.joins import attach, for_each
+from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.observations import as_single_cells, to_cells
 
+DESIGN_COLUMNS = ("degree", "lo", "hi", "mean_y", "k", "knots")
+
 
 class Model(NamedTuple):
     """A named spline with ``k`` evenly spaced knots; without knots it is a polynomial."""
@@ -35,6 +38,7 @@ def cubic_spline(knots: int) -> Model:
     return Model("regression_spline", degree=3, k=knots)
 
 
+@grouped
 def ranges(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``n_rows``, and all that a design takes from the data: lo, hi and mean_y."""
     return cells.groupBy(*by).agg(
@@ -45,6 +49,7 @@ def ranges(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+@grouped
 def with_range(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each cell the ``ranges`` of its own group."""
     return attach(cells, ranges(cells, by), by)
@@ -61,6 +66,7 @@ def for_each_model(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     return rows.select("*", F.inline(constant([model._asdict() for model in models], layout)))
 
 
+@grouped
 def with_even_design(
     observations: DataFrame, knots: int, degree: int = 3, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,7 +91,8 @@ def with_fixed_design(cells: DataFrame, breaks: Sequence[float], degree: int = 3
 
 def design_columns(rows: DataFrame) -> list[str]:
     """The columns that make up the design of these rows."""
-    return ["degree", "lo", "hi", "mean_y", "knots" if "knots" in rows.columns else "k"]
+    unused = "k" if "knots" in rows.columns else "knots"
+    return [name for name in DESIGN_COLUMNS if name != unused]
 
 
 def locate(cells: DataFrame, max_knots: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkcurves.functions.columns import aliased
 from sparkcurves.functions.numeric import finite_or_null
 from sparkcurves.operators.joins import attach
+from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.ordering import exact_quantiles
 from sparkcurves.operators.scoring import listed_order, mark_best
 from sparkcurves.operators.study import MODELS
@@ -44,6 +45,7 @@ def _podium(scores: Mapping[str, Column]) -> Column:
     return F.sort_array(F.filter(F.array(*entries), lambda entry: entry["score"].isNotNull()))
 
 
+@grouped
 def best_models(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``n_models`` with a score, the ``best_model`` and its ``best_mse``."""
     podium = _podium({model: _lowest_score([model]) for model in MODELS})
@@ -59,6 +61,7 @@ def best_models(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+@grouped
 def by_family(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per repetition, named by ``by``: ``basis_mse``, ``local_mse`` and ``polynomial_mse``.
 
@@ -69,6 +72,7 @@ def by_family(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return scores.groupBy(*by).agg(*aliased(lowest))
 
 
+@grouped
 def stack_families(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn the result of ``by_family`` into one row per ``family``, with its ``mse`` or null."""
     named = repetitions.withColumnsRenamed({f"{family}_mse": family for family in FAMILIES})
@@ -102,11 +106,13 @@ def _box_figures() -> list[Column]:
     ]
 
 
+@grouped
 def summarize(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation and extremes of each family's error over the repetitions."""
     return stack_families(repetitions, by).groupBy(*by, "family").agg(*_summary_figures())
 
 
+@grouped
 def leading_families(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The families with the lowest and the second lowest mean error, where there are any."""
     podium = _podium({family: F.avg(f"{family}_mse") for family in FAMILIES})
@@ -123,6 +129,7 @@ def leading_families(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
+@grouped
 def paired_differences(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Wins and mean difference, with its standard error, where both families of a pair scored."""
     pairs = [
@@ -147,6 +154,7 @@ def paired_differences(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFr
     )
 
 
+@grouped
 def against_quartiles(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``rep``'s score per family, with the family's exact quartiles, however many there are.
 
@@ -158,11 +166,13 @@ def against_quartiles(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFra
     return attach(scores, quartiles, keys, salt=["rep"]).withColumn("side", _outlier_side())
 
 
+@grouped
 def boxes_of(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``box_figures`` of scores that are already set ``against_quartiles``."""
     return scores.groupBy(*by, "family").agg(F.count("mse").alias("n_reps"), *_box_figures())
 
 
+@grouped
 def box_figures(repetitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, whiskers and outlier count of each family that has scores, however many."""
     return boxes_of(against_quartiles(repetitions, by), by)

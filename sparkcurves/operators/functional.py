@@ -27,7 +27,7 @@ from sparkcurves.operators.joins import Lanes, attach, join_groups, lookup
 from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import as_single_cells, to_cells
-from sparkcurves.workspace import materialize, spread, totals
+from sparkcurves.workspace import materialize, measured, spread
 
 
 @grouped
@@ -171,8 +171,8 @@ def pooled_mean(
     The bandwidth ``h`` is by default the kernel's rule of thumb. Where that is 0, or where no
     sample is in reach, the smooth is null.
     """
-    cells = materialize(to_cells(samples).select("x", "n", "y"))
-    lo, hi, rule_of_thumb = totals(cells, *_span_and_bandwidth(kernel))
+    cells = to_cells(samples).select("x", "n", "y")
+    cells, lo, hi, rule_of_thumb = measured(cells, *_span_and_bandwidth(kernel))
     h = rule_of_thumb if bandwidth is None else bandwidth
     figures = {"lo": lo, "hi": hi, "h": h}
     span = aliased({name: F.lit(value).cast("double") for name, value in figures.items()})

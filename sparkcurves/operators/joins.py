@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 from sparkcurves.functions.columns import constant, quoted
-from sparkcurves.workspace import materialize, shuffle_partitions
+from sparkcurves.workspace import measured, shuffle_partitions
 
 # A table without keys becomes a constant in the plan up to this many rows.
 MAX_CONSTANT_ROWS = 256
@@ -40,8 +40,11 @@ def join_groups(
     # Plain equality lets Spark reuse a partitioning, so it is kept for keys that cannot be null.
     nullable = {field.name for field in rows.schema if field.nullable}
     nullable &= {field.name for field in table.schema if field.nullable}
-    renamed = {key: f"_{key}" for key in by}
-    conditions = [F.expr(f"{key} {'<=>' if key in nullable else '='} _{key}") for key in by]
+    renamed = {key: f"_joined{number}" for number, key in enumerate(by)}
+    conditions = [
+        F.expr(f"{quoted(key)} {'<=>' if key in nullable else '='} {other}")
+        for key, other in renamed.items()
+    ]
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
@@ -57,7 +60,7 @@ class Lanes:
     def __init__(self, rows: DataFrame, by: Sequence[str]):
         tasks = shuffle_partitions(rows.sparkSession)
         # Equal keys must hash alike on both sides of a join, also where one is the wider type.
-        keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in by]
+        keys = [F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in by]
         bucket = F.pmod(F.hash(*keys), tasks * _BUCKETS_PER_TASK)
         sizes = dict(rows.groupBy(bucket).count().collect())
         lane_rows = max(sum(sizes.values()) / (tasks * _LANES_PER_TASK), MIN_LANE_ROWS)
@@ -141,9 +144,15 @@ def lookup(
     if not salt:
         return join_groups(rows, table, by, how, where)
     lanes = Lanes(rows if traffic is None else traffic, by)
-    salted = rows.withColumn("lane", lanes.pick(*by, *salt))
-    copies = table.withColumn("lane", lanes.each())
-    return join_groups(salted, copies, [*by, "lane"], how, where).drop("lane")
+    salted = rows.withColumn("_lane", lanes.pick(*map(quoted, by), *salt))
+    copies = table.withColumn("_lane", lanes.each())
+    return join_groups(salted, copies, [*by, "_lane"], how, where).drop("_lane")
+
+
+def sized(table: DataFrame) -> tuple[DataFrame, int]:
+    """Store a table, and give its size as ``lookup`` takes it."""
+    stored, n_bytes = measured(table, F.sum(row_bytes(table)))
+    return stored, n_bytes or 0
 
 
 def attach(
@@ -155,7 +164,8 @@ def attach(
     overall mean or a list of candidate models. ``salt`` is as in ``lookup``.
     """
     if by:
-        return lookup(rows, materialize(summary), by, salt=salt)
+        summary, n_bytes = sized(summary)
+        return lookup(rows, summary, by, n_bytes=n_bytes, salt=salt)
     return attach_stored(rows, summary)
 
 

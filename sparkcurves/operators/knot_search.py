@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkcurves.numerics.normal_equations import ROWS, WEIGHT, SplineFit, merge_pieces
 from sparkcurves.operators.designs import locate, with_range
+from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.least_squares import piece_sums
 from sparkcurves.operators.tasks import solve_rows
 
@@ -53,6 +54,7 @@ def _move_knots(parts: np.ndarray, steps: int, count: int) -> tuple:
     return mesh[list(best[1:-1])], error(best), error(even)
 
 
+@grouped
 def learn_knots(cells: DataFrame, count: int = 4, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``count`` learned ``knots``, ``n``, their ``train_mse`` and that of even knots.
 

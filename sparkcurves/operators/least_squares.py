@@ -22,6 +22,7 @@ from sparkcurves.functions.numeric import array_sum, power_product
 from sparkcurves.numerics.normal_equations import WEIGHT, Penalty, SplineFit
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import (
+    DESIGN_COLUMNS,
     Model,
     design_columns,
     for_each_model,
@@ -29,6 +30,7 @@ from sparkcurves.operators.designs import (
     with_even_design,
     with_range,
 )
+from sparkcurves.operators.keys import GroupKeys, grouped
 from sparkcurves.operators.resampling import TEST_FOLD
 from sparkcurves.operators.tasks import solve_batches
 
@@ -75,11 +77,11 @@ def summands(degree: int) -> list[Column]:
     return [F.lit(1.0), F.col("n"), F.expr("ss + n * r * r"), *responses, *positions]
 
 
-def piece_sums(located: DataFrame, by: Sequence[str], degree: int = 3) -> DataFrame:
+def piece_sums(located: DataFrame, keys: Sequence[str], degree: int = 3) -> DataFrame:
     """The ``sums`` of each group and ``piece``, for fits up to ``degree``."""
     return (
         located.withColumn("r", F.expr("y - mean_y"))
-        .groupBy(*by, "piece")
+        .groupBy(*keys, "piece")
         .agg(F.array(*map(F.sum, summands(degree))).alias("sums"))
     )
 
@@ -157,14 +159,21 @@ class LeastSquares:
     leverage: bool = False
 
     @classmethod
-    def of_models(cls, models: Sequence[Model], by: Sequence[str] = ()) -> "LeastSquares":
+    def of_models(cls, models: Sequence[Model], keys: Sequence[str] = ()) -> "LeastSquares":
         """The fitter for cells that ``for_each_model`` has repeated."""
         degree, knots = max(model.degree for model in models), max(model.k for model in models)
-        return cls([*by, "model"], degree, knots)
+        return cls([*keys, "model"], degree, knots)
 
     def fit(self, cells: DataFrame, trials: Trials | None = None) -> Curves:
-        """Fit cells that carry their design, once or for each of the ``trials``."""
-        return self.solve(self.sums(cells, [trials.part] if trials else []), trials)
+        """Fit cells that carry their design, once or for each of the ``trials``.
+
+        The keys may have any names. One may also be a part of the design, such as its ``k``.
+        """
+        hidden = set(map(GroupKeys(self.keys).inside, cells.columns))
+        keys = GroupKeys([key for key in self.keys if key in hidden or key not in DESIGN_COLUMNS])
+        fitter = replace(self, keys=list(map(keys.inside, self.keys)))
+        sums = fitter.sums(keys.hide(cells), [trials.part] if trials else [])
+        return keys.reveal(fitter.solve(sums, trials))
 
     def sums(self, cells: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
         """Add up ``sums`` per curve and piece, and per value of the ``apart`` columns."""
@@ -212,6 +221,7 @@ class LeastSquares:
         return list(dict.fromkeys([*self.keys, *design_columns(rows)]))
 
 
+@grouped
 def fit_spline(
     observations: DataFrame,
     knots: int,
@@ -232,5 +242,6 @@ def fit_models(cells: DataFrame, models: Sequence[Model], trials: Trials | None
 
 def leverage_curves(curves: Curves) -> Curves:
     """The weight of one observation in its own fitted value, as a function of its x."""
-    table = curves.table.drop("coefficients").withColumnRenamed("leverage", "coefficients")
+    coefficients, leverage = map(GroupKeys(curves.by).outside, ["coefficients", "leverage"])
+    table = curves.table.drop(coefficients).withColumnRenamed(leverage, coefficients)
     return replace(curves, table=table, degree=2 * curves.degree)

@@ -15,6 +15,7 @@ from typing import Literal, Self, get_args
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkcurves.functions.columns import quoted
 from sparkcurves.functions.kernel import REACH, silverman
 from sparkcurves.functions.numeric import is_finite
 from sparkcurves.operators.joins import (
@@ -24,20 +25,24 @@ from sparkcurves.operators.joins import (
     join_groups,
     lookup,
     row_bytes,
+    sized,
 )
+from sparkcurves.operators.keys import GroupKeys, grouped
 from sparkcurves.operators.ordering import amount_up_to
 from sparkcurves.operators.point_fits import MAX_DEGREE, PointFitter
 from sparkcurves.operators.stretches import as_sources, interpolate, with_proxies
 from sparkcurves.sources.publishing import publish, read_published
-from sparkcurves.workspace import materialize, totals
+from sparkcurves.workspace import materialize, measured
 
 Method = Literal["exact", "approximate"]
 METHODS = get_args(Method)
 
-# In its three tiles, a source takes at most this many times the bytes of its group's summary row.
+# A source is joined in three tiles, and then takes at most so many times its group's summary row.
+_TILES = 3
 _SOURCE_BYTES_FACTOR = 11
 
 
+@grouped
 def bandwidths(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's rule-of-thumb bandwidth ``h``."""
     return cells.groupBy(*by).agg(silverman("x", "n").alias("h"))
@@ -45,14 +50,15 @@ def bandwidths(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _approximate(points: DataFrame, fitter: PointFitter) -> DataFrame:
     """Add the fits to points from proxies, interpolating between the nodes where that is safe."""
-    summary = materialize(with_proxies(fitter.exact, fitter.by))
-    by, keys = fitter.by, [*fitter.by, "x"]
+    summary, summary_bytes = sized(with_proxies(fitter.exact, fitter.keys))
+    by, keys = fitter.keys, [*fitter.keys, "x"]
     columns = ["kernel_mass", *[f"fit{degree}" for degree in range(fitter.degree + 1)]]
     nodes = summary.where("node IS NOT NULL").withColumnRenamed("at", "x")
-    node_fits, n_bytes = fitter.fit(nodes, summary)
+    node_fits, n_bytes = fitter.fit(nodes, summary, _TILES * summary_bytes)
     smooth = interpolate(points, lookup(nodes, node_fits, keys, n_bytes=n_bytes), by, columns)
 
-    own_fits, n_bytes = fitter.fit(smooth.where("NOT interpolated"), summary)
+    others = smooth.where("NOT interpolated")
+    own_fits, n_bytes = fitter.fit(others, summary, _TILES * summary_bytes)
     own_fits = own_fits.select(*keys, F.struct(*columns).alias("own"))
     return (
         lookup(smooth, own_fits, keys, traffic=points, n_bytes=n_bytes)
@@ -104,11 +110,16 @@ def local_fits(
         raise ValueError(f"the local method must be one of {', '.join(METHODS)}, not {method!r}")
     if degree not in range(MAX_DEGREE + 1):
         raise ValueError(f"the local degree must be 0, 1 or 2, not {degree}")
-    bandwidth = silverman("x", "n") if bandwidth is None else bandwidth.cast("double")
-    groups = materialize(cells.groupBy(*by).agg(bandwidth.alias("h"), F.count("*").alias("size")))
+    # The points' other columns pass through all the work, and are kept out of its way as well.
+    x, n = map(GroupKeys(by).outside, ["x", "n"])
+    keys = GroupKeys(list(dict.fromkeys([*by, *(name for name in points.columns if name != x)])))
+    named = [F.col(quoted(key)).alias(keys.inside(key)) for key in by]
+    bandwidth = silverman(x, n) if bandwidth is None else bandwidth.cast("double")
+    groups = cells.groupBy(*named).agg(bandwidth.alias("h"), F.count("*").alias("size"))
+    points, cells, by = keys.hide(points), GroupKeys(by).hide(cells), keys.hidden[: len(by)]
     each = row_bytes(groups)
     sizes = F.sum(each), F.sum(each * F.col("size") * _SOURCE_BYTES_FACTOR)
-    groups_bytes, sources_bytes = totals(groups, *sizes)
+    groups, groups_bytes, sources_bytes = measured(groups, *sizes)
 
     widths, cells = groups.drop("size"), cells.select(*by, "x", "n", "y")
     placed = attach_stored(points, widths, by, groups_bytes)
@@ -121,7 +132,8 @@ def local_fits(
         fitted = _approximate(placed, fitter).drop("h")
         if count_support:
             fitted = attach(fitted, _count_support(placed, cells, by), [*by, "x"])
-    return fitted.fillna({"n_support": 0}) if count_support else fitted.drop("n_support")
+    fitted = fitted.fillna({"n_support": 0}) if count_support else fitted.drop("n_support")
+    return keys.reveal(fitted)
 
 
 def for_each_degree(fits: DataFrame, degrees: Sequence[int]) -> DataFrame:
@@ -145,6 +157,7 @@ class LocalModel:
     few_groups: bool = False
 
     @classmethod
+    @grouped
     def fit(
         cls, cells: DataFrame, degree: int = 1, by: Sequence[str] = (), method: Method = "exact"
     ) -> Self:
@@ -154,24 +167,26 @@ class LocalModel:
 
     def save(self, path: str) -> Self:
         """Publish the model table and return the stored copy."""
-        labelled = self.table.withColumn("method", F.lit(self.method))
+        labelled = self.table.withColumn(GroupKeys(self.by).outside("method"), F.lit(self.method))
         return replace(self, table=publish(labelled, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> Self:
         """Read the model table that ``save`` wrote last."""
         table = read_published(spark, path)
-        degree, method = table.agg(F.max("degree"), F.max("method")).first()
+        degree, method = GroupKeys(by).hide(table).agg(F.max("degree"), F.max("method")).first()
         return cls(table, by, degree or 0, method or "exact")
 
+    @grouped
     def predict(self, points: DataFrame, output: str = "fitted") -> DataFrame:
         """Add the model's value at each point's ``x``, working out each distinct x only once."""
         width = F.max("h")
         fits = local_fits(points, self.table, self.by, self.max_degree, width, method=self.method)
         degrees = self.table.groupBy(*self.by).agg(F.max("degree").alias("_degree"))
-        by_degree = [f"fit{degree}" for degree in range(self.max_degree + 1)]
+        added = GroupKeys(points.columns).outside
+        by_degree = [added(f"fit{degree}") for degree in range(self.max_degree + 1)]
         return (
             (attach_bounded if self.few_groups else attach)(fits, degrees, self.by)
             .withColumn(output, F.get(F.array(*by_degree), "_degree"))
-            .drop("_degree", "kernel_mass", *by_degree)
+            .drop("_degree", added("kernel_mass"), *by_degree)
         )

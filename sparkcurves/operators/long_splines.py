@@ -20,10 +20,10 @@ from sparkcurves.numerics.chain import LINK_SHAPE, Chain
 from sparkcurves.numerics.digests import Digest
 from sparkcurves.numerics.penalty_search import Search
 from sparkcurves.numerics.smoother import HALO_AFTER, HALO_BEFORE, Block, Rule
-from sparkcurves.operators.joins import join_groups, lookup, row_bytes
+from sparkcurves.operators.joins import join_groups, lookup
 from sparkcurves.operators.ordering import with_position
 from sparkcurves.operators.tasks import solve_rows
-from sparkcurves.workspace import materialize, spread, totals
+from sparkcurves.workspace import materialize, measured, spread
 
 # The most points, and the most condensed blocks, that one solve takes on.
 BLOCK_POINTS = 1024
@@ -35,7 +35,8 @@ SEGMENT_COLUMNS = "breaks array<double>, coefficients array<array<double>>, pena
 GROUP_FIGURES = ("goal", "size", "width", "weight", "cubic_rss")
 
 _SEARCH_COLUMNS = "log_penalty double, is_settled boolean, search array<double>"
-_SEARCH_BYTES = 128
+# A search takes at most this many times the bytes of its group's figures.
+_SEARCH_BYTES_FACTOR = 3
 _LINK_COLUMN = "link array<double>"
 _BLOCK_INPUTS = ("points", "owned", "log_penalty")
 
@@ -134,10 +135,10 @@ def _try_penalties(work: DataFrame, keys: Sequence[str], count: int, rule: Rule)
     """One step of the searches that the blocks carry, in groups of up to ``count`` blocks."""
     output = "digest array<double>"
     digests = solve_rows(work, partial(_digest_block, rule), _BLOCK_INPUTS, output)
-    bundles = _bundled(digests, keys, "digest", "search")
+    bundles = _bundled(digests, keys, "digest", "search", "mean_y")
     while (count := math.ceil(count / BUNDLE_LINKS)) > 1:
         digests = solve_rows(bundles, _digest_bundle, ["digests"], output)
-        bundles = _bundled(digests, keys, "digest", "search")
+        bundles = _bundled(digests, keys, "digest", "search", "mean_y")
     advance = partial(_advance_search, rule)
     return solve_rows(bundles.drop("block"), advance, ["search", "digests"], _SEARCH_COLUMNS)
 
@@ -159,30 +160,37 @@ def _settle_ends(links: DataFrame, keys: Sequence[str], count: int) -> DataFrame
 
 
 def fit_in_blocks(
-    points: DataFrame, groups: DataFrame, keys: Sequence[str], rule: Rule
+    points: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    rule: Rule,
+    largest: int,
+    n_bytes: int,
 ) -> DataFrame:
-    """One ``segment``, with the ``SEGMENT_COLUMNS``, for every block of the given groups.
-
-    ``points`` have a ``point`` of ``[x, weight, y]``, and the stored ``groups`` have the
-    ``GROUP_FIGURES``, of which ``size`` may be an upper limit if the rule needs no search. Under a
-    rule without roughness the fit is plain least squares, and a ``point`` is a break followed by
-    the sums of the piece that it begins.
+    """One ``segment``, with the ``SEGMENT_COLUMNS`` and ``mean_y``, for every block of the groups.
+
+    Args:
+        points: Rows with a ``point`` of ``[x, weight, y]``. Under a rule without roughness the fit
+            is plain least squares, and a point is a break followed by the sums of its piece.
+        groups: The stored groups to fit, with their ``GROUP_FIGURES`` and ``mean_y``.
+        keys: The columns that name a group.
+        rule: What is penalised, and how the penalty is found.
+        largest: An upper limit on the points of a group.
+        n_bytes: An upper limit on the size of ``groups``.
     """
-    members = groups.select(*keys)
-    each = row_bytes(members) + _SEARCH_BYTES
-    n_bytes, largest = (total or 0 for total in totals(groups, F.sum(each), F.max("size")))
-    most_blocks, among = largest // BLOCK_POINTS + 1, partial(lookup, by=keys, n_bytes=n_bytes)
-    blocks = materialize(_cut_into_blocks(among(points, members, how="semi"), keys, rule))
+    most_blocks = largest // BLOCK_POINTS + 1
+    of_group = partial(lookup, by=keys, how="inner", n_bytes=n_bytes * _SEARCH_BYTES_FACTOR)
+    blocks = materialize(_cut_into_blocks(of_group(points, groups.select(keys)), keys, rule))
 
-    begin, figures = partial(_begin_search, rule), groups.select(*keys, *GROUP_FIGURES)
+    begin, figures = partial(_begin_search, rule), groups.select(*keys, "mean_y", *GROUP_FIGURES)
     searches = history = solve_rows(figures, begin, GROUP_FIGURES, _SEARCH_COLUMNS)
-    is_open, n_open = ~F.col("is_settled"), rule.statistic is not None
-    while n_open:
-        work = among(blocks, searches.where(is_open), how="inner")
-        searches = materialize(_try_penalties(work, keys, most_blocks, rule))
-        history, (n_open,) = history.unionByName(searches), totals(searches, F.count_if(is_open))
+    is_open, any_open = ~F.col("is_settled"), rule.statistic is not None
+    while any_open:
+        tried = _try_penalties(of_group(blocks, searches.where(is_open)), keys, most_blocks, rule)
+        searches, any_open = measured(tried, F.max(is_open))
+        history = history.unionByName(searches)
 
-    work = among(blocks, history.where(~is_open).select(*keys, "log_penalty"))
+    work = of_group(blocks, history.where(~is_open).select(*keys, "mean_y", "log_penalty"))
     links = solve_rows(work, partial(_condense_block, rule), _BLOCK_INPUTS, _LINK_COLUMN)
     ends = _settle_ends(links, keys, most_blocks)
     work = spread(join_groups(work, ends, [*keys, "block"]), *keys, "block")

@@ -10,6 +10,7 @@ from sparkcurves.errors import ColumnError
 from sparkcurves.functions.columns import quoted
 from sparkcurves.functions.numeric import is_finite, weighted_mean
 from sparkcurves.operators.joins import for_each
+from sparkcurves.operators.keys import GroupKeys, grouped
 from sparkcurves.operators.resampling import TEST_FOLD
 from sparkcurves.workspace import materialize
 
@@ -39,13 +40,14 @@ def to_observations(
     """Project ``id``, ``x``, ``y`` and the ``keep`` columns of the rows with a finite x and y."""
     require_columns(table, x, y, numeric=True)
     require_columns(table, row_id, *keep)
+    kept = GroupKeys(keep)
     projected = table.selectExpr(
         f"{quoted(row_id)} AS id",
         f"double({quoted(x)}) AS x",
         f"double({quoted(y)}) AS y",
-        *map(quoted, keep),
+        *[f"{quoted(name)} AS {hidden}" for name, hidden in zip(keep, kept.hidden)],
     )
-    return projected.where(is_finite("x", "y"))
+    return kept.reveal(projected.where(is_finite("x", "y")))
 
 
 def for_each_predictor(table: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -56,6 +58,7 @@ def for_each_predictor(table: DataFrame, predictors: Sequence[str]) -> DataFrame
     return stacked.withColumn("x", F.col("x").cast("double"))
 
 
+@grouped
 def to_cells(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce observations to one cell per group and distinct x.
 
@@ -78,6 +81,7 @@ def as_single_cells(observations: DataFrame) -> DataFrame:
     return observations.withColumns({"n": F.lit(1), "ss": F.lit(0.0)})
 
 
+@grouped
 def merge_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pool finer cells, such as those of several folds, into training cells without ``ss``."""
     figures = [F.sum("n").alias("n"), weighted_mean("y", "n").alias("y")]
@@ -94,6 +98,7 @@ def _pooled(cells: str, with_first: bool) -> str:
     return f"named_struct('n', {n}, 'y', {y}{first})"
 
 
+@grouped
 def training_cells(cells: DataFrame, by: Sequence[str], held_out: Sequence[int]) -> DataFrame:
     """For each ``fold`` that is held out, the pooled cells of the other training folds.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import aliased, quoted
+from sparkcurves.operators.keys import GroupKeys, grouped
 from sparkcurves.workspace import materialize
 
 # The most values of one group that a task holds at once.
@@ -46,6 +47,7 @@ def running_totals(
     ``slices`` may be an expression that never falls along ``order`` and cuts it evenly. Without
     one the rows are range-partitioned.
     """
+    by = list(map(quoted, by))
     sliced = _with_slices(rows, order, by, slices)
     group = Window.partitionBy(*[f"_slice.{key}" for key in by])
     offsets = sliced.groupBy("_slice").agg(*[F.sum(name).alias(name) for name in amounts])
@@ -67,10 +69,13 @@ def with_position(
     rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), slices: Column | None = None
 ) -> DataFrame:
     """Add ``pos``, the row's place in its group counted from 0, and the group's ``size``."""
-    counted = running_totals(rows.withColumn("one", F.lit(1)), order, ["one"], by, slices)
-    return counted.drop("one").withColumnsRenamed({"one_before": "pos", "one_total": "size"})
+    keys = GroupKeys(by)
+    rows, order = keys.hide(rows).withColumn("_one", F.lit(1)), list(map(keys.inside, order))
+    counted = running_totals(rows, order, ["_one"], keys.hidden, slices).drop("_one")
+    return keys.reveal(counted.withColumnsRenamed({"_one_before": "pos", "_one_total": "size"}))
 
 
+@grouped
 def amount_up_to(points: DataFrame, marks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each distinct ``x`` of ``points``, the summed ``amount`` of the marks at or below it."""
     axis = (
@@ -92,12 +97,15 @@ def exact_quantiles(
     ``percentile`` holds a group's values in one task, so it is used only if all groups are
     measured to be small. The rows are read twice, and should be stored.
     """
-    rows = rows.where(F.isnotnull(value))
+    keys = GroupKeys(by)
+    value, by = keys.inside(value), keys.hidden
+    rows = keys.hide(rows).where(F.isnotnull(value))
     largest = rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     if largest <= MAX_GATHERED_VALUES:
         found = F.percentile(value, list(levels.values()))
-        return rows.groupBy(*by).agg(*[found[i].alias(name) for i, name in enumerate(levels)])
-    return _quantiles_by_rank(rows, value, levels, by)
+        quantiles = [found[number].alias(name) for number, name in enumerate(levels)]
+        return keys.reveal(rows.groupBy(*by).agg(*quantiles))
+    return keys.reveal(_quantiles_by_rank(rows, value, levels, by))
 
 
 def _quantiles_by_rank(

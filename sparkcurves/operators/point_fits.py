@@ -18,16 +18,14 @@ from sparkcurves.functions.kernel import REACH, gaussian_weight, scaled_distance
 from sparkcurves.functions.numeric import is_finite, power_product
 from sparkcurves.operators.joins import lookup, row_bytes
 from sparkcurves.operators.stretches import NODE_SLACK, WIDTH, with_proxies
-from sparkcurves.workspace import materialize, spread, totals
+from sparkcurves.workspace import materialize, measured, spread
 
 # A fit is delicate if it could magnify the error of the proxies more than this ...
 _MAX_MAGNIFICATION = 1e4
 # ... or if elimination left less than this share of a sum's leading digits.
 _MIN_PIVOT_SHARE = 1e-5
 
-# A delicate fit goes back to the true cells if its proxies stand for no more observations than
-# this. One with more is first tried with ever narrower stretches.
-MAX_EXACT_PARTNERS = 20_000
+# A delicate fit is tried with ever narrower stretches, and in the end with the true cells.
 _NARROWER_WIDTHS = (WIDTH / 16, WIDTH / 256, WIDTH / 4096)
 
 # A tile's width in bandwidths. Proxies need a little more reach than the cells they stand for.
@@ -76,13 +74,13 @@ def _tile(rows: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class PointFitter:
-    """Fits polynomials up to ``degree`` to the ``exact`` sources of each group of ``by``.
+    """Fits polynomials up to ``degree`` to the ``exact`` sources of each group of ``keys``.
 
     ``own_weight`` is as in ``local_fits``.
     """
 
     exact: DataFrame
-    by: Sequence[str]
+    keys: Sequence[str]
     degree: int
     own_weight: float = 0.0
 
@@ -91,11 +89,11 @@ class PointFitter:
 
         ``sources`` are the exact ones or their summary, and ``n_bytes`` is as in ``lookup``.
         """
-        distinct = points.where(is_finite("x")).select(*self.by, "x", "h").distinct()
-        asked = spread(distinct, *self.by, "x").withColumn("anchor", F.col("x"))
+        distinct = points.where(is_finite("x")).select(*self.keys, "x", "h").distinct()
+        asked = spread(distinct, *self.keys, "x").withColumn("anchor", F.col("x"))
         pairs = self._pairs(asked, sources.select(*self.exact.columns), n_bytes)
-        fits = materialize(self._solve(pairs))
-        n_delicate, size = totals(fits, F.count_if(~F.col("sound")), F.sum(row_bytes(fits)))
+        fits = self._solve(pairs)
+        fits, n_delicate, size = measured(fits, F.count_if(~F.col("sound")), F.sum(row_bytes(fits)))
         if n_delicate:
             fits = self._redo_delicate(fits)
         return StoredFits(fits.drop("h", "heaviest", "proxied", "sound"), size or 0)
@@ -108,15 +106,15 @@ class PointFitter:
         """
 
         def again(earlier: DataFrame, sources: DataFrame) -> DataFrame:
-            points = earlier.selectExpr(*self.by, "x", "h", "heaviest AS anchor")
+            points = earlier.selectExpr(*self.keys, "x", "h", "heaviest AS anchor")
             return materialize(self._solve(self._pairs(sources, points)))
 
-        is_costly = ~F.col("sound") & (F.col("proxied") > MAX_EXACT_PARTNERS)
+        is_blurred = F.expr("NOT sound AND proxied > 0")
         for width in _NARROWER_WIDTHS:
-            if fits.where(is_costly).isEmpty():
+            if fits.where(is_blurred).isEmpty():
                 break
-            narrower = materialize(with_proxies(self.exact, self.by, width))
-            fits = fits.where(~is_costly).unionByName(again(fits.where(is_costly), narrower))
+            narrower = materialize(with_proxies(self.exact, self.keys, width))
+            fits = fits.where(~is_blurred).unionByName(again(fits.where(is_blurred), narrower))
         return fits.where("sound").unionByName(again(fits.where("NOT sound"), self.exact))
 
     def _pairs(self, many: DataFrame, few: DataFrame, n_bytes: int | None = None) -> DataFrame:
@@ -126,7 +124,7 @@ class PointFitter:
         return lookup(
             many.withColumn("tile", _tile(many)),
             few.withColumn("tile", tiles).drop("h"),
-            [*self.by, "tile"],
+            [*self.keys, "tile"],
             how="inner",
             where=F.abs(scaled_distance("at", "x", "h")) < F.col("radius") * NODE_SLACK + REACH,
             n_bytes=n_bytes,
@@ -146,7 +144,7 @@ class PointFitter:
         return (
             weighted.selectExpr("*", "kernel * mass AS w", "kernel * total AS wy")
             .withColumn("d", scaled_distance("at", "anchor", "h"))
-            .groupBy(*self.by, "x")
+            .groupBy(*self.keys, "x")
             .agg(
                 *aliased(moments),
                 F.max("h").alias("h"),
@@ -177,7 +175,7 @@ class PointFitter:
             .withColumns(given)
             .selectExpr("*", *steps)
             .selectExpr(
-                *self.by,
+                *self.keys,
                 "x",
                 "h",
                 "heaviest",

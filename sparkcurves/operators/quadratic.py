@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sparkcurves.functions.basis import polynomial_at, unshifted
 from sparkcurves.functions.numeric import is_finite
 from sparkcurves.operators.joins import for_each
+from sparkcurves.operators.keys import grouped
 
 # With z the standardised x, the terms 1, z and z^2 - skew * z - 1 are uncorrelated. Each has its
 # own multiplier (mean_y, slope and bend) and explains its own part of the variance.
@@ -40,6 +41,7 @@ def _has_third_value() -> Column:
     return shows_in(F.lit(1)) | shows_in(F.lit(2))
 
 
+@grouped
 def fit_quadratics(
     observations: DataFrame,
     by: Sequence[str] = (),

@@ -18,6 +18,7 @@ from sparkcurves.errors import ColumnError, NotEnoughDataError
 from sparkcurves.functions.columns import quoted
 from sparkcurves.operators.cuts import Cuts, Shuffle, Summarize, find_cuts, shuffle_digest
 from sparkcurves.operators.joins import attach, for_each
+from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.ordering import sum_before, with_position
 from sparkcurves.workspace import materialize, shuffle_partitions, spread
 
@@ -151,6 +152,7 @@ def _rank_by_digest(keyed: DataFrame, by: Sequence[str], shared_digits: int = 0)
     return with_position(keyed, ["digest", "id"], by, slices=F.substring("digest", 1, digits))
 
 
+@grouped
 def with_shuffle_position(
     observations: DataFrame, purpose: str = "split", seed: int = SEED, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -170,6 +172,7 @@ def _fold_at(position: Column, size: Column, folds: int) -> Column:
     )
 
 
+@grouped
 def with_group_folds(
     observations: DataFrame, by: Sequence[str], seed: int = SEED, folds: int = FOLDS
 ) -> DataFrame:

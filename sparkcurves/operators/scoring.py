@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkcurves.functions.columns import ColumnOrName
+from sparkcurves.functions.columns import ColumnOrName, quoted
 from sparkcurves.functions.numeric import clamp, nan_to_null, significant
 from sparkcurves.operators.joins import attach
+from sparkcurves.operators.keys import GroupKeys, grouped
 from sparkcurves.operators.observations import training_cells
 from sparkcurves.operators.resampling import FOLDS
 
@@ -24,6 +25,7 @@ _EXACT_FIT = 1e-24
 FitPredict = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
+@grouped
 def impute(points: DataFrame, training: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Replace a null or NaN ``fitted`` by the mean training response, and add ``was_imputed``."""
     means = training.groupBy(*by).agg(F.avg("y").alias("_mean"))
@@ -32,6 +34,7 @@ def impute(points: DataFrame, training: DataFrame, by: Sequence[str] = ()) -> Da
     return attach(points, means, by).withColumns(repaired).drop("_mean")
 
 
+@grouped
 def clipping_limits(
     training: DataFrame, by: Sequence[str] = (), margin: float = CLIP_MARGIN
 ) -> DataFrame:
@@ -43,6 +46,7 @@ def clipping_limits(
     )
 
 
+@grouped
 def clip(
     points: DataFrame, training: DataFrame, by: Sequence[str] = (), margin: float = CLIP_MARGIN
 ) -> DataFrame:
@@ -55,6 +59,7 @@ def clip(
     )
 
 
+@grouped
 def response_extremes(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The smallest and largest ``y`` of every cell, which is all that ``clip`` needs of them."""
     return cells.select(*by, F.explode(F.array("min_y", "max_y")).alias("y"))
@@ -65,6 +70,7 @@ def cell_squared_error(fitted: str = "fitted") -> Column:
     return F.expr(f"ss + n * (y - {fitted}) * (y - {fitted})")
 
 
+@grouped
 def mean_squared_error(
     cells: DataFrame, by: Sequence[str] = (), extras: Sequence[Column] = ()
 ) -> DataFrame:
@@ -85,6 +91,7 @@ def mean_over_folds(mse: ColumnOrName, needed: Column | int) -> Column:
     return significant(F.when(F.count(mse) >= needed, F.avg(mse)), _SCORE_DIGITS)
 
 
+@grouped
 def average_folds(
     errors: DataFrame, by: Sequence[str], folds: int = FOLDS, skip_unscored: bool = False
 ) -> DataFrame:
@@ -100,6 +107,7 @@ def average_folds(
     )
 
 
+@grouped
 def fold_errors(
     cells: DataFrame,
     fit_predict: FitPredict,
@@ -109,8 +117,8 @@ def fold_errors(
 ) -> DataFrame:
     """Cross-validate any model: its error on each held-out fold of ``cells``.
 
-    ``fit_predict`` is called once, with ``fold`` as one more key. If it predicts with several
-    candidates, ``labels`` names the columns that tell them apart.
+    ``fit_predict`` is called once, with the keys under their reserved names and ``fold`` as one
+    more. If it predicts with several candidates, ``labels`` names the columns that tell them apart.
     """
     keys = [*by, "fold"]
     held = cells.where(F.col("fold").isin(*held_out))
@@ -130,6 +138,6 @@ def mark_best(
 
     A missing score never wins. The window spans a group's candidates, not its observations.
     """
-    known = nan_to_null(score)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(known.asc_nulls_last(), *ties))
-    return scores.withColumn("is_best", known.isNotNull() & (place == 1))
+    known, group, keys = nan_to_null(score), Window.partitionBy(*map(quoted, by)), GroupKeys(by)
+    place = F.row_number().over(group.orderBy(known.asc_nulls_last(), *ties))
+    return scores.withColumn(keys.outside("is_best"), known.isNotNull() & (place == 1))

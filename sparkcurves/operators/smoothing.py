@@ -16,6 +16,7 @@ from sparkcurves.functions.numeric import is_finite, weighted_mean
 from sparkcurves.numerics.smoother import Block, Rule, Segment
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.joins import for_each, join_groups, lookup, row_bytes
+from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.long_splines import (
     SEGMENT_COLUMNS,
@@ -25,7 +26,7 @@ from sparkcurves.operators.long_splines import (
 )
 from sparkcurves.operators.observations import as_single_cells
 from sparkcurves.operators.tasks import solve_rows
-from sparkcurves.workspace import materialize, totals
+from sparkcurves.workspace import materialize, measured
 
 MAX_WHOLE_POINTS = 1024
 
@@ -51,9 +52,9 @@ def fit_budgeted_splines(
     polynomial meets the budget it is the curve, and ``penalty`` is null. Groups with fewer than
     ``MIN_BUDGET_POINTS`` cells get no curve.
     """
-    points = cells.withColumn("point", F.array("x", F.lit(1.0), "first_y"))
-    budget = F.count("*") * budget_per_point
-    return _fit(points, by, _BUDGET, budget, solvable=F.col("size") >= MIN_BUDGET_POINTS)
+    cells = cells.withColumn("_goal", F.lit(budget_per_point))
+    budget = F.expr("count(*) * max(_goal)")
+    return _fit(cells, by, _BUDGET, budget, solvable=F.col("size") >= MIN_BUDGET_POINTS)
 
 
 def fit_penalized_splines(
@@ -65,8 +66,8 @@ def fit_penalized_splines(
     penalty may depend on the ``by`` columns. Groups with a single cell get no curve, nor do those
     whose penalty is not above 0.
     """
-    points = cells.withColumn("point", F.array("x", "n", "y"))
-    return _fit(points, by, _PENALTY, F.lit(penalty), solvable=F.expr("size >= 2 AND goal > 0"))
+    cells = cells.withColumn("_goal", F.lit(penalty))
+    return _fit(cells, by, _PENALTY, F.max("_goal"), solvable=F.expr("size >= 2 AND goal > 0"))
 
 
 def fit_splines_with_df(cells: DataFrame, target: Column | float, by: Sequence[str] = ()) -> Curves:
@@ -75,16 +76,17 @@ def fit_splines_with_df(cells: DataFrame, target: Column | float, by: Sequence[s
     The target may depend on the ``by`` columns. It can be met only between 2, the straight line,
     and the number of cells; other groups get no curve.
     """
-    points = cells.withColumn("point", F.array("x", "n", "y"))
-    solvable = F.expr("goal > 2 AND goal < size")
-    return _fit(points, by, _DEGREES_OF_FREEDOM, F.lit(target), solvable)
+    cells, solvable = cells.withColumn("_goal", F.lit(target)), F.expr("goal > 2 AND goal < size")
+    return _fit(cells, by, _DEGREES_OF_FREEDOM, F.max("_goal"), solvable)
 
 
+@grouped
 def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable: Column) -> Curves:
-    """Fit cells with a ``point`` of ``[x, weight, y]``, choosing each group's route by its size."""
+    """Fit the groups that are ``solvable`` for their ``goal``, which is an aggregate."""
     keys = list(by) or ["whole"]
     cells = cells if by else for_each(cells, "whole", [0])
-    cells = materialize(cells.select(*keys, "x", "n", "y", "point"))
+    point = "array(x, 1D, first_y)" if rule == _BUDGET else "array(x, n, y)"
+    cells = materialize(cells.selectExpr(*keys, "x", "n", "y", "_goal", f"{point} AS point"))
     groups = cells.groupBy(*keys).agg(
         F.count("*").alias("size"),
         F.array(F.min("x"), F.max("x")).alias("breaks"),
@@ -94,20 +96,20 @@ def _fit(cells: DataFrame, by: Sequence[str], rule: Rule, goal: Column, solvable
         goal.cast("double").alias("goal"),
         F.lit(np.inf).alias("cubic_rss"),
     )
-    groups = materialize(groups.where(solvable & is_finite("width", "mean_y")))
+    groups = groups.where(solvable & is_finite("width", "mean_y"))
     points, is_long = cells.select(*keys, "x", "point"), F.col("size") > MAX_WHOLE_POINTS
-    sizes = F.count_if(is_long), F.sum(row_bytes(groups)), F.sum("size")
-    n_long, n_bytes, n_points = (size or 0 for size in totals(groups, *sizes))
+    sizes = F.count_if(is_long), F.sum(row_bytes(groups)), F.sum("size"), F.max("size")
+    groups, n_long, n_bytes, n_points, largest = measured(groups, *map(F.zeroifnull, sizes))
 
     short = lookup(points, groups.where(~is_long), keys, "inner", n_bytes=n_bytes)
     segments, long = [_fit_whole(short, keys, rule)], groups.where(is_long)
     if n_long and rule == _BUDGET:
-        long, is_cubic = _with_cubics(points, long, keys, n_bytes), F.expr("cubic_rss <= goal")
+        is_cubic = F.expr("cubic_rss <= goal")
+        long, n_long = measured(_with_cubics(points, long, keys, n_bytes), F.count_if(~is_cubic))
         segments.append(long.where(is_cubic).select(segments[0].columns))
-        long, (n_long,) = long.where(~is_cubic), totals(long, F.count_if(~is_cubic))
+        long = long.where(~is_cubic)
     if n_long:
-        in_blocks, means = fit_in_blocks(points, long, keys, rule), long.select(*keys, "mean_y")
-        segments.append(lookup(in_blocks, means, keys, traffic=points, n_bytes=n_bytes))
+        segments.append(fit_in_blocks(points, long, keys, rule, largest, n_bytes))
 
     table = as_curve_table(reduce(DataFrame.unionByName, segments), by)
     curve_bytes = 2 * n_bytes + _BYTES_PER_PIECE * n_points

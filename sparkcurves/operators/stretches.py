@@ -25,14 +25,11 @@ from pyspark.sql import functions as F
 from sparkcurves.functions.basis import polynomial_at
 from sparkcurves.functions.columns import constant
 from sparkcurves.functions.numeric import power_product
-from sparkcurves.operators.joins import lookup
-from sparkcurves.workspace import materialize
+from sparkcurves.operators.joins import attach
 
 # A stretch's width in bandwidths, and the number of nodes that summarise it.
 WIDTH = 2.0
 NODES = 16
-# A stretch is crowded, and worth summarising, if it has more cells than this.
-MAX_STRETCH_CELLS = 2 * NODES
 
 _POSITIONS = chebyshev.chebpts1(NODES)
 # From the values at the nodes to the coefficients of the polynomial through them ...
@@ -58,11 +55,11 @@ def _times(matrix: np.ndarray, vector: str) -> Column:
     return F.transform(constant(matrix.tolist(), "array<array<double>>"), dot)
 
 
-def as_sources(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def as_sources(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cells that carry a bandwidth ``h`` as exact sources; a bandwidth of 0 reaches nothing."""
     return (
         cells.where("h > 0")
-        .selectExpr(*by, "h", "x AS at", "double(n) AS mass", "n * y AS total")
+        .selectExpr(*keys, "h", "x AS at", "double(n) AS mass", "n * y AS total")
         .withColumns(dict.fromkeys(["proxied", "radius", "blur"], F.lit(0.0)))
     )
 
@@ -71,13 +68,16 @@ def _with_stretch(rows: DataFrame, position: str, width: float = WIDTH) -> DataF
     return rows.withColumn("stretch", F.rint(F.try_divide(position, F.col("h") * width)))
 
 
-def with_proxies(sources: DataFrame, by: Sequence[str], width: float = WIDTH) -> DataFrame:
+def with_proxies(sources: DataFrame, keys: Sequence[str], width: float = WIDTH) -> DataFrame:
     """Replace the sources of each crowded stretch by proxies, which collapse on the map side.
 
+    A stretch is crowded if its summary is the smaller of the two. Whether a fit may rest on it is
+    another matter, which ``point_fits`` settles by a bound on the error.
+
     Proxies also have their ``stretch``, its ``centre`` and their ``node``. The heaviest cell of a
     stretch stays as it is, so that a heap of observations at one x does not blur its neighbours.
     """
-    stretch = [*by, "stretch"]
+    stretch = [*keys, "stretch"]
     placed = _with_stretch(sources, "at", width)
     crowded = (
         placed.groupBy(*stretch)
@@ -87,9 +87,9 @@ def with_proxies(sources: DataFrame, by: Sequence[str], width: float = WIDTH) ->
             F.expr("(max(at) + min(at)) / 2 AS centre"),
             F.expr("(max(at) - min(at)) / 2 AS half_span"),
         )
-        .where(F.col("n_cells") > MAX_STRETCH_CELLS)
+        .where(F.col("n_cells") > NODES + 1)
     )
-    marked = lookup(placed, materialize(crowded), stretch)
+    marked = attach(placed, crowded, stretch)
 
     def power_sums(amount: str) -> Column:
         return F.array(*[F.sum(power_product(**{amount: 1}, u=j)) for j in range(NODES)])
@@ -128,14 +128,14 @@ def _is_resolved(values: str) -> Column:
 
 
 def interpolate(
-    points: DataFrame, at_nodes: DataFrame, by: Sequence[str], columns: Sequence[str]
+    points: DataFrame, at_nodes: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Carry ``columns`` over from the nodes to the points in the same stretch.
 
     They are null, and ``interpolated`` is false, for points outside crowded stretches and in those
     where any of the columns is missing at a node or changes too sharply.
     """
-    stretch = [*by, "stretch"]
+    stretch = [*keys, "stretch"]
     values = (
         at_nodes.groupBy(*stretch, "centre", "radius")
         .agg(F.sort_array(F.collect_list(F.struct("node", *columns))).alias("nodes"))
@@ -146,7 +146,7 @@ def interpolate(
     polynomials = values.withColumns({name: _times(_TO_POWERS, name) for name in columns})
     u = F.expr("try_divide(x - centre, radius * h)")
     return (
-        lookup(_with_stretch(points, "x"), materialize(polynomials), stretch)
+        attach(_with_stretch(points, "x"), polynomials, stretch)
         .withColumn("u", F.when(F.abs(u) <= 1 + 1e-6, u))
         .withColumns({name: polynomial_at(name, "u", NODES - 1) for name in columns})
         .withColumn("interpolated", F.isnotnull("u"))

@@ -15,7 +15,7 @@ from sparkcurves.operators.fold_cells import experiment_cells
 from sparkcurves.operators.joins import attach, attach_bounded, for_each, join_groups
 from sparkcurves.operators.least_squares import LeastSquares, fit_models, holding_out
 from sparkcurves.operators.local import LocalModel, Method, bandwidths
-from sparkcurves.operators.observations import merge_cells
+from sparkcurves.operators.observations import merge_cells, training_cells
 from sparkcurves.operators.resampling import FOLDS, SEED, TEST_FOLD, TRAIN_SHARE
 from sparkcurves.operators.scoring import (
     clipping_limits,
@@ -132,12 +132,19 @@ class Study:
     same pass that cross-validates a model also refits it and scores it. Tuning looks at the
     training folds alone. Each stage runs when a report first needs it, and every report has
     ``rep``. What this class broadcasts has a few rows per repetition, whatever the data.
+
+    A leaderboard needs no folds of the smoothing spline, which has no setting. If ``basis_scores``
+    will be asked for as well, name those repetitions as ``compared``, and one fit serves both.
     """
 
     def __init__(
-        self, observations: DataFrame, reps: Sequence[int] = (0,), settings: Settings = Settings()
+        self,
+        observations: DataFrame,
+        reps: Sequence[int] = (0,),
+        settings: Settings = Settings(),
+        compared: Sequence[int] = (),
     ):
-        self.reps = list(reps)
+        self.reps, self._compared = list(reps), list(compared)
         self.settings = settings
         self._experiment = experiment_cells(
             observations, reps, settings.seed, settings.folds, settings.train_share
@@ -210,9 +217,10 @@ class Study:
         chosen = F.broadcast(self._tested.where(is_wanted).select(*_MODEL_KEYS, "setting"))
         refits = self._least_squares.table.where(self._is_test)
         tuned = join_groups(refits, chosen, _MODEL_KEYS, "semi", F.expr("k = nvl(setting, 0)"))
-        smoothing = self._smoothing.table.withColumn("model", F.lit("smoothing_spline"))
+        smoothing = self._smoothing.table.where(self._is_test & is_wanted)
+        smoothing = smoothing.withColumn("model", F.lit("smoothing_spline"))
         columns = [*_MODEL_KEYS, *MODEL_COLUMNS]
-        curves = tuned.select(*columns).unionByName(smoothing.where(is_wanted).select(*columns))
+        curves = tuned.select(*columns).unionByName(smoothing.select(*columns))
 
         degrees = chosen.where("model = 'local'").selectExpr("rep", "setting AS degree")
         widths = F.broadcast(bandwidths(self._training, ["rep"]).join(degrees, "rep"))
@@ -283,7 +291,7 @@ class Study:
     def _least_squares(self) -> Curves:
         models = [QUADRATIC, *map(cubic_spline, self.settings.knot_counts)]
         spanned = self.cells.join(F.broadcast(ranges(self._training, ["rep"])), "rep")
-        fitter = LeastSquares.of_models(models, by=["rep", "k"])
+        fitter = LeastSquares.of_models(models, ["rep", "k"])
         fits = fitter.fit(for_each_model(spanned, models), holding_out(self._all_folds))
         return fits.materialized()
 
@@ -302,23 +310,31 @@ class Study:
 
     @cached_property
     def _smoothing(self) -> Curves:
-        return fit_budgeted_splines(merge_cells(self._training, ["rep"]), ["rep"])
+        sets = merge_cells(self._training, ["rep"]).withColumn("fold", F.lit(TEST_FOLD))
+        if self._compared:
+            cells, folds = self.cells.where(F.col("rep").isin(self._compared)), self._all_folds[1:]
+            sets = sets.unionByName(training_cells(cells, ["rep"], folds))
+        return fit_budgeted_splines(sets, ["rep", "fold"])
 
-    def _smoothing_test_errors(self) -> DataFrame:
-        predicted = self._smoothing.predict(self.cells.where(self._is_test))
-        return _as_smoothing_errors(mean_squared_error(predicted, ["rep", "fold"]))
+    @cached_property
+    def _smoothing_errors(self) -> DataFrame:
+        held_out = self.cells.where(self._is_test | F.col("rep").isin(self._compared))
+        errors = mean_squared_error(self._smoothing.predict(held_out), ["rep", "fold"])
+        return _as_smoothing_errors(materialize(errors) if self._compared else errors)
 
     def _smoothing_fold_errors(self, reps: list[int]) -> DataFrame:
+        if set(reps) <= set(self._compared):
+            return self._smoothing_errors.where(~self._is_test)
         cells, folds = self.cells.where(F.col("rep").isin(reps)), range(self.settings.folds)
         return _as_smoothing_errors(fold_errors(cells, _budgeted_spline, ["rep"], folds))
 
     def _holdout_errors(self) -> list[DataFrame]:
-        """What a leaderboard needs. The smoothing spline has no setting, and so needs no folds."""
+        """What a leaderboard needs."""
         return concurrently(
             self._spark,
             self._least_squares_errors,
             lambda: self._local_errors,
-            self._smoothing_test_errors,
+            lambda: self._smoothing_errors.where(self._is_test),
         )
 
     @cached_property

@@ -12,6 +12,7 @@ from sparkcurves.functions.kernel import silverman
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import for_each_knot_count, locate, ranges, with_range
 from sparkcurves.operators.joins import attach, attach_stored, for_each, join_groups
+from sparkcurves.operators.keys import GroupKeys, grouped
 from sparkcurves.operators.least_squares import LeastSquares, holding_out, leverage_curves
 from sparkcurves.operators.local import Method, for_each_degree, local_fits
 from sparkcurves.operators.resampling import FOLDS
@@ -32,9 +33,8 @@ _FULL_LEVERAGE = 1 - 1e-10
 
 def held_out_errors(fits: Curves) -> DataFrame:
     """The errors of least-squares fits that each held out a fold, named as in ``fold_errors``."""
-    return fits.table.selectExpr(
-        *fits.by, "IF(test_mse IS NULL, 0, n_test) AS n_scored", "test_mse AS mse"
-    )
+    keys, n_scored = GroupKeys(fits.by), "IF(test_mse IS NULL, 0, n_test) AS n_scored"
+    return keys.reveal(keys.hide(fits.table).selectExpr(*keys.hidden, n_scored, "test_mse AS mse"))
 
 
 def cross_validate(fitter: LeastSquares, cells: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -64,6 +64,7 @@ def _well_supported(values: DataFrame, keys: Sequence[str], needed: int) -> Data
     )
 
 
+@grouped
 def select_knots_by_group(
     cells: DataFrame,
     by: Sequence[str],

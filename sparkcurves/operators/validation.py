@@ -13,6 +13,7 @@ from sparkcurves.functions.columns import aliased
 from sparkcurves.functions.numeric import power_product, weighted_mean
 from sparkcurves.operators.designs import Model, for_each_model, ranges, with_range
 from sparkcurves.operators.joins import attach
+from sparkcurves.operators.keys import GroupKeys
 from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import to_cells
 from sparkcurves.operators.ordering import running_totals
@@ -82,6 +83,11 @@ def backtest(observations: DataFrame, period: str) -> DataFrame:
     with more than its own period. They are taken about the mean x of the first period, which is
     part of every training set.
     """
+    keys = GroupKeys([period])
+    return keys.reveal(_backtest(keys.hide(observations), *keys.hidden))
+
+
+def _backtest(observations: DataFrame, period: str) -> DataFrame:
     cells = materialize(to_cells(observations, [period]).select(period, "x", "n", "y", "ss"))
     means = cells.groupBy(period).agg(weighted_mean("x", "n").alias("origin"))
     centred = attach(cells, means.orderBy(period).limit(1).drop(period))

@@ -144,7 +144,7 @@ def run_study(
         if redelivered or loaded_from == "fallback":
             # A study makes several passes, which need not each parse text and drop copies.
             observations = materialize(observations)
-        return Study(observations, range(repetitions), settings)
+        return Study(observations, range(repetitions), settings, compared=[0])
 
     loaded = load_either(spark, source, fallback, partial(read_exports, schema=schema), begin)
     _report_load(loaded, results)
@@ -288,7 +288,8 @@ def knot_choice_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the test errors of the models picked by cross-validation and in hindsight."""
-    return _repeated_study(spark, data_dir).honest_choice()
+    reps = range(REPETITIONS)
+    return Study(car_observations(spark, data_dir), reps, compared=reps).honest_choice()
 
 
 def complete_repetitions(

@@ -5,9 +5,10 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sparkcurves.errors import WorkspaceError
 
@@ -48,10 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def totals(stored: DataFrame, *aggregates: Column) -> Row:
-    """Aggregate all of a materialised table. One that has a single partition needs no shuffle."""
-    is_whole = stored.rdd.getNumPartitions() == 1
-    return (stored.coalesce(1) if is_whole else stored).agg(*aggregates).first()
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """``materialize`` the rows, and work out aggregates over all of them on the way."""
+    observation = Observation()
+    named = [aggregate.alias(str(number)) for number, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *named))
+    figures = observation.get
+    return stored, *(figures[str(number)] for number in range(len(aggregates)))
 
 
 @contextmanager

@@ -123,7 +123,7 @@ def test_a_study_reads_and_publishes_tables_by_name(spark, cars, runs, tmp_path)
 def test_a_failure_of_the_study_itself_never_changes_its_source(spark, data_dir, monkeypatch):
     attempts = []
 
-    def failing(observations, *settings):
+    def failing(observations, *settings, **options):
         attempts.append(observations)
         observations.selectExpr("raise_error('a full disk, made up for the test')").collect()
 

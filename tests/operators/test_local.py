@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkcurves.operators import point_fits, stretches
+from sparkcurves.operators import stretches
 from sparkcurves.operators.fold_cells import fold_cells
 from sparkcurves.operators.local import METHODS, LocalModel, bandwidths, local_fits
 from sparkcurves.operators.observations import to_cells
@@ -60,19 +60,12 @@ def test_an_unknown_degree_fails_clearly(tiny_curve):
         local_fits(tiny_curve, to_cells(tiny_curve), degree=3)
 
 
-@pytest.fixture
-def narrowing(monkeypatch):
-    """Put off going back to the true cells for as long as possible."""
-    monkeypatch.setattr(point_fits, "MAX_EXACT_PARTNERS", 0)
-
-
 @pytest.mark.parametrize(
     ("method", "routes", "tolerance"),
     [
         ("exact", "spark", 1e-9),
         ("approximate", "spark", 1e-5),
         ("approximate", "at_scale", 1e-5),
-        ("approximate", "narrowing", 1e-5),
     ],
 )
 def test_fits_on_thousands_of_distinct_values(spark, request, rugged, method, routes, tolerance):
