@@ -4,9 +4,18 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from sparkcurves.errors import ConvergenceError
+
 SPARSITY = 0.02
 SHRINKAGE = 0.0005
-_STEPS = 1500
+# The fit has settled once no weight that is free to move has a steeper gradient than this.
+TOLERANCE = SPARSITY / 100
+
+_MAX_STEPS = 1000
+# A step frees at least this many weights that are still 0, and is solved to this share of its
+# start.
+_NEWCOMERS = 64
+_STEP_ACCURACY = 0.1
 
 
 class SparseRows(NamedTuple):
@@ -26,6 +35,14 @@ class SparseRows(NamedTuple):
     def absolute(self) -> Self:
         return self._replace(values=np.abs(self.values))
 
+    def only(self, is_chosen: np.ndarray, row_scales: np.ndarray) -> Self:
+        """The chosen columns of the scaled rows, without the rows that have none of them."""
+        kept = is_chosen[self.columns]
+        used, rows = np.unique(self.rows[kept], return_inverse=True)
+        columns = (np.cumsum(is_chosen) - 1)[self.columns[kept]]
+        values = self.values[kept] * row_scales[self.rows[kept]]
+        return SparseRows(rows, columns, values, (len(used), int(is_chosen.sum())))
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -35,28 +52,69 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_logistic(
     inputs: SparseRows, labels: np.ndarray, differences: SparseRows, pairing: float
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias, by accelerated projected gradient descent.
+    """Non-negative weights and a bias, by Newton steps on the few weights that matter.
 
     They minimise the logistic loss, plus ``pairing`` times the squared logit of each row of
     ``differences``, plus an elastic net. Two imaginary empty examples, a quarter positive, keep the
-    bias finite and make a model without examples reject nothing.
+    bias finite and make a model without examples reject nothing. The fit ends only when no weight
+    at all can improve it.
+
+    Raises:
+        ConvergenceError: The gradient did not fall to ``TOLERANCE``.
+    """
+    labels, n_weights = np.append(labels, [0.25, 0.25]), inputs.shape[1]
+    examples, is_weight = np.arange(len(labels)), np.arange(n_weights + 1) < n_weights
+    design = SparseRows(
+        np.concatenate([inputs.rows, examples, differences.rows + len(labels)]),
+        np.concatenate([inputs.columns, np.full_like(examples, n_weights), differences.columns]),
+        np.concatenate([inputs.values, np.ones_like(labels), differences.values]),
+        (len(labels) + differences.shape[0], n_weights + 1),
+    )
+
+    def loss(weights: np.ndarray) -> float:
+        logits, changes = np.split(design.times(weights), [len(labels)])
+        net = (SPARSITY + SHRINKAGE / 2 * weights[:-1]) @ weights[:-1]
+        return np.logaddexp(0, logits).sum() - labels @ logits + pairing * changes @ changes + net
+
+    weights = np.append(np.zeros(n_weights), np.log(labels.sum() / (1 - labels).sum()))
+    for _ in range(_MAX_STEPS):
+        logits, changes = np.split(design.times(weights), [len(labels)])
+        scores = sigmoid(logits)
+        gradient = design.transposed_times(np.append(scores - labels, 2 * pairing * changes))
+        gradient += (SPARSITY + SHRINKAGE * weights) * is_weight
+        is_free = (weights > 0) | ~is_weight
+        pull = np.where(is_free, np.abs(gradient), -gradient)
+        if pull.max() <= TOLERANCE:
+            return weights[:-1], float(weights[-1])
+
+        strongest = np.argsort(-pull, kind="stable")[: max(is_free.sum(), _NEWCOMERS)]
+        is_free[strongest[pull[strongest] > 0]] = True
+        curvatures = np.append(scores * (1 - scores), np.full_like(changes, 2 * pairing))
+        root, lowest = design.only(is_free, np.sqrt(curvatures)), np.append(-weights[:-1], -np.inf)
+        step, least = np.zeros_like(weights), loss(weights)
+        step[is_free] = _newton_step(root, gradient[is_free], lowest[is_free])
+        while loss(weights + step) > least:
+            step /= 2
+        weights += step
+    raise ConvergenceError(f"the classifier did not settle in {_MAX_STEPS} steps")
+
+
+def _newton_step(root: SparseRows, gradient: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """Minimise the quadratic with the Hessian root'root, by accelerated projected descent.
+
+    Momentum starts afresh when it has led uphill (O'Donoghue and Candès, 2015).
     """
-    ones = np.ones(inputs.shape[1])
-    row_sizes, gaps = inputs.times(ones) + 1.0, differences.absolute()
     # The row sums of a bound on the Hessian give every weight a safe step size of its own.
-    curvature = inputs.transposed_times(row_sizes) / 4 + SHRINKAGE
-    curvature += 2 * pairing * gaps.transposed_times(gaps.times(ones))
-    curvature = np.append(curvature, (row_sizes.sum() + 2) / 4)
-    floor = np.append(np.zeros_like(ones), -np.inf)
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        errors = sigmoid(inputs.times(weights) + bias) - labels
-        by_weight = inputs.transposed_times(errors) + SPARSITY + SHRINKAGE * weights
-        by_weight += 2 * pairing * differences.transposed_times(differences.times(weights))
-        return np.append(by_weight, errors.sum() + 2 * (sigmoid(bias) - 0.25))
-
-    current = ahead = np.zeros_like(curvature)
-    for step in range(_STEPS):
-        moved = np.maximum(ahead - gradient(ahead[:-1], ahead[-1]) / curvature, floor)
-        current, ahead = moved, moved + (moved - current) * step / (step + 3)
-    return current[:-1], float(current[-1])
+    sizes = root.absolute()
+    curvature = sizes.transposed_times(sizes.times(np.ones_like(gradient))) + SHRINKAGE
+    current = ahead = np.zeros_like(gradient)
+    momentum, enough = 0, _STEP_ACCURACY * np.abs(np.maximum(-gradient, lowest * curvature)).max()
+    for _ in range(_MAX_STEPS):
+        slope = gradient + root.transposed_times(root.times(ahead)) + SHRINKAGE * ahead
+        moved = np.maximum(ahead - slope / curvature, lowest)
+        uphill = (ahead - moved) * curvature
+        if np.abs(uphill).max() <= enough:
+            break
+        momentum = 0 if uphill @ (moved - current) > 0 else momentum + 1
+        current, ahead = moved, moved + (moved - current) * momentum / (momentum + 3)
+    return moved

@@ -6,7 +6,8 @@ swapped, and any change of the score between the two is penalised (Garg et al.,
 fairness in text classification through robustness", 2019).
 
 The model is a logistic regression on the words of a text and their first few bytes, which stand in
-for stems in any language. No weight is negative, so no word can make up for abuse.
+for stems in any language. No weight is negative, so no word can make up for abuse. Chance matches
+would then add up over a book, so a long text scores as its worst passage does.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import quoted
-from sparkcurves.llm.arrays import hash_spans, owners
+from sparkcurves.llm.arrays import hash_spans, offsets_of, owners
 from sparkcurves.llm.blocks import as_lists, block_function, row_blocks, text_or_empty, unpack
 from sparkcurves.llm.counterfactuals import IDENTITY_TERMS, IdentitySwapper
 from sparkcurves.llm.logistic import SparseRows, fit_logistic, sigmoid
@@ -30,17 +31,17 @@ from sparkcurves.llm.words import Words
 from sparkcurves.workspace import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 8192
 PAIRING = 10.0
 DECISION_THRESHOLD = 0.5
+PASSAGE_WORDS = 128
 
 _STEM_BYTES = (4, 5, 6, 7)
-# Counts are divided by this power of the text's length: a long text has more chance matches, but
-# an abusive passage in it should still show.
+# Counts are divided by this power of a passage's length: a long one has more chance matches, but
+# an abusive sentence in it should still show.
 _LENGTH_POWER = 0.25
-_MAX_CANDIDATES = 1 << 18
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 2.0
+_WEIGHT_UNIT = 2.0**-32
 _ASCII_WORD_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _FREQUENCIES = "key long, n long"
 _DESIGN = (
@@ -68,14 +69,13 @@ class ToxicityModel:
         pairing: float = PAIRING,
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         max_examples: int = MAX_EXAMPLES,
-        max_features: int = MAX_FEATURES,
     ) -> Self:
         """Learn from the whole texts of a bounded sample of the labelled documents.
 
         Labels other than 0 and 1, null ids and labels without a document are ignored. A null text
         is empty, and equal texts with the same label count once. Without toxic examples every text
         gets the same low score. The texts stay in Spark, which counts and chooses the features.
-        Only their sparse matrix is collected, with ``max_examples`` by ``max_features`` at most.
+        Only their sparse matrix is collected, whose size ``max_examples`` alone bounds.
 
         Args:
             docs: The texts, with their ids.
@@ -86,7 +86,6 @@ class ToxicityModel:
             pairing: The penalty on a squared change of the logit when identity terms are swapped.
             identity_terms: Groups of single words that may be swapped for each other.
             max_examples: The most labelled rows to use, chosen by a hash of their id.
-            max_features: The most words and stems that the model may weigh.
         """
         name = F.col(quoted(doc_id)).alias("id")
         known = labels.select(name, F.col(quoted(label)).try_cast("double").alias("label"))
@@ -94,7 +93,7 @@ class ToxicityModel:
         chosen = F.broadcast(bounded_sample(known, "id", max_examples))
         labelled = docs.select(name, text_or_empty(text).alias("text")).join(chosen, "id")
         examples = materialize(labelled.selectExpr("text", "int(label) AS label").distinct())
-        keys = _telling_features(examples, max_features)
+        keys = _telling_features(examples)
         swapper = IdentitySwapper(identity_terms)
         design = examples.mapInArrow(lambda b: _design_rows(b, keys, swapper), _DESIGN).toArrow()
         weights, bias = fit_logistic(
@@ -108,8 +107,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text", output: str = "score") -> DataFrame:
         """Add the probability that each whole text is toxic, without a shuffle.
 
-        A null or empty text gets the model's lowest score. Every row is kept, repeated or not, and
-        a column named ``output`` is replaced.
+        A null or empty text gets the model's lowest score. A text of more than ``PASSAGE_WORDS``
+        gets the highest score of all its stretches of that many words. Every row is kept, repeated
+        or not, a column named ``output`` is replaced, and an empty table stays empty.
         """
         return docs.withColumn(output, block_function(self._scores, "double")(text_or_empty(text)))
 
@@ -131,7 +131,25 @@ class ToxicityModel:
         return cls(np.array(keys, np.int64), np.array(weights), bias)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_features(texts, self.keys).times(self.weights) + self.bias))
+        words = _lower_case_words(texts)
+        found, places = _occurrences(words)
+        weights = np.append(self.weights, 0.0)[pd.Index(self.keys).get_indexer(found)]
+        n_words = np.clip(np.diff(words.offsets), 1.0, PASSAGE_WORDS)
+        heaviest = _heaviest_passages(places[weights > 0], weights[weights > 0], words.offsets)
+        return pa.array(sigmoid(heaviest * n_words**-_LENGTH_POWER + self.bias))
+
+
+def _heaviest_passages(places: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, the greatest sum of the weights at any ``PASSAGE_WORDS`` places in a row."""
+    order = np.argsort(places)
+    places = places[order]
+    # Whole numbers add up exactly, so that no score depends on the texts before it in a block.
+    running = offsets_of(np.rint(weights[order] / _WEIGHT_UNIT).astype(np.int64))
+    texts = np.searchsorted(offsets, places, "right") - 1
+    ends = np.searchsorted(places, np.minimum(places + PASSAGE_WORDS, offsets[texts + 1]))
+    heaviest = np.zeros(len(offsets) - 1, np.int64)
+    np.maximum.at(heaviest, texts, running[ends] - running[:-1])
+    return heaviest * _WEIGHT_UNIT
 
 
 def _lower_case_words(texts: pa.Array) -> Words:
@@ -144,22 +162,21 @@ def _lower_case_words(texts: pa.Array) -> Words:
 
 
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every word and stem, and the number of the text that it stands in."""
-    owner = owners(words.offsets)
-    keys, texts = [words.hashes()], [owner]
+    """The key of every word and stem, and the number of the word."""
+    keys, places = [words.hashes()], [np.arange(len(words.starts))]
     for n_bytes in _STEM_BYTES:
         long = np.flatnonzero(words.lengths >= n_bytes)
         keys.append(~hash_spans(words.data, words.starts[long], np.full(len(long), n_bytes)))
-        texts.append(owner[long])
-    return np.concatenate(keys).view(np.int64), np.concatenate(texts)
+        places.append(long)
+    return np.concatenate(keys).view(np.int64), np.concatenate(places)
 
 
 def _features(texts: pa.Array, keys: np.ndarray) -> SparseRows:
     """The scaled occurrences of ``keys`` in each text; a repeated word has several entries."""
     words = _lower_case_words(texts)
-    found, rows = _occurrences(words)
+    found, places = _occurrences(words)
     columns = pd.Index(keys).get_indexer(found)
-    rows, columns = rows[columns >= 0], columns[columns >= 0]
+    rows, columns = owners(words.offsets)[places[columns >= 0]], columns[columns >= 0]
     scales = np.maximum(np.diff(words.offsets), 1.0) ** -_LENGTH_POWER
     return SparseRows(rows, columns, scales[rows], (len(texts), len(keys)))
 
@@ -170,7 +187,9 @@ def _text_frequencies(examples: DataFrame, among: np.ndarray | None = None) -> D
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = None if among is None else pd.Index(among)
         for block in row_blocks(batches, "text"):
-            keys, texts = _occurrences(_lower_case_words(block["text"]))
+            words = _lower_case_words(block["text"])
+            keys, places = _occurrences(words)
+            texts = owners(words.offsets)[places]
             keys, counts = np.unique(keys[~pd.Index(keys + texts).duplicated()], return_counts=True)
             kept = slice(None) if wanted is None else wanted.get_indexer(keys) >= 0
             yield pa.record_batch({"key": keys[kept], "n": counts[kept]})
@@ -178,25 +197,15 @@ def _text_frequencies(examples: DataFrame, among: np.ndarray | None = None) -> D
     return examples.mapInArrow(count, _FREQUENCIES).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The keys whose excess in toxic texts is least likely to be chance."""
+def _telling_features(examples: DataFrame) -> np.ndarray:
+    """All keys that recur in toxic texts, and are markedly more common there than in clean ones."""
     toxic, clean = examples.where("label = 1"), examples.where("label = 0")
     n_toxic, n_all = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    frequent = _text_frequencies(toxic).where(F.col("n") >= _MIN_TOXIC_TEXTS)
-    candidates = frequent.orderBy(F.desc("n"), "key").limit(_MAX_CANDIDATES).toArrow()
+    candidates = _text_frequencies(toxic).where(F.col("n") >= _MIN_TOXIC_TEXTS).toArrow()
     keys, in_toxic = candidates["key"].to_numpy(), candidates["n"].to_numpy()
     counted = _text_frequencies(clean, keys).toArrow().to_pandas().set_index("key")["n"]
     in_clean = counted.reindex(keys, fill_value=0).to_numpy()
-    return keys[_most_telling(in_toxic, in_clean, n_toxic, n_all - n_toxic)[:max_features]]
-
-
-def _most_telling(
-    in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int
-) -> np.ndarray:
-    """The features that are markedly more common in toxic texts, by falling Pearson residual."""
-    expected = (in_toxic + in_clean) * n_toxic / max(n_toxic + n_clean, 1)
-    order = np.argsort((expected - in_toxic) / np.sqrt(expected), kind="stable")
-    return order[(in_toxic * n_clean > _MIN_LIFT * in_clean * n_toxic)[order]]
+    return np.sort(keys[in_toxic * (n_all - n_toxic) > _MIN_LIFT * in_clean * n_toxic])
 
 
 def _design_rows(
