@@ -7,32 +7,51 @@ Differencing is blind to furniture that changes from page to page, such as adver
 and it would cut a sentence that two articles both have. Markup corrects both, where there is any.
 
 Pages are sorted by host and path in ranges of even size, so a large host spans many tasks. Each
-range also gets the page on either side of it, which makes the result independent of the ranges.
+range also gets a page from the address on either side of it, which makes the result independent of
+the ranges. A range is walked once in each direction, so that no task holds all fetches of an
+address.
 """
 
 import os
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import ColumnOrName, as_column, quoted
 from sparkcurves.llm.alignment import shared_lines
 from sparkcurves.llm.blocks import row_blocks, text_or_empty
-from sparkcurves.llm.html_lines import DECLARED, FOLLOWS_ON, OUTSIDE, page_lines
+from sparkcurves.llm.html_lines import DECLARED, FOLLOWS_ON, HEADING, OUTSIDE, page_lines
 from sparkcurves.workspace import shuffle_partitions
 
-# An optional scheme and user, then the host, an optional port, and the path with its query.
+# An optional scheme and user, then the host, an optional port, and the path without its query.
 _URL = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?"
-    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^#]*)"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 )
 _KEY_SEPARATOR = "\t"
-_PAGES_PER_BATCH = 256
+_PARSED = "key string, lines string, marks binary, range_no int, is_own boolean"
+_DIFFERENCE = "nearness long, kept binary, n_shared_lines long"
+
+
+class _Ranges(NamedTuple):
+    """The first key of each range, and for a few keys the ranges that border on their address."""
+
+    firsts: list[str]
+    bordering: dict[str, list[int]]
+
+
+class _Difference(NamedTuple):
+    """The flags of the lines that a page keeps, after meeting a neighbour of that ``nearness``."""
+
+    nearness: int
+    kept: bytes
+    n_shared_lines: int
 
 
 def url_host(url: ColumnOrName) -> Column:
@@ -49,13 +68,15 @@ def extract_main_text(
 ) -> DataFrame:
     """Reduce every page to the blocks of its article, one per line.
 
-    A page's neighbour is the page of its host just before or after it by path, whichever shares
-    more of its path; on a tie the earlier one. A neighbour with the same address, or one that
-    would leave nothing of the page, is a copy and is passed over. The lines in the longest common
+    An address is a host and a path, without the query. A page's neighbour has the address just
+    before or after its own on that host, whichever shares more of its path; on a tie the earlier
+    one. A neighbour that is a copy or near copy is passed over. The lines in the longest common
     subsequence with the neighbour are deleted, except paragraphs amid the page's own prose.
 
-    Every row gives one row, repeated or not. Null html gives the empty text. A page without a
-    neighbour, as with a null URL, is cleaned by its markup alone. Other columns are ignored.
+    Every row gives one row, and equal pages at one address get equal texts. Null html gives the
+    empty text, and a page of any length is aligned in full. A page without a neighbour, as with a
+    null URL, is cleaned by its markup alone. Other columns are ignored, and an empty table stays
+    empty.
 
     Args:
         pages: Any table of crawled pages.
@@ -79,87 +100,119 @@ def extract_main_text(
     )
     ranges = _key_ranges(keyed)
     named = f"page_id {keyed.schema['page_id'].dataType.simpleString()}, url string"
-    parsed = f"{named}, key string, lines string, marks binary, range_no int, is_own boolean"
+    schema, order = f"{named}, {_PARSED}, {_DIFFERENCE}", ["key", "lines", "marks"]
     return (
-        keyed.mapInArrow(lambda batches: _parse(batches, ranges, use_markup), parsed)
-        .repartitionById(max(len(ranges), 1), "range_no")
-        .sortWithinPartitions("key", "lines", "marks")
-        .mapInArrow(_difference, f"{named}, text string, n_shared_lines long")
+        keyed.mapInArrow(lambda batches: _parse(batches, ranges, use_markup), schema)
+        .repartitionById(max(len(ranges.firsts), 1), "range_no")
+        .sortWithinPartitions(order, ascending=False)
+        .mapInArrow(_meet_neighbours, schema)
+        .sortWithinPartitions(order)
+        .mapInArrow(_finish, f"{named}, n_shared_lines long, text string")
         .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_shared_lines")
     )
 
 
-def _key_ranges(pages: DataFrame) -> list[tuple[str, str]]:
-    """The first and last key of one range per shuffle partition, from the addresses alone."""
-    ranged = pages.select("key").repartitionByRange(shuffle_partitions(pages.sparkSession), "key")
-    ends = ranged.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key"))
-    return sorted((first, last) for _, first, last in ends.collect())
+def _address(key: str) -> str:
+    return _KEY_SEPARATOR.join(key.split(_KEY_SEPARATOR, 2)[:2])
+
+
+def _key_ranges(pages: DataFrame) -> _Ranges:
+    """One range per shuffle partition, from the keys alone."""
+    key, address = F.col("key"), F.substring_index("key", _KEY_SEPARATOR, 2)
+    in_range = Window.partitionBy("range_no")
+    ends = (
+        pages.select("key")
+        .repartitionByRange(shuffle_partitions(pages.sparkSession), "key")
+        .withColumn("range_no", F.spark_partition_id())
+        .withColumn("not_first", F.when(address != F.min(address).over(in_range), key))
+        .withColumn("not_last", F.when(address != F.max(address).over(in_range), key))
+        .groupBy("range_no")
+        .agg(F.min(key), F.min("not_first"), F.max("not_last"), F.max(key))
+        .drop("range_no")
+        .collect()
+    )
+    ends.sort(key=lambda own: own[0])
+    known, bordering = sorted({key for own in ends for key in own} - {None}), defaultdict(list)
+    for number, (first, _, _, last) in enumerate(ends):
+        before = bisect_left(known, _address(first), key=_address)
+        after = bisect_right(known, _address(last), key=_address)
+        for neighbour in known[max(before - 1, 0) : before] + known[after : after + 1]:
+            bordering[neighbour].append(number)
+    return _Ranges([first for first, *_ in ends], dict(bordering))
 
 
 def _parse(
-    batches: Iterator[pa.RecordBatch], ranges: list[tuple[str, str]], use_markup: bool
+    batches: Iterator[pa.RecordBatch], ranges: _Ranges, use_markup: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Each page's lines for its own range, and again for a range that it borders on."""
-    firsts = [first for first, _ in ranges]
+    """Each page's lines for its own range, and again for any range that it borders on."""
     for block in row_blocks(batches, "html"):
-        copies = []
+        copies, alone = [], []
         for row, (key, html) in enumerate(zip(block["key"].to_pylist(), block["html"].to_pylist())):
             lines, marks = page_lines(html, use_markup)
-            own = max(bisect_right(firsts, key) - 1, 0)
-            reached = {own, own - (key == ranges[own][0]), own + (key == ranges[own][1])}
-            for number in reached - {-1, len(ranges)}:
+            own = max(bisect_right(ranges.firsts, key) - 1, 0)
+            for number in [own, *ranges.bordering.get(key, [])]:
                 copies.append((row, "\n".join(lines), marks, number, number == own))
+                alone.append(_Difference(0, bytes(not mark & OUTSIDE for mark in marks), 0))
         rows, lines, marks, numbers, is_own = map(pa.array, zip(*copies))
         named = {name: block[name].take(rows) for name in ("page_id", "url", "key")}
         routing = {"range_no": numbers.cast("int32"), "is_own": is_own}
-        yield pa.record_batch(named | {"lines": lines, "marks": marks} | routing)
-
-
-def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slide over the sorted pages of a range, three at a time."""
-    blocks = row_blocks(batches, "lines")
-    if (first := next(blocks, None)) is None:
-        return
-    added = [("text", pa.string()), ("n_shared_lines", pa.int64())]
-    schema = pa.schema([first.field("page_id"), first.field("url"), *added])
-    pages = (page for block in chain([first], blocks) for page in block.to_pylist())
-    results = (
-        page | _own_text(page, before, after)
-        for (before, page), (_, after) in pairwise(pairwise(chain([None], pages, [None])))
-        if page["is_own"]
-    )
-    for some in batched(results, _PAGES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(some, schema)
+        yield pa.record_batch(named | {"lines": lines, "marks": marks} | routing | _columns(alone))
+
+
+def _columns(differences: list[_Difference]) -> dict[str, pa.Array]:
+    return dict(zip(_Difference._fields, map(pa.array, zip(*differences))))
+
+
+def _meet_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Set each page against the last one that came before it with another address."""
+    previous = neighbour = None
+    for block in row_blocks(batches, "lines"):
+        differences = []
+        for page in block.drop_columns(["page_id", "url"]).to_pylist():
+            page["address"] = _address(page["key"])
+            if previous and previous["address"] != page["address"]:
+                neighbour = previous
+            so_far, previous = _Difference(*map(page.get, _Difference._fields)), page
+            differences.append(neighbour and _difference(page, neighbour) or so_far)
+        yield pa.record_batch(dict(zip(block.column_names, block.columns)) | _columns(differences))
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _meet_neighbours(batches):
+        own = block.filter(block["is_own"])
+        texts = [
+            "\n".join(line for line, is_kept in zip(lines.splitlines(), kept) if is_kept)
+            for lines, kept in zip(own["lines"].to_pylist(), own["kept"].to_pylist())
+        ]
+        named = own.select(["page_id", "url", "n_shared_lines"])
+        yield named.append_column("text", pa.array(texts, pa.string()))
+
+
+def _difference(page: dict, other: dict) -> _Difference | None:
+    """What ``other`` leaves of a page; ``None`` if it is no neighbour, or not the nearest yet."""
+    nearness = len(os.path.commonprefix([page["address"], other["address"]]))
+    if not 0 < page["address"].index(_KEY_SEPARATOR) < nearness or nearness < page["nearness"]:
+        return None
+    lines, marks = page["lines"].splitlines(), np.frombuffer(page["marks"], np.uint8)
+    shared, inside = shared_lines(lines, other["lines"].splitlines()), (marks & OUTSIDE) == 0
+    lengths = np.array([len(line) for line in lines])
+    if not inside.any() or _is_copy(lengths[inside], marks[inside], shared[inside]):
+        return None
+    kept = inside & (~shared | ((marks & DECLARED) != 0) | _amid_own_prose(lengths, marks, shared))
+    return _Difference(nearness, kept.tobytes(), int(shared.sum()))
 
 
-def _neighbours(page: dict, *adjacent: dict | None) -> list[dict]:
-    """The adjacent pages at another address of the same host, the nearer one first."""
-    address = page["key"].rpartition(_KEY_SEPARATOR)[0] + _KEY_SEPARATOR
-    host = address.partition(_KEY_SEPARATOR)[0]
-    others = [
-        other
-        for other in adjacent
-        if other and host and other["key"].startswith(host + _KEY_SEPARATOR)
-        if not other["key"].startswith(address)
-    ]
-    return sorted(others, key=lambda other: -len(os.path.commonprefix([address, other["key"]])))
+def _is_copy(lengths: np.ndarray, marks: np.ndarray, shared: np.ndarray) -> bool:
+    """Whether the neighbour has most of the text, with its longest line and all its headings.
 
+    On a page without headings, the prose that an ``<article>`` declares takes their place.
+    """
+    telling = marks & (HEADING if (marks & HEADING).any() else DECLARED)
+    has_most = shared[lengths.argmax()] and 2 * lengths[shared].sum() > lengths.sum()
+    return has_most and shared[telling != 0].all()
 
-def _own_text(page: dict, before: dict | None, after: dict | None) -> dict:
-    lines, marks = page["lines"].splitlines(), np.frombuffer(page["marks"], np.uint8)
-    keep, n_shared = (marks & OUTSIDE) == 0, 0
-    for neighbour in _neighbours(page, before, after):
-        shared = shared_lines(lines, neighbour["lines"].splitlines())
-        if np.any(keep & ~shared):
-            keep &= ~shared | ((marks & DECLARED) != 0) | _amid_own_prose(lines, marks, shared)
-            n_shared = int(shared.sum())
-            break
-    text = "\n".join(line for line, kept in zip(lines, keep) if kept)
-    return {"text": text, "n_shared_lines": n_shared}
-
-
-def _amid_own_prose(lines: list[str], marks: np.ndarray, shared: np.ndarray) -> np.ndarray:
+
+def _amid_own_prose(lengths: np.ndarray, marks: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Flags for the lines of each run of paragraphs whose text is mostly not shared."""
     runs = np.cumsum((marks & FOLLOWS_ON) == 0)
-    lengths = np.array([len(line) for line in lines])
     return np.bincount(runs, np.where(shared, -lengths, lengths))[runs] > 0

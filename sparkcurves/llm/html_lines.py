@@ -7,8 +7,8 @@ from html import unescape
 from typing import NamedTuple, Self
 
 # Marks of a line: markup puts it outside the article; it is prose of a declared article; it is
-# prose that follows on from the line before, in the same container.
-OUTSIDE, DECLARED, FOLLOWS_ON = 1, 2, 4
+# prose that follows on from the line before, in the same container; it is a heading.
+OUTSIDE, DECLARED, FOLLOWS_ON, HEADING = 1, 2, 4, 8
 
 # A comment, a tag or a declaration. One that is never closed runs to the end of the page, which
 # keeps the search linear; the standard library's parser takes quadratic time over such pages.
@@ -28,7 +28,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object select svg template title video".split()
 )
-_PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _CONTAINERS = frozenset(
     "address article body center details div dl fieldset figure header html main ol section "
@@ -38,12 +39,18 @@ _BLOCKS = _PROSE | _FURNITURE | _CONTAINERS | {"br", "hr"}
 # Elements whose end tag may be left out before a sibling, with the siblings that end them.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= {cell: {"td", "th", "tr"} for cell in ("td", "th")} | {"p": _BLOCKS - {"br"}}
-# Words in a class, id or role by which pages name what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+# Words in a class, id or role by which pages name adverts, and all else that surrounds an article.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "related replies share sidebar social sponsor subscribe widget".split()
+)
+# Words that say only what shape a piece of furniture has, or where it stands.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box btn button buttons container content entry "
+    "form icons inline inner item left link links list main page panel post posts right section "
+    "signup site slot stories story text thread tools top unit wrap wrapper".split()
 )
 # Words by which they name the article itself.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -60,11 +67,14 @@ def page_lines(html: str, use_markup: bool = True) -> tuple[list[str], bytes]:
     Character references are decoded, white space becomes single blanks, and ``<br>`` ends a line.
     Without ``use_markup``, no line is marked as inside or outside the article.
     """
-    parser = _LineParser(html)
+    parser = _LineParser(html, skips_adverts=use_markup)
     lines, blocks = parser.lines, [line.block for line in parser.lines]
     places = _places(parser.elements, lines) if use_markup else [0] * len(lines)
     follows_on = map(_follows_on, [parser.elements[0], *blocks], blocks)
-    marks = bytes(place | FOLLOWS_ON * follows for place, follows in zip(places, follows_on))
+    marks = bytes(
+        place | FOLLOWS_ON * follows | HEADING * (block.tag in _HEADINGS)
+        for place, follows, block in zip(places, follows_on, blocks)
+    )
     return [line.text for line in lines], marks
 
 
@@ -79,6 +89,7 @@ class _Element:
     main: Self | None = None
     is_unseen: bool = False
     is_link: bool = False
+    is_inline_advert: bool = False
     is_furniture: bool = False
     holds_headline: bool = False
     holds_article: bool = False
@@ -92,7 +103,8 @@ class _Line(NamedTuple):
 
 
 class _LineParser:
-    def __init__(self, html: str):
+    def __init__(self, html: str, skips_adverts: bool):
+        self._skips_adverts = skips_adverts
         self._current = _Element("")
         self._current.block = self._current
         self._open_tags: Counter[str] = Counter()
@@ -123,7 +135,8 @@ class _LineParser:
         self._has_link = self._has_plain_word = False
 
     def _add_text(self, source: str) -> None:
-        if not source or self._current.is_unseen:
+        is_skipped = self._skips_adverts and self._current.is_inline_advert
+        if not source or self._current.is_unseen or is_skipped:
             return
         text = unescape(_LONG_REFERENCE.sub(r"&#\1", source))
         self._text.append(text)
@@ -164,6 +177,8 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     of_article = parent.article or parent.main or not words.isdisjoint(_ARTICLE_WORDS)
     is_page_header = "header" in words | {tag} and not of_article
     is_named_furniture = tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_WORDS)
+    if is_named_furniture and (parent.article or parent.main or tag in _HEADINGS):
+        is_named_furniture = _is_wholly_named(tag, attributes, _FURNITURE_WORDS)
     # By the HTML standard, an article within another is a comment on it.
     is_comment = tag == "article" and parent.article is not None
     element.is_furniture = tag in _FURNITURE or is_page_header or is_named_furniture or is_comment
@@ -172,6 +187,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     element.is_link = parent.is_link or tag == "a" and "href" in attributes
     if tag in _BLOCKS:
         element.block = element
+    elif parent.is_inline_advert or not words.isdisjoint(_ADVERT_WORDS):
+        is_advert = parent.is_inline_advert or _is_wholly_named(tag, attributes, _ADVERT_WORDS)
+        element.is_inline_advert = is_advert
     if tag == "article":
         element.article = parent.article or element
     if tag == "main" or attributes.get("role") == "main":
@@ -179,6 +197,19 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     return element
 
 
+def _is_wholly_named(tag: str, attributes: dict[str, str], telling: frozenset[str]) -> bool:
+    """Whether a name has one of the ``telling`` words, and none that could be an article's topic.
+
+    The id of a heading or paragraph is made from its wording, and never counts.
+    """
+    sources = ("class", "role") if tag in _PROSE else ("class", "id", "role")
+    for name in " ".join(attributes.get(source, "") for source in sources).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if not words.isdisjoint(telling) and not words - _FURNITURE_WORDS - _LAYOUT_WORDS:
+            return True
+    return False
+
+
 def _measure_text(elements: list[_Element], lines: list[_Line]) -> None:
     """Set each element's ``text_length``. Children come after their parents in the list."""
     for element in elements:

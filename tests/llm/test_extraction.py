@@ -1,6 +1,8 @@
 """All sites and pages here are made up for the tests."""
 
 import html
+import os
+import random
 import re
 from itertools import count
 
@@ -83,6 +85,10 @@ def test_very_long_pages_are_aligned_in_full():
         ('<h1>t</h1><p>story<div class="comments">a comment of some length', ["t", "story"]),
         ("""<P title="a>b" lang='>'>a<SVG/><Script>x</SCRIPT >b<a """ + "<a " * 50_000, ["ab"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
+        ('<article><h2 id="social-policy">t</h2><h2 id="cookies">u</h2></article>', ["t", "u"]),
+        ('<article><section id="related-work">a</section><div id="market-share">b', ["a", "b"]),
+        ('<article><p>a<div class="share-buttons">x</div><ul id="relatedPosts"><li>y', ["a"]),
+        ('<article><p>a <span class="ad">Buy <b>now</b></span> <i class="comment">b</i>', ["a b"]),
         ("<b>" * 20_000 + "a" + "</i>" * 20_000, ["a"]),
     ],
     ids=count(),
@@ -119,6 +125,39 @@ def test_copies_and_common_sentences_do_not_cost_an_article_its_text(extract):
     assert extract(pages) == [*thanked, other, "Same\n1", "Same\n2"]
 
 
+@pytest.mark.parametrize("second", ["/1?utm=x", "/1/print"])
+def test_a_near_copy_does_not_take_the_article_away(extract, second):
+    lines = ["Headline", prose(1, 20), prose(2, 20)]
+    page = "<main><h1>{}</h1><p>{}</p><p>{}</p><div>Updated {}</div></main>"
+    pages = [(f"http://a.test{path}", page.format(*lines, path)) for path in ("/1", second)]
+    assert extract(pages) == ["\n".join([*lines, f"Updated {path}"]) for path in ("/1", second)]
+
+
+@pytest.mark.parametrize("partitions", ["1", "23"])
+def test_pairing_and_deletion_equal_a_search_of_all_addresses(spark, extract, partitions):
+    draw, lines = random.Random(5), {}
+    for _ in range(70):
+        address = draw.choice(["a.test", "b.test"]), "/" + "".join(draw.choices("xyz", k=4))
+        template = [f"item {number}" for number in range(12) if draw.random() < 0.6]
+        lines[address] = [*template[:3], prose(draw.random(), 25), *template[3:]]
+    lines["lone.test", "/"] = ["item 1", "story"]
+    fetches = [*lines, *draw.choices(list(lines), k=40), *[sorted(lines)[9]] * 60]
+
+    def text(host: str, path: str) -> str:
+        before = max((own for own in lines if own[0] == host and own[1] < path), default=None)
+        after = min((own for own in lines if own[0] == host and own[1] > path), default=None)
+        common = {own: len(os.path.commonprefix([path, own[1]])) for own in (before, after) if own}
+        template = lines.get(max(common, key=common.get, default=None), [])
+        return "\n".join(line for line in lines[host, path] if line not in template)
+
+    crawl = [
+        (f"http://{host}{path}?visit={number % 3}", "<div>".join(lines[host, path]))
+        for number, (host, path) in enumerate(fetches)
+    ]
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        assert extract(crawl) == [text(*address) for address in fetches]
+
+
 def test_nulls_lone_pages_and_very_long_pages(extract):
     lone, lines = "<nav>menu</nav><p>a", [f"line {number}" for number in range(30_000)]
     long = ["".join(f"<div>{line}</div><div>{own} {line}</div>" for line in lines) for own in "xy"]
