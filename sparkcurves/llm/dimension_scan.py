@@ -1,4 +1,4 @@
-"""The adaptive scan of one list of vectors for one block of queries.
+"""The adaptive scan of lists of vectors for one block of queries.
 
 After a random rotation, the first d of D coordinates carry about d/D of any squared distance. So
 after each block of coordinates a candidate is tested against the hypothesis that it lies within
@@ -7,7 +7,7 @@ the query's current k-th distance, and abandoned if its partial distance is too
 distance comparison operations", 2023).
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -26,6 +26,9 @@ class Vectors(NamedTuple):
     originals: np.ndarray
     blocks: list[np.ndarray]
 
+    def take(self, rows: np.ndarray | slice) -> Self:
+        return Vectors(self.ids[rows], self.originals[rows], [block[rows] for block in self.blocks])
+
 
 class Matches(NamedTuple):
     """Pairs of a query's row number and a candidate's id, with their exact distance."""
@@ -45,30 +48,39 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared_norms(left)[:, None] - 2 * left @ right.T + squared_norms(right)
 
 
-def scan(
-    queries: Vectors, radii: np.ndarray, candidates: Vectors, k: int, margin: float
-) -> Matches:
-    """Each query's ``k`` nearest candidates within its radius, other than the one with its own id.
+class Scan:
+    """The ``best`` matches so far: each query's ``k`` nearest within its radius, but not itself.
 
     A candidate inside the radius is abandoned with a chance that falls like ``exp(-margin²)``. An
     infinite margin abandons none before its last block.
     """
-    radii = radii.copy()
-    best = Matches(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    # Tiles start small, so that a query without a radius soon has one.
-    start, largest_tile = 0, max(_TILE_VALUES // queries.originals.size, 1)
-    while start < len(candidates.ids):
-        tile = slice(start, start + min(max(start, 2 * k), largest_tile))
-        asking, found = survivors(queries, radii, candidates, tile, margin)
-        gaps = queries.originals[asking] - candidates.originals[found]
-        distances = np.sqrt(np.square(gaps).sum(axis=1))
-        inside = (distances <= radii[asking]) & (queries.ids[asking] != candidates.ids[found])
+
+    def __init__(self, queries: Vectors, radii: np.ndarray, k: int, margin: float):
+        self._queries, self._k, self._margin = queries, k, margin
+        self.radii = radii.copy()
+        self.best = Matches(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+
+    def visit(self, rows: np.ndarray, candidates: Vectors) -> None:
+        """Scan one list for the queries with these row numbers, and narrow their ``radii``."""
+        queries, start = self._queries.take(rows), 0
+        while len(rows) and start < len(candidates.ids):
+            size = max(_TILE_VALUES // queries.originals.size, 1)
+            if np.isinf(self.radii[rows]).any():
+                # A small tile soon gives these queries a radius.
+                size = min(size, 4 * self._k)
+            tile, start = slice(start, start + size), start + size
+            asking, found = survivors(queries, self.radii[rows], candidates, tile, self._margin)
+            gaps = queries.originals[asking] - candidates.originals[found]
+            self._add(Matches(rows[asking], candidates.ids[found], np.sqrt((gaps**2).sum(axis=1))))
+
+    def _add(self, found: Matches) -> None:
+        inside = found.distances <= self.radii[found.queries]
+        inside &= found.ids != self._queries.ids[found.queries]
         if inside.any():
-            new = Matches(asking[inside], candidates.ids[found[inside]], distances[inside])
-            best, places = _nearest(Matches(*map(np.concatenate, zip(best, new))), k)
-            radii[best.queries[places == k - 1]] = best.distances[places == k - 1]
-        start = tile.stop
-    return best
+            merged = Matches(*(np.append(old, new[inside]) for old, new in zip(self.best, found)))
+            self.best, places = _nearest(merged, self._k)
+            is_last = places == self._k - 1
+            self.radii[self.best.queries[is_last]] = self.best.distances[is_last]
 
 
 def survivors(

@@ -1,127 +1,64 @@
 """Approximate nearest neighbours by Euclidean distance, over an inverted file of rotated vectors.
 
-Every vector lies in the list of its nearest centroid. A query first scans its own nearest list,
-which gives it a radius, and then its other probed lists, where ``dimension_scan`` abandons the
-candidates that are unlikely to lie within that radius. Lists and their queries are both cut into
-cells of bounded size, so that neither a crowded list nor a popular one lands in a single task.
+The regions of ``inverted_lists`` are laid end to end and cut into *shards* of bounded size, so a
+crowded region spans many. A task loads one shard, and the queries that probe any of its regions
+stream past it in blocks: however many there are, no entry is copied for them. A query first meets
+the shard of its nearest region, which gives it a radius, and then its other shards, where
+``dimension_scan`` abandons the candidates that are unlikely to lie within that radius.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkcurves.errors import ColumnError
 from sparkcurves.functions.columns import constant, quoted
-from sparkcurves.llm.arrays import offsets_of
-from sparkcurves.llm.blocks import as_lists, row_blocks
-from sparkcurves.llm.dimension_scan import Vectors, scan, squared_distances
+from sparkcurves.llm.arrays import mix, offsets_of, run_offsets, run_starts, spans
+from sparkcurves.llm.blocks import as_lists
+from sparkcurves.llm.dimension_scan import Vectors, squared_distances
+from sparkcurves.llm.inverted_lists import NEIGHBOURS, Quantizer, Shard, cluster
 from sparkcurves.llm.sampling import bounded_sample
 from sparkcurves.workspace import materialize, spread
 
 SAMPLE_SIZE = 16_384
 TARGET_RECALL = 0.98
-NEIGHBOURS = 10
-BLOCK_DIMENSIONS = 16
 # How far a partial distance may exceed its expected share, as the method's paper sets it.
 MARGIN = 2.1
-VECTORS_PER_CELL = 8192
-QUERIES_PER_CELL = 1024
-
-_SAMPLES_PER_LIST = 16
-_KMEANS_STEPS = 12
-_TRIAL_QUERIES = 256
-_SEED = 26
-_CELL = ["list_no", "shard", "query_block"]
-_QUANTIZER = (
+VECTORS_PER_LIST = 512
+VECTORS_PER_SHARD = 32_768
+
+_ROWS_PER_BLOCK = 1024
+_LAYOUT = (
     "rotation array<array<double>>, centroids array<array<double>>, n_probes int, "
-    "list_sizes array<long>"
+    "region_sizes array<long>, shard_size long"
 )
-_ROUTED = "id long, vector array<double>, lists array<int>"
 _MATCHES = "query_id long, vec_id long, score double"
 
 
-def _usable_vectors(rows: DataFrame, row_id: str, vector: str) -> DataFrame:
-    named = rows.select(
-        F.col(quoted(row_id)).cast("long").alias("id"),
-        F.col(quoted(vector)).cast("array<double>").alias("vector"),
-    )
-    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return named.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda v: v != 0))
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _matrix_rows(matrix: np.ndarray) -> pa.ListArray:
-    return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
-@dataclass(frozen=True, eq=False)
-class Quantizer:
-    """The part of an index that is fitted on a sample, and sent to every task."""
-
-    rotation: np.ndarray
-    centroids: np.ndarray
-    n_probes: int
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, n_vectors: int, target_recall: float) -> Self:
-        """Cluster the sample, and probe as many lists as its own neighbours are spread over."""
-        random = np.random.default_rng(_SEED)
-        rotation, _ = np.linalg.qr(random.normal(size=(sample.shape[1],) * 2))
-        n_lists = max(min(math.isqrt(n_vectors), len(sample) // _SAMPLES_PER_LIST), 1)
-        centroids = random.permutation(np.unique(sample, axis=0))[:n_lists]
-        for _ in range(_KMEANS_STEPS):
-            homes = squared_distances(sample, centroids).argmin(axis=1)
-            centroids = np.stack([sample[homes == home].mean(axis=0) for home in np.unique(homes)])
-
-        to_centroids = squared_distances(sample, centroids)
-        trials = random.permutation(len(sample))[:_TRIAL_QUERIES]
-        nearest = squared_distances(sample[trials], sample).argsort(axis=1)[:, 1 : NEIGHBOURS + 1]
-        list_places = to_centroids[trials].argsort(axis=1).argsort(axis=1)
-        needed = 1 + np.take_along_axis(list_places, to_centroids.argmin(axis=1)[nearest], axis=1)
-        n_probes = np.quantile(needed, target_recall, method="higher") if needed.size else 1
-        return cls(rotation, centroids, int(n_probes))
-
-    @property
-    def block_names(self) -> list[str]:
-        return [f"block_{first}" for first in range(0, len(self.rotation), BLOCK_DIMENSIONS)]
-
-    def blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The rotated vectors in blocks of columns."""
-        cuts = range(BLOCK_DIMENSIONS, len(self.rotation), BLOCK_DIMENSIONS)
-        return [vectors @ columns for columns in np.split(self.rotation, cuts, axis=1)]
-
-    def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each vector its list and its rotated blocks."""
-        for batch in row_blocks(batches, "vector"):
-            vectors = _matrix(batch["vector"])
-            homes = squared_distances(vectors, self.centroids).argmin(axis=1)
-            blocks = dict(zip(self.block_names, map(_matrix_rows, self.blocks(vectors))))
-            filed = {"id": batch["id"], "vector": batch["vector"], "list_no": homes.astype("i4")}
-            yield pa.record_batch(filed | blocks)
-
-
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """The stored ``entries`` of all usable vectors, and the number of them in each list.
+    """The stored ``entries`` of all usable vectors, each with its shard, region and list.
 
-    A row is usable if it has an id and its vector is not null, not all zero, free of null and
-    non-finite components, and of the table's most common length. No other row is indexed or
-    answered. Rows that share an id count once, with the greatest of their vectors, and other
-    columns are ignored.
+    A row is usable if it has an id and its vector is not null, not all zero, and free of null and
+    non-finite components. No other row is indexed or answered, and an empty index finds nothing.
+    Rows that share an id count once, with the greatest of their vectors, and other columns are
+    ignored. Usable vectors of different lengths raise a ``ColumnError``.
     """
 
     quantizer: Quantizer
     entries: DataFrame
-    list_sizes: np.ndarray
+    region_sizes: np.ndarray
+    shard_size: int
 
     @classmethod
     def build(
@@ -131,6 +68,8 @@ class VectorIndex:
         vector: str = "embedding",
         sample_size: int = SAMPLE_SIZE,
         target_recall: float = TARGET_RECALL,
+        list_size: int = VECTORS_PER_LIST,
+        shard_size: int = VECTORS_PER_SHARD,
     ) -> Self:
         """Index every usable row.
 
@@ -138,36 +77,48 @@ class VectorIndex:
             rows: Any table with an integer id and an array of numbers.
             row_id: The column that names a vector.
             vector: The column to search by.
-            sample_size: The most vectors that the centroids are fitted on; a list takes sixteen.
-            target_recall: The share of true neighbours that the probed lists hold in the sample.
+            sample_size: The most vectors that the regions are fitted on; a region takes sixteen.
+            target_recall: The share of true neighbours that the probed regions hold in the sample.
+            list_size: The mean size to which a region's lists are refined.
+            shard_size: About how many vectors a task holds.
         """
         usable = _usable_vectors(rows, row_id, vector)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = _one_per_id(usable, length)
+        length, n_vectors = _common_length(usable)
+        vectors = _one_per_id(usable)
         sample = bounded_sample(vectors, "id", sample_size, n_vectors).toArrow()["vector"]
-        fitted_on = _matrix(sample) if len(sample) else np.zeros((1, length))
+        fitted_on = _matrix(sample) if len(sample) else np.zeros((1, length or 1))
         quantizer = Quantizer.fit(fitted_on, n_vectors, target_recall)
 
-        blocks = ", ".join(f"{name} array<double>" for name in quantizer.block_names)
-        schema = f"id long, vector array<double>, list_no int, {blocks}"
-        entries = materialize(vectors.mapInArrow(quantizer.file, schema))
-        return cls(quantizer, entries, _rows_by_list(entries, len(quantizer.centroids)))
+        schema = f"{vectors.schema.toDDL()}, region long"
+        filed = materialize(vectors.mapInArrow(partial(_with_regions, quantizer), schema))
+        sizes = np.zeros(len(quantizer.centroids), np.int64)
+        for region, count in filed.groupBy("region").count().collect():
+            sizes[region] = count
+        start, size = (
+            F.get(constant(figures.tolist(), "array<long>"), F.col("region").cast("int"))
+            for figures in (offsets_of(sizes), sizes)
+        )
+        shard = F.floor((start + F.pmod(F.xxhash64("id"), size)) / shard_size)
+        shards = spread(filed.withColumn("shard", shard), "shard").groupBy("shard")
+        schema += ", shard long, list_no long"
+        entries = materialize(shards.applyInArrow(lambda own: _with_lists(own, list_size), schema))
+        return cls(quantizer, entries, sizes, shard_size)
 
     def save(self, folder: str) -> None:
-        """Write the entries, with each block of coordinates as a column, and the quantizer."""
-        self.entries.sortWithinPartitions("list_no").write.parquet(f"{folder}/entries")
-        fitted = self.quantizer
-        parts = fitted.rotation, fitted.centroids, np.array(fitted.n_probes), self.list_sizes
-        row = self.entries.sparkSession.createDataFrame([[p.tolist() for p in parts]], _QUANTIZER)
-        row.coalesce(1).write.parquet(f"{folder}/quantizer")
+        """Write the entries, and the quantizer with the layout of the shards."""
+        self.entries.write.parquet(f"{folder}/entries")
+        fitted = self.quantizer.rotation, self.quantizer.centroids, self.quantizer.n_probes
+        row = [np.asarray(part).tolist() for part in (*fitted, self.region_sizes, self.shard_size)]
+        layout = self.entries.sparkSession.createDataFrame([row], _LAYOUT)
+        layout.coalesce(1).write.parquet(f"{folder}/quantizer")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a saved index."""
-        rotation, centroids, n_probes, sizes = spark.read.parquet(f"{folder}/quantizer").first()
+        layout = spark.read.parquet(f"{folder}/quantizer").first()
+        rotation, centroids, n_probes, sizes, shard_size = layout
         quantizer = Quantizer(np.array(rotation), np.array(centroids), n_probes)
-        return cls(quantizer, spark.read.parquet(f"{folder}/entries"), np.array(sizes))
+        return cls(quantizer, spark.read.parquet(f"{folder}/entries"), np.array(sizes), shard_size)
 
     def search(
         self,
@@ -187,7 +138,7 @@ class VectorIndex:
             row_id: The column that names a query.
             vector: The column to search by.
             k: The neighbours per query.
-            n_probes: The lists that a query scans; by default as many as the sample suggested.
+            n_probes: The regions that a query scans; by default as many as the sample suggested.
                 More are added where these hold too few candidates.
             margin: As in ``dimension_scan.scan``.
 
@@ -197,55 +148,39 @@ class VectorIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        centroids, sizes = self.quantizer.centroids, self.list_sizes
-        n_probes = n_probes or self.quantizer.n_probes
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in row_blocks(batches, "vector"):
-                lists = squared_distances(_matrix(batch["vector"]), centroids).argsort(axis=1)
-                entries_before = sizes[lists].cumsum(axis=1) - sizes[lists]
-                probed = (np.arange(len(sizes)) < n_probes) | (entries_before <= k)
-                chosen = as_lists(lists[probed].astype("i4"), offsets_of(probed.sum(axis=1)))
-                yield batch.append_column("lists", chosen)
-
-        asked = _one_per_id(_usable_vectors(queries, row_id, vector), centroids.shape[1])
-        routed = materialize(asked.mapInArrow(route, _ROUTED))
-        at_home = routed.withColumns({"list_no": F.get("lists", 0), "radius": F.lit(math.inf)})
-        first_matches = materialize(_ranked(self._scan_lists(at_home, k, margin), k))
+        asked = _usable_vectors(queries, row_id, vector)
+        if not self.region_sizes.any():
+            return _ranked(asked.sparkSession.createDataFrame([], _MATCHES), k)
+        if (length := _common_length(asked)[0]) not in (None, len(self.quantizer.rotation)):
+            raise ColumnError(f"the index has other vectors than the queries of length {length}")
+
+        centroids, n_probes = self.quantizer.centroids, n_probes or self.quantizer.n_probes
+        route = partial(_route, centroids, self.region_sizes, self.shard_size, n_probes, k)
+        schema = f"{asked.schema.toDDL()}, horizon double, home long, shards array<long>"
+        routed = materialize(_one_per_id(asked).mapInArrow(route, schema))
+        at_home = routed.withColumns({"shard": F.col("home"), "radius": F.lit(math.inf)})
+        first_matches = materialize(_ranked(self._scan_shards(at_home, k, margin), k))
         radii = first_matches.where(F.col("rank") == k).selectExpr("query_id AS id", "score")
         elsewhere = (
             routed.join(radii, "id", "left")
             .withColumn("radius", F.coalesce("score", F.lit(math.inf)))
-            .withColumn("list_no", F.explode(F.slice("lists", 2, len(sizes))))
+            .withColumn("shard", F.explode(F.array_remove("shards", F.col("home"))))
         )
-        return _ranked(first_matches.drop("rank").union(self._scan_lists(elsewhere, k, margin)), k)
+        return _ranked(first_matches.drop("rank").union(self._scan_shards(elsewhere, k, margin)), k)
 
     def search_exactly(self, queries: DataFrame, **options) -> DataFrame:
-        """As ``search``, over all lists and without the test, to measure ``recall`` against."""
-        return self.search(queries, n_probes=len(self.list_sizes), margin=math.inf, **options)
-
-    def _scan_lists(self, probes: DataFrame, k: int, margin: float) -> DataFrame:
-        """Scan each shard of a list for each block of the queries that probe it."""
-        quantizer = self.quantizer
-
-        def scan_cell(entries: pa.Table, queries: pa.Table) -> pa.Table:
-            if not (len(entries) and len(queries)):
-                no_ids = np.zeros(0, np.int64)
-                return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.zeros(0)})
-            blocks = [_matrix(entries[name]) for name in quantizer.block_names]
-            listed = Vectors(entries["id"].to_numpy(), _matrix(entries["vector"]), blocks)
-            originals = _matrix(queries["vector"])
-            asking = Vectors(queries["id"].to_numpy(), originals, quantizer.blocks(originals))
-            rows, ids, distances = scan(asking, queries["radius"].to_numpy(), listed, k, margin)
-            return pa.table({"query_id": asking.ids[rows], "vec_id": ids, "score": distances})
-
-        n_shards = _parts_of_list(self.list_sizes, VECTORS_PER_CELL)
-        n_blocks = _parts_of_list(_rows_by_list(probes, len(self.list_sizes)), QUERIES_PER_CELL)
-        entries = _deal(self.entries, "shard", n_shards, "query_block", n_blocks)
-        queries = probes.select("id", "vector", "radius", "list_no")
-        queries = _deal(queries, "query_block", n_blocks, "shard", n_shards)
-        cells = entries.groupBy(_CELL).cogroup(queries.groupBy(_CELL))
-        return cells.applyInArrow(scan_cell, _MATCHES)
+        """As ``search``, over all regions and without the test, to measure ``recall`` against."""
+        return self.search(queries, n_probes=len(self.region_sizes), margin=math.inf, **options)
+
+    def _scan_shards(self, probes: DataFrame, k: int, margin: float) -> DataFrame:
+        """Bring each shard's entries together with its queries, the entries first."""
+        queries = probes.select("shard", "id", F.col("vector").alias("query"), "horizon", "radius")
+        rows = self.entries.unionByName(queries, allowMissingColumns=True)
+        return (
+            spread(rows.withColumn("is_query", F.isnotnull("query").cast("int")), "shard")
+            .sortWithinPartitions("shard", "is_query", "id")
+            .mapInArrow(partial(_scan, self.quantizer, k, margin), _MATCHES)
+        )
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -256,30 +191,114 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return n_found / n_exact if n_exact else 1.0
 
 
-def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
-    fitting = vectors.where(F.size("vector") == length)
-    return fitting.groupBy("id").agg(F.max("vector").alias("vector"))
+def _usable_vectors(rows: DataFrame, row_id: str, vector: str) -> DataFrame:
+    """Floats stay floats, which halves what is stored and shuffled. Tasks compute in doubles."""
+    name = F.col(quoted(row_id)).cast("long").alias("id")
+    named = rows.select(name, F.col(quoted(vector)).alias("vector"))
+    if dict(named.dtypes)["vector"] != "array<float>":
+        named = named.withColumn("vector", F.col("vector").cast("array<double>"))
+    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    return named.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda v: v != 0))
+
+
+def _common_length(vectors: DataFrame) -> tuple[int | None, int]:
+    """The length that all vectors must have, and their number."""
+    length = F.size("vector")
+    shortest, longest, n_vectors = vectors.agg(F.min(length), F.max(length), F.count("*")).first()
+    if shortest != longest:
+        raise ColumnError(f"vectors must have one length, but have {shortest} to {longest} numbers")
+    return longest, n_vectors
+
 
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.max("vector").alias("vector"))
 
-def _rows_by_list(rows: DataFrame, n_lists: int) -> np.ndarray:
-    counts = np.zeros(n_lists, np.int64)
-    for list_no, count in rows.groupBy("list_no").count().collect():
-        counts[list_no] = count
-    return counts
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().astype(float).reshape(len(lists), -1)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_BLOCK):
+            yield batch.slice(start, _ROWS_PER_BLOCK)
 
 
-def _parts_of_list(counts: np.ndarray, rows_per_part: int) -> Column:
-    return F.get(constant((-(-counts // rows_per_part)).tolist(), "array<int>"), "list_no")
+def _with_regions(
+    quantizer: Quantizer, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        regions = squared_distances(_matrix(block["vector"]), quantizer.centroids).argmin(axis=1)
+        yield block.append_column("region", regions)
 
 
-def _deal(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-    """Give each row one part of its own side, and a copy for every part of the other side."""
-    dealt = (
-        rows.where(n_other > 0)
-        .withColumn(own, F.pmod(F.hash("id"), n_own))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-    )
-    return spread(dealt, *_CELL)
+def _with_lists(shard: pa.Table, list_size: int) -> pa.Table:
+    shard = shard.sort_by([("region", "ascending"), ("id", "ascending")])
+    regions = np.split(_matrix(shard["vector"]), run_offsets(shard["region"].to_numpy())[1:-1])
+    numbers = [cluster(vectors, math.ceil(len(vectors) / list_size))[1] for vectors in regions]
+    return shard.append_column("list_no", pa.array(np.concatenate(numbers)))
+
+
+def _route(
+    centroids: np.ndarray,
+    sizes: np.ndarray,
+    shard_size: int,
+    n_probes: int,
+    k: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Add the ``shards`` that a query probes, its ``home`` among them, and its ``horizon``.
+
+    That is a squared distance, between those of the last region probed and of the next one.
+    """
+    centroids, offsets = centroids[sizes > 0], offsets_of(sizes[sizes > 0])
+    sizes, first_shards = np.diff(offsets), offsets[:-1] // shard_size
+    n_shards = (offsets[1:] - 1) // shard_size + 1 - first_shards
+    for block in _blocks(batches):
+        distances = squared_distances(_matrix(block["vector"]), centroids)
+        order = distances.argsort(axis=1)
+        n_short = (sizes[order].cumsum(axis=1) <= k).sum(axis=1, keepdims=True)
+        n_probed = np.minimum(np.maximum(n_short + 1, n_probes), len(sizes))
+        ascending = np.c_[np.take_along_axis(distances, order, axis=1), np.full(len(block), np.inf)]
+        horizons = np.take_along_axis(ascending, n_probed - [1, 0], axis=1).mean(axis=1)
+
+        rows, regions = np.nonzero(distances <= horizons[:, None])
+        shards = spans(first_shards[regions], n_shards[regions])
+        rows, draws = rows.repeat(n_shards[regions]), mix(block["id"].to_numpy()).view(np.int64)
+        is_new, nearest = run_starts(rows, shards), order[:, 0]
+        routing = {
+            "horizon": horizons,
+            "home": first_shards[nearest] + draws % n_shards[nearest],
+            "shards": as_lists(shards[is_new], run_offsets(rows[is_new])),
+        }
+        yield pa.record_batch({"id": block["id"], "vector": block["vector"]} | routing)
+
+
+def _scan(
+    quantizer: Quantizer, k: int, margin: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def runs() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        for batch in batches:
+            numbers, is_query = batch["shard"].to_numpy(), batch["is_query"].to_numpy()
+            for start, end in pairwise(run_offsets(numbers, is_query)):
+                yield (numbers[start], is_query[start]), batch[start:end]
+
+    def rotated(rows: pa.Table | pa.RecordBatch, column: str) -> Vectors:
+        return quantizer.rotated(rows["id"].to_numpy(), _matrix(rows[column]))
+
+    shard = loaded = None
+    for (number, is_query), run in groupby(runs(), itemgetter(0)):
+        parts = map(itemgetter(1), run)
+        if not is_query:
+            entries, loaded = pa.Table.from_batches(parts), number
+            places = entries["region"].to_numpy(), entries["list_no"].to_numpy()
+            shard = Shard(quantizer, rotated(entries, "vector"), *places)
+        elif number == loaded:
+            for block in _blocks(parts):
+                limits = block["horizon"].to_numpy(), block["radius"].to_numpy()
+                rows, *found = shard.search(rotated(block, "query"), *limits, k, margin)
+                columns = [block["id"].take(rows), *found]
+                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

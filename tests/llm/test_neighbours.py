@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sparkcurves.errors import ColumnError
 from sparkcurves.llm import jobs, neighbours
-from sparkcurves.llm.dimension_scan import Vectors, survivors
+from sparkcurves.llm.dimension_scan import Scan, Vectors, survivors
+from sparkcurves.llm.inverted_lists import Quantizer, Shard, cluster
 from sparkcurves.llm.neighbours import MARGIN, VectorIndex, recall
 from sparkcurves.llm.sampling import bounded_sample
 from tests.support.frames import assert_rows, fetch
@@ -36,19 +38,59 @@ def clustered() -> dict[int, np.ndarray]:
     return dict(enumerate(vectors))
 
 
-def test_crowded_lists_and_ties_are_searched_right(spark, monkeypatch, at_scale, clustered):
-    monkeypatch.setattr(neighbours, "VECTORS_PER_CELL", 100)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_CELL", 25)
+def test_crowded_lists_and_ties_are_searched_right(spark, at_scale, clustered):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in clustered.items()], SCHEMA)
-    index, queries = VectorIndex.build(rows, sample_size=900), rows.where("vec_id % 20 = 0")
-    assert index.list_sizes.sum() == len(clustered)
-    assert index.quantizer.n_probes < len(index.list_sizes) / 4
+    index = VectorIndex.build(rows, sample_size=900, list_size=15, shard_size=100)
+    queries = rows.where("vec_id % 20 = 0")
+    assert index.region_sizes.sum() == len(clustered)
+    assert index.quantizer.n_probes < len(index.region_sizes) / 4
 
     exact = index.search_exactly(queries)
     assert_rows(exact, nearest(clustered, range(0, 1800, 20)), ["query_id", "rank"], rtol=1e-12)
     assert recall(index.search(queries), exact) >= 0.95
 
 
+def test_entries_are_not_copied_for_more_queries(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id AS vec_id", "array(sin(id), cos(7 * id)) AS embedding")
+    index, moved = VectorIndex.build(rows, shard_size=1000), []
+
+    def counting(dealt, key):
+        moved.append(dealt.where("is_query = 0").count())
+        return dealt.repartition(key)
+
+    monkeypatch.setattr(neighbours, "spread", counting)
+    assert [index.search(queries).count() for queries in (rows.limit(1), rows)] == [10, 30_000]
+    assert moved == [3000] * 4
+
+
+def test_lists_grow_with_the_table_whatever_the_sample(spark):
+    def n_lists(size: int) -> int:
+        rows = spark.range(size).selectExpr("id AS vec_id", "array(cos(id), id % 7) AS embedding")
+        entries = VectorIndex.build(rows, sample_size=64, list_size=50).entries
+        return entries.select("shard", "region", "list_no").distinct().count()
+
+    assert n_lists(500) < 15 and n_lists(5000) > 90
+
+
+def test_lists_beyond_the_radius_are_not_scanned(monkeypatch):
+    vectors, visited, visit = np.random.default_rng(6).random((4000, 2)), [], Scan.visit
+    monkeypatch.setattr(Scan, "visit", lambda *call: visited.extend(call[1]) or visit(*call))
+    quantizer, ids = Quantizer.fit(vectors[:16], 1, 0.98), np.arange(4000)
+    entries, far = quantizer.rotated(ids, vectors), np.full(50, np.inf)
+    shard = Shard(quantizer, entries, np.zeros_like(ids), cluster(vectors, 80)[1])
+    found = shard.search(entries.take(slice(50)), far, far, 10, math.inf)
+    assert found.ids.tolist() == nearest(dict(enumerate(vectors)), range(50)).vec_id.tolist()
+    assert len(visited) < 50 * 8
+
+
+def test_vectors_of_another_length_are_refused(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, [2.0, 2.0]), (3, [1.0])], SCHEMA)
+    with pytest.raises(ColumnError, match="1 to 2"):
+        VectorIndex.build(rows)
+    with pytest.raises(ColumnError, match="length 1"):
+        VectorIndex.build(rows.where("vec_id < 3")).search(rows.where("vec_id = 3"))
+
+
 def test_most_candidates_are_abandoned_early_and_hardly_any_wrongly():
     vectors = np.random.default_rng(4).normal(size=(2000, 128))
     vectors[1:101] = vectors[0] + 0.3 * vectors[1:101]
@@ -63,7 +105,7 @@ def test_most_candidates_are_abandoned_early_and_hardly_any_wrongly():
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [1.0, 0.0], 5: [3e30, 1e-30]}
-    bad = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
+    bad = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*good.items(), (2, good[2]), (None, [1.0, 1.0]), *enumerate(bad, 10)]
     table = spark.createDataFrame(rows, "`my.id` int, v array<double>")
     table = table.selectExpr("*", "'x' AS id", "'x' AS vector", "'x' AS list_no")
