@@ -43,6 +43,7 @@ def find_boilerplate(
     text: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """The lines that stand on more than ``max_ratio`` of their host's pages.
 
@@ -57,6 +58,8 @@ def find_boilerplate(
         max_ratio: The largest share of a host's pages that a line may stand on.
         min_pages: The fewest pages that make a line boilerplate. On a site with a handful of
             pages, every line would exceed the ratio.
+        count_copies: Whether pages of a host with the very same lines each count. If not, they are
+            one page, and an article does not turn into boilerplate by being stored many times.
 
     Returns:
         ``host``, ``line_hash``, the ``n_pages`` with that line, and the ``host_pages`` in all.
@@ -67,8 +70,10 @@ def find_boilerplate(
     blank = _line_hash(F.lit(""))
     lines = F.split(F.coalesce(F.col(quoted(text)), F.lit("")), "\n")
     hashes = F.array_union(F.transform(lines, _line_hash), F.array(blank))
+    hashed = pages.select(_host_column(host), hashes.alias("hashes"))
     counts = materialize(
-        pages.select(_host_column(host), F.explode(hashes).alias("line_hash"))
+        (hashed if count_copies else hashed.distinct())
+        .select("host", F.explode_outer("hashes").alias("line_hash"))
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
@@ -85,6 +90,7 @@ def remove_boilerplate(
     text: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
     count_as: str | None = "n_removed_lines",
     drop_emptied: bool = False,
 ) -> DataFrame:
@@ -92,13 +98,14 @@ def remove_boilerplate(
 
     Every row keeps its other lines, unchanged and in order, and its other columns. The number of
     lines removed is added, or replaced, under the name ``count_as`` if there is one. A null text
-    stays null. A page of nothing but boilerplate becomes empty, or goes with ``drop_emptied``.
+    stays null, a text of any length is cleaned in full, and an empty table stays empty. A page of
+    nothing but boilerplate keeps only its blank lines, or goes with ``drop_emptied``.
 
     A host has fewer boilerplate lines than its mean lines per page over ``max_ratio``, however many
     pages it has, so they fit one row. While these rows are small in all, no text is shuffled.
     Beyond that, the pages of large hosts are spread over many tasks.
     """
-    found = find_boilerplate(pages, host, text, max_ratio, min_pages)
+    found = find_boilerplate(pages, host, text, max_ratio, min_pages, count_copies)
     listed = F.sort_array(F.collect_list("line_hash"))
     by_host = materialize(found.groupBy("host").agg(listed.alias("listed")))
     wrapped = pages.select(_host_column(host), F.struct("*").alias("page"))
@@ -107,7 +114,9 @@ def remove_boilerplate(
     joined = joined.withColumn("lines", F.split(F.col(f"page.{quoted(text)}"), "\n"))
     hashes = F.transform("lines", _line_hash)
     if drop_emptied:
-        joined = joined.where(~F.array_size(F.array_except(hashes, "listed")).eqNullSafe(0))
+        filled = F.array_remove(hashes, _line_hash(F.lit("")))
+        is_emptied = F.array_size(F.array_except(filled, "listed")).eqNullSafe(0)
+        joined = joined.where(~(is_emptied & (F.array_size(filled) > 0)))
 
     others = F.filter("lines", lambda _, number: ~_is_among(F.get("hashes", number), "present"))
     cleaned = (

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from sparkcurves.llm.boilerplate import find_boilerplate, remove_boilerplate
@@ -35,6 +37,31 @@ def test_null_hosts_and_texts_and_emptied_pages(pages):
     assert remove_boilerplate(docs, "host", drop_emptied=True).collect() == others
 
 
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_pages_equal_counting_every_line_by_hand(pages, count_copies):
+    draw, pool = random.Random(2), ["", " ", "menu", " menu\r", *map(str, range(60))]
+    weights = [1 / (rank + 2) for rank in range(len(pool))]
+    texts = ["\n".join(draw.choices(pool, weights, k=draw.randrange(5))) for _ in range(300)]
+    rows = [(draw.choice(["a", "a", "b", None]), text) for text in texts]
+    rows += [("a", "an article\n\nstored often")] * 30
+
+    def lines_of(text: str) -> tuple[str, ...]:
+        return tuple(dict.fromkeys([*(line.strip() for line in text.split("\n")), ""]))
+
+    expected = []
+    for host, text in rows:
+        site = [lines_of(other) for place, other in rows if place == host]
+        site = site if count_copies else set(site)
+        counts = {line: sum(line in page for page in site) for line in lines_of(text) if line}
+        gone = {line for line, count in counts.items() if count >= 3 and count / len(site) > 0.05}
+        kept = [line for line in text.split("\n") if line.strip() not in gone]
+        if not gone or gone != set(counts):
+            expected.append((host, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+    options = {"max_ratio": 0.05, "count_copies": count_copies, "drop_emptied": True}
+    assert remove_boilerplate(pages(rows), "host", **options).collect() == expected
+    assert ((*rows[-1], 0) in expected) != count_copies
+
+
 def test_a_very_long_page_keeps_its_order(pages):
     own = [f"line {number}" for number in range(100_000)]
     docs = pages([("a", "\nmenu\n".join(own)), ("a", "menu"), ("a", "menu")])

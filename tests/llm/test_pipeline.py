@@ -10,6 +10,7 @@ from tests.support.frames import assert_rows, fetch
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ("score", "kept", "n_words", "host", "n_removed_lines", "component_id", "ids", "row")
 MENU = "home about contact"
+NOTICES = ["all rights reserved", "we use cookies"]
 
 
 def test_each_stage_removes_what_it_is_for(spark, libraries, tmp_path):
@@ -17,7 +18,9 @@ def test_each_stage_removes_what_it_is_for(spark, libraries, tmp_path):
     clean = {doc_id: prose(doc_id, 150) for doc_id in range(30)} | {30: prose(30, 30_000)}
     with_menu = {doc_id: f"{MENU}\n{clean[doc_id]}" for doc_id in range(10)}
     copies = {40: clean[0], 41: edited(clean[11], 1, 0), 42: clean[12].title()}
-    all_boilerplate = dict.fromkeys(range(50, 53), prose(50, 60))
+    copies |= dict.fromkeys(range(43, 46), clean[13])
+    all_boilerplate = {50 + n: "\n\n".join([prose(50, 60), *NOTICES[:n]]) for n in range(3)}
+    with_menu |= {doc_id: "\n".join([clean[doc_id], *NOTICES]) for doc_id in range(14, 17)}
     toxic = {doc_id: f"{prose(doc_id, 80)} you nitwit, you dimwit" for doc_id in range(60, 75)}
     junk = {80: None, 81: "", 82: "too short", 83: prose(83, 90).replace(" ", " | ")}
     texts = clean | with_menu | copies | all_boilerplate | toxic | junk
