@@ -25,8 +25,8 @@ from sparkcurves.llm.candidates import DIGEST, block_members, parts_needed, set_
 from sparkcurves.llm.components import LINKS, connected_components
 from sparkcurves.llm.set_trie import Similar, similar_sets
 from sparkcurves.llm.shingles import ShingleOrder
-from sparkcurves.operators.joins import lookup
-from sparkcurves.workspace import materialize, releasing_shuffles, spread
+from sparkcurves.operators.joins import fits_broadcast, lookup, row_bytes
+from sparkcurves.workspace import materialize, measured, releasing_shuffles, spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -47,7 +47,8 @@ class JaccardJoin:
     distinct runs of ``width`` words, compared by their codes; a shorter document is one such run.
     A null text or one without words has the empty set and links to nothing. Rows that share an id
     are one document with the links of all their texts. A row with a null id links to nothing and
-    has null for its group, and other columns are ignored.
+    has null for its group, and other columns are ignored. A text of any length is compared whole,
+    and an empty table has no groups.
 
     Args:
         docs: Any table with an integer id and a text. It is read three times, right away.
@@ -186,17 +187,23 @@ def drop_near_duplicates(
     and documents without words belong to no group, and all stay.
     """
     groups = JaccardJoin(docs, doc_id, text, width, threshold).groups()
-    surplus = materialize(groups.where("doc_id != component_id").select("doc_id"))
+    by_id = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
+    flagged = by_id.where("doc_id != component_id OR count > 1").selectExpr(
+        "doc_id", "doc_id = component_id AS is_repeated"
+    )
+    figures = F.sum(row_bytes(flagged)), F.max("is_repeated")
+    flagged, n_bytes, any_repeated = measured(flagged, *figures)
+    flagged = F.broadcast(flagged) if fits_broadcast(flagged, n_bytes or 0) else flagged
     name = F.col(quoted(doc_id)).cast("long").alias("doc_id")
     rows = docs.select(name, F.struct("*").alias("row"))
-    same_id = Window.partitionBy("doc_id").orderBy(F.desc(f"row.{quoted(text)}"))
-    firsts = (
-        rows.where("doc_id IS NOT NULL")
-        .join(surplus, "doc_id", "anti")
-        .withColumn("place", F.row_number().over(same_id))
-        .where("place = 1")
-    )
-    return firsts.select("row").union(rows.where("doc_id IS NULL").select("row")).select("row.*")
+    named = rows.where("doc_id IS NOT NULL")
+    kept = named.join(flagged, "doc_id", "anti").union(rows.where("doc_id IS NULL"))
+    if any_repeated:
+        same_id = Window.partitionBy("doc_id").orderBy(F.desc(f"row.{quoted(text)}"))
+        repeated = named.join(flagged.where("is_repeated"), "doc_id", "semi")
+        firsts = repeated.withColumn("place", F.row_number().over(same_id)).where("place = 1")
+        kept = kept.union(firsts.drop("place"))
+    return kept.select("row.*")
 
 
 def _apart_from_hub(members: DataFrame, roots: DataFrame) -> DataFrame:
