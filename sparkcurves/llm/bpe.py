@@ -136,6 +136,7 @@ def encode(
 
     No token is added, and a special string inside a text becomes its special id. A null or empty
     text has no ids. Every row is kept, repeated or not, and a column named ``output`` is replaced.
+    An empty table stays empty.
 
     Args:
         docs: Any table with a text column.
@@ -164,7 +165,7 @@ def decode(
 
     Null lists give the empty text, null and unknown ids are skipped, and bytes that are no valid
     UTF-8 become U+FFFD. A word-level vocabulary gives its normalised pieces, each followed by a
-    blank. A column named ``output`` is replaced.
+    blank. A column named ``output`` is replaced, and an empty table stays empty.
     """
     to_text = block_function(lambda block: decode_ids(block, vocabulary), "string")
     return rows.withColumn(output, to_text(F.col(quoted(ids))))

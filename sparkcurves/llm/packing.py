@@ -78,7 +78,7 @@ def pack_documents(
 
     A document is its ids and then ``separator``; null ids count as none. Only a document longer
     than a sequence is cut, into full pieces and a rest. Repeated rows are each packed, a null id
-    stays null, and other columns are ignored.
+    stays null, and other columns are ignored. An empty table stays empty.
 
     Args:
         docs: Documents with packed ids, as from ``bpe.encode(packed=True)``.

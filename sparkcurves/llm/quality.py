@@ -97,7 +97,8 @@ def build_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     exclamation marks are those of ASCII.
 
     A null or empty text measures 0 throughout, and so has too few words. Every row is kept,
-    repeated or not, and columns with the names of the added ones are replaced.
+    repeated or not, and columns with the names of the added ones are replaced. An empty table has
+    an empty ledger.
     """
     fields = ", ".join(f"{name} long" for name in MEASUREMENTS)
     measured = with_fields(docs, block_function(_measure, fields)(text_or_empty(text)))

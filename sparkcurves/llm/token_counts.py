@@ -87,7 +87,7 @@ def count_tokens(
 
     A piece of n bytes takes O(n log n), however long it is, and there is no shuffle. A special
     string counts as one token, and a null or empty text has none. Every row is kept, repeated or
-    not, and a column named ``output`` is replaced.
+    not, and a column named ``output`` is replaced. An empty table stays empty.
     """
     count = block_function(TokenCounter(vocabulary).count, "long", COUNT_BLOCK_BYTES)
     return docs.withColumn(output, count(text_or_empty(text)))

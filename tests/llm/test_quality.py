@@ -1,9 +1,12 @@
+import re
+from collections import Counter
+
 import pandas as pd
 import pytest
 
 from sparkcurves.llm import jobs, quality
 from sparkcurves.llm.quality import POLICIES, Policy, Rule, ablations, apply_policy, build_ledger
-from tests.llm.texts import ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, prose, words_of
 from tests.support.frames import assert_rows, fetch
 from tests.support.sessions import physical_plan
 
@@ -38,6 +41,25 @@ def test_measurements_worked_out_by_hand(documents, text, expected):
     assert ledger.select(*quality.MEASUREMENTS[:5]).collect() == [expected] * 2
 
 
+def test_the_ledger_equals_measuring_each_text_by_hand(documents, sample_documents):
+    def ledger_row(text: str) -> tuple:
+        words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+        windows = list(zip(words, words[1:], words[2:]))
+        seen, n, chars = Counter(windows), len(words), len("".join(words))
+        repeats = len({i + j for i, own in enumerate(windows) if seen[own] > 1 for j in range(3)})
+        copies, classes = len(lines) - len(set(lines)), ("[#*$%&|<>]", "[A-Z]", "[0-9]", "!")
+        symbols, capitals, digits, marks = (len(re.findall(kind, text)) for kind in classes)
+        failures = [n < 50, repeats > n / 2, symbols > n / 10, copies > len(lines) / 2]
+        failures += [chars < 3 * n, chars > 10 * n, capitals > chars / 2, digits > chars / 2]
+        failures += [marks > n / 4, n < 4 * len(lines)]
+        bits = sum(rule for rule, fails in zip(Rule, failures) if fails)
+        return n, chars, symbols, copies, repeats, len(lines), capitals, digits, marks, bits
+
+    texts = [*ODD_TEXTS, *BREAKING.values(), *sample_documents.text]
+    ledger = build_ledger(documents(texts)).drop("doc_id", "text")
+    assert ledger.collect() == [ledger_row(text or "") for text in texts]
+
+
 def test_each_rule_sets_its_own_bit(documents):
     texts = [" ".join(WORDS[:50]), prose(2, 300_000), *BREAKING.values()]
     ledger = fetch(build_ledger(documents(texts)).drop("text")).sort_values("doc_id")
