@@ -21,28 +21,40 @@ from sparkcurves.workspace import output_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the standard quality policy accepts. Null and empty texts go."""
+    """Keep the rows that the standard quality policy accepts. Null and empty texts go.
+
+    Repeated rows stay or go together, and no text is too long.
+    """
     return quality.keep_accepted(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a model of the folder's labels finds harmless, null texts among them."""
+    """Keep the rows that a model of the folder's labels finds harmless, null texts among them.
+
+    Repeated rows stay or go together. A long text goes for a toxic passage, and never for its
+    length.
+    """
     return fit_toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that recur across a source, and update ``n_chars``.
 
-    A document that had nothing but such lines goes. Null and empty texts stay as they are.
+    A document that had nothing but such lines and blank ones goes. Equal texts of a source count
+    once, so repeated rows all stay for the next stage. Null and empty texts stay as they are, and a
+    text of any length is cleaned in full.
     """
-    stripped = remove_boilerplate(docs, host="source", count_as=None, drop_emptied=True)
+    stripped = remove_boilerplate(
+        docs, host="source", count_copies=False, count_as=None, drop_emptied=True
+    )
     return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by 80% of their five-word shingles, the lowest id.
 
-    Repeated rows stay once. Texts without words resemble nothing, and stay.
+    Repeated rows stay once. Texts without words resemble nothing, and stay. Long texts are compared
+    whole.
     """
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
@@ -50,7 +62,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces, with their ids, in sequences of 2,048 tokens.
 
-    A null or empty text is one separator token.
+    A null or empty text is one separator token, a long one is cut into pieces, and a repeated row
+    is packed again.
     """
     return pack_documents(bpe.encode(docs, Vocabulary.named(WORD_TOKENIZER), packed=True))
 
