@@ -1,6 +1,7 @@
 """The shape of the work, which decides how it behaves on large data."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -8,6 +9,7 @@ from sparkcurves.cli import available_jobs
 from sparkcurves.operators import observations
 from sparkcurves.operators.resampling import with_split_and_folds
 from sparkcurves.operators.study import Settings, Study
+from sparkcurves.plans.studies import run_study
 from sparkcurves.sources.tables import car_observations
 from tests.support.sessions import physical_plan, setting
 
@@ -84,3 +86,11 @@ def test_the_study_has_sound_plans_in_all_stages_and_few_jobs(spark, data_dir, m
     n_jobs = count_jobs(spark, "study", lambda: available_jobs()["model_study"](spark, data_dir))
     assert len(plans) > 10 and not re.search("BatchEvalPython|Cartesian|NestedLoop", "".join(plans))
     assert n_jobs <= 100
+
+
+def test_the_study_of_a_continuous_predictor_keeps_to_its_budget_of_jobs(spark):
+    samples = spark.range(2500).selectExpr("id", "30 * sin(id) AS t", "t + 3 * cos(id * id) AS y")
+    samples.createOrReplaceTempView("continuous_samples")
+    options = {"row_id": "id", "repetitions": 2, "local_method": "approximate"}
+    study = partial(run_study, spark, "continuous_samples", "t", "y", **options)
+    assert count_jobs(spark, "continuous", study) <= 185
