@@ -7,17 +7,14 @@ the catalog gets either all the old rows or all the new ones, and each of them o
 
 import re
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkcurves.errors import CatalogError
 from sparkcurves.sources import publishing
 from sparkcurves.sources.outages import Outage, UnreadableSourceError
-
-FileFormat = Literal["parquet", "csv"]
+from sparkcurves.sources.publishing import FileFormat
 
 # A session that skips bad files would pass off part of a source as all of it.
 STRICT_READING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -60,9 +57,8 @@ def publish_table(
 ) -> DataFrame:
     """Replace the rows of the table ``name``, whose editions lie under ``path``, and read it back.
 
-    A run that fails leaves the table as it was, and no file is ever deleted. Rows that the table
-    already holds at this path, in any order, are not written again; to see that, a rerun reads
-    both.
+    A run that fails leaves the table as it was, and no file is ever deleted. Rows that the current
+    edition already holds, in any order, are not written again; to see that, a rerun reads both.
 
     Raises:
         CatalogError: The name belongs to a table or view that was not published by this function.
@@ -72,10 +68,9 @@ def publish_table(
     spark = rows.sparkSession
     earlier_format = _published_format(spark, name)
     is_alike = earlier_format == file_format and spark.table(name).dtypes == rows.dtypes
-    if is_alike and _is_at(spark, name, path) and _checksum(spark.table(name)) == _checksum(rows):
-        return spark.table(name)
+    if not publishing.is_published(rows, path, file_format):
+        _PUBLISHERS[file_format](rows, path)
 
-    stored = _PUBLISHERS[file_format](rows, path)
     given = {"name": name, "edition": publishing.current_edition(spark, path)}
     if is_alike:
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :edition", given)
@@ -85,7 +80,7 @@ def publish_table(
     options = publishing.csv_reading_options() if file_format == "csv" else {}
     options = {key: str(value) for key, value in (options | STRICT_READING).items()}
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({stored.schema.toDDL()}) USING {file_format} "
+        f"CREATE TABLE IDENTIFIER(:name) ({rows.schema.toNullable().toDDL()}) USING {file_format} "
         f"OPTIONS ({', '.join(f'{key} = :{key}' for key in options)}) LOCATION :edition "
         f"TBLPROPERTIES ('{_FORMAT_PROPERTY}' = '{file_format}')",
         given | options,
@@ -133,16 +128,4 @@ def _published_format(spark: SparkSession, name: str) -> str | None:
     properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [name]).collect())
     if _FORMAT_PROPERTY not in properties or _details(spark, name).get("Type") != "EXTERNAL":
         raise CatalogError(f"{name} exists and was not published by this library")
-    spark.catalog.refreshTable(name)
     return properties[_FORMAT_PROPERTY]
-
-
-def _is_at(spark: SparkSession, name: str, path: str) -> bool:
-    return publishing.finished_editions(spark, path)[-1:] == [_details(spark, name)["Location"]]
-
-
-def _checksum(rows: DataFrame) -> Row:
-    """The number of rows and the sum of their hashes, which does not depend on their order."""
-    # JSON tells null from any text, and the plain cast keeps the microseconds that JSON drops.
-    hashes = F.xxhash64(F.to_json(F.struct("*")), F.struct("*").cast("string"))
-    return rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38)"))).first()

@@ -13,13 +13,17 @@ edition. Tools without a catalog find it through the text file ``_CURRENT`` in t
 import json
 import uuid
 from contextlib import closing
+from typing import Literal
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkcurves.errors import SourceError
 
+FileFormat = Literal["parquet", "csv"]
+
 POINTER_FILE = "_CURRENT"
 # Text may hold line ends, so a CSV file cannot be split between readers and must stay small.
 MAX_CSV_FILE_ROWS = 1_000_000
@@ -72,9 +76,18 @@ def _point_to(spark: SparkSession, edition: str) -> None:
     _write_text(spark, f"{table}/{POINTER_FILE}", name)
 
 
-def _schema_file(edition: str) -> str:
+def _schema_file(edition: str, file_format: FileFormat) -> str:
     table, _, name = edition.rpartition("/")
-    return f"{table}/_{name}.schema.json"
+    return f"{table}/_{name}{'.csv' if file_format == 'csv' else ''}.schema.json"
+
+
+def _noted_schema(spark: SparkSession, edition: str, file_format: FileFormat) -> StructType | None:
+    """The schema that was noted beside an edition, if it was written in that format."""
+    files, location = _on_file_system(spark, _schema_file(edition, file_format))
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as stream:
+        return StructType.fromJson(json.loads(stream.readAllBytes()))
 
 
 def finished_editions(spark: SparkSession, path: str) -> list[str]:
@@ -104,7 +117,7 @@ def _writer(table: DataFrame) -> DataFrameWriter:
 def publish(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table that replaces any earlier one, and return the stored copy."""
     edition = _next_edition(table.sparkSession, path)
-    _write_text(table.sparkSession, _schema_file(edition), table.schema.json())
+    _write_text(table.sparkSession, _schema_file(edition, "parquet"), table.schema.json())
     _writer(table).parquet(edition, partitionBy=partition_by)
     _point_to(table.sparkSession, edition)
     return table.sparkSession.read.schema(table.schema).parquet(edition)
@@ -112,12 +125,8 @@ def publish(table: DataFrame, path: str, partition_by: str | None = None) -> Dat
 
 def read_edition(spark: SparkSession, edition: str) -> DataFrame:
     """Read one edition with the schema noted beside it, which an empty one's files may not show."""
-    files, location = _on_file_system(spark, _schema_file(edition))
-    if not files.exists(location):
-        return spark.read.parquet(edition)
-    with closing(files.open(location)) as stream:
-        schema = StructType.fromJson(json.loads(stream.readAllBytes()))
-    return spark.read.schema(schema).parquet(edition)
+    schema = _noted_schema(spark, edition, "parquet")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(edition)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -128,6 +137,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def publish_csv(table: DataFrame, path: str) -> DataFrame:
     """As ``publish``, in CSV. Null is an empty field, and empty text a pair of quotes."""
     edition = _next_edition(table.sparkSession, path)
+    _write_text(table.sparkSession, _schema_file(edition, "csv"), table.schema.json())
     _writer(table).option("maxRecordsPerFile", MAX_CSV_FILE_ROWS).csv(edition, **_CSV_DIALECT)
     _point_to(table.sparkSession, edition)
     return read_published_csv(table.sparkSession, path, table.schema)
@@ -143,3 +153,22 @@ def csv_reading_options() -> dict[str, str | bool]:
 def read_published_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``publish_csv`` wrote last."""
     return spark.read.csv(current_edition(spark, path), schema, **csv_reading_options())
+
+
+def is_published(table: DataFrame, path: str, file_format: FileFormat) -> bool:
+    """Whether the current edition has this format, these columns and these rows in any order."""
+    spark = table.sparkSession
+    editions = finished_editions(spark, path)
+    schema = _noted_schema(spark, editions[-1], file_format) if editions else None
+    if schema is None or schema.simpleString() != table.schema.simpleString():
+        return False
+    is_csv = file_format == "csv"
+    current = read_published_csv(spark, path, schema) if is_csv else read_published(spark, path)
+    return _checksum(current) == _checksum(table)
+
+
+def _checksum(table: DataFrame) -> Row:
+    """The number of rows and the sum of their hashes."""
+    # JSON tells null from any text, and the plain cast keeps the microseconds that JSON drops.
+    hashes = F.xxhash64(F.to_json(F.struct("*")), F.struct("*").cast("string"))
+    return table.agg(F.count("*"), F.sum(hashes.cast("decimal(38)"))).first()

@@ -39,7 +39,9 @@ def test_only_other_rows_make_another_edition(spark, tmp_path, name):
         return len(finished_editions(spark, str(tmp_path)))
 
     assert editions_after(("x", None), ("y", "z")) == editions_after(("y", "z"), ("x", None)) == 1
-    assert len(pd.read_parquet(tmp_path)) == 2
+    spark.sql(f"DROP TABLE {name}")
+    assert editions_after(("x", None), ("y", "z")) == 1
+    assert len(pd.read_parquet(tmp_path)) == spark.table(name).count() == 2
     assert editions_after((None, "x"), ("y", "z")) == 2
     assert editions_after(("null", "x"), ("y", "z")) == 3
 
