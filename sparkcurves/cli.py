@@ -1,4 +1,4 @@
-"""The command line: run the study on any table, or any ready-made job by name."""
+"""The command line: study or smooth any table, or run any ready-made job by name."""
 
 import argparse
 import importlib
@@ -15,6 +15,7 @@ from sparkcurves.functions.kernel import KERNELS
 from sparkcurves.operators.local import METHODS
 from sparkcurves.operators.resampling import SEED
 from sparkcurves.plans.studies import REPETITIONS, run_study
+from sparkcurves.plans.units import CURVE_POINTS, run_curves
 from sparkcurves.session import session_builder
 from sparkcurves.sources.catalog import Destination
 from sparkcurves.streaming import jobs as streaming_jobs
@@ -58,13 +59,25 @@ def _parser() -> argparse.ArgumentParser:
         help="choose 'approximate' for a predictor with very many distinct values",
     )
 
+    curves = commands.add_parser("curves", help="estimate unit curves and their mean from samples")
+    curves.add_argument("source", help="a table's name, or the path of a Parquet table")
+    curves.add_argument("--output", required=True, help="the folder for the result table")
+    curves.add_argument("--bandwidth", type=float, required=True, help="that of a unit's curve")
+    curves.add_argument("--pooled-bandwidth", type=float, help="that of the mean function")
+    curves.add_argument("--kernel", choices=KERNELS, default="gaussian")
+    curves.add_argument("--unit", default="unit_id")
+    curves.add_argument("--time", default="t")
+    curves.add_argument("--value", default="reading")
+    curves.add_argument("--row-id", default="sample_id", help="a column that tells samples apart")
+    curves.add_argument("--points", type=int, default=CURVE_POINTS, help="the size of the grid")
+
     run = commands.add_parser("run", help="run one ready-made job")
     run.add_argument("job", choices=available_jobs(), metavar="job")
     run.add_argument("data", help="the folder that holds the tables, or the CSV exports")
     run.add_argument("--output", help="the folder for what the job stores, and for its result")
     run.add_argument("--interval", help="keep a streaming job running, as in '1 minute'")
     run.add_argument("--kernel", choices=KERNELS, help="the kernel of a job on curve samples")
-    for command in (study, run):
+    for command in (study, curves, run):
         command.add_argument("--database", help="a database that is to list the result tables")
     return parser
 
@@ -87,6 +100,21 @@ def _run(options: argparse.Namespace) -> DataFrame:
             local_method=options.local_method,
             database=options.database,
         )
+    if options.command == "curves":
+        return run_curves(
+            spark,
+            options.source,
+            options.bandwidth,
+            options.pooled_bandwidth,
+            KERNELS[options.kernel],
+            unit=options.unit,
+            time=options.time,
+            value=options.value,
+            row_id=options.row_id,
+            n_points=options.points,
+            output_dir=options.output,
+            database=options.database,
+        )
     job = available_jobs()[options.job]
     offered = vars(options) | {"output_dir": options.output}
     if options.kernel:

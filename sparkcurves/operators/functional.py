@@ -2,7 +2,8 @@
 
 *Samples* are observations whose ``x`` is the sampling time, and *deliveries* are samples that may
 be repeated. A kernel-weighted mean (Nadaraya-Watson) of one unit's samples gives that unit's curve,
-and of all samples pooled the mean function. A *grid* is a ``range`` of whole times.
+and of all samples pooled the mean function. A *grid* is a ``range`` of whole times, or any
+``Grid``.
 
 Both estimators take any ``Kernel``. Polynomial kernels are summed exactly, from moments. The
 Gaussian weighs a unit's samples one by one, and sums pooled samples as a series (see
@@ -22,7 +23,7 @@ from sparkcurves.functions.numeric import clamp
 from sparkcurves.numerics.normal_equations import Penalty
 from sparkcurves.operators.curves import GRID_SIZE, with_grid
 from sparkcurves.operators.designs import with_fixed_design
-from sparkcurves.operators.grid_sums import Grid, grid_sums, merged_sums, near_grid
+from sparkcurves.operators.grid_sums import Grid, Times, grid_sums, merged_sums, near_grid
 from sparkcurves.operators.joins import Lanes, attach, join_groups, lookup
 from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.least_squares import LeastSquares
@@ -51,7 +52,7 @@ def drop_redeliveries(deliveries: DataFrame, gather_by: Sequence[str] = ()) -> D
 
 @grouped
 def kernel_sums(
-    samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float, kernel: Kernel = GAUSSIAN
+    samples: DataFrame, by: Sequence[str], grid: Times, bandwidth: float, kernel: Kernel = GAUSSIAN
 ) -> DataFrame:
     """The ``grid_sums`` behind a smooth, per group and grid time ``t0`` near any of its samples."""
     points = Grid.of(grid)
@@ -64,13 +65,15 @@ def smooth_of_sums() -> Column:
     return clamp(F.try_divide("total", "mass"), "min_y", "max_y")
 
 
-def grid_times(grid: range) -> Column:
+def grid_times(grid: Times) -> Column:
     """The grid as an array."""
-    return constant(list(grid), "array<int>")
+    grid = Grid.of(grid)
+    times = list(map(grid.point, range(grid.size)))
+    return constant(times, "array<int>" if isinstance(times[0], int) else "array<double>")
 
 
 @grouped
-def fill_grid(sums: DataFrame, by: Sequence[str], grid: range) -> DataFrame:
+def fill_grid(sums: DataFrame, by: Sequence[str], grid: Times) -> DataFrame:
     """Give each group of ``kernel_sums`` all grid times, its ``n_samples`` and its ``smooth``."""
     per_time = ("n_support", "mass", "total")
     by_time = F.map_from_entries(F.collect_list(F.struct("t0", F.struct(*per_time))))
@@ -88,7 +91,7 @@ def fill_grid(sums: DataFrame, by: Sequence[str], grid: range) -> DataFrame:
 
 @grouped
 def smooth_on_grid(
-    samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float, kernel: Kernel = GAUSSIAN
+    samples: DataFrame, by: Sequence[str], grid: Times, bandwidth: float, kernel: Kernel = GAUSSIAN
 ) -> DataFrame:
     """Each group's ``smooth`` at every grid time ``t0``; null where no sample is within reach."""
     return fill_grid(kernel_sums(samples, by, grid, bandwidth, kernel), by, grid)
@@ -98,7 +101,7 @@ def smooth_on_grid(
 def curves_and_mean(
     samples: DataFrame,
     by: Sequence[str],
-    grid: range,
+    grid: Times,
     bandwidth: float,
     pooled_bandwidth: float,
     kernel: Kernel = GAUSSIAN,
@@ -118,7 +121,7 @@ def _for_pooling(kernel: Kernel) -> Kernel:
 
 @grouped
 def spline_on_grid(
-    deliveries: DataFrame, by: Sequence[str], grid: range, breaks: Sequence[float], penalty: float
+    deliveries: DataFrame, by: Sequence[str], grid: Times, breaks: Sequence[float], penalty: float
 ) -> DataFrame:
     """Each group's curvature-penalised cubic spline, ``fitted`` at the grid times it has spanned.
 
@@ -180,14 +183,14 @@ def pooled_mean(
     if lo == hi:
         mean = F.when(F.col("h") > 0, F.col("smooth"))
         return attach(points, cells.selectExpr("y AS smooth")).withColumn("smooth", mean)
-    sums = grid_sums(cells, [], Grid(lo, (hi - lo) / (size - 1), size), h, _for_pooling(kernel))
+    sums = grid_sums(cells, [], Grid.spanning(lo, hi, size), h, _for_pooling(kernel))
     per_grid_point = sums.select("grid_no", smooth_of_sums().alias("smooth"))
     return points.join(F.broadcast(per_grid_point), "grid_no", "left")
 
 
 @grouped
 def distance_from_pooled_mean(
-    samples: DataFrame, by: Sequence[str], grid: range, bandwidth: float, kernel: Kernel = GAUSSIAN
+    samples: DataFrame, by: Sequence[str], grid: Times, bandwidth: float, kernel: Kernel = GAUSSIAN
 ) -> DataFrame:
     """How far each group's smooth lies from that of all samples, at the times where it has one."""
     sums = materialize(kernel_sums(samples, by, grid, bandwidth, kernel))

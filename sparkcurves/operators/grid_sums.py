@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import aliased
-from sparkcurves.functions.kernel import Kernel, scaled_distance
+from sparkcurves.functions.kernel import Kernel
 
 # Grid points are sought a hair beyond the kernel's reach, so that rounding loses none.
 _SEARCH_MARGIN = 1.000001
@@ -32,17 +32,26 @@ class Grid(NamedTuple):
     size: int
 
     @classmethod
-    def of(cls, times: range) -> Self:
-        """The grid of ascending whole times."""
-        if not times or times.step < 0:
+    def of(cls, times: Self | range) -> Self:
+        """The grid itself, or that of a range of whole times."""
+        grid = cls(times.start, times.step, len(times)) if isinstance(times, range) else times
+        if not (grid.size > 0 and grid.step > 0):
             raise ValueError(f"a grid needs ascending times, not {times}")
-        return cls(times.start, times.step, len(times))
+        return grid
+
+    @classmethod
+    def spanning(cls, lo: float, hi: float, size: int) -> Self:
+        """So many points from ``lo`` to ``hi``, or a single one if these are equal."""
+        return cls(lo, (hi - lo) / (size - 1), size) if lo < hi and size > 1 else cls(lo, 1.0, 1)
 
     def point(self, number: Column | int) -> Column | float:
         """Where a point lies. The numbers go on beyond both ends."""
         return number * self.step + self.start
 
 
+Times = Grid | range
+
+
 def near_grid(
     points: DataFrame, start: Column | float, step: Column | float, size: int, reach: float
 ) -> DataFrame:
@@ -88,7 +97,8 @@ def _shares_of_cells(
 ) -> DataFrame:
     return (
         near_grid(cells.withColumn("h", F.lit(bandwidth)), *grid, kernel.reach)
-        .withColumn("w", kernel.weight(scaled_distance("x", grid.point(F.col("grid_no")), "h")))
+        .withColumn("distance", (F.col("x") - grid.point(F.col("grid_no"))) / bandwidth)
+        .withColumn("w", kernel.weight(F.col("distance")))
         .selectExpr(
             *keys,
             "grid_no",

@@ -8,6 +8,8 @@ from sparkcurves import cli
 from sparkcurves.errors import WorkspaceError
 from sparkcurves.sources.publishing import read_published
 from sparkcurves.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tests.support import brute_force as brute
+from tests.support.frames import assert_rows
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -38,6 +40,37 @@ def test_a_study_runs_on_any_pair_of_columns(spark, tmp_path):
     assert errors["basis"] < 15 < errors["polynomial"]
 
 
+def test_curves_are_estimated_from_any_named_table_of_samples(spark, tmp_path):
+    random = np.random.default_rng(3)
+    day = random.uniform(0.2, 0.9, 300)
+    doses = pd.DataFrame({"x": random.choice(["ann", "bo"], 300), "day": day, "mg": np.sin(day)})
+    spark.createDataFrame(pd.concat([doses, doses[:50]]).reset_index()).createTempView("doses")
+    columns = ["--unit", "x", "--time", "day", "--value", "mg", "--row-id", "index"]
+    smoothing = ["--kernel", "biweight", "--bandwidth", "0.1", "--pooled-bandwidth", "0.05"]
+    stored = ["--points", "9", "--output", str(tmp_path), "--database", "ward"]
+    cli.main(["curves", "doses", *columns, *smoothing, *stored])
+
+    def curve(patient: str | None, own: pd.DataFrame, h: float) -> pd.DataFrame:
+        t0 = np.linspace(day.min(), day.max(), 9)
+        weights = brute.kernel(own.day, t0, h, "biweight")
+        return pd.DataFrame({"x": patient, "is_pooled": not patient, "t0": t0}).assign(
+            n_support=(weights > 0).sum(axis=1), smooth=brute.weighted_means(weights, own.mg)
+        )
+
+    expected = [curve(*group, 0.1) for group in doses.groupby("x")] + [curve(None, doses, 0.05)]
+    assert_rows(spark.table("ward.curves"), pd.concat(expected))
+
+
+def test_a_job_takes_its_kernel_by_name(spark, data_dir, samples, tmp_path):
+    cli.main(["run", "denoise_samples", data_dir, "--kernel", "uniform", "--output", str(tmp_path)])
+    expected = [
+        own.assign(denoised=brute.weighted_means(brute.kernel(own.x, own.x, 2, "uniform"), own.y))
+        for _, own in samples.groupby("unit_id")
+    ]
+    result = read_published(spark, str(tmp_path / "result"))
+    assert_rows(result, pd.concat(expected)[result.columns])
+
+
 def test_a_mistake_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="sparkcurves: cannot read"):
         cli.main(["study", str(tmp_path / "absent"), "--output", str(tmp_path)])
