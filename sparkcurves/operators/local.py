@@ -87,7 +87,6 @@ def local_fits(
     degree: int = 1,
     bandwidth: Column | None = None,
     count_support: bool = False,
-    own_weight: float = 0.0,
     method: Method = "exact",
 ) -> DataFrame:
     """Add ``fit0`` up to ``fit<degree>``, the local polynomials' values at each point's x.
@@ -102,8 +101,6 @@ def local_fits(
         degree: The highest degree wanted, 0 to 2.
         bandwidth: An aggregate over a group's cells; by default the rule of thumb.
         count_support: Whether to add ``n_support``, the number of observations within reach.
-        own_weight: Weight that the caller will take out of ``kernel_mass``, as leaving one
-            observation out does. The fits are made precise enough to bear that.
         method: 'exact', or 'approximate' for a continuous predictor.
     """
     if method not in METHODS:
@@ -124,7 +121,7 @@ def local_fits(
     widths, cells = groups.drop("size"), cells.select(*by, "x", "n", "y")
     placed = attach_stored(points, widths, by, groups_bytes)
     exact = as_sources(attach_stored(cells, widths, by, groups_bytes), by)
-    fitter = PointFitter(exact, by, degree, own_weight)
+    fitter = PointFitter(exact, by, degree)
     if method == "exact":
         fits, n_bytes = fitter.fit(placed, exact, sources_bytes)
         fitted = lookup(points, fits, [*by, "x"], n_bytes=n_bytes)

@@ -38,7 +38,7 @@ _TILE = REACH + NODE_SLACK
 _SOLUTION_BY_DEGREE = (
     (
         "try_divide(t0, s0) AS value0",
-        "try_divide(1, abs(s0 - own_weight)) AS gain0",
+        "try_divide(1, abs(s0)) AS gain0",
     ),
     (
         "try_divide(s1, s0) AS m1",
@@ -74,15 +74,11 @@ def _tile(rows: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class PointFitter:
-    """Fits polynomials up to ``degree`` to the ``exact`` sources of each group of ``keys``.
-
-    ``own_weight`` is as in ``local_fits``.
-    """
+    """Fits polynomials up to ``degree`` to the ``exact`` sources of each group of ``keys``."""
 
     exact: DataFrame
     keys: Sequence[str]
     degree: int
-    own_weight: float = 0.0
 
     def fit(self, points: DataFrame, sources: DataFrame, n_bytes: int | None = None) -> StoredFits:
         """The fits at the distinct x of ``points`` that have neighbours.
@@ -165,11 +161,7 @@ class PointFitter:
             f"(partners <= {j} OR pivot{j} > {_MIN_PIVOT_SHARE} * abs(s{2 * j}))"
             for j in degrees[1:]
         ]
-        given = {
-            "z": scaled_distance("x", "anchor", "h"),
-            "reach": F.lit(REACH),
-            "own_weight": F.lit(self.own_weight),
-        }
+        given = {"z": scaled_distance("x", "anchor", "h"), "reach": F.lit(REACH)}
         return (
             self._sums(pairs)
             .withColumns(given)

@@ -150,4 +150,4 @@ def _with_cubics(points: DataFrame, groups: DataFrame, keys: list[str], n_bytes:
         "double(NULL) AS penalty",
         "nvl(train_mse * n_train, double('inf')) AS cubic_rss",
     )
-    return materialize(join_groups(cubics, groups.drop("cubic_rss"), keys))
+    return join_groups(cubics, groups.drop("cubic_rss"), keys)
