@@ -77,6 +77,12 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
+def reach(missed: Column, least: Fraction) -> Column:
+    """The largest partner of a set of this ``size``, if the partner lacks so many of its codes."""
+    both_sizes = (F.col("size") - missed) * (least.numerator + least.denominator)
+    return F.call_function("div", both_sizes, F.lit(least.numerator)) - F.col("size")
+
+
 def _postings(sets: DataFrame, least: Fraction, unmatched: Column) -> DataFrame:
     """One row per set and code of its prefix.
 
@@ -84,13 +90,12 @@ def _postings(sets: DataFrame, least: Fraction, unmatched: Column) -> DataFrame:
     codes they share. Of the codes before it, the partner then misses all but their spares, and at
     least those that are known to be ``unmatched``.
     """
-    overlap_to_sizes = f"{least.numerator + least.denominator} div {least.numerator}"
     spares = F.floor(_pair_spares(F.col("size"), least))
     return (
         sets.withColumn("unmatched", unmatched)
         .select("doc_id", "size", "unmatched", F.posexplode("prefix").alias("pos", "code"))
         .withColumn("missed", F.greatest(F.col("pos") - spares, "unmatched"))
-        .withColumn("reach", F.expr(f"(size - missed) * {overlap_to_sizes} - size"))
+        .withColumn("reach", reach(F.col("missed"), least))
         .select("code", "reach", "doc_id", "size")
     )
 
@@ -109,8 +114,11 @@ def _rare_code_members(postings: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_code_members(postings: DataFrame) -> DataFrame:
-    """Form each code's block from aggregates, since any share of the corpus may have the code."""
+def within_reach(postings: DataFrame) -> DataFrame:
+    """The rows whose ``size`` and ``reach`` allow a link within their ``code``, with its ``hub``.
+
+    This takes aggregates only, since any share of the corpus may have the code.
+    """
     postings = materialize(postings)
     # The smaller set of a pair reaches at least its own size.
     limits = materialize(
@@ -122,7 +130,7 @@ def _crowded_code_members(postings: DataFrame) -> DataFrame:
     return (
         lookup(postings, limits, ["code"], "inner", salt=["doc_id"])
         .where("size BETWEEN smallest AND largest AND reach >= smallest")
-        .select("hub", "doc_id", "size")
+        .drop("smallest", "largest")
     )
 
 
@@ -130,10 +138,14 @@ def _best_hub() -> Column:
     return F.max(F.struct("reach", "doc_id"))
 
 
-def parts_needed(part_shingles: int) -> Column:
-    """Aggregate: the parts into which these sets must be cut to fit a task."""
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    return F.least(F.ceil(weight / part_shingles), F.count("*"))
+def set_weight() -> Column:
+    """How much of a part a set of this ``size`` takes up."""
+    return F.greatest("size", F.lit(_LEAST_WEIGHT))
+
+
+def parts_needed(weight: Column, n_sets: Column, part_shingles: int) -> Column:
+    """The parts into which sets of this total weight must be cut to fit a task."""
+    return F.least(F.ceil(weight / part_shingles), n_sets)
 
 
 def _memberships(profiles: DataFrame, least: Fraction) -> DataFrame:
@@ -148,7 +160,7 @@ def _memberships(profiles: DataFrame, least: Fraction) -> DataFrame:
     sets = _distinct_sets(with_crowded).join(matched, "doc_id", "left")
     n_rare = F.array_size(F.filter("prefix", lambda code: code < FIRST_CROWDED_CODE))
     postings = _postings(sets, least, F.greatest(n_rare - F.zeroifnull("n_matched"), F.lit(0)))
-    crowded = _crowded_code_members(postings.where(is_crowded)).withColumn("count", F.lit(1))
+    crowded = within_reach(postings.where(is_crowded)).select(*member, F.lit(1).alias("count"))
     return rare.union(crowded).groupBy(member).agg(F.sum("count").alias("count"))
 
 
@@ -162,9 +174,10 @@ def block_members(profiles: DataFrame, least: Fraction, part_shingles: int) -> D
         .select("hub", "doc_id", "size")
     )
     n_chunks = f"greatest(n_parts, ceil(n_sets / {_CHUNK_SETS}))"
+    n_parts = parts_needed(F.sum(set_weight()), F.count("*"), part_shingles)
     blocks = materialize(
         members.groupBy("hub")
-        .agg(parts_needed(part_shingles).alias("n_parts"), F.count("*").alias("n_sets"))
+        .agg(n_parts.alias("n_parts"), F.count("*").alias("n_sets"))
         .where("n_sets > 1")
         .selectExpr("hub", "n_parts", f"{n_chunks} AS n_chunks")
     )

@@ -5,8 +5,8 @@ join of ``set_trie`` decides within each cell.
 
 Groups need only enough links to connect them. A large block is therefore cut into small chunks,
 each joined together with the block's hub. The *strays*, members that are then still apart from the
-hub, are looked up in the whole block, part by part. No connection is lost, and a group of near
-copies costs time in proportion to its size.
+rest, are looked up in the whole block, or where they are many in its ``branches``. No connection is
+lost, and a group of near copies costs time in proportion to its size.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,12 +16,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import quoted
 from sparkcurves.llm.blocks import row_blocks, text_or_empty
-from sparkcurves.llm.candidates import DIGEST, block_members, parts_needed, set_profiles
+from sparkcurves.llm.branches import plan_probes
+from sparkcurves.llm.candidates import DIGEST, block_members, set_profiles
 from sparkcurves.llm.components import LINKS, connected_components
 from sparkcurves.llm.set_trie import Similar, similar_sets
 from sparkcurves.llm.shingles import ShingleOrder
@@ -85,6 +86,8 @@ class JaccardJoin:
             by_document = self._members.groupBy("doc_id").agg(blocks)
             candidates = materialize(docs.join(by_document, "doc_id"))
         self._member_texts = candidates.select("doc_id", "text", F.inline("blocks"))
+        in_chunks = F.exists("blocks", lambda block: block["n_chunks"] > 1)
+        self._chunked_texts = candidates.where(in_chunks).select("doc_id", "text")
         self._sets = linkable.groupBy(*DIGEST).agg(
             F.min("doc_id").alias("set_id"), F.count("*").alias("n_copies")
         )
@@ -105,7 +108,8 @@ class JaccardJoin:
         A set is named by the smallest id that has it. Unlike ``groups``, this takes time in
         proportion to the square of a group of near copies, because it has that many links.
         """
-        cells = self._probe_cells(self._member_texts, self._members)
+        all_probing = {"n_probe_parts": F.col("n_parts"), "is_probe": F.lit(True)}
+        cells = _probe_cells(self._member_texts.withColumns(all_probing))
         return self._join(cells, _pairs, _PAIRS).distinct()
 
     def link_counts(self) -> DataFrame:
@@ -136,28 +140,17 @@ class JaccardJoin:
         roots = connected_components(self._join(chunks, _spanning_links, LINKS))
 
         chunked = self._members.where("n_chunks > 1")
-        if chunked.isEmpty() or (strays := _apart_from_hub(chunked, roots)).isEmpty():
+        if chunked.isEmpty():
             return roots
-        cells = self._probe_cells(self._member_texts.where("n_chunks > 1"), strays)
-        return connected_components(roots.union(self._join(cells, _spanning_links, LINKS)))
-
-    def _probe_cells(self, member_texts: DataFrame, probes: DataFrame) -> DataFrame:
-        """Pair each part of the ``probes`` among a block's members with each part of the block."""
-        counts = probes.groupBy("hub").agg(parts_needed(self._part_shingles).alias("n_probe_parts"))
-        affected = lookup(member_texts, materialize(counts), ["hub"], "inner", salt=["doc_id"])
-
-        def side(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
-            dealt = rows.withColumn(own, F.expr(f"pmod(xxhash64(doc_id), {n_own})"))
-            return dealt.withColumn(other, F.expr(f"explode(sequence(0L, {n_other} - 1))"))
-
-        asking = affected.join(probes, ["hub", "doc_id"], "semi")
-        stored = side(affected, "chunk", "n_parts", "probe_part", "n_probe_parts")
-        probing = side(asking, "probe_part", "n_probe_parts", "chunk", "n_parts")
-        return (
-            stored.withColumn("stored", F.lit(True))
-            .unionByName(probing.withColumn("stored", F.lit(False)))
-            .withColumn("probing", ~F.col("stored"))
+        rooted = chunked.join(roots, F.col("doc_id") == F.col("node"), "left").selectExpr(
+            "hub", "doc_id", "size", "nvl(component, doc_id) AS root"
         )
+        rooted, texts = materialize(rooted), self._chunked_texts
+        plan = plan_probes(rooted, texts, self._order, self._least, self._part_shingles)
+        if plan.isEmpty():
+            return roots
+        cells = _probe_cells(lookup(texts, plan, ["doc_id"], "inner"))
+        return connected_components(roots.union(self._join(cells, _spanning_links, LINKS)))
 
     def _join(self, cells: DataFrame, report: _Report, schema: str) -> DataFrame:
         order, least = self._order, self._least
@@ -206,16 +199,26 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _apart_from_hub(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``hub``, ``doc_id`` and ``size`` of the members outside their hub's component."""
-    rooted = materialize(
-        members.join(roots, F.col("doc_id") == F.col("node"), "left").selectExpr(
-            "hub", "doc_id", "size", "nvl(component, doc_id) AS root"
-        )
+def _probe_cells(members: DataFrame) -> DataFrame:
+    """Pair each part of a block's probes with each part of the block.
+
+    The cells form a grid. A member is stored along its row, and if it ``is_probe`` it also probes
+    along its column. Where the two cross, it is sent once.
+    """
+    chunk, probe_part = (F.pmod(F.xxhash64("doc_id"), n) for n in ("n_parts", "n_probe_parts"))
+
+    def cell(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("chunk"), column.alias("probe_part"))
+
+    row = F.transform(F.expr("sequence(0L, n_probe_parts - 1)"), lambda part: cell(chunk, part))
+    column = F.transform(F.expr("sequence(0L, n_parts - 1)"), lambda part: cell(part, probe_part))
+    visited = F.when(F.col("is_probe"), F.array_union(row, column)).otherwise(row)
+    return members.drop("chunk").select("*", F.inline(visited)).withColumns(
+        {
+            "stored": F.col("chunk") == chunk,
+            "probing": F.col("is_probe") & (F.col("probe_part") == probe_part),
+        }
     )
-    hubs = rooted.where("doc_id = hub").selectExpr("hub", "root AS hub_root")
-    compared = lookup(rooted, hubs, ["hub"], salt=["doc_id"])
-    return materialize(compared.where("NOT root <=> hub_root").select("hub", "doc_id", "size"))
 
 
 def _spanning_links(ids: np.ndarray, matches: Iterator[Similar]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 import random
 from fractions import Fraction
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from sparkcurves.llm import jaccard, jobs
 from sparkcurves.llm.arrays import offsets_of
+from sparkcurves.llm.branches import plan_probes
 from sparkcurves.llm.components import LINKS, connected_components
 from sparkcurves.llm.jaccard import JaccardJoin, drop_near_duplicates
 from sparkcurves.llm.set_trie import similar_sets
+from sparkcurves.llm.shingles import ShingleOrder
 from tests.llm.texts import ODD_TEXTS, edited, groups_of, prose, shingles_of
 from tests.support.frames import assert_rows
 
@@ -33,6 +35,19 @@ def borderline_corpus() -> list[str | None]:
     return texts
 
 
+def templated(n_pages: int, n_slots=13, n_values=8, ragged=False) -> list[str]:
+    """Pages of 200 words that differ only in their slots. Ragged values have up to three words."""
+    draw, template, pages = random.Random(n_slots), prose(60, 200).split(), []
+    for _ in range(n_pages):
+        words = list(template)
+        for slot in range(n_slots):
+            value = draw.randrange(n_values)
+            spelled = [f"value{value}-{word}" for word in range(1 + ragged * (value % 3))]
+            words[7 + 15 * slot] = " ".join(spelled)
+        pages.append(" ".join(words))
+    return pages
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(st.sets(st.integers(0, 9).map(lambda n: 37 * n)), min_size=1, max_size=14),
@@ -110,6 +125,48 @@ def test_a_crowd_of_copies_on_both_sides_of_the_threshold(documents):
     assert_rows(JaccardJoin(documents(texts)).groups(), groups_of(dict(enumerate(texts)), 5, 0.8))
 
 
+def test_branches_of_templated_pages_lose_no_link(documents):
+    texts = templated(700, n_slots=11, n_values=4, ragged=True)
+    texts += [edited(text, 1 + n % 4, n) for n, text in enumerate(texts[:60])]
+    texts += [" ".join(text.split()[: 170 + n]) for n, text in enumerate(texts[60:80])]
+    found = JaccardJoin(documents(texts), width=4, threshold=0.85, part_shingles=1 << 15).groups()
+    assert_rows(found, groups_of(dict(enumerate(texts)), 4, 0.85))
+
+
+def test_every_similar_pair_of_a_crowded_block_shares_a_branch(spark, documents, at_scale):
+    texts, least = templated(400, n_slots=6, n_values=5, ragged=True), Fraction(19, 20)
+    sets, docs = [shingles_of(text, 4) for text in texts], documents(texts)
+    block = [(0, number, len(own), number) for number, own in enumerate(sets)]
+    members = spark.createDataFrame(block, "hub long, doc_id long, size long, root long")
+    plan = plan_probes(members, docs, ShingleOrder.of_corpus(docs, 4), least, 1 << 14).toPandas()
+    branches, probed = (rows.groupby("doc_id").hub.agg(set) for rows in (plan, plan[plan.is_probe]))
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])
+    ]
+    assert len(links) > 50 and plan.groupby("hub").size().max() < len(texts) / 4
+    for a, b in links:
+        assert branches[a] & branches[b] & (probed.get(a, set()) | probed.get(b, set()))
+
+
+def test_rows_sent_to_cells_grow_far_slower_than_pairs_of_templated_pages(documents, monkeypatch):
+    sent = []
+
+    def counting(join, cells, report, schema):
+        sent.append(cells.count())
+        return cells.sparkSession.createDataFrame([], schema)
+
+    def rows_sent(n_pages: int) -> int:
+        sent.clear()
+        docs = documents(templated(n_pages))
+        JaccardJoin(docs, width=4, threshold=0.85, part_shingles=1 << 16).groups()
+        return sum(sent)
+
+    monkeypatch.setattr(JaccardJoin, "_join", counting)
+    assert rows_sent(8000) < 2.3**3 * rows_sent(1000)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text, other = prose(4, 60), prose(5, 60)
     rows = [(7, text, "a"), (7, text, "a"), (9, text, "b"), (None, text, "c"), (8, other, None)]
