@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkcurves.operators.joins import join_groups
-from sparkcurves.sources.publishing import finished_editions, matching_paths, publish, read_edition
+from sparkcurves.sources.publishing import (
+    finished_editions,
+    matching_paths,
+    publish,
+    read_edition,
+    stored_bytes,
+)
+from sparkcurves.workspace import materialize
 
-# After this many change sets in a row, the next write is a full snapshot.
+# After this many change sets in a row, the next write merges some of them.
 MAX_CHANGE_SETS = 16
+# A merge takes in a folder only once those after it have reached this share of its size.
+MERGE_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -20,8 +29,11 @@ class KeyedTable:
 
     An update publishes only the rows that changed, so a job that dies leaves the table as it was.
     Writing a version again replaces it, which makes a replayed stream batch harmless. There must be
-    one writer at a time. Folders from before the latest snapshot are no longer read, nor
-    looked into. A filter on ``partition_by``, one of the keys, skips the files of other values.
+    one writer at a time. A filter on ``partition_by``, one of the keys, skips the files of other
+    values.
+
+    Small change sets are merged among themselves, and the snapshot is rewritten only when they come
+    near its size. Folders that were merged are no longer read, nor looked into.
     """
 
     spark: SparkSession
@@ -55,11 +67,25 @@ class KeyedTable:
         if deleted is not None and earlier:
             marks = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        if len(earlier) > MAX_CHANGE_SETS:
-            changes = self._apply(self.read(version).withColumn("_deleted", F.lit(False)), changes)
-        kind = "changes" if 0 < len(earlier) <= MAX_CHANGE_SETS else "snapshot"
-        stamped = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        publish(stamped, f"{self.path}/{version:012d}-{kind}", self.partition_by)
+        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
+        kind = "changes" if earlier else "snapshot"
+        if merged := self._due_for_merging(earlier):
+            older = [read_edition(self.spark, earlier[number]) for number in merged]
+            snapshot = older.pop(0) if len(merged) == len(earlier) else None
+            changes = self._newest(reduce(DataFrame.unionByName, [*older, changes]))
+            kind = f"since{merged[0]}"
+            if snapshot is not None:
+                changes, kind = self._apply(snapshot, materialize(changes)), "snapshot"
+        publish(changes, f"{self.path}/{version:012d}-{kind}", self.partition_by)
+
+    def _due_for_merging(self, live: dict[int, str]) -> list[int]:
+        """The versions from the oldest on that is small beside all those after it."""
+        if len(live) > MAX_CHANGE_SETS:
+            sizes = [stored_bytes(self.spark, folder) for folder in live.values()]
+            for place, size in enumerate(sizes):
+                if sum(sizes[place + 1 :]) >= MERGE_SHARE * size:
+                    return list(live)[place:]
+        return []
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
@@ -71,8 +97,8 @@ class KeyedTable:
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The latest snapshot and the change sets after it, by version."""
-        live = {}
-        for folder in reversed(matching_paths(self.spark, f"{self.path}/*-{{snapshot,changes}}")):
+        live, folders = {}, matching_paths(self.spark, f"{self.path}/*-{{snapshot,changes,since*}}")
+        for folder in reversed(folders):
             number, kind = folder.rpartition("/")[2].split("-")
             if before is not None and int(number) >= before:
                 continue
@@ -80,4 +106,6 @@ class KeyedTable:
                 live[int(number)] = editions[-1]
                 if kind == "snapshot":
                     break
+                if kind.startswith("since"):
+                    before = int(kind.removeprefix("since"))
         return dict(sorted(live.items()))

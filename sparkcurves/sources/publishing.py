@@ -59,6 +59,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    files, location = _on_file_system(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Expand a glob, in ascending order."""
     files, glob = _on_file_system(spark, pattern)

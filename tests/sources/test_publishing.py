@@ -76,3 +76,20 @@ def test_change_sets_are_folded_into_a_new_snapshot(spark, tmp_path, monkeypatch
     table.upsert(entries(spark, c=4), deleted=entries(spark, a=0))
     assert sorted(table.read().collect()) == [("b", 2), ("c", 4)]
     assert all("2-snapshot" in name for name in table.read().inputFiles())
+
+
+def test_small_change_sets_are_merged_without_rewriting_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    filler = spark.range(20_000).selectExpr("string(id) AS key", "0 AS value")
+    table.upsert(filler.union(entries(spark, a=1, b=2)))
+    table.upsert(entries(spark, c=3, null=4), deleted=entries(spark, a=0))
+    table.upsert(entries(spark, c=5))
+    table.upsert(entries(spark, d=6), version=3)
+    table.upsert(entries(spark, null=7), version=3)
+    table.upsert(entries(spark, e=8))
+
+    assert dict(table.read().where("value > 0").collect()) == {"b": 2, "c": 5, None: 7, "e": 8}
+    assert dict(table.read(before=3).where("value > 0").collect()) == {"b": 2, "c": 5, None: 4}
+    kinds = {name.split("/")[-3].lstrip("0") for name in table.read().inputFiles()}
+    assert kinds == {"-snapshot", "3-since1", "4-changes"}
