@@ -5,17 +5,16 @@ counts however late it comes, so the result does not depend on arrival order or
 ``interval`` is as in ``sinks``, and ``inbox`` names the folder to watch if it is not the table's.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import aliased
+from sparkcurves.functions.kernel import GAUSSIAN, Kernel
 from sparkcurves.functions.numeric import finite_or_null
-from sparkcurves.operators import functional
 from sparkcurves.operators.curves import Curves
 from sparkcurves.operators.designs import with_fixed_design
-from sparkcurves.operators.grid_sums import merged_sums
 from sparkcurves.operators.joins import attach, fits_broadcast, for_each
 from sparkcurves.operators.least_squares import LeastSquares, fit_spline
 from sparkcurves.operators.observations import to_cells, to_observations
@@ -27,6 +26,7 @@ from sparkcurves.sources.csv_exports import read_lines
 from sparkcurves.sources.publishing import finished_editions
 from sparkcurves.sources.tables import CAR_EXPORT, car_observations, read_table, table_path
 from sparkcurves.streaming import sinks
+from sparkcurves.streaming.curves import running_curves
 from sparkcurves.streaming.deduplication import drop_copies
 from sparkcurves.workspace import materialize, output_folder
 
@@ -61,24 +61,8 @@ def _usable_cars(cars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return to_observations(cars, "car_id", "horsepower", "mpg", keep)
 
 
-def _keep_smooths_current(
-    samples: DataFrame,
-    key: str,
-    summarize: Callable[[DataFrame], DataFrame],
-    folder: str,
-    interval: str | None,
-) -> DataFrame:
-    """Add the kernel sums of each batch's new samples to their group's, and smooth anew."""
-    smooths = sinks.accumulate(
-        drop_copies(to_observations(samples, "sample_id", "t", "reading", [key]), "id"),
-        folder,
-        keys=[key, "t0"],
-        summarize=summarize,
-        merge=merged_sums(),
-        results={"smooth": functional.smooth_of_sums()},
-        interval=interval,
-    )
-    return smooths.select(key, "t0", "n_samples", "smooth")
+def _new_samples(deliveries: DataFrame, key: str) -> DataFrame:
+    return drop_copies(to_observations(deliveries, "sample_id", "t", "reading", [key]), "id")
 
 
 def stream_csv_ingest(
@@ -200,16 +184,16 @@ def stream_unit_curves(
     output_dir: str | None = None,
     interval: str | None = None,
     inbox: str | None = None,
+    kernel: Kernel = GAUSSIAN,
 ) -> DataFrame:
-    """Keep each unit's curve current at five-minute steps, rewriting only those with news."""
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        gathered = functional.gather_groups(batch, ["unit_id"])
-        return functional.smooth_on_grid(gathered, ["unit_id"], FIVE_MINUTES, UNIT_BANDWIDTH)
+    """Keep each unit's curve current at five-minute steps, rewriting only those with news.
 
+    The ``kernel`` must stay the same between runs on one ``output_dir``.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream_unit_curves')}/unit_curves"
-    samples = _arrivals(spark, data_dir, inbox, "curve_samples")
-    return _keep_smooths_current(samples, "unit_id", summarize, folder, interval)
+    samples = _new_samples(_arrivals(spark, data_dir, inbox, "curve_samples"), "unit_id")
+    curves = running_curves(samples, ["unit_id"], FIVE_MINUTES, UNIT_BANDWIDTH, kernel)
+    return sinks.upsert(curves, folder, ["unit_id", "t0"], interval=interval)
 
 
 def stream_pooled_mean(
@@ -218,14 +202,16 @@ def stream_pooled_mean(
     output_dir: str | None = None,
     interval: str | None = None,
     inbox: str | None = None,
+    kernel: Kernel = GAUSSIAN,
 ) -> DataFrame:
-    """Maintain each day's pooled mean function, revising past days when late samples arrive."""
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        return functional.smooth_on_grid(batch, ["sample_day"], MINUTES, POOLED_BANDWIDTH)
+    """Maintain each day's pooled mean function, revising past days when late samples arrive.
 
+    The ``kernel`` must stay the same between runs on one ``output_dir``.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream_pooled_mean')}/daily_means"
-    samples = _arrivals(spark, data_dir, inbox, "curve_samples")
-    dated = samples.withColumn("sample_day", F.to_date("sampled_at"))
-    means = _keep_smooths_current(dated, "sample_day", summarize, folder, interval)
-    return means.withColumnRenamed("smooth", "mean_curve")
+    deliveries = _arrivals(spark, data_dir, inbox, "curve_samples")
+    dated = deliveries.withColumn("sample_day", F.to_date("sampled_at"))
+    samples = _new_samples(dated, "sample_day")
+    means = running_curves(samples, ["sample_day"], MINUTES, POOLED_BANDWIDTH, kernel)
+    means = means.withColumnRenamed("smooth", "mean_curve")
+    return sinks.upsert(means, folder, ["sample_day", "t0"], interval=interval)

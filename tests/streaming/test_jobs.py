@@ -1,12 +1,16 @@
 """Every streaming job ends with the batch answer, despite late rows, copies and a crash."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from sparkcurves.functions.kernel import KERNELS
 from sparkcurves.streaming import jobs, sinks
 from tests.support import brute_force as brute
 from tests.support import odd_tables
@@ -138,28 +142,62 @@ def test_an_empty_inbox_gives_an_empty_table(spark, data_dir, tmp_path, job):
     assert job(spark, data_dir, inbox=str(tmp_path)).isEmpty()
 
 
+def deliver(inbox: Path, first_id: int, units: range, t: float = 5, reading: float = 1) -> None:
+    inbox.mkdir(exist_ok=True)
+    samples = pd.DataFrame({"sample_id": first_id + np.array(units), "unit_id": units})
+    samples.assign(t=float(t), reading=float(reading)).to_parquet(inbox / f"{first_id}.parquet")
+
+
+@contextmanager
+def unreadable(paths: list[Path]) -> Iterator[None]:
+    contents = {path: path.read_bytes() for path in paths}
+    # The files are deliberately corrupted for the test, so that reading one would fail.
+    for path in paths:
+        path.write_text("not Parquet")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_a_batch_reads_no_stored_curve_and_writes_only_its_own(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", tmp_path / "unit_curves" / "table"
+
+    def run():
+        options = {"inbox": str(inbox), "kernel": KERNELS["triangular"]}
+        return jobs.stream_unit_curves(spark, str(tmp_path), str(tmp_path), **options)
+
+    deliver(inbox, 0, range(500))
+    run()
+    deliver(inbox, 1000, range(100), t=6, reading=4)
+    stored = list(table.rglob("*.parquet"))
+    with unreadable(stored):
+        run()
+
+    assert stored and len(pd.read_parquet(next(table.glob("*1-changes/v*")))) == 100 * 13
+    expected = [(unit, 5, 2, 2.0) if unit < 100 else (unit, 5, 1, 1.0) for unit in range(500)]
+    assert sorted(run().where("smooth IS NOT NULL").collect()) == expected
+
+
 def test_a_small_batch_reads_only_the_bucket_that_it_touches(spark, tmp_path):
-    def deliver(name: str, first_id: int, units: range) -> None:
-        samples = pd.DataFrame({"sample_id": first_id + np.array(units), "unit_id": units})
-        samples.assign(t=5.0, reading=1.0).to_parquet(tmp_path / "inbox" / f"{name}.parquet")
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
 
-    (tmp_path / "inbox").mkdir()
-    arguments = spark, str(tmp_path), str(tmp_path / "output")
-    deliver("all", 0, range(500))
-    jobs.stream_unit_curves(*arguments, inbox=str(tmp_path / "inbox"))
+    def run():
+        return sinks.accumulate(
+            spark.readStream.schema("unit_id long").parquet(str(inbox)),
+            str(output),
+            keys=["unit_id"],
+            summarize=lambda batch: batch.groupBy("unit_id").count(),
+            merge={"count": F.sum("count")},
+            results={},
+        )
 
-    # The other buckets are deliberately corrupted for the test, so that reading one would fail.
+    deliver(inbox, 0, range(500))
+    run()
+    deliver(inbox, 1000, range(7, 8))
     own = spark.sql(f"SELECT pmod(hash(7L), {sinks.BUCKETS})").first()[0]
-    stored = (tmp_path / "output").rglob("bucket=*/*.parquet")
-    others = {path: path.read_bytes() for path in stored if path.parent.name != f"bucket={own}"}
+    stored = output.rglob("bucket=*/*.parquet")
+    others = [path for path in stored if path.parent.name != f"bucket={own}"]
     assert len(others) >= sinks.BUCKETS - 1
-    for path in others:
-        path.write_text("not Parquet")
-    deliver("one", 1000, range(7, 8))
-    jobs.stream_unit_curves(*arguments, inbox=str(tmp_path / "inbox"))
-
-    for path, content in others.items():
-        path.write_bytes(content)
-    curves = fetch(jobs.stream_unit_curves(*arguments, inbox=str(tmp_path / "inbox")))
-    n_samples = curves.groupby("unit_id").n_samples.max().to_dict()
-    assert n_samples == dict.fromkeys(range(500), 1) | {7: 2}
+    with unreadable(others):
+        run()
+    assert dict(run().collect()) == dict.fromkeys(range(500), 1) | {7: 2}
