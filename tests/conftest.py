@@ -4,13 +4,14 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tests.support import odd_tables
+from tests.support import odd_tables, workers
 from tests.support.brute_force import usable
 from tests.support.sessions import local_session, setting
 
 
-def pytest_addoption(parser):
+def pytest_addoption(parser, pluginmanager):
     parser.addoption("--tables", help="check the jobs on this folder instead of the built tables")
+    pluginmanager.register(workers)
 
 
 @pytest.fixture(scope="session")

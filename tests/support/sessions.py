@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkcurves.session import session_builder
 
-# Many tiny jobs generate much code and keep little data.
-JVM_OPTIONS = ("-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xmn512m")
+# Many tiny jobs generate much code and keep little data. The optimising compiler would take the
+# cores that the sessions of other workers need.
+JVM_OPTIONS = (
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:+UseParallelGC",
+    "-XX:ParallelGCThreads=2",
+    "-Xms1536m",
+    "-Xmn512m",
+)
 
 
 def local_session(scratch: Path) -> SparkSession:
