@@ -54,7 +54,7 @@ def experiment_cells(
     train_share: float = TRAIN_SHARE,
 ) -> Experiment:
     """The cells of each ``rep`` and ``fold`` that ``with_split_and_folds`` would deal."""
-    cuts = split_and_fold_cuts(observations, reps, seed, folds, train_share, _stored_cells)
+    cuts = split_and_fold_cuts(observations, reps, seed, folds, train_share, _stored_cells, ["x"])
     labelled = name_split_and_fold(cuts.numbered_summaries())
     return Experiment(_pooled(labelled, ["rep", "fold"]), cuts)
 

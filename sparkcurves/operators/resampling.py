@@ -30,6 +30,9 @@ FOLDS = 10
 # The fold label of test rows. No model is ever trained on it.
 TEST_FOLD = -1
 
+# About so many rows, counted once for each repetition, are summed up in one task at most.
+MAX_SUMMARIZED_ROWS = 1_000_000
+
 # A scan has about one split for this many rows.
 _ROWS_PER_SPLIT = 1_000_000
 _BUCKET_DIGITS = 2
@@ -125,17 +128,26 @@ def split_and_fold_cuts(
     folds: int,
     train_share: float,
     summarize: Summarize | None = None,
+    summary_keys: Sequence[str] = (),
 ) -> Cuts:
-    """The cuts behind ``with_split_and_folds``."""
+    """The cuts behind ``with_split_and_folds``.
+
+    ``summary_keys`` are the columns of the observations that ``summarize`` also groups by.
+    """
     size = _count_rows(observations)
     n_train = training_size(size, train_share)
     shuffles = [
         Shuffle("split", seed, size, [n_train]),
         Shuffle("fold", seed, n_train, fold_starts(n_train, folds)),
     ]
-    # Hashing a row for many repetitions costs more than moving it to a core that has no split.
     cores = observations.sparkSession.sparkContext.defaultParallelism
-    if len(reps) > 1 and size < cores * _ROWS_PER_SPLIT:
+    waves = math.ceil(size * len(reps) / (cores * MAX_SUMMARIZED_ROWS))
+    if len(reps) > 1 and summary_keys and waves > 1:
+        # A task holds every summary that it adds to. Within a range of the keys these are few, and
+        # no other task builds them again. The id lets a frequent key span several tasks.
+        observations = observations.repartitionByRange(waves * cores, *summary_keys, "id")
+    elif len(reps) > 1 and size < cores * _ROWS_PER_SPLIT:
+        # Hashing a row for many repetitions costs more than moving it to a core that has no split.
         observations = spread(observations, "id")
     return find_cuts(for_each(observations, "rep", reps), shuffles, summarize)
 
