@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.kernel import KERNELS, REACH, Kernel, gaussian_series
-from sparkcurves.operators import neighbour_sums
+from sparkcurves.operators import neighbour_sums, tasks
 from sparkcurves.operators.functional import drop_redeliveries, pooled_mean, smooth_on_grid
 from sparkcurves.operators.sample_smoothing import (
     denoise,
@@ -13,7 +13,7 @@ from sparkcurves.operators.sample_smoothing import (
 )
 from tests.support import brute_force as brute
 from tests.support.frames import assert_rows, fetch, to_spark
-from tests.support.sessions import physical_plan
+from tests.support.sessions import physical_plan, setting
 
 COSINE = Kernel("cosine", F.cos, reach=1.5)
 
@@ -105,6 +105,31 @@ def test_leave_one_out_errors_hold_in_units_of_any_size(spark, request, uneven_u
     assert_rows(scores.select(*columns), pd.DataFrame(expected, columns=columns), rtol=1e-5)
 
 
+@pytest.mark.parametrize("batch_rows", [7, 150])
+def test_a_worker_holds_one_batch_of_cells_and_one_slice(
+    spark, small_slices, monkeypatch, uneven_units, batch_rows
+):
+    most_cells, solve_batches = batch_rows + neighbour_sums.SLICE_CELLS, tasks.solve_batches
+
+    def watched(rows, solver, *arguments, **options):
+        def solve(slices, *others):
+            if (n_cells := sum(map(len, slices))) > most_cells:
+                raise ValueError(f"a worker holds {n_cells} cells")
+            return solver(slices, *others)
+
+        return solve_batches(rows, solve, *arguments, **options)
+
+    for module in (tasks, neighbour_sums):
+        monkeypatch.setattr(module, "solve_batches", watched)
+    expected = [
+        {"unit": unit, "n_samples": len(own), "loo_mse": brute.leave_one_out_error(own, 1)}
+        for unit, own in uneven_units.groupby("unit")
+    ]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
+        scores = select_own_bandwidth(to_spark(spark, uneven_units), ["unit"], [1])
+        assert_rows(scores.select("unit", "n_samples", "loo_mse"), expected, rtol=1e-5)
+
+
 @pytest.mark.parametrize("kernel", [*KERNELS.values(), gaussian_series(1e-13), COSINE])
 def test_every_kernel_gives_the_weighted_means_on_a_grid(spark, awkward_units, kernel):
     def curves(grid: range, h: float):
