@@ -10,6 +10,7 @@ Gaussian weighs a unit's samples one by one, and sums pooled samples as a series
 ``grid_sums``).
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -23,13 +24,16 @@ from sparkcurves.functions.numeric import clamp
 from sparkcurves.numerics.normal_equations import Penalty
 from sparkcurves.operators.curves import GRID_SIZE, with_grid
 from sparkcurves.operators.designs import with_fixed_design
-from sparkcurves.operators.grid_sums import Grid, Times, grid_sums, merged_sums, near_grid
+from sparkcurves.operators.grid_sums import LANE, Grid, Times, grid_sums, merged_sums, near_grid
 from sparkcurves.operators.joins import Lanes, attach, join_groups, lookup
 from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import as_single_cells, to_cells
 from sparkcurves.workspace import materialize, measured, spread
 
+# A task holds the sums of all groups that it has gathered, so it gets about so many samples at most.
+MAX_GATHERED_SAMPLES = 250_000
+
 
 @grouped
 def gather_groups(
@@ -40,8 +44,13 @@ def gather_groups(
     Each sample is about to fan out to dozens of grid points. With its group at hand they collapse
     again on the spot, so this one shuffle of narrow rows saves a far larger one. ``traffic`` stands
     in for the samples when hot groups are counted.
+
+    The added column ``LANE`` tells a hot group's tasks apart. Spark forgets how stored rows were
+    dealt, so samples should be stored before they are gathered, and not after.
     """
-    return spread(samples, *by, Lanes(samples if traffic is None else traffic, by).pick("id"))
+    lanes = Lanes(samples if traffic is None else traffic, by)
+    n_tasks = math.ceil(lanes.n_rows / MAX_GATHERED_SAMPLES)
+    return spread(samples.withColumn(LANE, lanes.pick("id")), *by, LANE, min_tasks=n_tasks)
 
 
 def drop_redeliveries(deliveries: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
@@ -108,7 +117,7 @@ def curves_and_mean(
 ) -> DataFrame:
     """Each group's ``smooth_on_grid``, and with null keys and ``is_pooled`` that of all samples.
 
-    The samples are read twice, and should be stored.
+    The samples are read twice. If they come from ``gather_groups``, both passes share its shuffle.
     """
     own = smooth_on_grid(samples, by, grid, bandwidth, kernel).withColumn("is_pooled", F.lit(False))
     pooled = smooth_on_grid(samples, [], grid, pooled_bandwidth, _for_pooling(kernel))

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from sparkcurves.functions.columns import aliased
 from sparkcurves.functions.kernel import Kernel
 
+# Rows that were dealt to tasks by their group and this column are binned without another shuffle.
+LANE = "_group_lane"
+
 # Grid points are sought a hair beyond the kernel's reach, so that rounding loses none.
 _SEARCH_MARGIN = 1.000001
 # Bins are cut further to this share of the reach, which keeps a series short on a coarse grid.
@@ -76,8 +79,10 @@ def grid_sums(
     """
     if not 0 < bandwidth < float("inf"):
         raise ValueError(f"the bandwidth must be positive and finite, not {bandwidth}")
+    # A small group has more bins than samples, so only its sums per grid point may leave the task.
+    in_task = [*keys, LANE] if keys and LANE in cells.columns else keys
     shares = (_shares_of_bins if kernel.expansion else _shares_of_cells)(
-        cells.select(*keys, "x", "n", "y"), keys, grid, float(bandwidth), kernel
+        cells.select(*in_task, "x", "n", "y"), in_task, grid, float(bandwidth), kernel
     )
     return shares.groupBy(*keys, "grid_no").agg(*aliased(merged_sums()))
 

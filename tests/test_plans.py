@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from sparkcurves.cli import available_jobs
-from sparkcurves.operators import observations
+from sparkcurves.operators import functional, observations
 from sparkcurves.operators.resampling import with_split_and_folds
 from sparkcurves.operators.study import Settings, Study
 from sparkcurves.plans.studies import run_study
@@ -57,6 +57,21 @@ def test_the_last_pass_stays_in_the_jvm_with_few_shuffles(spark, data_dir, job,
     assert len(re.findall(r"\bExchange\b", plan)) == shuffles
 
 
+def test_all_kernels_share_one_gathering_and_bin_units_in_place(spark, data_dir):
+    curves = available_jobs()["functional_curves_by_kernel"](spark, data_dir)
+    curves.collect()
+    plan = physical_plan(curves).split("== Initial Plan ==")[0]
+    shuffle_keys = re.findall(r"\bExchange hashpartitioning(.*)", plan)
+    assert not [keys for keys in shuffle_keys if "unit_id" in keys and "anchor" in keys]
+    assert plan.count("FileScan") == 1
+
+
+def test_more_samples_are_gathered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(functional, "MAX_GATHERED_SAMPLES", 100)
+    samples = spark.range(20_000).selectExpr("id", "id % 1000 AS unit")
+    assert functional.gather_groups(samples, ["unit"]).rdd.getNumPartitions() >= 200
+
+
 def test_more_repetitions_folds_and_candidates_take_no_more_jobs(spark, data_dir):
     cars = car_observations(spark, data_dir)
 
