functional_curves_by_kernel: finish a unit's curve in its own task

Symptom: On 0.05 GB of samples the job wrote 399 MB of shuffle and read 583 MB.
Evidence: A unit's samples were already in one task, yet for each kernel its sums were shuffled to be merged (42 to 63 MB) and again to fill the grid (143 MB for all three), which only a unit split over tasks needs.
Fix: Hot units are gathered apart from the rest, and only their sums are shuffled again. A task now does more, so it gets half as many samples; the pooled pass runs several such tasks as one.
Effect: at 1 GB of input CPU 1014 -> 1022 s, shuffle 4.27 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.71 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 4453 -> 3658 s, shuffle 28.28 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 4.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 959 -> 1042 s, shuffle 4.19 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.70 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -11,7 +11,7 @@ Gaussian weighs a unit's samples one by one, and sums pooled samples as a series
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +29,13 @@ from sparkcurves.operators.joins import Lanes, attach, join_groups, lookup
 from sparkcurves.operators.keys import grouped
 from sparkcurves.operators.least_squares import LeastSquares
 from sparkcurves.operators.observations import as_single_cells, to_cells
-from sparkcurves.workspace import materialize, measured, spread
+from sparkcurves.workspace import full_parallelism, materialize, measured, spread
 
 # A task holds the sums of all groups that it has gathered, so it gets about so many samples at most.
-MAX_GATHERED_SAMPLES = 250_000
+MAX_GATHERED_SAMPLES = 125_000
+
+# The column that marks the rows of groups which were gathered in several tasks.
+IS_HOT = "_is_hot_group"
 
 
 @grouped
@@ -45,12 +48,37 @@ def gather_groups(
     again on the spot, so this one shuffle of narrow rows saves a far larger one. ``traffic`` stands
     in for the samples when hot groups are counted.
 
-    The added column ``LANE`` tells a hot group's tasks apart. Spark forgets how stored rows were
-    dealt, so samples should be stored before they are gathered, and not after.
+    The added column ``IS_HOT`` marks the groups that were split, and ``LANE`` tells their tasks
+    apart. Smooths rely on the mark, so drop it before adding rows or changing keys. Spark forgets
+    how stored rows were dealt, so samples should be stored before they are gathered, and not after.
     """
     lanes = Lanes(samples if traffic is None else traffic, by)
-    n_tasks = math.ceil(lanes.n_rows / MAX_GATHERED_SAMPLES)
-    return spread(samples.withColumn(LANE, lanes.pick("id")), *by, LANE, min_tasks=n_tasks)
+    samples = samples.withColumn(LANE, lanes.pick("id"))
+
+    def gather(rows: DataFrame, n_rows: int, is_hot: bool) -> DataFrame:
+        dealt = spread(rows, *by, LANE, min_tasks=math.ceil(n_rows / MAX_GATHERED_SAMPLES))
+        return dealt.withColumn(IS_HOT, F.lit(is_hot)).withMetadata(IS_HOT, {"by": list(by)})
+
+    if not lanes.n_split_rows:
+        return gather(samples, lanes.n_rows, is_hot=False)
+    is_split, n_hot = lanes.is_split(), lanes.n_split_rows
+    whole = gather(samples.where(~is_split), lanes.n_rows - n_hot, is_hot=False)
+    hot = gather(samples.where(is_split), n_hot, is_hot=True)
+    # A union pins its first input's aliases; fresh ones keep the shuffle below reusable.
+    return whole.toDF(*whole.columns).unionByName(hot)
+
+
+def _hot_groups_apart(
+    samples: DataFrame, by: Sequence[str], estimate: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Each group's ``estimate``, for which only hot groups are shuffled again once gathered.
+
+    Any other group has a single lane. With that among its keys, Spark finishes it where it lies.
+    """
+    if not by or IS_HOT not in samples.columns or samples.schema[IS_HOT].metadata != {"by": by}:
+        return estimate(samples, by)
+    whole = estimate(samples.where(~F.col(IS_HOT)).drop(IS_HOT), [*by, LANE])
+    return whole.drop(LANE).unionByName(estimate(samples.where(IS_HOT).drop(IS_HOT), by))
 
 
 def drop_redeliveries(deliveries: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +93,11 @@ def kernel_sums(
 ) -> DataFrame:
     """The ``grid_sums`` behind a smooth, per group and grid time ``t0`` near any of its samples."""
     points = Grid.of(grid)
-    sums = grid_sums(as_single_cells(samples), by, points, bandwidth, kernel)
+
+    def sums_of(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return grid_sums(as_single_cells(groups), keys, points, bandwidth, kernel)
+
+    sums = _hot_groups_apart(samples, by, sums_of)
     return sums.select(*by, points.point(F.col("grid_no")).alias("t0"), *merged_sums())
 
 
@@ -103,7 +135,11 @@ def smooth_on_grid(
     samples: DataFrame, by: Sequence[str], grid: Times, bandwidth: float, kernel: Kernel = GAUSSIAN
 ) -> DataFrame:
     """Each group's ``smooth`` at every grid time ``t0``; null where no sample is within reach."""
-    return fill_grid(kernel_sums(samples, by, grid, bandwidth, kernel), by, grid)
+
+    def smooths_of(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return fill_grid(kernel_sums(groups, keys, grid, bandwidth, kernel), keys, grid)
+
+    return _hot_groups_apart(samples, by, smooths_of)
 
 
 @grouped
@@ -120,7 +156,9 @@ def curves_and_mean(
     The samples are read twice. If they come from ``gather_groups``, both passes share its shuffle.
     """
     own = smooth_on_grid(samples, by, grid, bandwidth, kernel).withColumn("is_pooled", F.lit(False))
-    pooled = smooth_on_grid(samples, [], grid, pooled_bandwidth, _for_pooling(kernel))
+    # Every task sends a full set of pooled bins, so small tasks are run several to one.
+    pool = samples.coalesce(full_parallelism(samples.sparkSession))
+    pooled = smooth_on_grid(pool, [], grid, pooled_bandwidth, _for_pooling(kernel))
     return own.unionByName(pooled.withColumn("is_pooled", F.lit(True)), allowMissingColumns=True)
 
 

@@ -80,7 +80,7 @@ def grid_sums(
     if not 0 < bandwidth < float("inf"):
         raise ValueError(f"the bandwidth must be positive and finite, not {bandwidth}")
     # A small group has more bins than samples, so only its sums per grid point may leave the task.
-    in_task = [*keys, LANE] if keys and LANE in cells.columns else keys
+    in_task = [*keys, LANE] if keys and LANE in cells.columns and LANE not in keys else keys
     shares = (_shares_of_bins if kernel.expansion else _shares_of_cells)(
         cells.select(*in_task, "x", "n", "y"), in_task, grid, float(bandwidth), kernel
     )

@@ -69,6 +69,11 @@ class Lanes:
         for number, size in sizes.items():
             counts[number] = math.ceil(size / lane_rows)
         self._count = F.get(constant(counts, "array<int>"), bucket)
+        self.n_split_rows = sum(size for size in sizes.values() if size > lane_rows)
+
+    def is_split(self) -> Column:
+        """Whether the key has more than one lane."""
+        return self._count > 1
 
     def pick(self, *columns: str) -> Column:
         """One of the key's lanes, chosen by the values of ``columns``."""

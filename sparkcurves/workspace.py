@@ -82,15 +82,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """Return a shuffle's number of tasks, and at least one per core."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: Column | str, min_tasks: int = 1) -> DataFrame:
     """Deal rows by ``keys`` into a shuffle's full number of tasks, and at least one per core.
 
     It goes ahead of work that outweighs the rows' bytes. Adaptive execution sizes tasks by bytes
     alone, and would otherwise merge them into very few. ``min_tasks`` can ask for more tasks.
     """
-    spark = rows.sparkSession
-    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, min_tasks)
-    return rows.repartition(n_tasks, *keys)
+    return rows.repartition(max(full_parallelism(rows.sparkSession), min_tasks), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

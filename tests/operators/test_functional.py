@@ -77,6 +77,37 @@ def test_each_unit_is_smoothed_on_its_own_samples(two_units):
     assert_rows(curves.select(*expected), expected, atol=1e-6)
 
 
+@pytest.fixture(scope="module")
+def crowded_deliveries(spark):
+    """A hot unit, a hot sample, and repeated rows, some without a unit or an id."""
+    rows = spark.range(12_000).selectExpr(
+        "IF(id % 11 = 0, NULL, id) AS id",
+        "id % 97 / 10 AS x",
+        "double(id % 13) AS y",
+        "IF(id < 7000, 0, nullif(id % 50, 7)) AS unit",
+        "IF(id < 7000, 0, id % 2) AS cohort",
+    )
+    hot_sample = spark.range(6000).selectExpr("9001L", "3D", "99D", "1L", "1L")
+    return rows.union(rows.where("y < 3")).union(hot_sample)
+
+
+@pytest.mark.parametrize(
+    ("by", "name"), [("unit", "gaussian"), ("unit", "epanechnikov"), ("cohort", "gaussian")]
+)
+def test_gathering_changes_no_curve(crowded_deliveries, by, name):
+    gathered = drop_redeliveries(crowded_deliveries, gather_by=["unit"])
+    found, expected = (
+        smooth_on_grid(samples, [by], range(0, 30, 3), 2, KERNELS[name])
+        for samples in (gathered, crowded_deliveries.distinct())
+    )
+    assert_rows(found, fetch(expected), [by, "t0"])
+
+
+def test_gathering_no_samples_gives_no_curves(two_units):
+    samples = drop_redeliveries(two_units.where("x < 0"), gather_by=["unit"])
+    assert smooth_on_grid(samples, ["unit"], range(3), bandwidth=1).count() == 0
+
+
 def test_the_pooled_mean_weighs_samples_and_not_units(two_units):
     expected = {"t0": [0, 1, 2], "smooth": [2.840589, 3.531094, 4.343203]}
     pooled = smooth_on_grid(two_units, [], range(3), bandwidth=1)

@@ -66,6 +66,28 @@ def test_all_kernels_share_one_gathering_and_bin_units_in_place(spark, data_dir)
     assert plan.count("FileScan") == 1
 
 
+def shuffles_of(result) -> list[str]:
+    """The keys of the shuffles that it takes to compute a result, without those that are reused."""
+    result.collect()
+    plan = physical_plan(result).split("== Initial Plan ==")[0]
+    return re.findall(r"- Exchange hashpartitioning\((.*)", plan)
+
+
+def test_the_sums_of_a_unit_stay_in_its_task(spark, data_dir):
+    shuffles = shuffles_of(available_jobs()["functional_curves_by_kernel"](spark, data_dir))
+    assert len([keys for keys in shuffles if keys.startswith("_key_unit_id")]) == 1
+
+
+def test_a_hot_unit_costs_the_others_no_further_shuffle(spark):
+    rows = spark.range(12_000).selectExpr(
+        "id", "id % 97 / 10 AS x", "double(id % 13) AS y", "IF(id < 9000, 0, id % 50) AS unit"
+    )
+    samples = functional.drop_redeliveries(rows, ["unit"])
+    shuffles = shuffles_of(functional.curves_and_mean(samples, ["unit"], range(10), 2, 1))
+    # Either kind of unit is gathered once. The hot one's sums are merged, and its grid is filled.
+    assert len([keys for keys in shuffles if keys.startswith("_key_unit")]) == 4
+
+
 def test_more_samples_are_gathered_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(functional, "MAX_GATHERED_SAMPLES", 100)
     samples = spark.range(20_000).selectExpr("id", "id % 1000 AS unit")
