@@ -11,12 +11,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkcurves.functions.columns import aliased, quoted
+from sparkcurves.operators.joins import lookup
 from sparkcurves.operators.keys import GroupKeys, grouped
 from sparkcurves.workspace import materialize
 
 # The most values of one group that a task holds at once.
 MAX_GATHERED_VALUES = 10_000
 
+# Values are counted in buckets about 2% wide, to find those that lie near a quantile.
+_BUCKETS_PER_DOUBLING = 32
+# Every double but 0 is larger in size than 2 to this power.
+_LEAST_EXPONENT = -1075
+
 
 def sum_before(amount: str, ordered: WindowSpec) -> Column:
     """The sum of ``amount`` over the earlier rows of an ordered window; 0 in its first row."""
@@ -95,21 +101,54 @@ def exact_quantiles(
 
     Level ``p`` interpolates linearly at position ``p * (count - 1)`` of the sorted values.
     ``percentile`` holds a group's values in one task, so it is used only if all groups are
-    measured to be small. The rows are read twice, and should be stored.
+    measured to be small. If the average group is large, only the values near a quantile are
+    sorted. The rows are read up to four times, and should be stored.
     """
     keys = GroupKeys(by)
     value, by = keys.inside(value), keys.hidden
     rows = keys.hide(rows).where(F.isnotnull(value))
-    largest = rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= MAX_GATHERED_VALUES:
+    largest, average = rows.groupBy(*by).count().agg(F.max("count"), F.avg("count")).first()
+    if (largest or 0) <= MAX_GATHERED_VALUES:
         found = F.percentile(value, list(levels.values()))
         quantiles = [found[number].alias(name) for number, name in enumerate(levels)]
         return keys.reveal(rows.groupBy(*by).agg(*quantiles))
-    return keys.reveal(_quantiles_by_rank(rows, value, levels, by))
+    if average > MAX_GATHERED_VALUES:
+        counts = _counts_near_quantiles(rows, value, levels, by)
+    else:
+        counts = rows.groupBy(*by, value).count()
+    return keys.reveal(_quantiles_by_rank(counts, value, levels, by))
 
 
-def _quantiles_by_rank(
+def _bucket(value: str) -> Column:
+    """A number that never falls as the value rises, and that nearby values share."""
+    doublings = F.log2(F.abs(F.col(value).cast("double"))) - _LEAST_EXPONENT
+    return F.coalesce(F.signum(value) * F.rint(doublings * _BUCKETS_PER_DOUBLING), F.lit(0.0))
+
+
+def _counts_near_quantiles(
     rows: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    """The ``count`` of each value in the buckets that hold a quantile or one of its neighbours.
+
+    Any other bucket is counted under its least value, which leaves those ranks as they are.
+    """
+    rows, keys = rows.select(*by, value, _bucket(value).alias("_bucket")), [*by, "_bucket"]
+    group = Window.partitionBy(*by)
+    first = sum_before("count", group.orderBy("_bucket"))
+    positions = [(F.sum("count").over(group) - 1) * level for level in levels.values()]
+    holds = [(first <= F.ceil(at)) & (F.floor(at) < first + F.col("count")) for at in positions]
+    buckets = materialize(
+        rows.groupBy(*keys)
+        .agg(F.min(value).alias(value), F.count("*").alias("count"))
+        .withColumn("_is_near", F.array_contains(F.array(*holds), True))
+    )
+    near = lookup(rows, buckets.where("_is_near").select(*keys), keys, "semi", salt=[value])
+    far = buckets.where("NOT _is_near").select(*by, value, "count")
+    return near.groupBy(*by, value).count().unionByName(far)
+
+
+def _quantiles_by_rank(
+    counts: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
     values, rank = F.col(value), F.col("count_before")
 
@@ -119,6 +158,5 @@ def _quantiles_by_rank(
         upper = F.max(F.when(rank <= F.ceil(position), values))
         return lower + F.max(position - F.floor(position)) * (upper - lower)
 
-    counts = rows.groupBy(*by, value).count()
     quantiles = {name: quantile(level) for name, level in levels.items()}
     return running_totals(counts, [value], ["count"], by).groupBy(*by).agg(*aliased(quantiles))

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkcurves.operators import joins
+from sparkcurves.operators import joins, ordering
 from sparkcurves.operators.families import against_quartiles
 from sparkcurves.operators.joins import Lanes, attach, fits_broadcast, lookup
 from sparkcurves.operators.ordering import amount_up_to, exact_quantiles, with_position
@@ -103,6 +103,33 @@ def test_quantiles_are_exact_in_groups_of_any_size(spark, at_scale, skewed):
     assert_rows(exact_quantiles(to_spark(spark, skewed), "x", levels, ["key"]), expected, "key")
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_large_groups_sort_only_the_values_near_a_quantile(spark, monkeypatch, threshold):
+    random = np.random.default_rng(2)
+    values = {
+        "signed": np.r_[random.normal(0, 50, 3000), 0.0, -0.0, 5e-324, -1e300, 1e300],
+        "tied": np.r_[np.full(900, 7.0), np.full(900, 80.0)],
+        "single": [3.0],
+        None: random.lognormal(3, 1, 3000),
+    }
+    rows = pd.DataFrame([{"key": key, "x": x} for key, own in values.items() for x in own])
+    missing = spark.sql("SELECT * FROM VALUES ('tied', double(NULL)), ('empty', NULL)")
+    levels = {"lowest": 0.0, "tercile": 1 / 3, "middle": 0.5, "highest": 1.0}
+    expected = [
+        {"key": key} | {name: np.quantile(own, level) for name, level in levels.items()}
+        for key, own in values.items()
+    ]
+    ranked, totals = [], ordering.running_totals
+    monkeypatch.setattr(ordering, "MAX_GATHERED_VALUES", 100)
+    monkeypatch.setattr(
+        ordering, "running_totals", lambda rows, *rest: ranked.append(rows) or totals(rows, *rest)
+    )
+    with setting(spark, THRESHOLD, threshold):
+        found = exact_quantiles(to_spark(spark, rows).union(missing), "x", levels, ["key"])
+        assert_rows(found, expected, "key")
+        assert ranked[0].count() < len(rows) / 4
+
+
 def test_amounts_up_to_a_point_include_marks_at_it(spark, points):
     marks = to_spark(spark, pd.DataFrame({"x": [1.0, 2.0, 2.0], "amount": [10, 1, 2]}))
     expected = {"x": [0.0, 1.0, 1.5, 9.0], "amount": [0, 10, 10, 13]}

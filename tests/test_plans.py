@@ -73,8 +73,9 @@ def shuffles_of(result) -> list[str]:
     return re.findall(r"- Exchange hashpartitioning\((.*)", plan)
 
 
-def test_the_sums_of_a_unit_stay_in_its_task(spark, data_dir):
-    shuffles = shuffles_of(available_jobs()["functional_curves_by_kernel"](spark, data_dir))
+@pytest.mark.parametrize("job", ["functional_curves_by_kernel", "nadaraya_watson_by_unit"])
+def test_the_sums_of_a_unit_stay_in_its_task(spark, data_dir, job):
+    shuffles = shuffles_of(available_jobs()[job](spark, data_dir))
     assert len([keys for keys in shuffles if keys.startswith("_key_unit_id")]) == 1
 
 
